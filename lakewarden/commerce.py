@@ -151,6 +151,16 @@ ORDER_DETAILS_PER_ITEM = Dataset(
     {"order_id": "string", "order_item_id": "int", **_LINE_COLUMNS},
 )
 
+PAYMENT_DETAILS = Dataset(
+    "payment_details",
+    CURATED,
+    {
+        **{name: kind for name, kind in PAYMENTS.columns.items() if name not in PAYMENTS.restricted},
+        "customer_id": "string",
+        PURCHASED: "timestamp",
+    },
+)
+
 SALES_METRICS = Dataset(
     "sales_metrics",
     CURATED,

@@ -13,6 +13,7 @@ from lakewarden.commerce import (
     ORDER_DETAILS_ENRICHED,
     ORDER_DETAILS_PER_ITEM,
     ORDER_ITEMS,
+    PAYMENT_DETAILS,
     PAYMENTS,
     PRODUCT_CATEGORIES,
     PURCHASES,
@@ -41,6 +42,7 @@ RECIPES = {
     ORDER_DETAILS_PER_ITEM: Recipe(
         curated.order_details_per_item, (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES)
     ),
+    PAYMENT_DETAILS: Recipe(curated.payment_details, (PURCHASES, PAYMENTS)),
     SALES_METRICS: Recipe(curated.sales_metrics, (PURCHASES, PAYMENTS)),
 }
 

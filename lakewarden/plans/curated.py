@@ -40,6 +40,11 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     )
 
 
+def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every order with its payment totals, which are null if it is unpaid."""
+    return orders.join(payments_per_order(payments), "order_id", "left")
+
+
 def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders that have a payment, with their month and payment totals."""
     return orders.select("order_id", *MONTH).join(payments_per_order(payments), "order_id")
@@ -65,8 +70,8 @@ def sales_metrics(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def account_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per `customer_id` that has an order: its order counts, spend and span of purchases."""
-    with_payments = orders.join(payments_per_order(payments), "order_id", "left")
-    return with_payments.groupBy("customer_id").agg(
+    accounts = with_payment_totals(orders, payments).groupBy("customer_id")
+    return accounts.agg(
         F.count("*").alias("total_orders"),
         F.count("paid").alias("paid_orders"),
         F.sum("paid").alias("total_spent"),
