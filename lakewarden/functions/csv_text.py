@@ -9,14 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "^\ufeff"
 _LINE_END = r"\r?\n"
+# A byte-order mark, blank lines, and the header line as the only group.
+_UP_TO_DATA = rf"(?s)\A\uFEFF?+(?: *+{_LINE_END})*+(.*?)(?:{_LINE_END}|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def csv_lines(content: Column | str) -> Column:
-    """The lines of a file, without blank ones and without a leading byte-order mark."""
-    lines = F.split(F.regexp_replace(content, _BYTE_ORDER_MARK, ""), _LINE_END)
+def header_line(content: str) -> Column:
+    """A file's first line that is not blank, without a byte-order mark; null if there is none."""
+    line = F.regexp_extract(content, _UP_TO_DATA, 1)
+    return F.when(F.trim(line) != "", line)
+
+
+def data_lines(content: str) -> Column:
+    """The lines after a file's header that are not blank."""
+    lines = F.split(F.regexp_replace(content, _UP_TO_DATA, ""), _LINE_END)
     return F.filter(lines, lambda line: F.trim(line) != "")
 
 

@@ -50,18 +50,12 @@ RECIPES = {
 def build_dataset(
     spark: SparkSession, dataset: Dataset, processed_location: str, curated_location: str
 ) -> Table:
-    """Builds a curated dataset from the stored processed tables and replaces its table."""
-    inputs = [
-        Table.under(spark, processed_location, entity.processed).read()
-        for entity in RECIPES[dataset].inputs
-    ]
-    return store_dataset(Table.under(spark, curated_location, dataset), inputs)
-
-
-def store_dataset(table: Table, inputs: Sequence[DataFrame]) -> Table:
-    """Replaces a curated table with its plan over the given cleaned rows.
+    """Builds a curated dataset from the stored processed tables and replaces its table.
 
     Restricted columns are dropped on the way, so a dataset that declares one fails to be written.
     """
-    table.overwrite(curated.drop_restricted(RECIPES[table.dataset].plan(*inputs)))
+    recipe = RECIPES[dataset]
+    inputs = (Table.under(spark, processed_location, e.processed).read() for e in recipe.inputs)
+    table = Table.under(spark, curated_location, dataset)
+    table.overwrite(curated.drop_restricted(recipe.plan(*inputs)))
     return table

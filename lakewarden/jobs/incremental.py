@@ -7,7 +7,8 @@ may be repeated, so the same code serves batch runs and streams.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,12 +23,18 @@ from lakewarden.commerce import (
 from lakewarden.lake import Lake
 from lakewarden.model import CURATED, MONTH, MONTH_COLUMNS, PROCESSED, RAW, Dataset, Entity
 from lakewarden.operators.cleaning import finish, valid_rows
-from lakewarden.operators.joins import lookup, matching, union_all
+from lakewarden.operators.joins import lookup, union_all
+from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.parallel import for_each
 from lakewarden.plans.curated import monthly_sales, order_lines, paid_orders
 from lakewarden.sources.logs import Versions
-from lakewarden.sources.merge import Rewrite, merge, merging, recover, replace_partitions
-from lakewarden.sources.scratch import cached
+from lakewarden.sources.merge import (
+    Rewrite,
+    recover,
+    replace_keys,
+    replace_partitions,
+    starts_blank,
+)
 from lakewarden.sources.tables import Table
 
 # The lines of order_details_per_item, laid out by month so that they can be updated in part.
@@ -43,7 +50,7 @@ _PAID_ORDERS = Dataset(
 )
 
 
-class IncrementalJob:
+class IncrementalJob(ABC):
     """A curated table with the version logs of the entities that it is made from."""
 
     dataset: Dataset
@@ -66,10 +73,11 @@ class IncrementalJob:
         )
         self._catch_up(dict(zip(self.inputs, kept)))
 
+    @abstractmethod
     def _catch_up(self, new: Mapping[Entity, DataFrame]) -> None:
-        raise NotImplementedError
+        """Brings the table in line with the logs, given the rows that were just added to them."""
 
-    def _orders(self, wanted: DataFrame | None) -> DataFrame:
+    def _orders(self, wanted: KeySet | None) -> DataFrame:
         return finish(self.versions[PURCHASES].current(wanted), PURCHASES)
 
 
@@ -86,38 +94,51 @@ class MonthlySales(IncrementalJob):
     def _catch_up(self, new: Mapping[Entity, DataFrame]) -> None:
         folder = self.lake.work_folder(PROCESSED, self.dataset.name)
         ledger = Table.under(self.lake.spark, folder, _PAID_ORDERS)
-        recover(ledger)
-        if ledger.is_blank():
+        if starts_blank(ledger):
             ledger.overwrite(self._paid_orders(None))
             self.table.overwrite(monthly_sales(ledger.read()))
             return
-        touched = union_all(rows.select("order_id") for rows in new.values())
-        with merging(ledger, self._paid_orders(touched), ["order_id"]) as months:
-            replace_partitions(self.table, Rewrite(monthly_sales(months.rows), months.partitions))
+        with key_set(_order_ids(new.values()), ["order_id"]) as touched:
+            replace_keys(ledger, touched, self._paid_orders(touched), first=self._restate)
 
-    def _paid_orders(self, wanted: DataFrame | None) -> DataFrame:
+    def _paid_orders(self, wanted: KeySet | None) -> DataFrame:
         return paid_orders(self._orders(wanted), self.versions[PAYMENTS].current(wanted))
 
+    def _restate(self, months: Rewrite) -> None:
+        replace_partitions(self.table, Rewrite(monthly_sales(months.rows), months.partitions))
+
 
 class OrderLines(IncrementalJob):
-    """Maintains `order_lines`. An item waits in its log until its order and product have come."""
+    """Maintains `order_lines`. An item waits in its log until its order and product have come.
+
+    A delivery that touches too many orders to broadcast would shuffle the logs and the table just
+    to find them. Building the table anew from the logs is cheaper then.
+    """
 
     dataset = ORDER_LINES
     inputs = (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES)
 
     def _catch_up(self, new: Mapping[Entity, DataFrame]) -> None:
-        items, products = self.versions[ORDER_ITEMS], self.versions[PRODUCT_CATEGORIES]
-        recover(self.table)
-        if self.table.is_blank():
-            lines = order_lines(self._orders(None), items.current(), products.current())
-            self.table.overwrite(lines)
-            return
-        with_new_product = matching(items.log.read(), new[PRODUCT_CATEGORIES], ["product_id"])
-        sources = (new[PURCHASES], new[ORDER_ITEMS], with_new_product)
-        with cached(union_all(rows.select("order_id") for rows in sources).distinct()) as touched:
-            sold = matching(items.log.read(), touched, ["order_id"]).select("product_id")
-            lines = order_lines(self._orders(touched), items.current(touched), products.current(sold))
-            merge(self.table, lines, ["order_id"], scope=touched)
+        if starts_blank(self.table) or not self._patch(new):
+            self.table.overwrite(self._lines(None, None))
+
+    def _patch(self, new: Mapping[Entity, DataFrame]) -> bool:
+        items = self.versions[ORDER_ITEMS].log.read()
+        with key_set(new[PRODUCT_CATEGORIES], ["product_id"]) as products:
+            changed = _order_ids([new[PURCHASES], new[ORDER_ITEMS], products.within(items)])
+            with key_set(changed, ["order_id"]) as touched:
+                if not touched.is_small:
+                    return False
+                with key_set(touched.within(items), ["product_id"]) as sold:
+                    replace_keys(self.table, touched, self._lines(touched, sold))
+        return True
+
+    def _lines(self, orders: KeySet | None, products: KeySet | None) -> DataFrame:
+        return order_lines(
+            self._orders(orders),
+            self.versions[ORDER_ITEMS].current(orders),
+            self.versions[PRODUCT_CATEGORIES].current(products),
+        )
 
 
 def update_sales(
@@ -138,3 +159,7 @@ def update_sales(
         *MONTH, "total_revenue AS revenue_before", "total_orders AS orders_before"
     )
     return lookup(job.table.read(), earlier, MONTH, "full")
+
+
+def _order_ids(frames: Iterable[DataFrame]) -> DataFrame:
+    return union_all(rows.select("order_id") for rows in frames)

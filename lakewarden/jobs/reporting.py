@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lakewarden.commerce import (
+    ACCOUNTS,
     CUSTOMER_DATA_QUALITY,
-    CUSTOMERS,
     DATA_FRESHNESS,
-    ORDERS,
     ORDERS_VOLUME,
+    PURCHASES,
 )
 from lakewarden.lake import Lake
 from lakewarden.model import REPORTING, Dataset, Entity
@@ -33,9 +33,9 @@ class Report:
 
 
 REPORTS = {
-    CUSTOMER_DATA_QUALITY: Report(CUSTOMERS, reports.customer_data_quality),
-    DATA_FRESHNESS: Report(ORDERS, reports.data_freshness),
-    ORDERS_VOLUME: Report(ORDERS, lambda orders, _: reports.orders_volume(orders)),
+    CUSTOMER_DATA_QUALITY: Report(ACCOUNTS, reports.customer_data_quality),
+    DATA_FRESHNESS: Report(PURCHASES, reports.data_freshness),
+    ORDERS_VOLUME: Report(PURCHASES, lambda orders, _: reports.orders_volume(orders)),
 }
 
 

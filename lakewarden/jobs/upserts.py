@@ -17,7 +17,7 @@ from lakewarden.lake import Lake
 from lakewarden.model import PROCESSED, Dataset, Entity
 from lakewarden.operators.cleaning import clean, finish, survivors
 from lakewarden.operators.joins import lookup
-from lakewarden.sources.merge import merge, recover
+from lakewarden.sources.merge import recover, upsert
 from lakewarden.sources.tables import Table
 from lakewarden.sources.uploads import read_conforming
 
@@ -28,7 +28,7 @@ def absorb_orders(table: Table, cleaned: DataFrame) -> None:
     Stored orders keep their load date and are not masked, so they can compete with the new rows
     directly. That makes the merge independent of the order of deliveries and safe to repeat.
     """
-    merge(table, cleaned, ORDERS.key, combine=lambda rows: finish(survivors(rows, ORDERS), ORDERS))
+    upsert(table, cleaned, ORDERS.key, lambda rows: finish(survivors(rows, ORDERS), ORDERS))
 
 
 def merge_orders(lake: Lake, raw: DataFrame, delivery: str) -> DataFrame:
@@ -47,7 +47,7 @@ def merge_uploads(
     """
     cleaned = clean(read_conforming(uploads, entity), entity, run_date)
     changes = _change_set(lake, entity, cleaned, delivery, compared=entity.attributes)
-    merge(lake.table(entity.processed), changes, entity.key)
+    upsert(lake.table(entity.processed), changes, entity.key)
     return changes
 
 

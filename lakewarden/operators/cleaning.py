@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.masks import Mask
 from lakewarden.functions.parsing import UTC, is_filled, to_amount, to_text, to_type
+from lakewarden.functions.rows import computed_once
 from lakewarden.functions.times import today, utc_date
 from lakewarden.model import LOAD_DATE, MONTH, Entity
 
@@ -38,7 +39,7 @@ def require_not_null(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
 def require_non_negative(typed: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows in which every listed numeric column is zero or more."""
     for name in columns:
-        typed = typed.where(F.col(name) >= 0)
+        typed = typed.withColumn(name, computed_once(F.col(name))).where(F.col(name) >= 0)
     return typed
 
 

@@ -36,11 +36,6 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
-def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `other`."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

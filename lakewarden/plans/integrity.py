@@ -13,13 +13,12 @@ from lakewarden.functions.times import seconds_between
 from lakewarden.operators.joins import union_all
 from lakewarden.plans.curated import payments_per_order, total_price
 
-# Child table, parent table, and the column by which the child refers to the parent.
-FOREIGN_KEYS = (
-    ("orders", "customers", "customer_id"),
-    ("order_items", "orders", "order_id"),
-    ("order_items", "products", "product_id"),
-    ("payments", "orders", "order_id"),
-)
+# Per child table: its parent tables and the columns by which it refers to them.
+FOREIGN_KEYS = {
+    "orders": {"customers": "customer_id"},
+    "order_items": {"orders": "order_id", "products": "product_id"},
+    "payments": {"orders": "order_id"},
+}
 
 # The rule that is broken if the second time comes before the first.
 MILESTONE_ORDER = {
@@ -33,19 +32,23 @@ HALF_A_CENT = 0.005
 
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that rows refer to but no parent has. The curated joins drop such rows silently."""
-    return union_all(
-        tables[child]
-        .groupBy(column)
-        .count()
-        .join(tables[parent], column, "left_anti")
-        .select(
+    links = union_all(
+        tables[child].select(
             F.lit(child).alias("child_table"),
-            F.lit(parent).alias("parent_table"),
-            F.col(column).alias("missing_id"),
-            F.col("count").alias("child_rows"),
+            as_rows(
+                {"parent_table": F.lit(parent), "missing_id": F.col(column)}
+                for parent, column in parents.items()
+            ),
         )
-        for child, parent, column in FOREIGN_KEYS
+        for child, parents in FOREIGN_KEYS.items()
+    )
+    parent_keys = {parent: key for parents in FOREIGN_KEYS.values() for parent, key in parents.items()}
+    existing = union_all(
+        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(key).alias("missing_id"))
+        for parent, key in parent_keys.items()
     )
+    counts = links.groupBy(*links.columns).agg(F.count("*").alias("child_rows"))
+    return counts.join(existing, existing.columns, "left_anti").select(*counts.columns)
 
 
 def timeline_violations(orders: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def masking_compliance(layers: Mapping[str, DataFrame], entity: Entity) -> DataF
     )
 
 
-def masked_group_sizes(customers: DataFrame, min_persons: int) -> DataFrame:
+def masked_group_sizes(customers: DataFrame, min_persons: int = 5) -> DataFrame:
     """Accounts and persons per state and masked zip. A group of few persons hides nobody."""
     groups = customers.groupBy("customer_state", ZIP).agg(
         F.count("*").alias("accounts"), F.count_distinct("customer_unique_id").alias("persons")

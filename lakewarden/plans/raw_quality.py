@@ -11,7 +11,7 @@ from lakewarden.functions.parsing import is_filled, to_text
 from lakewarden.functions.rows import as_rows
 from lakewarden.model import LOAD_DATE, Entity
 from lakewarden.operators.cleaning import conform, rejection, require_not_null, valid_rows
-from lakewarden.operators.joins import union_all
+from lakewarden.operators.joins import lookup, union_all
 
 
 def per_table(
@@ -69,12 +69,18 @@ def repeated_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     """The keys that occur more than once, in how many loads, and with how many different rows."""
     identifier, *number = entity.key
     typed = conform(require_not_null(raw, [identifier]), entity)
-    counts = typed.groupBy(*entity.key).agg(
-        F.count("*").alias("occurrences"),
-        F.size(F.collect_set(LOAD_DATE)).cast("bigint").alias("loads"),
-        F.count_distinct(F.struct(*entity.attributes)).alias("variants"),
+    # A first pass over the keys alone spares most rows the costly distinct counts.
+    repeated = typed.groupBy(*entity.key).count().where("count > 1").drop("count")
+    counts = (
+        lookup(typed, repeated, entity.key, "left_semi")
+        .groupBy(*entity.key)
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct(LOAD_DATE).alias("loads"),
+            F.count_distinct(F.struct(*entity.attributes)).alias("variants"),
+        )
     )
-    return counts.where("occurrences > 1").select(
+    return counts.select(
         F.col(identifier).alias("key_id"),
         (F.col(number[0]) if number else F.lit(None).cast("int")).alias("key_number"),
         "occurrences",

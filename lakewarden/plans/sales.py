@@ -31,7 +31,7 @@ def category_sales_monthly(lines: DataFrame) -> DataFrame:
     return totals.withColumn("revenue_share", _share("item_revenue", MONTH))
 
 
-def best_products_per_category(lines: DataFrame, places: int) -> DataFrame:
+def best_products_per_category(lines: DataFrame, places: int = 10) -> DataFrame:
     """Each category's best products by units sold; ties go to the smaller id.
 
     Spark keeps only the leaders of each task before it shuffles by category.
@@ -44,7 +44,7 @@ def best_products_per_category(lines: DataFrame, places: int) -> DataFrame:
     )
 
 
-def products_bought_together(lines: DataFrame, min_orders: int) -> DataFrame:
+def products_bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs that share at least `min_orders` orders, and their lift over chance."""
     baskets = snapshot(lines.selectExpr("order_id AS group", "product_id AS member").distinct())
     all_orders = baskets.agg(F.count_distinct("group")).scalar()

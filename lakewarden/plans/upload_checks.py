@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.csv_text import csv_fields
+from lakewarden.functions.csv_text import csv_fields, data_lines
 from lakewarden.model import LOAD_DATE, Entity
-from lakewarden.sources.uploads import declared_header, locate, open_files, table_files
+from lakewarden.sources.uploads import declared_header, locate, table_files, with_header
 
 ACCEPTED_STATUSES = ("ok", "header_only")
 
@@ -33,7 +33,8 @@ def validate_uploads(uploads: DataFrame, entities: Sequence[Entity]) -> DataFram
         return F.when(F.col("status").isin(*ACCEPTED_STATUSES), F.size(lines).cast("bigint"))
 
     return (
-        open_files(locate(uploads, entities))
+        with_header(locate(uploads, entities))
+        .withColumn("data_lines", data_lines("content"))
         .withColumn("status", status)
         .select(
             "object_key",

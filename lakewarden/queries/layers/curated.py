@@ -16,13 +16,13 @@ from lakewarden.commerce import (
     PAYMENTS,
     SALES_METRICS,
 )
-from lakewarden.jobs import audits, curated, incremental, refresh
+from lakewarden.jobs import audits, incremental, refresh
 from lakewarden.model import Dataset
 from lakewarden.plans.loads import loaded_after, loaded_by
 from lakewarden.queries.support import (
     END_OF_HISTORY,
     RUN_DATE,
-    processed_lake,
+    curated_lake,
     raw_lake,
     raw_tables,
     scratch_lake,
@@ -72,5 +72,4 @@ def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    lake = processed_lake(spark, data_dir, *curated.RECIPES[dataset].inputs)
-    return curated.build_dataset(spark, dataset, lake.processed, lake.curated).read()
+    return curated_lake(spark, data_dir, dataset).table(dataset).read()

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.commerce import ENTITIES
-from lakewarden.jobs.curated import RECIPES, store_dataset
+from lakewarden.jobs.curated import RECIPES, build_dataset
 from lakewarden.lake import Lake
 from lakewarden.model import Dataset, Entity
 from lakewarden.operators.cleaning import clean
@@ -59,11 +59,8 @@ def processed_lake(spark: SparkSession, data_dir: str, *entities: Entity) -> Lak
 
 
 def curated_lake(spark: SparkSession, data_dir: str, *datasets: Dataset) -> Lake:
-    """A scratch lake whose curated layer holds the datasets."""
-    lake = scratch_lake(spark)
-
-    def store(dataset: Dataset) -> None:
-        store_dataset(lake.table(dataset), cleaned(spark, data_dir, *RECIPES[dataset].inputs))
-
-    for_each(spark, datasets, store)
+    """A scratch lake whose curated layer holds the datasets, built from its processed layer."""
+    inputs = {entity for dataset in datasets for entity in RECIPES[dataset].inputs}
+    lake = processed_lake(spark, data_dir, *inputs)
+    for_each(spark, datasets, lambda each: build_dataset(spark, each, lake.processed, lake.curated))
     return lake

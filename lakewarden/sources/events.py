@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +96,14 @@ def satisfies(rule: Rule) -> Column:
 
 
 def match_events(events: DataFrame, rule: Rule) -> DataFrame:
-    """The parsed events that satisfy a rule."""
+    """The parsed events that satisfy a rule.
+
+    A payload without escapes holds its values verbatim, so one that lacks a required value is
+    dropped before the far costlier parse.
+    """
+    payload = F.col("payload")
+    for values in rule.values():
+        events = events.where(reduce(or_, map(payload.contains, values), payload.contains("\\")))
     return parse_events(events).where(satisfies(rule))
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 # Spark's readers skip names that start with an underscore or a dot.
 VISIBLE = "[!_.]*"
 
+# Without this option, a stream ignores a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

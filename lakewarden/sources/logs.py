@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.model import RAW, Dataset, Entity
 from lakewarden.operators.cleaning import survivors
-from lakewarden.operators.joins import matching
+from lakewarden.operators.keysets import KeySet
 from lakewarden.sources import files
 from lakewarden.sources.tables import Table
 
@@ -48,11 +48,12 @@ class Log:
         """The rows that any delivery added to some of the log's own partitions."""
         return self.table.read_partitions(folders).drop(DELIVERY)
 
-    def folders_of(self, delivery: str) -> list[str]:
-        """The folders that hold a delivery's rows."""
-        levels = ["*"] * (len(self.table.dataset.partition_by) - 1)
-        pattern = "/".join([*levels, files.literal(f"{DELIVERY}={delivery}")])
-        return files.find(self.table.spark, self.table.path, pattern)
+    def folders_of(self, delivery: str | None) -> list[str]:
+        """The folders that hold the rows of a delivery, or of any."""
+        levels = [f"{name}=*" for name in self.table.dataset.partition_by]
+        if delivery is not None:
+            levels[-1] = files.literal(f"{DELIVERY}={delivery}")
+        return files.find(self.table.spark, self.table.path, "/".join(levels))
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows of one delivery."""
@@ -82,9 +83,7 @@ class Versions:
         self.log.add(delivery, survivors(valid, self.entity))
         return self.log.delivered(delivery)
 
-    def current(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The surviving rows: all, or those that match `wanted` in the key columns that it has."""
-        rows = self.log.read()
-        if wanted is not None:
-            rows = matching(rows, wanted, wanted.columns)
-        return survivors(rows, self.entity)
+    def current(self, wanted: KeySet | None = None) -> DataFrame:
+        """The surviving rows: all, or those of the `wanted` values of some key columns."""
+        rows = wanted.within(self.log.read()) if wanted else self.log.read()
+        return survivors(rows, self.entity) if len(self.log.folders_of(None)) > 1 else rows

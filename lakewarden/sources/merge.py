@@ -8,13 +8,12 @@ A table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from lakewarden.operators.joins import matching, not_matching
+from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.sources import files
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table, partition_folders
@@ -35,69 +34,39 @@ class Rewrite:
     partitions: list[str]
 
 
-def merge(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    *,
-    scope: DataFrame | None = None,
-    combine: Combine | None = None,
+def upsert(
+    table: Table, changes: DataFrame, keys: Sequence[str], combine: Combine | None = None
 ) -> None:
     """Puts `changes` in the place of the stored rows with the same keys, or adds them.
 
-    Null keys match each other, and a row may move to another partition.
-
-    Args:
-        scope: Keys whose stored rows are removed even if no change takes their place.
-        combine: Gets the stored and the new rows of the changed keys and returns those to keep.
-            Without it the new rows win.
+    Null keys match each other, and a row may move to another partition. `combine`, if given, gets
+    the stored and the new rows of the changed keys together and returns those to keep.
     """
-    recover(table)
-    if table.is_blank():
+    if starts_blank(table):
         table.overwrite(changes)
         return
-    with merging(table, changes, keys, scope=scope, combine=combine):
-        pass
-
-
-@contextmanager
-def merging(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    *,
-    scope: DataFrame | None = None,
-    combine: Combine | None = None,
-) -> Iterator[Rewrite]:
-    """Like `merge` into an existing table, but the table changes only when the block has ended.
-
-    The block can bring tables that derive from this one up to date first. If it is stopped, the
-    next attempt finds this table as it was and so sees the same partitions as touched.
+    with cached(changes.select(*table.dataset.columns)) as new, key_set(new, keys) as touched:
+        _rewrite(table, _plan(table, touched, new, combine))
+
+
+def replace_keys(
+    table: Table, touched: KeySet, rows: DataFrame, first: Callable[[Rewrite], None] | None = None
+) -> None:
+    """Removes the stored rows of the touched keys and adds `rows`.
+
+    `first` gets the new content of the affected partitions while the table is still unchanged,
+    and can bring a table that derives from this one up to date. If the job stops there, the next
+    attempt finds the same partitions affected.
     """
     recover(table)
-    layout = table.dataset.partition_by
-    with cached(changes.select(*table.dataset.columns)) as new:
-        changed = new.select(*keys)
-        if scope is not None:
-            changed = changed.unionByName(scope.select(*keys))
-        if set(layout) <= set(keys):
-            touched = changed.select(*layout)
-        else:
-            replaced = matching(table.read(), changed, keys)
-            touched = new.select(*layout).unionByName(replaced.select(*layout))
-        partitions = partition_folders(touched, layout)
-        stored = table.read_partitions(partitions)
-        kept = combine(matching(stored, changed, keys).unionByName(new)) if combine else new
-        rows = not_matching(stored, changed, keys).unionByName(kept)
-        with _rewriting(table, Rewrite(rows, partitions)) as staged:
-            yield staged
+    with cached(rows.select(*table.dataset.columns)) as new:
+        _rewrite(table, _plan(table, touched, new, None), first)
 
 
 def replace_partitions(table: Table, rewrite: Rewrite) -> None:
     """Gives the listed partitions their new rows. Those that get none are left empty."""
     recover(table)
-    with _rewriting(table, rewrite):
-        pass
+    _rewrite(table, rewrite)
 
 
 def recover(table: Table) -> None:
@@ -109,22 +78,37 @@ def recover(table: Table) -> None:
             _apply(table, folder)
 
 
-@contextmanager
-def _rewriting(table: Table, rewrite: Rewrite) -> Iterator[Rewrite]:
-    spark = table.spark
+def starts_blank(table: Table) -> bool:
+    """Recovers the table and tells whether it has nothing to update, so a plain write will do."""
+    recover(table)
+    return table.is_blank()
+
+
+def _plan(table: Table, touched: KeySet, new: DataFrame, combine: Combine | None) -> Rewrite:
+    layout = table.dataset.partition_by
+    # Keys that include the partition columns say where their rows are; others must be looked up.
+    located = set(layout) <= set(touched.rows.columns)
+    old = touched.rows if located else touched.within(table.read())
+    partitions = partition_folders(new.select(*layout).union(old.select(*layout)), layout)
+    stored = table.read_partitions(partitions)
+    kept = combine(touched.within(stored).unionByName(new)) if combine else new
+    return Rewrite(touched.outside(stored).unionByName(kept), partitions)
+
+
+def _rewrite(table: Table, rewrite: Rewrite, first: Callable[[Rewrite], None] | None = None) -> None:
     if not rewrite.partitions:
-        yield Rewrite(table.no_rows(), [])
         return
-    folder = files.OwnFolder(spark, f"{table.path}/{_STAGING}")
+    folder = files.OwnFolder(table.spark, f"{table.path}/{_STAGING}")
     staged = _staged_rows(table, folder.path)
     try:
         staged.overwrite(rewrite.rows)
-        yield Rewrite(staged.read(), rewrite.partitions)
-    except BaseException:
+        if first:
+            first(Rewrite(staged.read(), rewrite.partitions))
+    except Exception:
         folder.remove()
         raise
-    files.write_text(spark, f"{folder.path}/{_PARTITIONS}", "\n".join(rewrite.partitions))
-    files.write_text(spark, f"{folder.path}/{_READY}")
+    files.write_text(table.spark, f"{folder.path}/{_PARTITIONS}", "\n".join(rewrite.partitions))
+    files.write_text(table.spark, f"{folder.path}/{_READY}")
     _apply(table, folder.path)
     folder.remove(marker=_READY)
 

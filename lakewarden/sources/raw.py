@@ -20,6 +20,8 @@ _ROWS_PER_FILE = 1_000_000
 _FORMAT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then be lost from values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -27,8 +29,6 @@ _FORMAT = {
 READ_OPTIONS = {**_FORMAT, "multiLine": "true", "enforceSchema": "false"}
 WRITE_OPTIONS = {**_FORMAT, "maxRecordsPerFile": str(_ROWS_PER_FILE)}
 
-# By default a stream ignores a file that is a week older than the newest one it has seen.
-_NO_AGE_LIMIT = "36500d"
 _FILE_PATTERN = f"{LOAD_DATE}=*/{files.VISIBLE}"
 _STAGED = "_STAGED"
 
@@ -55,7 +55,7 @@ class RawLoads:
         """The same rows as a stream that takes up each file once."""
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(ddl(self.entity.raw.columns))
-        reader = reader.options(**READ_OPTIONS, maxFileAge=_NO_AGE_LIMIT)
+        reader = reader.options(**READ_OPTIONS, **files.ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.csv(self.path)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.csv_text import csv_fields, csv_lines
+from lakewarden.functions.csv_text import csv_fields, data_lines, header_line
 from lakewarden.functions.parsing import DATE_FORM
 from lakewarden.functions.rows import computed_once
 from lakewarden.model import LOAD_DATE, Entity
@@ -39,21 +39,16 @@ def locate(uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return uploads.withColumns({"table_name": F.when(known, table), LOAD_DATE: day})
 
 
-def open_files(uploads: DataFrame) -> DataFrame:
-    """Adds the fields of the `header`, null if there is none, and the unparsed `data_lines`."""
-    lines = F.col("_lines")
-    return (
-        uploads.withColumn("_lines", computed_once(csv_lines("content")))
-        .withColumn("header", computed_once(csv_fields(F.get(lines, 0))))
-        .withColumn("data_lines", F.slice(lines, 2, F.size(lines)))
-        .drop("_lines")
-    )
+def with_header(uploads: DataFrame) -> DataFrame:
+    """Adds the fields of each file's `header`, null if it has none."""
+    first = uploads.withColumn("header", computed_once(header_line("content")))
+    return first.withColumn("header", computed_once(csv_fields(F.col("header"))))
 
 
 def table_files(uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """The opened files of these entities that have a header."""
+    """The files of these entities that have a header, with its fields."""
     located = locate(uploads, entities).where(F.col("table_name").isNotNull())
-    return open_files(located).where(F.col("header").isNotNull())
+    return with_header(located).where(F.col("header").isNotNull())
 
 
 def read_by_header(uploads: DataFrame, entity: Entity) -> DataFrame:
@@ -82,7 +77,7 @@ def _rows(found: DataFrame, entity: Entity, indexes: Sequence[str]) -> DataFrame
         for name, index in zip(entity.columns, indexes)
     )
     return (
-        found.withColumn("_line", F.explode("data_lines"))
+        found.withColumn("_line", F.explode(data_lines("content")))
         .withColumn("_fields", computed_once(csv_fields(F.col("_line"))))
         .selectExpr("object_key", *values, LOAD_DATE)
     )

@@ -16,7 +16,7 @@ from lakewarden.model import REPORTING, Dataset
 from lakewarden.plans import monitoring
 from lakewarden.sources.events import JOB_FAILURE, RAW_ARRIVAL, Rule, storage_events
 from lakewarden.sources.logs import Log, log_dataset
-from lakewarden.sources.merge import merge
+from lakewarden.sources.merge import upsert
 from lakewarden.sources.scratch import cached
 from lakewarden.streaming.runner import start, start_batches, state_on_disk
 from lakewarden.streaming.summaries import DAY, Groups, Sessions, daily_dataset, start_summary
@@ -197,7 +197,7 @@ def start_job_runs(lake: Lake, events: DataFrame, *, every: str | None = None) -
 
     def store(changed: DataFrame, _: str) -> None:
         day = F.coalesce(utc_date("started_at"), utc_date("ended_at"))
-        merge(table, changed.withColumn(DAY, day), ["run_id"])
+        upsert(table, changed.withColumn(DAY, day), ["run_id"])
 
     folder = lake.work_folder(REPORTING, JOB_RUNS.name)
     with state_on_disk(lake.spark):

@@ -14,9 +14,10 @@ from lakewarden.jobs.upserts import absorb_orders
 from lakewarden.lake import Lake
 from lakewarden.model import LOAD_DATE, RAW, REPORTING, Dataset, Entity
 from lakewarden.operators.cleaning import clean, finish, valid_rows
+from lakewarden.operators.keysets import key_set
 from lakewarden.plans.raw_quality import load_quality
 from lakewarden.sources.logs import Versions
-from lakewarden.sources.merge import merge, recover
+from lakewarden.sources.merge import replace_keys, starts_blank
 from lakewarden.sources.scratch import cached
 from lakewarden.streaming.runner import start_batches
 
@@ -42,10 +43,14 @@ def start_ingest(
 
     def absorb_through_log(batch: DataFrame, delivery: str) -> None:
         versions = Versions.open(lake.spark, folder, entity)
-        keys = versions.add(delivery, valid_rows(batch, entity)).select(*entity.key)
-        recover(table)
-        current = versions.current(None if table.is_blank() else keys)
-        merge(table, finish(current, entity, run_date), entity.key)
+        new = versions.add(delivery, valid_rows(batch, entity))
+        if not starts_blank(table):
+            with key_set(new, entity.key) as touched:
+                if touched.is_small:
+                    replace_keys(table, touched, finish(versions.current(touched), entity, run_date))
+                    return
+        # Finding this many keys would take more shuffles than choosing all survivors again.
+        table.overwrite(finish(versions.current(), entity, run_date))
 
     absorb = absorb_directly if entity is ORDERS else absorb_through_log
     return start_batches(lake.loads(entity).stream(files_per_batch), absorb, folder, every)
@@ -93,7 +98,7 @@ def quality_dataset(entity: Entity) -> Dataset:
 def start_load_quality(
     lake: Lake,
     entity: Entity,
-    tolerated_share: float,
+    tolerated_share: float = 1 / 20,
     *,
     files_per_batch: int | None = None,
     every: str | None = None,

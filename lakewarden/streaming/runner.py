@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POLL_SECONDS = 5
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -33,8 +34,10 @@ def start_batches(
 def finish_all(*queries: StreamingQuery) -> None:
     """Waits for the queries to end. If one fails, the others are stopped before that is raised."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            # Taking turns means that one endless query cannot hide the failure of another.
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()

@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewarden.functions.times import seconds_between, utc_date
 from lakewarden.lake import Lake
 from lakewarden.model import REPORTING, Dataset
-from lakewarden.operators.joins import lookup, matching
+from lakewarden.operators.joins import lookup
+from lakewarden.operators.keysets import key_set
 from lakewarden.operators.sessions import with_session_start
 from lakewarden.plans.monitoring import collapse_copies
 from lakewarden.sources.logs import Log, log_dataset
-from lakewarden.sources.merge import merge, recover
+from lakewarden.sources.merge import replace_keys, starts_blank
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table
 from lakewarden.streaming.runner import start_batches
@@ -52,12 +53,13 @@ class Groups:
 
     def update(self, table: Table, log: Log, delivery: str) -> None:
         """Works out the groups that a delivery touched and merges them into the table."""
-        keys, events = list(self.keys), log.read
-        if self.time in keys:
+        if self.time in self.keys:
             days = {folder.split("/")[0] for folder in log.folders_of(delivery)}
-            keys, events = [*keys, DAY], lambda: log.read_partitions(sorted(days))
-        touched = matching(events(), log.delivered(delivery), self.keys)
-        merge(table, self.rows(touched), keys)
+            keys, events = [*self.keys, DAY], log.read_partitions(sorted(days))
+        else:
+            keys, events = self.keys, log.read()
+        with key_set(log.delivered(delivery), keys) as touched:
+            replace_keys(table, touched, self.rows(touched.within(events)))
 
     def rows(self, events: DataFrame) -> DataFrame:
         """The table's rows for logged events."""
@@ -88,7 +90,8 @@ class Sessions:
             first_day = horizon.agg(F.min(utc_date("since"))).first()[0]
             recent = lookup(log.read().where(F.col(DAY) >= F.lit(first_day)), horizon, key)
             events = recent.where("event_time >= since").drop("since")
-            merge(table, self.rows(events), [*key, self.start, DAY], scope=reopened)
+            with key_set(reopened, [*key, self.start, DAY]) as stale:
+                replace_keys(table, stale, self.rows(events))
 
     def rows(self, events: DataFrame) -> DataFrame:
         """The table's rows for logged events."""
@@ -109,8 +112,7 @@ def start_summary(
 
     def update(batch: DataFrame, delivery: str) -> None:
         log.add(delivery, collapse_copies(batch).withColumn(DAY, utc_date("event_time")))
-        recover(table)
-        if table.is_blank():
+        if starts_blank(table):
             table.overwrite(summary.rows(log.read()))
         elif log.folders_of(delivery):
             summary.update(table, log, delivery)
