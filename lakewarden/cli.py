@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from lakewarden.access import DEFAULT_POLICY, Policy
-from lakewarden.commerce import BUCKETS, CURATED_DATASETS, ENTITIES, ORDER_ITEMS, RETENTION_DAYS
+from lakewarden.commerce import BUCKET_RETENTION_DAYS, CURATED_DATASETS, ENTITIES, ORDER_ITEMS
 from lakewarden.functions.times import today
 from lakewarden.jobs import analyses, audits, curated, processed, refresh, reporting, views
 from lakewarden.jobs.incremental import MonthlySales, OrderLines
@@ -83,18 +83,20 @@ def _views(lake: Lake, args: Arguments) -> None:
 
 def _quarantine(lake: Lake, _: Arguments) -> None:
     """Set aside the raw rows that validation drops."""
-    audits.quarantine_rejected_rows(lake, {entity: lake.loads(entity).read() for entity in ENTITIES})
+    raw = {entity: lake.loads(entity).read() for entity in ENTITIES}
+    audits.quarantine_rejected_rows(lake, raw)
 
 
 def _expiry(lake: Lake, args: Arguments) -> None:
     """List the objects that have outlived their layer's limit. Nothing is deleted."""
-    limits = {BUCKETS[layer]: days for layer, days in RETENTION_DAYS.items()}
-    audits.list_expired_objects(lake, Export(lake.spark, args.export).objects(), limits, args.run_date)
+    objects = Export(lake.spark, args.export).objects()
+    audits.list_expired_objects(lake, objects, BUCKET_RETENTION_DAYS, args.run_date)
 
 
 def _arrivals(lake: Lake, args: Arguments) -> None:
     """Take up the uploads that have arrived and bring the processed layer up to date."""
-    arrivals.refresh_on_arrival(lake, Export(lake.spark, args.export).upload_stream(), args.run_date)
+    uploads = Export(lake.spark, args.export).upload_stream()
+    arrivals.refresh_on_arrival(lake, uploads, args.run_date)
     arrivals.intake_summary(lake).show()
 
 

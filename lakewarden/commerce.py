@@ -155,7 +155,10 @@ PAYMENT_DETAILS = Dataset(
     "payment_details",
     CURATED,
     {
-        **{name: kind for name, kind in PAYMENTS.columns.items() if name not in PAYMENTS.restricted},
+        "order_id": "string",
+        "payment_sequential": "int",
+        "payment_type": "string",
+        "payment_installments": "int",
         "customer_id": "string",
         PURCHASED: "timestamp",
     },
@@ -194,7 +197,7 @@ ORDERS_VOLUME = Dataset("orders_volume", REPORTING, {**MONTH_COLUMNS, "total_ord
 CURATED_DATASETS = (CUSTOMER_ORDERS_SUMMARY, ORDER_DETAILS_ENRICHED, SALES_METRICS)
 REPORT_DATASETS = (CUSTOMER_DATA_QUALITY, DATA_FRESHNESS, ORDERS_VOLUME)
 
-# Per layer: its classification, how many days it keeps data, and its object store bucket.
-LAYER_CLASSIFICATION = {RAW: "confidential", PROCESSED: "internal", CURATED: "public"}
+# Per layer: how many days it keeps data, and its bucket in the object store.
 RETENTION_DAYS = {RAW: 30, PROCESSED: 90, CURATED: 365}
 BUCKETS = {RAW: "lake-raw", PROCESSED: "lake-processed", CURATED: "lake-curated"}
+BUCKET_RETENTION_DAYS = {BUCKETS[layer]: days for layer, days in RETENTION_DAYS.items()}

@@ -12,6 +12,13 @@ PROCESSED = "processed"
 CURATED = "curated"
 REPORTING = "reporting"
 
+LAYER_CLASSIFICATION = {
+    RAW: "confidential",
+    PROCESSED: "internal",
+    CURATED: "public",
+    REPORTING: "internal",
+}
+
 LOAD_DATE = "ingestion_date"
 MONTH = ("order_year", "order_month")
 MONTH_COLUMNS = {"order_year": "int", "order_month": "int"}
@@ -32,6 +39,7 @@ class Dataset:
         stamped: The last partition column has one value per write, such as the run date, so a
             write need not gather rows by it.
         hidden: Columns that are stored but left out of the catalog.
+        classification: How sensitive the table is, if that differs from its layer.
     """
 
     name: str
@@ -40,6 +48,7 @@ class Dataset:
     partition_by: tuple[str, ...] = ()
     stamped: bool = False
     hidden: tuple[str, ...] = ()
+    classification: str | None = None
 
     @property
     def visible_columns(self) -> dict[str, str]:
@@ -56,6 +65,7 @@ class Entity:
             rows that claim the same key.
         key: The columns that identify a row. Nulls in a key are equal.
         required: Text columns without which a row is rejected.
+        classification: How sensitive the processed table is. The catalog shows it.
         amounts: Numeric columns that must be readable and not negative.
         masks: How personal columns are masked before they leave the raw layer.
         restricted: Columns that may be aggregated but never released in the curated layer.
@@ -94,11 +104,14 @@ class Entity:
     @property
     def processed(self) -> Dataset:
         """The cleaned table."""
-        if self.month_of:
-            columns = {**self.typed_columns, **MONTH_COLUMNS}
-            return Dataset(self.name, PROCESSED, columns, MONTH, hidden=self.hidden)
         return Dataset(
-            self.name, PROCESSED, self.typed_columns, (LOAD_DATE,), stamped=True, hidden=self.hidden
+            self.name,
+            PROCESSED,
+            {**self.typed_columns, **(MONTH_COLUMNS if self.month_of else {})},
+            partition_by=MONTH if self.month_of else (LOAD_DATE,),
+            stamped=not self.month_of,
+            hidden=self.hidden,
+            classification=self.classification,
         )
 
     def through(self, column: str) -> Entity:

@@ -23,12 +23,15 @@ def forecast_daily_orders(orders: DataFrame, first_day: date, days: int = 28) ->
     slope comes from half a year and the level from the last four weeks. Orders are first reduced
     to a series of fixed length, so the windows below are small at any volume.
     """
-    calendar = orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1).select(
-        F.col("id").alias("day"), F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("order_date")
+    day, count = F.col("day"), F.col("total_orders")
+    series = (
+        orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1)
+        .toDF("day")
+        .withColumn("order_date", F.date_add(F.lit(first_day), day.cast("int")))
+        .join(daily_orders(orders), "order_date", "left")
+        .fillna(0, ["total_orders"])
     )
-    series = calendar.join(daily_orders(orders), "order_date", "left").fillna(0, ["total_orders"])
 
-    day, count = F.col("day"), F.col("total_orders")
     whole, weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, F.lit(7)))
     trading = day >= F.min(F.when(count > 0, day)).over(whole)
     seen, usual = F.col("seen"), F.median("seen").over(weekday)

@@ -50,7 +50,8 @@ def late_probabilities(
         F.when(~scored, _log_days(PURCHASED, DELIVERED)).alias("slowness"),
     ).where("scored OR was_late IS NOT NULL")
     places = customers.select("customer_id", "customer_state", ZIP)
-    examples = snapshot(_features(snapshot(lookup(cases, places, ["customer_id"], "left")), items, products))
+    placed = snapshot(lookup(cases, places, ["customer_id"], "left").drop("customer_id"))
+    examples = snapshot(_features(placed, items, products))
 
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
     history = assembled.where("NOT scored").withColumn("label", F.col("was_late").cast("double"))
@@ -58,7 +59,8 @@ def late_probabilities(
     new_orders = assembled.where("scored")
     if 0 < late < known:
         model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4).fit(history)
-        new_orders, probability = model.transform(new_orders), vector_to_array(F.col("probability"))[1]
+        new_orders = model.transform(new_orders)
+        probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((late + 1) / (known + 2))
     return new_orders.select("order_id", probability.alias("late_probability"), "was_late")

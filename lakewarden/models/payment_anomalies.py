@@ -32,7 +32,8 @@ def payment_anomaly_scores(orders: DataFrame, items: DataFrame, payments: DataFr
     )
     signals = _signals()
     totals = ["order_id", "payments", "paid_total", "items_total"]
-    binned = snapshot(facts.select(*totals, *(_label(bins).alias(name) for name, bins in signals.items())))
+    bins = (_label(parts).alias(name) for name, parts in signals.items())
+    binned = snapshot(facts.select(*totals, *bins))
 
     commonest = F.max("count").over(Window.partitionBy("signal"))
     histogram = binned.unpivot([], list(signals), "signal", "bin").groupBy("signal", "bin").count()
@@ -57,9 +58,10 @@ def _signals() -> dict[str, list[Column]]:
     excess = F.col("paid_total") - F.col("items_total")
     relative = F.abs(excess) / F.greatest("items_total", F.lit(1.0))
     off = F.abs(excess) >= HALF_A_CENT
+    direction, extent = F.when(off, F.signum(excess)), F.when(off, _magnitude(8 * relative))
     return {
         "amount": [_magnitude(F.col("paid_total"))],
-        "billing_mismatch": [F.when(off, F.signum(excess)), F.when(off, _magnitude(8 * relative)), off],
+        "billing_mismatch": [off, direction, extent],
         "payment_count": [_magnitude(F.col("payments"))],
         "repeated_amount": [F.expr("payments > 1 AND largest = smallest")],
         "method": [F.col("main.payment_type"), _magnitude(F.col("main.payment_installments"))],

@@ -24,7 +24,7 @@ def customer_segments(
 ) -> DataFrame:
     """Each customer with a dated order, their three measures, and a k-means `segment` from 0 up.
 
-    The measures are heavily skewed, so their logarithms are clustered, each scaled to unit variance.
+    The measures are skewed, so their logarithms are clustered, each scaled to unit variance.
     """
     known = account_totals(orders, payments).join(customers, "customer_id", "left_semi")
     recency = F.datediff(F.lit(run_date), utc_date("last_purchase"))
@@ -47,9 +47,10 @@ def _scaled_point(profiles: DataFrame) -> Column:
     logs = [F.log1p(F.least(F.col(name), F.lit(sys.float_info.max))) for name in MEASURES]
     spreads = (F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs)
     moments = profiles.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
-    return F.array(
-        *((log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, *moments))
+    scaled = (
+        (log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, *moments)
     )
+    return F.array(*scaled)
 
 
 def _assign(placed: DataFrame, points: DataFrame, segments: int) -> DataFrame:

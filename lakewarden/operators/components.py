@@ -14,7 +14,7 @@ from lakewarden.sources.scratch import snapshot
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per `node` that has an edge to another: a `component`, which is one of its nodes.
 
-    `edges` has the columns `left` and `right`. The graph is contracted until no edge is left:
+    `edges` has the columns `left` and `right`. The graph is shrunk until no edge is left:
     each node merges into the neighbour that a hash ranks first, and on into that neighbour's
     choice. A hash order shrinks even a long chain by a constant factor per pass, so the passes
     are logarithmic in number and get cheaper as they go (Bögeholz, Brand and Todor, "In-database

@@ -60,7 +60,8 @@ def dominant_values(raw: DataFrame, columns: Sequence[str], share: float) -> Dat
     return (
         sketches.select(per_column)
         .select("column_name", F.inline("top").alias("id_value", "approx_rows"), "filled_values")
-        .where(F.col("id_value").isNotNull() & (F.col("approx_rows") >= cut * F.col("filled_values")))
+        .where(F.col("id_value").isNotNull())
+        .where(F.col("approx_rows") >= cut * F.col("filled_values"))
     )
 
 

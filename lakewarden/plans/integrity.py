@@ -42,7 +42,7 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for child, parents in FOREIGN_KEYS.items()
     )
-    parent_keys = {parent: key for parents in FOREIGN_KEYS.values() for parent, key in parents.items()}
+    parent_keys = dict(link for parents in FOREIGN_KEYS.values() for link in parents.items())
     existing = union_all(
         tables[parent].select(F.lit(parent).alias("parent_table"), F.col(key).alias("missing_id"))
         for parent, key in parent_keys.items()

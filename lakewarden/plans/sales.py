@@ -83,8 +83,9 @@ def regional_sales_rollup(
     customers: DataFrame, orders: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """Revenue, paid orders and paying persons by masked zip, by state and in total."""
-    paying = account_totals(orders, payments).where("paid_orders > 0").join(customers, "customer_id")
-    totals = paying.rollup("customer_state", ZIP).agg(
+    paying = account_totals(orders, payments).where("paid_orders > 0")
+    regions = paying.join(customers, "customer_id").rollup("customer_state", ZIP)
+    totals = regions.agg(
         rollup_level("zip", "state", "all").alias("level"),
         F.sum("total_spent").alias("total_revenue"),
         F.sum("paid_orders").alias("total_orders"),

@@ -57,8 +57,9 @@ def header_drift(uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
         return finding(name, F.when(position == 0, "missing").when(position != at + 1, "moved"))
 
     declared = declared_header(entities)
+    undeclared = F.array_except("header", declared)
     findings = F.concat(
-        F.transform(F.array_except("header", declared), lambda name: finding(name, F.lit("unknown"))),
+        F.transform(undeclared, lambda name: finding(name, F.lit("unknown"))),
         F.transform(declared, placement),
     )
     drifting = table_files(uploads, entities).where(F.col("header") != declared)

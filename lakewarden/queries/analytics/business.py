@@ -49,7 +49,8 @@ def regional_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with its running total and its ratio to a month and a year before."""
-    return sales.revenue_trend(curated.sales_metrics(*cleaned(spark, data_dir, PURCHASES, PAYMENTS)))
+    monthly = curated.sales_metrics(*cleaned(spark, data_dir, PURCHASES, PAYMENTS))
+    return sales.revenue_trend(monthly)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers per month, per year and overall, from stored monthly sketches."""
-    sketches = audits.store_buyer_sketches(scratch_lake(spark), *cleaned(spark, data_dir, PURCHASES))
+    (orders,) = cleaned(spark, data_dir, PURCHASES)
+    sketches = audits.store_buyer_sketches(scratch_lake(spark), orders)
     return estimates.active_customers(sketches.read())
 
 

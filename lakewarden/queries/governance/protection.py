@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.access import ANALYST, DEFAULT_POLICY, Policy
 from lakewarden.commerce import (
-    BUCKETS,
+    BUCKET_RETENTION_DAYS,
     CURATED_DATASETS,
     CUSTOMER_ORDERS_SUMMARY,
     CUSTOMERS,
@@ -81,9 +81,8 @@ def raw_expiry_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of every stored object and whether it has outlived its layer's limit."""
-    limits = {BUCKETS[layer]: days for layer, days in RETENTION_DAYS.items()}
-    objects = Export(spark, data_dir).objects()
-    return audits.list_expired_objects(scratch_lake(spark), objects, limits, RUN_DATE)
+    lake, objects = scratch_lake(spark), Export(spark, data_dir).objects()
+    return audits.list_expired_objects(lake, objects, BUCKET_RETENTION_DAYS, RUN_DATE)
 
 
 def storage_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

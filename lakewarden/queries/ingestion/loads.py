@@ -25,7 +25,8 @@ def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands all loads as CSV in two deliveries and fingerprints what reads back, per load."""
     lake, raw = scratch_lake(spark), raw_tables(spark, data_dir)
     for delivery, portion in (("first", loaded_by), ("second", loaded_after)):
-        land(lake, {entity: portion(raw[entity], END_OF_FIRST_DELIVERY) for entity in raw}, delivery)
+        rows = {entity: portion(raw[entity], END_OF_FIRST_DELIVERY) for entity in raw}
+        land(lake, rows, delivery)
     stored = {entity: lake.loads(entity).read() for entity in ENTITIES}
     return raw_quality.per_table(stored, raw_quality.load_fingerprints)
 

@@ -54,8 +54,10 @@ def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales after an update from new loads, next to the figures from before it."""
     lake, raw = scratch_lake(spark), raw_tables(spark, data_dir, [ORDERS, PAYMENTS]).values()
-    incremental.update_sales(lake, *(loaded_by(rows, END_OF_HISTORY) for rows in raw), "history")
-    return incremental.update_sales(lake, *(loaded_after(rows, END_OF_HISTORY) for rows in raw), "new")
+    history = (loaded_by(rows, END_OF_HISTORY) for rows in raw)
+    new_loads = (loaded_after(rows, END_OF_HISTORY) for rows in raw)
+    incremental.update_sales(lake, *history, "history")
+    return incremental.update_sales(lake, *new_loads, "new_loads")
 
 
 def customer_summary_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

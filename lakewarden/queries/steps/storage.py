@@ -43,7 +43,8 @@ def land_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_by_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored payments after runs on two days: the second replaces the first's partition."""
-    table, raw = scratch_lake(spark).table(PAYMENTS.processed), Export(spark, data_dir).raw(PAYMENTS)
+    table = scratch_lake(spark).table(PAYMENTS.processed)
+    raw = Export(spark, data_dir).raw(PAYMENTS)
     for run_date in (RUN_DATE - timedelta(days=1), RUN_DATE):
         table.overwrite(clean(raw, PAYMENTS, run_date))
     return table.read()

@@ -110,7 +110,8 @@ def role_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_view_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales under the analyst's grant of the whole table."""
-    return DEFAULT_POLICY.restrict(_computed(spark, data_dir, SALES_METRICS), ANALYST, SALES_METRICS)
+    sales = _computed(spark, data_dir, SALES_METRICS)
+    return DEFAULT_POLICY.restrict(sales, ANALYST, SALES_METRICS)
 
 
 def _computed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

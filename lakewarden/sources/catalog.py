@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from lakewarden.model import Dataset, ddl
+from lakewarden.model import LAYER_CLASSIFICATION, Dataset, ddl
 from lakewarden.sources.raw import READ_OPTIONS, RawLoads
 from lakewarden.sources.tables import Table
 
@@ -63,7 +63,8 @@ def _register(
         clauses.append(f"OPTIONS ({', '.join(f'{k} {_text(v)}' for k, v in options.items())})")
     if dataset.partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(dataset.partition_by)})")
-    clauses.append(f"LOCATION {_text(path)}")
+    classification = dataset.classification or LAYER_CLASSIFICATION[dataset.layer]
+    clauses.append(f"LOCATION {_text(path)} TBLPROPERTIES (classification {_text(classification)})")
     unregister(spark, name)
     spark.sql(" ".join(clauses))
     if dataset.partition_by:

@@ -78,4 +78,5 @@ class Export:
         # A file stream accepts a single file only if it is named by a pattern.
         pattern = f"{files.literal(self.folder)}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(ddl(columns))
-        return reader.options(maxBytesPerTrigger=_BYTES_PER_BATCH, **files.ANY_FILE_AGE).parquet(pattern)
+        reader = reader.options(maxBytesPerTrigger=_BYTES_PER_BATCH, **files.ANY_FILE_AGE)
+        return reader.parquet(pattern)

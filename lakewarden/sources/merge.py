@@ -34,6 +34,9 @@ class Rewrite:
     partitions: list[str]
 
 
+Dependent = Callable[[Rewrite], None]
+
+
 def upsert(
     table: Table, changes: DataFrame, keys: Sequence[str], combine: Combine | None = None
 ) -> None:
@@ -50,7 +53,7 @@ def upsert(
 
 
 def replace_keys(
-    table: Table, touched: KeySet, rows: DataFrame, first: Callable[[Rewrite], None] | None = None
+    table: Table, touched: KeySet, rows: DataFrame, first: Dependent | None = None
 ) -> None:
     """Removes the stored rows of the touched keys and adds `rows`.
 
@@ -95,7 +98,7 @@ def _plan(table: Table, touched: KeySet, new: DataFrame, combine: Combine | None
     return Rewrite(touched.outside(stored).unionByName(kept), partitions)
 
 
-def _rewrite(table: Table, rewrite: Rewrite, first: Callable[[Rewrite], None] | None = None) -> None:
+def _rewrite(table: Table, rewrite: Rewrite, first: Dependent | None = None) -> None:
     if not rewrite.partitions:
         return
     folder = files.OwnFolder(table.spark, f"{table.path}/{_STAGING}")

@@ -106,7 +106,8 @@ class Table:
         return rows.hint("rebalance", *columns) if columns else rows
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        typed = (f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.dataset.columns.items())
+        declared = self.dataset.columns
+        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in declared.items())
         return (
             rows.selectExpr(*typed)
             .write.mode("overwrite")

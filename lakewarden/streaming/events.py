@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +113,11 @@ def start_failure_alerts(
 
 
 def start_arrival_gate(
-    lake: Lake, events: DataFrame, list_objects: Callable[[], DataFrame], *, every: str | None = None
+    lake: Lake,
+    events: DataFrame,
+    list_objects: Callable[[], DataFrame],
+    *,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Appends a decision for each object created in the raw bucket.
 
@@ -138,9 +143,8 @@ def start_job_metrics(
     runs = monitoring.ended_runs(events).withColumn(
         "window_start", period_start("event_time", window)
     )
-    summary = Groups(
-        ["job_name", "window_start"], "window_start", lambda rows: monitoring.job_metrics(rows, window)
-    )
+    summarize = partial(monitoring.job_metrics, every=window)
+    summary = Groups(["job_name", "window_start"], "window_start", summarize)
     return start_summary(lake, JOB_METRICS, runs, summary, every)
 
 
@@ -161,7 +165,8 @@ def start_event_routing(
 ) -> StreamingQuery:
     """Keeps hourly counts of what each route received, malformed and unmatched events included."""
     summary = Groups(["hour_start", "route"], "hour_start", monitoring.route_counts)
-    return start_summary(lake, ROUTE_COUNTS, monitoring.routed_events(events, routes), summary, every)
+    routed = monitoring.routed_events(events, routes)
+    return start_summary(lake, ROUTE_COUNTS, routed, summary, every)
 
 
 def start_new_objects(lake: Lake, events: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -174,7 +179,9 @@ def start_upload_sessions(
     lake: Lake, events: DataFrame, gap: timedelta = UPLOAD_GAP, *, every: str | None = None
 ) -> StreamingQuery:
     """Groups each table's uploads into bursts, so that one refresh can serve a whole burst."""
-    summary = Sessions("table_name", gap, "session_start", "session_end", monitoring.upload_sessions)
+    summary = Sessions(
+        "table_name", gap, "session_start", "session_end", monitoring.upload_sessions
+    )
     arrivals = monitoring.table_arrivals(events, ENTITIES)
     return start_summary(lake, UPLOAD_SESSIONS, arrivals, summary, every)
 

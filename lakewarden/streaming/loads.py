@@ -47,7 +47,8 @@ def start_ingest(
         if not starts_blank(table):
             with key_set(new, entity.key) as touched:
                 if touched.is_small:
-                    replace_keys(table, touched, finish(versions.current(touched), entity, run_date))
+                    rows = finish(versions.current(touched), entity, run_date)
+                    replace_keys(table, touched, rows)
                     return
         # Finding this many keys would take more shuffles than choosing all survivors again.
         table.overwrite(finish(versions.current(), entity, run_date))

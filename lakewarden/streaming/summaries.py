@@ -108,7 +108,8 @@ def start_summary(
     table = lake.table(dataset).create()
     folder = lake.work_folder(dataset.layer, dataset.name)
     columns = {**dict(parsed.dtypes), "deliveries": "bigint", DAY: "date"}
-    log = Log.open(Table.under(lake.spark, folder, log_dataset("events", REPORTING, columns, [DAY])))
+    logged = log_dataset("events", REPORTING, columns, partition_by=[DAY])
+    log = Log.open(Table.under(lake.spark, folder, logged))
 
     def update(batch: DataFrame, delivery: str) -> None:
         log.add(delivery, collapse_copies(batch).withColumn(DAY, utc_date("event_time")))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from lakewarden.queries import expected
 
+Rows = DataFrame | Iterable[Sequence]
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -34,11 +36,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as tuples, with times as naive UTC."""
-    columns = [[_plain(value) for value in column.to_pylist()] for column in frame.toArrow().columns]
-    return list(zip(*columns))
+    return list(zip(*(map(_plain, column.to_pylist()) for column in frame.toArrow().columns)))
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], wanted: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(actual: Rows, wanted: Rows) -> None:
     """Asserts the same rows in any order. Doubles may differ by what summation order explains."""
     left, right = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_sort_key)

@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lakewarden.commerce import ENTITIES
+from lakewarden.commerce import CURATED_DATASETS, ENTITIES
 from lakewarden.model import Entity
 from lakewarden.sources.events import EVENT_COLUMNS
 from lakewarden.sources.export import GRANT_COLUMNS, OBJECT_COLUMNS
@@ -46,31 +46,35 @@ LOADS = [
 ]
 
 ONE_LINE_TEXT = [
-    None, "", " ", "a", "A", "a ", " a", "b,c", 'say "hi"', '"', '""', "back\\slash", "end\\",
-    "#note", "é", "e\u0301", "\uffee", "😀😀😀", "１２３４５", "02041", "7", "REDACTED", "null", "\t",
-    "\ufeffmark", "delivered", "x" * 3000,
+    *(None, "", " ", "\t", "a", "A", "a ", " a", "b,c", 'say "hi"', '"', '""', "back\\slash"),
+    *("end\\", "#note", "é", "é", "￮", "﻿mark", "😀😀😀", "１２３４５"),
+    *("02041", "7", "REDACTED", "null", "delivered", "x" * 3000),
 ]
 TEXT = [*ONE_LINE_TEXT, "two\nlines", "cr\rlf\r\nmix", "\n", "\r", 'q",\n"q']
 INTS = [
-    None, "", " ", "1", "01", "+1", " 2 ", "\t3", "-1", "0", "-0", "1.5", "1.0", "1e1", "n/a", "１",
-    "2147483647", "2147483648", "-2147483648", "1_0", "+", "0x1", "\x011",
+    *("1", "01", "+1", " 2 ", "\t3", "-1", "0", "-0", "2147483647", "-2147483648"),
+    *(None, "", " ", "1.5", "1.0", "1e1", "n/a", "１", "2147483648", "1_0", "+", "0x1", "\x011"),
 ]
 AMOUNTS = [
-    None, "", " ", "0", "-0", "-0.0", "-1", "12,50", "NaN", "Infinity", "-inf", "1e999", "1d", "1f",
-    "$5", ".", "e1", "1e", "0x10", "1_000", "-1e-3", "1250e-2", " 7.5 ", "+.5", "5.", "1E2", "0.00001",
+    *("0", "-0", "-0.0", "-1", "-1e-3", "1250e-2", " 7.5 ", "+.5", "5.", "1E2", "0.00001"),
+    *(None, "", " ", "12,50", "NaN", "Infinity", "-inf", "1e999", "1d", "1f", "$5", ".", "e1"),
+    *("1e", "0x10", "1_000"),
 ]
 TIMES = [
-    None, "", " ", "unknown", "2026", "2026-01", "2026-1-5", "10:30:00", "2026-02-30", "0000-01-01",
-    "2026-01-05 24:00:00", "2026-01-05 10:00:60", "2026-01-05 10:00", "2026-01-05Z", "now",
-    "2026-01-05 10:00:00 UTC", "2026-01-05 10:00:00+0100", "2026-01-05 10:00:00.", "2026-01-05t10:00:00",
-    "2025-12-31T23:30:00-03:00", "2026-02-01T00:30:00+09:00", "2025-11-01", " 2026-01-31 23:59:59.9999999 ",
-    "2026-03-08 02:30:00", "2025-11-02 01:30:00", "2025-10-05 02:15:00", "2026-03-01T00:00:00Z",
-    "2024-02-29 12:00:00.5",
+    *("2025-12-31T23:30:00-03:00", "2026-02-01T00:30:00+09:00", "2026-03-01T00:00:00Z"),
+    *("2025-11-01", " 2026-01-31 23:59:59.9999999 ", "2024-02-29 12:00:00.5"),
+    *("2026-03-08 02:30:00", "2025-11-02 01:30:00", "2025-10-05 02:15:00"),
+    *(None, "", " ", "unknown", "now", "2026", "2026-01", "2026-1-5", "10:30:00", "2026-02-30"),
+    *("0000-01-01", "2026-01-05 24:00:00", "2026-01-05 10:00:60", "2026-01-05 10:00"),
+    *("2026-01-05Z", "2026-01-05 10:00:00 UTC", "2026-01-05 10:00:00+0100"),
+    *("2026-01-05 10:00:00.", "2026-01-05t10:00:00"),
 ]
-BROKEN_PAYLOADS = [
-    "", "null", "7", '"text"', "[]", "{", "{}", " {} ", "{} x", "{},{}", "{}}", "{}]", "{'source':'aws.s3'}",
-    '[{"source":"aws.s3"}]', '{"source":"aws.s3","detail":"text"}', '{"source":["aws.glue"],"detail":7}',
-    '{"source":"aws.glue" "detail":{}}', '{"source":tru}', '{"a":1,"a":2}', '{"a":"\\q"}',
+RUN_TIMES = [1, 2, 2.5, -3, 1e3, 0, "12", "NaN", None, [1], {"s": 1}, True]
+OBJECT_KEYS = ["orders/a", "orders/é b", "payments/c", "payments/d", "orders", "/x", "Orders/a"]
+ODD_PAYLOADS = [
+    *("", "null", "7", '"text"', "[]", "{", "{}", " {} ", "{} x", "{},{}", "{}}", "{}]"),
+    *("{'source':'s'}", '[{"source":"s"}]', '{"source":"s","detail":"text"}', '{"source":tru}'),
+    *('{"source":["s"],"detail":7}', '{"source":"s" "detail":{}}', '{"a":1,"a":2}', '{"a":"\\q"}'),
 ]
 
 
@@ -85,7 +89,8 @@ def write_table(path: Path, name: str, rows: Sequence[Sequence]) -> None:
     """Writes rows of one exported table to a Parquet file."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def hostile_tables(seed: int) -> dict[str, list[Sequence]]:
@@ -114,7 +119,8 @@ def _file_row(rng: random.Random, entity: Entity, text: Sequence[str | None]) ->
 
 def _value(rng: random.Random, name: str, kind: str, text: Sequence[str | None]) -> str | None:
     if rng.random() < (0.12 if name.endswith("_id") and kind == "string" else 0.3):
-        return rng.choice({"string": text, "int": INTS, "double": AMOUNTS, "timestamp": TIMES}[kind])
+        awkward = {"string": text, "int": INTS, "double": AMOUNTS, "timestamp": TIMES}
+        return rng.choice(awkward[kind])
     if kind == "timestamp":
         return str(datetime(2025, 10, 20) + timedelta(hours=rng.randrange(0, 3700, 7)))
     if kind == "double":
@@ -128,15 +134,14 @@ def _value(rng: random.Random, name: str, kind: str, text: Sequence[str | None])
 def _upload(rng: random.Random, number: int) -> tuple[str, str]:
     entity = rng.choice(ENTITIES)
     folder = f"{entity.name}/ingestion_date={rng.choice(LOADS)}"
-    strays = ["notes", entity.name, f"x/{folder}", f"{folder}/sub", folder.upper(),
-              f"{entity.name}/ingestion_date=2026-02-30"]
+    strays = ["notes", entity.name, f"x/{folder}", f"{folder}/sub", folder.upper()]
+    strays.append(f"{entity.name}/ingestion_date=2026-02-30")
     key = f"{folder if rng.random() < 0.85 else rng.choice(strays)}/file {number}é.csv"
     header = list(entity.columns)
     if rng.random() < 0.3:
-        header = rng.choice(
-            [header[::-1], header[:-1], [*header, "extra"], [*header, header[0]], ["", *header],
-             [name.upper() for name in header], [";".join(header)], [f"{header[0]} ", *header[1:]]]
-        )
+        reshaped = [header[::-1], header[:-1], [*header, "x"], [*header, header[0]], ["", *header]]
+        respelled = [[*map(str.upper, header)], [";".join(header)], [f"{header[0]} ", *header[1:]]]
+        header = rng.choice(reshaped + respelled)
     records = [header]
     for _ in range(rng.choice([0, 1, 3, 6])):
         fields = _file_row(rng, entity, ONE_LINE_TEXT)
@@ -162,21 +167,17 @@ def _moment(rng: random.Random) -> datetime:
     return midnight + offset
 
 
-def _object_key(rng: random.Random) -> str:
-    return rng.choice(["orders/a", "orders/é b", "payments/c", "payments/d", "orders", "/x", "Orders/a"])
-
-
 def _event(rng: random.Random, number: int) -> tuple[str, datetime, str]:
     if rng.random() < 0.4:
         kind = {"source": "aws.s3", "detail-type": "Object Created"}
         detail = {
-            "bucket": rng.choice([{"name": "lake-raw"}] * 6 + [{"name": "lake-curated"}, "lake-raw"]),
-            "object": rng.choice([{"key": _object_key(rng)}] * 8 + [{}, {"key": None}, []]),
+            "bucket": rng.choice([{"name": "lake-raw"}] * 6 + [{"name": "other"}, "lake-raw"]),
+            "object": rng.choice([{"key": rng.choice(OBJECT_KEYS)}] * 8 + [{}, {"key": None}, []]),
         }
     else:
         kind = {"source": "aws.glue", "detail-type": "Glue Job State Change"}
         detail = {
-            "executionTime": rng.choice([1, 2, 2.5, -3, 1e3, 0, "12", "NaN", None, [1], {"s": 1}, True]),
+            "executionTime": rng.choice(RUN_TIMES),
             "jobName": rng.choice(["a", "a", "b", "B", "", None]),
             "jobRunId": rng.choice([f"run{rng.randrange(80)}"] * 9 + ["", None]),
             "state": rng.choice(["RUNNING", "SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED", "failed"]),
@@ -191,8 +192,8 @@ def _event(rng: random.Random, number: int) -> tuple[str, datetime, str]:
         payload + " trailing",
         payload.replace("aws.", "aws\\u002e"),
         payload.replace("source", "Source"),
-        rng.choice(BROKEN_PAYLOADS),
-        rng.choice(BROKEN_PAYLOADS),
+        rng.choice(ODD_PAYLOADS),
+        rng.choice(ODD_PAYLOADS),
     ]
     return f"e{number}", _moment(rng), payload if rng.random() < 0.8 else rng.choice(variants)
 
@@ -200,7 +201,7 @@ def _event(rng: random.Random, number: int) -> tuple[str, datetime, str]:
 def _object_version(rng: random.Random, number: int) -> tuple:
     bucket = rng.choice(["lake-raw", "lake-raw", "lake-processed", "lake-curated", "lake-results"])
     age = timedelta(days=rng.choice([0, 0, 0, -20, 17, 18, 77, 78, 352, 353]))
-    key = _object_key(rng) if rng.random() < 0.7 else f"old/{number}"
+    key = rng.choice(OBJECT_KEYS) if rng.random() < 0.7 else f"old/{number}"
     return f"v{number}", bucket, key, rng.choice([0, 10, 2**40]), _moment(rng) - age
 
 
@@ -208,7 +209,7 @@ def _grant(rng: random.Random) -> tuple:
     return (
         rng.choice(["analyst", "Analyst", "a b", "a_b", "rôle`'\\", ""]),
         rng.choice(["curated", "curated", "curated", "Curated", "raw"]),
-        rng.choice([None, "sales_metrics", "customer_orders_summary", "order_details_enriched", "x"]),
-        rng.choice([None, [], [None], ["customer_city"], ["total_orders", None, "order_id", "Price"]]),
+        rng.choice([None, "unknown", *(dataset.name for dataset in CURATED_DATASETS)]),
+        rng.choice([None, [], [None], ["customer_city"], ["total_orders", None, "price"]]),
         rng.choice([["SELECT"], ["SELECT"], ["ALL", None], ["select"], ["DESCRIBE"], []]),
     )

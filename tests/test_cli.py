@@ -36,15 +36,18 @@ def test_batch_commands(lake, run, hostile_export):
         run("report", "orders_volume")
     run("report", "orders_volume", "--refresh")
 
+    def named(table):
+        return lake.spark.table(f"{lake.name}_{table}")
+
     stored = {
         "order_details_per_item": lake.table(ORDER_DETAILS_PER_ITEM).read(),
-        "sales_metrics": lake.spark.table(f"{lake.name}_curated_views.analyst__sales_metrics"),
-        "expire_lake_objects": lake.spark.table(f"{lake.name}_reporting.object_ages"),
-        "cleaning_reconciliation": lake.spark.table(f"{lake.name}_reporting.cleaning_reconciliation"),
+        "sales_metrics": named("curated_views.analyst__sales_metrics"),
+        "expire_lake_objects": named("reporting.object_ages"),
+        "cleaning_reconciliation": named("reporting.cleaning_reconciliation"),
     }
     for name, rows in stored.items():
         assert_matches_sql(rows, name, hostile_export)
-    expired = lake.spark.table(f"{lake.name}_reporting.expired_objects")
+    expired = named("reporting.expired_objects")
     assert expired.count() == stored["expire_lake_objects"].where("expired").count() > 0
 
 

@@ -110,7 +110,8 @@ def test_late_deliveries_are_ranked_on_held_out_orders(spark, export):
 
 
 def test_late_probabilities_ignore_what_happened_to_the_scored_orders(spark, sample_export):
-    customers, orders, *rest = cleaned(spark, sample_export, CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS)
+    entities = (CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS)
+    customers, orders, *rest = cleaned(spark, sample_export, *entities)
     earlier = F.col("order_year") < 2026
     hidden = ("order_status", APPROVED, SHIPPED, DELIVERED)
     blind = orders.withColumns({name: F.when(earlier, F.col(name)) for name in hidden})
@@ -154,7 +155,8 @@ def test_categories_from_little_or_no_evidence(spark, known, suggestion):
 
 def test_the_forecast_beats_the_mean_of_the_month_before(spark, export):
     result = rows_of(learned.order_volume_forecast(spark, export))
-    daily = dict(_fetch(export, f"SELECT {PURCHASED}::DATE, count(*) FROM ({CLEAN_ORDERS}) GROUP BY 1"))
+    per_day = f"SELECT {PURCHASED}::DATE, count(*) FROM ({CLEAN_ORDERS}) GROUP BY ALL"
+    daily = dict(_fetch(export, per_day))
     march = [date(2026, 3, day) for day in range(1, 29)]
     assert_rows([(day, actual) for day, _, actual in result], [(d, daily.get(d, 0)) for d in march])
     assert all(math.isfinite(forecast) and forecast >= 0 for _, forecast, _ in result)
@@ -189,18 +191,16 @@ def test_planted_payment_anomalies_score_highest(spark):
     payments["billing_mismatch"] = [("card", "1", 50)]
     payments["method"] = [("card", "60", 50)]
     payments["repeated_amount"] = [("card", "1", 25)] * 2
+    items = [(order, "1", "p", "s", None, str(total), "0") for order, total in billed.items()]
+    paid = [
+        (order, str(number), method, installments, str(amount))
+        for order, parts in payments.items()
+        for number, (method, installments, amount) in enumerate(parts)
+    ]
     scores = payment_anomaly_scores(
         _cleaned(spark, ORDERS, [(order, "c", "delivered") for order in billed]),
-        _cleaned(spark, ORDER_ITEMS, [(o, "1", "p", "s", None, str(x), "0") for o, x in billed.items()]),
-        _cleaned(
-            spark,
-            PAYMENTS,
-            [
-                (order, str(number), method, installments, str(amount))
-                for order, parts in payments.items()
-                for number, (method, installments, amount) in enumerate(parts)
-            ],
-        ),
+        _cleaned(spark, ORDER_ITEMS, items),
+        _cleaned(spark, PAYMENTS, paid),
     )
     top = scores.orderBy(F.desc("anomaly_score")).take(4)
     assert all(row.main_signal == row.order_id for row in top)

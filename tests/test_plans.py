@@ -48,7 +48,12 @@ def _read_columns(plan):
 
 
 def _raw(spark, entity, size, **values):
-    columns = (f"CAST({values.get(name, 'NULL')} AS STRING) AS {name}" for name in entity.columns)
+    """Cleaned rows made from expressions over a row number. Ids are digests, like real ones."""
+    texts = {name: f"string({values.get(name, 'NULL')})" for name in entity.columns}
+    columns = (
+        f"{f'md5({text})' if name in entity.required else text} AS {name}"
+        for name, text in texts.items()
+    )
     rows = spark.range(size, numPartitions=16)
     return clean(rows.selectExpr(*columns, "DATE '2026-01-01' AS ingestion_date"), entity, RUN_DATE)
 

@@ -44,6 +44,5 @@ def test_query_matches_its_sql(checks, name, export):
 
 
 def test_only_previews_estimates_and_models_lack_sql():
-    modules = {QUERIES[name].__module__.rsplit(".", 1)[1] for name in QUERIES if name not in EXACT
-               if not name.startswith("preview")}
-    assert modules == {"estimates", "learned"}
+    others = [name for name in QUERIES if name not in EXACT and not name.startswith("preview")]
+    assert {QUERIES[name].__module__.split(".")[-1] for name in others} == {"estimates", "learned"}

@@ -226,6 +226,7 @@ def test_a_registered_table_hides_columns_and_owns_no_files(shop):
     stored, name = data_files(table.path), shop.register(ORDERS.processed)
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         shop.spark.sql(f"SELECT order_approved_at FROM {name}")
+    assert_rows(shop.spark.sql(f"SHOW TBLPROPERTIES {name}"), [("classification", "internal")])
     catalog.unregister(shop.spark, name)
     assert not shop.spark.catalog.tableExists(name)
     assert data_files(table.path) == stored

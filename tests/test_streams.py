@@ -109,16 +109,17 @@ def test_live_metrics_count_copies_once_and_ignore_what_is_too_late(lake, tmp_pa
     for number, portion in enumerate(hours):
         rows = [_failure(n, noon + timedelta(hours=hour)) for n, hour in portion]
         _arrive(tmp_path, "bus_events", number, rows)
-        metrics = events.live_job_metrics(Export(lake.spark, str(tmp_path)).event_stream(), "1 hour")
+        stream = Export(lake.spark, str(tmp_path)).event_stream()
+        metrics = events.live_job_metrics(stream, lateness="1 hour")
         writer = metrics.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
         finish_all(writer.trigger(availableNow=True).start(output))
     closed = lake.spark.read.parquet(output).select("window_start", "failures")
     assert_rows(closed, [(noon, 1), (noon + timedelta(hours=5), 1)])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [keysets.BROADCAST_BYTES, 0])
-def test_raw_streams_across_restarts_and_replays(lake, hostile_export, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(keysets, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("limit", [keysets.BROADCAST_BYTES, 0])
+def test_raw_streams_across_restarts_and_replays(lake, hostile_export, monkeypatch, limit):
+    monkeypatch.setattr(keysets, "BROADCAST_BYTES", limit)
 
     def land(entity, number):
         # Each entity gets its portions in another order, so children also come before parents.
@@ -131,7 +132,7 @@ def test_raw_streams_across_restarts_and_replays(lake, hostile_export, monkeypat
         if number == 2:
             _forget_last_commit(lake)
         finish_all(
-            *(loads.start_ingest(lake, entity, RUN_DATE) for entity in (CUSTOMERS, ORDERS, PAYMENTS)),
+            *(loads.start_ingest(lake, each, RUN_DATE) for each in (CUSTOMERS, ORDERS, PAYMENTS)),
             loads.start_incremental(MonthlySales(lake)),
             loads.start_incremental(OrderLines(lake)),
             loads.start_load_quality(lake, ORDER_ITEMS),
@@ -153,7 +154,8 @@ def test_unmasked_customers_stay_in_the_raw_layer(lake):
         row = ("c", "u", "12345", city, city[0], RUN_DATE)
         lake.loads(CUSTOMERS).append(raw_frame(lake.spark, CUSTOMERS, [row]))
         finish_all(loads.start_ingest(lake, CUSTOMERS, RUN_DATE))
-    assert_rows(lake.table(CUSTOMERS.processed).read(), [("c", "u", "12", "REDACTED", "a", RUN_DATE)])
+    stored = lake.table(CUSTOMERS.processed).read()
+    assert_rows(stored, [("c", "u", "12", "REDACTED", "a", RUN_DATE)])
     outside = [path for path in Path(lake.processed).rglob("*") if path.is_file()]
     assert outside and not any(b"alpha" in path.read_bytes() for path in outside)
 
@@ -181,7 +183,8 @@ def test_uploads_are_taken_once_across_stops_and_replays(lake, tmp_path, hostile
 
 
 def test_an_empty_upload_starts_no_refresh(lake, tmp_path):
-    lake.loads(PAYMENTS).append(raw_frame(lake.spark, PAYMENTS, [("o", "1", "a", "1", "2", RUN_DATE)]))
+    payment = ("o", "1", "card", "1", "2", RUN_DATE)
+    lake.loads(PAYMENTS).append(raw_frame(lake.spark, PAYMENTS, [payment]))
     arrivals.ingest_new_files(lake, RUN_DATE)
     before = data_files(lake.raw), data_files(lake.processed)
     _arrive(tmp_path, "upload_files", 0, [("payments/ingestion_date=2026-04-03/a.csv", "")])
