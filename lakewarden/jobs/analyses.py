@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,10 @@ class Inputs:
         """The stored processed tables."""
         return [self.lake.table(entity.processed).read() for entity in entities]
 
+    def processed_by_name(self) -> dict[str, DataFrame]:
+        """All stored processed tables."""
+        return dict(zip((entity.name for entity in ENTITIES), self.processed(*ENTITIES)))
+
     def raw(self, entity: Entity) -> DataFrame:
         """All CSV loads of an entity."""
         return self.lake.loads(entity).read()
@@ -57,9 +61,11 @@ class Inputs:
         """One enriched line per item sold."""
         return curated.order_details_per_item(*self.processed(ORDERS, ORDER_ITEMS, PRODUCTS))
 
-    def per_raw_table(self, report: Callable[[DataFrame, Entity], DataFrame]) -> DataFrame:
-        """One report over the loads of all entities."""
-        return raw_quality.per_table({entity: self.raw(entity) for entity in ENTITIES}, report)
+    def per_raw_table(
+        self, report: raw_quality.TableReport, entities: Sequence[Entity] = ENTITIES
+    ) -> DataFrame:
+        """One report over the loads of several entities."""
+        return raw_quality.per_table({entity: self.raw(entity) for entity in entities}, report)
 
 
 # Reports that quote raw values are not listed: their results must not leave the raw layer.
@@ -73,15 +79,19 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "raw_expiry_impact": lambda of: of.per_raw_table(
         lambda raw, entity: retention.expiry_impact(raw, entity, RETENTION_DAYS[RAW], of.run_date)
     ),
+    "load_amount_drift": lambda of: of.per_raw_table(loads.amount_drift, [ORDER_ITEMS, PAYMENTS]),
+    "order_status_changes": lambda of: loads.order_status_changes(of.raw(ORDERS)),
     "late_order_arrivals": lambda of: loads.late_order_arrivals(of.raw(ORDERS)),
     "order_report_history": lambda of: loads.order_report_history(of.raw(ORDERS)),
     "customer_history": lambda of: loads.customer_history(of.raw(CUSTOMERS)),
     "customer_identity_groups": lambda of: customers.identity_groups(of.raw(CUSTOMERS)),
     "masking_compliance": lambda of: audits.check_masking(of.lake, CUSTOMERS, of.raw(CUSTOMERS)),
     "masked_group_sizes": lambda of: privacy.masked_group_sizes(*of.processed(CUSTOMERS)),
-    "orphan_references": lambda of: integrity.orphan_references(
-        dict(zip((entity.name for entity in ENTITIES), of.processed(*ENTITIES)))
+    "dormant_persons": lambda of: privacy.dormant_persons(
+        of.raw(CUSTOMERS), *of.processed(ORDERS), of.run_date
     ),
+    "orphan_references": lambda of: integrity.orphan_references(of.processed_by_name()),
+    "repairable_orphans": lambda of: integrity.repairable_orphans(of.processed_by_name()),
     "order_timeline_violations": lambda of: integrity.timeline_violations(*of.processed(ORDERS)),
     "payment_reconciliation": lambda of: integrity.payment_reconciliation(
         *of.processed(ORDERS, ORDER_ITEMS, PAYMENTS)

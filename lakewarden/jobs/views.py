@@ -52,21 +52,21 @@ def read_as(
 
 def access_report(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> DataFrame:
     """Per role and dataset: whether it may read, which columns, and how many rows its view has."""
-    decisions, counts = [], []
-    for role in policy.roles:
-        for dataset in datasets:
-            columns = sorted(policy.granted_columns(role, dataset))
-            decisions.append((role, dataset.name, bool(columns), ",".join(columns) or None))
-            if columns:
-                labels = (F.lit(role).alias("principal"), F.lit(dataset.name).alias("table_name"))
-                rows = read_as(lake, policy, role, dataset)
-                counts.append(rows.agg(*labels, F.count("*").alias("row_count")))
-    report = lake.spark.createDataFrame(
-        decisions, "principal string, table_name string, allowed boolean, visible_columns string"
-    )
-    if not counts:
-        return report.withColumn("row_count", F.lit(None).cast("bigint"))
-    return report.join(union_all(counts), ["principal", "table_name"], "left")
+
+    def decision(role: str, dataset: Dataset) -> DataFrame:
+        columns = sorted(policy.granted_columns(role, dataset))
+        counted = read_as(lake, policy, role, dataset).groupBy().count() if columns else uncounted
+        return counted.select(
+            F.lit(role).alias("principal"),
+            F.lit(dataset.name).alias("table_name"),
+            F.lit(bool(columns)).alias("allowed"),
+            F.lit(",".join(columns) or None).cast("string").alias("visible_columns"),
+            F.col("count").alias("row_count"),
+        )
+
+    uncounted = lake.spark.sql("SELECT CAST(NULL AS BIGINT) AS count")
+    decisions = [decision(role, dataset) for role in policy.roles for dataset in datasets]
+    return union_all(decisions) if decisions else decision("", datasets[0]).limit(0)
 
 
 def _database(lake: Lake, layer: str) -> str:

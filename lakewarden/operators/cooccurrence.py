@@ -9,6 +9,7 @@ from lakewarden.operators.joins import lookup, matching
 from lakewarden.sources.scratch import snapshot
 
 LARGE_GROUP = 64
+_BLOCK_SIZE = 512
 
 
 def frequent_pairs(
@@ -42,22 +43,30 @@ def frequent_pairs(
         .where(F.col("place") < min_shared)
         .select("group", "member")
     )
-    pairing = sized.select("group", "member").join(set_aside, ["group", "member"], "left_anti")
-    candidates = (
-        lookup(
-            pairing.withColumnRenamed("member", "first"),
-            pairing.withColumnRenamed("member", "second"),
-            ["group"],
-        )
-        .where("first < second")
-        .groupBy("first", "second")
-        .agg(F.count("*").alias("shared"))
-    )
+    pairing = large.select("group", "member").join(set_aside, ["group", "member"], "left_anti")
+    blocks = pairing.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))
+    small = sized.where(F.col("size") <= large_group).selectExpr("group", "member", "1 AS blocks")
+    candidates = _count_pairs(lookup(pairing, blocks, ["group"]).unionByName(small))
     unseen = _shared_set_aside(candidates, set_aside, large)
     totals = candidates.unionByName(unseen).groupBy("first", "second")
     return totals.agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
 
 
+def _count_pairs(members: DataFrame) -> DataFrame:
+    """Joins a group block by block, so that the pairs of a large one are spread over tasks."""
+    own = F.pmod(F.xxhash64("member"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first = members.select("group", own.alias("row"), every.alias("column"), "member")
+    second = members.select("group", every.alias("row"), own.alias("column"), "member")
+    pairs = lookup(
+        first.withColumnRenamed("member", "first"),
+        second.withColumnRenamed("member", "second"),
+        ["group", "row", "column"],
+    )
+    ordered = pairs.where("first < second")
+    return ordered.groupBy("first", "second").agg(F.count("*").alias("shared"))
+
+
 def _shared_set_aside(candidates: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
     """One row per candidate and group that both members are in, but one of them set aside."""
     aside = set_aside.groupBy("member").agg(F.collect_list("group").alias("groups"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewarden.commerce import APPROVED, DELIVERED, PURCHASED, SHIPPED
 from lakewarden.functions.rows import as_rows
 from lakewarden.functions.times import seconds_between
-from lakewarden.operators.joins import union_all
+from lakewarden.operators.joins import lookup, union_all
 from lakewarden.plans.curated import payments_per_order, total_price
 
 # Per child table: its parent tables and the columns by which it refers to them.
@@ -42,15 +42,39 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for child, parents in FOREIGN_KEYS.items()
     )
-    parent_keys = dict(link for parents in FOREIGN_KEYS.values() for link in parents.items())
-    existing = union_all(
-        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(key).alias("missing_id"))
-        for parent, key in parent_keys.items()
-    )
     counts = links.groupBy(*links.columns).agg(F.count("*").alias("child_rows"))
+    existing = _parent_ids(tables).withColumnRenamed("id", "missing_id")
     return counts.join(existing, existing.columns, "left_anti").select(*counts.columns)
 
 
+def repairable_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The orphans that differ from exactly one parent's id only by case or outer spaces.
+
+    Joins compare ids exactly, so these rows are lost although their parent is there. The
+    `suggested_id` is what the source should have sent.
+    """
+
+    def folded(column: str) -> Column:
+        return F.lower(F.trim(column))
+
+    unambiguous = (
+        _parent_ids(tables)
+        .groupBy("parent_table", folded("id").alias("folded"))
+        .agg(F.min("id").alias("suggested_id"), F.count("*").alias("parents"))
+        .where("parents = 1")
+    )
+    orphans = orphan_references(tables).withColumn("folded", folded("missing_id"))
+    return lookup(orphans, unambiguous, ["parent_table", "folded"]).drop("folded", "parents")
+
+
+def _parent_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+    keys = dict(link for parents in FOREIGN_KEYS.values() for link in parents.items())
+    return union_all(
+        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(key).alias("id"))
+        for parent, key in keys.items()
+    )
+
+
 def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order and rule that its milestones break, with the size of any inversion."""
 

@@ -13,9 +13,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakewarden.commerce import CUSTOMERS, PURCHASED, PURCHASES, ZIP
+from lakewarden.functions.rows import as_rows
 from lakewarden.functions.times import utc_date
 from lakewarden.model import LOAD_DATE, Entity
-from lakewarden.operators.cleaning import apply_masks, survivors, valid_rows
+from lakewarden.operators.cleaning import apply_masks, conform, survivors, valid_rows
+
+CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
+
+# Two samples of one distribution differ by about 1 / sqrt(rows) by chance.
+_CHANCE_DRIFT = 1.5
+_DRIFT_TOLERANCE = 0.05
 
 
 def loaded_by(raw: DataFrame, day: date) -> DataFrame:
@@ -57,6 +64,58 @@ def change_counts(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def amount_drift(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Per amount column and load: how far its values lie from those of all earlier loads.
+
+    Values are binned by order of magnitude, with bins of their own for negative and unusable
+    ones. `distance` is the share of the load that would have to change bins to look like the
+    earlier loads, and null for the first load. A load has `drifted` if that is well beyond chance
+    for its size, as after a change of currency unit or decimal mark.
+    """
+
+    def bin_of(name: str) -> Column:
+        return F.expr(f"if({name} < 0, -1, floor(log2({name} + 1)))")
+
+    bins = as_rows({"column_name": F.lit(name), "bin": bin_of(name)} for name in entity.amounts)
+    counts = conform(raw, entity).select(LOAD_DATE, bins).groupBy(LOAD_DATE, "column_name", "bin")
+
+    def total(*within: str, earlier: bool) -> Column:
+        days = Window.partitionBy("column_name", *within).orderBy(F.unix_date(LOAD_DATE))
+        frame = (Window.unboundedPreceding, -1) if earlier else (0, 0)
+        return F.sum("count").over(days.rangeBetween(*frame))
+
+    usual = F.coalesce(total("bin", earlier=True), F.lit(0)) / total(earlier=True)
+    excess = F.col("count") / total(earlier=False) - usual
+    distances = (
+        counts.count()
+        .withColumn("excess", excess)
+        .groupBy("column_name", LOAD_DATE)
+        .agg(F.sum("count").alias("raw_rows"), F.expr("sum(abs(excess) + excess) / 2 AS distance"))
+    )
+    tolerance = _DRIFT_TOLERANCE + _CHANCE_DRIFT / F.sqrt("raw_rows")
+    return distances.withColumn("drifted", F.col("distance") > tolerance)
+
+
+def order_status_changes(raw: DataFrame) -> DataFrame:
+    """How often orders went from one status to another between loads, and how long that took.
+
+    A change out of a closed status is marked `reopened`; it points at stale or wrong resends.
+    """
+    by_load = _by_load(PURCHASES)
+    steps = _picks(raw, PURCHASES).select(
+        F.lag("order_status").over(by_load).alias("from_status"),
+        F.col("order_status").alias("to_status"),
+        F.datediff(LOAD_DATE, F.lag(LOAD_DATE).over(by_load)).alias("days"),
+    )
+    changes = (
+        steps.where("days IS NOT NULL AND NOT from_status <=> to_status")
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("changes"), F.avg("days").alias("avg_days_between_loads"))
+    )
+    reopened = F.coalesce(F.col("from_status").isin(*CLOSED_STATUSES), F.lit(False))
+    return changes.withColumn("reopened", reopened)
+
+
 def customer_history(raw: DataFrame) -> DataFrame:
     """Each account's masked versions, with the load dates from and until which they held.
 

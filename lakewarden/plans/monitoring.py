@@ -12,8 +12,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.commerce import BUCKETS
 from lakewarden.functions.times import period_start, seconds_between
-from lakewarden.model import Entity
+from lakewarden.model import RAW, Entity
 from lakewarden.operators.joins import as_of, lookup
 from lakewarden.operators.medians import exact_median
 from lakewarden.operators.streaks import longest_streak
@@ -170,6 +171,19 @@ def new_objects(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def unannounced_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
+    """The raw versions for which no event followed, so that they never started a refresh.
+
+    Only versions written between the first and the last event on the bus can be judged.
+    """
+    first, last = (events.agg(edge("event_time")).scalar() for edge in (F.min, F.max))
+    versions = objects.where(F.col("bucket") == BUCKETS[RAW]).drop("bucket")
+    announced = raw_arrivals(events).groupBy("object_key").agg(F.max("event_time").alias("heard"))
+    judged = versions.where(F.col("last_modified").between(first, last))
+    joined = lookup(judged, announced, ["object_key"], "left")
+    return joined.where("heard IS NULL OR heard < last_modified").drop("heard")
+
+
 def table_arrivals(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The raw arrivals below an entity's folder, with its `table_name`."""
     arrivals = raw_arrivals(events).where(F.col("object_key").contains("/"))

@@ -1,14 +1,17 @@
-"""Evidence that masking is in force and that it hides people."""
+"""Evidence that masking is in force and hides people, and whose data is no longer needed."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.commerce import ZIP
-from lakewarden.model import Entity
+from lakewarden.commerce import ACCOUNTS, PURCHASED, ZIP
+from lakewarden.functions.times import utc_date
+from lakewarden.model import LOAD_DATE, Entity
+from lakewarden.operators.cleaning import survivors, valid_rows
 from lakewarden.operators.joins import union_all
 
 
@@ -29,3 +32,24 @@ def masked_group_sizes(customers: DataFrame, min_persons: int = 5) -> DataFrame:
         F.count("*").alias("accounts"), F.count_distinct("customer_unique_id").alias("persons")
     )
     return groups.withColumn("at_risk", F.col("persons") < min_persons)
+
+
+def dormant_persons(
+    raw_customers: DataFrame, orders: DataFrame, run_date: date, idle_days: int = 365
+) -> DataFrame:
+    """The persons of whom nothing was heard for `idle_days`, whose data may be due for erasure.
+
+    A purchase on any of a person's accounts counts, and so does a load that brings one of them.
+    """
+    accounts = survivors(valid_rows(raw_customers, ACCOUNTS), ACCOUNTS)
+    bought = orders.groupBy("customer_id").agg(F.max(utc_date(PURCHASED)).alias("bought"))
+    persons = (
+        accounts.join(bought, "customer_id", "left")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.max(F.greatest("bought", LOAD_DATE)).alias("last_activity"),
+        )
+    )
+    idle = persons.withColumn("idle_days", F.datediff(F.lit(run_date), "last_activity"))
+    return idle.where(F.col("idle_days") >= idle_days)

@@ -13,10 +13,10 @@ from lakewarden.model import LOAD_DATE, Entity
 from lakewarden.operators.cleaning import conform, rejection, require_not_null, valid_rows
 from lakewarden.operators.joins import lookup, union_all
 
+TableReport = Callable[[DataFrame, Entity], DataFrame]
 
-def per_table(
-    raw: Mapping[Entity, DataFrame], report: Callable[[DataFrame, Entity], DataFrame]
-) -> DataFrame:
+
+def per_table(raw: Mapping[Entity, DataFrame], report: TableReport) -> DataFrame:
     """One report over several entities, told apart by a leading `table_name`."""
     return union_all(
         report(rows, entity).select(F.lit(entity.name).alias("table_name"), "*")

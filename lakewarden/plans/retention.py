@@ -88,3 +88,18 @@ def storage_by_dataset(objects: DataFrame) -> DataFrame:
             F.max("last_modified").alias("last_write"),
         )
     )
+
+
+def small_file_folders(objects: DataFrame, target_bytes: int = 128 * 2**20) -> DataFrame:
+    """The folders whose current files would fit in half as many files of the target size, or fewer.
+
+    Readers pay for every file they list and open, so these are the ones worth compacting.
+    """
+    folder = F.regexp_extract("object_key", "(?s)^(.*)/", 1)
+    folders = (
+        current_versions(objects)
+        .groupBy("bucket", folder.alias("folder"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
+    )
+    needed = F.greatest(F.ceil(F.col("total_bytes") / target_bytes), F.lit(1))
+    return folders.withColumn("files_needed", needed).where("files >= 2 * files_needed")

@@ -6,7 +6,9 @@ bought AS (
     WHERE order_purchase_timestamp IS NOT NULL
 ),
 cohorts AS (
-    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_persons FROM bought GROUP BY ALL
+    SELECT cohort_month, count(DISTINCT customer_unique_id) AS cohort_persons
+    FROM bought
+    GROUP BY cohort_month
 )
 SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since,
        count(DISTINCT customer_unique_id) AS active_persons, cohort_persons,

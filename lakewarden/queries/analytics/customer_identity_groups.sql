@@ -9,10 +9,12 @@ neighbours AS (
 reach (person, other) AS (
     SELECT person, other FROM neighbours
     UNION
-    SELECT reach.person, neighbours.other FROM reach JOIN neighbours ON neighbours.person = reach.other
+    SELECT reach.person, neighbours.other
+    FROM reach JOIN neighbours ON neighbours.person = reach.other
 ),
 grouped AS (
-    SELECT * FROM links JOIN (SELECT person, min(other) AS root FROM reach GROUP BY person) USING (person)
+    SELECT * FROM links
+    JOIN (SELECT person, min(other) AS root FROM reach GROUP BY person) USING (person)
 ),
 sizes AS (
     SELECT root, min(customer_id) AS group_id, count(DISTINCT customer_id) AS group_accounts,

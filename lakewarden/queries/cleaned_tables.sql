@@ -114,15 +114,18 @@ valid_rows AS (
     FROM valid_orders
     UNION ALL
     SELECT 'order_items', order_id, order_item_id,
-           to_json(row(*COLUMNS(* EXCLUDE (ingestion_date, preference)))), ingestion_date, preference
+           to_json(row(*COLUMNS(* EXCLUDE (ingestion_date, preference)))),
+           ingestion_date, preference
     FROM valid_order_items
     UNION ALL
     SELECT 'products', product_id, NULL,
-           to_json(row(*COLUMNS(* EXCLUDE (ingestion_date, preference)))), ingestion_date, preference
+           to_json(row(*COLUMNS(* EXCLUDE (ingestion_date, preference)))),
+           ingestion_date, preference
     FROM valid_products
     UNION ALL
     SELECT 'payments', order_id, payment_sequential,
-           to_json(row(*COLUMNS(* EXCLUDE (ingestion_date, preference)))), ingestion_date, preference
+           to_json(row(*COLUMNS(* EXCLUDE (ingestion_date, preference)))),
+           ingestion_date, preference
     FROM valid_payments
 ),
 {raw_rows}

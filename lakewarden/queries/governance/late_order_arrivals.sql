@@ -1,7 +1,8 @@
 WITH {cleaned_tables},
 firsts AS (SELECT order_id, min(ingestion_date) AS first_load FROM valid_orders GROUP BY order_id),
 loads AS (
-    SELECT ingestion_date AS first_load, lag(ingestion_date) OVER (ORDER BY ingestion_date) AS previous
+    SELECT ingestion_date AS first_load,
+           lag(ingestion_date) OVER (ORDER BY ingestion_date) AS previous
     FROM (SELECT DISTINCT ingestion_date FROM raw_orders)
 )
 SELECT first_load, count(*) AS new_orders,

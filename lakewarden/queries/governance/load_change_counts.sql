@@ -5,8 +5,8 @@ picks AS (
     GROUP BY ALL
 ),
 compared AS (
-    SELECT *, lag(content) OVER (PARTITION BY table_name, key_id, key_number ORDER BY ingestion_date)
-               AS previous
+    SELECT *, lag(content) OVER (
+        PARTITION BY table_name, key_id, key_number ORDER BY ingestion_date) AS previous
     FROM picks
 )
 SELECT table_name, ingestion_date, count(*) FILTER (previous IS NULL) AS new_keys,

@@ -1,8 +1,8 @@
 WITH {raw_rows},
 loads AS (
     SELECT table_name, ingestion_date, count(*) AS size,
-           ingestion_date - lag(ingestion_date) OVER (PARTITION BY table_name ORDER BY ingestion_date)
-               AS gap
+           ingestion_date
+           - lag(ingestion_date) OVER (PARTITION BY table_name ORDER BY ingestion_date) AS gap
     FROM raw_rows
     GROUP BY table_name, ingestion_date
 )

@@ -5,8 +5,8 @@ gaps AS (
                    'delivered_before_carrier']) AS rule,
            unnest([epoch_us(order_purchase_timestamp) - epoch_us(order_approved_at),
                    epoch_us(order_approved_at) - epoch_us(order_delivered_carrier_date),
-                   epoch_us(order_delivered_carrier_date) - epoch_us(order_delivered_customer_date)])
-               / 1e6 AS gap_seconds
+                   epoch_us(order_delivered_carrier_date)
+                   - epoch_us(order_delivered_customer_date)]) / 1e6 AS gap_seconds
     FROM clean_orders
 )
 SELECT * FROM gaps WHERE gap_seconds > 0

@@ -1,8 +1,8 @@
 WITH {cleaned_tables},
 totals AS (
     SELECT order_id,
-           (SELECT sum(price + freight_value) FROM clean_order_items i WHERE i.order_id = o.order_id)
-               AS items_total,
+           (SELECT sum(price + freight_value) FROM clean_order_items i
+            WHERE i.order_id = o.order_id) AS items_total,
            (SELECT sum(payment_value) FROM clean_payments p WHERE p.order_id = o.order_id)
                AS paid_total
     FROM clean_orders o

@@ -65,6 +65,12 @@ def masking_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.check_masking(lake, CUSTOMERS, Export(spark, data_dir).raw(CUSTOMERS))
 
 
+def dormant_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons without a purchase or a customer record for a year, as candidates for erasure."""
+    raw = Export(spark, data_dir).raw(CUSTOMERS)
+    return privacy.dormant_persons(raw, *cleaned(spark, data_dir, PURCHASES), RUN_DATE)
+
+
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order items that are younger than the raw layer's limit."""
     raw = blanks_to_null(Export(spark, data_dir).raw(ORDER_ITEMS), ORDER_ITEMS)
@@ -88,3 +94,8 @@ def expire_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def storage_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects, bytes, old versions and empty files per bucket and dataset."""
     return retention.storage_by_dataset(Export(spark, data_dir).objects())
+
+
+def small_file_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders of the object store that hold far more files than their size calls for."""
+    return retention.small_file_folders(Export(spark, data_dir).objects())

@@ -58,6 +58,16 @@ def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(raw_tables(spark, data_dir), loads.change_counts)
 
 
+def load_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each load's prices, freight and payments lie from those of earlier loads."""
+    return per_table(raw_tables(spark, data_dir, [ORDER_ITEMS, PAYMENTS]), loads.amount_drift)
+
+
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of status that orders went through between loads, reopened ones marked."""
+    return loads.order_status_changes(Export(spark, data_dir).raw(ORDERS))
+
+
 def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders took to reach the lake, and how many missed an earlier load."""
     return loads.late_order_arrivals(Export(spark, data_dir).raw(ORDERS))
@@ -70,9 +80,12 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that processed rows refer to but that do not exist."""
-    entities = (ACCOUNTS, PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES, PAYMENTS)
-    names = (entity.name for entity in entities)
-    return integrity.orphan_references(dict(zip(names, cleaned(spark, data_dir, *entities))))
+    return integrity.orphan_references(_tables_by_name(spark, data_dir))
+
+
+def repairable_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing ids that are an existing one in another case or with spaces, and that id."""
+    return integrity.repairable_orphans(_tables_by_name(spark, data_dir))
 
 
 def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +102,14 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's failure rate, longest run of failures, latest state and typical run time."""
     return monitoring.job_health(Export(spark, data_dir).events())
+
+
+def unannounced_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files for which no event was raised, so that no refresh took them up."""
+    export = Export(spark, data_dir)
+    return monitoring.unannounced_objects(export.events(), export.objects())
+
+
+def _tables_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    entities = (ACCOUNTS, PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES, PAYMENTS)
+    return dict(zip((entity.name for entity in entities), cleaned(spark, data_dir, *entities)))

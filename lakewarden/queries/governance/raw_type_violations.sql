@@ -8,7 +8,8 @@ kinds AS (
     FROM raw_values
 ),
 typed AS (
-    SELECT *, CASE kind WHEN 'int' THEN {text_as_int} WHEN 'amount' THEN {text_as_amount} END AS number,
+    SELECT *, CASE kind WHEN 'int' THEN {text_as_int}
+                        WHEN 'amount' THEN {text_as_amount} END AS number,
            v IS NOT NULL AND number IS NULL AND (kind <> 'time' OR ({text_as_time}) IS NULL) AS bad
     FROM kinds
     WHERE kind IS NOT NULL

@@ -3,7 +3,8 @@ WITH versions AS (
         PARTITION BY bucket, object_key ORDER BY last_modified DESC, version_id DESC) = 1 AS newest
     FROM lake_objects
 )
-SELECT bucket, CASE WHEN contains(object_key, '/') THEN split_part(object_key, '/', 1) END AS dataset,
+SELECT bucket,
+       CASE WHEN contains(object_key, '/') THEN split_part(object_key, '/', 1) END AS dataset,
        count(*) FILTER (newest) AS objects,
        (sum(size_bytes) FILTER (newest))::BIGINT AS current_bytes,
        count(*) FILTER (newest AND size_bytes = 0) AS empty_objects,

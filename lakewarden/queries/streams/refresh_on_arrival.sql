@@ -36,6 +36,7 @@ totals AS (
 )
 SELECT dataset AS table_name,
        (SELECT count(*) FROM files f WHERE conforms AND f.table_name = dataset) AS files_taken,
-       (SELECT count(*) FROM uploaded_lines u WHERE conforms AND u.table_name = dataset) AS rows_added,
+       (SELECT count(*) FROM uploaded_lines u WHERE conforms AND u.table_name = dataset)
+           AS rows_added,
        row_count AS processed_rows, amount_total
 FROM totals

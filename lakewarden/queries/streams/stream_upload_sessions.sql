@@ -5,7 +5,8 @@ arrivals AS (
     WHERE regexp_matches(object_key, '^(customers|orders|order_items|products|payments)/')
 ),
 pauses AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY table_name ORDER BY event_time) AS pause
+    SELECT *,
+           event_time - lag(event_time) OVER (PARTITION BY table_name ORDER BY event_time) AS pause
     FROM arrivals
 ),
 numbered AS (

@@ -4,7 +4,8 @@ located AS (
     SELECT object_key, content,
            regexp_extract(object_key, '^[^/]+/ingestion_date=(\d{4}-\d\d-\d\d)/[^/]+$', 1) AS day,
            CASE WHEN day NOT LIKE '0000%' THEN try_cast(day AS DATE) END AS ingestion_date,
-           [line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+           [line
+            FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
             IF NOT regexp_full_match(line, ' *')] AS lines
     FROM upload_files
 ),

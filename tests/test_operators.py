@@ -136,6 +136,12 @@ def test_frequent_pairs(spark, min_shared, large_group):
     assert_rows(pairs, [(*pair, count) for pair, count in shared.items() if count >= min_shared])
 
 
+def test_groups_of_several_blocks_give_each_pair_once(spark):
+    members = spark.range(1200).selectExpr("explode(array(1, 2, 3)) AS group", "id AS member")
+    counts = frequent_pairs(members, min_shared=3).groupBy("shared").count()
+    assert_rows(counts, [(3, 1200 * 1199 // 2)])
+
+
 def test_giant_groups_are_not_paired_up(spark):
     # Pairing either of the two giant groups would make twenty billion rows.
     members = spark.range(200_000).withColumnRenamed("id", "member")
