@@ -11,13 +11,14 @@ from lakewarden.lake import Lake
 from lakewarden.model import RAW, Entity
 from lakewarden.operators.cleaning import clean
 from lakewarden.parallel import for_each
+from lakewarden.sources.files import plain_name
 from lakewarden.sources.raw import RawLoads
 from lakewarden.sources.tables import Table
 
 
 def land(lake: Lake, raw: Mapping[Entity, DataFrame], delivery: str) -> None:
     """Adds a named delivery of dated rows to the raw layer, once however often it is repeated."""
-    folder = f"{lake.work_folder(RAW, 'deliveries')}/{delivery}"
+    folder = f"{lake.work_folder(RAW, 'deliveries')}/{plain_name(delivery)}"
     for_each(lake.spark, raw, lambda entity: lake.loads(entity).deliver(raw[entity], folder))
 
 

@@ -36,9 +36,9 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name and, on request, null where missing."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def repeat(rows: DataFrame, copies: str) -> DataFrame:

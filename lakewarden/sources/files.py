@@ -23,6 +23,13 @@ def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def plain_name(name: str) -> str:
+    """Checks a name that is to become a folder, so that no write can stray outside its parent."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"{name!r} must be a letter or digit followed by those, '_', '.' or '-'")
+    return name
+
+
 def literal(path: str) -> str:
     """A pattern that matches exactly this path, whatever characters it holds."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)

@@ -38,7 +38,8 @@ class Log:
 
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Stores the rows of one delivery."""
-        self.table.overwrite_partitions(rows.withColumn(DELIVERY, F.lit(delivery)))
+        named = rows.withColumn(DELIVERY, F.lit(files.plain_name(delivery)))
+        self.table.overwrite_partitions(named)
 
     def read(self) -> DataFrame:
         """The rows of all deliveries."""
@@ -52,7 +53,7 @@ class Log:
         """The folders that hold the rows of a delivery, or of any."""
         levels = [f"{name}=*" for name in self.table.dataset.partition_by]
         if delivery is not None:
-            levels[-1] = files.literal(f"{DELIVERY}={delivery}")
+            levels[-1] = f"{DELIVERY}={files.plain_name(delivery)}"
         return files.find(self.table.spark, self.table.path, "/".join(levels))
 
     def delivered(self, delivery: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Table:
     @classmethod
     def under(cls, spark: SparkSession, location: str, dataset: Dataset) -> Table:
         """The dataset's table inside a layer's location."""
-        return cls(spark, dataset, f"{location.rstrip('/')}/{dataset.name}")
+        return cls(spark, dataset, f"{location.rstrip('/')}/{files.plain_name(dataset.name)}")
 
     def create(self) -> Table:
         """Makes the table readable before its first write. An existing one stays as it is."""

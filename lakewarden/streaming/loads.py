@@ -14,6 +14,7 @@ from lakewarden.jobs.upserts import absorb_orders
 from lakewarden.lake import Lake
 from lakewarden.model import LOAD_DATE, RAW, REPORTING, Dataset, Entity
 from lakewarden.operators.cleaning import clean, finish, valid_rows
+from lakewarden.operators.joins import union_all
 from lakewarden.operators.keysets import key_set
 from lakewarden.plans.raw_quality import load_quality
 from lakewarden.sources.logs import Versions
@@ -65,21 +66,23 @@ def start_incremental(
     The inputs travel as one stream, a struct column each, so that one checkpoint covers them all
     and the curated table has a single writer.
     """
-    files = {entity.name: job.lake.loads(entity) for entity in ENTITIES}
-    stream = None
-    for entity in job.inputs:
-        valid = valid_rows(files[entity.name].stream(files_per_batch), entity)
-        packed = valid.select(F.struct("*").alias(entity.name))
-        stream = packed if stream is None else stream.unionByName(packed, allowMissingColumns=True)
+    loads = {entity.name: job.lake.loads(entity) for entity in ENTITIES}
+
+    def packed(entity: Entity) -> DataFrame:
+        valid = valid_rows(loads[entity.name].stream(files_per_batch), entity)
+        return valid.select(F.struct("*").alias(entity.name))
 
     def update(batch: DataFrame, delivery: str) -> None:
         with cached(batch):
+            # Fill the cache now, or the inputs' writes would each read all the files.
+            batch.count()
             rows = {
                 entity: batch.where(F.col(entity.name).isNotNull()).select(f"{entity.name}.*")
                 for entity in job.inputs
             }
             job.update(delivery, rows)
 
+    stream = union_all(map(packed, job.inputs), fill_missing=True)
     return start_batches(stream, update, job.folder, every)
 
 

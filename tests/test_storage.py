@@ -90,6 +90,15 @@ def test_a_delivery_leaves_earlier_files_alone_and_lands_once(lake):
     assert earlier.items() <= data_files(lake.raw).items()
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/../../b", "_hidden"])
+def test_a_delivery_name_cannot_lead_a_write_astray(lake, name):
+    raw = raw_frame(lake.spark, ORDERS, STORED_ORDERS)
+    with pytest.raises(ValueError, match="must be a letter or digit"):
+        processed.land(lake, {ORDERS: raw}, name)
+    with pytest.raises(ValueError, match="must be a letter or digit"):
+        upserts.merge_orders(lake, raw, name)
+
+
 def test_discovering_partitions_again_changes_nothing(lake):
     loads = lake.loads(PAYMENTS)
     loads.append(raw_frame(lake.spark, PAYMENTS, [("a,\n", DAY_1)]))

@@ -103,6 +103,13 @@ def test_a_late_failure_joins_two_incidents_and_spares_earlier_days(lake, tmp_pa
     assert rewritten_folders(before, data_files(table.path)) == {"day=2026-03-20", "day=2026-03-21"}
 
 
+def test_run_state_is_kept_on_disk_without_changing_the_session(lake, hostile_export):
+    query = events.start_job_runs(lake, Export(lake.spark, hostile_export).event_stream())
+    finish_all(query)
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert lake.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_live_metrics_count_copies_once_and_ignore_what_is_too_late(lake, tmp_path):
     noon, output = datetime(2026, 3, 20, 12), str(tmp_path / "metrics")
     hours = [[(0, 0), (0, 0), (1, 5)], [(2, 0), (3, 9)]]
