@@ -6,15 +6,18 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lakewarden import directory
 from lakewarden.access import DEFAULT_POLICY, Policy
 from lakewarden.commerce import BUCKET_RETENTION_DAYS, CURATED_DATASETS, ENTITIES, ORDER_ITEMS
 from lakewarden.functions.times import today
 from lakewarden.jobs import analyses, audits, curated, processed, refresh, reporting, views
 from lakewarden.jobs.incremental import MonthlySales, OrderLines
 from lakewarden.lake import Lake
+from lakewarden.operators.joins import union_all
 from lakewarden.queries.registry import all_queries
 from lakewarden.sources.export import Export
 from lakewarden.streaming import arrivals, events, loads
@@ -32,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lakewarden").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"lakewarden {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"lakewarden {args.command}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     args.run(Lake.at(spark, args.root, args.lake_name) if "root" in args else spark, args)
 
 
@@ -45,8 +49,7 @@ def _land(lake: Lake, args: Arguments) -> None:
 def _clean(lake: Lake, args: Arguments) -> None:
     """Rebuild one processed table, or all five in order."""
     if args.table:
-        entity = _ENTITIES[args.table]
-        processed.rebuild_table(lake.spark, entity, lake.raw, lake.processed, args.run_date)
+        refresh.refresh_table(lake, _ENTITIES[args.table], args.run_date)
     else:
         refresh.refresh_processed_layer(lake, args.run_date)
         refresh.step_counts(lake).show()
@@ -54,7 +57,7 @@ def _clean(lake: Lake, args: Arguments) -> None:
 
 def _curate(lake: Lake, args: Arguments) -> None:
     """Rebuild one curated dataset from the processed layer."""
-    curated.build_dataset(lake.spark, _CURATED[args.dataset], lake.processed, lake.curated)
+    refresh.refresh_dataset(lake, _CURATED[args.dataset], args.run_date)
 
 
 def _report(lake: Lake, args: Arguments) -> None:
@@ -73,14 +76,34 @@ def _refresh(lake: Lake, args: Arguments) -> None:
     refresh.inventory(lake).show(truncate=False)
 
 
+def _sql(lake: Lake, args: Arguments) -> None:
+    """Run Spark SQL over all layers, and show the result or publish it as a report."""
+    directory.register_all(lake)
+    result = lake.spark.sql(args.statement)
+    if args.publish:
+        name = reporting.publish(lake, args.publish, result, refresh=args.refresh)
+        result = lake.spark.table(name)
+    result.show(truncate=False)
+
+
 def _views(lake: Lake, args: Arguments) -> None:
     """Publish a view per role and curated table, from an export's grants or the default ones."""
-    grants = Export(lake.spark, args.export).grants() if args.export else None
-    policy = Policy.from_table(grants) if grants is not None else DEFAULT_POLICY
+    policy = _policy(lake, args.export)
     views.publish_views(lake, policy, CURATED_DATASETS)
     views.access_report(lake, policy, CURATED_DATASETS).show(truncate=False)
 
 
+def _read(lake: Lake, args: Arguments) -> None:
+    """Show a curated table as a role sees it. What was not granted is refused."""
+    dataset = _CURATED[args.dataset]
+    columns = _policy(lake, args.export).authorize(args.role, dataset, args.columns)
+    lake.table(dataset).read().select(*columns).show(truncate=False)
+
+
+def _policy(lake: Lake, export: str | None) -> Policy:
+    return Policy.from_table(Export(lake.spark, export).grants()) if export else DEFAULT_POLICY
+
+
 def _quarantine(lake: Lake, _: Arguments) -> None:
     """Set aside the raw rows that validation drops."""
     raw = {entity: lake.loads(entity).read() for entity in ENTITIES}
@@ -112,21 +135,26 @@ def _follow(lake: Lake, args: Arguments) -> None:
 
 
 def _monitor(lake: Lake, args: Arguments) -> None:
-    """Keep the alert, metric, session and routing tables current from the event bus."""
-    export = Export(lake.spark, args.export)
-    starts = (
+    """Keep the alert, metric, session and routing tables current from job and storage events."""
+    bus = Export(lake.spark, args.export) if args.export else None
+
+    def stream() -> DataFrame:
+        return union_all(source.event_stream() for source in (lake.runs, bus) if source)
+
+    starts = [
         events.start_failure_alerts,
         events.start_alert_bursts,
         events.start_job_metrics,
         events.start_job_runs,
-        events.start_event_routing,
-        events.start_new_objects,
-        events.start_upload_sessions,
-    )
-    finish_all(
-        *(start(lake, export.event_stream(), every=args.every) for start in starts),
-        events.start_arrival_gate(lake, export.event_stream(), export.objects, every=args.every),
-    )
+    ]
+    if bus:
+        starts += [
+            events.start_event_routing,
+            events.start_new_objects,
+            events.start_upload_sessions,
+            partial(events.start_arrival_gate, list_objects=bus.objects),
+        ]
+    finish_all(*(start(lake, stream(), every=args.every) for start in starts))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -145,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable[..., None], on_lake: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        added.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         if on_lake:
             added.add_argument("root", help="the folder that holds the lake's four layers")
             added.add_argument("--lake-name", default="lake", help="prefix of the database names")
@@ -153,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = {"help": "a folder of exported Parquet tables"}
     every = {"help": 'keep running at this interval, such as "1 minute"'}
+    replace = {"action": "store_true", "help": "replace the report if it exists"}
 
     land = command(_land)
     land.add_argument("export", **export)
@@ -161,15 +191,24 @@ def _parser() -> argparse.ArgumentParser:
     command(_curate).add_argument("dataset", choices=_CURATED)
     report = command(_report)
     report.add_argument("report", choices=[*_REPORTS, *analyses.ANALYSES], metavar="report")
-    report.add_argument("--refresh", action="store_true", help="replace the report if it exists")
+    report.add_argument("--refresh", **replace)
     command(_refresh)
+    sql = command(_sql)
+    sql.add_argument("statement", help="tables are named like lake_raw.orders")
+    sql.add_argument("--publish", metavar="NAME", help="store the result as a report")
+    sql.add_argument("--refresh", **replace)
     command(_views).add_argument("--export", **export)
+    read = command(_read)
+    read.add_argument("role")
+    read.add_argument("dataset", choices=_CURATED)
+    read.add_argument("--columns", nargs="+", default=(), help="default: all that are granted")
+    read.add_argument("--export", **export)
     command(_quarantine)
     command(_expiry).add_argument("export", **export)
     command(_arrivals).add_argument("export", **export)
     command(_follow).add_argument("--every", **every)
     monitor = command(_monitor)
-    monitor.add_argument("export", **export)
+    monitor.add_argument("export", nargs="?", help="an export whose bus is watched as well")
     monitor.add_argument("--every", **every)
     query = command(_query, on_lake=False)
     query.add_argument("query", choices=sorted(all_queries()), metavar="query")

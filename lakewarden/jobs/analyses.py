@@ -17,6 +17,7 @@ from lakewarden.commerce import (
     RETENTION_DAYS,
 )
 from lakewarden.jobs import audits
+from lakewarden.jobs.curated import SOURCES
 from lakewarden.jobs.reporting import publish
 from lakewarden.lake import Lake
 from lakewarden.model import RAW, Entity
@@ -28,6 +29,7 @@ from lakewarden.plans import (
     fulfilment,
     integrity,
     loads,
+    monitoring,
     privacy,
     raw_quality,
     retention,
@@ -118,6 +120,8 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
         *of.processed(CUSTOMERS, ORDERS, PAYMENTS)
     ),
     "cohort_retention": lambda of: customers.cohort_retention(*of.processed(CUSTOMERS, ORDERS)),
+    "job_health": lambda of: monitoring.job_health(of.lake.runs.events()),
+    "curated_staleness": lambda of: monitoring.curated_staleness(of.lake.runs.events(), SOURCES),
     "customer_segments": lambda of: segments.customer_segments(
         *of.processed(CUSTOMERS, ORDERS, PAYMENTS), of.run_date
     ),

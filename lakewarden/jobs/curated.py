@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.commerce import (
     ACCOUNTS,
+    CURATED_DATASETS,
     CUSTOMER_ORDERS_SUMMARY,
     ORDER_DETAILS_ENRICHED,
     ORDER_DETAILS_PER_ITEM,
@@ -46,6 +47,9 @@ RECIPES = {
     SALES_METRICS: Recipe(curated.sales_metrics, (PURCHASES, PAYMENTS)),
 }
 
+# Per dataset of a full refresh: the entities whose changes make it stale.
+SOURCES = {dataset.name: RECIPES[dataset].inputs for dataset in CURATED_DATASETS}
+
 
 def build_dataset(
     spark: SparkSession, dataset: Dataset, processed_location: str, curated_location: str

@@ -1,4 +1,7 @@
-"""Refreshes of whole layers. Every step replaces its output, so a restart is just another run."""
+"""Refreshes of single datasets and whole layers.
+
+Every step replaces its output, so a restart is just another run, and is logged in `Lake.runs`.
+"""
 
 from __future__ import annotations
 
@@ -40,12 +43,28 @@ class RefreshFailed(RuntimeError):
         self.skipped = list(skipped)
 
 
+def refresh_table(lake: Lake, entity: Entity, run_date: date) -> None:
+    """Rebuilds one processed table from its raw loads."""
+    with lake.runs.run(entity.job_name):
+        rebuild_table(lake.spark, entity, lake.raw, lake.processed, run_date)
+
+
+def refresh_dataset(lake: Lake, dataset: Dataset, run_date: date) -> None:
+    """Rebuilds and registers one curated dataset or governance report from the processed layer."""
+    with lake.runs.run(dataset.name):
+        if dataset in REPORTS:
+            publish_report(lake, dataset, run_date, refresh=True)
+        else:
+            build_dataset(lake.spark, dataset, lake.processed, lake.curated)
+            lake.register(dataset)
+
+
 def refresh_processed_layer(lake: Lake, run_date: date) -> None:
     """Rebuilds the five processed tables one after another and stops at the first failure."""
     for step, entity in enumerate(ENTITIES, start=1):
         logger.info("step %d of %d: cleaning %s", step, len(ENTITIES), entity.name)
         try:
-            rebuild_table(lake.spark, entity, lake.raw, lake.processed, run_date)
+            refresh_table(lake, entity, run_date)
         except Exception as error:
             skipped = [later.name for later in ENTITIES[step:]]
             raise RefreshFailed({entity.name: error}, skipped) from error
@@ -59,21 +78,14 @@ def refresh_lake(lake: Lake, run_date: date) -> None:
     """
 
     def clean_table(entity: Entity) -> None:
-        rebuild_table(lake.spark, entity, lake.raw, lake.processed, run_date)
+        refresh_table(lake, entity, run_date)
         lake.register(entity.processed)
 
-    def derive(dataset: Dataset) -> None:
-        if dataset in REPORTS:
-            publish_report(lake, dataset, run_date, refresh=True)
-        else:
-            build_dataset(lake.spark, dataset, lake.processed, lake.curated)
-            lake.register(dataset)
-
     errors = attempt_each(lake.spark, ENTITIES, clean_table)
     failed = {entity.name: error for entity, error in errors.items()}
     derived = (*CURATED_DATASETS, *REPORT_DATASETS)
     ready = [dataset for dataset in derived if failed.keys().isdisjoint(_input_names(dataset))]
-    errors = attempt_each(lake.spark, ready, derive)
+    errors = attempt_each(lake.spark, ready, lambda each: refresh_dataset(lake, each, run_date))
     failed.update({dataset.name: error for dataset, error in errors.items()})
     if failed:
         skipped = [dataset.name for dataset in derived if dataset not in ready]

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from lakewarden.model import CURATED, PROCESSED, RAW, REPORTING, Dataset, Entity
 from lakewarden.sources import catalog
 from lakewarden.sources.raw import RawLoads
+from lakewarden.sources.runs import RunLog
 from lakewarden.sources.tables import Table
 
 
@@ -50,6 +51,11 @@ class Lake:
         """A dataset's table in its layer."""
         return Table.under(self.spark, self.location(dataset.layer), dataset)
 
+    @property
+    def runs(self) -> RunLog:
+        """The log of the batch jobs that ran on this lake."""
+        return RunLog(self.spark, self.work_folder(REPORTING, "run_log"))
+
     def work_folder(self, layer: str, job: str) -> str:
         """Where a job keeps state between runs. It has the same protection as the layer."""
         return f"{self.location(layer)}/_work/{job}"

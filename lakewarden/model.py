@@ -72,6 +72,8 @@ class Entity:
         month_of: The time whose month lays out the processed table. Without one, the table is
             laid out by run date.
         hidden: Columns of the processed table that the catalog leaves out.
+        single_line: No value ever holds a line break. Only then can Spark split a large CSV file
+            over many tasks.
     """
 
     name: str
@@ -84,6 +86,12 @@ class Entity:
     restricted: tuple[str, ...] = ()
     month_of: str | None = None
     hidden: tuple[str, ...] = ()
+    single_line: bool = False
+
+    @property
+    def job_name(self) -> str:
+        """What job events call the job that cleans this table."""
+        return f"{self.name.replace('_', '-')}-etl"
 
     @property
     def attributes(self) -> list[str]:

@@ -67,19 +67,23 @@ def as_of(
     time: str,
     precedence: Sequence[str],
     values: Sequence[str],
+    *,
+    forward: bool = False,
 ) -> DataFrame:
     """Adds to each row the `values` of its key's last version at or before the row's `time`.
 
     `precedence` orders the versions of a key and starts with their time column. The values are
-    null where no version is old enough.
+    null where no version is old enough. `forward` takes the first version at or after `time`.
 
     Rows and versions are merged into one timeline instead of being paired, and each key's timeline
     is scanned a minute at a time, seeded with the version in force when that minute began. Both
     scans are bounded by the clock, however many rows or versions a key has.
     """
-    version = F.max("_version")
+    version = (F.min if forward else F.max)("_version")
+    onward = F.desc_nulls_first if forward else F.asc_nulls_first
+    fields = F.struct(*precedence, *(name for name in values if name not in precedence))
     changes = matching(versions, rows, keys).select(
-        *keys, F.col(precedence[0]).alias(time), F.struct(*precedence, *values).alias("_version")
+        *keys, F.col(precedence[0]).alias(time), fields.alias("_version")
     )
     timeline = (
         changes.unionByName(rows.select(*keys, time), allowMissingColumns=True)
@@ -87,16 +91,15 @@ def as_of(
         .agg(version.alias("_version"))
         .withColumn("_slot", period_start(time, _AS_OF_SLOT))
     )
-    earlier_slots = (
-        Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    slots = Window.partitionBy(*keys).orderBy(onward("_slot"))
+    passed_slots = slots.rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
         timeline.groupBy(*keys, "_slot")
         .agg(version.alias("_version"))
-        .withColumn("_version", version.over(earlier_slots))
+        .withColumn("_version", version.over(passed_slots))
         .where(F.col("_version").isNotNull())
     )
-    so_far = Window.partitionBy(*keys, "_slot").orderBy(F.asc_nulls_first(time))
+    so_far = Window.partitionBy(*keys, "_slot").orderBy(onward(time))
     in_force = (
         timeline.unionByName(seeds, allowMissingColumns=True)
         .withColumn("_version", version.over(so_far))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.commerce import BUCKETS
-from lakewarden.functions.times import period_start, seconds_between
+from lakewarden.functions.rows import as_rows
+from lakewarden.functions.times import period_start, seconds_between, utc_date
 from lakewarden.model import RAW, Entity
 from lakewarden.operators.joins import as_of, lookup
 from lakewarden.operators.medians import exact_median
@@ -209,3 +210,61 @@ def alert_bursts(alerts: DataFrame) -> DataFrame:
         F.min_by("message", order).alias("first_message"),
         F.max_by("state", order).alias("last_state"),
     )
+
+
+def upload_to_refresh_delay(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Per table and day: how long uploads waited until the processed table held them.
+
+    An upload is served by the first successful run of its table's cleaning job that starts at or
+    after it, and waits until that run ends. A run that was already under way does not count.
+    """
+    jobs = F.create_map(*(F.lit(name) for each in entities for name in (each.name, each.job_name)))
+    job = jobs[F.col("table_name")]
+    uploads = table_arrivals(events, entities).distinct()
+    requests = uploads.select("table_name", "event_time").withColumn("job_name", job)
+    return _waits(requests, _successful_runs(events), ["table_name"], "uploads")
+
+
+def curated_staleness(events: DataFrame, sources: Mapping[str, Sequence[Entity]]) -> DataFrame:
+    """Per curated dataset, source table and day: how long the dataset lagged behind the table.
+
+    Each successful cleaning run makes the datasets stale that are built from its table. They stay
+    so until the end of the first successful run of their own job that starts from then on.
+    `sources` gives the entities behind each dataset; a dataset's job has the dataset's name.
+    """
+    links = as_rows(
+        {"dataset": F.lit(dataset), "table_name": F.lit(each.name), "cause": F.lit(each.job_name)}
+        for dataset, entities in sources.items()
+        for each in entities
+    )
+    runs = _successful_runs(events)
+    causes = runs.select("job_name", "ended_at", links).where("job_name = cause")
+    requests = causes.selectExpr(
+        "dataset", "table_name", "ended_at AS event_time", "dataset AS job_name"
+    )
+    return _waits(requests, runs, ["dataset", "table_name"], "rebuilds")
+
+
+def _successful_runs(events: DataFrame) -> DataFrame:
+    runs = job_runs(events).where(F.col("state") == SUCCEEDED)
+    return snapshot(runs.select("job_name", "started_at", "ended_at"))
+
+
+def _waits(requests: DataFrame, runs: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Per group and day: the requests, those that no run of their job served, and the waits."""
+    served = as_of(
+        snapshot(requests),
+        runs.where("started_at <= ended_at"),
+        keys=["job_name"],
+        time="event_time",
+        precedence=["started_at", "ended_at"],
+        values=["ended_at"],
+        forward=True,
+    )
+    wait = seconds_between("event_time", "ended_at")
+    return served.groupBy(*by, utc_date("event_time").alias("day")).agg(
+        F.count("*").alias(name),
+        F.count_if(wait.isNull()).alias("still_waiting"),
+        F.avg(wait).alias("avg_wait_seconds"),
+        F.max(wait).alias("max_wait_seconds"),
+    )

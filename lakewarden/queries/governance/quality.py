@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.commerce import (
     ACCOUNTS,
     CUSTOMERS,
+    ENTITIES,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
@@ -15,6 +16,7 @@ from lakewarden.commerce import (
     PURCHASES,
 )
 from lakewarden.jobs import audits
+from lakewarden.jobs.curated import SOURCES
 from lakewarden.plans import integrity, loads, monitoring, raw_quality
 from lakewarden.plans.raw_quality import per_table
 from lakewarden.queries.support import RUN_DATE, cleaned, raw_tables, scratch_lake
@@ -110,6 +112,16 @@ def unannounced_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.unannounced_objects(export.events(), export.objects())
 
 
+def upload_to_refresh_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's uploads waited for a successful run of their table's cleaning job."""
+    return monitoring.upload_to_refresh_delay(Export(spark, data_dir).events(), ENTITIES)
+
+
+def curated_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each curated dataset lagged behind the processed tables that it is built from."""
+    return monitoring.curated_staleness(Export(spark, data_dir).events(), SOURCES)
+
+
 def _tables_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     entities = (ACCOUNTS, PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES, PAYMENTS)
     return dict(zip((entity.name for entity in entities), cleaned(spark, data_dir, *entities)))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from lakewarden.model import LAYER_CLASSIFICATION, Dataset, ddl
-from lakewarden.sources.raw import READ_OPTIONS, RawLoads
+from lakewarden.sources.raw import RawLoads
 from lakewarden.sources.tables import Table
 
 
@@ -32,7 +32,7 @@ def register_table(table: Table, database: str) -> str:
 
 def register_loads(loads: RawLoads, database: str) -> str:
     """Declares an entity's CSV loads as a partitioned table of text; returns its name."""
-    return _register(loads.spark, database, loads.entity.raw, loads.path, "csv", READ_OPTIONS)
+    return _register(loads.spark, database, loads.entity.raw, loads.path, "csv", loads.read_options)
 
 
 def discover_partitions(spark: SparkSession, name: str) -> None:

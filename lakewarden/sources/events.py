@@ -41,7 +41,10 @@ STORAGE_EVENT: Rule = {"source": ["aws.s3"], "detail-type": ["Object Created"]}
 JOB_EVENT: Rule = {"source": ["aws.glue"], "detail-type": ["Glue Job State Change"]}
 RUNNING = "RUNNING"
 SUCCEEDED = "SUCCEEDED"
-FAILURE_STATES = ("FAILED", "TIMEOUT", "STOPPED")
+FAILED = "FAILED"
+TIMEOUT = "TIMEOUT"
+STOPPED = "STOPPED"
+FAILURE_STATES = (FAILED, TIMEOUT, STOPPED)
 END_STATES = (SUCCEEDED, *FAILURE_STATES)
 
 RAW_ARRIVAL: Rule = {**STORAGE_EVENT, "detail.bucket.name": [BUCKETS[RAW]]}

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.model import LOAD_DATE, Entity, ddl
 from lakewarden.sources import files
 
-# Quoted values may hold line breaks, so Spark cannot split a file. This keeps files small enough
+# Spark cannot split a file whose quoted values may hold line breaks. This keeps files small enough
 # for one task each.
 _ROWS_PER_FILE = 1_000_000
 
@@ -25,9 +26,7 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Without enforceSchema=false, a file whose columns are in another order is silently misread.
-READ_OPTIONS = {**_FORMAT, "multiLine": "true", "enforceSchema": "false"}
-WRITE_OPTIONS = {**_FORMAT, "maxRecordsPerFile": str(_ROWS_PER_FILE)}
+_WRITE_OPTIONS = {**_FORMAT, "maxRecordsPerFile": str(_ROWS_PER_FILE)}
 
 _FILE_PATTERN = f"{LOAD_DATE}=*/{files.VISIBLE}"
 _STAGED = "_STAGED"
@@ -46,16 +45,23 @@ class RawLoads:
         """The folder that holds the dated load folders."""
         return f"{self.location.rstrip('/')}/{self.entity.name}"
 
+    @property
+    def read_options(self) -> dict[str, str]:
+        """The options with which Spark's CSV reader understands the loads."""
+        multi_line = "false" if self.entity.single_line else "true"
+        # Without enforceSchema=false, a file whose columns are in another order is misread.
+        return {**_FORMAT, "multiLine": multi_line, "enforceSchema": "false"}
+
     def read(self) -> DataFrame:
         """The rows of all loads as text. A file with another header fails the read."""
         schema = ddl(self.entity.raw.columns)
-        return self.spark.read.schema(schema).options(**READ_OPTIONS).csv(self.path)
+        return self.spark.read.schema(schema).options(**self.read_options).csv(self.path)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream that takes up each file once."""
         files.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(ddl(self.entity.raw.columns))
-        reader = reader.options(**READ_OPTIONS, **files.ANY_FILE_AGE)
+        reader = reader.options(**self.read_options, **files.ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.csv(self.path)
@@ -84,5 +90,13 @@ class RawLoads:
             files.publish_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.entity.single_line:
+            rows = rows.withColumns({name: _one_line(name) for name in self.entity.columns})
         gathered = rows.selectExpr(*self.entity.raw.columns).hint("rebalance", LOAD_DATE)
-        return gathered.write.options(**WRITE_OPTIONS).partitionBy(LOAD_DATE)
+        return gathered.write.options(**_WRITE_OPTIONS).partitionBy(LOAD_DATE)
+
+
+def _one_line(column: str) -> Column:
+    """The column, or an error for a value that would read back as two rows."""
+    refusal = F.raise_error(f"{column} holds a line break, but its table is declared single_line")
+    return F.when(F.col(column).rlike(r"[\r\n]"), refusal).otherwise(F.col(column))

@@ -101,6 +101,16 @@ JOB_RUNS = daily_dataset(
         "duration_seconds": "double",
     },
 )
+DATASETS = (
+    FAILURE_ALERTS,
+    ARRIVAL_DECISIONS,
+    JOB_METRICS,
+    ROUTE_COUNTS,
+    NEW_OBJECTS,
+    UPLOAD_SESSIONS,
+    INCIDENTS,
+    JOB_RUNS,
+)
 
 
 def start_failure_alerts(

@@ -70,6 +70,7 @@ TIMES = [
     *("2026-01-05 10:00:00.", "2026-01-05t10:00:00"),
 ]
 RUN_TIMES = [1, 2, 2.5, -3, 1e3, 0, "12", "NaN", None, [1], {"s": 1}, True]
+JOB_NAMES = ["orders-etl", "orders-etl", "sales_metrics", "Sales_metrics", "", None]
 OBJECT_KEYS = ["orders/a", "orders/é b", "payments/c", "payments/d", "orders", "/x", "Orders/a"]
 ODD_PAYLOADS = [
     *("", "null", "7", '"text"', "[]", "{", "{}", " {} ", "{} x", "{},{}", "{}}", "{}]"),
@@ -178,7 +179,7 @@ def _event(rng: random.Random, number: int) -> tuple[str, datetime, str]:
         kind = {"source": "aws.glue", "detail-type": "Glue Job State Change"}
         detail = {
             "executionTime": rng.choice(RUN_TIMES),
-            "jobName": rng.choice(["a", "a", "b", "B", "", None]),
+            "jobName": rng.choice(JOB_NAMES),
             "jobRunId": rng.choice([f"run{rng.randrange(80)}"] * 9 + ["", None]),
             "state": rng.choice(["RUNNING", "SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED", "failed"]),
             "message": rng.choice(TEXT),

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from lakewarden import directory
+from lakewarden.access import AccessDenied
 from lakewarden.cli import main
 from lakewarden.commerce import ORDER_DETAILS_PER_ITEM, SALES_METRICS
 from lakewarden.jobs.reporting import ReportExists
-from lakewarden.streaming.events import FAILURE_ALERTS
-from tests.compare import assert_matches_sql
+from lakewarden.streaming.events import FAILURE_ALERTS, JOB_RUNS
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -59,6 +61,42 @@ def test_streaming_commands(lake, run, hostile_export, capsys):
     assert_matches_sql(lake.table(FAILURE_ALERTS).read(), "failure_alerts", hostile_export)
     run("arrivals", hostile_export)
     assert "files_taken" in capsys.readouterr().out
+    rows = {name: lake.spark.table(name).count() for name in directory.register_all(lake)}
+    assert len(rows) == 22 and all(rows.values())
+
+
+def test_sql_reaches_every_layer_and_publishes_reports(lake, run, hostile_export, capsys):
+    run("land", hostile_export, "first")
+    run("clean", "--table", "orders")
+    counts = (
+        f"SELECT (SELECT count(*) FROM {lake.name}_raw.orders) AS raw_rows, "
+        f"count(*) AS processed_rows FROM {lake.name}_processed.orders"
+    )
+    run("sql", counts, "--publish", "order_counts")
+    with pytest.raises(ReportExists):
+        run("sql", counts, "--publish", "order_counts")
+
+    # Another application finds the report by its files alone.
+    report = f"{lake.name}_reporting.order_counts"
+    lake.spark.sql(f"DROP TABLE {report}")
+    run("sql", f"SELECT concat('raw: ', raw_rows) FROM {report} WHERE processed_rows < raw_rows")
+    assert "raw: 310" in capsys.readouterr().out
+
+
+def test_a_role_reads_its_columns_and_runs_are_monitored(lake, run, empty_export, capsys):
+    with pytest.raises(AccessDenied):
+        run("read", "analyst", "customer_orders_summary", "--columns", "total_spent")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run("curate", "customer_orders_summary")
+    run("land", empty_export, "first")
+    run("refresh")
+    capsys.readouterr()
+    run("read", "analyst", "customer_orders_summary")
+    assert "|customer_id|total_orders|\n" in capsys.readouterr().out
+
+    run("monitor")
+    states = lake.table(JOB_RUNS).read().groupBy("state").count()
+    assert_rows(states, [("SUCCEEDED", 11), ("FAILED", 1)])
 
 
 def test_a_query_can_be_stored(spark, hostile_export, tmp_path):

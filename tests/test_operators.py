@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -81,13 +82,15 @@ def test_session_starts(spark):
     assert_rows(with_session_start(events, ["key"], "time", gap, "start"), wanted)
 
 
-def test_as_of(spark):
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of(spark, forward):
     rng = random.Random(4)
     probes = [(rng.choice([*KEYS, "unknown"]), _moment(rng, 240)) for _ in range(800)]
     versions = [(rng.choice(KEYS), _moment(rng, 240), n, rng.choice([n, None])) for n in range(400)]
     history = _grouped(versions)
+    nearest, in_reach = (min, operator.ge) if forward else (max, operator.le)
     wanted = [
-        (key, time, max((v for v in history[key] if v[0] <= time), default=[None] * 3)[2])
+        (key, time, nearest((v for v in history[key] if in_reach(v[0], time)), default=[None])[-1])
         for key, time in probes
     ]
     joined = as_of(
@@ -97,6 +100,7 @@ def test_as_of(spark):
         "time",
         ["since", "number"],
         ["value"],
+        forward=forward,
     )
     assert_rows(joined, wanted)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -22,8 +23,10 @@ from tests.helpers import (
     Stopped,
     data_files,
     frame,
+    put_file,
     raw_frame,
     rewritten_folders,
+    settings,
     stopping_after,
 )
 
@@ -55,18 +58,33 @@ ACTIONS = [
 ]
 
 
-def test_any_text_survives_the_raw_layer(lake):
+@pytest.mark.parametrize("single_line", [False, True])
+def test_any_text_survives_the_raw_layer(lake, single_line):
     # Made-up text from the characters that CSV readers and writers treat specially.
     rng = random.Random(5)
-    alphabet = "a ,;\"\"'\\#\t\r\n\n\x00\x1a\ufeff\u2028é😀"
+    breaks = "" if single_line else "\r\n\n"
+    alphabet = f"a ,;\"\"'\\#\t{breaks}\x00\x1a\ufeff\u2028é😀"
     rows = [
         (*("".join(rng.choices(alphabet, k=rng.randrange(5))) or None for _ in range(5)), day)
         for day in (DAY_1, DAY_2)
         for _ in range(1500)
     ]
     rows += [(*CUSTOMERS.columns, DAY_1), (*[None] * 5, DAY_1), (*["x" * 300_000] * 5, DAY_3)]
-    lake.loads(CUSTOMERS).append(raw_frame(lake.spark, CUSTOMERS, rows))
-    assert_rows(lake.loads(CUSTOMERS).read(), rows)
+    loads = lake.loads(replace(CUSTOMERS, single_line=single_line))
+    loads.append(raw_frame(lake.spark, CUSTOMERS, rows))
+    assert_rows(loads.read(), rows)
+
+
+def test_a_large_file_without_line_breaks_is_read_by_many_tasks(lake):
+    lines = [",".join(PAYMENTS.columns), *(f"o{n},1,card,1,{n}" for n in range(20_000))]
+    put_file(lake, f"payments/ingestion_date={DAY_1}/large.csv", "\r\n".join(lines))
+    loads = lake.loads(replace(PAYMENTS, single_line=True))
+    with settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        assert loads.read().selectExpr("spark_partition_id()").distinct().count() > 10
+        assert_rows(loads.read(), lake.loads(PAYMENTS).read())
+    with pytest.raises(Exception, match="payment_type holds a line break"):
+        loads.append(raw_frame(lake.spark, PAYMENTS, [("o", "1", "two\nlines", DAY_2)]))
+    assert loads.read().count() == 20_000
 
 
 def test_a_lake_may_lie_in_an_awkward_folder(spark, tmp_path):
