@@ -1,14 +1,15 @@
-"""Keeps curated tables current from deliveries of new rows, without reading earlier loads.
+"""Keeps tables current from deliveries of new rows, without reading earlier loads.
 
-Each delivery is added to a log of row versions. Only the orders that it touches are then worked
-out again, and only the months that hold them are rewritten. Deliveries may come in any order and
-may be repeated, so the same code serves batch runs and streams.
+Each delivery is added to a log of row versions. Only the keys that it touches are then worked
+out again, and only the partitions that hold them are rewritten. Deliveries may come in any order
+and may be repeated, so the same code serves batch runs and streams.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -27,16 +28,17 @@ from lakewarden.operators.joins import lookup, union_all
 from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.parallel import for_each
 from lakewarden.plans.curated import monthly_sales, order_lines, paid_orders
+from lakewarden.sources.derived import Guard, patch_keys, patch_partitions
 from lakewarden.sources.logs import Versions
-from lakewarden.sources.merge import (
-    Rewrite,
-    recover,
-    replace_keys,
-    replace_partitions,
-    starts_blank,
-)
+from lakewarden.sources.merge import Rewrite
+from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table
 
+# A delivery that is a larger share of its log than this is not patched in, as finding its keys
+# would cost more than a rebuild. The log must grow by as much before the next such rebuild, so
+# all of them together cost a bounded multiple of the last.
+LARGEST_PATCH_SHARE = 0.1
+
 # The lines of order_details_per_item, laid out by month so that they can be updated in part.
 ORDER_LINES = Dataset(
     "order_lines", CURATED, {**ORDER_DETAILS_PER_ITEM.columns, **MONTH_COLUMNS}, MONTH
@@ -51,7 +53,7 @@ _PAID_ORDERS = Dataset(
 
 
 class IncrementalJob(ABC):
-    """A curated table with the version logs of the entities that it is made from."""
+    """A table with the version logs of the entities that it is made from."""
 
     dataset: Dataset
     inputs: Sequence[Entity]
@@ -60,6 +62,7 @@ class IncrementalJob(ABC):
         self.lake = lake
         self.table = lake.table(self.dataset).create()
         self.folder = lake.work_folder(RAW, self.dataset.name)
+        self.guard = Guard(self.table, f"{self.folder}/last_update")
         self.versions = {
             entity: Versions.open(lake.spark, self.folder, entity) for entity in self.inputs
         }
@@ -71,18 +74,57 @@ class IncrementalJob(ABC):
             self.inputs,
             lambda entity: self.versions[entity].add(delivery, valid[entity]),
         )
-        self._catch_up(dict(zip(self.inputs, kept)))
+        with self.guard.updating() as sound:
+            if not (sound and self._patch(delivery, dict(zip(self.inputs, kept)))):
+                self._rebuild()
+
+    def recover(self) -> None:
+        """Makes the table whole again if the last update was stopped."""
+        if self.guard.was_stopped():
+            with self.guard.updating():
+                self._rebuild()
+
+    @abstractmethod
+    def _rebuild(self) -> None:
+        """Replaces the table with what the logs say."""
 
     @abstractmethod
-    def _catch_up(self, new: Mapping[Entity, DataFrame]) -> None:
-        """Brings the table in line with the logs, given the rows that were just added to them."""
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
+        """Works in the rows that were just logged, or returns False if a rebuild is cheaper."""
+
+    def _is_large(self, delivery: str) -> bool:
+        shares = (versions.log.share_of(delivery) for versions in self.versions.values())
+        return max(shares) > LARGEST_PATCH_SHARE
 
     def _orders(self, wanted: KeySet | None) -> DataFrame:
         return finish(self.versions[PURCHASES].current(wanted), PURCHASES)
 
 
+class ProcessedTable(IncrementalJob):
+    """Maintains an entity's processed table. A row has the date of the run that last chose it."""
+
+    def __init__(self, lake: Lake, entity: Entity, run_date: date | None = None) -> None:
+        self.dataset, self.inputs = entity.processed, (entity,)
+        self.entity, self.run_date = entity, run_date
+        super().__init__(lake)
+
+    def _rebuild(self) -> None:
+        self.table.overwrite(self._rows(None))
+
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
+        if self._is_large(delivery):
+            return False
+        with key_set(new[self.entity], self.entity.key) as touched:
+            if touched.is_small:
+                patch_keys(self.table, touched, self._rows(touched))
+            return touched.is_small
+
+    def _rows(self, wanted: KeySet | None) -> DataFrame:
+        return finish(self.versions[self.entity].current(wanted), self.entity, self.run_date)
+
+
 class MonthlySales(IncrementalJob):
-    """Maintains `sales_metrics`.
+    """Maintains `sales_metrics`. However large a delivery is, untouched months stay as they are.
 
     A ledger holds one row per paid order, by month. A touched month is summed again from its
     ledger rows rather than adjusted by differences, so rounding errors never pile up.
@@ -91,46 +133,47 @@ class MonthlySales(IncrementalJob):
     dataset = SALES_METRICS
     inputs = (PURCHASES, PAYMENTS)
 
-    def _catch_up(self, new: Mapping[Entity, DataFrame]) -> None:
-        folder = self.lake.work_folder(PROCESSED, self.dataset.name)
-        ledger = Table.under(self.lake.spark, folder, _PAID_ORDERS)
-        if starts_blank(ledger):
-            ledger.overwrite(self._paid_orders(None))
-            self.table.overwrite(monthly_sales(ledger.read()))
-            return
+    def __init__(self, lake: Lake) -> None:
+        super().__init__(lake)
+        folder = lake.work_folder(PROCESSED, self.dataset.name)
+        self.ledger = Table.under(lake.spark, folder, _PAID_ORDERS)
+
+    def _rebuild(self) -> None:
+        self.ledger.overwrite(self._paid_orders(None))
+        self.table.overwrite(monthly_sales(self.ledger.read()))
+
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
         with key_set(_order_ids(new.values()), ["order_id"]) as touched:
-            replace_keys(ledger, touched, self._paid_orders(touched), first=self._restate)
+            months = patch_keys(self.ledger, touched, self._paid_orders(touched))
+        with cached(monthly_sales(self.ledger.read_partitions(months))) as restated:
+            patch_partitions(self.table, Rewrite(restated, months))
+        return True
 
     def _paid_orders(self, wanted: KeySet | None) -> DataFrame:
         return paid_orders(self._orders(wanted), self.versions[PAYMENTS].current(wanted))
 
-    def _restate(self, months: Rewrite) -> None:
-        replace_partitions(self.table, Rewrite(monthly_sales(months.rows), months.partitions))
-
 
 class OrderLines(IncrementalJob):
-    """Maintains `order_lines`. An item waits in its log until its order and product have come.
-
-    A delivery that touches too many orders to broadcast would shuffle the logs and the table just
-    to find them. Building the table anew from the logs is cheaper then.
-    """
+    """Maintains `order_lines`. An item waits in its log until its order and product have come."""
 
     dataset = ORDER_LINES
     inputs = (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES)
 
-    def _catch_up(self, new: Mapping[Entity, DataFrame]) -> None:
-        if starts_blank(self.table) or not self._patch(new):
-            self.table.overwrite(self._lines(None, None))
+    def _rebuild(self) -> None:
+        self.table.overwrite(self._lines(None, None))
 
-    def _patch(self, new: Mapping[Entity, DataFrame]) -> bool:
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
+        if self._is_large(delivery):
+            return False
         items = self.versions[ORDER_ITEMS].log.read()
         with key_set(new[PRODUCT_CATEGORIES], ["product_id"]) as products:
             changed = _order_ids([new[PURCHASES], new[ORDER_ITEMS], products.within(items)])
             with key_set(changed, ["order_id"]) as touched:
+                # Too many orders to broadcast would shuffle logs and table just to be found.
                 if not touched.is_small:
                     return False
                 with key_set(touched.within(items), ["product_id"]) as sold:
-                    replace_keys(self.table, touched, self._lines(touched, sold))
+                    patch_keys(self.table, touched, self._lines(touched, sold))
         return True
 
     def _lines(self, orders: KeySet | None, products: KeySet | None) -> DataFrame:
@@ -149,7 +192,7 @@ def update_sales(
     The first delivery is the history with which the table starts.
     """
     job = MonthlySales(lake)
-    recover(job.table)
+    job.recover()
     folder = lake.work_folder(CURATED, "sales_metrics_before")
     before = Table.under(lake.spark, folder, Dataset(delivery, CURATED, SALES_METRICS.columns))
     before.write_once(job.table.read())

@@ -55,6 +55,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a folder."""
+    system, located = _open(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Creates a folder and its parents, unless they exist."""
     system, located = _open(spark, path)

@@ -60,6 +60,12 @@ class Log:
         """The rows of one delivery."""
         return self.read_partitions(self.folders_of(delivery))
 
+    def share_of(self, delivery: str) -> float:
+        """The part of the log's bytes that one delivery takes up. No file is read."""
+        spark, path = self.table.spark, self.table.path
+        own = sum(files.size(spark, f"{path}/{folder}") for folder in self.folders_of(delivery))
+        return own / files.size(spark, path) if own else 0.0
+
 
 @dataclass(frozen=True)
 class Versions:

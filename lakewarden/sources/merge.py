@@ -34,9 +34,6 @@ class Rewrite:
     partitions: list[str]
 
 
-Dependent = Callable[[Rewrite], None]
-
-
 def upsert(
     table: Table, changes: DataFrame, keys: Sequence[str], combine: Combine | None = None
 ) -> None:
@@ -49,27 +46,14 @@ def upsert(
         table.overwrite(changes)
         return
     with cached(changes.select(*table.dataset.columns)) as new, key_set(new, keys) as touched:
-        _rewrite(table, _plan(table, touched, new, combine))
+        _rewrite(table, plan_rewrite(table, touched, new, combine))
 
 
-def replace_keys(
-    table: Table, touched: KeySet, rows: DataFrame, first: Dependent | None = None
-) -> None:
-    """Removes the stored rows of the touched keys and adds `rows`.
-
-    `first` gets the new content of the affected partitions while the table is still unchanged,
-    and can bring a table that derives from this one up to date. If the job stops there, the next
-    attempt finds the same partitions affected.
-    """
+def replace_keys(table: Table, touched: KeySet, rows: DataFrame) -> None:
+    """Removes the stored rows of the touched keys and adds `rows`."""
     recover(table)
     with cached(rows.select(*table.dataset.columns)) as new:
-        _rewrite(table, _plan(table, touched, new, None), first)
-
-
-def replace_partitions(table: Table, rewrite: Rewrite) -> None:
-    """Gives the listed partitions their new rows. Those that get none are left empty."""
-    recover(table)
-    _rewrite(table, rewrite)
+        _rewrite(table, plan_rewrite(table, touched, new))
 
 
 def recover(table: Table) -> None:
@@ -87,7 +71,10 @@ def starts_blank(table: Table) -> bool:
     return table.is_blank()
 
 
-def _plan(table: Table, touched: KeySet, new: DataFrame, combine: Combine | None) -> Rewrite:
+def plan_rewrite(
+    table: Table, touched: KeySet, new: DataFrame, combine: Combine | None = None
+) -> Rewrite:
+    """The partitions that hold a touched key or get a new row, and what they will then hold."""
     layout = table.dataset.partition_by
     # Keys that include the partition columns say where their rows are; others must be looked up.
     located = set(layout) <= set(touched.rows.columns)
@@ -98,15 +85,12 @@ def _plan(table: Table, touched: KeySet, new: DataFrame, combine: Combine | None
     return Rewrite(touched.outside(stored).unionByName(kept), partitions)
 
 
-def _rewrite(table: Table, rewrite: Rewrite, first: Dependent | None = None) -> None:
+def _rewrite(table: Table, rewrite: Rewrite) -> None:
     if not rewrite.partitions:
         return
     folder = files.OwnFolder(table.spark, f"{table.path}/{_STAGING}")
-    staged = _staged_rows(table, folder.path)
     try:
-        staged.overwrite(rewrite.rows)
-        if first:
-            first(Rewrite(staged.read(), rewrite.partitions))
+        _staged_rows(table, folder.path).overwrite(rewrite.rows)
     except Exception:
         folder.remove()
         raise
@@ -125,7 +109,6 @@ def _apply(table: Table, folder: str) -> None:
     staged = _staged_rows(table, folder)
     table.overwrite_partitions(staged.read(), gather=False)
     filled = files.find(spark, staged.path, "/".join(f"{name}=*" for name in layout))
-    for partition in files.read_text(spark, f"{folder}/{_PARTITIONS}").splitlines():
-        if partition not in filled and files.exists(spark, f"{table.path}/{partition}"):
-            table.empty_partition(partition)
+    listed = files.read_text(spark, f"{folder}/{_PARTITIONS}").splitlines()
+    table.empty_partitions(set(listed) - set(filled))
     files.write_text(spark, f"{folder}/{_APPLIED}")

@@ -56,8 +56,7 @@ class Table:
 
     def read_partitions(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some partition folders. The other folders are not even listed."""
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        present = [path for path in paths if files.exists(self.spark, path)]
+        present = self._existing(folders)
         return self._read(present) if present else self.no_rows()
 
     def read_months(self, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
@@ -83,10 +82,10 @@ class Table:
         """
         self._writer(self._gathered(rows) if gather else rows, "dynamic").parquet(self.path)
 
-    def empty_partition(self, folder: str) -> None:
-        """Leaves a partition without rows."""
-        nothing = self.no_rows().drop(*self.dataset.partition_by)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+    def empty_partitions(self, folders: Iterable[str]) -> None:
+        """Leaves some partitions without rows, if they exist."""
+        for path in self._existing(folders):
+            self.no_rows().drop(*self.dataset.partition_by).write.mode("overwrite").parquet(path)
 
     def write_once(self, rows: DataFrame) -> None:
         """Writes the table unless an earlier call finished writing it."""
@@ -95,6 +94,10 @@ class Table:
             self.overwrite(rows)
             files.write_text(self.spark, marker)
 
+    def _existing(self, folders: Iterable[str]) -> list[str]:
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return [path for path in paths if files.exists(self.spark, path)]
+
     def _read(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.dataset.columns)).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.dataset.columns))

@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.commerce import ENTITIES, ORDERS
-from lakewarden.jobs.incremental import IncrementalJob
+from lakewarden.jobs.incremental import IncrementalJob, ProcessedTable
 from lakewarden.jobs.upserts import absorb_orders
 from lakewarden.lake import Lake
 from lakewarden.model import LOAD_DATE, RAW, REPORTING, Dataset, Entity
-from lakewarden.operators.cleaning import clean, finish, valid_rows
+from lakewarden.operators.cleaning import clean, valid_rows
 from lakewarden.operators.joins import union_all
-from lakewarden.operators.keysets import key_set
 from lakewarden.plans.raw_quality import load_quality
-from lakewarden.sources.logs import Versions
-from lakewarden.sources.merge import replace_keys, starts_blank
 from lakewarden.sources.scratch import cached
 from lakewarden.streaming.runner import start_batches
 
@@ -33,28 +30,19 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keeps an entity's processed table equal to a rebuild from all raw files.
 
-    The newest load wins, not the row that arrives last. In tables that are stamped with the run
-    date, a row keeps the date of the run that last touched it.
+    The newest load wins, not the row that arrives last. Stored orders hold all that is needed to
+    tell which that is. The other tables are masked or forget load dates, and need a log.
     """
     table = lake.table(entity.processed).create()
-    folder = lake.work_folder(RAW, f"ingest_{entity.name}")
 
     def absorb_directly(batch: DataFrame, _: str) -> None:
         absorb_orders(table, clean(batch, entity))
 
     def absorb_through_log(batch: DataFrame, delivery: str) -> None:
-        versions = Versions.open(lake.spark, folder, entity)
-        new = versions.add(delivery, valid_rows(batch, entity))
-        if not starts_blank(table):
-            with key_set(new, entity.key) as touched:
-                if touched.is_small:
-                    rows = finish(versions.current(touched), entity, run_date)
-                    replace_keys(table, touched, rows)
-                    return
-        # Finding this many keys would take more shuffles than choosing all survivors again.
-        table.overwrite(finish(versions.current(), entity, run_date))
-
-    absorb = absorb_directly if entity is ORDERS else absorb_through_log
+        ProcessedTable(lake, entity, run_date).update(delivery, {entity: valid_rows(batch, entity)})
+
+    absorb = absorb_directly if entity.name == ORDERS.name else absorb_through_log
+    folder = lake.work_folder(RAW, entity.name)
     return start_batches(lake.loads(entity).stream(files_per_batch), absorb, folder, every)
 
 

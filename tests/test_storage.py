@@ -10,6 +10,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 
 from lakewarden.commerce import CUSTOMERS, ORDERS, PAYMENTS, SALES_METRICS
 from lakewarden.jobs import incremental, processed, upserts
@@ -244,3 +245,51 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def _payments(lake: Lake, numbers: range, day: date, amount: int) -> dict:
+    rows = lake.spark.range(numbers.start, numbers.stop).selectExpr(
+        "md5(string(id)) AS order_id",
+        "1 AS payment_sequential",
+        "'card' AS payment_type",
+        "1 AS payment_installments",
+        f"double({amount}) AS payment_value",
+        f"DATE '{day}' AS ingestion_date",
+    )
+    return {PAYMENTS: rows}
+
+
+def _deliver(lake: Lake, numbers: range, day: date, amount: int) -> DataFrame:
+    job = incremental.ProcessedTable(lake, PAYMENTS, run_date=day)
+    job.update(f"on-{day}", _payments(lake, numbers, day, amount))
+    return job.table.read().groupBy("ingestion_date", "payment_value").count()
+
+
+def test_a_small_delivery_is_patched_in_and_a_large_one_rebuilds(lake):
+    path = lake.table(PAYMENTS.processed).path
+    _deliver(lake, range(10_000), DAY_1, amount=1)
+    first = data_files(path)
+    _deliver(lake, range(10_000, 10_005), DAY_2, amount=2)
+    stored = _deliver(lake, range(10_000, 10_009), DAY_3, amount=3)
+    assert_rows(stored, [(DAY_1, 1.0, 10_000), (DAY_3, 3.0, 9)])
+    assert first.items() <= data_files(path).items()
+
+    stored = _deliver(lake, range(5000), RUN_DATE, amount=4)
+    assert_rows(stored, [(RUN_DATE, 1.0, 5000), (RUN_DATE, 3.0, 9), (RUN_DATE, 4.0, 5000)])
+
+
+def test_a_patch_that_dies_between_deleting_and_moving_loses_nothing(lake, monkeypatch):
+    _deliver(lake, range(10_000), DAY_1, amount=1)
+    write = Table.overwrite_partitions
+
+    def die_in_commit(table, rows, **options):
+        if table.dataset.layer == "raw":
+            return write(table, rows, **options)
+        shutil.rmtree(Path(table.path, f"ingestion_date={DAY_1}"))
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "overwrite_partitions", die_in_commit)
+        _deliver(lake, range(5), DAY_2, amount=2)
+    stored = _deliver(lake, range(5), DAY_2, amount=2)
+    assert_rows(stored, [(DAY_2, 1.0, 9995), (DAY_2, 2.0, 5)])

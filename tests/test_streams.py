@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from lakewarden.commerce import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS
+from lakewarden.jobs import incremental
 from lakewarden.jobs.incremental import ORDER_LINES, MonthlySales, OrderLines
 from lakewarden.lake import Lake
 from lakewarden.model import MONTH
@@ -127,6 +128,8 @@ def test_live_metrics_count_copies_once_and_ignore_what_is_too_late(lake, tmp_pa
 @pytest.mark.parametrize("limit", [keysets.BROADCAST_BYTES, 0])
 def test_raw_streams_across_restarts_and_replays(lake, hostile_export, monkeypatch, limit):
     monkeypatch.setattr(keysets, "BROADCAST_BYTES", limit)
+    # Portions this large would otherwise be rebuilt, and never patched in.
+    monkeypatch.setattr(incremental, "LARGEST_PATCH_SHARE", 1)
 
     def land(entity, number):
         # Each entity gets its portions in another order, so children also come before parents.
