@@ -20,6 +20,7 @@ from lakewarden.lake import Lake
 from lakewarden.operators.joins import union_all
 from lakewarden.queries.registry import all_queries
 from lakewarden.sources.export import Export
+from lakewarden.sources.scratch import snapshot
 from lakewarden.streaming import arrivals, events, loads
 from lakewarden.streaming.runner import finish_all
 
@@ -81,7 +82,9 @@ def _sql(lake: Lake, args: Arguments) -> None:
     directory.register_all(lake)
     result = lake.spark.sql(args.statement)
     if args.publish:
-        name = reporting.publish(lake, args.publish, result, refresh=args.refresh)
+        # The statement may read the very report that it replaces.
+        rows = snapshot(result) if args.refresh else result
+        name = reporting.publish(lake, args.publish, rows, refresh=args.refresh)
         result = lake.spark.table(name)
     result.show(truncate=False)
 
@@ -123,6 +126,13 @@ def _arrivals(lake: Lake, args: Arguments) -> None:
     arrivals.intake_summary(lake).show()
 
 
+def _trigger(lake: Lake, args: Arguments) -> None:
+    """Rebuild the tables for which the event bus announces raw files, and what depends on them."""
+    bus, run_date = Export(lake.spark, args.export), None if args.every else args.run_date
+    start = partial(arrivals.start_refresh_trigger, every=args.every)
+    finish_all(start(lake, bus.event_stream(), bus.objects, run_date))
+
+
 def _follow(lake: Lake, args: Arguments) -> None:
     """Keep processed tables, monthly sales, order lines and load quality current from raw files."""
     run_date = None if args.every else args.run_date
@@ -206,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_quarantine)
     command(_expiry).add_argument("export", **export)
     command(_arrivals).add_argument("export", **export)
+    trigger = command(_trigger)
+    trigger.add_argument("export", **export)
+    trigger.add_argument("--every", **every)
     command(_follow).add_argument("--every", **every)
     monitor = command(_monitor)
     monitor.add_argument("export", nargs="?", help="an export whose bus is watched as well")

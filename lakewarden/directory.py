@@ -8,6 +8,7 @@ from lakewarden.jobs.curated import RECIPES
 from lakewarden.jobs.incremental import ORDER_LINES
 from lakewarden.lake import Lake
 from lakewarden.model import RAW, REPORTING, Dataset
+from lakewarden.operators.cleaning import conform
 from lakewarden.sources import catalog, files
 from lakewarden.streaming import arrivals, events, loads
 
@@ -27,14 +28,17 @@ DECLARED = (
 def register_all(lake: Lake) -> list[str]:
     """Makes the raw loads and all stored tables queryable, with their newest partitions.
 
-    Returns their SQL names. Tables that hold nothing yet are left out.
+    Returns their SQL names. Tables that hold nothing yet are left out. Raw loads are text; a
+    temporary view such as `lake_typed_orders` shows all their rows in the declared types.
     """
-    raw = [lake.loads(entity) for entity in ENTITIES]
-    names = [
-        catalog.register_loads(each, lake.database(RAW))
-        for each in raw
-        if files.has_visible_entries(lake.spark, each.path)
-    ]
+    names = []
+    for entity in ENTITIES:
+        raw = lake.loads(entity)
+        if files.has_visible_entries(lake.spark, raw.path):
+            name = catalog.register_loads(raw, lake.database(RAW))
+            typed = catalog.quoted(f"{lake.name}_typed_{entity.name}")
+            conform(lake.spark.table(name), entity).createOrReplaceTempView(typed)
+            names += [name, typed]
     stored = [dataset for dataset in DECLARED if not lake.table(dataset).is_blank()]
     return names + [lake.register(dataset) for dataset in (*stored, *_ad_hoc_reports(lake))]
 

@@ -6,7 +6,7 @@ Every step replaces its output, so a restart is just another run, and is logged
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -70,26 +70,28 @@ def refresh_processed_layer(lake: Lake, run_date: date) -> None:
             raise RefreshFailed({entity.name: error}, skipped) from error
 
 
-def refresh_lake(lake: Lake, run_date: date) -> None:
-    """Rebuilds and registers all processed tables, then all curated datasets and reports.
+def refresh_lake(lake: Lake, run_date: date, changed: Sequence[Entity] = ENTITIES) -> None:
+    """Rebuilds and registers processed tables, then the curated datasets and reports over them.
 
-    A failure stops the datasets that depend on it and leaves their last version in place. The
-    others are still built, and `RefreshFailed` is raised at the end.
+    `changed` narrows this to the entities that got new loads. A failure stops the datasets that
+    depend on it and leaves their last version in place. The others are still built, and
+    `RefreshFailed` is raised at the end.
     """
 
     def clean_table(entity: Entity) -> None:
         refresh_table(lake, entity, run_date)
         lake.register(entity.processed)
 
-    errors = attempt_each(lake.spark, ENTITIES, clean_table)
+    errors = attempt_each(lake.spark, changed, clean_table)
     failed = {entity.name: error for entity, error in errors.items()}
-    derived = (*CURATED_DATASETS, *REPORT_DATASETS)
-    ready = [dataset for dataset in derived if failed.keys().isdisjoint(_input_names(dataset))]
+    derived = _built_from(entity.name for entity in changed)
+    skipped = _built_from(failed)
+    ready = [dataset for dataset in derived if dataset not in skipped]
     errors = attempt_each(lake.spark, ready, lambda each: refresh_dataset(lake, each, run_date))
     failed.update({dataset.name: error for dataset, error in errors.items()})
     if failed:
-        skipped = [dataset.name for dataset in derived if dataset not in ready]
-        raise RefreshFailed(failed, skipped) from next(iter(failed.values()))
+        cause = next(iter(failed.values()))
+        raise RefreshFailed(failed, [dataset.name for dataset in skipped]) from cause
 
 
 def step_counts(lake: Lake) -> DataFrame:
@@ -127,6 +129,11 @@ def inventory(lake: Lake) -> DataFrame:
     )
 
 
-def _input_names(dataset: Dataset) -> list[str]:
-    inputs = [REPORTS[dataset].source] if dataset in REPORTS else RECIPES[dataset].inputs
-    return [entity.name for entity in inputs]
+def _built_from(table_names: Iterable[str]) -> list[Dataset]:
+    """The curated datasets and reports that read any of these processed tables."""
+    names = set(table_names)
+    sources = {
+        **{dataset: RECIPES[dataset].inputs for dataset in CURATED_DATASETS},
+        **{dataset: [REPORTS[dataset].source] for dataset in REPORT_DATASETS},
+    }
+    return [each for each, inputs in sources.items() if any(e.name in names for e in inputs)]

@@ -34,6 +34,7 @@ from lakewarden.sources.events import (
 )
 from lakewarden.sources.scratch import snapshot
 
+ACCEPTED = "accepted"
 MALFORMED = "malformed"
 UNMATCHED = "unmatched"
 
@@ -55,7 +56,7 @@ def failure_alerts(events: DataFrame) -> DataFrame:
 def skip_empty(arrivals: DataFrame) -> DataFrame:
     """Adds the `decision` on each arrival: only an object with content starts a refresh."""
     size = F.col("size_bytes")
-    decision = F.when(size.isNull(), "missing").when(size == 0, "skipped").otherwise("accepted")
+    decision = F.when(size.isNull(), "missing").when(size == 0, "skipped").otherwise(ACCEPTED)
     return arrivals.withColumn("decision", decision)
 
 
@@ -72,6 +73,14 @@ def gate_arrivals(arrivals: DataFrame, objects: DataFrame) -> DataFrame:
     return skip_empty(sized.select("event_id", "event_time", "object_key", "size_bytes"))
 
 
+def changed_tables(
+    arrivals: DataFrame, objects: DataFrame, entities: Sequence[Entity]
+) -> DataFrame:
+    """The `table_name` of each entity for which the gate accepts an arrival."""
+    accepted = gate_arrivals(arrivals, objects).where(F.col("decision") == ACCEPTED)
+    return _in_tables(accepted, entities).select("table_name").distinct()
+
+
 def routed_events(events: DataFrame, routes: Mapping[str, Rule]) -> DataFrame:
     """Each event with its hour and the first route whose rule it satisfies."""
     route = F.when(~F.col("well_formed"), MALFORMED)
@@ -187,9 +196,7 @@ def unannounced_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
 
 def table_arrivals(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The raw arrivals below an entity's folder, with its `table_name`."""
-    arrivals = raw_arrivals(events).where(F.col("object_key").contains("/"))
-    named = arrivals.withColumn("table_name", F.substring_index("object_key", "/", 1))
-    return named.where(F.col("table_name").isin([entity.name for entity in entities]))
+    return _in_tables(raw_arrivals(events), entities)
 
 
 def upload_sessions(arrivals: DataFrame) -> DataFrame:
@@ -245,6 +252,12 @@ def curated_staleness(events: DataFrame, sources: Mapping[str, Sequence[Entity]]
     return _waits(requests, runs, ["dataset", "table_name"], "rebuilds")
 
 
+def _in_tables(arrivals: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    in_folders = arrivals.where(F.col("object_key").contains("/"))
+    named = in_folders.withColumn("table_name", F.substring_index("object_key", "/", 1))
+    return named.where(F.col("table_name").isin([entity.name for entity in entities]))
+
+
 def _successful_runs(events: DataFrame) -> DataFrame:
     runs = job_runs(events).where(F.col("state") == SUCCEEDED)
     return snapshot(runs.select("job_name", "started_at", "ended_at"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.commerce import ENTITIES
-from lakewarden.jobs.refresh import control_totals
+from lakewarden.functions.times import today
+from lakewarden.jobs.refresh import control_totals, refresh_lake
 from lakewarden.lake import Lake
 from lakewarden.model import RAW, REPORTING, Entity
 from lakewarden.operators.joins import union_all
 from lakewarden.parallel import for_each
+from lakewarden.plans.monitoring import changed_tables
 from lakewarden.plans.upload_checks import ACCEPTED_STATUSES, validate_uploads
+from lakewarden.sources.events import storage_events
 from lakewarden.sources.logs import Log, log_dataset
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.uploads import read_conforming
@@ -66,6 +70,30 @@ def refresh_on_arrival(lake: Lake, uploads: DataFrame, run_date: date | None = N
     ingest_new_files(lake, run_date)
 
 
+def start_refresh_trigger(
+    lake: Lake,
+    events: DataFrame,
+    list_objects: Callable[[], DataFrame],
+    run_date: date | None = None,
+    *,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Rebuilds the tables for which the bus announces a raw file, and what is built from them.
+
+    This is for producers that write straight into the raw layer of a lake that has been refreshed
+    before. Empty files and files outside the tables start nothing, and one refresh serves all the
+    uploads of a micro-batch. After a failed refresh, a restart tries the same uploads again.
+    """
+
+    def refresh(batch: DataFrame, _: str) -> None:
+        with cached(batch):
+            tables = changed_tables(batch, list_objects(), ENTITIES)
+            names = {row.table_name for row in tables.collect()}
+        refresh_lake(lake, run_date or today(), [each for each in ENTITIES if each.name in names])
+
+    return start_batches(storage_events(events), refresh, lake.work_folder(RAW, "trigger"), every)
+
+
 def intake_summary(lake: Lake) -> DataFrame:
     """Per table: the files and lines taken in so far, and the processed table's control totals."""
     taken = (

@@ -30,6 +30,7 @@ def test_batch_commands(lake, run, hostile_export):
     run("clean")
     run("curate", "order_details_per_item")
     run("refresh")
+    run("trigger", hostile_export)
     run("views")
     run("quarantine")
     run("expiry", hostile_export)
@@ -62,7 +63,7 @@ def test_streaming_commands(lake, run, hostile_export, capsys):
     run("arrivals", hostile_export)
     assert "files_taken" in capsys.readouterr().out
     rows = {name: lake.spark.table(name).count() for name in directory.register_all(lake)}
-    assert len(rows) == 22 and all(rows.values())
+    assert len(rows) == 27 and all(rows.values())
 
 
 def test_sql_reaches_every_layer_and_publishes_reports(lake, run, hostile_export, capsys):
@@ -82,6 +83,11 @@ def test_sql_reaches_every_layer_and_publishes_reports(lake, run, hostile_export
     run("sql", f"SELECT concat('raw: ', raw_rows) FROM {report} WHERE processed_rows < raw_rows")
     assert "raw: 310" in capsys.readouterr().out
 
+    run("sql", f"SELECT raw_rows + 1 FROM {report}", "--publish", "order_counts", "--refresh")
+    assert_rows(lake.spark.table(report), [(311,)])
+    typed = lake.spark.table(f"{lake.name}_typed_products")
+    assert_matches_sql(typed, "conform_schema", hostile_export)
+
 
 def test_a_role_reads_its_columns_and_runs_are_monitored(lake, run, empty_export, capsys):
     with pytest.raises(AccessDenied):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from lakewarden.commerce import (
     CUSTOMERS,
     DATA_FRESHNESS,
     ENTITIES,
+    ORDER_DETAILS_ENRICHED,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
@@ -30,8 +32,12 @@ from lakewarden.jobs.refresh import (
 )
 from lakewarden.lake import Lake
 from lakewarden.sources import catalog
+from lakewarden.sources.export import Export
+from lakewarden.streaming.arrivals import start_refresh_trigger
+from lakewarden.streaming.runner import finish_all
+from tests import exports
 from tests.compare import assert_rows, rows_of
-from tests.helpers import RUN_DATE, data_files, put_file, settings
+from tests.helpers import RUN_DATE, data_files, put_file, rewritten_folders, settings
 
 # Made-up loads. Each has rows that are broken on purpose.
 LOADS = {
@@ -205,6 +211,35 @@ def test_a_failure_stops_only_the_datasets_that_depend_on_it(shop):
     assert_rows(shop.table(DATA_FRESHNESS).read(), [(RUN_DATE, datetime(2018, 5, 1))])
 
 
+def _announce(folder, number, sizes):
+    """Lists objects of the given sizes in the raw bucket, and raises a made-up event for each."""
+    now = datetime(2026, 4, 3, number)
+    objects = [(f"{key}-{number}", "lake-raw", key, size, now) for key, size in sizes.items()]
+    kind = {"source": "aws.s3", "detail-type": "Object Created"}
+    details = {key: {"bucket": {"name": "lake-raw"}, "object": {"key": key}} for key in sizes}
+    events = [(key, now, json.dumps({**kind, "detail": details[key]})) for key in sizes]
+    for table, rows in (("lake_objects", objects), ("bus_events", events)):
+        exports.write_table(folder / f"{table}.parquet" / f"{number}.parquet", table, rows)
+
+
+def test_an_announced_upload_rebuilds_its_table_and_what_is_built_from_it(shop, tmp_path):
+    bus, root = Export(shop.spark, str(tmp_path / "bus")), str(tmp_path / "lake")
+    refresh_lake(shop, RUN_DATE)
+    _put_load(shop, PRODUCTS, "2026-04-03", ["p9,late,,,,,,,"])
+    before = data_files(root)
+
+    def rebuilt_tables():
+        finish_all(start_refresh_trigger(shop, bus.event_stream(), bus.objects, RUN_DATE))
+        return {folder.split("/")[1] for folder in rewritten_folders(before, data_files(root))}
+
+    _announce(tmp_path / "bus", 0, {"orders/empty.csv": 0, "scripts/job.py": 9})
+    assert rebuilt_tables() == set()
+    _announce(tmp_path / "bus", 1, {"products/ingestion_date=2026-04-03/load.csv": 9})
+    assert rebuilt_tables() == {"products", "order_details_enriched"}
+    lines = shop.table(ORDER_DETAILS_ENRICHED).read()
+    assert lines.where("product_category_name = 'late'").count() == 1
+
+
 def test_a_curated_job_fails_without_its_processed_tables(shop):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         build_dataset(shop.spark, SALES_METRICS, shop.processed, shop.curated)
