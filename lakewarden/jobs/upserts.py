@@ -17,7 +17,9 @@ from lakewarden.lake import Lake
 from lakewarden.model import PROCESSED, Dataset, Entity
 from lakewarden.operators.cleaning import clean, finish, survivors
 from lakewarden.operators.joins import lookup
+from lakewarden.operators.keysets import key_set
 from lakewarden.sources.merge import recover, upsert
+from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table
 from lakewarden.sources.uploads import read_conforming
 
@@ -65,7 +67,6 @@ def _change_set(
     table = lake.table(entity.processed).create()
     recover(table)
     content = F.struct(*(compared or entity.key))
-    stored = table.read().select(*entity.key, content.alias("_stored"))
     action = (
         F.when(F.col("_stored").isNull(), "inserted")
         .when(F.lit(bool(compared)) & (F.col("_stored") == content), "resent")
@@ -73,5 +74,7 @@ def _change_set(
     )
     dataset = Dataset(delivery, PROCESSED, {**entity.processed.columns, "action": "string"})
     record = Table.under(lake.spark, lake.work_folder(PROCESSED, f"{entity.name}_changes"), dataset)
-    record.write_once(lookup(cleaned, stored, entity.key, "left").withColumn("action", action))
+    with cached(cleaned) as new, key_set(new, entity.key) as touched:
+        stored = touched.within(table.read()).select(*entity.key, content.alias("_stored"))
+        record.write_once(lookup(new, stored, entity.key, "left").withColumn("action", action))
     return record.read()

@@ -82,7 +82,7 @@ def as_of(
     version = (F.min if forward else F.max)("_version")
     onward = F.desc_nulls_first if forward else F.asc_nulls_first
     fields = F.struct(*precedence, *(name for name in values if name not in precedence))
-    changes = matching(versions, rows, keys).select(
+    changes = versions.select(
         *keys, F.col(precedence[0]).alias(time), fields.alias("_version")
     )
     timeline = (

@@ -73,11 +73,9 @@ def gate_arrivals(arrivals: DataFrame, objects: DataFrame) -> DataFrame:
     return skip_empty(sized.select("event_id", "event_time", "object_key", "size_bytes"))
 
 
-def changed_tables(
-    arrivals: DataFrame, objects: DataFrame, entities: Sequence[Entity]
-) -> DataFrame:
-    """The `table_name` of each entity for which the gate accepts an arrival."""
-    accepted = gate_arrivals(arrivals, objects).where(F.col("decision") == ACCEPTED)
+def changed_tables(decisions: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """The `table_name` of each entity for which the gate accepted an arrival."""
+    accepted = decisions.where(F.col("decision") == ACCEPTED)
     return _in_tables(accepted, entities).select("table_name").distinct()
 
 

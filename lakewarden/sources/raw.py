@@ -87,7 +87,10 @@ class RawLoads:
             files.write_text(self.spark, f"{staging}/{_STAGED}")
         files.make_folder(self.spark, self.path)
         for name in files.find(self.spark, staging, _FILE_PATTERN):
-            files.publish_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+            # An object store moves by copying and deleting, so a stop can leave a file in both
+            # places. Spark's file names are unique, so one that is taken is this very file.
+            if not files.exists(self.spark, f"{self.path}/{name}"):
+                files.publish_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.entity.single_line:

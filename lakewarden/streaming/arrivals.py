@@ -22,6 +22,7 @@ from lakewarden.sources.events import storage_events
 from lakewarden.sources.logs import Log, log_dataset
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.uploads import read_conforming
+from lakewarden.streaming.events import gated
 from lakewarden.streaming.loads import start_ingest
 from lakewarden.streaming.runner import finish_all, start_batches
 
@@ -86,9 +87,8 @@ def start_refresh_trigger(
     """
 
     def refresh(batch: DataFrame, _: str) -> None:
-        with cached(batch):
-            tables = changed_tables(batch, list_objects(), ENTITIES)
-            names = {row.table_name for row in tables.collect()}
+        with gated(batch, list_objects()) as decisions:
+            names = {row.table_name for row in changed_tables(decisions, ENTITIES).collect()}
         refresh_lake(lake, run_date or today(), [each for each in ENTITIES if each.name in names])
 
     return start_batches(storage_events(events), refresh, lake.work_folder(RAW, "trigger"), every)

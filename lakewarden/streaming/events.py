@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -14,6 +15,7 @@ from lakewarden.commerce import ENTITIES
 from lakewarden.functions.times import period_start, utc_date
 from lakewarden.lake import Lake
 from lakewarden.model import REPORTING, Dataset
+from lakewarden.operators.keysets import key_set
 from lakewarden.plans import monitoring
 from lakewarden.sources.events import JOB_FAILURE, RAW_ARRIVAL, Rule, storage_events
 from lakewarden.sources.logs import Log, log_dataset
@@ -122,6 +124,13 @@ def start_failure_alerts(
     return start(writer, lake.work_folder(REPORTING, FAILURE_ALERTS.name), every)
 
 
+@contextmanager
+def gated(arrivals: DataFrame, objects: DataFrame) -> Iterator[DataFrame]:
+    """The gate's decisions on a micro-batch. Only the objects that it names are shuffled."""
+    with cached(arrivals), key_set(arrivals, ["bucket", "object_key"]) as named:
+        yield monitoring.gate_arrivals(arrivals, named.within(objects))
+
+
 def start_arrival_gate(
     lake: Lake,
     events: DataFrame,
@@ -137,8 +146,8 @@ def start_arrival_gate(
     decisions = Log.open(lake.table(ARRIVAL_DECISIONS))
 
     def decide(batch: DataFrame, delivery: str) -> None:
-        with cached(batch):
-            decisions.add(delivery, monitoring.gate_arrivals(batch, list_objects()))
+        with gated(batch, list_objects()) as decided:
+            decisions.add(delivery, decided)
 
     folder = lake.work_folder(REPORTING, ARRIVAL_DECISIONS.name)
     return start_batches(storage_events(events), decide, folder, every)

@@ -24,7 +24,9 @@ from lakewarden.operators.cleaning import clean
 from lakewarden.parallel import for_each
 from lakewarden.plans import curated, fulfilment, retention, sales
 from lakewarden.queries.support import cleaned
+from lakewarden.sources.events import storage_events
 from lakewarden.sources.export import Export
+from lakewarden.streaming.events import gated
 from tests.helpers import RUN_DATE, executed_plan, settings
 
 # With these, small inputs are planned like large ones.
@@ -110,6 +112,15 @@ def test_retention_prunes_load_folders(lake, sample_export):
     assert re.search(r"PartitionFilters: \[.*ingestion_date#\d+ > 2026-03-04", plan)
 
 
+def test_a_micro_batch_filters_the_listing_before_any_shuffle(spark, sample_export, at_scale):
+    export = Export(spark, sample_export)
+    with gated(storage_events(export.events()), export.objects()) as decisions:
+        steps = executed_plan(decisions).splitlines()
+    scan = next(at for at, step in enumerate(steps) if re.search("FileScan.*version_id", step))
+    above = (step for step in reversed(steps[:scan]) if re.search("Join|Exchange", step))
+    assert re.search("BroadcastHashJoin.*LeftSemi", next(above))
+
+
 def test_the_exact_median_gathers_no_group(spark, sample_export):
     plan = executed_plan(
         fulfilment.delivery_performance(*cleaned(spark, sample_export, CUSTOMERS, ORDERS))

@@ -109,6 +109,20 @@ def test_a_delivery_leaves_earlier_files_alone_and_lands_once(lake):
     assert earlier.items() <= data_files(lake.raw).items()
 
 
+def test_a_delivery_that_is_stopped_in_the_middle_of_a_move_lands_once(lake, monkeypatch):
+    def copy_and_die(_, staged, target):
+        Path(target).parent.mkdir(parents=True)
+        shutil.copy(staged, target)
+        raise Stopped
+
+    rows = raw_frame(lake.spark, PAYMENTS, [("a", DAY_1), ("b", DAY_2)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "publish_file", copy_and_die)
+        processed.land(lake, {PAYMENTS: rows}, "first")
+    processed.land(lake, {PAYMENTS: rows}, "first")
+    assert_rows(lake.loads(PAYMENTS).read(), rows)
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/../../b", "_hidden"])
 def test_a_delivery_name_cannot_lead_a_write_astray(lake, name):
     raw = raw_frame(lake.spark, ORDERS, STORED_ORDERS)
