@@ -98,6 +98,12 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "payment_reconciliation": lambda of: integrity.payment_reconciliation(
         *of.processed(ORDERS, ORDER_ITEMS, PAYMENTS)
     ),
+    "payment_lineage": lambda of: integrity.payment_lineage(
+        of.raw(PAYMENTS), *of.processed(ORDERS)
+    ),
+    "rebuild_differences": lambda of: of.per_raw_table(
+        lambda raw, entity: integrity.rebuild_differences(*of.processed(entity), raw, entity)
+    ),
     "category_sales_monthly": lambda of: sales.category_sales_monthly(of.lines()),
     "best_products_per_category": lambda of: sales.best_products_per_category(of.lines()),
     "products_bought_together": lambda of: sales.products_bought_together(of.lines()),

@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.commerce import APPROVED, DELIVERED, PURCHASED, SHIPPED
+from lakewarden.commerce import APPROVED, DELIVERED, PAYMENTS, PURCHASED, SHIPPED
 from lakewarden.functions.rows import as_rows
 from lakewarden.functions.times import seconds_between
+from lakewarden.model import LOAD_DATE, MONTH, Entity
+from lakewarden.operators.cleaning import clean, survivors, valid_rows
 from lakewarden.operators.joins import lookup, union_all
 from lakewarden.plans.curated import payments_per_order, total_price
 
@@ -116,3 +118,54 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
         .otherwise("overpaid")
     )
     return totals.withColumn("status", status)
+
+
+def payment_lineage(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per load, how much of the money in its valid payments reaches each layer.
+
+    Resends and corrections reduce `valid_amount` to `processed_amount`. That splits into
+    `orphaned_amount`, whose orders are unknown, and `published_amount`, which over all loads adds
+    up to the revenue in `sales_metrics`.
+    """
+    valid = valid_rows(raw_payments, PAYMENTS)
+    loaded = valid.groupBy(LOAD_DATE).agg(F.sum("payment_value").alias("valid_amount"))
+    known = orders.select("order_id", F.lit(True).alias("has_order"))
+    kept = (
+        lookup(survivors(valid, PAYMENTS), known, ["order_id"], "left")
+        .groupBy(LOAD_DATE)
+        .agg(
+            F.sum("payment_value").alias("processed_amount"),
+            F.expr("sum(if(has_order, 0, payment_value)) AS orphaned_amount"),
+            F.expr("sum(if(has_order, payment_value, 0)) AS published_amount"),
+        )
+    )
+    return loaded.join(kept, LOAD_DATE, "left").fillna(0.0)
+
+
+def rebuild_differences(stored: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
+    """One row: how a stored processed table differs from what its raw loads say it should be.
+
+    Every count but `matching_keys` is 0 for a table that is current and whole. The run date with
+    which rows are stamped plays no part.
+    """
+    content = F.struct(*entity.attributes, *((LOAD_DATE, *MONTH) if entity.month_of else ()))
+    sides = (
+        rows.select(*entity.key, content.alias(name))
+        for name, rows in (("stored", stored), ("rebuilt", clean(raw, entity)))
+    )
+    per_key = (
+        union_all(sides, fill_missing=True)
+        .groupBy(*entity.key)
+        .agg(
+            F.count("stored").alias("copies"),
+            F.min("stored").alias("stored"),
+            F.min("rebuilt").alias("rebuilt"),
+        )
+    )
+    return per_key.selectExpr(
+        "count_if(copies = 1 AND stored = rebuilt) AS matching_keys",
+        "count_if(copies = 1 AND stored <> rebuilt) AS different_keys",
+        "count_if(copies = 1 AND rebuilt IS NULL) AS extra_keys",
+        "count_if(copies = 0) AS missing_keys",
+        "count_if(copies > 1) AS repeated_keys",
+    )

@@ -101,6 +101,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.payment_reconciliation(*tables)
 
 
+def payment_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each load's money is resent, orphaned, or published as revenue."""
+    raw = Export(spark, data_dir).raw(PAYMENTS)
+    return integrity.payment_lineage(raw, *cleaned(spark, data_dir, PURCHASES))
+
+
 def job_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's failure rate, longest run of failures, latest state and typical run time."""
     return monitoring.job_health(Export(spark, data_dir).events())

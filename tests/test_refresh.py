@@ -20,7 +20,7 @@ from lakewarden.commerce import (
     PRODUCTS,
     SALES_METRICS,
 )
-from lakewarden.jobs import audits, reporting
+from lakewarden.jobs import analyses, audits, reporting
 from lakewarden.jobs.curated import build_dataset
 from lakewarden.jobs.processed import rebuild_table
 from lakewarden.jobs.refresh import (
@@ -31,6 +31,7 @@ from lakewarden.jobs.refresh import (
     step_counts,
 )
 from lakewarden.lake import Lake
+from lakewarden.operators.cleaning import clean
 from lakewarden.sources import catalog
 from lakewarden.sources.export import Export
 from lakewarden.streaming.arrivals import start_refresh_trigger
@@ -173,6 +174,38 @@ def test_the_masking_check_looks_at_what_is_stored(shop):
     assert_rows(leaks.select("rows_checked", "exposed_rows"), [(7, 6), (7, 5)])
 
 
+def test_stored_tables_are_audited_against_their_raw_loads(shop):
+    refresh_lake(shop, RUN_DATE)
+    _put_load(shop, ORDERS, "2026-04-02", ["o1,c1,canceled,,,,,", "o7,c1,created,,,,,"])
+    products = shop.table(PRODUCTS.processed)
+    clean_rows = clean(shop.loads(PRODUCTS).read(), PRODUCTS)
+    products.overwrite(clean_rows.union(clean_rows.replace("p2", "p3")))
+
+    name = analyses.publish_analysis(shop, "rebuild_differences", RUN_DATE)
+    assert_rows(
+        shop.spark.table(name),
+        [
+            ("customers", 4, 0, 0, 0, 0),
+            ("products", 1, 0, 1, 0, 1),
+            ("orders", 4, 1, 0, 1, 0),
+            ("order_items", 5, 0, 0, 0, 0),
+            ("payments", 5, 0, 0, 0, 0),
+        ],
+    )
+
+
+def test_money_is_traced_from_the_loads_to_the_revenue(shop):
+    _put_load(shop, PAYMENTS, "2026-04-02", ["o2,1,card,2,55.00", "o9,1,card,1,3.00"])
+    refresh_lake(shop, RUN_DATE)
+    lineage = shop.spark.table(analyses.publish_analysis(shop, "payment_lineage", RUN_DATE))
+    assert_rows(
+        lineage,
+        [(date(2026, 4, 1), 207.0, 148.0, 0.0, 148.0), (date(2026, 4, 2), 58.0, 58.0, 3.0, 55.0)],
+    )
+    revenue = shop.table(SALES_METRICS).read().selectExpr("sum(total_revenue)")
+    assert_rows(lineage.selectExpr("sum(published_amount)"), revenue)
+
+
 def test_the_workflow_stops_at_a_failed_step_and_can_be_restarted(shop):
     reordered = ",".join(reversed(list(ORDERS.columns)))
     _put_load(shop, ORDERS, "2026-04-02", [",,,,,,c1,o7"], header=reordered)
