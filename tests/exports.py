@@ -47,8 +47,8 @@ LOADS = [
 
 ONE_LINE_TEXT = [
     *(None, "", " ", "\t", "a", "A", "a ", " a", "b,c", 'say "hi"', '"', '""', "back\\slash"),
-    *("end\\", "#note", "é", "é", "￮", "﻿mark", "😀😀😀", "１２３４５"),
-    *("02041", "7", "REDACTED", "null", "delivered", "x" * 3000),
+    *("end\\", "#note", "é", "e\u0301", "\uffee", "\ufeffmark", "😀😀😀", "１２３４５"),
+    *("02041", "7", "REDACTED", "null", "delivered", "x" * 3000, "a\rb", "\x00", "a/b=c", "%41"),
 ]
 TEXT = [*ONE_LINE_TEXT, "two\nlines", "cr\rlf\r\nmix", "\n", "\r", 'q",\n"q']
 INTS = [
@@ -58,7 +58,7 @@ INTS = [
 AMOUNTS = [
     *("0", "-0", "-0.0", "-1", "-1e-3", "1250e-2", " 7.5 ", "+.5", "5.", "1E2", "0.00001"),
     *(None, "", " ", "12,50", "NaN", "Infinity", "-inf", "1e999", "1d", "1f", "$5", ".", "e1"),
-    *("1e", "0x10", "1_000"),
+    *("1e", "0x10", "1_000", "1e-320", "1e+0000000000000000000002", "\x0b1\x0c", "\u0663"),
 ]
 TIMES = [
     *("2025-12-31T23:30:00-03:00", "2026-02-01T00:30:00+09:00", "2026-03-01T00:00:00Z"),
@@ -67,7 +67,9 @@ TIMES = [
     *(None, "", " ", "unknown", "now", "2026", "2026-01", "2026-1-5", "10:30:00", "2026-02-30"),
     *("0000-01-01", "2026-01-05 24:00:00", "2026-01-05 10:00:60", "2026-01-05 10:00"),
     *("2026-01-05Z", "2026-01-05 10:00:00 UTC", "2026-01-05 10:00:00+0100"),
-    *("2026-01-05 10:00:00.", "2026-01-05t10:00:00"),
+    *("2026-01-05 10:00:00.", "2026-01-05t10:00:00", "2026-01-05 10:00:00+05:99"),
+    *("0001-01-01 12:00:00", "1582-10-10", "1969-12-31 23:59:59.5", "9999-12-30 23:59:59"),
+    *("2026-01-05 10:00:00+18:00", "2026-01-05 10:00:00-00:00", "\x0c2026-01-05\x0b"),
 ]
 RUN_TIMES = [1, 2, 2.5, -3, 1e3, 0, "12", "NaN", None, [1], {"s": 1}, True]
 JOB_NAMES = ["orders-etl", "orders-etl", "sales_metrics", "Sales_metrics", "", None]
