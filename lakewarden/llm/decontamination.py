@@ -178,8 +178,7 @@ def _context(seeds: Seeds) -> Column:
 
 def _verified(seeds: Seeds) -> Column:
     """Of the `agreed` bits, one per word of the context, those in a window with enough of them."""
-    windows = (
-        F.col("agreed").bitwiseAND((2**seeds.window - 1) << start) for start in range(seeds.lead + 1)
-    )
+    whole = 2**seeds.window - 1
+    windows = (F.col("agreed").bitwiseAND(whole << start) for start in range(seeds.lead + 1))
     enough = (F.when(F.bit_count(bits) >= F.col("needed"), bits).otherwise(0) for bits in windows)
     return reduce(lambda found, more: found.bitwiseOR(more), enough)

@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Contributions `n` to a matrix whose cells are numbered row by row.
+CELLS = "cell long, n long"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` applied to a value that is computed once per row.
@@ -39,3 +43,10 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     text = json.dumps([dict(zip(names, row)) for row in rows], separators=(",", ":"))
     parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def sum_cells(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Adds up `CELLS` over the cluster. Only the matrix, whose size is fixed, is collected."""
+    table, sums = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow(), np.zeros(shape)
+    sums.flat[table["cell"].to_numpy()] = table["n"].to_numpy()
+    return sums

@@ -67,7 +67,8 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     ratios = {name: F.col(a) / F.greatest(b, F.lit(1)) for name, (a, b) in _RATIOS.items()}
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counts.withColumns({**ratios, "base_failed": (F.col("n_words") < MIN_WORDS) | repetitive})
+    failed = (F.col("n_words") < MIN_WORDS) | repetitive
+    return counts.withColumns({**ratios, "base_failed": failed})
 
 
 def learn_quality_rules(

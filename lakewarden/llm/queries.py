@@ -3,11 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakewarden.llm import decontamination, quality, sharding
+from lakewarden.llm import (
+    decontamination,
+    interpolation,
+    language,
+    packing,
+    pseudonyms,
+    quality,
+    sharding,
+    simhash,
+    warc,
+)
 from lakewarden.llm.corpus import Corpus
+from lakewarden.llm.expressions import fold
+from lakewarden.llm.tokens import read_tokenizer
+from lakewarden.sources.scratch import scratch_folder
 
 SHARDS = 256
+TOKENIZER = "byte_bpe_50k.json"
+
+# Spark hides the values of settings with "secret" in their name from its logs.
+PSEUDONYM_SETTING = "spark.lakewarden.pseudonym.secret"
+_EXAMPLE_KEY = "an example key that protects nothing"
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in the session's setting. Without one, a public key that suits trial runs only."""
+    return spark.conf.get(PSEUDONYM_SETTING, _EXAMPLE_KEY).encode()
+
+
+def fit_language_model(docs: DataFrame) -> language.LanguageModel:
+    """A language model from the labelled documents outside the held-out third."""
+    return language.fit_languages(docs.where(fold("doc_id", 3) != 1))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +55,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its predicted language. A third is `held_out` of training, to measure on."""
+    docs = Corpus(spark, data_dir).documents()
+    return language.identify_languages(docs, fit_language_model(docs)).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the slot that its id hashes to, and which of 256 shards owns that slot."""
     docs = Corpus(spark, data_dir).documents()
@@ -33,6 +70,42 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "slot", "shard")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
+    pieces = packing.cut_pieces(Corpus(spark, data_dir).documents(), read_tokenizer(TOKENIZER))
+    return packing.pack_pieces(
+        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its fingerprint in hexadecimal and the smallest id among its near copies."""
+    groups = simhash.near_duplicate_groups(Corpus(spark, data_dir).documents())
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, read back from WARC files that were written to a scratch folder."""
+    folder = scratch_folder(spark).path
+    warc.write_archive(Corpus(spark, data_dir).pages(), folder)
+    return warc.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its log10 probability under a bigram model of four fifths of the corpus."""
+    docs = Corpus(spark, data_dir).documents()
+    return interpolation.score_documents(docs, is_training=fold("doc_id", 5) != 1)
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its text with pseudonyms for personal data, their number and their spans."""
+    rewritten = pseudonyms.pseudonymized("text", pseudonym_key(spark)).alias("rewritten")
+    texts = Corpus(spark, data_dir).documents().select("doc_id", rewritten)
+    return texts.select("doc_id", "rewritten.*").withColumn("n_replaced", F.size("spans"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document whether it overlaps a benchmark item, in 13 words with up to two replaced."""
     corpus = Corpus(spark, data_dir)

@@ -121,7 +121,8 @@ def _segments(url: str) -> Column:
 
 def _hosts(labels: Column) -> Column:
     """The host and each domain above it."""
-    return F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), "."))
+    starts = F.sequence(F.lit(1), F.size(labels))
+    return F.transform(starts, lambda at: F.array_join(F.slice(labels, at, F.size(labels)), "."))
 
 
 def _paths(segments: Column) -> Column:
