@@ -42,7 +42,7 @@ _FORMATS = {
     "ssn": _ALONE.format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "phone": _ALONE.format(
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:[ -]?[0-9]){7,14}"
+        r"|\+[1-9](?:[ -]?[0-9]){7,14}(?![-/][0-9])"
     ),
     "ipv4": _ALONE.format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
     "date": _ALONE.format(
