@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakewarden.llm.batches import binary_array, raw_bytes, run_starts
+from lakewarden.llm.batches import binary_array, raw_bytes
 
 ID_BYTES = 4
 
-_CACHED_STRETCHES = 400_000
+_CACHE_BYTES = 32 * 2**20
 _STRETCHES_PER_CALL = 2_000
 
+# An optional space and Latin letters in UTF-8: ASCII ones, and U+00C0 to U+00FF but for two signs.
+_ONE_WORD = r"\A ?(?:[A-Za-z]|\xC3[^\x97\xB7])+\z"
+
+# An added token that is no word and holds nothing at which texts are cut.
+_UNCUT_MARKER = re.compile(r"[<\[][^\s.,]*")
+
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = np.isin(np.arange(256), [*range(0x21), *range(0x7F, 0xA1), 0xAD])
+_BYTE_SIGNS = np.where(_UNPRINTABLE, 0xFF + _UNPRINTABLE.cumsum(), np.arange(256)).astype("<u2")
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -28,7 +40,7 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives, without adding special tokens.
 
-    A plain byte-level tokenizer never joins a visible character with a space that follows it. So
+    A plain byte-level tokenizer never looks across some places, such as the end of a word. So
     texts are cut there, and each distinct stretch is encoded once and remembered. Any other
     tokenizer gets the texts whole.
     """
@@ -38,40 +50,69 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._cuts_words = _is_plain_byte_level(json.loads(definition))
+        self._known = pa.schema({"stretch": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. A null text has none."""
         data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        if self._cuts_at_spaces:
-            # No white space has two bytes in UTF-8 of which the first is C3 or higher.
-            visible = (data > 0x20) & (data < 0x7F)
-            visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            is_cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+        is_cut = _safe_cuts(data) if self._cuts_words else np.zeros(len(data) + 1, dtype=bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         stretches = pc.dictionary_encode(binary_array(data, cuts))
-        encoded = pa.array(self._ids_of(stretches.dictionary.to_pylist()), pa.large_binary())
-        ids, id_offsets = raw_bytes(encoded.take(stretches.indices))
+        ids, id_offsets = raw_bytes(self._ids_of(stretches.dictionary).take(stretches.indices))
         return ids.view("<u4"), np.diff(id_offsets[np.searchsorted(cuts, offsets)]) // ID_BYTES
 
-    def _ids_of(self, stretches: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_STRETCHES or not self._cuts_at_spaces:
-            self._known.clear()
-        new = [stretch for stretch in stretches if stretch not in self._known]
-        for first in range(0, len(new), _STRETCHES_PER_CALL):
-            some = new[first : first + _STRETCHES_PER_CALL]
-            texts = [stretch.decode(errors="replace") for stretch in some]
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [each.ids for each in found]
-            sizes = np.fromiter(map(len, lists), np.int64) * ID_BYTES
-            ids = np.fromiter(chain.from_iterable(lists), "<u4").view(np.uint8)
-            packed = binary_array(ids, np.r_[run_starts(sizes), len(ids)])
-            self._known.update(zip(some, packed.to_pylist()))
-        return [self._known[stretch] for stretch in stretches]
+    def _ids_of(self, stretches: pa.Array) -> pa.Array:
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = self._known.slice(0, 0)
+        new = stretches.filter(pc.invert(pc.is_in(stretches, self._known["stretch"])))
+        is_word = pc.and_(pc.match_substring_regex(new, _ONE_WORD), self._cuts_words)
+        tables = [self._known]
+        for group, encode in (
+            (new.filter(is_word), self._encode_words),
+            (new.filter(pc.invert(is_word)), self._encode_texts),
+        ):
+            for first in range(0, len(group), _STRETCHES_PER_CALL):
+                some = group.slice(first, _STRETCHES_PER_CALL)
+                ids, sizes = encode(some)
+                packed = binary_array(ids.view(np.uint8), np.r_[0, sizes.cumsum()] * ID_BYTES)
+                tables.append(pa.table({"stretch": some, "ids": packed}))
+        self._known = pa.concat_tables(tables).combine_chunks()
+        places = pc.index_in(stretches, self._known["stretch"])
+        return self._known["ids"].take(places).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A lone word goes straight to the model, which saves most of the tokenizer's time."""
+        data, offsets = raw_bytes(words)
+        spelled = np.insert(_BYTE_SIGNS[data], offsets[1:-1], ord(" ")).tobytes()
+        found = list(map(self._tokenizer.model.tokenize, spelled.decode("utf-16-le").split(" ")))
+        ids = map(attrgetter("id"), chain.from_iterable(found))
+        return np.fromiter(ids, "<u4"), np.fromiter(map(len, found), np.int64)
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        found = [each.ids for each in encodings]
+        ids = chain.from_iterable(found)
+        return np.fromiter(ids, "<u4"), np.fromiter(map(len, found), np.int64)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, and both ends, whether tokens on its sides are unrelated."""
+    # No white space has two bytes in UTF-8 of which the first is C3 or higher.
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
+    newline = data == ord("\n")
+
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[1:-1] = visible[:-1] & (newline | (data == ord(" ")))[1:]
+    is_cut[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    is_cut[2:-1] |= visible[:-2] & newline[1:-1] & letter[2:]
+    return is_cut
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -82,7 +123,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            not _UNCUT_MARKER.fullmatch(token["content"]) or token["lstrip"] or token["rstrip"]
             for token in definition.get("added_tokens", ())
         )
     )

@@ -41,7 +41,7 @@ def assert_gapless(pieces, window):
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_remembered_stretches_give_the_ids_of_whole_texts(name):
     rng, definition = random.Random(1), read_tokenizer(name)
-    signs = [*"  \n\t\xa0\x85 aé語😀'.1", "'s", "'ll", "<|endoftext|>", " the"]
+    signs = [*"  \n\t\xa0\x85 aaZé×÷ж語😀'.,1", "'s", "'ll", "<|endoftext|>", " the"]
     texts = [*ODD, *("".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(2000))]
     encoder = Encoder(definition)
     for part in (texts[:900], texts[900:]):
