@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.commerce import CATEGORY, PRODUCT_MEASURES, PRODUCTS
 from lakewarden.model import LOAD_DATE
 from lakewarden.operators.cleaning import survivors, valid_rows
+from lakewarden.operators.joins import lookup
 from lakewarden.sources.scratch import snapshot
 
-# Misspelt categories grow with the catalog and should never be suggested. Requiring this share of
-# the training products also bounds the model at a thousand classes.
-MIN_CATEGORY_SHARE = 0.001
-_MIN_CATEGORY_PRODUCTS = 3
+# Products meet the categories a block at a time. A category takes about 200 bytes there, and the
+# blocks are broadcast while there are few. Neither number changes a result.
+CATEGORIES_PER_BLOCK = 1_000
+MAX_BROADCAST_BLOCKS = 100
+
+# A category's variance starts from the usual one, as if from this many products. A misspelt
+# category with one product is therefore no sharper than a real one, and far less likely.
+_PRIOR_PRODUCTS = 3
+_MIN_VARIANCE = 1e-6
 
 
 def suggest_categories(raw: DataFrame, new_since: date) -> DataFrame:
     """A `predicted_category` for each product that has none or was first loaded from a date on.
 
-    A Gaussian naive Bayes model learns the logarithms of the measures from the other products in
-    one pass. A missing or impossible measure counts as an average one.
+    A Gaussian naive Bayes model learns the logarithms of the measures from all other products, for
+    every category however rare. A missing or impossible measure is left out of the comparison.
     """
     products = survivors(valid_rows(raw, PRODUCTS), PRODUCTS, also={"first_load": F.min(LOAD_DATE)})
     examples = snapshot(
@@ -36,28 +40,64 @@ def suggest_categories(raw: DataFrame, new_since: date) -> DataFrame:
             *(F.log(name).alias(name) for name in PRODUCT_MEASURES),
         )
     )
-    known = examples.where("NOT wanted")
-    summary = known.agg(F.count("*"), *map(F.avg, PRODUCT_MEASURES)).first()
-    averages = {name: mean or 0.0 for name, mean in zip(PRODUCT_MEASURES, summary[1:])}
-    categories = _common_categories(known, summary[0])
-
-    wanted = examples.where("wanted").fillna(averages)
-    if len(categories) < 2:
-        only = F.lit(categories[0] if categories else None).cast("string")
-        return wanted.select("product_id", CATEGORY, only.alias("predicted_category"))
-    indexer = StringIndexerModel.from_labels(categories, CATEGORY, "label", handleInvalid="skip")
-    stages = [
-        VectorAssembler(inputCols=PRODUCT_MEASURES, outputCol="features"),
-        NaiveBayes(modelType="gaussian"),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(known.fillna(averages)))
-    return model.transform(wanted).select("product_id", CATEGORY, "predicted_category")
-
-
-def _common_categories(known: DataFrame, size: int) -> list[str]:
-    """The categories that are frequent enough to learn, or else just the most frequent one."""
-    counts = known.groupBy(CATEGORY).count().orderBy(F.desc("count"), CATEGORY)
-    leaders = counts.take(int(1 / MIN_CATEGORY_SHARE))
-    needed = max(_MIN_CATEGORY_PRODUCTS, size * MIN_CATEGORY_SHARE)
-    return [name for place, (name, count) in enumerate(leaders) if count >= needed or place == 0]
+    model = snapshot(_fit(examples.where("NOT wanted")))
+    count = max(1, math.ceil(model.count() / CATEGORIES_PER_BLOCK))
+    blocks = model.groupBy(F.pmod("label", F.lit(count)).cast("int").alias("block")).agg(
+        F.collect_list(F.struct("label", "prior", *PRODUCT_MEASURES)).alias("categories")
+    )
+    wanted = examples.where("wanted").withColumn("block", F.explode(F.lit(list(range(count)))))
+    blocks = F.broadcast(blocks) if count <= MAX_BROADCAST_BLOCKS else blocks
+    best = (
+        lookup(wanted, blocks, ["block"], "left")
+        .groupBy("product_id", CATEGORY)
+        .agg(F.max(F.array_max(F.transform("categories", _scored)))["label"].alias("label"))
+    )
+    names = model.select("label", F.col(CATEGORY).alias("predicted_category"))
+    return lookup(best, names, ["label"], "left").drop("label")
+
+
+def _fit(known: DataFrame) -> DataFrame:
+    """Per category its `label` and log `prior`, and for each measure a mean and a variance."""
+    moments = (
+        F.struct(
+            F.count(name).alias("n"),
+            F.avg(name).alias("mean"),
+            F.coalesce(F.var_pop(name) * F.count(name), F.lit(0.0)).alias("squares"),
+        ).alias(name)
+        for name in PRODUCT_MEASURES
+    )
+    categories = snapshot(known.groupBy(CATEGORY).agg(F.count("*").alias("products"), *moments))
+    usual = categories.selectExpr(
+        *(
+            f"struct(coalesce(try_divide(sum({name}.n * {name}.mean), sum({name}.n)), 0), "
+            f"coalesce(try_divide(sum({name}.squares), sum(greatest({name}.n - 1, 0))), 1))"
+            for name in PRODUCT_MEASURES
+        )
+    ).first()
+
+    def gaussian(name: str, mean: float, variance: float) -> Column:
+        own = F.col(name)
+        blended = (own["squares"] + _PRIOR_PRODUCTS * variance) / (own["n"] + _PRIOR_PRODUCTS)
+        spread = F.greatest(blended, F.lit(_MIN_VARIANCE))
+        return F.struct(
+            F.coalesce(own["mean"], F.lit(mean)).alias("mean"),
+            spread.alias("variance"),
+            F.log(spread).alias("log_variance"),
+        ).alias(name)
+
+    return categories.select(
+        CATEGORY,
+        F.xxhash64(CATEGORY).alias("label"),
+        F.log("products").alias("prior"),
+        *(gaussian(name, *values) for name, values in zip(PRODUCT_MEASURES, usual)),
+    )
+
+
+def _scored(category: Column) -> Column:
+    """A category's log posterior for the row's product, up to a constant, with its label."""
+    score = category["prior"]
+    for name in PRODUCT_MEASURES:
+        fit = category[name]
+        surprise = F.pow(F.col(name) - fit["mean"], 2) / fit["variance"] + fit["log_variance"]
+        score -= F.coalesce(surprise / 2, F.lit(0.0))
+    return F.struct(score.alias("score"), category["label"].alias("label"))

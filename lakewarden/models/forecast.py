@@ -4,53 +4,68 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakewarden.plans.sales import daily_orders
+from lakewarden.sources.scratch import snapshot
 
-HISTORY_DAYS = 26 * 7
-RECENT_DAYS = 4 * 7
+# After this many days a day counts half as much: for trend and rhythm, and for the level.
+TREND_HALF_LIFE = 60
+LEVEL_HALF_LIFE = 10
 
 # Counts this close to the usual one are ordinary even if they are more than twice as large.
 _COUNT_SLACK = 3
+_NEARBY_WEEKS = 8
 
 
 def forecast_daily_orders(orders: DataFrame, first_day: date, days: int = 28) -> DataFrame:
-    """Forecast and actual orders for `days` days, learned only from the days before the first.
+    """Forecast and actual orders for `days` days, learned from all days before the first.
 
-    Sale days and outages, which are far from their weekday's median, are left out of the fit. The
-    slope comes from half a year and the level from the last four weeks. Orders are first reduced
-    to a series of fixed length, so the windows below are small at any volume.
+    The history runs from the first to the last day with an order, and recent days weigh most.
+    Sale days and outages, which are far from the median of their weekday in the weeks around, are
+    left out. Orders are first reduced to days, so the calendar bounds the windows at any volume.
     """
     day, count = F.col("day"), F.col("total_orders")
+    days_ahead = F.datediff("order_date", F.lit(first_day))
+    daily = snapshot(daily_orders(orders).withColumn("day", days_ahead))
+    first, last = daily.where(day < 0).agg(F.min(day), F.max(day)).first()
     series = (
-        orders.sparkSession.range(-HISTORY_DAYS, days, numPartitions=1)
-        .toDF("day")
-        .withColumn("order_date", F.date_add(F.lit(first_day), day.cast("int")))
-        .join(daily_orders(orders), "order_date", "left")
+        orders.sparkSession.range(first or 0, days, numPartitions=1)
+        .select(F.col("id").cast("int").alias("day"))
+        .join(daily.drop("order_date"), "day", "left")
         .fillna(0, ["total_orders"])
     )
 
+    def mean(value: Column, half_life: int, over: WindowSpec) -> Column:
+        weight = F.when(value.isNotNull(), F.pow(0.5, ((last or 0) - day) / half_life))
+        return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
     whole, weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, F.lit(7)))
-    trading = day >= F.min(F.when(count > 0, day)).over(whole)
-    seen, usual = F.col("seen"), F.median("seen").over(weekday)
-    is_ordinary = seen.between(usual / 2 - _COUNT_SLACK, usual * 2 + _COUNT_SLACK)
-    rhythm = F.try_divide(F.avg("ordinary").over(weekday), F.avg("ordinary").over(whole))
-    at_day_zero = F.col("adjusted") - F.col("slope") * day
-    level = F.coalesce(
-        F.avg(F.when(day >= -RECENT_DAYS, at_day_zero)).over(whole), F.avg(at_day_zero).over(whole)
+    nearby = weekday.orderBy(day).rowsBetween(-_NEARBY_WEEKS, _NEARBY_WEEKS)
+    seen, ordinary, adjusted = map(F.col, ("seen", "ordinary", "adjusted"))
+    usual = F.array_sort(F.collect_list(seen).over(nearby))
+    median = F.get(usual, F.floor(F.size(usual) / 2).cast("int"))
+    is_ordinary = seen.between(median / 2 - _COUNT_SLACK, median * 2 + _COUNT_SLACK)
+    rhythm = F.try_divide(*(mean(ordinary, TREND_HALF_LIFE, over) for over in (weekday, whole)))
+    fitted_day = F.when(adjusted.isNotNull(), day)
+    centred = F.col("centred")
+    slope = F.try_divide(
+        mean(centred * adjusted, TREND_HALF_LIFE, whole),
+        F.greatest(mean(centred * centred, TREND_HALF_LIFE, whole), F.lit(1.0)),
     )
+    level = mean(adjusted - F.col("slope") * day, LEVEL_HALF_LIFE, whole)
     fitted = (
-        series.withColumn("seen", F.when((day < 0) & trading, count))
+        series.withColumn("seen", F.when(day <= (last or -1), count))
         .withColumn("ordinary", F.when(is_ordinary, seen))
         .withColumn("rhythm", F.coalesce(rhythm, F.lit(1.0)))
         .withColumn("adjusted", F.try_divide("ordinary", "rhythm"))
-        .withColumn("slope", F.coalesce(F.regr_slope("adjusted", day).over(whole), F.lit(0.0)))
+        .withColumn("centred", fitted_day - mean(fitted_day, TREND_HALF_LIFE, whole))
+        .withColumn("slope", F.coalesce(slope, F.lit(0.0)))
         .withColumn("forecast", (level + F.col("slope") * day) * F.col("rhythm"))
     )
     return fitted.where(day >= 0).select(
-        "order_date",
+        F.date_add(F.lit(first_day), day).alias("order_date"),
         F.greatest("forecast", F.lit(0.0)).alias("forecast_orders"),
         count.alias("actual_orders"),
     )

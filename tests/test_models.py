@@ -21,6 +21,7 @@ from lakewarden.commerce import (
     PURCHASED,
     SHIPPED,
 )
+from lakewarden.models import categories
 from lakewarden.models.categories import suggest_categories
 from lakewarden.models.forecast import forecast_daily_orders
 from lakewarden.models.late_delivery import late_probabilities
@@ -153,6 +154,28 @@ def test_categories_from_little_or_no_evidence(spark, known, suggestion):
     assert_rows(suggest_categories(raw, date(2026, 1, 1)), [("new", "light", suggestion)])
 
 
+@pytest.mark.parametrize("broadcast_blocks", [categories.MAX_BROADCAST_BLOCKS, 0])
+def test_every_category_is_learned_however_many_and_rare(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(categories, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+
+    def product(kind, copy, day):
+        measures = (round(50 * 1.5**digit + copy) for digit in (kind % 35, kind // 35))
+        return f"p{kind}-{copy}-{day}", f"kind {kind}", *map(str, measures), day
+
+    sizes = {kind: 1 if kind == 7 else 4 for kind in range(1200)}
+    known = [product(kind, n, date(2025, 1, 1)) for kind in sizes for n in range(sizes[kind])]
+    raw = raw_frame(spark, PRODUCTS, known + [product(kind, 1, RUN_DATE) for kind in sizes])
+    result = rows_of(suggest_categories(raw, date(2026, 1, 1)))
+    assert len(result) == 1200 and all(actual == predicted for _, actual, predicted in result)
+
+
+def test_the_forecast_learns_from_orders_of_any_age(spark):
+    first = datetime(2026, 3, 1)
+    times = [(first + timedelta(day),) for day in range(-500, -200) for _ in range(5)]
+    result = forecast_daily_orders(frame(spark, f"{PURCHASED} timestamp", times), first.date(), 3)
+    assert_rows(result.select("forecast_orders"), [(5.0,)] * 3)
+
+
 def test_the_forecast_beats_the_mean_of_the_month_before(spark, export):
     result = rows_of(learned.order_volume_forecast(spark, export))
     per_day = f"SELECT {PURCHASED}::DATE, count(*) FROM ({CLEAN_ORDERS}) GROUP BY ALL"
