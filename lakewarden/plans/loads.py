@@ -19,6 +19,7 @@ from lakewarden.model import LOAD_DATE, Entity
 from lakewarden.operators.cleaning import apply_masks, conform, survivors, valid_rows
 
 CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
+OPEN_STATUSES = ("created", "approved", "shipped")
 
 # Two samples of one distribution differ by about 1 / sqrt(rows) by chance.
 _CHANCE_DRIFT = 1.5
@@ -99,7 +100,7 @@ def amount_drift(raw: DataFrame, entity: Entity) -> DataFrame:
 def order_status_changes(raw: DataFrame) -> DataFrame:
     """How often orders went from one status to another between loads, and how long that took.
 
-    A change out of a closed status is marked `reopened`; it points at stale or wrong resends.
+    A change from a closed to an open status is marked `reopened`; it points at stale resends.
     """
     by_load = _by_load(PURCHASES)
     steps = _picks(raw, PURCHASES).select(
@@ -112,8 +113,8 @@ def order_status_changes(raw: DataFrame) -> DataFrame:
         .groupBy("from_status", "to_status")
         .agg(F.count("*").alias("changes"), F.avg("days").alias("avg_days_between_loads"))
     )
-    reopened = F.coalesce(F.col("from_status").isin(*CLOSED_STATUSES), F.lit(False))
-    return changes.withColumn("reopened", reopened)
+    reopened = F.col("from_status").isin(*CLOSED_STATUSES) & F.col("to_status").isin(*OPEN_STATUSES)
+    return changes.withColumn("reopened", F.coalesce(reopened, F.lit(False)))
 
 
 def customer_history(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ picks AS (
 )
 SELECT a.order_status AS from_status, b.order_status AS to_status, count(*) AS changes,
        avg(b.ingestion_date - a.ingestion_date) AS avg_days_between_loads,
-       coalesce(a.order_status IN ('delivered', 'canceled', 'unavailable'), false) AS reopened
+       coalesce(a.order_status IN ('delivered', 'canceled', 'unavailable')
+                AND b.order_status IN ('created', 'approved', 'shipped'), false) AS reopened
 FROM picks b ASOF JOIN picks a ON a.order_id = b.order_id AND b.ingestion_date > a.ingestion_date
 WHERE a.order_status IS DISTINCT FROM b.order_status
 GROUP BY a.order_status, b.order_status

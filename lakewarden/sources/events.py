@@ -60,25 +60,30 @@ _STRICT_JSON = {
 
 
 def _read_framed(schema: str) -> Column:
-    # The JSON reader stops after the first value and salvages what it can of a broken one. Inside
-    # a frame, a payload that is cut off or followed by more text keeps it from reaching the end.
-    framed = F.concat(F.lit('{"objects":['), "payload", F.lit('],"closed":true}'))
-    frame = f"objects array<struct<{schema}>>, closed boolean, unreadable string"
+    # The JSON reader stops after the first value and salvages what it can of a broken one. So the
+    # payload is put between two seals. If it is cut off or followed by more text, the three do not
+    # come back as one list, and it cannot supply a seal of its own, as that is its own digest.
+    seal = F.concat(F.lit('{"seal":"'), F.md5("payload"), F.lit('"}'))
+    objects = F.concat_ws(",", seal, "payload", seal)
+    framed = F.concat(F.lit('{"objects":['), objects, F.lit("]}"))
+    frame = f"objects array<struct<{schema}, seal string>>, unreadable string"
     return F.from_json(framed, frame, _STRICT_JSON)
 
 
 def _is_one_object(column: str) -> Column:
     return F.expr(
-        f"coalesce({column}.closed AND {column}.unreadable IS NULL "
-        f"AND size({column}.objects) = 1 AND get({column}.objects, 0) IS NOT NULL, false)"
+        f"coalesce({column}.unreadable IS NULL AND size({column}.objects) = 3 "
+        f"AND get({column}.objects, 0).seal = md5(payload) "
+        f"AND get({column}.objects, 1) IS NOT NULL "
+        f"AND get({column}.objects, 2).seal = md5(payload), false)"
     )
 
 
 def parse_events(events: DataFrame) -> DataFrame:
     """Replaces `payload` by its declared fields and a `well_formed` flag. Never raises.
 
-    A payload that is not one valid JSON object has no fields. In a valid one, a field of the
-    wrong type is null and the others stay.
+    A payload that is not one valid JSON object has no fields. In a valid one, a text field that
+    holds something else comes back as its JSON text, and any other field of the wrong type is null.
     """
     # A field of the wrong type also counts as unreadable, so such rows get a second look that
     # checks the syntax alone.
@@ -87,8 +92,9 @@ def parse_events(events: DataFrame) -> DataFrame:
         events.withColumn("_typed", computed_once(_read_framed(PAYLOAD_SCHEMA)))
         .withColumn("_syntax", computed_once(second_look))
         .withColumn("well_formed", _is_one_object("_typed") | _is_one_object("_syntax"))
-        .withColumn("_fields", F.expr("if(well_formed, get(_typed.objects, 0), NULL)"))
+        .withColumn("_fields", F.expr("if(well_formed, get(_typed.objects, 1), NULL)"))
         .select("event_id", "event_time", "well_formed", "_fields.*")
+        .drop("seal")
     )
 
 

@@ -102,6 +102,7 @@ def _events(spark, payloads):
 def test_only_one_whole_json_object_is_well_formed(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"detail": 5}', '{"source": "a", "source": "b"}']
     bad = ["", "null", "[{}]", "{", '{"a": 1', "{} {}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    bad += ['{}],"x":[', '{}],"closed":true}', '{}],"objects":[{},{}', '{},{"seal":"x"}]}']
     flags = parse_events(_events(spark, good + bad)).select("event_id", "well_formed")
     assert dict(rows_of(flags)) == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
 
