@@ -41,23 +41,22 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
-def repeat(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as many times as its `copies` column says, which must be at least 1.
+def in_chunks(rows: DataFrame, copies: str) -> DataFrame:
+    """Splits each row whose `copies` column is very large into rows that add up to it.
 
-    A row with very many copies is cut into chunks that are dealt out over the cluster before they
-    are expanded, so no task has to produce them all. Other rows are expanded where they are.
+    Done on the small side of a join, this lets later shuffles deal out the work of `repeat`.
     """
-    count = F.col(copies)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    chunks = (
-        rows.where(count > _COPIES_PER_CHUNK)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_CHUNK))))
-        .withColumn(copies, F.least(count - F.col("_done"), F.lit(_COPIES_PER_CHUNK)))
+    count, chunk = F.col(copies), F.lit(_COPIES_PER_CHUNK)
+    return (
+        rows.withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, chunk)))
+        .withColumn(copies, F.least(count - F.col("_done"), chunk))
         .drop("_done")
-        .repartition(tasks)
     )
-    bounded = rows.where(count <= _COPIES_PER_CHUNK).unionByName(chunks)
-    return bounded.withColumn(copies, F.explode(F.sequence(F.lit(1), count))).drop(copies)
+
+
+def repeat(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as many times as its `copies` column says, which must be at least 1."""
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(copies)
 
 
 def as_of(

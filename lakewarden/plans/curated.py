@@ -20,7 +20,7 @@ from lakewarden.commerce import (
     PURCHASED,
 )
 from lakewarden.model import MONTH
-from lakewarden.operators.joins import lookup, repeat
+from lakewarden.operators.joins import in_chunks, lookup, repeat
 
 
 def drop_restricted(rows: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def order_details_enriched(
     """
     counts = payments_per_order(payments).where("payments > 1").select("order_id", "payments")
     counted = orders.join(counts, "order_id", "left").fillna(1, ["payments"])
-    lines = order_lines(counted, items, products)
+    lines = order_lines(in_chunks(counted, "payments"), items, products)
     return repeat(lines.select(*ORDER_DETAILS_ENRICHED.columns, "payments"), "payments")
 
 

@@ -69,16 +69,20 @@ def repeated_keys(raw: DataFrame, entity: Entity) -> DataFrame:
     """The keys that occur more than once, in how many loads, and with how many different rows."""
     identifier, *number = entity.key
     typed = conform(require_not_null(raw, [identifier]), entity)
-    # A first pass over the keys alone spares most rows the costly distinct counts.
-    repeated = typed.groupBy(*entity.key).count().where("count > 1").drop("count")
+    # One scan gives a row per key and load and one per key and variant. Counting those takes the
+    # place of two distinct counts, and copies of a hot key collapse before the shuffle.
+    per_load, per_variant = ([*entity.key, *more] for more in ([LOAD_DATE], entity.attributes))
+    is_load = F.col("by_variant") == 0
     counts = (
-        lookup(typed, repeated, entity.key, "left_semi")
+        typed.groupingSets([per_load, per_variant], *entity.typed_columns)
+        .agg(F.count("*").alias("rows"), F.grouping(LOAD_DATE).alias("by_variant"))
         .groupBy(*entity.key)
         .agg(
-            F.count("*").alias("occurrences"),
-            F.count_distinct(LOAD_DATE).alias("loads"),
-            F.count_distinct(F.struct(*entity.attributes)).alias("variants"),
+            F.sum(F.when(is_load, F.col("rows"))).alias("occurrences"),
+            F.count_if(is_load).alias("loads"),
+            F.count_if(~is_load).alias("variants"),
         )
+        .where("occurrences > 1")
     )
     return counts.select(
         F.col(identifier).alias("key_id"),

@@ -14,7 +14,7 @@ import pytest
 from lakewarden.operators import keysets
 from lakewarden.operators.components import connected_components
 from lakewarden.operators.cooccurrence import frequent_pairs
-from lakewarden.operators.joins import as_of, repeat
+from lakewarden.operators.joins import as_of, in_chunks, repeat
 from lakewarden.operators.medians import exact_median
 from lakewarden.operators.sessions import with_session_start
 from lakewarden.operators.streaks import longest_streak
@@ -108,7 +108,7 @@ def test_as_of(spark, forward):
 def test_repeat(spark):
     copies = {"one": 1, "full chunk": 1024, "just over": 1025, "many": 50_000}
     rows = frame(spark, "name string, copies bigint", list(copies.items()))
-    assert dict(rows_of(repeat(rows, "copies").groupBy("name").count())) == copies
+    assert dict(rows_of(repeat(in_chunks(rows, "copies"), "copies").groupBy("name").count())) == copies
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
