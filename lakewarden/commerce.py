@@ -113,6 +113,12 @@ PAYMENTS = Entity(
 # In the order in which the workflow cleans them: parents before the tables that refer to them.
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
 
+
+def named(name: str) -> Entity:
+    """The entity of this name, with all its columns."""
+    return next(entity for entity in ENTITIES if entity.name == name)
+
+
 # The leading columns of three entities, which is all that most jobs need of them.
 ACCOUNTS = CUSTOMERS.through("customer_unique_id")
 PURCHASES = ORDERS.through(PURCHASED)
@@ -196,6 +202,11 @@ ORDERS_VOLUME = Dataset("orders_volume", REPORTING, {**MONTH_COLUMNS, "total_ord
 # What a full refresh builds on top of the processed layer.
 CURATED_DATASETS = (CUSTOMER_ORDERS_SUMMARY, ORDER_DETAILS_ENRICHED, SALES_METRICS)
 REPORT_DATASETS = (CUSTOMER_DATA_QUALITY, DATA_FRESHNESS, ORDERS_VOLUME)
+DERIVED_DATASETS = (*CURATED_DATASETS, *REPORT_DATASETS)
+DATASETS = (*(entity.processed for entity in ENTITIES), *DERIVED_DATASETS)
+
+# The tables of all four layers on which roles can be granted access.
+GOVERNED_DATASETS = (*(entity.raw for entity in ENTITIES), *DATASETS)
 
 # Per layer: how many days it keeps data, and its bucket in the object store.
 RETENTION_DAYS = {RAW: 30, PROCESSED: 90, CURATED: 365}

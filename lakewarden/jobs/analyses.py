@@ -57,7 +57,7 @@ class Inputs:
 
     def raw(self, entity: Entity) -> DataFrame:
         """All CSV loads of an entity."""
-        return self.lake.loads(entity).read()
+        return self.lake.history(entity).read()
 
     def lines(self) -> DataFrame:
         """One enriched line per item sold."""

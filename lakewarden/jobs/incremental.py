@@ -20,7 +20,9 @@ from lakewarden.commerce import (
     PRODUCT_CATEGORIES,
     PURCHASES,
     SALES_METRICS,
+    named,
 )
+from lakewarden.functions.times import today
 from lakewarden.lake import Lake
 from lakewarden.model import CURATED, MONTH, MONTH_COLUMNS, PROCESSED, RAW, Dataset, Entity
 from lakewarden.operators.cleaning import finish, valid_rows
@@ -28,16 +30,12 @@ from lakewarden.operators.joins import lookup, union_all
 from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.parallel import for_each
 from lakewarden.plans.curated import monthly_sales, order_lines, paid_orders
-from lakewarden.sources.derived import Guard, patch_keys, patch_partitions
+from lakewarden.sources import files
+from lakewarden.sources.derived import Guard, patch_keys, patch_partitions, restamp
 from lakewarden.sources.logs import Versions
 from lakewarden.sources.merge import Rewrite
 from lakewarden.sources.scratch import cached
-from lakewarden.sources.tables import Table
-
-# A delivery that is a larger share of its log than this is not patched in, as finding its keys
-# would cost more than a rebuild. The log must grow by as much before the next such rebuild, so
-# all of them together cost a bounded multiple of the last.
-LARGEST_PATCH_SHARE = 0.1
+from lakewarden.sources.tables import Table, partition_folders
 
 # The lines of order_details_per_item, laid out by month so that they can be updated in part.
 ORDER_LINES = Dataset(
@@ -52,30 +50,53 @@ _PAID_ORDERS = Dataset(
 )
 
 
+class UnknownHistory(RuntimeError):
+    """A table was filled by another job, and the raw layer cannot tell from what."""
+
+
 class IncrementalJob(ABC):
-    """A table with the version logs of the entities that it is made from."""
+    """A table with the version logs of the entities that it is made from.
+
+    If the table was built or changed by another job, or a load was withdrawn or repaired, the logs
+    are first made anew from the raw layer. Without a raw layer that is refused.
+    """
 
     dataset: Dataset
     inputs: Sequence[Entity]
 
-    def __init__(self, lake: Lake) -> None:
+    def __init__(self, lake: Lake, name: str | None = None) -> None:
         self.lake = lake
         self.table = lake.table(self.dataset).create()
-        self.folder = lake.work_folder(RAW, self.dataset.name)
-        self.guard = Guard(self.table, f"{self.folder}/last_update")
+        self.folder = lake.work_folder(RAW, name or self.dataset.name)
+        self.histories = {entity: lake.history(named(entity.name)) for entity in self.inputs}
+        self.guard = Guard(
+            self.table,
+            f"{self.folder}/last_update",
+            lambda: "".join(history.decisions() for history in self.histories.values()),
+        )
         self.versions = {
             entity: Versions.open(lake.spark, self.folder, entity) for entity in self.inputs
         }
 
-    def update(self, delivery: str, valid: Mapping[Entity, DataFrame]) -> None:
-        """Applies one delivery: the typed, valid rows that it brought for each input."""
-        kept = for_each(
-            self.lake.spark,
-            self.inputs,
-            lambda entity: self.versions[entity].add(delivery, valid[entity]),
-        )
+    def update(
+        self, delivery: str, valid: Mapping[Entity, DataFrame], *, landed: bool = False
+    ) -> None:
+        """Applies one delivery: the typed, valid rows that it brought for each input.
+
+        `landed` says that the rows lie in the raw layer, so that new logs would hold them anyway.
+        """
+        if self._adopt() and landed:
+            return
+
+        def log(entity: Entity) -> DataFrame:
+            rows = self.histories[entity].without_withdrawn(valid[entity])
+            return self.versions[entity].add(delivery, rows)
+
+        kept = for_each(self.lake.spark, self.inputs, log)
         with self.guard.updating() as sound:
-            if not (sound and self._patch(delivery, dict(zip(self.inputs, kept)))):
+            if sound:
+                self._patch(delivery, dict(zip(self.inputs, kept)))
+            else:
                 self._rebuild()
 
     def recover(self) -> None:
@@ -86,41 +107,55 @@ class IncrementalJob(ABC):
 
     @abstractmethod
     def _rebuild(self) -> None:
-        """Replaces the table with what the logs say."""
+        """Makes the table what the logs say."""
 
     @abstractmethod
-    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
-        """Works in the rows that were just logged, or returns False if a rebuild is cheaper."""
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
+        """Works in the rows that were just logged."""
+
+    def _adopt(self) -> bool:
+        """Starts over from the raw layer if the logs are outdated, and tells whether it did."""
+        if not self.guard.is_outdated():
+            return False
+        folders = (history.versions[0].path for history in self.histories.values())
+        if not all(files.exists(self.lake.spark, folder) for folder in folders):
+            raise UnknownHistory(f"{self.table.path} has rows that neither logs nor loads explain")
 
-    def _is_large(self, delivery: str) -> bool:
-        shares = (versions.log.share_of(delivery) for versions in self.versions.values())
-        return max(shares) > LARGEST_PATCH_SHARE
+        def restart(entity: Entity) -> None:
+            self.versions[entity].restart(valid_rows(self.histories[entity].in_force(), entity))
+
+        for_each(self.lake.spark, self.inputs, restart)
+        with self.guard.updating():
+            self._rebuild()
+        return True
 
     def _orders(self, wanted: KeySet | None) -> DataFrame:
         return finish(self.versions[PURCHASES].current(wanted), PURCHASES)
 
 
 class ProcessedTable(IncrementalJob):
-    """Maintains an entity's processed table. A row has the date of the run that last chose it."""
+    """Maintains a processed table. After any update all rows have the run date, as in a rebuild.
+
+    A delivery of nothing but new keys only adds files.
+    """
 
     def __init__(self, lake: Lake, entity: Entity, run_date: date | None = None) -> None:
         self.dataset, self.inputs = entity.processed, (entity,)
         self.entity, self.run_date = entity, run_date
-        super().__init__(lake)
+        super().__init__(lake, entity.raw.name)
 
     def _rebuild(self) -> None:
-        self.table.overwrite(self._rows(None))
+        self.table.overwrite(self._rows(None, self.run_date))
 
-    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
-        if self._is_large(delivery):
-            return False
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
+        run_date = self.run_date or today()
+        if self.dataset.stamped:
+            restamp(self.table, run_date)
         with key_set(new[self.entity], self.entity.key) as touched:
-            if touched.is_small:
-                patch_keys(self.table, touched, self._rows(touched))
-            return touched.is_small
+            patch_keys(self.table, touched, self._rows(touched, run_date))
 
-    def _rows(self, wanted: KeySet | None) -> DataFrame:
-        return finish(self.versions[self.entity].current(wanted), self.entity, self.run_date)
+    def _rows(self, wanted: KeySet | None, run_date: date | None) -> DataFrame:
+        return finish(self.versions[self.entity].current(wanted), self.entity, run_date)
 
 
 class MonthlySales(IncrementalJob):
@@ -140,14 +175,19 @@ class MonthlySales(IncrementalJob):
 
     def _rebuild(self) -> None:
         self.ledger.overwrite(self._paid_orders(None))
-        self.table.overwrite(monthly_sales(self.ledger.read()))
+        sales = monthly_sales(self.ledger.read())
+        if self.table.is_incomplete() or self.table.is_blank():
+            self.table.overwrite(sales)
+        else:
+            self._restate(_differing_months(self.table.read(), sales))
 
-    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
         with key_set(_order_ids(new.values()), ["order_id"]) as touched:
-            months = patch_keys(self.ledger, touched, self._paid_orders(touched))
+            self._restate(patch_keys(self.ledger, touched, self._paid_orders(touched)))
+
+    def _restate(self, months: list[str]) -> None:
         with cached(monthly_sales(self.ledger.read_partitions(months))) as restated:
             patch_partitions(self.table, Rewrite(restated, months))
-        return True
 
     def _paid_orders(self, wanted: KeySet | None) -> DataFrame:
         return paid_orders(self._orders(wanted), self.versions[PAYMENTS].current(wanted))
@@ -162,19 +202,17 @@ class OrderLines(IncrementalJob):
     def _rebuild(self) -> None:
         self.table.overwrite(self._lines(None, None))
 
-    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> bool:
-        if self._is_large(delivery):
-            return False
+    def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
         items = self.versions[ORDER_ITEMS].log.read()
-        with key_set(new[PRODUCT_CATEGORIES], ["product_id"]) as products:
+        # A product that is merely resent must not touch every order that holds it.
+        renamed = self.versions[PRODUCT_CATEGORIES].changed_by(delivery)
+        with key_set(renamed, ["product_id"]) as products:
             changed = _order_ids([new[PURCHASES], new[ORDER_ITEMS], products.within(items)])
-            with key_set(changed, ["order_id"]) as touched:
-                # Too many orders to broadcast would shuffle logs and table just to be found.
-                if not touched.is_small:
-                    return False
-                with key_set(touched.within(items), ["product_id"]) as sold:
-                    patch_keys(self.table, touched, self._lines(touched, sold))
-        return True
+            with (
+                key_set(changed, ["order_id"]) as touched,
+                key_set(touched.within(items), ["product_id"]) as sold,
+            ):
+                patch_keys(self.table, touched, self._lines(touched, sold))
 
     def _lines(self, orders: KeySet | None, products: KeySet | None) -> DataFrame:
         return order_lines(
@@ -189,7 +227,8 @@ def update_sales(
 ) -> DataFrame:
     """Applies new raw rows to the stored monthly sales and shows how each month was restated.
 
-    The first delivery is the history with which the table starts.
+    On a blank table the first delivery is the history with which it starts. A table that a batch
+    job built is taken over from the raw layer, once.
     """
     job = MonthlySales(lake)
     job.recover()
@@ -204,5 +243,14 @@ def update_sales(
     return lookup(job.table.read(), earlier, MONTH, "full")
 
 
+def _differing_months(stored: DataFrame, wanted: DataFrame) -> list[str]:
+    """The months whose figures differ by more than the order of summation explains."""
+    figures = [name for name in SALES_METRICS.columns if name not in MONTH]
+    renamed = wanted.withColumnsRenamed({name: f"new_{name}" for name in figures})
+    both = lookup(stored, renamed, MONTH, "full")
+    alike = " AND ".join(f"abs({f} - new_{f}) <= 1e-12 * abs({f})" for f in figures)
+    return partition_folders(both.where(f"({alike}) IS NOT TRUE"), MONTH)
+
+
 def _order_ids(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(rows.select("order_id") for rows in frames)

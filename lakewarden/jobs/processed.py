@@ -12,7 +12,7 @@ from lakewarden.model import RAW, Entity
 from lakewarden.operators.cleaning import clean
 from lakewarden.parallel import for_each
 from lakewarden.sources.files import plain_name
-from lakewarden.sources.raw import RawLoads
+from lakewarden.sources.history import RawHistory
 from lakewarden.sources.tables import Table
 
 
@@ -29,7 +29,8 @@ def rebuild_table(
     processed_location: str,
     run_date: date | None = None,
 ) -> Table:
-    """Cleans all CSV loads of an entity and replaces its processed table with the result."""
-    table = Table.under(spark, processed_location, entity.processed)
-    table.overwrite(clean(RawLoads(spark, entity, raw_location).read(), entity, run_date))
+    """Cleans an entity's raw rows in force and replaces its processed table with the result."""
+    history = RawHistory(spark, entity, raw_location)
+    table = Table.under(spark, processed_location, history.entity.processed)
+    table.overwrite(clean(history.in_force(), history.entity, run_date))
     return table

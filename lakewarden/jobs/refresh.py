@@ -9,17 +9,19 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.commerce import CURATED_DATASETS, ENTITIES, REPORT_DATASETS
+from lakewarden.commerce import DATASETS, DERIVED_DATASETS, ENTITIES, PURCHASED
 from lakewarden.jobs.curated import RECIPES, build_dataset
 from lakewarden.jobs.processed import rebuild_table
 from lakewarden.jobs.reporting import REPORTS, publish_report
 from lakewarden.lake import Lake
-from lakewarden.model import Dataset, Entity
+from lakewarden.model import MONTH, Dataset, Entity
+from lakewarden.operators.cleaning import with_month
 from lakewarden.operators.joins import union_all
 from lakewarden.parallel import attempt_each
+from lakewarden.sources import files
 from lakewarden.sources.catalog import quoted
 
 logger = logging.getLogger(__name__)
@@ -51,12 +53,31 @@ def refresh_table(lake: Lake, entity: Entity, run_date: date) -> None:
 
 def refresh_dataset(lake: Lake, dataset: Dataset, run_date: date) -> None:
     """Rebuilds and registers one curated dataset or governance report from the processed layer."""
+    basis = _basis(lake, dataset)
     with lake.runs.run(dataset.name):
         if dataset in REPORTS:
             publish_report(lake, dataset, run_date, refresh=True)
         else:
             build_dataset(lake.spark, dataset, lake.processed, lake.curated)
             lake.register(dataset)
+    files.write_text(lake.spark, _basis_path(lake, dataset), basis)
+
+
+def refresh_stale(
+    lake: Lake, run_date: date, failed: Mapping[str, Exception] | None = None
+) -> None:
+    """Rebuilds the curated datasets and reports whose processed tables changed since their build.
+
+    What is stale is read from the lake, so a run catches up on whatever an earlier one left undone.
+    Datasets over the `failed` tables keep their last version, and `RefreshFailed` ends the run.
+    """
+    derived = [
+        dataset
+        for dataset in DERIVED_DATASETS
+        if lake.table(dataset).is_incomplete()
+        or files.read_text(lake.spark, _basis_path(lake, dataset), "") != _basis(lake, dataset)
+    ]
+    _refresh_derived(lake, run_date, derived, failed or {})
 
 
 def refresh_processed_layer(lake: Lake, run_date: date) -> None:
@@ -80,18 +101,11 @@ def refresh_lake(lake: Lake, run_date: date, changed: Sequence[Entity] = ENTITIE
 
     def clean_table(entity: Entity) -> None:
         refresh_table(lake, entity, run_date)
-        lake.register(entity.processed)
+        lake.register_processed(entity)
 
     errors = attempt_each(lake.spark, changed, clean_table)
     failed = {entity.name: error for entity, error in errors.items()}
-    derived = _built_from(entity.name for entity in changed)
-    skipped = _built_from(failed)
-    ready = [dataset for dataset in derived if dataset not in skipped]
-    errors = attempt_each(lake.spark, ready, lambda each: refresh_dataset(lake, each, run_date))
-    failed.update({dataset.name: error for dataset, error in errors.items()})
-    if failed:
-        cause = next(iter(failed.values()))
-        raise RefreshFailed(failed, [dataset.name for dataset in skipped]) from cause
+    _refresh_derived(lake, run_date, _built_from(entity.name for entity in changed), failed)
 
 
 def step_counts(lake: Lake) -> DataFrame:
@@ -103,14 +117,14 @@ def step_counts(lake: Lake) -> DataFrame:
         .select(
             F.lit(entity.name).alias("table_name"),
             F.lit(step).alias("step"),
-            lake.loads(entity).read().agg(F.count("*")).scalar().alias("raw_rows"),
+            lake.history(entity).read().agg(F.count("*")).scalar().alias("raw_rows"),
             "processed_rows",
         )
         for step, entity in enumerate(ENTITIES, start=1)
     )
 
 
-def control_totals(rows: DataFrame, name: str) -> DataFrame:
+def control_totals(rows: DataFrame, name: str | None) -> DataFrame:
     """One row with a dataset's `row_count` and, if it holds money, its `amount_total`."""
     amount = F.col(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None)
     return rows.agg(
@@ -120,20 +134,69 @@ def control_totals(rows: DataFrame, name: str) -> DataFrame:
 
 def inventory(lake: Lake) -> DataFrame:
     """The control totals of every dataset of a refreshed lake, read through its SQL name."""
-    datasets = (*(entity.processed for entity in ENTITIES), *CURATED_DATASETS, *REPORT_DATASETS)
     return union_all(
-        control_totals(
-            lake.spark.table(quoted(lake.database(dataset.layer), dataset.name)), dataset.name
-        ).select(F.lit(dataset.name).alias("dataset"), F.lit(dataset.layer).alias("layer"), "*")
-        for dataset in datasets
+        control_totals(_by_name(lake, dataset), dataset.name).select(
+            F.lit(dataset.name).alias("dataset"), F.lit(dataset.layer).alias("layer"), "*"
+        )
+        for dataset in DATASETS
     )
 
 
+def monthly_inventory(lake: Lake) -> DataFrame:
+    """Per curated dataset or report and purchase month: rows, orders or records, money and time.
+
+    A figure that a dataset lacks is null, and so is the month of one that has no months.
+    """
+
+    def summary(dataset: Dataset) -> DataFrame:
+        rows = _by_name(lake, dataset)
+        rows = with_month(rows, PURCHASED) if PURCHASED in rows.columns else rows
+
+        def first_of(kind: str, *names: str | None) -> Column:
+            return F.coalesce(*(set(names) & set(rows.columns)), F.lit(None).cast(kind))
+
+        return rows.groupBy(
+            F.lit(dataset.name).alias("dataset"), *(first_of("int", m).alias(m) for m in MONTH)
+        ).agg(
+            F.count("*").alias("row_count"),
+            F.sum(first_of("bigint", "total_orders", "total_records")).alias("count_total"),
+            F.sum(first_of("double", CONTROL_AMOUNTS.get(dataset.name))).alias("amount_total"),
+            F.max(first_of("timestamp", PURCHASED, "latest_order_time")).alias("latest_time"),
+        )
+
+    return union_all(map(summary, DERIVED_DATASETS))
+
+
+def _by_name(lake: Lake, dataset: Dataset) -> DataFrame:
+    return lake.spark.table(quoted(lake.database(dataset.layer), dataset.name))
+
+
+def _refresh_derived(
+    lake: Lake, run_date: date, derived: Sequence[Dataset], failed: Mapping[str, Exception]
+) -> None:
+    skipped = _built_from(failed)
+    ready = [dataset for dataset in derived if dataset not in skipped]
+    errors = attempt_each(lake.spark, ready, lambda each: refresh_dataset(lake, each, run_date))
+    failed = {**failed, **{dataset.name: error for dataset, error in errors.items()}}
+    if failed:
+        cause = next(iter(failed.values()))
+        raise RefreshFailed(failed, [dataset.name for dataset in skipped]) from cause
+
+
+def _inputs(dataset: Dataset) -> Sequence[Entity]:
+    return [REPORTS[dataset].source] if dataset in REPORTS else RECIPES[dataset].inputs
+
+
+def _basis(lake: Lake, dataset: Dataset) -> str:
+    """The versions of the processed tables that a dataset reads."""
+    return "".join(f"{lake.table(entity.processed).version()}/" for entity in _inputs(dataset))
+
+
+def _basis_path(lake: Lake, dataset: Dataset) -> str:
+    return f"{lake.work_folder(dataset.layer, 'built_from')}/{dataset.name}"
+
+
 def _built_from(table_names: Iterable[str]) -> list[Dataset]:
     """The curated datasets and reports that read any of these processed tables."""
     names = set(table_names)
-    sources = {
-        **{dataset: RECIPES[dataset].inputs for dataset in CURATED_DATASETS},
-        **{dataset: [REPORTS[dataset].source] for dataset in REPORT_DATASETS},
-    }
-    return [each for each, inputs in sources.items() if any(e.name in names for e in inputs)]
+    return [each for each in DERIVED_DATASETS if any(e.name in names for e in _inputs(each))]

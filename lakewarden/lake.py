@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from lakewarden.model import CURATED, PROCESSED, RAW, REPORTING, Dataset, Entity
 from lakewarden.sources import catalog
+from lakewarden.sources.history import RawHistory
 from lakewarden.sources.raw import RawLoads
 from lakewarden.sources.runs import RunLog
 from lakewarden.sources.tables import Table
@@ -47,6 +48,10 @@ class Lake:
         """An entity's CSV loads."""
         return RawLoads(self.spark, entity, self.raw)
 
+    def history(self, entity: Entity) -> RawHistory:
+        """An entity's loads in all versions, with withdrawals and repairs."""
+        return RawHistory(self.spark, entity, self.raw)
+
     def table(self, dataset: Dataset) -> Table:
         """A dataset's table in its layer."""
         return Table.under(self.spark, self.location(dataset.layer), dataset)
@@ -69,3 +74,7 @@ class Lake:
     def register(self, dataset: Dataset) -> str:
         """Makes a stored dataset queryable in its layer's database and returns its SQL name."""
         return catalog.register_table(self.table(dataset), self.database(dataset.layer))
+
+    def register_processed(self, entity: Entity) -> str:
+        """The same for an entity's processed table, with the columns that were declared later."""
+        return self.register(self.history(entity).entity.processed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -55,6 +56,12 @@ class Dataset:
         """The columns that can be queried by name."""
         return {name: kind for name, kind in self.columns.items() if name not in self.hidden}
 
+    @property
+    def grantable_columns(self) -> list[str]:
+        """The visible columns without a stamp, which the catalog has only to find the folders."""
+        stamp = self.partition_by[-1] if self.stamped else None
+        return [name for name in self.visible_columns if name != stamp]
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:
@@ -74,6 +81,7 @@ class Entity:
         hidden: Columns of the processed table that the catalog leaves out.
         single_line: No value ever holds a line break. Only then can Spark split a large CSV file
             over many tasks.
+        version: 1, plus the number of columns that were declared later.
     """
 
     name: str
@@ -87,6 +95,7 @@ class Entity:
     month_of: str | None = None
     hidden: tuple[str, ...] = ()
     single_line: bool = False
+    version: int = 1
 
     @property
     def job_name(self) -> str:
@@ -105,9 +114,10 @@ class Entity:
 
     @property
     def raw(self) -> Dataset:
-        """The loads as they arrive: all text, one folder per load date."""
+        """The loads of this version as they arrive: all text, one folder per load date."""
         columns = {**dict.fromkeys(self.columns, "string"), LOAD_DATE: "date"}
-        return Dataset(self.name, RAW, columns, (LOAD_DATE,))
+        name = self.name if self.version == 1 else f"{self.name}_v{self.version}"
+        return Dataset(name, RAW, columns, (LOAD_DATE,))
 
     @property
     def processed(self) -> Dataset:
@@ -122,6 +132,13 @@ class Entity:
             classification=self.classification,
         )
 
+    def with_column(self, name: str) -> Entity:
+        """The next version, with one more text column. It comes last, so it breaks ties last."""
+        taken = {each.lower() for each in self.processed.columns}
+        if name in taken or not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+            raise ValueError(f"{name!r} must be a new name of lower-case letters, digits and '_'")
+        return replace(self, columns={**self.columns, name: "string"}, version=self.version + 1)
+
     def through(self, column: str) -> Entity:
         """This entity without the columns that follow `column`, unless cleaning checks them.
 

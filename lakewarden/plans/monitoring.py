@@ -141,25 +141,43 @@ def job_health(events: DataFrame) -> DataFrame:
 
 
 def job_runs(events: DataFrame) -> DataFrame:
-    """Per run: its job, start, end, state and duration. A run without an end is still RUNNING.
+    """Per run: its job, start, end, state and duration. A run without an end is still RUNNING."""
+    return merge_runs(run_marks(events)).drop("end_event_id")
 
-    Only minima and maxima are taken, so copies and the order of arrival change nothing, and the
-    same aggregation runs on a stream.
-    """
+
+def run_marks(events: DataFrame) -> DataFrame:
+    """What each start or end event says about its run, in the columns of `merge_runs`."""
     marks = job_events(events, JOB_START_OR_END).where(F.col("run_id").isNotNull())
-    ending = F.when(F.col("state").isin(*END_STATES), F.struct("event_time", "event_id", "state"))
+    started = F.col("state") == RUNNING
+    return marks.select(
+        "run_id",
+        "job_name",
+        F.when(started, F.col("event_time")).alias("started_at"),
+        F.when(~started, F.col("event_time")).alias("ended_at"),
+        "state",
+        F.col("event_id").alias("end_event_id"),
+    )
+
+
+def merge_runs(marks: DataFrame) -> DataFrame:
+    """One row per run, from marks or from earlier results of this function.
+
+    Only minima and maxima are taken, so copies and the order of arrival change nothing.
+    """
+    ending = F.when(F.col("state").isin(*END_STATES), F.struct("ended_at", "end_event_id", "state"))
     runs = marks.groupBy("run_id").agg(
         F.min("job_name").alias("job_name"),
-        F.min(F.when(F.col("state") == RUNNING, F.col("event_time"))).alias("started_at"),
+        F.min("started_at").alias("started_at"),
         F.max(ending).alias("ending"),
     )
     return runs.select(
         "run_id",
         "job_name",
         "started_at",
-        F.col("ending.event_time").alias("ended_at"),
+        "ending.ended_at",
         F.coalesce("ending.state", F.lit(RUNNING)).alias("state"),
-        seconds_between("started_at", "ending.event_time").alias("duration_seconds"),
+        seconds_between("started_at", "ending.ended_at").alias("duration_seconds"),
+        "ending.end_event_id",
     )
 
 

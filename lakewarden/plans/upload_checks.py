@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.csv_text import csv_fields, data_lines
 from lakewarden.model import LOAD_DATE, Entity
-from lakewarden.sources.uploads import declared_header, locate, table_files, with_header
+from lakewarden.sources.uploads import (
+    declared_header,
+    has_declared_header,
+    locate,
+    table_files,
+    with_header,
+)
 
 ACCEPTED_STATUSES = ("ok", "header_only")
 
@@ -23,7 +29,7 @@ def validate_uploads(uploads: DataFrame, entities: Sequence[Entity]) -> DataFram
     status = (
         F.when(F.col("content") == "", "empty")
         .when(F.col("table_name").isNull(), "stray")
-        .when(~F.col("header").eqNullSafe(declared_header(entities)), "bad_header")
+        .when(~has_declared_header(entities), "bad_header")
         .when(F.size("data_lines") == 0, "header_only")
         .otherwise("ok")
     )

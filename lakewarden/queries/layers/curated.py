@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.commerce import (
     CUSTOMER_ORDERS_SUMMARY,
     CUSTOMERS,
-    ENTITIES,
     ORDER_DETAILS_ENRICHED,
     ORDER_DETAILS_PER_ITEM,
     ORDERS,
@@ -21,10 +20,9 @@ from lakewarden.model import Dataset
 from lakewarden.plans.loads import loaded_after, loaded_by
 from lakewarden.queries.support import (
     END_OF_HISTORY,
-    RUN_DATE,
     curated_lake,
-    raw_lake,
     raw_tables,
+    refreshed_lake,
     scratch_lake,
 )
 
@@ -68,9 +66,7 @@ def customer_summary_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds all eleven datasets from CSV loads and returns their row counts and money totals."""
-    lake = raw_lake(spark, data_dir, *ENTITIES)
-    refresh.refresh_lake(lake, RUN_DATE)
-    return refresh.inventory(lake)
+    return refresh.inventory(refreshed_lake(spark, data_dir))
 
 
 def _built(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -67,4 +67,4 @@ def _streamed(
 ) -> DataFrame:
     lake = scratch_lake(spark)
     finish_all(start(lake, Export(spark, data_dir).event_stream()))
-    return lake.table(dataset).read().drop(*dataset.partition_by)
+    return lake.table(dataset).read().drop(*dataset.partition_by, *dataset.hidden)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.commerce import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from lakewarden.jobs.incremental import MonthlySales, OrderLines
+from lakewarden.jobs.refresh import monthly_inventory
 from lakewarden.lake import Lake
 from lakewarden.model import MONTH, Entity
-from lakewarden.queries.support import RUN_DATE, raw_lake
+from lakewarden.queries.support import RUN_DATE, raw_lake, refreshed_lake
 from lakewarden.sources.export import Export
 from lakewarden.streaming import arrivals, loads
 from lakewarden.streaming.runner import finish_all
@@ -63,6 +64,13 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.intake_summary(lake)
 
 
+def refresh_curated_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carries a stream of uploads through a lake, and sums up its curated data and reports."""
+    lake = refreshed_lake(spark, data_dir)
+    arrivals.refresh_curated_on_arrival(lake, Export(spark, data_dir).upload_stream(), RUN_DATE)
+    return monthly_inventory(lake)
+
+
 def ingested(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """Any entity's processed table, kept current from a stream of its raw files."""
     lake = raw_lake(spark, data_dir, entity)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.commerce import ENTITIES
 from lakewarden.jobs.curated import RECIPES, build_dataset
+from lakewarden.jobs.refresh import refresh_lake
 from lakewarden.lake import Lake
 from lakewarden.model import Dataset, Entity
 from lakewarden.operators.cleaning import clean
@@ -47,6 +48,13 @@ def raw_lake(spark: SparkSession, data_dir: str, *entities: Entity) -> Lake:
     return lake
 
 
+def refreshed_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A scratch lake with all CSV loads and the eleven datasets that are built from them."""
+    lake = raw_lake(spark, data_dir, *ENTITIES)
+    refresh_lake(lake, RUN_DATE)
+    return lake
+
+
 def processed_lake(spark: SparkSession, data_dir: str, *entities: Entity) -> Lake:
     """A scratch lake whose processed layer holds the entities' tables."""
     lake = scratch_lake(spark)

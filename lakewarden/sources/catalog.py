@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from lakewarden.model import LAYER_CLASSIFICATION, Dataset, ddl
+from lakewarden.sources import files
 from lakewarden.sources.raw import RawLoads
 from lakewarden.sources.tables import Table
 
@@ -27,11 +28,13 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 def register_table(table: Table, database: str) -> str:
     """Declares a Parquet table with its visible columns and all partitions; returns its name."""
+    table.require_complete()
     return _register(table.spark, database, table.dataset, table.path, "parquet", {})
 
 
 def register_loads(loads: RawLoads, database: str) -> str:
     """Declares an entity's CSV loads as a partitioned table of text; returns its name."""
+    files.make_folder(loads.spark, loads.path)
     return _register(loads.spark, database, loads.entity.raw, loads.path, "csv", loads.read_options)
 
 

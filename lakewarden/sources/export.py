@@ -1,7 +1,7 @@
 """A folder of Parquet tables exported from the systems around the lake.
 
 Each table is a file or folder called `NAME.parquet`: `raw_<entity>` with all loads of an entity
-as text, `upload_files`, `lake_objects`, `bus_events` and `access_grants`.
+as text, `upload_files`, `lake_objects`, `bus_events`, `access_grants` and `erasure_requests`.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ GRANT_COLUMNS = {
     "permissions": "array<string>",
 }
 
+REQUEST_COLUMNS = {"request_id": "bigint", "customer_unique_id": "string", "request_date": "date"}
+
 # Bounds the work of one micro-batch when a stream starts on a large backlog.
 _BYTES_PER_BATCH = 64 * 2**30
 
@@ -71,6 +73,10 @@ class Export:
         """The access grants."""
         return self._read("access_grants", GRANT_COLUMNS)
 
+    def erasure_requests(self) -> DataFrame:
+        """The requests of persons to be erased."""
+        return self._read("erasure_requests", REQUEST_COLUMNS)
+
     def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}.parquet")
 

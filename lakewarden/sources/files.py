@@ -61,6 +61,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def count(spark: SparkSession, path: str) -> int:
+    """The number of files below a folder. Their names stay with the file system."""
+    system, located = _open(spark, path)
+    return system.getContentSummary(located).getFileCount()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all files below a folder."""
     system, located = _open(spark, path)
@@ -83,9 +89,11 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
+def read_text(spark: SparkSession, path: str, default: str | None = None) -> str:
+    """The content of a small file, or `default`, if one is given, where there is no file."""
     system, located = _open(spark, path)
+    if default is not None and not system.exists(located):
+        return default
     stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()

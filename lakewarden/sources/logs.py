@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from lakewarden.model import RAW, Dataset, Entity
 from lakewarden.operators.cleaning import survivors
-from lakewarden.operators.keysets import KeySet
+from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.sources import files
+from lakewarden.sources.scratch import snapshot
 from lakewarden.sources.tables import Table
 
 DELIVERY = "delivery"
 
+# A log whose partitions hold more deliveries than this, on average, is folded into one.
+MAX_DELIVERIES = 12
+_FOLDED = "folded"
+
 
 def log_dataset(
     name: str, layer: str, columns: Mapping[str, str], partition_by: Iterable[str] = ()
@@ -34,8 +39,26 @@ class Log:
     @classmethod
     def open(cls, table: Table) -> Log:
         """The log at the table's path, created empty if it is new."""
+        table.finish_rewrite()
         return cls(table.create())
 
+    def restart(self, rows: DataFrame) -> None:
+        """Replaces all deliveries by these rows."""
+        self.table.overwrite(rows.withColumn(DELIVERY, F.lit(_FOLDED)))
+
+    def compact(self, coming: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Folds many deliveries into one before the `coming` one is added.
+
+        That keeps the number of files level. Nothing is folded while a delivery is repeated, so
+        it still replaces its own rows.
+        """
+        folders = [folder.rpartition(f"{DELIVERY}=") for folder in self.folders_of(None)]
+        partitions, names = {each[0] for each in folders}, {each[2] for each in folders}
+        if len(folders) > MAX_DELIVERIES * len(partitions) and coming not in names:
+            self.table.rewrite(
+                lambda rows: fold(rows.drop(DELIVERY)).withColumn(DELIVERY, F.lit(_FOLDED))
+            )
+
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Stores the rows of one delivery."""
         named = rows.withColumn(DELIVERY, F.lit(files.plain_name(delivery)))
@@ -60,12 +83,6 @@ class Log:
         """The rows of one delivery."""
         return self.read_partitions(self.folders_of(delivery))
 
-    def share_of(self, delivery: str) -> float:
-        """The part of the log's bytes that one delivery takes up. No file is read."""
-        spark, path = self.table.spark, self.table.path
-        own = sum(files.size(spark, f"{path}/{folder}") for folder in self.folders_of(delivery))
-        return own / files.size(spark, path) if own else 0.0
-
 
 @dataclass(frozen=True)
 class Versions:
@@ -87,9 +104,24 @@ class Versions:
 
     def add(self, delivery: str, valid: DataFrame) -> DataFrame:
         """Stores the best of a delivery's valid rows and returns them."""
+        self.log.compact(delivery, lambda rows: survivors(rows, self.entity))
         self.log.add(delivery, survivors(valid, self.entity))
         return self.log.delivered(delivery)
 
+    def restart(self, valid: DataFrame) -> None:
+        """Forgets all deliveries and keeps the best of these rows instead."""
+        self.log.restart(survivors(valid, self.entity))
+
+    def changed_by(self, delivery: str) -> DataFrame:
+        """The keys to which a delivery gave other values, without those that it merely resent."""
+        columns = self.entity.columns
+        with key_set(self.log.delivered(delivery), self.entity.key) as touched:
+            logged = touched.within(self.log.table.read())
+            before = survivors(logged.where(F.col(DELIVERY) != delivery), self.entity)
+            after = survivors(logged, self.entity)
+            changed = after.select(*columns).exceptAll(before.select(*columns))
+            return snapshot(changed.select(*self.entity.key))
+
     def current(self, wanted: KeySet | None = None) -> DataFrame:
         """The surviving rows: all, or those of the `wanted` values of some key columns."""
         rows = wanted.within(self.log.read()) if wanted else self.log.read()

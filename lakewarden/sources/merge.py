@@ -18,7 +18,7 @@ from lakewarden.sources import files
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table, partition_folders
 
-_STAGING = "_staging"
+STAGING = "_staging"
 _PARTITIONS = "_PARTITIONS"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
@@ -58,7 +58,8 @@ def replace_keys(table: Table, touched: KeySet, rows: DataFrame) -> None:
 
 def recover(table: Table) -> None:
     """Finishes an update that was stopped after its rows had been staged."""
-    root = f"{table.path}/{_STAGING}"
+    table.finish_rewrite()
+    root = f"{table.path}/{STAGING}"
     for marker in files.find(table.spark, root, f"*/{_READY}"):
         folder = f"{root}/{marker.split('/')[0]}"
         if not files.exists(table.spark, f"{folder}/{_APPLIED}"):
@@ -66,9 +67,12 @@ def recover(table: Table) -> None:
 
 
 def starts_blank(table: Table) -> bool:
-    """Recovers the table and tells whether it has nothing to update, so a plain write will do."""
+    """Recovers the table and tells whether it has nothing to update, so a plain write will do.
+
+    A table that lost its rows to a failed overwrite is not blank, and reading it will raise.
+    """
     recover(table)
-    return table.is_blank()
+    return table.was_never_filled()
 
 
 def plan_rewrite(
@@ -88,7 +92,7 @@ def plan_rewrite(
 def _rewrite(table: Table, rewrite: Rewrite) -> None:
     if not rewrite.partitions:
         return
-    folder = files.OwnFolder(table.spark, f"{table.path}/{_STAGING}")
+    folder = files.OwnFolder(table.spark, f"{table.path}/{STAGING}")
     try:
         _staged_rows(table, folder.path).overwrite(rewrite.rows)
     except Exception:
@@ -107,8 +111,9 @@ def _staged_rows(table: Table, folder: str) -> Table:
 def _apply(table: Table, folder: str) -> None:
     spark, layout = table.spark, table.dataset.partition_by
     staged = _staged_rows(table, folder)
-    table.overwrite_partitions(staged.read(), gather=False)
     filled = files.find(spark, staged.path, "/".join(f"{name}=*" for name in layout))
     listed = files.read_text(spark, f"{folder}/{_PARTITIONS}").splitlines()
-    table.empty_partitions(set(listed) - set(filled))
+    with table.changing():
+        table.overwrite_partitions(staged.read(), gather=False)
+        table.empty_partitions(set(listed) - set(filled))
     files.write_text(spark, f"{folder}/{_APPLIED}")

@@ -1,11 +1,13 @@
 """The raw layer: CSV files with a header under `TABLE/ingestion_date=YYYY-MM-DD/`.
 
-Loads are only ever added. Nothing is inferred or trimmed, so text reads back as it was written,
-except that empty text becomes null.
+Loads are only ever added, short of an erasure. Nothing is inferred or trimmed, so text reads back
+as it was written, except that empty text becomes null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.model import LOAD_DATE, Entity, ddl
 from lakewarden.sources import files
+from lakewarden.sources.tables import partition_folders
 
 # Spark cannot split a file whose quoted values may hold line breaks. This keeps files small enough
 # for one task each.
@@ -31,6 +34,9 @@ _WRITE_OPTIONS = {**_FORMAT, "maxRecordsPerFile": str(_ROWS_PER_FILE)}
 _FILE_PATTERN = f"{LOAD_DATE}=*/{files.VISIBLE}"
 _STAGED = "_STAGED"
 
+# The storage system does the moving, so many calls can wait for it at once.
+_MOVES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class RawLoads:
@@ -43,7 +49,7 @@ class RawLoads:
     @property
     def path(self) -> str:
         """The folder that holds the dated load folders."""
-        return f"{self.location.rstrip('/')}/{self.entity.name}"
+        return f"{self.location.rstrip('/')}/{self.entity.raw.name}"
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -67,8 +73,8 @@ class RawLoads:
         return reader.csv(self.path)
 
     def file_count(self) -> int:
-        """How many files the loads consist of."""
-        return len(files.find(self.spark, self.path, _FILE_PATTERN))
+        """About how many files the loads consist of; Spark's marker files count too."""
+        return files.count(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Adds rows to the loads of their `ingestion_date`, leaving existing files alone."""
@@ -78,20 +84,32 @@ class RawLoads:
         """Like `append`, but repeating a delivery, also after a stop, adds nothing twice.
 
         The files are first written to the delivery's own folder, on the same file system, and then
-        moved into the table one by one. A repeat finds exactly those that are still to be moved.
+        moved into the table side by side. A repeat finds exactly those that are still to be moved.
         """
-        staging = f"{delivery_folder}/{self.entity.name}"
+        staging = f"{delivery_folder}/{self.entity.raw.name}"
         if not files.exists(self.spark, f"{staging}/{_STAGED}"):
             writer = self._writer(rows).option("partitionOverwriteMode", "static")
             writer.mode("overwrite").csv(staging)
             files.write_text(self.spark, f"{staging}/{_STAGED}")
         files.make_folder(self.spark, self.path)
-        for name in files.find(self.spark, staging, _FILE_PATTERN):
+
+        def move(name: str) -> None:
             # An object store moves by copying and deleting, so a stop can leave a file in both
             # places. Spark's file names are unique, so one that is taken is this very file.
             if not files.exists(self.spark, f"{self.path}/{name}"):
                 files.publish_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
 
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move, files.find(self.spark, staging, _FILE_PATTERN)))
+
+    def replace_loads(self, rows: DataFrame, folders: Iterable[str]) -> None:
+        """Gives some load folders exactly these rows. Only an erasure may change earlier loads."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").csv(self.path)
+        nothing = rows.select(*self.entity.columns).limit(0).write.options(**_WRITE_OPTIONS)
+        for folder in set(folders) - set(partition_folders(rows, [LOAD_DATE])):
+            nothing.mode("overwrite").csv(f"{self.path}/{folder}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.entity.single_line:
             rows = rows.withColumns({name: _one_line(name) for name in self.entity.columns})

@@ -1,11 +1,18 @@
-"""Stored Parquet tables, always read and written under their declared schema."""
+"""Stored Parquet tables, always read and written under their declared schema.
+
+Spark replaces files by deleting them first, so a write that fails can leave a table empty or
+partial. Each table therefore has a small state file beside its folder, and readers refuse the
+table from the moment its files are touched until a write has ended well.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.model import MONTH, Dataset, ddl
@@ -13,19 +20,31 @@ from lakewarden.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
+COPIES = "_copies"
 
+# The states of a table whose write has not ended. Any other state is the version of its rows.
+_FILLING, _REPLACING, _CHANGING, _COPYING = "filling", "replacing", "changing", "copying"
 
-def partition_folders(rows: DataFrame, columns: Iterable[str]) -> list[str]:
-    """The folders, such as `order_year=2026/order_month=3`, in which these rows belong.
 
-    Tables are partitioned by day or month, so the calendar bounds the length of this list.
-    """
+class IncompleteTable(RuntimeError):
+    """A table is being written, or its last write failed. Running that job again heals it."""
+
+
+def folder_of(columns: Iterable[str]) -> Column:
+    """The folder, such as `order_year=2026/order_month=3`, in which a row belongs."""
     names = [
         f"concat('{name}=', coalesce(CAST(`{name}` AS STRING), '{_NULL_PARTITION}'))"
         for name in columns
     ]
-    folders = rows.select(F.expr(f"concat_ws('/', {', '.join(names)})")).distinct()
-    return sorted(row[0] for row in folders.collect())
+    return F.expr(f"concat_ws('/', {', '.join(names)})")
+
+
+def partition_folders(rows: DataFrame, columns: Iterable[str]) -> list[str]:
+    """The folders in which these rows belong.
+
+    Tables are partitioned by day or month, so the calendar bounds the length of this list.
+    """
+    return sorted(row[0] for row in rows.select(folder_of(columns)).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -50,12 +69,38 @@ class Table:
         """Whether the table is missing or holds no data file or partition yet."""
         return not files.has_visible_entries(self.spark, self.path)
 
+    def version(self) -> str:
+        """Text that changes whenever the table is replaced or updated; empty before that."""
+        return files.read_text(self.spark, self._state_path, default="")
+
+    def is_incomplete(self) -> bool:
+        """Whether a write has touched the table's files and not ended.
+
+        An overwrite deletes the marker inside the folder along with the old files. One that fails
+        before that point leaves the table whole.
+        """
+        state = self.version()
+        if state in (_FILLING, _REPLACING):
+            return not files.exists(self.spark, f"{self.path}/{_COMPLETE}")
+        return state in (_CHANGING, _COPYING)
+
+    def was_never_filled(self) -> bool:
+        """Whether the table has no rows to lose: it is blank, or its very first write failed."""
+        return self.version() == _FILLING if self.is_incomplete() else self.is_blank()
+
+    def require_complete(self) -> None:
+        """Raises `IncompleteTable` rather than let anything be built on a part of the rows."""
+        if self.is_incomplete():
+            raise IncompleteTable(f"{self.path} is half written; run the job that writes it again")
+
     def read(self) -> DataFrame:
-        """All rows. A table without files reads as empty; a missing one raises."""
+        """All rows. A table without files reads as empty; a missing or incomplete one raises."""
+        self.require_complete()
         return self._read([self.path])
 
     def read_partitions(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some partition folders. The other folders are not even listed."""
+        self.require_complete()
         present = self._existing(folders)
         return self._read(present) if present else self.no_rows()
 
@@ -73,7 +118,33 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces the whole table, so that no partition of an earlier run is left."""
-        self._writer(self._gathered(rows), "static").parquet(self.path)
+        if not self.is_incomplete():
+            self._set_state(_FILLING if self.is_blank() else _REPLACING)
+        self._replace_files(rows)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replaces the table by a function of its own rows, and loses none if it is stopped."""
+        self.finish_rewrite()
+        self._copy.overwrite(change(self.read()))
+        self._set_state(_COPYING)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Completes a `rewrite` whose new rows are ready, if there is one."""
+        if self.version() == _COPYING:
+            self._replace_files(self._copy.read())
+            self._copy.overwrite(self.no_rows())
+
+    @contextmanager
+    def changing(self) -> Iterator[None]:
+        """Encloses changes to some partitions. If the block fails, the table stays incomplete."""
+        self._set_state(_CHANGING)
+        yield
+        self._set_state(uuid.uuid4().hex)
+
+    def append(self, rows: DataFrame) -> None:
+        """Adds files with the rows and leaves all others alone."""
+        self._writer(self._gathered(rows), "static").mode("append").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame, *, gather: bool = True) -> None:
         """Replaces the partitions in which the rows belong and leaves the others alone.
@@ -89,10 +160,26 @@ class Table:
 
     def write_once(self, rows: DataFrame) -> None:
         """Writes the table unless an earlier call finished writing it."""
-        marker = f"{self.path}/{_COMPLETE}"
-        if not files.exists(self.spark, marker):
+        if not files.exists(self.spark, f"{self.path}/{_COMPLETE}"):
             self.overwrite(rows)
-            files.write_text(self.spark, marker)
+
+    @property
+    def _state_path(self) -> str:
+        parent, name = self.path.rsplit("/", 1)
+        return f"{parent}/_states/{name}"
+
+    @property
+    def _copy(self) -> Table:
+        parent, name = self.path.rsplit("/", 1)
+        return replace(self, path=f"{parent}/{COPIES}/{name}")
+
+    def _set_state(self, state: str) -> None:
+        files.write_text(self.spark, self._state_path, state)
+
+    def _replace_files(self, rows: DataFrame) -> None:
+        self._writer(self._gathered(rows), "static").parquet(self.path)
+        files.write_text(self.spark, f"{self.path}/{_COMPLETE}")
+        self._set_state(uuid.uuid4().hex)
 
     def _existing(self, folders: Iterable[str]) -> list[str]:
         paths = (f"{self.path}/{folder}" for folder in folders)

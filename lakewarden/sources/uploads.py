@@ -24,13 +24,16 @@ _TABLE_FILE_KEY = rf"^([^/]+)/{LOAD_DATE}=({DATE_FORM})/[^/]+\z"
 
 def declared_header(entities: Sequence[Entity]) -> Column:
     """The column names that the row's `table_name` declares."""
-    headers = (
-        f"WHEN '{entity.name}' THEN array({', '.join(map(repr, entity.columns))})"
-        for entity in entities
-    )
+    headers = (f"WHEN '{entity.name}' THEN {_names(entity)}" for entity in entities)
     return F.expr(f"CASE table_name {' '.join(headers)} END")
 
 
+def has_declared_header(entities: Sequence[Entity]) -> Column:
+    """Whether the row's `header` is that of its table in any of the given versions; never null."""
+    fits = (f"(table_name <=> '{each.name}' AND header <=> {_names(each)})" for each in entities)
+    return F.expr(" OR ".join(fits))
+
+
 def locate(uploads: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """Adds `table_name` and the folder's load date. The name is null unless it is a table file."""
     table = F.regexp_extract("object_key", _TABLE_FILE_KEY, 1)
@@ -67,10 +70,14 @@ def read_by_header(uploads: DataFrame, entity: Entity) -> DataFrame:
 
 def read_conforming(uploads: DataFrame, entity: Entity) -> DataFrame:
     """One text row per data line of the entity's conforming files. Other files give none."""
-    found = table_files(uploads, [entity]).where(F.col("header") == declared_header([entity]))
+    found = table_files(uploads, [entity]).where(has_declared_header([entity]))
     return _rows(found, entity, [str(at) for at in range(len(entity.columns))])
 
 
+def _names(entity: Entity) -> str:
+    return f"array({', '.join(map(repr, entity.columns))})"
+
+
 def _rows(found: DataFrame, entity: Entity, indexes: Sequence[str]) -> DataFrame:
     values = (
         f"nullif(get(_fields, {index}), '') AS `{name}`"

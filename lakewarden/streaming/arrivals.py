@@ -1,4 +1,4 @@
-"""From uploaded files to a current processed layer."""
+"""From uploaded files to current processed tables, curated datasets and reports."""
 
 from __future__ import annotations
 
@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.commerce import ENTITIES
 from lakewarden.functions.times import today
-from lakewarden.jobs.refresh import control_totals, refresh_lake
+from lakewarden.jobs.refresh import control_totals, refresh_lake, refresh_stale
 from lakewarden.lake import Lake
 from lakewarden.model import RAW, REPORTING, Entity
 from lakewarden.operators.joins import union_all
-from lakewarden.parallel import for_each
+from lakewarden.parallel import attempt_each, for_each
 from lakewarden.plans.monitoring import changed_tables
 from lakewarden.plans.upload_checks import ACCEPTED_STATUSES, validate_uploads
 from lakewarden.sources.events import storage_events
@@ -46,16 +46,17 @@ def start_intake(lake: Lake, uploads: DataFrame, *, every: str | None = None) ->
     """
     receipts = Log.open(lake.table(UPLOAD_RECEIPTS))
     folder = lake.work_folder(RAW, "intake")
+    declared = [loads.entity for entity in ENTITIES for loads in lake.history(entity).versions]
 
     def take(batch: DataFrame, delivery: str) -> None:
         def land(entity: Entity) -> None:
             lake.loads(entity).deliver(read_conforming(batch, entity), f"{folder}/{delivery}")
 
         with cached(batch):
-            receipts.add(delivery, validate_uploads(batch, ENTITIES))
+            receipts.add(delivery, validate_uploads(batch, declared))
             with_lines = receipts.delivered(delivery).where(F.col("data_lines") > 0)
             names = {row.table_name for row in with_lines.select("table_name").distinct().collect()}
-            for_each(lake.spark, [entity for entity in ENTITIES if entity.name in names], land)
+            for_each(lake.spark, [entity for entity in declared if entity.name in names], land)
 
     return start_batches(uploads, take, folder, every)
 
@@ -71,6 +72,24 @@ def refresh_on_arrival(lake: Lake, uploads: DataFrame, run_date: date | None = N
     ingest_new_files(lake, run_date)
 
 
+def refresh_curated_on_arrival(
+    lake: Lake, uploads: DataFrame, run_date: date | None = None
+) -> None:
+    """Takes up what has arrived, and carries it through to the curated datasets and reports.
+
+    Only datasets over a table that changed are rebuilt. A table whose update fails holds back
+    just the datasets that read it, and the next call catches up on them.
+    """
+    finish_all(start_intake(lake, uploads))
+
+    def ingest(entity: Entity) -> None:
+        finish_all(start_ingest(lake, entity, run_date))
+        lake.register_processed(entity)
+
+    errors = attempt_each(lake.spark, ENTITIES, ingest)
+    refresh_stale(lake, run_date or today(), {each.name: error for each, error in errors.items()})
+
+
 def start_refresh_trigger(
     lake: Lake,
     events: DataFrame,

@@ -21,7 +21,7 @@ from lakewarden.sources.events import JOB_FAILURE, RAW_ARRIVAL, Rule, storage_ev
 from lakewarden.sources.logs import Log, log_dataset
 from lakewarden.sources.merge import upsert
 from lakewarden.sources.scratch import cached
-from lakewarden.streaming.runner import start, start_batches, state_on_disk
+from lakewarden.streaming.runner import start, start_batches
 from lakewarden.streaming.summaries import DAY, Groups, Sessions, daily_dataset, start_summary
 
 ROUTES: Mapping[str, Rule] = {"ingest": RAW_ARRIVAL, "alert": JOB_FAILURE}
@@ -101,7 +101,9 @@ JOB_RUNS = daily_dataset(
         "ended_at": "timestamp",
         "state": "string",
         "duration_seconds": "double",
+        "end_event_id": "string",
     },
+    hidden=("end_event_id",),
 )
 DATASETS = (
     FAILURE_ALERTS,
@@ -216,15 +218,17 @@ def start_alert_bursts(
 def start_job_runs(lake: Lake, events: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keeps one row per job run, pairing its start and end whichever comes first.
 
-    An end may come days after its start, so the state has no watermark. It holds one small row per
-    run, and only the runs that a micro-batch changed are merged into the table.
+    An end may come days after its start, so no watermark could bound a state. There is none: the
+    runs of a micro-batch are merged with their stored rows, which is safe to repeat.
     """
     table = lake.table(JOB_RUNS).create()
 
-    def store(changed: DataFrame, _: str) -> None:
+    def merged(marks: DataFrame) -> DataFrame:
         day = F.coalesce(utc_date("started_at"), utc_date("ended_at"))
-        upsert(table, changed.withColumn(DAY, day), ["run_id"])
+        return monitoring.merge_runs(marks).withColumn(DAY, day)
+
+    def store(marks: DataFrame, _: str) -> None:
+        upsert(table, merged(marks), ["run_id"], merged)
 
     folder = lake.work_folder(REPORTING, JOB_RUNS.name)
-    with state_on_disk(lake.spark):
-        return start_batches(monitoring.job_runs(events), store, folder, every, "update")
+    return start_batches(monitoring.run_marks(events), store, folder, every)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewarden.commerce import ENTITIES, ORDERS
+from lakewarden.commerce import ORDERS
 from lakewarden.jobs.incremental import IncrementalJob, ProcessedTable
 from lakewarden.jobs.upserts import absorb_orders
 from lakewarden.lake import Lake
@@ -33,17 +33,20 @@ def start_ingest(
     The newest load wins, not the row that arrives last. Stored orders hold all that is needed to
     tell which that is. The other tables are masked or forget load dates, and need a log.
     """
-    table = lake.table(entity.processed).create()
+    history = lake.history(entity)
+    declared = history.entity
+    table = lake.table(declared.processed).create()
 
     def absorb_directly(batch: DataFrame, _: str) -> None:
-        absorb_orders(table, clean(batch, entity))
+        absorb_orders(table, clean(history.without_withdrawn(batch), declared))
 
     def absorb_through_log(batch: DataFrame, delivery: str) -> None:
-        ProcessedTable(lake, entity, run_date).update(delivery, {entity: valid_rows(batch, entity)})
+        valid = {declared: valid_rows(batch, declared)}
+        ProcessedTable(lake, declared, run_date).update(delivery, valid, landed=True)
 
-    absorb = absorb_directly if entity.name == ORDERS.name else absorb_through_log
-    folder = lake.work_folder(RAW, entity.name)
-    return start_batches(lake.loads(entity).stream(files_per_batch), absorb, folder, every)
+    absorb = absorb_directly if declared.raw.name == ORDERS.name else absorb_through_log
+    folder = lake.work_folder(RAW, declared.raw.name)
+    return start_batches(history.stream(files_per_batch), absorb, folder, every)
 
 
 def start_incremental(
@@ -54,10 +57,9 @@ def start_incremental(
     The inputs travel as one stream, a struct column each, so that one checkpoint covers them all
     and the curated table has a single writer.
     """
-    loads = {entity.name: job.lake.loads(entity) for entity in ENTITIES}
 
     def packed(entity: Entity) -> DataFrame:
-        valid = valid_rows(loads[entity.name].stream(files_per_batch), entity)
+        valid = valid_rows(job.histories[entity].stream(files_per_batch), entity)
         return valid.select(F.struct("*").alias(entity.name))
 
     def update(batch: DataFrame, delivery: str) -> None:
@@ -68,10 +70,12 @@ def start_incremental(
                 entity: batch.where(F.col(entity.name).isNotNull()).select(f"{entity.name}.*")
                 for entity in job.inputs
             }
-            job.update(delivery, rows)
+            job.update(delivery, rows, landed=True)
 
     stream = union_all(map(packed, job.inputs), fill_missing=True)
-    return start_batches(stream, update, job.folder, every)
+    # A checkpoint fits one set of sources, and each declared column adds a source.
+    added = sum(history.entity.version - 1 for history in job.histories.values())
+    return start_batches(stream, update, f"{job.folder}/{added}" if added else job.folder, every)
 
 
 def quality_dataset(entity: Entity) -> Dataset:

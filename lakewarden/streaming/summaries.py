@@ -34,9 +34,9 @@ DAY = "day"
 Summarize = Callable[[DataFrame], DataFrame]
 
 
-def daily_dataset(name: str, columns: Mapping[str, str]) -> Dataset:
+def daily_dataset(name: str, columns: Mapping[str, str], hidden: tuple[str, ...] = ()) -> Dataset:
     """Declares a reporting table that is laid out by day. The day is not one of its results."""
-    return Dataset(name, REPORTING, {**columns, DAY: "date"}, partition_by=(DAY,))
+    return Dataset(name, REPORTING, {**columns, DAY: "date"}, partition_by=(DAY,), hidden=hidden)
 
 
 @dataclass(frozen=True)
@@ -112,6 +112,7 @@ def start_summary(
     log = Log.open(Table.under(lake.spark, folder, logged))
 
     def update(batch: DataFrame, delivery: str) -> None:
+        log.compact(delivery, collapse_copies)
         log.add(delivery, collapse_copies(batch).withColumn(DAY, utc_date("event_time")))
         if starts_blank(table):
             table.overwrite(summary.rows(log.read()))

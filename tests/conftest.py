@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from lakewarden.lake import Lake
 from tests import exports
+from tests.shop import LOADS, put_load
 
 
 @pytest.fixture(scope="session")
@@ -39,9 +40,19 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"), name=f"test_{uuid.uuid4().hex[:8]}")
 
 
+@pytest.fixture
+def shop(lake: Lake) -> Lake:
+    """A lake with the raw loads of a small shop."""
+    for (entity, day), lines in LOADS.items():
+        put_load(lake, entity, day, lines)
+    return lake
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

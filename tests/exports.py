@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from lakewarden.commerce import CURATED_DATASETS, ENTITIES
 from lakewarden.model import Entity
 from lakewarden.sources.events import EVENT_COLUMNS
-from lakewarden.sources.export import GRANT_COLUMNS, OBJECT_COLUMNS
+from lakewarden.sources.export import GRANT_COLUMNS, OBJECT_COLUMNS, REQUEST_COLUMNS
 from lakewarden.sources.uploads import UPLOAD_COLUMNS
 
 SCHEMAS = {
@@ -23,6 +23,7 @@ SCHEMAS = {
     "lake_objects": OBJECT_COLUMNS,
     "bus_events": EVENT_COLUMNS,
     "access_grants": GRANT_COLUMNS,
+    "erasure_requests": REQUEST_COLUMNS,
 }
 
 _ARROW_TYPES = {
@@ -41,6 +42,7 @@ LOADS = [
     date(2026, 3, 1),
     date(2026, 3, 4),
     date(2026, 3, 5),
+    date(2026, 3, 11),
     date(2026, 4, 2),
     date(2026, 4, 9),
 ]
@@ -59,6 +61,7 @@ AMOUNTS = [
     *("0", "-0", "-0.0", "-1", "-1e-3", "1250e-2", " 7.5 ", "+.5", "5.", "1E2", "0.00001"),
     *(None, "", " ", "12,50", "NaN", "Infinity", "-inf", "1e999", "1d", "1f", "$5", ".", "e1"),
     *("1e", "0x10", "1_000", "1e-320", "1e+0000000000000000000002", "\x0b1\x0c", "\u0663"),
+    *(" 3,5\t", "1,250", "-1,50", "7,", "0,0"),
 ]
 TIMES = [
     *("2025-12-31T23:30:00-03:00", "2026-02-01T00:30:00+09:00", "2026-03-01T00:00:00Z"),
@@ -77,6 +80,7 @@ OBJECT_KEYS = ["orders/a", "orders/é b", "payments/c", "payments/d", "orders",
 ODD_PAYLOADS = [
     *("", "null", "7", '"text"', "[]", "{", "{}", " {} ", "{} x", "{},{}", "{}}", "{}]"),
     *("{'source':'s'}", '[{"source":"s"}]', '{"source":"s","detail":"text"}', '{"source":tru}'),
+    *('{}],"x":[', '{}],"closed":true}', '{}],"objects":[{},{}', '{"seal":7}'),
     *('{"source":["s"],"detail":7}', '{"source":"s" "detail":{}}', '{"a":1,"a":2}', '{"a":"\\q"}'),
 ]
 
@@ -113,6 +117,10 @@ def hostile_tables(seed: int) -> dict[str, list[Sequence]]:
         "lake_objects": [_object_version(rng, number) for number in range(150)],
         "bus_events": events,
         "access_grants": [_grant(rng) for _ in range(25)],
+        "erasure_requests": [
+            (number, rng.choice([row[1], row[1], row[0]]), rng.choice(LOADS))
+            for number, row in enumerate(rng.sample(tables["raw_customers"], 12))
+        ],
     }
 
 
@@ -142,7 +150,8 @@ def _upload(rng: random.Random, number: int) -> tuple[str, str]:
     key = f"{folder if rng.random() < 0.85 else rng.choice(strays)}/file {number}é.csv"
     header = list(entity.columns)
     if rng.random() < 0.3:
-        reshaped = [header[::-1], header[:-1], [*header, "x"], [*header, header[0]], ["", *header]]
+        reshaped = [header[::-1], header[:-1], ["", *header]]
+        reshaped += [[*header, "channel"], [*header, "channel"], [*header, header[0]]]
         respelled = [[*map(str.upper, header)], [";".join(header)], [f"{header[0]} ", *header[1:]]]
         header = rng.choice(reshaped + respelled)
     records = [header]
@@ -211,7 +220,7 @@ def _object_version(rng: random.Random, number: int) -> tuple:
 def _grant(rng: random.Random) -> tuple:
     return (
         rng.choice(["analyst", "Analyst", "a b", "a_b", "rôle`'\\", ""]),
-        rng.choice(["curated", "curated", "curated", "Curated", "raw"]),
+        rng.choice(["curated", "curated", "curated", "Curated", "raw", "processed", "reporting"]),
         rng.choice([None, "unknown", *(dataset.name for dataset in CURATED_DATASETS)]),
         rng.choice([None, [], [None], ["customer_city"], ["total_orders", None, "price"]]),
         rng.choice([["SELECT"], ["SELECT"], ["ALL", None], ["select"], ["DESCRIBE"], []]),

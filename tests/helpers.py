@@ -9,12 +9,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakewarden.lake import Lake
 from lakewarden.model import Entity, ddl
+from lakewarden.sources.tables import Table
 
 RUN_DATE = date(2026, 4, 3)
 
@@ -89,6 +91,22 @@ def stopping_after(owner: object, method: str, calls: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def failing_write_tasks(name: str) -> Iterator[None]:
+    """Makes the writes of one table fail in their last stage, when its old files are gone."""
+    writer = Table._writer
+
+    def spoiled(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
+        if table.dataset.name == name:
+            reason = F.concat(F.lit("broken on purpose "), F.rand())
+            rows = rows.withColumn(rows.columns[0], F.raise_error(reason))
+        return writer(table, rows, mode)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_writer", spoiled)
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Runs a frame and returns its physical plan as adaptive execution left it."""
     rows.collect()

@@ -14,7 +14,6 @@ from lakewarden.commerce import (
     DATA_FRESHNESS,
     ENTITIES,
     ORDER_DETAILS_ENRICHED,
-    ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
@@ -26,83 +25,21 @@ from lakewarden.jobs.processed import rebuild_table
 from lakewarden.jobs.refresh import (
     RefreshFailed,
     inventory,
+    refresh_dataset,
     refresh_lake,
     refresh_processed_layer,
     step_counts,
 )
-from lakewarden.lake import Lake
 from lakewarden.operators.cleaning import clean
 from lakewarden.sources import catalog
 from lakewarden.sources.export import Export
-from lakewarden.streaming.arrivals import start_refresh_trigger
+from lakewarden.sources.tables import IncompleteTable
+from lakewarden.streaming.arrivals import refresh_curated_on_arrival, start_refresh_trigger
 from lakewarden.streaming.runner import finish_all
 from tests import exports
 from tests.compare import assert_rows, rows_of
-from tests.helpers import RUN_DATE, data_files, put_file, rewritten_folders, settings
-
-# Made-up loads. Each has rows that are broken on purpose.
-LOADS = {
-    (CUSTOMERS, "2026-04-01"): [
-        "c1,u1,11310,alpha,SP",
-        'c2,u2,"02041","beta, north",RJ',
-        "c3,u3,7,,MG",
-        "c4,u4,,delta,BA",
-        "c5,,40010,epsilon,BA",
-        ",u6,50010,zeta,PE",
-    ],
-    (CUSTOMERS, "2026-04-02"): ["c1,u1,80010,gamma,PR"],
-    (ORDERS, "2026-04-01"): [
-        "o1,c1,delivered,2018-01-05 10:00:00,,,,",
-        "o1,c1,delivered,2018-01-05 10:00:00,,,,",
-        "o2,c1,canceled,2018-01-31T23:30:00-03:00,,,,",
-        "o3,c2,shipped,2018-02-10 08:00:00,,,,",
-        "o4,c3,created,not-a-date,,,,",
-        "o5,c9,delivered,2018-01-20 12:00:00,,,,",
-        "o6,,delivered,2018-01-21 12:00:00,,,,",
-        ",c1,delivered,2018-01-22 12:00:00,,,,",
-    ],
-    (ORDER_ITEMS, "2026-04-01"): [
-        "o1,1,p1,s1,,60.00,10.00",
-        "o1,2,p2,s1,,25.00,5.00",
-        "o2,1,p1,s2,,50.00,0",
-        "o2,01,p1,s2,,50.00,0",
-        "o3,1,p2,s2,,20.00,2.50",
-        "o3,2,p9,s2,,5.00,1.00",
-        "o4,1,p1,s1,,abc,1.00",
-        "o5,1,p1,s1,,9.00,-1",
-        "o5,2,,s1,,9.00,1.00",
-    ],
-    (PRODUCTS, "2026-04-01"): [
-        "p1,toys,10,100,1,500,20,10,15",
-        "p1,toys,10,100,1,500,20,10,15",
-        "p2,,,,,,,,",
-        ",books,5,50,1,200,10,2,8",
-    ],
-    (PAYMENTS, "2026-04-01"): [
-        "o1,1,card,1,70.00",
-        "o1,2,voucher,1,30.00",
-        "o2,1,card,2,50.00",
-        "o3,1,card,1,-22.50",
-        "o4,,card,1,9.00",
-        "o4,,card,1,8.00",
-        "o5,1,card,1,-40.00",
-        "o5,1,card,1,40.00",
-        "o5,2,card,1,NaN",
-        ",1,card,1,1.00",
-    ],
-}
-
-
-def _put_load(lake, entity, day, lines, header=None):
-    content = "\r\n".join([header or ",".join(entity.columns), *lines])
-    put_file(lake, f"{entity.name}/ingestion_date={day}/load.csv", content)
-
-
-@pytest.fixture
-def shop(lake: Lake) -> Lake:
-    for (entity, day), lines in LOADS.items():
-        _put_load(lake, entity, day, lines)
-    return lake
+from tests.helpers import RUN_DATE, data_files, failing_write_tasks, rewritten_folders, settings
+from tests.shop import put_load
 
 
 def test_refresh_builds_every_dataset_and_names_it(shop):
@@ -153,7 +90,7 @@ def test_a_rerun_on_a_later_date_doubles_nothing(shop):
 def test_a_rebuild_leaves_no_stale_month(shop):
     refresh_lake(shop, RUN_DATE)
     moves = ["o2,c1,canceled,2018-03-01,,,,", "o3,c2,shipped,2018-03-02,,,,"]
-    _put_load(shop, ORDERS, "2026-04-02", moves)
+    put_load(shop, ORDERS, "2026-04-02", moves)
     refresh_lake(shop, RUN_DATE)
     for dataset in (ORDERS.processed, SALES_METRICS):
         assert not any("order_month=2/" in name for name in data_files(shop.table(dataset).path))
@@ -176,7 +113,7 @@ def test_the_masking_check_looks_at_what_is_stored(shop):
 
 def test_stored_tables_are_audited_against_their_raw_loads(shop):
     refresh_lake(shop, RUN_DATE)
-    _put_load(shop, ORDERS, "2026-04-02", ["o1,c1,canceled,,,,,", "o7,c1,created,,,,,"])
+    put_load(shop, ORDERS, "2026-04-02", ["o1,c1,canceled,,,,,", "o7,c1,created,,,,,"])
     products = shop.table(PRODUCTS.processed)
     clean_rows = clean(shop.loads(PRODUCTS).read(), PRODUCTS)
     products.overwrite(clean_rows.union(clean_rows.replace("p2", "p3")))
@@ -195,7 +132,7 @@ def test_stored_tables_are_audited_against_their_raw_loads(shop):
 
 
 def test_money_is_traced_from_the_loads_to_the_revenue(shop):
-    _put_load(shop, PAYMENTS, "2026-04-02", ["o2,1,card,2,55.00", "o9,1,card,1,3.00"])
+    put_load(shop, PAYMENTS, "2026-04-02", ["o2,1,card,2,55.00", "o9,1,card,1,3.00"])
     refresh_lake(shop, RUN_DATE)
     lineage = shop.spark.table(analyses.publish_analysis(shop, "payment_lineage", RUN_DATE))
     assert_rows(
@@ -208,7 +145,7 @@ def test_money_is_traced_from_the_loads_to_the_revenue(shop):
 
 def test_the_workflow_stops_at_a_failed_step_and_can_be_restarted(shop):
     reordered = ",".join(reversed(list(ORDERS.columns)))
-    _put_load(shop, ORDERS, "2026-04-02", [",,,,,,c1,o7"], header=reordered)
+    put_load(shop, ORDERS, "2026-04-02", [",,,,,,c1,o7"], header=reordered)
     with pytest.raises(RefreshFailed) as failure:
         refresh_processed_layer(shop, RUN_DATE)
     assert list(failure.value.failed) == ["orders"]
@@ -216,7 +153,7 @@ def test_the_workflow_stops_at_a_failed_step_and_can_be_restarted(shop):
     built = [entity.name for entity in ENTITIES if not shop.table(entity.processed).is_blank()]
     assert built == ["customers", "products"]
 
-    _put_load(shop, ORDERS, "2026-04-02", ["o7,c1,,,,,,"])
+    put_load(shop, ORDERS, "2026-04-02", ["o7,c1,,,,,,"])
     refresh_processed_layer(shop, RUN_DATE)
     assert_rows(
         step_counts(shop),
@@ -233,8 +170,8 @@ def test_the_workflow_stops_at_a_failed_step_and_can_be_restarted(shop):
 def test_a_failure_stops_only_the_datasets_that_depend_on_it(shop):
     refresh_lake(shop, RUN_DATE)
     summary = data_files(shop.table(CUSTOMER_ORDERS_SUMMARY).path)
-    _put_load(shop, CUSTOMERS, "2026-04-03", ["x,y,z,v,w"], header="a,b,c,d,e")
-    _put_load(shop, ORDERS, "2026-04-03", ["o8,c1,created,2018-05-01,,,,"])
+    put_load(shop, CUSTOMERS, "2026-04-03", ["x,y,z,v,w"], header="a,b,c,d,e")
+    put_load(shop, ORDERS, "2026-04-03", ["o8,c1,created,2018-05-01,,,,"])
     with pytest.raises(RefreshFailed) as failure:
         refresh_lake(shop, RUN_DATE)
     assert list(failure.value.failed) == ["customers"]
@@ -244,6 +181,47 @@ def test_a_failure_stops_only_the_datasets_that_depend_on_it(shop):
     assert_rows(shop.table(DATA_FRESHNESS).read(), [(RUN_DATE, datetime(2018, 5, 1))])
 
 
+def test_nothing_is_built_on_a_table_whose_write_failed(shop):
+    refresh_lake(shop, RUN_DATE)
+    whole, curated = rows_of(inventory(shop)), data_files(shop.curated)
+    with failing_write_tasks("orders"), pytest.raises(RefreshFailed):
+        refresh_lake(shop, RUN_DATE, [ORDERS])
+    assert shop.table(ORDERS.processed).is_blank()
+    for dataset in (SALES_METRICS, DATA_FRESHNESS):
+        with pytest.raises(IncompleteTable):
+            refresh_dataset(shop, dataset, RUN_DATE)
+    with pytest.raises(RefreshFailed):
+        refresh_lake(shop, RUN_DATE, [PAYMENTS])
+    assert data_files(shop.curated) == curated
+
+    refresh_lake(shop, RUN_DATE, [ORDERS])
+    assert_rows(inventory(shop), whole)
+
+
+def test_uploads_reach_the_curated_layer_and_a_restart_catches_up(shop, tmp_path):
+    def arrive(number, entity, line):
+        key = f"{entity.name}/ingestion_date=2026-04-03/{number}.csv"
+        content = line and f"{','.join(entity.columns)}\n{line}"
+        path = tmp_path / "upload_files.parquet" / f"{number}.parquet"
+        exports.write_table(path, "upload_files", [(key, content)])
+        uploads = Export(shop.spark, str(tmp_path)).upload_stream()
+        refresh_curated_on_arrival(shop, uploads, RUN_DATE)
+
+    refresh_lake(shop, RUN_DATE)
+    arrive(0, PRODUCTS, "p9,late,,,,,,,")
+    with failing_write_tasks("sales_metrics"), pytest.raises(RefreshFailed):
+        arrive(1, PAYMENTS, "o3,1,card,1,22.50")
+    before = data_files(str(tmp_path / "lake"))
+    arrive(2, ORDERS, "")
+    rebuilt = rewritten_folders(before, data_files(str(tmp_path / "lake")))
+    assert {folder.split("/")[1] for folder in rebuilt} == {"sales_metrics", "upload_receipts"}
+
+    kept_current = rows_of(inventory(shop))
+    assert ("sales_metrics", "curated", 3, 220.5) in kept_current
+    refresh_lake(shop, RUN_DATE)
+    assert_rows(inventory(shop), kept_current)
+
+
 def _announce(folder, number, sizes):
     """Lists objects of the given sizes in the raw bucket, and raises a made-up event for each."""
     now = datetime(2026, 4, 3, number)
@@ -258,7 +236,7 @@ def _announce(folder, number, sizes):
 def test_an_announced_upload_rebuilds_its_table_and_what_is_built_from_it(shop, tmp_path):
     bus, root = Export(shop.spark, str(tmp_path / "bus")), str(tmp_path / "lake")
     refresh_lake(shop, RUN_DATE)
-    _put_load(shop, PRODUCTS, "2026-04-03", ["p9,late,,,,,,,"])
+    put_load(shop, PRODUCTS, "2026-04-03", ["p9,late,,,,,,,"])
     before = data_files(root)
 
     def rebuilt_tables():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame
 
 from lakewarden.commerce import CUSTOMERS, ORDERS, PAYMENTS, SALES_METRICS
 from lakewarden.jobs import incremental, processed, upserts
+from lakewarden.jobs.curated import build_dataset
 from lakewarden.lake import Lake
+from lakewarden.operators import keysets
 from lakewarden.operators.cleaning import clean
-from lakewarden.sources import catalog, files, scratch
-from lakewarden.sources.tables import Table
+from lakewarden.sources import catalog, files, logs, scratch
+from lakewarden.sources.tables import IncompleteTable, Table
 from tests.compare import assert_rows, rows_of
 from tests.helpers import (
     RUN_DATE,
     Stopped,
     data_files,
+    failing_write_tasks,
     frame,
     put_file,
     raw_frame,
@@ -166,7 +169,7 @@ def test_a_merge_rewrites_only_touched_months_and_can_be_repeated(lake, orders):
     assert not list(Path(orders.path, "_staging").iterdir())
 
 
-@pytest.mark.parametrize("markers", [1, 2, 3, 4])
+@pytest.mark.parametrize("markers", range(1, 12))
 def test_a_merge_that_is_stopped_at_any_marker_can_be_repeated(lake, orders, markers):
     with stopping_after(files, "write_text", calls=markers):
         _merge_and_check(lake)
@@ -245,6 +248,38 @@ def test_a_sales_update_that_is_stopped_can_be_repeated(lake, writes):
     _update_sales_and_check(lake)
 
 
+def _build_sales_in_a_batch(lake: Lake) -> None:
+    payments = [(order, "1", "card", "1", "10", DAY_1) for order in ("stays", "moves", "undated")]
+    payments.append(("resent", "1", "card", "1", "1e20", DAY_1))
+    for entity, rows in ((ORDERS, STORED_ORDERS), (PAYMENTS, payments)):
+        lake.loads(entity).append(raw_frame(lake.spark, entity, rows))
+        processed.rebuild_table(lake.spark, entity, lake.raw, lake.processed, RUN_DATE)
+    build_dataset(lake.spark, SALES_METRICS, lake.processed, lake.curated)
+
+
+def test_a_sales_update_takes_over_a_table_that_a_batch_job_built(lake):
+    _build_sales_in_a_batch(lake)
+    before = data_files(lake.table(SALES_METRICS).path)
+    _update_sales_and_check(lake)
+    assert rewritten_folders(before, data_files(lake.table(SALES_METRICS).path)) == TOUCHED_MONTHS
+
+
+def test_a_sales_update_is_refused_if_nothing_explains_the_stored_table(lake):
+    _build_sales_in_a_batch(lake)
+    before = data_files(lake.curated)
+    with pytest.raises(incremental.UnknownHistory):
+        _update_sales_and_check(replace(lake, raw=f"{lake.raw}_elsewhere"))
+    assert data_files(lake.curated) == before
+
+
+def test_a_merge_never_mistakes_a_wiped_table_for_a_new_one(lake, orders):
+    rows = clean(raw_frame(lake.spark, ORDERS, NEW_ORDERS), ORDERS)
+    with failing_write_tasks("orders"), pytest.raises(Exception, match="broken on purpose"):
+        orders.overwrite(rows)
+    with pytest.raises(IncompleteTable):
+        upserts.absorb_orders(orders, rows)
+
+
 def test_snapshots_lie_in_the_shared_folder(spark):
     rows = scratch.snapshot(spark.range(3))
     assert rows_of(rows.orderBy("id")) == [(0,), (1,), (2,)]
@@ -279,17 +314,42 @@ def _deliver(lake: Lake, numbers: range, day: date, amount: int) -> DataFrame:
     return job.table.read().groupBy("ingestion_date", "payment_value").count()
 
 
-def test_a_small_delivery_is_patched_in_and_a_large_one_rebuilds(lake):
-    path = lake.table(PAYMENTS.processed).path
+@pytest.mark.parametrize("limit", [keysets.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("size", [1, 8000])
+def test_after_a_delivery_of_any_size_all_rows_have_the_run_date(lake, monkeypatch, size, limit):
+    monkeypatch.setattr(keysets, "BROADCAST_BYTES", limit)
     _deliver(lake, range(10_000), DAY_1, amount=1)
-    first = data_files(path)
-    _deliver(lake, range(10_000, 10_005), DAY_2, amount=2)
-    stored = _deliver(lake, range(10_000, 10_009), DAY_3, amount=3)
-    assert_rows(stored, [(DAY_1, 1.0, 10_000), (DAY_3, 3.0, 9)])
-    assert first.items() <= data_files(path).items()
+    monkeypatch.setattr(incremental.ProcessedTable, "_rebuild", None)
+    stored = _deliver(lake, range(9999, 9999 + size), DAY_2, amount=2)
+    assert_rows(stored, [(DAY_2, 1.0, 9999), (DAY_2, 2.0, size)])
+
 
-    stored = _deliver(lake, range(5000), RUN_DATE, amount=4)
-    assert_rows(stored, [(RUN_DATE, 1.0, 5000), (RUN_DATE, 3.0, 9), (RUN_DATE, 4.0, 5000)])
+def test_new_keys_and_resends_rewrite_no_file(lake):
+    def stored_files():
+        found = data_files(lake.table(PAYMENTS.processed).path)
+        return {(Path(name).name, written) for name, written in found.items()}
+
+    _deliver(lake, range(10_000), DAY_1, amount=1)
+    first = stored_files()
+    stored = _deliver(lake, range(9000, 10_005), DAY_2, amount=1)
+    assert_rows(stored, [(DAY_2, 1.0, 10_005)])
+    assert first < stored_files()
+
+
+def test_a_log_stays_in_few_files_also_if_its_compaction_is_stopped(lake):
+    versions, sizes = logs.Versions.open(lake.spark, lake.raw, PAYMENTS), []
+    for number in range(30):
+        day = DAY_1 + timedelta(number)
+        rows = _payments(lake, range(number, number + 2), day, number)[PAYMENTS]
+        if number == logs.MAX_DELIVERIES + 1:
+            with stopping_after(Table, "_set_state", calls=3):
+                versions.add(f"batch-{number}", rows)
+            shutil.rmtree(versions.log.table.path)
+            versions = logs.Versions.open(lake.spark, lake.raw, PAYMENTS)
+        versions.add(f"batch-{number}", rows)
+        sizes.append(len(versions.log.folders_of(None)))
+    assert max(sizes) == logs.MAX_DELIVERIES + 1
+    assert_rows(versions.current().select("payment_value"), [(float(n),) for n in (*range(30), 29)])
 
 
 def test_a_patch_that_dies_between_deleting_and_moving_loses_nothing(lake, monkeypatch):
@@ -299,11 +359,13 @@ def test_a_patch_that_dies_between_deleting_and_moving_loses_nothing(lake, monke
     def die_in_commit(table, rows, **options):
         if table.dataset.layer == "raw":
             return write(table, rows, **options)
-        shutil.rmtree(Path(table.path, f"ingestion_date={DAY_1}"))
+        shutil.rmtree(Path(table.path, f"ingestion_date={DAY_2}"))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "overwrite_partitions", die_in_commit)
         _deliver(lake, range(5), DAY_2, amount=2)
+    with pytest.raises(IncompleteTable):
+        lake.table(PAYMENTS.processed).read()
     stored = _deliver(lake, range(5), DAY_2, amount=2)
     assert_rows(stored, [(DAY_2, 1.0, 9995), (DAY_2, 2.0, 5)])

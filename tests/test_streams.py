@@ -9,13 +9,12 @@ from pathlib import Path
 import pytest
 
 from lakewarden.commerce import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS
-from lakewarden.jobs import incremental
 from lakewarden.jobs.incremental import ORDER_LINES, MonthlySales, OrderLines
 from lakewarden.lake import Lake
 from lakewarden.model import MONTH
 from lakewarden.operators import keysets
 from lakewarden.parallel import for_each
-from lakewarden.sources import files
+from lakewarden.sources import files, logs
 from lakewarden.sources.export import Export
 from lakewarden.sources.tables import Table
 from lakewarden.streaming import arrivals, events, loads
@@ -57,7 +56,8 @@ def _forget_last_commit(lake: Lake) -> None:
             last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def test_event_jobs_across_restarts_and_replays(lake, tmp_path, hostile_export):
+def test_event_jobs_across_restarts_and_replays(lake, tmp_path, hostile_export, monkeypatch):
+    monkeypatch.setattr(logs, "MAX_DELIVERIES", 1)
     objects = Export(lake.spark, hostile_export).objects
 
     def start_gate(lake, stream):
@@ -71,7 +71,7 @@ def test_event_jobs_across_restarts_and_replays(lake, tmp_path, hostile_export):
             _forget_last_commit(lake)
         finish_all(*(start(lake, inbox.event_stream()) for start, _ in jobs.values()))
     for name, (_, dataset) in jobs.items():
-        stored = lake.table(dataset).read().drop(*dataset.partition_by)
+        stored = lake.table(dataset).read().drop(*dataset.partition_by, *dataset.hidden)
         assert_matches_sql(stored, name, hostile_export)
 
 
@@ -104,11 +104,10 @@ def test_a_late_failure_joins_two_incidents_and_spares_earlier_days(lake, tmp_pa
     assert rewritten_folders(before, data_files(table.path)) == {"day=2026-03-20", "day=2026-03-21"}
 
 
-def test_run_state_is_kept_on_disk_without_changing_the_session(lake, hostile_export):
+def test_pairing_runs_keeps_no_state(lake, hostile_export):
     query = events.start_job_runs(lake, Export(lake.spark, hostile_export).event_stream())
     finish_all(query)
-    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
-    assert lake.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not query.lastProgress.stateOperators
 
 
 def test_live_metrics_count_copies_once_and_ignore_what_is_too_late(lake, tmp_path):
@@ -128,8 +127,7 @@ def test_live_metrics_count_copies_once_and_ignore_what_is_too_late(lake, tmp_pa
 @pytest.mark.parametrize("limit", [keysets.BROADCAST_BYTES, 0])
 def test_raw_streams_across_restarts_and_replays(lake, hostile_export, monkeypatch, limit):
     monkeypatch.setattr(keysets, "BROADCAST_BYTES", limit)
-    # Portions this large would otherwise be rebuilt, and never patched in.
-    monkeypatch.setattr(incremental, "LARGEST_PATCH_SHARE", 1)
+    monkeypatch.setattr(logs, "MAX_DELIVERIES", 1)
 
     def land(entity, number):
         # Each entity gets its portions in another order, so children also come before parents.
@@ -141,8 +139,9 @@ def test_raw_streams_across_restarts_and_replays(lake, hostile_export, monkeypat
         for_each(lake.spark, ENTITIES, lambda entity, number=number: land(entity, number))
         if number == 2:
             _forget_last_commit(lake)
+        run_date = RUN_DATE - timedelta(days=1 if number < 2 else 0)
         finish_all(
-            *(loads.start_ingest(lake, each, RUN_DATE) for each in (CUSTOMERS, ORDERS, PAYMENTS)),
+            *(loads.start_ingest(lake, each, run_date) for each in (CUSTOMERS, ORDERS, PAYMENTS)),
             loads.start_incremental(MonthlySales(lake)),
             loads.start_incremental(OrderLines(lake)),
             loads.start_load_quality(lake, ORDER_ITEMS),
