@@ -65,10 +65,10 @@ class Policy:
         return sorted({grant.principal for grant in self.grants})
 
     def granted_columns(self, role: str, dataset: Dataset) -> list[str]:
-        """The dataset's visible columns that the role may read, in table order."""
+        """The dataset's columns that the role may read, in table order."""
         return [
             column
-            for column in dataset.visible_columns
+            for column in dataset.grantable_columns
             if any(grant.lets_read(role, dataset, column) for grant in self.grants)
         ]
 

@@ -12,13 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden import directory
 from lakewarden.access import DEFAULT_POLICY, Policy
-from lakewarden.commerce import BUCKET_RETENTION_DAYS, CURATED_DATASETS, ENTITIES, ORDER_ITEMS
+from lakewarden.commerce import BUCKET_RETENTION_DAYS, ENTITIES, GOVERNED_DATASETS, ORDER_ITEMS
 from lakewarden.functions.times import today
-from lakewarden.jobs import analyses, audits, curated, processed, refresh, reporting, views
+from lakewarden.jobs import (
+    analyses,
+    audits,
+    corrections,
+    curated,
+    erasure,
+    processed,
+    refresh,
+    reporting,
+    views,
+)
 from lakewarden.jobs.incremental import MonthlySales, OrderLines
 from lakewarden.lake import Lake
+from lakewarden.model import RAW, Dataset
 from lakewarden.operators.joins import union_all
 from lakewarden.queries.registry import all_queries
+from lakewarden.sources import files
 from lakewarden.sources.export import Export
 from lakewarden.sources.scratch import snapshot
 from lakewarden.streaming import arrivals, events, loads
@@ -29,6 +41,7 @@ Arguments = argparse.Namespace
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _CURATED = {dataset.name: dataset for dataset in curated.RECIPES}
 _REPORTS = {dataset.name: dataset for dataset in reporting.REPORTS}
+_READABLE = {**_CURATED, **{f"{each.layer}_{each.name}": each for each in GOVERNED_DATASETS}}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -78,9 +91,13 @@ def _refresh(lake: Lake, args: Arguments) -> None:
 
 
 def _sql(lake: Lake, args: Arguments) -> None:
-    """Run Spark SQL over all layers, and show the result or publish it as a report."""
-    directory.register_all(lake)
-    result = lake.spark.sql(args.statement)
+    """Run Spark SQL over all layers or as a role, and show the result or publish it as a report."""
+    if args.role:
+        policy = _policy(lake, args.export)
+        result = views.sql_as(lake, policy, args.role, args.statement, _publish_views(lake, policy))
+    else:
+        directory.register_all(lake)
+        result = lake.spark.sql(args.statement)
     if args.publish:
         # The statement may read the very report that it replaces.
         rows = snapshot(result) if args.refresh else result
@@ -90,17 +107,24 @@ def _sql(lake: Lake, args: Arguments) -> None:
 
 
 def _views(lake: Lake, args: Arguments) -> None:
-    """Publish a view per role and curated table, from an export's grants or the default ones."""
+    """Publish a view per role and stored table, from an export's grants or the default ones."""
     policy = _policy(lake, args.export)
-    views.publish_views(lake, policy, CURATED_DATASETS)
-    views.access_report(lake, policy, CURATED_DATASETS).show(truncate=False)
+    report = views.access_report(lake, policy, _publish_views(lake, policy))
+    report.show(len(policy.roles) * len(GOVERNED_DATASETS), truncate=False)
+
+
+def _publish_views(lake: Lake, policy: Policy) -> list[Dataset]:
+    stored = [each for each in GOVERNED_DATASETS if files.exists(lake.spark, lake.table(each).path)]
+    views.publish_views(lake, policy, stored)
+    return stored
 
 
 def _read(lake: Lake, args: Arguments) -> None:
-    """Show a curated table as a role sees it. What was not granted is refused."""
-    dataset = _CURATED[args.dataset]
+    """Show a table of any layer as a role sees it. What was not granted is refused."""
+    dataset = _READABLE[args.dataset]
     columns = _policy(lake, args.export).authorize(args.role, dataset, args.columns)
-    lake.table(dataset).read().select(*columns).show(truncate=False)
+    source = lake.history(_ENTITIES[dataset.name]) if dataset.layer == RAW else lake.table(dataset)
+    source.read().select(*columns).show(truncate=False)
 
 
 def _policy(lake: Lake, export: str | None) -> Policy:
@@ -109,8 +133,33 @@ def _policy(lake: Lake, export: str | None) -> Policy:
 
 def _quarantine(lake: Lake, _: Arguments) -> None:
     """Set aside the raw rows that validation drops."""
-    raw = {entity: lake.loads(entity).read() for entity in ENTITIES}
-    audits.quarantine_rejected_rows(lake, raw)
+    audits.quarantine_loads(lake)
+
+
+def _replay(lake: Lake, args: Arguments) -> None:
+    """Repair quarantined amounts with a decimal comma, and bring their rows into the lake."""
+    effects = corrections.replay_quarantine(lake, args.run_date)
+    effects.groupBy("table_name", "action").count().show()
+
+
+def _withdraw(lake: Lake, args: Arguments) -> None:
+    """Take a faulty load out of all derived layers. Its raw files stay."""
+    entities = [_ENTITIES[name] for name in args.tables]
+    effects = corrections.withdraw_load(lake, entities, args.load_date, args.run_date)
+    effects.groupBy("table_name", "action").count().show()
+
+
+def _declare(lake: Lake, args: Arguments) -> None:
+    """Declare one more text column for a table, and land an export's uploads of any version."""
+    entity, uploads = _ENTITIES[args.table], Export(lake.spark, args.export).uploads()
+    name = corrections.add_column(lake, entity, args.column, uploads, args.delivery, args.run_date)
+    lake.spark.table(name).printSchema()
+
+
+def _erase(lake: Lake, args: Arguments) -> None:
+    """Remove the persons who asked for it from every layer, raw files included, for good."""
+    requests = Export(lake.spark, args.export).erasure_requests()
+    erasure.erase_persons(lake, requests, args.run_date).show(truncate=False)
 
 
 def _expiry(lake: Lake, args: Arguments) -> None:
@@ -120,9 +169,9 @@ def _expiry(lake: Lake, args: Arguments) -> None:
 
 
 def _arrivals(lake: Lake, args: Arguments) -> None:
-    """Take up the uploads that have arrived and bring the processed layer up to date."""
+    """Take up the uploads that have arrived and bring all tables and reports up to date."""
     uploads = Export(lake.spark, args.export).upload_stream()
-    arrivals.refresh_on_arrival(lake, uploads, args.run_date)
+    arrivals.refresh_curated_on_arrival(lake, uploads, args.run_date)
     arrivals.intake_summary(lake).show()
 
 
@@ -207,13 +256,25 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="tables are named like lake_raw.orders")
     sql.add_argument("--publish", metavar="NAME", help="store the result as a report")
     sql.add_argument("--refresh", **replace)
+    sql.add_argument("--role", help="see only this role's grants, as tables named like raw_orders")
+    sql.add_argument("--export", **export)
     command(_views).add_argument("--export", **export)
     read = command(_read)
     read.add_argument("role")
-    read.add_argument("dataset", choices=_CURATED)
+    read.add_argument("dataset", choices=_READABLE)
     read.add_argument("--columns", nargs="+", default=(), help="default: all that are granted")
     read.add_argument("--export", **export)
     command(_quarantine)
+    command(_replay)
+    withdraw = command(_withdraw)
+    withdraw.add_argument("load_date", type=date.fromisoformat)
+    withdraw.add_argument("--tables", nargs="+", choices=_ENTITIES, default=list(_ENTITIES))
+    declare = command(_declare)
+    declare.add_argument("table", choices=_ENTITIES)
+    declare.add_argument("column")
+    declare.add_argument("export", **export)
+    declare.add_argument("delivery", help="a name for these uploads; repeating it adds nothing")
+    command(_erase).add_argument("export", **export)
     command(_expiry).add_argument("export", **export)
     command(_arrivals).add_argument("export", **export)
     trigger = command(_trigger)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 from lakewarden.commerce import ENTITIES, REPORT_DATASETS
 from lakewarden.jobs.audits import MONTHLY_BUYERS, QUARANTINE
 from lakewarden.jobs.curated import RECIPES
 from lakewarden.jobs.incremental import ORDER_LINES
 from lakewarden.lake import Lake
-from lakewarden.model import RAW, REPORTING, Dataset
+from lakewarden.model import CURATED, PROCESSED, RAW, REPORTING, Dataset
 from lakewarden.operators.cleaning import conform
 from lakewarden.sources import catalog, files
+from lakewarden.sources.merge import STAGING
+from lakewarden.sources.tables import COPIES, Table
 from lakewarden.streaming import arrivals, events, loads
 
 DECLARED = (
     QUARANTINE,
-    *(entity.processed for entity in ENTITIES),
     MONTHLY_BUYERS,
     *RECIPES,
     ORDER_LINES,
@@ -32,17 +36,48 @@ def register_all(lake: Lake) -> list[str]:
     temporary view such as `lake_typed_orders` shows all their rows in the declared types.
     """
     names = []
-    for entity in ENTITIES:
-        raw = lake.loads(entity)
-        if files.has_visible_entries(lake.spark, raw.path):
-            name = catalog.register_loads(raw, lake.database(RAW))
-            typed = catalog.quoted(f"{lake.name}_typed_{entity.name}")
-            conform(lake.spark.table(name), entity).createOrReplaceTempView(typed)
-            names += [name, typed]
-    stored = [dataset for dataset in DECLARED if not lake.table(dataset).is_blank()]
+    histories = [lake.history(entity) for entity in ENTITIES]
+    for history in histories:
+        versions = history.versions
+        filled = [raw for raw in versions if files.has_visible_entries(lake.spark, raw.path)]
+        names += [catalog.register_loads(raw, lake.database(RAW)) for raw in filled]
+        if filled:
+            names.append(catalog.quoted(f"{lake.name}_typed_{history.entity.name}"))
+            conform(history.read(), history.entity).createOrReplaceTempView(names[-1])
+    datasets = (*(history.entity.processed for history in histories), *DECLARED)
+    stored = [dataset for dataset in datasets if not lake.table(dataset).is_blank()]
     return names + [lake.register(dataset) for dataset in (*stored, *_ad_hoc_reports(lake))]
 
 
+def stored_tables(lake: Lake) -> list[Table]:
+    """Every Parquet table in the lake's folders, declared or not, with the columns that it shows.
+
+    That includes the logs, change sets and staged rows of jobs. Stopped rewrites are finished.
+    """
+    visible, tables = files.VISIBLE, []
+    homes = ("", f"_work/{visible}/")
+    for layer in (RAW, PROCESSED, CURATED, REPORTING):
+        for home in homes:
+            for copy in _tables_in(lake, layer, f"{home}{COPIES}/{visible}"):
+                replace(copy, path=copy.path.replace(f"/{COPIES}/", "/")).finish_rewrite()
+        places = (visible, f"{COPIES}/{visible}", f"{visible}/{STAGING}/*/rows")
+        tables += [t for home in homes for at in places for t in _tables_in(lake, layer, home + at)]
+    return tables
+
+
+def _tables_in(lake: Lake, layer: str, pattern: str) -> Iterator[Table]:
+    spark, root = lake.spark, lake.location(layer)
+    for name in files.find(spark, root, pattern):
+        path, layout = f"{root}/{name}", []
+        sample = path
+        while partitions := files.find(spark, sample, "*=*"):
+            layout.append(partitions[0].split("=")[0])
+            sample += f"/{partitions[0]}"
+        if files.find(spark, sample, f"{files.VISIBLE}.parquet"):
+            columns = {**dict(spark.read.parquet(sample).dtypes), **dict.fromkeys(layout, "string")}
+            yield Table(spark, Dataset(name, layer, columns, tuple(layout)), path)
+
+
 def _ad_hoc_reports(lake: Lake) -> list[Dataset]:
     """The published reports that have no declaration, with the columns that their files show."""
     location = lake.location(REPORTING)

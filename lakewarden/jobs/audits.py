@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from lakewarden.commerce import ACCOUNTS, CITY, PAYMENTS, PURCHASES
+from lakewarden.commerce import ACCOUNTS, CITY, ENTITIES, PAYMENTS, PURCHASES
 from lakewarden.jobs.reporting import publish
 from lakewarden.lake import Lake
 from lakewarden.model import LOAD_DATE, MONTH_COLUMNS, PROCESSED, RAW, Dataset, Entity
@@ -43,6 +43,12 @@ def quarantine_rejected_rows(lake: Lake, raw: Mapping[Entity, DataFrame]) -> Tab
     return table
 
 
+def quarantine_loads(lake: Lake) -> Table:
+    """The same for the lake's own raw layer, with the columns that were declared later."""
+    histories = map(lake.history, ENTITIES)
+    return quarantine_rejected_rows(lake, {each.entity: each.read() for each in histories})
+
+
 def check_masking(lake: Lake, entity: Entity, raw: DataFrame) -> DataFrame:
     """Counts unmasked values in an entity's raw rows and in its processed table as stored."""
     layers = {RAW: raw, PROCESSED: lake.table(entity.processed).read()}

@@ -6,14 +6,25 @@ import hashlib
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.access import Policy
+from lakewarden.access import AccessDenied, Policy
+from lakewarden.commerce import named
 from lakewarden.lake import Lake
-from lakewarden.model import CURATED, Dataset
+from lakewarden.model import RAW, Dataset
 from lakewarden.operators.joins import union_all
-from lakewarden.sources.catalog import create_database, quoted
+from lakewarden.parallel import for_each
+from lakewarden.sources.catalog import create_database, quoted, register_loads
+from lakewarden.sources.tables import Table
+
+_TIME_ZONE = "spark.sql.session.timeZone"
+
+# The plan nodes and expressions through which a query reads stored data or runs other code.
+_REACHES_OUT = re.compile(
+    r'"class":"[\w.]*\.(?:(?!Local|OneRow|CTE)\w*Relation\w*|Script\w*|CallMethod\w*|TryReflect)"'
+)
 
 
 def view_name(lake: Lake, role: str, dataset: Dataset) -> str:
@@ -24,10 +35,13 @@ def view_name(lake: Lake, role: str, dataset: Dataset) -> str:
 def publish_views(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> None:
     """Registers stored datasets and makes their views match the policy, dropping revoked ones."""
     spark = lake.spark
-    for dataset in datasets:
-        table = lake.register(dataset)
+
+    def publish(dataset: Dataset) -> None:
+        if dataset.layer == RAW:
+            table = register_loads(lake.loads(named(dataset.name)), lake.database(RAW))
+        else:
+            table = lake.register(dataset)
         database = _database(lake, dataset.layer)
-        create_database(spark, database, lake.work_folder(CURATED, "catalog"))
         wanted = set()
         for role in policy.roles:
             if columns := policy.granted_columns(role, dataset):
@@ -41,6 +55,11 @@ def publish_views(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> No
             if view.viewName not in wanted:
                 spark.sql(f"DROP VIEW {quoted(database, view.viewName)}")
 
+    for layer in {dataset.layer for dataset in datasets}:
+        lake.database(layer)
+        create_database(spark, _database(lake, layer), lake.work_folder(layer, "catalog"))
+    for_each(spark, datasets, publish)
+
 
 def read_as(
     lake: Lake, policy: Policy, role: str, dataset: Dataset, columns: Sequence[str] = ()
@@ -50,6 +69,38 @@ def read_as(
     return lake.spark.table(view_name(lake, role, dataset)).select(*allowed)
 
 
+def sql_as(
+    lake: Lake, policy: Policy, role: str, statement: str, datasets: Sequence[Dataset]
+) -> DataFrame:
+    """Runs a query over the role's published views, which it calls `LAYER_TABLE`.
+
+    The query is first analysed against empty stand-ins with the granted columns. It is refused,
+    before any data is read, if it is no plain query, needs anything else, or reaches past them.
+    """
+    granted = {each: names for each in datasets if (names := policy.granted_columns(role, each))}
+    if not granted:
+        raise AccessDenied(f"{role} may not read any table")
+    session = lake.spark.newSession()
+    session.conf.set(_TIME_ZONE, lake.spark.conf.get(_TIME_ZONE))
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+
+    for dataset, names in granted.items():
+        stand_in = Table(session, dataset, "").no_rows().select(*names)
+        stand_in.createOrReplaceTempView(f"{dataset.layer}_{dataset.name}")
+    try:
+        session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+        plan = session.sql(statement)._jdf.queryExecution().analyzed().toJSON()
+    except AnalysisException as error:
+        raise AccessDenied(f"{role} may not run this: {error.getCondition()}") from None
+    if _REACHES_OUT.search(plan):
+        raise AccessDenied(f"{role} may read nothing but the granted tables")
+
+    for dataset, names in granted.items():
+        view = session.table(view_name(lake, role, dataset)).select(*names)
+        view.createOrReplaceTempView(f"{dataset.layer}_{dataset.name}")
+    return session.sql(statement)
+
+
 def access_report(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> DataFrame:
     """Per role and dataset: whether it may read, which columns, and how many rows its view has."""
 
@@ -58,6 +109,7 @@ def access_report(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> Da
         counted = read_as(lake, policy, role, dataset).groupBy().count() if columns else uncounted
         return counted.select(
             F.lit(role).alias("principal"),
+            F.lit(dataset.layer).alias("layer"),
             F.lit(dataset.name).alias("table_name"),
             F.lit(bool(columns)).alias("allowed"),
             F.lit(",".join(columns) or None).cast("string").alias("visible_columns"),

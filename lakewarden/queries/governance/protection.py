@@ -10,13 +10,14 @@ from lakewarden.commerce import (
     CURATED_DATASETS,
     CUSTOMER_ORDERS_SUMMARY,
     CUSTOMERS,
+    GOVERNED_DATASETS,
     ORDER_ITEMS,
     PAYMENTS,
     PURCHASES,
     RETENTION_DAYS,
     SALES_METRICS,
 )
-from lakewarden.jobs import audits, views
+from lakewarden.jobs import audits, erasure, views
 from lakewarden.model import RAW
 from lakewarden.operators.cleaning import blanks_to_null
 from lakewarden.plans import curated, privacy, raw_quality, retention
@@ -26,6 +27,7 @@ from lakewarden.queries.support import (
     curated_lake,
     processed_lake,
     raw_tables,
+    refreshed_lake,
     scratch_lake,
 )
 from lakewarden.sources.export import Export
@@ -46,7 +48,21 @@ def role_views_from_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = Policy.from_table(Export(spark, data_dir).grants())
     lake = curated_lake(spark, data_dir, *CURATED_DATASETS)
     views.publish_views(lake, policy, CURATED_DATASETS)
-    return views.access_report(lake, policy, CURATED_DATASETS)
+    return views.access_report(lake, policy, CURATED_DATASETS).drop("layer")
+
+
+def role_access_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the granted views on all four layers and reports what each role gets."""
+    policy = Policy.from_table(Export(spark, data_dir).grants())
+    lake = refreshed_lake(spark, data_dir)
+    views.publish_views(lake, policy, GOVERNED_DATASETS)
+    return views.access_report(lake, policy, GOVERNED_DATASETS)
+
+
+def erase_requested_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erases the persons who asked for it from a whole lake, and counts what each table lost."""
+    requests = Export(spark, data_dir).erasure_requests()
+    return erasure.erase_persons(refreshed_lake(spark, data_dir), requests, RUN_DATE)
 
 
 def drop_restricted_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from lakewarden import access
@@ -10,17 +12,19 @@ from lakewarden.commerce import (
     CUSTOMER_ORDERS_SUMMARY,
     CUSTOMERS,
     ENTITIES,
+    GOVERNED_DATASETS,
     ORDER_DETAILS_ENRICHED,
     PAYMENTS,
     SALES_METRICS,
 )
 from lakewarden.jobs import views
 from lakewarden.jobs.curated import RECIPES
+from lakewarden.jobs.refresh import refresh_lake
 from lakewarden.lake import Lake
 from lakewarden.model import ddl
 from lakewarden.sources.export import Export
 from tests.compare import assert_rows
-from tests.helpers import frame
+from tests.helpers import RUN_DATE, frame
 
 SERVED = (CUSTOMER_ORDERS_SUMMARY, SALES_METRICS)
 
@@ -42,6 +46,39 @@ def test_the_analyst_gets_two_columns_of_the_summary_and_all_of_the_sales(served
     assert_rows(sales, [(2018, 1, 140.0, 2, 70.0)])
 
 
+def test_a_role_queries_every_layer_as_far_as_its_grants_go(shop):
+    refresh_lake(shop, RUN_DATE)
+    views.publish_views(shop, DEFAULT_POLICY, GOVERNED_DATASETS)
+
+    def run(role, statement):
+        return views.sql_as(shop, DEFAULT_POLICY, role, statement, GOVERNED_DATASETS)
+
+    assert views.read_as(shop, DEFAULT_POLICY, ENGINEER, PAYMENTS.processed).count() == 5
+    counts = "SELECT count(*), (SELECT count(*) FROM raw_customers) FROM processed_customers"
+    assert_rows(run(ENGINEER, counts), [(4, 7)])
+    summary = "curated_customer_orders_summary"
+    busiest = f"WITH s AS (SELECT * FROM {summary}) SELECT * FROM s WHERE total_orders > 1"
+    assert_rows(run(ANALYST, busiest), [("c1", 2)])
+
+    for path in Path(shop.raw).parent.rglob("*.parquet"):
+        path.write_bytes(b"spoiled by the test")
+    for statement in (
+        "SELECT * FROM processed_payments",
+        "SELECT total_spent FROM curated_customer_orders_summary",
+        f"SELECT * FROM {shop.name}_processed.payments",
+        f"SELECT (SELECT max(payment_value) FROM IDENTIFIER('{shop.name}_processed.payments'))",
+        f"SELECT * FROM {shop.name}_raw_views.engineer__payments",
+        f"SELECT * FROM csv.`{shop.raw}/payments`",
+        "SELECT java_method('java.lang.System', 'getenv')",
+        f"DROP TABLE {shop.name}_processed.payments",
+    ):
+        with pytest.raises(AccessDenied):
+            run(ANALYST, statement)
+    with pytest.raises(AccessDenied):
+        run("stranger", "SELECT 1")
+    assert shop.spark.catalog.tableExists(f"{shop.name}_processed.payments")
+
+
 def test_a_column_that_is_not_granted_is_refused(served):
     with pytest.raises(AccessDenied, match="total_spent"):
         views.read_as(served, DEFAULT_POLICY, ANALYST, CUSTOMER_ORDERS_SUMMARY, ["total_spent"])
