@@ -33,7 +33,8 @@ def slid(docs, items):
 @pytest.mark.parametrize("broadcast", [decontamination.MAX_BROADCAST_SEEDS, 0])
 def test_overlaps_equal_sliding_every_item(spark, broadcast):
     rng = random.Random(1)
-    items = list(enumerate([None, "", "ka " * 20, *(prose(rng, n) for n in (6, 7, 10, 12, 13, 40))]))
+    passages = [prose(rng, words) for words in (6, 7, 10, 12, 13, 40)]
+    items = list(enumerate([None, "", "ka " * 20, *passages]))
     texts = [*ODD[:-1], "ka " * 30]
     for _ in range(150):
         words = rng.choice(items[3:])[1].split()[rng.choice([0, 0, 1, 5]) :]

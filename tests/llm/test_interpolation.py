@@ -48,8 +48,8 @@ class PlainModel:
 def made_up_texts():
     rng = random.Random(1)
     phrases = [prose(rng, 4) for _ in range(60)]
-    texts = [" ".join(rng.choices(phrases, k=rng.randrange(9)) + [prose(rng, 3)]) for _ in range(300)]
-    return [*ODD, *texts, prose(rng, 5000)]
+    parts = [[*rng.choices(phrases, k=rng.randrange(9)), prose(rng, 3)] for _ in range(300)]
+    return [*ODD, *map(" ".join, parts), prose(rng, 5000)]
 
 
 @pytest.mark.parametrize(("order", "sizes"), [(1, {}), (2, {}), (3, SMALL)])

@@ -67,7 +67,7 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert found.count() == len(rows)
     undetermined = found.where("lang_pred = 'und'").select("doc_id", "score", "ambiguous")
     assert_rows(undetermined, [(key, 0.0, True) for key in (0, 1, 2, 20)])
-    kept = language.drop_unidentified(docs, model).where("doc_id IS NULL OR doc_id NOT BETWEEN 3 AND 19")
+    kept = language.drop_unidentified(docs, model).where("(doc_id BETWEEN 3 AND 19) IS NOT TRUE")
     assert_rows(kept, [(key, clear, "score", "ambiguous") for key in (21, 21, None)])
     assert language.identify_languages(documents(spark, []), model).isEmpty()
 

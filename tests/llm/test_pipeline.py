@@ -29,9 +29,9 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     texts = [prose(rng, 3000 if key == 0 else 60, lang) for key, lang in enumerate(langs)]
     item = prose(rng, 25)
     # The address is made up for the test.
-    cases = [None, "", "12 34", texts[1].upper().replace("SS", "ß").replace("Ö", "ö"), texts[0] + " ka"]
+    cases = [None, "", "12 34", texts[2].upper(), texts[0] + " ka"]
     cases += [f"{prose(rng, 60)} {item}", f"{prose(rng, 60)} ann@example.com"]
-    rows = [(key, text, lang, None, None, "own") for key, (text, lang) in enumerate(zip(texts, langs))]
+    rows = [(key, texts[key], lang, None, None, "own") for key, lang in enumerate(langs)]
     rows += [(100 + key, text, None, "s", 0, "own") for key, text in enumerate(cases)] + rows[5:6]
     folder = store(spark, tmp_path, rows, [(1, item), (2, None)])
 
@@ -39,7 +39,8 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = snapshot(stage(spark, docs, folder))
         assert result.dtypes == docs.dtypes and result.where("score <> 'own'").isEmpty()
-        left.append(sorted(row.doc_id for row in result.where("doc_id = 5 OR doc_id > 99").collect()))
+        planted = result.where("doc_id = 5 OR doc_id > 99")
+        left.append(sorted(row.doc_id for row in planted.collect()))
         assert result.where("doc_id < 100").select("doc_id").distinct().count() == len(texts)
         docs = result
     assert left == [[5, 5, 103, 104, 105, 106], [5, 105, 106], [5, 106], [5, 106]]

@@ -89,7 +89,8 @@ def test_one_value_in_different_notations_stays_linked():
         return FORWARD.rewrite(text)[0]
 
     assert hidden("4111 1111 1111 1111").replace(" ", "") == hidden("4111111111111111")
-    assert re.sub(r"\D", "", hidden("+1 (212) 555-0100")) == "1" + hidden("212-555-0100").replace("-", "")
+    national = hidden("212-555-0100").replace("-", "")
+    assert re.sub(r"\D", "", hidden("+1 (212) 555-0100")) == f"1{national}"
     assert hidden("ANN@EXAMPLE.COM").lower() == hidden("ann@example.com")
     day = datetime.strptime(hidden("1984-07-04"), "%Y-%m-%d")
     assert hidden("04.07.1984 07/04/1984") == f"{day:%d.%m.%Y %m/%d/%Y}"
@@ -122,7 +123,8 @@ def test_only_the_chosen_kinds_are_replaced():
 
 
 def test_no_address_or_phone_number_of_the_sample_is_left(spark, sample_export):
-    originals = dict(spark.read.parquet(f"{sample_export}/documents.parquet")[["doc_id", "text"]].collect())
+    docs = spark.read.parquet(f"{sample_export}/documents.parquet")
+    originals = dict(docs.select("doc_id", "text").collect())
     personal, found = re.compile(r"\S+@\S+|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+"), 0
     for row in queries.pseudonymized_texts(spark, sample_export).collect():
         values = personal.findall(originals[row.doc_id])

@@ -57,7 +57,8 @@ def test_a_conjunction_and_a_single_threshold_are_learned_despite_noise(spark):
     verdicts = table.where("id >= 2000").select("id", first_match(rules, table).isNotNull())
     assert sum(truth[key] == rejected for key, rejected in verdicts.collect()) >= 970
     assert len(rules) <= 6
-    assert rules == learn_rules(table.where("id < 2000").repartition(5), ["x", "y", "z"], "bad", "id")
+    shuffled = table.where("id < 2000").repartition(5)
+    assert rules == learn_rules(shuffled, ["x", "y", "z"], "bad", "id")
     assert not learn_rules(table, ["x", "y", "z"], "bad", "id", max_examples=2)
 
 
@@ -66,7 +67,8 @@ def test_junk_that_nobody_labelled_is_rejected_by_a_readable_rule(spark):
     texts = [prose(rng, 80).replace(" ", "## " if key % 4 == 0 else " ") for key in range(200)]
     labels = [(key, int(key % 4 > 0)) for key in range(100)] + [(1, 0), (2, None), (999, 0)]
     docs = documents(spark, [*enumerate(texts), (200, None)], ["kept", "bad"])
-    verdicts = {row.doc_id: row for row in judge_quality(docs, frame(spark, LABELS, labels)).collect()}
+    judged = judge_quality(docs, frame(spark, LABELS, labels))
+    verdicts = {row.doc_id: row for row in judged.collect()}
     assert [key for key in range(200) if not verdicts[key].kept] == list(range(0, 200, 4))
     assert verdicts[104].rejected_by.startswith("symbols_per_word > ")
     assert verdicts[200].rejected_by == "base"

@@ -25,7 +25,8 @@ def test_the_table_equals_turns_over_written_out_preferences():
         assert sorted(wishes[name]) == list(range(size))
     for name, _ in zip(cycle(SHARDS), range(size)):
         owners[next(slot for slot in wishes[name] if slot not in owners)] = name
-    assert sharding.lookup_table([*SHARDS[::-1], SHARDS[0]], size) == [owners[s] for s in range(size)]
+    table = sharding.lookup_table([*SHARDS[::-1], SHARDS[0]], size)
+    assert dict(enumerate(table)) == owners
 
 
 def test_shares_are_even_and_one_more_shard_moves_few_slots():
@@ -35,10 +36,10 @@ def test_shares_are_even_and_one_more_shard_moves_few_slots():
     assert sum(old != new for old, new in zip(before, after)) < 0.02 * len(before)
 
 
-@pytest.mark.parametrize(("shards", "size"), [([], 7), (SHARDS, 5), (SHARDS, 100), (SHARDS, 2**31 - 1)])
-def test_unusable_tables_are_refused(shards, size):
+@pytest.mark.parametrize(("count", "size"), [(0, 7), (7, 5), (7, 100), (7, 2**31 - 1)])
+def test_unusable_tables_are_refused(count, size):
     with pytest.raises(ValueError, match="prime size"):
-        sharding.lookup_table(shards, size)
+        sharding.lookup_table(SHARDS[:count], size)
 
 
 def test_rows_go_where_the_table_says(spark):

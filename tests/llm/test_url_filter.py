@@ -78,7 +78,7 @@ def test_odd_addresses_repeats_and_clashing_columns(spark):
         "//ads.example?x=/y",
         "https://" + "deep." * 20_000 + "ads.example" + "/long" * 20_000,
     ]
-    passed = [None, "", "://", "https://ads.example@safe.example/", "https://safe.example/ads.example"]
+    passed = [None, "", "://", "//ads.example@safe.example/", "//safe.example/ads.example"]
     rows = [(key, url, at(DAY[1])) for key, url in enumerate(blocked + passed)]
     rows += [rows[0], (None, "ads.example", None)]
     captures = frame(spark, CAPTURES, rows).selectExpr("*", "'own' AS address", "'own' AS blocked")

@@ -96,7 +96,8 @@ def test_a_changed_payload_is_noticed(spark, tmp_path):
     warc.write_archive(frame(spark, PAGES, [(1, None, "honest")]), str(tmp_path))
     (path,) = tmp_path.glob("*.warc.gz")
     # Corrupted on purpose for the test.
-    path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"honest", b"forged")))
+    forged = gzip.decompress(path.read_bytes()).replace(b"honest", b"forged")
+    path.write_bytes(gzip.compress(forged))
     with pytest.raises(Exception, match="damaged record"):
         warc.read_archive(spark, str(tmp_path)).collect()
 

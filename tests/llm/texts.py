@@ -49,7 +49,9 @@ def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = ()) -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[tuple], clashing: Iterable[str] = ()
+) -> DataFrame:
     """Rows of id and text in several partitions, with extra columns that hold their own name."""
     docs = frame(spark, "doc_id long, text string", list(rows)).repartition(3)
     return docs.selectExpr("*", *(f"'{name}' AS `{name}`" for name in clashing))
