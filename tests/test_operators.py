@@ -108,7 +108,8 @@ def test_as_of(spark, forward):
 def test_repeat(spark):
     copies = {"one": 1, "full chunk": 1024, "just over": 1025, "many": 50_000}
     rows = frame(spark, "name string, copies bigint", list(copies.items()))
-    assert dict(rows_of(repeat(in_chunks(rows, "copies"), "copies").groupBy("name").count())) == copies
+    repeated = repeat(in_chunks(rows, "copies"), "copies")
+    assert dict(rows_of(repeated.groupBy("name").count())) == copies
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
