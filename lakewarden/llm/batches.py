@@ -9,6 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
 
 
 class Words(NamedTuple):
@@ -19,6 +23,29 @@ class Words(NamedTuple):
     lengths: np.ndarray
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, in a session whose Arrow batches are small, unless its user chose their size.
+
+    Spark's default suits narrow rows. With whole documents, both the JVM and the Python worker
+    would keep several copies of a large batch, all outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
+def gathered(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose `text` fills `max_bytes` as far as whole texts allow."""
+    rest = []
+    for batch in batches:
+        waiting = pa.concat_batches([*rest, batch])
+        *full, last = [waiting[part] for part in portions(waiting["text"], max_bytes)] or [waiting]
+        yield from full
+        rest = [last]
+    yield from filter(len, rest)
+
+
 def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Runs of whole texts of at most `max_bytes` together. A longer text is a run of its own."""
     ends = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64)
@@ -27,6 +54,8 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         limit = max_bytes + (ends[start - 1] if start else 0)
         stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
         yield slice(start, stop)
+        # Workers are reused, and Arrow's allocator would keep what the last run needed.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

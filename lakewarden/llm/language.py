@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.llm.batches import Words, portions, raw_bytes, run_sums, split_words
+from lakewarden.llm.batches import (
+    Words,
+    in_small_batches,
+    portions,
+    raw_bytes,
+    run_sums,
+    split_words,
+)
 from lakewarden.llm.expressions import CELLS, literal_table, lottery, sum_cells
 from lakewarden.sources.scratch import snapshot
 
@@ -35,7 +42,7 @@ _BUCKET_BITS = 18
 
 _BUCKETS = 2**_BUCKET_BITS
 _LONGEST_NGRAM = 5
-_PORTION_BYTES = 8 * 2**20
+_PORTION_BYTES = 2**20
 _BITS_AT_ONCE = 8
 
 # Outputs are damped as if this many n-grams without evidence were added, so short texts say less.
@@ -62,7 +69,10 @@ class LanguageModel:
         for first in range(0, self.code.shape[1], _BITS_AT_ONCE):
             bits = slice(first, first + _BITS_AT_ONCE)
             table = np.ascontiguousarray(self.weights[:, bits])
-            per_word = run_sums(sum(table.take(each, axis=0) for each in buckets), spans)
+            per_byte = table.take(buckets[0], axis=0)
+            for each in buckets[1:]:
+                per_byte += table.take(each, axis=0)
+            per_word = run_sums(per_byte, spans)
             sums[:, bits] = run_sums(per_word.take(words.ids, axis=0), words.lengths)
         return sums / (ngrams + _NEUTRAL_NGRAMS)[:, None]
 
@@ -160,12 +170,13 @@ def language_of(
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Every row, repeated or not, with the fields of `language_of` as new or replaced columns."""
     found = language_of(text, model)
-    return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "ambiguous")})
+    fields = {name: found[name] for name in ("lang_pred", "score", "ambiguous")}
+    return in_small_batches(docs).withColumns(fields)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The rows, with their columns as they are, whose text is clearly in one known language."""
-    return docs.where(~language_of(text, model)["ambiguous"])
+    return in_small_batches(docs).where(~language_of(text, model)["ambiguous"])
 
 
 def _ngrams(words: Words) -> tuple[list[np.ndarray], np.ndarray]:
@@ -210,7 +221,7 @@ def _totals(sample: DataFrame, count, shape: tuple[int, int]) -> np.ndarray:
                     cell, n = int(row) * shape[1] + filled, counts[filled].astype(np.int64)
                     yield pa.record_batch({"cell": cell, "n": n})
 
-    return sum_cells(sample.mapInArrow(cells, CELLS), shape)
+    return sum_cells(in_small_batches(sample).mapInArrow(cells, CELLS), shape)
 
 
 def _classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:

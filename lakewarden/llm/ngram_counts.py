@@ -8,7 +8,7 @@ into blocks of some megabytes, and the exchange runs on compressed arrays:
 3. each block lays the answers along its tokens.
 
 A block sends an n-gram once however often it has it, and shards own hashes rather than words, so
-frequent words and passages make no task larger. No count is pruned and none goes to the driver.
+frequent words and passages make no task larger. No count is pruned and none is collected.
 N-grams are told apart by 64-bit hashes.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lakewarden.llm.batches import pack, portions, run_starts, split_words, unpack
+from lakewarden.llm.batches import gathered, pack, run_starts, split_words, unpack
 from lakewarden.sources.scratch import snapshot
 
 # What a document is used for. All are scored, and the last two are counted.
@@ -122,26 +122,25 @@ def _pack_counts(counts: np.ndarray) -> bytes:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 24
-    for batch in batches:
-        for part in portions(batch["text"], block_bytes):
-            words = split_words(pc.ascii_lower(batch["text"][part]))
-            vocabulary = [*words.vocabulary.cast(pa.binary()).to_pylist(), _END]
-            tokens = np.insert(words.ids, words.lengths.cumsum(), len(vocabulary) - 1)
-            roles, lengths = batch["role"][part].to_numpy(), words.lengths + 1
-            number += 1
-            yield pa.record_batch(
-                {
-                    "doc_ids": pa.ListArray.from_arrays([0, len(roles)], batch["doc_id"][part]),
-                    "roles": [pack(roles)],
-                    "lengths": [pack(lengths)],
-                    "block": [number],
-                    "tokens": [pack(tokens)],
-                    "hashes": [np.fromiter(map(xxh64_intdigest, vocabulary), "<u8").tobytes()],
-                    "docs": [np.bincount(roles, minlength=3)],
-                    "n_tokens": [np.bincount(roles, lengths, 3).astype(np.int64)],
-                }
-            )
+    first_number = TaskContext.get().partitionId() << 24
+    for number, batch in enumerate(gathered(batches, block_bytes), start=first_number):
+        words = split_words(pc.ascii_lower(batch["text"]))
+        vocabulary = [*words.vocabulary.cast(pa.binary()).to_pylist(), _END]
+        tokens = np.insert(words.ids, words.lengths.cumsum(), len(vocabulary) - 1)
+        hashes = np.fromiter(map(xxh64_intdigest, vocabulary), "<u8")
+        roles, lengths = batch["role"].to_numpy(), words.lengths + 1
+        yield pa.record_batch(
+            {
+                "doc_ids": pa.ListArray.from_arrays([0, len(roles)], batch["doc_id"]),
+                "roles": [pack(roles)],
+                "lengths": [pack(lengths)],
+                "block": [number],
+                "tokens": [pack(tokens)],
+                "hashes": [hashes.tobytes()],
+                "docs": [np.bincount(roles, minlength=3)],
+                "n_tokens": [np.bincount(roles, lengths, 3).astype(np.int64)],
+            }
+        )
 
 
 def _ngrams(block: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

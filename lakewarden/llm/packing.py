@@ -1,7 +1,7 @@
 """Packs tokenized documents into sequences of a fixed length with little padding.
 
-A document is cut only where it is longer than the window. Only the histogram of piece lengths goes
-to the driver, where `packing_plan` decides which lengths share a sequence. Every piece then finds
+A document is cut only where it is longer than the window. Only the histogram of piece lengths is
+collected, from which `packing_plan` decides which lengths share a sequence. Every piece then finds
 its place from its rank among the pieces of its length.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewarden.llm.batches import binary_array, portions, run_starts
+from lakewarden.llm.batches import binary_array, in_small_batches, portions, run_starts
 from lakewarden.llm.expressions import literal_table
 from lakewarden.llm.packing_plan import Plan, plan_windows
 from lakewarden.llm.tokens import ID_BYTES, Encoder
@@ -63,7 +63,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: in
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, start long, length long, doc_tokens long, ids binary"
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(cut, schema)
+    texts = in_small_batches(docs).select("doc_id", F.col("text").cast("string"))
+    return texts.mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.llm.batches import in_small_batches
 from lakewarden.llm.feistel import Permutation
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -202,7 +203,7 @@ def pseudonymize(
     docs: DataFrame, key: bytes, kinds: Iterable[str] = KINDS, text: str = "text"
 ) -> DataFrame:
     """Every row, repeated or not, with its text rewritten and all other columns as they are."""
-    return docs.withColumn(text, pseudonymized(text, key, kinds)["text"])
+    return in_small_batches(docs).withColumn(text, pseudonymized(text, key, kinds)["text"])
 
 
 def _digits(value: str) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
+from lakewarden.llm.batches import in_small_batches
 from lakewarden.llm.gray_index import build_levels, from_gray_rank, link_page
 from lakewarden.operators.components import connected_components
 from lakewarden.operators.joins import lookup
@@ -120,7 +121,7 @@ def near_duplicate_groups(
     null id is never the smallest, other columns are ignored, and an empty table stays empty.
     """
     bits = fingerprint_of("text", shingle_words).alias("fingerprint")
-    prints = snapshot(docs.select("doc_id", bits))
+    prints = snapshot(in_small_batches(docs).select("doc_id", bits))
     components = connected_components(near_links(prints, max_distance, page_size))
     grouped = lookup(
         prints, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left"

@@ -119,7 +119,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every response and revisit, streamed from the files, one file to a task.
+    """Every response and revisit, streamed from the files, which are dealt out over tasks.
 
     `payload` is null for a revisit, whose `payload_bytes` and `payload_digest` are those of the
     full payload. A record with a wrong digest, or a file that lacks records, fails the job.
