@@ -121,6 +121,15 @@ def _pack_counts(counts: np.ndarray) -> bytes:
     return pack(np.r_[len(coded.dictionary), coded.dictionary, coded.indices])
 
 
+def _pack_hashes(hashes: np.ndarray) -> bytes:
+    """Where hashes rise, the gaps between them have fewer bits than they do."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_hashes(packed: bytes) -> np.ndarray:
+    return unpack(packed).view(np.uint64).cumsum()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     first_number = TaskContext.get().partitionId() << 24
     for number, batch in enumerate(gathered(batches, block_bytes), start=first_number):
@@ -128,6 +137,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         vocabulary = [*words.vocabulary.cast(pa.binary()).to_pylist(), _END]
         tokens = np.insert(words.ids, words.lengths.cumsum(), len(vocabulary) - 1)
         hashes = np.fromiter(map(xxh64_intdigest, vocabulary), "<u8")
+        # Frequent words get small numbers and the rest are in hash order; both compress better.
+        ranked = np.lexsort((hashes, -np.bincount(tokens)))
+        tokens, hashes = ranked.argsort().astype(np.int32)[tokens], hashes[ranked]
         roles, lengths = batch["role"].to_numpy(), words.lengths + 1
         yield pa.record_batch(
             {
@@ -136,7 +148,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                 "lengths": [pack(lengths)],
                 "block": [number],
                 "tokens": [pack(tokens)],
-                "hashes": [hashes.tobytes()],
+                "hashes": [_pack_hashes(hashes)],
                 "docs": [np.bincount(roles, minlength=3)],
                 "n_tokens": [np.bincount(roles, lengths, 3).astype(np.int64)],
             }
@@ -145,7 +157,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 def _ngrams(block: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n the block's distinct hashes in rising order, and every token's index into them."""
-    hashes, tokens = np.frombuffer(block["hashes"], "<u8"), unpack(block["tokens"]).astype(np.int32)
+    hashes, tokens = _unpack_hashes(block["hashes"]), unpack(block["tokens"]).astype(np.int32)
     distinct, index = np.unique(hashes, return_inverse=True)
     yield distinct, index[tokens]
     keys = hashes[tokens]
@@ -177,7 +189,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
                     "shard": asked.astype(np.int32),
                     "n": np.full(len(asked), n, np.int32),
                     "block": np.full(len(asked), block["block"]),
-                    "keys": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
+                    "keys": [_pack_hashes(keys[part]) for part in parts],
                     "counts": [pack(counts[part]) for part in parts],
                     "tuning": [pack(tuning[part]) for part in parts],
                 }
@@ -186,7 +198,7 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Totals for one shard and n. Tuning totals go only to blocks that will need them."""
-    keys = [unpack(gaps).view(np.uint64).cumsum() for gaps in asked["keys"].to_pylist()]
+    keys = [_unpack_hashes(each) for each in asked["keys"].to_pylist()]
     bounds = np.cumsum([len(each) for each in keys])[:-1]
     _, index = np.unique(np.concatenate(keys), return_inverse=True)
     counts, tuning = (
