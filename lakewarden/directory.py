@@ -52,7 +52,8 @@ def register_all(lake: Lake) -> list[str]:
 def stored_tables(lake: Lake) -> list[Table]:
     """Every Parquet table in the lake's folders, declared or not, with the columns that it shows.
 
-    That includes the logs, change sets and staged rows of jobs. Stopped rewrites are finished.
+    That includes the logs, change sets and staged rows of jobs. Stopped rewrites are finished
+    first, and the copies that they worked on are emptied.
     """
     visible, tables = files.VISIBLE, []
     homes = ("", f"_work/{visible}/")
@@ -60,7 +61,8 @@ def stored_tables(lake: Lake) -> list[Table]:
         for home in homes:
             for copy in _tables_in(lake, layer, f"{home}{COPIES}/{visible}"):
                 replace(copy, path=copy.path.replace(f"/{COPIES}/", "/")).finish_rewrite()
-        places = (visible, f"{COPIES}/{visible}", f"{visible}/{STAGING}/*/rows")
+                copy.overwrite(copy.no_rows())
+        places = (visible, f"{visible}/{STAGING}/*/rows")
         tables += [t for home in homes for at in places for t in _tables_in(lake, layer, home + at)]
     return tables
 

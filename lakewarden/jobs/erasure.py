@@ -103,6 +103,7 @@ def _finish_loads(loads: RawLoads, folder: str) -> None:
     if touched := files.read_text(loads.spark, listing, default="").splitlines():
         loads.replace_loads(staged.read(), touched)
         files.write_text(loads.spark, listing)
+    if touched or staged.is_incomplete():
         staged.overwrite(staged.no_rows())
 
 

@@ -205,8 +205,7 @@ class OrderLines(IncrementalJob):
     def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
         items = self.versions[ORDER_ITEMS].log.read()
         # A product that is merely resent must not touch every order that holds it.
-        renamed = self.versions[PRODUCT_CATEGORIES].changed_by(delivery)
-        with key_set(renamed, ["product_id"]) as products:
+        with self.versions[PRODUCT_CATEGORIES].changed_by(delivery) as products:
             changed = _order_ids([new[PURCHASES], new[ORDER_ITEMS], products.within(items)])
             with (
                 key_set(changed, ["order_id"]) as touched,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from lakewarden.model import RAW, Dataset, Entity
 from lakewarden.operators.cleaning import survivors
 from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.sources import files
-from lakewarden.sources.scratch import snapshot
 from lakewarden.sources.tables import Table
 
 DELIVERY = "delivery"
@@ -112,7 +112,8 @@ class Versions:
         """Forgets all deliveries and keeps the best of these rows instead."""
         self.log.restart(survivors(valid, self.entity))
 
-    def changed_by(self, delivery: str) -> DataFrame:
+    @contextmanager
+    def changed_by(self, delivery: str) -> Iterator[KeySet]:
         """The keys to which a delivery gave other values, without those that it merely resent."""
         columns = self.entity.columns
         with key_set(self.log.delivered(delivery), self.entity.key) as touched:
@@ -120,7 +121,8 @@ class Versions:
             before = survivors(logged.where(F.col(DELIVERY) != delivery), self.entity)
             after = survivors(logged, self.entity)
             changed = after.select(*columns).exceptAll(before.select(*columns))
-            return snapshot(changed.select(*self.entity.key))
+            with key_set(changed, self.entity.key) as keys:
+                yield keys
 
     def current(self, wanted: KeySet | None = None) -> DataFrame:
         """The surviving rows: all, or those of the `wanted` values of some key columns."""

@@ -53,9 +53,9 @@ def start_intake(lake: Lake, uploads: DataFrame, *, every: str | None = None) ->
             lake.loads(entity).deliver(read_conforming(batch, entity), f"{folder}/{delivery}")
 
         with cached(batch):
+            receipts.compact(delivery, lambda rows: rows)
             receipts.add(delivery, validate_uploads(batch, declared))
-            with_lines = receipts.delivered(delivery).where(F.col("data_lines") > 0)
-            names = {row.table_name for row in with_lines.select("table_name").distinct().collect()}
+            names = _tables_with_lines(receipts.delivered(delivery))
             for_each(lake.spark, [entity for entity in declared if entity.name in names], land)
 
     return start_batches(uploads, take, folder, every)
@@ -77,13 +77,16 @@ def refresh_curated_on_arrival(
 ) -> None:
     """Takes up what has arrived, and carries it through to the curated datasets and reports.
 
-    Only datasets over a table that changed are rebuilt. A table whose update fails holds back
-    just the datasets that read it, and the next call catches up on them.
+    A table for which no data line has ever come is left as it was built, and only datasets over a
+    table that changed are rebuilt. A table whose update fails holds back just the datasets that
+    read it, and the next call catches up on them.
     """
     finish_all(start_intake(lake, uploads))
+    fed = _tables_with_lines(lake.table(UPLOAD_RECEIPTS).read())
 
     def ingest(entity: Entity) -> None:
-        finish_all(start_ingest(lake, entity, run_date))
+        if entity.name in fed or lake.table(entity.processed).was_never_filled():
+            finish_all(start_ingest(lake, entity, run_date))
         lake.register_processed(entity)
 
     errors = attempt_each(lake.spark, ENTITIES, ingest)
@@ -135,3 +138,8 @@ def intake_summary(lake: Lake) -> DataFrame:
         "row_count AS processed_rows",
         "amount_total",
     )
+
+
+def _tables_with_lines(receipts: DataFrame) -> set[str]:
+    names = receipts.where(F.col("data_lines") > 0).select("table_name").distinct()
+    return {row.table_name for row in names.collect()}

@@ -63,7 +63,7 @@ def test_streaming_commands(lake, run, hostile_export, capsys):
     run("arrivals", hostile_export)
     assert "files_taken" in capsys.readouterr().out
     rows = {name: lake.spark.table(name).count() for name in directory.register_all(lake)}
-    assert len(rows) == 27 and all(rows.values())
+    assert len(rows) == 32 and all(rows.values())
 
 
 def test_sql_reaches_every_layer_and_publishes_reports(lake, run, hostile_export, capsys):
@@ -105,6 +105,21 @@ def test_a_role_reads_its_columns_and_runs_are_monitored(lake, run, empty_export
     assert_rows(states, [("SUCCEEDED", 11), ("FAILED", 1)])
 
 
+def test_corrections_and_role_queries(shop, run, hostile_export, capsys):
+    run("refresh")
+    run("quarantine")
+    run("replay")
+    run("declare", "order_items", "channel", hostile_export, "uploads")
+    assert "channel: string" in capsys.readouterr().out
+    run("withdraw", "2026-04-02", "--tables", "customers")
+    run("read", "engineer", "processed_customers", "--columns", "customer_id", "customer_state")
+    assert "|c1         |SP " in capsys.readouterr().out
+    run("sql", "SELECT sum(total_revenue) FROM curated_sales_metrics", "--role", "analyst")
+    assert "198.0" in capsys.readouterr().out
+    with pytest.raises(AccessDenied):
+        run("read", "analyst", "processed_payments")
+
+
 def test_a_query_can_be_stored(spark, hostile_export, tmp_path):
     main(["query", "storage_by_dataset", hostile_export, "--output", str(tmp_path / "result")])
     result = spark.read.parquet(str(tmp_path / "result"))

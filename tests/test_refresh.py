@@ -208,6 +208,9 @@ def test_uploads_reach_the_curated_layer_and_a_restart_catches_up(shop, tmp_path
         refresh_curated_on_arrival(shop, uploads, RUN_DATE)
 
     refresh_lake(shop, RUN_DATE)
+    built = data_files(shop.processed), data_files(shop.curated)
+    arrive(9, CUSTOMERS, "")
+    assert (data_files(shop.processed), data_files(shop.curated)) == built
     arrive(0, PRODUCTS, "p9,late,,,,,,,")
     with failing_write_tasks("sales_metrics"), pytest.raises(RefreshFailed):
         arrive(1, PAYMENTS, "o3,1,card,1,22.50")
