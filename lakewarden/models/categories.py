@@ -14,10 +14,8 @@ from lakewarden.operators.cleaning import survivors, valid_rows
 from lakewarden.operators.joins import lookup
 from lakewarden.sources.scratch import snapshot
 
-# Products meet the categories a block at a time. A category takes about 200 bytes there, and the
-# blocks are broadcast while there are few. Neither number changes a result.
+# Products meet the categories a block at a time, which bounds a row and changes no result.
 CATEGORIES_PER_BLOCK = 1_000
-MAX_BROADCAST_BLOCKS = 100
 
 # A category's variance starts from the usual one, as if from this many products. A misspelt
 # category with one product is therefore no sharper than a real one, and far less likely.
@@ -46,7 +44,6 @@ def suggest_categories(raw: DataFrame, new_since: date) -> DataFrame:
         F.collect_list(F.struct("label", "prior", *PRODUCT_MEASURES)).alias("categories")
     )
     wanted = examples.where("wanted").withColumn("block", F.explode(F.lit(list(range(count)))))
-    blocks = F.broadcast(blocks) if count <= MAX_BROADCAST_BLOCKS else blocks
     best = (
         lookup(wanted, blocks, ["block"], "left")
         .groupBy("product_id", CATEGORY)

@@ -48,10 +48,10 @@ def raw_lake(spark: SparkSession, data_dir: str, *entities: Entity) -> Lake:
     return lake
 
 
-def refreshed_lake(spark: SparkSession, data_dir: str) -> Lake:
+def refreshed_lake(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> Lake:
     """A scratch lake with all CSV loads and the eleven datasets that are built from them."""
     lake = raw_lake(spark, data_dir, *ENTITIES)
-    refresh_lake(lake, RUN_DATE)
+    refresh_lake(lake, run_date)
     return lake
 
 

@@ -154,9 +154,9 @@ def test_categories_from_little_or_no_evidence(spark, known, suggestion):
     assert_rows(suggest_categories(raw, date(2026, 1, 1)), [("new", "light", suggestion)])
 
 
-@pytest.mark.parametrize("broadcast_blocks", [categories.MAX_BROADCAST_BLOCKS, 0])
-def test_every_category_is_learned_however_many_and_rare(spark, monkeypatch, broadcast_blocks):
-    monkeypatch.setattr(categories, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+@pytest.mark.parametrize("block_size", [categories.CATEGORIES_PER_BLOCK, 50])
+def test_every_category_is_learned_however_many_and_rare(spark, monkeypatch, block_size):
+    monkeypatch.setattr(categories, "CATEGORIES_PER_BLOCK", block_size)
 
     def product(kind, copy, day):
         measures = (round(50 * 1.5**digit + copy) for digit in (kind % 35, kind // 35))
