@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lakewarden.llm.batches import gathered, pack, run_starts, split_words, unpack
+from lakewarden.llm.batches import gathered, in_small_batches, pack, run_starts, split_words, unpack
 from lakewarden.sources.scratch import snapshot
 
 # What a document is used for. All are scored, and the last two are counted.
@@ -73,8 +73,9 @@ def count_ngrams(
     """Counts up to `order` over rows of `doc_id`, `text` and `role`. Sizes affect the cost only."""
     key = docs.schema["doc_id"].dataType.simpleString()
     per_doc = f"doc_ids array<{key}>, roles binary, lengths binary"
+    texts = in_small_batches(docs)
     blocks = snapshot(
-        docs.mapInArrow(lambda batches: _blocks(batches, block_bytes), f"{per_doc}, {_BLOCK}")
+        texts.mapInArrow(lambda batches: _blocks(batches, block_bytes), f"{per_doc}, {_BLOCK}")
     )
     sums = blocks.agg(
         *(
@@ -134,6 +135,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     first_number = TaskContext.get().partitionId() << 24
     for number, batch in enumerate(gathered(batches, block_bytes), start=first_number):
         words = split_words(pc.ascii_lower(batch["text"]))
+        pa.default_memory_pool().release_unused()
         vocabulary = [*words.vocabulary.cast(pa.binary()).to_pylist(), _END]
         tokens = np.insert(words.ids, words.lengths.cumsum(), len(vocabulary) - 1)
         hashes = np.fromiter(map(xxh64_intdigest, vocabulary), "<u8")
@@ -153,6 +155,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                 "n_tokens": [np.bincount(roles, lengths, 3).astype(np.int64)],
             }
         )
+    pa.default_memory_pool().release_unused()
 
 
 def _ngrams(block: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
