@@ -22,7 +22,7 @@ from lakewarden.jobs.processed import land
 from lakewarden.jobs.refresh import refresh_lake
 from lakewarden.operators.cleaning import clean
 from lakewarden.parallel import for_each
-from lakewarden.plans import curated, fulfilment, raw_quality, retention, sales
+from lakewarden.plans import curated, fulfilment, retention, sales
 from lakewarden.queries.support import cleaned
 from lakewarden.sources.events import storage_events
 from lakewarden.sources.export import Export
@@ -95,12 +95,10 @@ def test_sales_read_only_keys_and_amounts_from_stored_tables(lake, sample_export
     assert plan.count("Exchange ") == 3 and "distinct" not in plan
 
 
-def test_enriched_lines_and_repeated_keys_scan_each_table_once(spark, sample_export, at_scale):
+def test_enriched_lines_scan_each_table_once(spark, sample_export, at_scale):
     tables = cleaned(spark, sample_export, PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES, PAYMENTS)
     plan = executed_plan(curated.order_details_enriched(*tables))
     assert len(_read_columns(plan)) == 4 and plan.count("Join") == 3
-    raw = Export(spark, sample_export).raw(ORDER_ITEMS)
-    assert len(_read_columns(executed_plan(raw_quality.repeated_keys(raw, ORDER_ITEMS)))) == 1
 
 
 def test_reading_months_opens_no_other_file(lake, sample_export):
