@@ -8,21 +8,24 @@ Names and street addresses have no format to validate and are not found.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 import unicodedata
 from collections.abc import Iterable
 from datetime import date
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.llm import dates
 from lakewarden.llm.batches import in_small_batches
 from lakewarden.llm.feistel import Permutation
 
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+_DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 # A number stands alone: it is no part of a word, a decimal fraction or a longer dotted number.
 _ALONE = r"(?<!\w)(?<![0-9]\.)(?:{})(?!\w|\.[0-9])"
@@ -43,23 +46,23 @@ _FORMATS = {
     "ssn": _ALONE.format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     "phone": _ALONE.format(
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9](?:[ -]?[0-9]){7,14}(?![-/][0-9])"
+        r"|\+[1-9](?:[ -]?[0-9]){7,14}"
+        rf"(?![-/][0-9]|:[0-9A-Fa-f]{{2}}:| {dates.MONTH_NAME} [0-9]{{4}})"
     ),
     "ipv4": _ALONE.format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
-    "date": _ALONE.format(
-        r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}"
+    "ipv6": _ALONE.format(
+        r"(?i:(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)"
     ),
+    "mac": _ALONE.format(r"(?i:(?<!\b[0-9a-f]{2}:)[0-9a-f]{2}(?::[0-9a-f]{2}){5}(?!:[0-9a-f]))"),
+    "date": _ALONE.format(dates.ANY_DATE) + rf"|(?<!\w){dates.ISO_DATE}(?=T[0-9]{{2}})",
 }
 KINDS = tuple(_FORMATS)
 
-# The fields of a date, by the sign between them.
-_DATE_ORDERS = {
-    "-": ("year", "month", "day"),
-    ".": ("day", "month", "year"),
-    "/": ("month", "day", "year"),
-}
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# A group of an IPv6 address without its leading zeros.
+_SIGNIFICANT = r"[^0:][^:]*"
+
 
 class Pseudonymizer:
     """Rewrites single texts. Each kind's method gives a pseudonym, or None for an invalid value."""
@@ -129,17 +132,47 @@ class Pseudonymizer:
             return None
         return ".".join(map(str, self._permute.choices(octets, ranges, "ipv4")))
 
-    def _date(self, value: str) -> str | None:
-        """A day from 1900 to 2099 becomes another, the same one in every notation."""
-        order = _DATE_ORDERS[value.lstrip(string.digits)[0]]
+    def _ipv6(self, value: str) -> str | None:
+        """A global or local address keeps its first group, and all groups their leading zeros.
+
+        Only the remaining digits are permuted, so long and compressed spellings stay linked.
+        """
         try:
-            day = date(**dict(zip(order, map(int, re.split(r"\D", value))))).toordinal()
+            ipaddress.IPv6Address(value)
         except ValueError:
             return None
-        if not _FIRST_DAY <= day <= _LAST_DAY:
+        first, rest = value[:4], value[4:]
+        groups = re.findall(_SIGNIFICANT, rest)
+        if not groups or not _digits(value):
             return None
-        (day,) = self._permute.choices([day], [range(_FIRST_DAY, _LAST_DAY + 1)], "date")
-        return _refill(value, "".join(f"{getattr(date.fromordinal(day), f):02}" for f in order))
+        options = [
+            _hex_peers(sign).lstrip("" if at else "0")
+            for group in groups
+            for at, sign in enumerate(group)
+        ]
+        fresh = iter(self._permute.choices("".join(groups), options, "ipv6"))
+        return first + re.sub(_SIGNIFICANT, lambda old: "".join(islice(fresh, len(old[0]))), rest)
+
+    def _mac(self, value: str) -> str | None:
+        return self._hexadecimal(value, "mac") if _digits(value) else None
+
+    def _date(self, value: str) -> str | None:
+        """A day from 1900 to 2099 becomes the next one on the cycle that its notation can hold.
+
+        Notations that hold every day, such as 1984-07-04 and 04.07.1984, thus stay linked with
+        each other. One like 4 July 1984 gets another day below 10 in June or July.
+        """
+        day, notation = dates.read(value), dates.notation(value)
+        if day is None or day.toordinal() not in _DAYS:
+            return None
+
+        def written(image: list[int]) -> str:
+            return dates.write(date.fromordinal(image[0]), like=value)
+
+        def fits(image: list[int]) -> bool:
+            return dates.notation(written(image)) == notation
+
+        return written(self._permute.choices([day.toordinal()], [_DAYS], "date", fits))
 
     def _email(self, value: str) -> str:
         """The top-level domain stays, and addresses that share a domain still do."""
@@ -153,12 +186,13 @@ class Pseudonymizer:
         if not _digits(value):
             return None
         if _is_hex(value):
-            sets = (string.digits, "abcdef", "ABCDEF")
-            options = [next(among for among in sets if sign in among) for sign in value]
-            return "".join(self._permute.choices(value, options, "hex"))
+            return self._hexadecimal(value, "hex")
         options = [self._alphabet(sign) for sign in value]
         return "".join(self._permute.choices(value, options, "secret", lambda s: not _is_hex(s)))
 
+    def _hexadecimal(self, value: str, tweak: str) -> str:
+        return "".join(self._permute.choices(value, [_hex_peers(s) for s in value], tweak))
+
     def _characters(self, value: str, tweak: str) -> str:
         return "".join(self._permute.choices(value, [self._alphabet(s) for s in value], tweak))
 
@@ -177,9 +211,10 @@ def pseudonymized(
 ) -> Column:
     """A struct of the rewritten `text` and the `spans` of its pseudonyms.
 
-    The kinds are payment cards, IBANs, US social security numbers, phone numbers, IPv4 addresses,
-    dates, email addresses and secrets. A value that fails its validation is left as it is. A null
-    text stays null and has no spans. `restore` turns pseudonyms back under the same key.
+    The kinds are payment cards, IBANs, US social security numbers, phone numbers, IPv4, IPv6 and
+    MAC addresses, dates in digits or with English month names, email addresses and secrets. A
+    value that fails its validation is left as it is. A null text stays null and has no spans.
+    `restore` turns pseudonyms back under the same key.
     """
     rewriter = Pseudonymizer(key, kinds, restore)
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -220,6 +255,11 @@ def _is_hex(signs: Iterable[str]) -> bool:
     return all(sign in string.hexdigits for sign in signs)
 
 
+def _hex_peers(sign: str) -> str:
+    """The hexadecimal digits of the same class; any other sign is its own only peer."""
+    return next((among for among in (string.digits, "abcdef", "ABCDEF") if sign in among), sign)
+
+
 def _luhn_digit(body: str) -> str:
     weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(body)))
     return str(-sum(sum(divmod(product, 10)) for product in weighted) % 10)

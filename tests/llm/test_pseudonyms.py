@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from ipaddress import ip_address
 
 import pytest
 
@@ -34,6 +35,18 @@ VALUES = [
     ("date", "2000-02-29"),
     ("date", "31.12.2099"),
     ("date", "01/01/1900"),
+    ("date", "25/12/1990"),
+    ("date", "1990/12/25"),
+    ("date", "7/4/1984"),
+    ("date", "13/4/1984"),
+    ("date", "4.11.1984"),
+    ("date", "4 July 1984"),
+    ("date", "May 17, 1984"),
+    ("date", "September 30, 1984"),
+    ("ipv6", "2001:db8::8a2e:370:7334"),
+    ("ipv6", "2001:0DB8:0000:0000:0000:00A0:0000:0001"),
+    ("ipv6", "fe80::1ff:fe23"),
+    ("mac", "00:00:5e:00:53:af"),
     ("email", "Zoë.o_b+7@mail3.example.com"),
     ("secret", "0123456789abcdef0123456789abcdef"),
     ("secret", "Made-up_token_0123456789"),
@@ -46,6 +59,9 @@ HARMLESS = [
     "666-45-6789",
     "192.0.2.256 and 192.0.02.1 and 1.2.3.4.5",
     "2001-02-29 and 1899-12-31",
+    "13/13/1990 and 31 April 1990 and Feb 30, 1990 and May 1990",
+    "at 12:30:45 or 2024:01:05, in x[1::2], 2001:db8::1::2 or face::off",
+    "00:11:22:33:44:55:66:77",
     "version 4.0. costs 12,50 @ home",
     "key: internationalizations",
 ]
@@ -96,6 +112,26 @@ def test_one_value_in_different_notations_stays_linked():
     assert hidden("04.07.1984 07/04/1984") == f"{day:%d.%m.%Y %m/%d/%Y}"
 
 
+def test_spellings_of_one_network_address_stay_linked():
+    spellings = ["2001:db8::a0:1", "2001:0DB8:0000:0000:0000:0000:00A0:0001"]
+    (hidden,) = {ip_address(FORWARD.rewrite(each)[0]) for each in spellings}
+    assert hidden != ip_address(spellings[0])
+
+
+def test_the_date_of_a_timestamp_is_replaced_and_its_time_stays():
+    assert FORWARD.rewrite("1984-07-04T10:20:30Z")[0] == (
+        FORWARD.rewrite("1984-07-04")[0] + "T10:20:30Z"
+    )
+
+
+@pytest.mark.parametrize("form", ["{0:%d/%m/%Y}", "{0.month}/{0.day}/{0.year}", "{0:%d %B %Y}"])
+def test_no_two_days_of_a_year_share_a_pseudonym(form):
+    written = [form.format(datetime(2000, 1, 1) + timedelta(days)) for days in range(366)]
+    hidden = [FORWARD.rewrite(each)[0] for each in written]
+    assert len(set(hidden)) == 366 and all(map(str.__ne__, hidden, written))
+    assert [BACK.rewrite(each)[0] for each in hidden] == written
+
+
 def test_values_side_by_side_are_all_found():
     values = [value for kind, value in VALUES if kind != "secret"]
     for first in values:
