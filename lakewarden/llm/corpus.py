@@ -1,4 +1,4 @@
-"""A folder of Parquet tables that make up a corpus, each a file or folder `NAME.parquet`."""
+"""Reads a corpus, a folder of tables `NAME.parquet`, and publishes what is made from it."""
 
 from __future__ import annotations
 
@@ -46,3 +46,17 @@ class Corpus:
         if few_files and files.size(self.spark, self._path(name)) <= _SPREAD_BYTES:
             return rows.repartition(cores, key)
         return rows
+
+
+def publish_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Writes the rows as Parquet and gives them their name, which must be free, once all are there.
+
+    A write that fails leaves nothing behind.
+    """
+    spark = rows.sparkSession
+    staged = files.OwnFolder(spark, f"{folder}/_pending")
+    try:
+        rows.write.parquet(f"{staged.path}/{name}")
+        files.publish_file(spark, f"{staged.path}/{name}", f"{folder}/{name}")
+    finally:
+        staged.remove()

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakewarden.llm.corpus import publish_table
 from lakewarden.llm.expressions import lottery, text_or_empty
 from lakewarden.llm.warc_records import info_record, page_record, parse_pages, sha256
 from lakewarden.operators.joins import lookup
@@ -106,10 +107,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT
             written = _write_shard(uri, shard, _page_records(members, layout.date), layout)
             yield pa.RecordBatch.from_pylist(list(written), schema)
 
-    staged = files.OwnFolder(spark, f"{folder}/_pending")
-    ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{staged.path}/manifest")
-    files.publish_file(spark, f"{staged.path}/manifest", f"{folder}/manifest")
-    staged.remove()
+    publish_table(ordered.mapInArrow(write, _MANIFEST), folder, "manifest")
     return read_manifest(spark, folder)
 
 
