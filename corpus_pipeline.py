@@ -4,17 +4,25 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpu
 the last return the rows that they keep, with the columns they were given. Every stage's result is
 written as Parquet to the shared checkpoint folder and read back, so a lost executor costs no more
 than the stage that is running. An empty table passes through all of them.
+
+As a job, it keeps every stage's result and the padded sequences, and resumes where it was stopped:
+
+    spark-submit --conf spark.lakewarden.pseudonym.secret=KEY corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import decontamination, language, packing, pseudonyms, simhash
-from lakewarden.llm.corpus import Corpus
-from lakewarden.llm.queries import TOKENIZER, fit_language_model, pseudonym_key
+from lakewarden.llm.corpus import Corpus, publish_table
+from lakewarden.llm.queries import PSEUDONYM_SETTING, TOKENIZER, fit_language_model, pseudonym_key
 from lakewarden.llm.tokens import read_tokenizer
+from lakewarden.sources import files
 from lakewarden.sources.scratch import snapshot
 
 
@@ -68,3 +76,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = snapshot(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, int]:
+    """Stores each stage's result in `folder`, and last the padded `sequences`. Returns row counts.
+
+    A table gets its name only when it is complete, and one that is there is not made again. So a
+    run that was stopped goes on with the stage that it was in. A folder that was begun from a
+    corpus at another path is refused.
+    """
+    source, note = files.qualified(spark, sf_dir), f"{folder}/_corpus"
+    if (begun := files.read_text(spark, note, default="")) not in ("", source):
+        raise ValueError(f"{folder} holds the results of {begun}")
+    files.write_text(spark, note, source)
+
+    docs = Corpus(spark, sf_dir).documents()
+    counts = {"documents": docs.count()}
+    for name, stage in [*STAGES, ("sequences", _join_pieces)]:
+        if not files.exists(spark, f"{folder}/{name}"):
+            publish_table(stage(spark, docs, sf_dir), folder, name)
+        docs = spark.read.parquet(f"{folder}/{name}")
+        counts[name] = docs.count()
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Runs the pipeline as a job, which it does only under a pseudonym key of the user's own."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the results; give it again to resume")
+    args = parser.parse_args(arguments)
+    builder = SparkSession.builder.appName("lakewarden corpus pipeline")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    if not spark.conf.get(PSEUDONYM_SETTING, None):
+        parser.error(f"set {PSEUDONYM_SETTING} to a key of your own")
+    for name, rows in run_into(spark, args.corpus, args.output).items():
+        print(f"{name:<16}{rows:>16,} rows")
+
+
+def _join_pieces(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.padded_sequences(pieces)
+
+
+if __name__ == "__main__":
+    main()
