@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakewarden.llm import queries
 from lakewarden.llm.tokens import read_tokenizer
 from lakewarden.sources.scratch import snapshot
-from tests.helpers import frame
+from tests.helpers import Stopped, frame
 from tests.llm.texts import prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -53,5 +54,40 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     assert "@" in decoded[106] and "ann@example.com" not in decoded[106]
 
 
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    rng, output = random.Random(2), str(tmp_path / "out")
+    rows = [(key, prose(rng, 60, "aa"), "aa", None, None, None) for key in range(12)]
+    corpus = store(spark, tmp_path, [*rows, (20, *rows[0][1:]), (21, *[None] * 5)], [])
+
+    def stop(*_):
+        raise Stopped
+
+    def fail_in_a_task(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id <> 7) IS NULL")
+
+    stages = dict(corpus_pipeline.STAGES)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", (stages | {"pii": fail_in_a_task}).items())
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run_into(spark, corpus, output)
+    assert not (tmp_path / "out" / "pii").exists()
+
+    finished = dict.fromkeys(["language_id", "near_dedup", "decontamination"], stop)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", (stages | finished).items())
+    counts = corpus_pipeline.run_into(spark, corpus, output)
+    assert list(counts.values())[:-1] == [14, 13, 12, 12, 12, 12]
+    sequences = spark.read.parquet(f"{output}/sequences").collect()
+    assert {len(row.ids) for row in sequences} == {4096}
+    assert sum(len(row.piece_lengths) for row in sequences) == 12
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.run_into(spark, f"{corpus}/another", output)
+
+
+def test_the_job_refuses_the_example_key(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    assert queries.PSEUDONYM_SETTING in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, [], [])).isEmpty()
