@@ -4,46 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakewarden.operators.joins import lookup
 
-# Neighbouring bins differ by about a quarter of a thousandth, whatever the magnitude.
-_BINS_PER_LOG_UNIT = 4096
+# Neighbouring bins differ by about a part in 4,000 at first and in 4 billion next, whatever the
+# magnitude. So each step ranks a few million rows of a group at most.
+_BINS_PER_LOG_UNIT = (2**12, 2**32)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per group with a non-null value: the middle value, or the mean of the two middle ones.
 
-    Spark's own median gathers all values of a group in one task. Here a histogram of narrow bins
-    finds the one or two bins that hold the middle, and only their distinct values are ranked.
+    Spark's own median gathers all values of a group in one task. Here a histogram finds the one or
+    two bins that hold the middle, a finer one does so within those, and only the distinct values
+    that are then left are ranked.
     """
-    number = F.col(value)
-    bin_of_value = F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BINS_PER_LOG_UNIT)
-    counts = (
-        rows.where(number.isNotNull())
-        .groupBy(*keys, value)
-        .count()
-        .withColumn("_bin", bin_of_value)
-    )
-
-    # A run of ranks ending at `_end` holds a middle value if it reaches from at most half the
-    # group to at least half of it.
-    holds_middle = F.expr("2 * (_end - count) <= _size AND 2 * _end >= _size")
-    group = Window.partitionBy(*keys)
-    middle_bins = (
-        counts.groupBy(*keys, "_bin")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("_size", F.sum("count").over(group))
-        .withColumn("_end", F.sum("count").over(group.orderBy("_bin")))
-        .where(holds_middle)
-        .select(*keys, "_bin", "_size", F.expr("_end - count AS _before"))
-    )
-    middle_values = (
-        lookup(counts, middle_bins, [*keys, "_bin"])
-        .withColumn("_start", F.min("_before").over(group))
-        .withColumn("_end", F.col("_start") + F.sum("count").over(group.orderBy(value)))
-        .where(holds_middle)
-    )
-    return middle_values.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    number, group = F.col(value), Window.partitionBy(*keys)
+    counts = rows.where(number.isNotNull()).groupBy(*keys, value).count()
+    candidates = counts.selectExpr("*", "CAST(NULL AS BIGINT) AS _size", "0 AS _before")
+    for scale in _BINS_PER_LOG_UNIT:
+        bin_of_value = (F.signum(number) * F.floor(F.log1p(F.abs(number)) * scale)).alias("_bin")
+        bins = (
+            candidates.groupBy(*keys, bin_of_value)
+            .agg(F.sum("count").alias("count"), *(F.min(c).alias(c) for c in ("_size", "_before")))
+            .withColumn("_size", F.coalesce("_size", F.sum("count").over(group)))
+        )
+        middle = _middle_runs(bins, group, "_bin").drop("count")
+        candidates = lookup(counts.select("*", bin_of_value), middle, [*keys, "_bin"])
+    middle = _middle_runs(candidates, group, value)
+    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+
+
+def _middle_runs(runs: DataFrame, group: WindowSpec, order: str) -> DataFrame:
+    """Of adjacent runs of `count` ranks, those that hold a middle value of the group's `_size`.
+
+    `_before` is the number of ranks before a run. Going in, it need be right for the first only.
+    """
+    end = F.min("_before").over(group) + F.sum("count").over(group.orderBy(order))
+    ranked = runs.withColumn("_before", end - F.col("count"))
+    return ranked.where("2 * _before <= _size AND 2 * (_before + count) >= _size")

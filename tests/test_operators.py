@@ -43,6 +43,8 @@ def test_exact_median(spark):
     ]
     rows = [(f"g{n}", draws[n % 4]()) for n in range(120) for _ in range(rng.randint(1, 12))]
     rows += [(None, rng.expovariate(1)) for _ in range(5000)] + [("no values", None)]
+    rows += [("one narrow bin", 3 + rng.random() / 1e5) for _ in range(4000)]
+    rows += [("one fine bin", 3 + rng.random() / 1e12) for _ in range(101)]
     values = _grouped(row for row in rows if row[1] is not None)
     medians = exact_median(frame(spark, "key string, v double", rows), ["key"], "v", "median")
     assert dict(rows_of(medians)) == {
