@@ -18,8 +18,9 @@ from lakewarden.llm.expressions import text_or_empty
 from lakewarden.operators.joins import lookup
 from lakewarden.sources.scratch import snapshot
 
-# Up to this many benchmark seeds, 8 bytes each, are broadcast to sift the documents' seeds.
-MAX_BROADCAST_SEEDS = 16_000_000
+# The sieve for the documents' seeds is broadcast, and has at most this many rows of 64 bits. Up to
+# 25 million benchmark seeds, it lets about one in fifty of the other seeds through, or fewer.
+SIEVE_BLOCKS = 2**22
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
@@ -70,7 +71,7 @@ def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     seeds: Seeds = DEFAULT_SEEDS,
-    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
+    sieve_blocks: int = SIEVE_BLOCKS,
 ) -> DataFrame:
     """Where documents (`doc_id`, `text`) overlap benchmark items (`item_id`, `text`).
 
@@ -81,40 +82,11 @@ def find_overlaps(
     An item too short for a window must occur whole and unchanged. One with fewer words than the
     shortest mask spans is too common to be evidence and never matches; nor do null and empty
     texts. Repeated rows change nothing, other columns are ignored, and if either table is empty
-    so is the result. `max_broadcast_seeds` affects the cost only.
+    so is the result. `sieve_blocks` affects the cost only.
     """
-    items = _seeded(benchmark, "item_id", seeds, padding=1).where("fits")
-    needed = F.least(F.col("n_words"), F.lit(seeds.window - seeds.substitutions))
-    known = snapshot(
-        items.select(
-            "seed",
-            "item_id",
-            F.col("place").alias("item_place"),
-            _context(seeds).alias("item_context"),
-            needed.alias("needed"),
-        )
-    )
-
-    probes = _seeded(docs, "doc_id", seeds, padding=0)
-    if known.count() <= max_broadcast_seeds:
-        probes = probes.join(F.broadcast(known.select("seed")), "seed", "left_semi")
-    probes = probes.select("seed", "doc_id", "place", _context(seeds).alias("context"))
-    hits = probes.join(known, "seed")
-
-    agreed = sum(
-        F.when(F.col("context")[at] == F.col("item_context")[at], F.lit(1 << at)).otherwise(0)
-        for at in range(seeds.lead + seeds.window)
-    )
-    verified = hits.withColumn("agreed", agreed.cast("long")).withColumn("bits", _verified(seeds))
-    bits, origin = F.col("bits"), F.when(F.col("bits") > 0, F.col("place") - seeds.lead)
-    return (
-        verified.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(
-            F.min(origin + F.bit_count(bits.bitwiseAND(-bits) - 1)).alias("start"),
-            F.max(origin + F.length(F.bin(bits))).alias("end"),
-        )
-        .where(F.col("start").isNotNull())
-        .select("doc_id", "item_id", "start", "end", F.expr("start - shift AS item_start"))
+    found = _alignments(docs, benchmark, seeds, sieve_blocks)
+    return lookup(found, _items(benchmark), ["wording"]).select(
+        "doc_id", "item_id", "start", "end", F.expr("start - shift AS item_start")
     )
 
 
@@ -123,10 +95,19 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `contaminated`, the `n_items` it overlaps, and the most words
     that one overlap spans, `overlap_words`. Both counts are 0 for a clean document.
+
+    Items with the same words are searched as one and then counted, never paired with documents.
+    An id that stands for several wordings is an item for each, and null is an id like any other.
     """
-    found = find_overlaps(docs, benchmark, seeds).groupBy("doc_id").agg(
-        F.count_distinct("item_id").alias("n_items"),
-        F.max(F.col("end") - F.col("start")).cast("long").alias("overlap_words"),
+    spans = (
+        _alignments(docs, benchmark, seeds, SIEVE_BLOCKS)
+        .groupBy("doc_id", "wording")
+        .agg(F.max(F.col("end") - F.col("start")).cast("long").alias("words"))
+    )
+    found = (
+        lookup(spans, _items(benchmark).groupBy("wording").count(), ["wording"])
+        .groupBy("doc_id")
+        .agg(F.sum("count").alias("n_items"), F.max("words").alias("overlap_words"))
     )
     return lookup(docs.select("doc_id"), found, ["doc_id"], "left").select(
         "doc_id",
@@ -138,20 +119,106 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: Seeds = DEFAULT_SEEDS
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_id` has no overlap."""
-    leaks = snapshot(find_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
+    """The rows of `docs`, with all their columns, whose `doc_id` has no overlap.
+
+    One overlap settles a document, so each hit is first compared with just one item. Only the
+    documents that are still open then meet the others, and a passage that thousands of items
+    share costs the documents that quote it no more than any other.
+    """
+    known = _item_seeds(benchmark, seeds)
+    contexts = known.select("seed", "item_context", "needed")
+    firsts = contexts.groupBy("seed").agg(F.min(F.struct("needed", "item_context")).alias("first"))
+    probes = snapshot(_probes(docs, known, seeds, SIEVE_BLOCKS))
+
+    def leaking(hits: DataFrame) -> DataFrame:
+        verdicts = _compared(hits, seeds).groupBy("doc_id").agg(F.max("bits").alias("bits"))
+        return snapshot(verdicts.where("bits > 0").select("doc_id"))
+
+    settled = leaking(lookup(probes, firsts.select("seed", "first.*"), ["seed"]))
+    undecided = lookup(probes, settled, ["doc_id"], "left_anti")
+    leaks = settled.union(leaking(lookup(undecided, contexts.distinct(), ["seed"])))
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit(_WORD), 0)
+
+
+def _wording() -> Column:
+    """A hash that texts with the same words share."""
+    return F.xxhash64(_words()).alias("wording")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(_wording(), "item_id").distinct()
+
+
+def _item_seeds(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
+    """The seeds of each wording, with the words around them and how many of those must agree."""
+    texts = benchmark.groupBy(_wording()).agg(F.min("text").alias("text"))
+    needed = F.least(F.col("n_words"), F.lit(seeds.window - seeds.substitutions))
+    return snapshot(
+        _seeded(texts, "wording", seeds, padding=1)
+        .where("fits")
+        .select(
+            "seed",
+            "wording",
+            F.col("place").alias("item_place"),
+            _context(seeds).alias("item_context"),
+            needed.alias("needed"),
+        )
+    )
+
+
+def _probes(docs: DataFrame, known: DataFrame, seeds: Seeds, blocks: int) -> DataFrame:
+    """The documents' seeds that may be known, with the words around them.
+
+    The sieve is a blocked Bloom filter held as a table: a seed sets three bits of one block. It
+    passes every known seed and keeps its size for any benchmark, so no text is shuffled whole.
+    """
+    if blocks < 1:
+        raise ValueError("the sieve needs at least one block")
+    block = F.pmod("seed", F.lit(blocks))
+    marks = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {at}) & 63))" for at in (40, 46, 52)))
+    sieve = known.groupBy(block.alias("block")).agg(F.bit_or(marks).alias("marked"))
+    passes = (block == F.col("block")) & (F.col("marked").bitwiseAND(marks) == marks)
+    return (
+        _seeded(docs, "doc_id", seeds, padding=0)
+        .join(F.broadcast(sieve), passes, "left_semi")
+        .select("seed", "doc_id", "place", _context(seeds).alias("context"))
+    )
+
+
+def _compared(hits: DataFrame, seeds: Seeds) -> DataFrame:
+    """The hits with `bits`, one for each word of the context that agrees within an overlap."""
+    agreed = sum(
+        F.when(F.col("context")[at] == F.col("item_context")[at], F.lit(1 << at)).otherwise(0)
+        for at in range(seeds.lead + seeds.window)
+    )
+    return hits.withColumn("agreed", agreed.cast("long")).withColumn("bits", _verified(seeds))
+
+
+def _alignments(docs: DataFrame, benchmark: DataFrame, seeds: Seeds, blocks: int) -> DataFrame:
+    """Per document, wording and `shift` between the two, the `start` and `end` of the overlap."""
+    known = _item_seeds(benchmark, seeds)
+    hits = _compared(_probes(docs, known, seeds, blocks).join(known, "seed"), seeds)
+    bits, origin = F.col("bits"), F.when(F.col("bits") > 0, F.col("place") - seeds.lead)
+    return (
+        hits.groupBy("doc_id", "wording", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(
+            F.min(origin + F.bit_count(bits.bitwiseAND(-bits) - 1)).alias("start"),
+            F.max(origin + F.length(F.bin(bits))).alias("end"),
+        )
+        .where(F.col("start").isNotNull())
+    )
+
+
 def _seeded(texts: DataFrame, key: str, seeds: Seeds, padding: int) -> DataFrame:
     """A row per place and mask with its `seed`, beside the text's hashed and padded `words`.
 
     The two sides pad with different values, so that padding never agrees.
     """
-    hashes = F.transform(
-        F.regexp_extract_all(F.lower(text_or_empty("text")), F.lit(_WORD), 0),
-        lambda word: F.xxhash64(word),
-    )
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
     before, after = (
         F.array_repeat(F.lit(padding).cast("long"), count) for count in (seeds.lead, seeds.window)
     )

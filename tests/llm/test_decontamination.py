@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakewarden.llm import decontamination
 from lakewarden.llm.decontamination import Seeds
@@ -30,8 +31,8 @@ def slid(docs, items):
                     yield doc_id, item_id, min(found), max(found) + 1, min(found) - shift
 
 
-@pytest.mark.parametrize("broadcast", [decontamination.MAX_BROADCAST_SEEDS, 0])
-def test_overlaps_equal_sliding_every_item(spark, broadcast):
+@pytest.mark.parametrize("blocks", [decontamination.SIEVE_BLOCKS, 16, 1])
+def test_overlaps_equal_sliding_every_item(spark, blocks):
     rng = random.Random(1)
     passages = [prose(rng, words) for words in (6, 7, 10, 12, 13, 40)]
     items = list(enumerate([None, "", "ka " * 20, *passages]))
@@ -46,7 +47,7 @@ def test_overlaps_equal_sliding_every_item(spark, broadcast):
     found = decontamination.find_overlaps(
         documents(spark, docs + docs[-3:], ["words", "seed", "place", "item_id"]),
         frame(spark, ITEMS, items * 2),
-        max_broadcast_seeds=broadcast,
+        sieve_blocks=blocks,
     )
     wanted = list(slid(docs, items))
     assert 50 < len(wanted) < 150
@@ -69,6 +70,34 @@ def test_a_passage_at_the_end_of_a_long_text_is_flagged_and_dropped(spark):
     assert decontamination.flag_contaminated(docs.limit(0), benchmark).isEmpty()
 
 
+def test_items_that_share_an_opening_are_each_found(spark):
+    rng = random.Random(3)
+    opening = prose(rng, 9, "cc")
+    items = [(key, f"{opening} {prose(rng, 5, 'cc')}") for key in range(30)]
+    items += [(30, items[0][1].upper()), (None, items[0][1])]
+    texts = [text for _, text in items[:30]] + [f"{opening} {prose(rng, 9)}" for _ in range(10)]
+    docs = list(enumerate(texts))
+    rows, benchmark = documents(spark, docs), frame(spark, ITEMS, items)
+    wanted = list(slid(docs, items))
+    assert_rows(decontamination.find_overlaps(rows, benchmark), wanted)
+
+    overlapped = {key: {item for doc, item, *_ in wanted if doc == key} for key, _ in docs}
+    flags = decontamination.flag_contaminated(rows, benchmark).select("doc_id", "n_items")
+    assert_rows(flags, [(key, len(found)) for key, found in overlapped.items()])
+    kept = decontamination.drop_contaminated(rows, benchmark).select("doc_id")
+    assert_rows(kept, [(key,) for key in range(30, 40)])
+
+
+def test_thousands_of_copies_on_both_sides_are_counted_without_pairs(spark):
+    passage = F.lit(prose(random.Random(4), 60, "cc"))
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), passage.alias("text"))
+    copies = docs.withColumnRenamed("doc_id", "item_id")
+    flags = decontamination.flag_contaminated(docs, copies)
+    assert_rows(flags.groupBy("n_items", "overlap_words").count(), [(5_000, 60, 5_000)])
+    variants = copies.withColumn("text", F.concat_ws(" ", "item_id", "text", "item_id"))
+    assert decontamination.drop_contaminated(docs, variants).isEmpty()
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask avoids"):
         Seeds(masks=("111111",))
