@@ -18,9 +18,8 @@ from lakewarden.llm.expressions import text_or_empty
 from lakewarden.operators.joins import lookup
 from lakewarden.sources.scratch import snapshot
 
-# The sieve for the documents' seeds is broadcast, and has at most this many rows of 64 bits. Up to
-# 25 million benchmark seeds, it lets about one in fifty of the other seeds through, or fewer.
-SIEVE_BLOCKS = 2**22
+# Up to this many benchmark seeds, 8 bytes each, are broadcast to sift the documents' seeds.
+MAX_BROADCAST_SEEDS = 16_000_000
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
@@ -71,7 +70,7 @@ def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     seeds: Seeds = DEFAULT_SEEDS,
-    sieve_blocks: int = SIEVE_BLOCKS,
+    max_broadcast_seeds: int = MAX_BROADCAST_SEEDS,
 ) -> DataFrame:
     """Where documents (`doc_id`, `text`) overlap benchmark items (`item_id`, `text`).
 
@@ -82,9 +81,9 @@ def find_overlaps(
     An item too short for a window must occur whole and unchanged. One with fewer words than the
     shortest mask spans is too common to be evidence and never matches; nor do null and empty
     texts. Repeated rows change nothing, other columns are ignored, and if either table is empty
-    so is the result. `sieve_blocks` affects the cost only.
+    so is the result. `max_broadcast_seeds` affects the cost only.
     """
-    found = _alignments(docs, benchmark, seeds, sieve_blocks)
+    found = _alignments(docs, benchmark, seeds, max_broadcast_seeds)
     return lookup(found, _items(benchmark), ["wording"]).select(
         "doc_id", "item_id", "start", "end", F.expr("start - shift AS item_start")
     )
@@ -100,7 +99,7 @@ def flag_contaminated(
     An id that stands for several wordings is an item for each, and null is an id like any other.
     """
     spans = (
-        _alignments(docs, benchmark, seeds, SIEVE_BLOCKS)
+        _alignments(docs, benchmark, seeds, MAX_BROADCAST_SEEDS)
         .groupBy("doc_id", "wording")
         .agg(F.max(F.col("end") - F.col("start")).cast("long").alias("words"))
     )
@@ -128,7 +127,7 @@ def drop_contaminated(
     known = _item_seeds(benchmark, seeds)
     contexts = known.select("seed", "item_context", "needed")
     firsts = contexts.groupBy("seed").agg(F.min(F.struct("needed", "item_context")).alias("first"))
-    probes = snapshot(_probes(docs, known, seeds, SIEVE_BLOCKS))
+    probes = snapshot(_probes(docs, known, seeds, MAX_BROADCAST_SEEDS))
 
     def leaking(hits: DataFrame) -> DataFrame:
         verdicts = _compared(hits, seeds).groupBy("doc_id").agg(F.max("bits").alias("bits"))
@@ -170,21 +169,14 @@ def _item_seeds(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
     )
 
 
-def _probes(docs: DataFrame, known: DataFrame, seeds: Seeds, blocks: int) -> DataFrame:
-    """The documents' seeds that may be known, with the words around them.
-
-    The sieve is a blocked Bloom filter held as a table: a seed sets three bits of one block. It
-    passes every known seed and keeps its size for any benchmark, so no text is shuffled whole.
-    """
-    if blocks < 1:
-        raise ValueError("the sieve needs at least one block")
-    block = F.pmod("seed", F.lit(blocks))
-    marks = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {at}) & 63))" for at in (40, 46, 52)))
-    sieve = known.groupBy(block.alias("block")).agg(F.bit_or(marks).alias("marked"))
-    passes = (block == F.col("block")) & (F.col("marked").bitwiseAND(marks) == marks)
+def _probes(docs: DataFrame, known: DataFrame, seeds: Seeds, max_broadcast: int) -> DataFrame:
+    """The documents' seeds that the benchmark has too, with the words around them."""
+    wanted = known.select("seed")
+    if wanted.count() <= max_broadcast:
+        wanted = F.broadcast(wanted)
     return (
         _seeded(docs, "doc_id", seeds, padding=0)
-        .join(F.broadcast(sieve), passes, "left_semi")
+        .join(wanted, "seed", "left_semi")
         .select("seed", "doc_id", "place", _context(seeds).alias("context"))
     )
 
@@ -198,10 +190,12 @@ def _compared(hits: DataFrame, seeds: Seeds) -> DataFrame:
     return hits.withColumn("agreed", agreed.cast("long")).withColumn("bits", _verified(seeds))
 
 
-def _alignments(docs: DataFrame, benchmark: DataFrame, seeds: Seeds, blocks: int) -> DataFrame:
+def _alignments(
+    docs: DataFrame, benchmark: DataFrame, seeds: Seeds, max_broadcast: int
+) -> DataFrame:
     """Per document, wording and `shift` between the two, the `start` and `end` of the overlap."""
     known = _item_seeds(benchmark, seeds)
-    hits = _compared(_probes(docs, known, seeds, blocks).join(known, "seed"), seeds)
+    hits = _compared(_probes(docs, known, seeds, max_broadcast).join(known, "seed"), seeds)
     bits, origin = F.col("bits"), F.when(F.col("bits") > 0, F.col("place") - seeds.lead)
     return (
         hits.groupBy("doc_id", "wording", (F.col("place") - F.col("item_place")).alias("shift"))
