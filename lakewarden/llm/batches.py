@@ -87,6 +87,11 @@ def run_starts(lengths: np.ndarray) -> np.ndarray:
     return lengths.cumsum() - lengths
 
 
+def run_places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places in the runs with these starts and lengths, run after run."""
+    return (starts - run_starts(lengths)).repeat(lengths) + np.arange(lengths.sum())
+
+
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum over each of consecutive runs of rows; 0 for an empty run."""
     sums = np.zeros((len(lengths), *values.shape[1:]), values.dtype)

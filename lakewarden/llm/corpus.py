@@ -35,6 +35,10 @@ class Corpus:
         """Test items that must not be trained on: `item_id` and `text`."""
         return self.spark.read.parquet(self._path("benchmark"))
 
+    def embeddings(self) -> DataFrame:
+        """Vectors: `vec_id`, `embedding` and a class `label`."""
+        return self.spark.read.parquet(self._path("embeddings"))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -9,20 +9,26 @@ from lakewarden.llm import (
     decontamination,
     interpolation,
     language,
+    neighbours,
     packing,
     pseudonyms,
     quality,
     sharding,
     simhash,
     warc,
+    whitening,
 )
 from lakewarden.llm.corpus import Corpus
 from lakewarden.llm.expressions import fold
 from lakewarden.llm.tokens import read_tokenizer
+from lakewarden.llm.vectors import Grid
 from lakewarden.sources.scratch import scratch_folder
 
 SHARDS = 256
 TOKENIZER = "byte_bpe_50k.json"
+WHITENED_COMPONENTS = 8
+WHITENING_GRID = Grid(1024, offset=100_000)
+NEIGHBOURS = 20
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 PSEUDONYM_SETTING = "spark.lakewarden.pseudonym.secret"
@@ -110,3 +116,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document whether it overlaps a benchmark item, in 13 words with up to two replaced."""
     corpus = Corpus(spark, data_dir)
     return decontamination.flag_contaminated(corpus.documents(), corpus.benchmark())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and leading component its whitened coordinate, with figures on the fit.
+
+    `deviation` is null where it outgrows a long; `exact_deviation` always has it.
+    """
+    rows = Corpus(spark, data_dir).embeddings().select("vec_id", "embedding")
+    model = whitening.fit_whitening(rows, WHITENED_COMPONENTS, WHITENING_GRID)
+    coordinates = whitening.whiten(rows, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the greatest inner product that are found."""
+    rows = Corpus(spark, data_dir).embeddings()
+    index = neighbours.build_index(rows)
+    return neighbours.search(index, rows.where(F.col("vec_id") % 20 == 0), NEIGHBOURS)
