@@ -72,6 +72,11 @@ class Policy:
             if any(grant.lets_read(role, dataset, column) for grant in self.grants)
         ]
 
+    def grants_every_column(self, role: str, dataset: Dataset) -> bool:
+        """Whether the role may also read the columns that the dataset gets in future."""
+        wildcards = (grant for grant in self.grants if grant.column_names is None)
+        return any(grant.lets_read(role, dataset, "*") for grant in wildcards)
+
     def authorize(self, role: str, dataset: Dataset, columns: Sequence[str] = ()) -> list[str]:
         """The columns to serve: those asked for, or all granted ones. Raises `AccessDenied`."""
         granted = self.granted_columns(role, dataset)

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden import directory
 from lakewarden.access import DEFAULT_POLICY, Policy
-from lakewarden.commerce import BUCKET_RETENTION_DAYS, ENTITIES, GOVERNED_DATASETS, ORDER_ITEMS
+from lakewarden.commerce import (
+    BUCKET_RETENTION_DAYS,
+    ENTITIES,
+    GOVERNED_DATASETS,
+    ORDER_ITEMS,
+    RETENTION_DAYS,
+)
 from lakewarden.functions.times import today
 from lakewarden.jobs import (
     analyses,
@@ -21,8 +27,10 @@ from lakewarden.jobs import (
     curated,
     erasure,
     processed,
+    purge,
     refresh,
     reporting,
+    restore,
     views,
 )
 from lakewarden.jobs.incremental import MonthlySales, OrderLines
@@ -32,7 +40,6 @@ from lakewarden.operators.joins import union_all
 from lakewarden.queries.registry import all_queries
 from lakewarden.sources import files
 from lakewarden.sources.export import Export
-from lakewarden.sources.scratch import snapshot
 from lakewarden.streaming import arrivals, events, loads
 from lakewarden.streaming.runner import finish_all
 
@@ -99,9 +106,7 @@ def _sql(lake: Lake, args: Arguments) -> None:
         directory.register_all(lake)
         result = lake.spark.sql(args.statement)
     if args.publish:
-        # The statement may read the very report that it replaces.
-        rows = snapshot(result) if args.refresh else result
-        name = reporting.publish(lake, args.publish, rows, refresh=args.refresh)
+        name = reporting.publish(lake, args.publish, result, refresh=args.refresh)
         result = lake.spark.table(name)
     result.show(truncate=False)
 
@@ -113,18 +118,29 @@ def _views(lake: Lake, args: Arguments) -> None:
     report.show(len(policy.roles) * len(GOVERNED_DATASETS), truncate=False)
 
 
-def _publish_views(lake: Lake, policy: Policy) -> list[Dataset]:
-    stored = [each for each in GOVERNED_DATASETS if files.exists(lake.spark, lake.table(each).path)]
+def _publish_views(
+    lake: Lake, policy: Policy, datasets: Sequence[Dataset] = GOVERNED_DATASETS
+) -> list[Dataset]:
+    def is_stored(dataset: Dataset) -> bool:
+        table = lake.table(dataset)
+        return not table.is_blank() if dataset.versioned else files.exists(lake.spark, table.path)
+
+    stored = list(filter(is_stored, datasets))
     views.publish_views(lake, policy, stored)
     return stored
 
 
 def _read(lake: Lake, args: Arguments) -> None:
-    """Show a table of any layer as a role sees it. What was not granted is refused."""
-    dataset = _READABLE[args.dataset]
-    columns = _policy(lake, args.export).authorize(args.role, dataset, args.columns)
-    source = lake.history(_ENTITIES[dataset.name]) if dataset.layer == RAW else lake.table(dataset)
-    source.read().select(*columns).show(truncate=False)
+    """Show a table of any layer as a role sees it. The read, or its refusal, is recorded."""
+    dataset, policy = _READABLE[args.dataset], _policy(lake, args.export)
+    _publish_views(lake, policy, [dataset])
+    views.read_as(lake, policy, args.role, dataset, args.columns).show(truncate=False)
+
+
+def _trail(lake: Lake, args: Arguments) -> None:
+    """Show the latest requests of roles, served and refused."""
+    requests = lake.trail.read().where("NOT allowed" if args.refused else "true")
+    requests.orderBy("requested_at", ascending=False).show(truncate=False)
 
 
 def _policy(lake: Lake, export: str | None) -> Policy:
@@ -162,6 +178,29 @@ def _erase(lake: Lake, args: Arguments) -> None:
     erasure.erase_persons(lake, requests, args.run_date).show(truncate=False)
 
 
+def _releases(lake: Lake, _: Arguments) -> None:
+    """List the releases that can be restored, with the version of each dataset."""
+    for number in lake.releases.numbers():
+        print(number, *(f"{name}={at}" for name, at in lake.releases.versions(number).items()))
+
+
+def _restore(lake: Lake, args: Arguments) -> None:
+    """Put all processed tables, curated datasets and reports back to an earlier release."""
+    restore.restore_release(lake, args.release).show(truncate=False)
+
+
+def _superseded(lake: Lake, args: Arguments) -> None:
+    """Print the folders that only older releases need. Nothing is deleted."""
+    for folder in restore.superseded_folders(lake, args.keep):
+        print(folder)
+
+
+def _purge(lake: Lake, args: Arguments) -> None:
+    """Expire old raw loads for good, and print the folders that must now be deleted."""
+    for folder in purge.expire_loads(lake, args.days, args.run_date):
+        print(folder)
+
+
 def _expiry(lake: Lake, args: Arguments) -> None:
     """List the objects that have outlived their layer's limit. Nothing is deleted."""
     objects = Export(lake.spark, args.export).objects()
@@ -264,6 +303,7 @@ def _parser() -> argparse.ArgumentParser:
     read.add_argument("dataset", choices=_READABLE)
     read.add_argument("--columns", nargs="+", default=(), help="default: all that are granted")
     read.add_argument("--export", **export)
+    command(_trail).add_argument("--refused", action="store_true", help="show refusals only")
     command(_quarantine)
     command(_replay)
     withdraw = command(_withdraw)
@@ -275,6 +315,10 @@ def _parser() -> argparse.ArgumentParser:
     declare.add_argument("export", **export)
     declare.add_argument("delivery", help="a name for these uploads; repeating it adds nothing")
     command(_erase).add_argument("export", **export)
+    command(_releases)
+    command(_restore).add_argument("release", type=int)
+    command(_superseded).add_argument("--keep", type=int, default=7, help="releases to spare")
+    command(_purge).add_argument("--days", type=int, default=RETENTION_DAYS[RAW])
     command(_expiry).add_argument("export", **export)
     command(_arrivals).add_argument("export", **export)
     trigger = command(_trigger)

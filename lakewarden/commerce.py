@@ -135,6 +135,8 @@ CUSTOMER_ORDERS_SUMMARY = Dataset(
         CITY: "string",
     },
     hidden=(CITY,),
+    versioned=True,
+    bucket_by="customer_id",
 )
 
 _LINE_COLUMNS = {
@@ -148,13 +150,18 @@ _LINE_COLUMNS = {
 }
 
 ORDER_DETAILS_ENRICHED = Dataset(
-    "order_details_enriched", CURATED, {"order_id": "string", **_LINE_COLUMNS}
+    "order_details_enriched",
+    CURATED,
+    {"order_id": "string", **_LINE_COLUMNS},
+    versioned=True,
+    bucket_by="order_id",
 )
 
 ORDER_DETAILS_PER_ITEM = Dataset(
     "order_details_per_item",
     CURATED,
     {"order_id": "string", "order_item_id": "int", **_LINE_COLUMNS},
+    versioned=True,
 )
 
 PAYMENT_DETAILS = Dataset(
@@ -168,6 +175,7 @@ PAYMENT_DETAILS = Dataset(
         "customer_id": "string",
         PURCHASED: "timestamp",
     },
+    versioned=True,
 )
 
 SALES_METRICS = Dataset(
@@ -180,6 +188,7 @@ SALES_METRICS = Dataset(
         "avg_order_value": "double",
     },
     partition_by=MONTH,
+    versioned=True,
 )
 
 CUSTOMER_DATA_QUALITY = Dataset(
@@ -191,13 +200,19 @@ CUSTOMER_DATA_QUALITY = Dataset(
         "non_null_customer_id": "bigint",
         "null_customer_id": "bigint",
     },
+    versioned=True,
 )
 
 DATA_FRESHNESS = Dataset(
-    "data_freshness", REPORTING, {"report_date": "date", "latest_order_time": "timestamp"}
+    "data_freshness",
+    REPORTING,
+    {"report_date": "date", "latest_order_time": "timestamp"},
+    versioned=True,
 )
 
-ORDERS_VOLUME = Dataset("orders_volume", REPORTING, {**MONTH_COLUMNS, "total_orders": "bigint"})
+ORDERS_VOLUME = Dataset(
+    "orders_volume", REPORTING, {**MONTH_COLUMNS, "total_orders": "bigint"}, versioned=True
+)
 
 # What a full refresh builds on top of the processed layer.
 CURATED_DATASETS = (CUSTOMER_ORDERS_SUMMARY, ORDER_DETAILS_ENRICHED, SALES_METRICS)

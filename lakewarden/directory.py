@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import replace
 
 from lakewarden.commerce import ENTITIES, REPORT_DATASETS
@@ -10,11 +10,13 @@ from lakewarden.jobs.audits import MONTHLY_BUYERS, QUARANTINE
 from lakewarden.jobs.curated import RECIPES
 from lakewarden.jobs.incremental import ORDER_LINES
 from lakewarden.lake import Lake
-from lakewarden.model import CURATED, PROCESSED, RAW, REPORTING, Dataset
+from lakewarden.model import CURATED, PROCESSED, RAW, REPORTING, VERSION, Dataset
 from lakewarden.operators.cleaning import conform
+from lakewarden.parallel import for_each
 from lakewarden.sources import catalog, files
-from lakewarden.sources.merge import STAGING
+from lakewarden.sources.merge import STAGING, recover
 from lakewarden.sources.tables import COPIES, Table
+from lakewarden.sources.versioned import CHANGES, MANIFESTS
 from lakewarden.streaming import arrivals, events, loads
 
 DECLARED = (
@@ -36,57 +38,71 @@ def register_all(lake: Lake) -> list[str]:
     temporary view such as `lake_typed_orders` shows all their rows in the declared types.
     """
     names = []
-    histories = [lake.history(entity) for entity in ENTITIES]
-    for history in histories:
-        versions = history.versions
-        filled = [raw for raw in versions if files.has_visible_entries(lake.spark, raw.path)]
-        names += [catalog.register_loads(raw, lake.database(RAW)) for raw in filled]
-        if filled:
-            names.append(catalog.quoted(f"{lake.name}_typed_{history.entity.name}"))
-            conform(history.read(), history.entity).createOrReplaceTempView(names[-1])
-    datasets = (*(history.entity.processed for history in histories), *DECLARED)
-    stored = [dataset for dataset in datasets if not lake.table(dataset).is_blank()]
-    return names + [lake.register(dataset) for dataset in (*stored, *_ad_hoc_reports(lake))]
+    for history in map(lake.history, ENTITIES):
+        if any(files.has_visible_entries(lake.spark, raw.path) for raw in history.versions):
+            typed = catalog.quoted(f"{lake.name}_typed_{history.entity.name}")
+            conform(history.read(), history.entity).createOrReplaceTempView(typed)
+            names += [lake.register(history.first.raw), typed]
+    if files.has_visible_entries(lake.spark, lake.trail.path):
+        names.append(lake.register_trail())
+    return names + for_each(lake.spark, published_datasets(lake), lake.register)
+
+
+def published_datasets(lake: Lake) -> list[Dataset]:
+    """The Parquet tables of the four layers that have been written, ad hoc reports included."""
+    datasets = (*(entity.processed for entity in ENTITIES), *DECLARED)
+    return [each for each in datasets if not lake.table(each).is_blank()] + _ad_hoc_reports(lake)
 
 
 def stored_tables(lake: Lake) -> list[Table]:
-    """Every Parquet table in the lake's folders, declared or not, with the columns that it shows.
+    """Every folder of Parquet files in the lake, declared or not, with the columns that it shows.
 
-    That includes the logs, change sets and staged rows of jobs. Stopped rewrites are finished
-    first, and the copies that they worked on are emptied.
+    That includes each write and change set of a versioned table, and the logs and staged rows of
+    jobs. Stopped rewrites are finished first, and the copies that they worked on are emptied.
     """
-    visible, tables = files.VISIBLE, []
-    homes = ("", f"_work/{visible}/")
-    for layer in (RAW, PROCESSED, CURATED, REPORTING):
-        for home in homes:
-            for copy in _tables_in(lake, layer, f"{home}{COPIES}/{visible}"):
-                replace(copy, path=copy.path.replace(f"/{COPIES}/", "/")).finish_rewrite()
-                copy.overwrite(copy.no_rows())
-        places = (visible, f"{visible}/{STAGING}/*/rows")
-        tables += [t for home in homes for at in places for t in _tables_in(lake, layer, home + at)]
-    return tables
-
-
-def _tables_in(lake: Lake, layer: str, pattern: str) -> Iterator[Table]:
-    spark, root = lake.spark, lake.location(layer)
-    for name in files.find(spark, root, pattern):
-        path, layout = f"{root}/{name}", []
-        sample = path
-        while partitions := files.find(spark, sample, "*=*"):
-            layout.append(partitions[0].split("=")[0])
-            sample += f"/{partitions[0]}"
-        if files.find(spark, sample, f"{files.VISIBLE}.parquet"):
-            columns = {**dict(spark.read.parquet(sample).dtypes), **dict.fromkeys(layout, "string")}
-            yield Table(spark, Dataset(name, layer, columns, tuple(layout)), path)
+    visible = files.VISIBLE
+    homes = [(home, visible) for home in ("", f"_work/{visible}/")]
+    homes += [
+        (f"{home}{visible}/{inner}", name)
+        for home, _ in homes
+        for inner, name in (("", f"{VERSION}=*"), (f"{CHANGES}/", visible))
+    ]
+    for copy in _tables_at(lake, (f"{home}{COPIES}/{name}" for home, name in homes)):
+        replace(copy, path=copy.path.replace(f"/{COPIES}/", "/")).finish_rewrite()
+        if copy.is_incomplete() or not copy.read().isEmpty():
+            copy.overwrite(copy.no_rows())
+    staged = _tables_at(lake, (f"{home}{name}/{STAGING}/*/rows" for home, name in homes))
+    for rows in staged:
+        recover(replace(rows, path=rows.path.rpartition(f"/{STAGING}/")[0]))
+    tables = _tables_at(lake, (home + name for home, name in homes))
+    for_each(lake.spark, tables, recover)
+    return tables + staged
 
 
-def _ad_hoc_reports(lake: Lake) -> list[Dataset]:
-    """The published reports that have no declaration, with the columns that their files show."""
-    location = lake.location(REPORTING)
-    found = files.find(lake.spark, location, f"{files.VISIBLE}/{files.VISIBLE}.parquet")
-    names = {path.split("/")[0] for path in found}
-    names -= {dataset.name for dataset in DECLARED if dataset.layer == REPORTING}
-    return [
-        Dataset(name, REPORTING, dict(lake.spark.read.parquet(f"{location}/{name}").dtypes))
-        for name in sorted(names)
+def _tables_at(lake: Lake, patterns: Iterable[str]) -> list[Table]:
+    places = [
+        (layer, name)
+        for pattern in patterns
+        for layer in (RAW, PROCESSED, CURATED, REPORTING)
+        for name in files.find(lake.spark, lake.location(layer), pattern)
     ]
+    return list(filter(None, for_each(lake.spark, places, lambda at: _table_at(lake, *at))))
+
+
+def _table_at(lake: Lake, layer: str, name: str) -> Table | None:
+    spark, path, levels, layout = lake.spark, f"{lake.location(layer)}/{name}", "", ()
+    while partitions := files.find(spark, path, f"{levels}*=*"):
+        levels, layout = f"{levels}*=*/", tuple(p.split("=")[0] for p in partitions[0].split("/"))
+    if VERSION in layout or not files.find(spark, path, f"{levels}{files.VISIBLE}.parquet"):
+        return None
+    stored = spark.read.option("mergeSchema", "true").parquet(path)
+    columns = {**dict(stored.dtypes), **dict.fromkeys(layout, "string")}
+    return Table(spark, Dataset(name, layer, columns, layout), path)
+
+
+def _ad_hoc_reports(lake: Lake) -> list[Dataset]:
+    """The published reports that have no declaration, with the columns that they were given."""
+    found = files.find(lake.spark, lake.location(REPORTING), f"*/{MANIFESTS}/[0-9]*")
+    names = {path.split("/")[0] for path in found} - {dataset.name for dataset in REPORT_DATASETS}
+    bare = (Dataset(name, REPORTING, {}, versioned=True) for name in sorted(names))
+    return [replace(each, columns=lake.table(each).current().columns) for each in bare]

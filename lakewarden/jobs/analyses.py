@@ -56,7 +56,11 @@ class Inputs:
         return dict(zip((entity.name for entity in ENTITIES), self.processed(*ENTITIES)))
 
     def raw(self, entity: Entity) -> DataFrame:
-        """All CSV loads of an entity."""
+        """An entity's raw rows in force: with repaired and archived rows, less withdrawn ones."""
+        return self.lake.history(entity).in_force()
+
+    def files(self, entity: Entity) -> DataFrame:
+        """An entity's CSV loads as they came."""
         return self.lake.history(entity).read()
 
     def lines(self) -> DataFrame:
@@ -66,18 +70,26 @@ class Inputs:
     def per_raw_table(
         self, report: raw_quality.TableReport, entities: Sequence[Entity] = ENTITIES
     ) -> DataFrame:
-        """One report over the loads of several entities."""
-        return raw_quality.per_table({entity: self.raw(entity) for entity in entities}, report)
+        """One report over the raw rows in force of several entities, as they are declared now."""
+        declared = (self.lake.history(entity).entity for entity in entities)
+        return raw_quality.per_table({entity: self.raw(entity) for entity in declared}, report)
+
+    def per_raw_folder(self, report: raw_quality.TableReport) -> DataFrame:
+        """One report whose subject is the files of all entities themselves."""
+        declared = (self.lake.history(entity).entity for entity in ENTITIES)
+        return raw_quality.per_table({entity: self.files(entity) for entity in declared}, report)
 
 
 # Reports that quote raw values are not listed: their results must not leave the raw layer.
 ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
-    "raw_null_counts": lambda of: of.per_raw_table(raw_quality.missing_values),
-    "duplicate_keys": lambda of: of.per_raw_table(raw_quality.repeated_keys),
-    "cleaning_reconciliation": lambda of: of.per_raw_table(raw_quality.reconciliation),
-    "approx_column_profile": lambda of: of.per_raw_table(estimates.column_profile),
+    "raw_null_counts": lambda of: of.per_raw_folder(raw_quality.missing_values),
+    "duplicate_keys": lambda of: of.per_raw_folder(raw_quality.repeated_keys),
+    "cleaning_reconciliation": lambda of: of.per_raw_folder(raw_quality.reconciliation),
+    "approx_column_profile": lambda of: of.per_raw_folder(estimates.column_profile),
     "load_change_counts": lambda of: of.per_raw_table(loads.change_counts),
-    "load_freshness": lambda of: of.per_raw_table(lambda raw, _: loads.freshness(raw, of.run_date)),
+    "load_freshness": lambda of: of.per_raw_folder(
+        lambda raw, _: loads.freshness(raw, of.run_date)
+    ),
     "raw_expiry_impact": lambda of: of.per_raw_table(
         lambda raw, entity: retention.expiry_impact(raw, entity, RETENTION_DAYS[RAW], of.run_date)
     ),
@@ -87,7 +99,7 @@ ANALYSES: dict[str, Callable[[Inputs], DataFrame]] = {
     "order_report_history": lambda of: loads.order_report_history(of.raw(ORDERS)),
     "customer_history": lambda of: loads.customer_history(of.raw(CUSTOMERS)),
     "customer_identity_groups": lambda of: customers.identity_groups(of.raw(CUSTOMERS)),
-    "masking_compliance": lambda of: audits.check_masking(of.lake, CUSTOMERS, of.raw(CUSTOMERS)),
+    "masking_compliance": lambda of: audits.check_masking(of.lake, CUSTOMERS, of.files(CUSTOMERS)),
     "masked_group_sizes": lambda of: privacy.masked_group_sizes(*of.processed(CUSTOMERS)),
     "dormant_persons": lambda of: privacy.dormant_persons(
         of.raw(CUSTOMERS), *of.processed(ORDERS), of.run_date

@@ -12,7 +12,7 @@ from lakewarden.jobs.reporting import publish
 from lakewarden.lake import Lake
 from lakewarden.model import LOAD_DATE, MONTH_COLUMNS, PROCESSED, RAW, Dataset, Entity
 from lakewarden.operators.cleaning import clean
-from lakewarden.plans import curated, estimates, loads, privacy, raw_quality, retention
+from lakewarden.plans import corrections, curated, estimates, loads, privacy, raw_quality, retention
 from lakewarden.sources.tables import Table
 
 # Rejected rows are unmasked, so they stay in the raw layer.
@@ -44,9 +44,14 @@ def quarantine_rejected_rows(lake: Lake, raw: Mapping[Entity, DataFrame]) -> Tab
 
 
 def quarantine_loads(lake: Lake) -> Table:
-    """The same for the lake's own raw layer, with the columns that were declared later."""
-    histories = map(lake.history, ENTITIES)
-    return quarantine_rejected_rows(lake, {each.entity: each.read() for each in histories})
+    """The same for the lake's own loads in force, without the rows that have been repaired."""
+    raw = {}
+    for history in map(lake.history, ENTITIES):
+        rows = history.without_withdrawn(history.read())
+        if not history.repairs.was_never_filled():
+            rows = corrections.unrepaired(rows, history.repairs.read(), history.entity)
+        raw[history.entity] = rows
+    return quarantine_rejected_rows(lake, raw)
 
 
 def check_masking(lake: Lake, entity: Entity, raw: DataFrame) -> DataFrame:

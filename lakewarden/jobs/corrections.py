@@ -1,7 +1,7 @@
 """Changes to what a lake is built from: withdrawn loads, repaired rows and new columns.
 
 Each job records its decision in the raw layer, where all later refreshes find it, and leaves the
-raw files as they are. It then updates the tables concerned. All are safe to repeat after a stop.
+raw files as they are. It then updates the keys concerned. All are safe to repeat after a stop.
 """
 
 from __future__ import annotations
@@ -14,35 +14,40 @@ from pyspark.sql import functions as F
 
 from lakewarden.commerce import ENTITIES
 from lakewarden.jobs.audits import QUARANTINE
-from lakewarden.jobs.refresh import refresh_lake, refresh_table
+from lakewarden.jobs.processed import delivery_folder
+from lakewarden.jobs.refresh import update_lake
+from lakewarden.jobs.updates import take_uploads
 from lakewarden.lake import Lake
-from lakewarden.model import LOAD_DATE, RAW, Entity
+from lakewarden.model import LOAD_DATE, Entity
 from lakewarden.operators.cleaning import valid_rows
 from lakewarden.operators.joins import union_all
 from lakewarden.operators.keysets import key_set
 from lakewarden.parallel import for_each
 from lakewarden.plans import corrections
-from lakewarden.sources.files import plain_name
 from lakewarden.sources.scratch import snapshot
-from lakewarden.sources.uploads import read_conforming
 
 WITH_AMOUNTS = tuple(entity for entity in ENTITIES if entity.amounts)
 
 
+def withdraw(lake: Lake, entities: Sequence[Entity], day: date, run_date: date) -> None:
+    """Takes a day's load out of all derived layers, which get back what it had overwritten."""
+    for entity in entities:
+        lake.history(entity).withdraw(day)
+    update_lake(lake, run_date)
+
+
 def withdraw_load(lake: Lake, entities: Sequence[Entity], day: date, run_date: date) -> DataFrame:
-    """Takes a day's load out of all derived layers, and says what became of each of its keys."""
+    """Withdraws a day's load, and says what became of each key that it had set."""
 
-    def withdraw(first: Entity) -> DataFrame:
+    def effects(first: Entity) -> DataFrame:
         history = lake.history(first)
-        history.withdraw(day)
         entity, raw = history.entity, history.with_repairs(history.read())
         with key_set(valid_rows(raw.where(F.col(LOAD_DATE) == day), entity), entity.key) as loaded:
             raw = history.without_withdrawn(raw, but=day)
             return _labelled(corrections.withdrawal_effects(raw, entity, day, loaded), entity)
 
-    effects = for_each(lake.spark, entities, withdraw)
-    refresh_lake(lake, run_date, entities)
-    return union_all(effects)
+    withdraw(lake, entities, day, run_date)
+    return union_all(for_each(lake.spark, entities, effects))
 
 
 def replay_quarantine(lake: Lake, run_date: date) -> DataFrame:
@@ -63,7 +68,8 @@ def replay_quarantine(lake: Lake, run_date: date) -> DataFrame:
             repairs.overwrite(rows.distinct())
         else:
             repairs.rewrite(lambda kept: kept.unionByName(rows).distinct())
-        raw, kept = (history.without_withdrawn(each) for each in (history.read(), repairs.read()))
+        raw = history.without_withdrawn(history.with_archive(history.read()))
+        kept = history.admitted(repairs.read())
         with key_set(valid_rows(kept, entity), entity.key) as repaired:
             return _labelled(corrections.repair_effects(raw, kept, entity, repaired), entity)
 
@@ -73,26 +79,31 @@ def replay_quarantine(lake: Lake, run_date: date) -> DataFrame:
         return union_all([others, *(rows.where("NOT valid").select("entry.*") for rows in checked)])
 
     effects = for_each(lake.spark, WITH_AMOUNTS, repair)
-    refresh_lake(lake, run_date, WITH_AMOUNTS)
+    update_lake(lake, run_date)
     quarantine.rewrite(still_invalid)
     return union_all(effects)
 
 
+def declare_column(lake: Lake, entity: Entity, name: str) -> None:
+    """Gives an entity one more text column, which every later job and its SQL names follow.
+
+    No file is rewritten: rows that are stored already read as null in the column.
+    """
+    first = lake.history(entity).declare_column(name).first
+    lake.follow(first.raw)
+    lake.follow(first.processed)
+
+
 def add_column(
     lake: Lake, entity: Entity, name: str, uploads: DataFrame, delivery: str, run_date: date
 ) -> str:
-    """Declares a text column, lands the uploads of any declared version, and rebuilds the table.
+    """Declares a text column, lands the uploads of any declared version, and updates the table.
 
     Rows of earlier versions have null in the column. Returns the table's SQL name.
     """
-    folder = f"{lake.work_folder(RAW, 'deliveries')}/{plain_name(delivery)}"
-    for_each(
-        lake.spark,
-        lake.history(entity).declare_column(name).versions,
-        lambda loads: loads.deliver(read_conforming(uploads, loads.entity), folder),
-    )
-    refresh_table(lake, entity, run_date)
-    return lake.register_processed(entity)
+    declare_column(lake, entity, name)
+    take_uploads(lake, entity, uploads, delivery_folder(lake, delivery), run_date)
+    return lake.register(entity.processed)
 
 
 def _labelled(effects: DataFrame, entity: Entity) -> DataFrame:

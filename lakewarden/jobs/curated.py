@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,31 +22,45 @@ from lakewarden.commerce import (
     PURCHASES,
     SALES_METRICS,
 )
+from lakewarden.jobs import deltas
 from lakewarden.model import Dataset, Entity
 from lakewarden.plans import curated
-from lakewarden.sources.tables import Table
+from lakewarden.sources.versioned import VersionedTable
+
+# The note in which a dataset's version lists the versions of its inputs.
+BUILT_FROM = "built_from"
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A plan and the entities whose cleaned rows it takes, in order."""
+    """A plan and the entities whose cleaned rows it takes, in order.
+
+    Attributes:
+        patch: Finds the keys that changes of the inputs touch, and their new rows.
+        bucketed_plan: The plan for inputs that lie in the same buckets, if it is another one.
+    """
 
     plan: Callable[..., DataFrame]
     inputs: Sequence[Entity]
+    patch: Callable[..., AbstractContextManager] | None = None
+    bucketed_plan: Callable[..., DataFrame] | None = None
 
 
 RECIPES = {
     CUSTOMER_ORDERS_SUMMARY: Recipe(
-        curated.customer_orders_summary, (ACCOUNTS, PURCHASES, PAYMENTS)
+        curated.customer_orders_summary, (ACCOUNTS, PURCHASES, PAYMENTS), deltas.customer_totals
     ),
     ORDER_DETAILS_ENRICHED: Recipe(
-        curated.order_details_enriched, (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES, PAYMENTS)
+        curated.order_details_enriched,
+        (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES, PAYMENTS),
+        deltas.enriched_lines,
+        partial(curated.order_details_enriched, bucketed=True),
     ),
     ORDER_DETAILS_PER_ITEM: Recipe(
         curated.order_details_per_item, (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES)
     ),
     PAYMENT_DETAILS: Recipe(curated.payment_details, (PURCHASES, PAYMENTS)),
-    SALES_METRICS: Recipe(curated.sales_metrics, (PURCHASES, PAYMENTS)),
+    SALES_METRICS: Recipe(curated.sales_metrics, (PURCHASES, PAYMENTS), deltas.monthly_sales),
 }
 
 # Per dataset of a full refresh: the entities whose changes make it stale.
@@ -53,13 +69,72 @@ SOURCES = {dataset.name: RECIPES[dataset].inputs for dataset in CURATED_DATASETS
 
 def build_dataset(
     spark: SparkSession, dataset: Dataset, processed_location: str, curated_location: str
-) -> Table:
+) -> VersionedTable:
     """Builds a curated dataset from the stored processed tables and replaces its table.
 
     Restricted columns are dropped on the way, so a dataset that declares one fails to be written.
     """
-    recipe = RECIPES[dataset]
-    inputs = (Table.under(spark, processed_location, e.processed).read() for e in recipe.inputs)
-    table = Table.under(spark, curated_location, dataset)
-    table.overwrite(curated.drop_restricted(recipe.plan(*inputs)))
+    inputs = input_tables(spark, dataset, processed_location)
+    table = VersionedTable.under(spark, curated_location, dataset)
+    buckets = max(each.current().buckets for each in inputs)
+    table.overwrite(planned(dataset, inputs), buckets, {BUILT_FROM: _numbers(inputs)})
+    return table
+
+
+def update_dataset(
+    spark: SparkSession, dataset: Dataset, processed_location: str, curated_location: str
+) -> VersionedTable:
+    """Gives a curated dataset the rows of a rebuild, from the changes since it was last current.
+
+    It is built whole only if it never was, or if one of its inputs has been built whole since.
+    """
+    inputs, patch = input_tables(spark, dataset, processed_location), RECIPES[dataset].patch
+    table = VersionedTable.under(spark, curated_location, dataset)
+    change_sets = [each.change_sets_since(seen) for each, seen in zip(inputs, _basis(table))]
+    if not patch or not change_sets or None in change_sets:
+        return build_dataset(spark, dataset, processed_location, curated_location)
+    notes = {BUILT_FROM: _numbers(inputs)}
+    if any(change_sets):
+        changed = (deltas.Input(t, t.read_changes(sets)) for t, sets in zip(inputs, change_sets))
+        with patch(*changed) as (touched, rows):
+            table.replace_keys(touched, curated.drop_restricted(rows), notes=notes)
+    else:
+        table.annotate(notes=notes)
     return table
+
+
+def is_current(
+    spark: SparkSession, dataset: Dataset, processed_location: str, curated_location: str
+) -> bool:
+    """Whether a curated dataset stems from the current versions of its inputs."""
+    basis = _basis(VersionedTable.under(spark, curated_location, dataset))
+    return bool(basis) and basis == _numbers(input_tables(spark, dataset, processed_location))
+
+
+def input_tables(spark: SparkSession, dataset: Dataset, location: str) -> list[VersionedTable]:
+    """The processed tables that a dataset is built from, as they are now."""
+    entities = RECIPES[dataset].inputs
+    return [VersionedTable.under(spark, location, entity.processed).at() for entity in entities]
+
+
+def planned(dataset: Dataset, inputs: Sequence[VersionedTable]) -> DataFrame:
+    """A dataset's rows. Orders, items and payments are joined bucket by bucket, with no shuffle.
+
+    A bucket is one task, though. If one order holds so many rows that its bucket is far larger
+    than the rest, the tables are shuffled after all, so that Spark can split that order.
+    """
+    recipe = RECIPES[dataset]
+    by_order = [table for table in inputs if table.dataset.bucket_by == "order_id"]
+    counts = {table.current().buckets for table in by_order}
+    if len(counts) == 1 and counts != {1} and all(table.is_balanced() for table in by_order):
+        frames = (table.read_bucketed() for table in inputs)
+        return curated.drop_restricted((recipe.bucketed_plan or recipe.plan)(*frames))
+    return curated.drop_restricted(recipe.plan(*(table.read() for table in inputs)))
+
+
+def _numbers(inputs: Sequence[VersionedTable]) -> list[int]:
+    return [table.current().number for table in inputs]
+
+
+def _basis(table: VersionedTable) -> list[int]:
+    return [] if table.is_blank() else table.current().notes.get(BUILT_FROM, [])

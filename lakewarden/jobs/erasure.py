@@ -14,21 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.commerce import CUSTOMERS, ENTITIES, GOVERNED_DATASETS, ORDERS, named
-from lakewarden.directory import stored_tables
-from lakewarden.jobs.refresh import control_totals, refresh_lake
+from lakewarden.directory import published_datasets, stored_tables
+from lakewarden.jobs.processed import erased_ids_table
+from lakewarden.jobs.refresh import control_totals, refresh_stale
 from lakewarden.jobs.reporting import publish
+from lakewarden.jobs.updates import catch_up
 from lakewarden.lake import Lake
-from lakewarden.model import LOAD_DATE, RAW, REPORTING, Dataset
+from lakewarden.model import LOAD_DATE, RAW, REPORTING, Dataset, Entity
 from lakewarden.operators.joins import union_all
 from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.parallel import for_each
-from lakewarden.plans.erasure import DIGEST, erased_ids, held_ids, with_erased, without_erased
+from lakewarden.plans.erasure import (
+    DIGEST,
+    KINDS,
+    digest_of,
+    erased_ids,
+    find_erased,
+    held_ids,
+    without_erased,
+)
 from lakewarden.sources import files
+from lakewarden.sources.merge import Rewrite, rewrite_partitions
 from lakewarden.sources.raw import RawLoads
 from lakewarden.sources.scratch import snapshot
-from lakewarden.sources.tables import Table, folder_of, partition_folders
+from lakewarden.sources.tables import Table, in_folders
 
-_ERASED_IDS = Dataset("erased_ids", RAW, {DIGEST: "string"})
 _COUNTS_BEFORE = Dataset(
     "counts_before", REPORTING, {"layer": "string", "dataset": "string", "rows_before": "bigint"}
 )
@@ -41,13 +51,15 @@ class ErasureIncomplete(RuntimeError):
 def erase_persons(lake: Lake, requests: DataFrame, run_date: date) -> DataFrame:
     """Carries out all requests up to the run date, and publishes and returns the evidence.
 
-    `requests` has `customer_unique_id` and `request_date`. Rows go from the raw files and from
-    every log, copy, quarantine and analysis that has an id column. The eleven datasets are built
-    anew. The evidence gives, per raw table and dataset, its rows before and after, its money, and
-    how many rows with an erased id are left. It is the report `erasure_YYYYMMDD`.
+    `requests` has `customer_unique_id` and `request_date`. Rows go from the raw files, and the
+    eleven datasets are updated by their keys. They then go from every earlier version, change set,
+    log, staged delivery, quarantine and report that has an id column. Rows with those ids cannot
+    land again. The evidence gives, per raw table and dataset, its rows before and after, its money,
+    and how many rows with an erased id are left. It is the report `erasure_YYYYMMDD`.
     """
     spark, folder = lake.spark, lake.work_folder(RAW, "erasure")
     all_loads = [loads for entity in ENTITIES for loads in lake.history(entity).versions]
+    all_loads += [staged for loads in all_loads for staged in _staged_deliveries(lake, loads)]
     for_each(spark, all_loads, lambda loads: _finish_loads(loads, folder))
 
     # A run that completes a stopped one reports the counts from before that one.
@@ -56,12 +68,12 @@ def erase_persons(lake: Lake, requests: DataFrame, run_date: date) -> DataFrame:
         before.overwrite(union_all(_count(lake, dataset) for dataset in GOVERNED_DATASETS))
         files.write_text(spark, running, str(run_date))
 
-    with key_set(_record_ids(lake, folder, requests, run_date), [DIGEST]) as erased:
+    with key_set(_record_ids(lake, requests, run_date), [DIGEST]) as erased:
         for_each(spark, all_loads, lambda loads: _erase_loads(loads, folder, erased))
-        rebuilt = {lake.table(dataset).path for dataset in GOVERNED_DATASETS}
-        copies = [table for table in stored_tables(lake) if table.path not in rebuilt]
-        for_each(spark, copies, lambda table: _erase_table(table, erased))
-        refresh_lake(lake, run_date)
+        for_each(spark, ENTITIES, lambda entity: _erase_keys(lake, entity, erased, run_date))
+        refresh_stale(lake, run_date)
+        for_each(spark, stored_tables(lake), lambda table: _erase_table(table, erased))
+        for_each(spark, published_datasets(lake), lake.follow)
         checks = for_each(spark, GOVERNED_DATASETS, lambda each: _check(lake, each, erased))
 
     evidence = before.read().join(union_all(checks), ["layer", "dataset"])
@@ -72,10 +84,17 @@ def erase_persons(lake: Lake, requests: DataFrame, run_date: date) -> DataFrame:
     return stored
 
 
-def _record_ids(lake: Lake, folder: str, requests: DataFrame, run_date: date) -> DataFrame:
+def _record_ids(lake: Lake, requests: DataFrame, run_date: date) -> DataFrame:
     """Adds the ids that the requests cover to those of earlier erasures, and returns them all."""
-    table = Table.under(lake.spark, folder, _ERASED_IDS)
-    customers, orders = (lake.history(entity).read() for entity in (CUSTOMERS, ORDERS))
+
+    def links(entity: Entity) -> DataFrame:
+        # Merged rows are in the processed table only, and those of expired loads in the archive.
+        history, stored = lake.history(entity), lake.table(entity.processed)
+        merged = stored.no_rows() if stored.is_blank() else stored.read()
+        sources = history.with_archive(history.read()), merged
+        return union_all(rows.select(*entity.required) for rows in sources)
+
+    table, customers, orders = erased_ids_table(lake), links(CUSTOMERS), links(ORDERS)
     if table.was_never_filled():
         table.overwrite(erased_ids(customers, orders, requests, table.no_rows(), run_date))
     else:
@@ -83,17 +102,30 @@ def _record_ids(lake: Lake, folder: str, requests: DataFrame, run_date: date) ->
     return table.read()
 
 
+def _staged_deliveries(lake: Lake, loads: RawLoads) -> list[RawLoads]:
+    """Completes the deliveries that were stopped, and returns those that still hold files."""
+    root, staged = lake.location(RAW), []
+    pattern = f"_work/*/*/{loads.entity.raw.name}/{LOAD_DATE}=*/{files.VISIBLE}"
+    for delivery in {name.rsplit("/", 3)[0] for name in files.find(lake.spark, root, pattern)}:
+        loads.finish_delivery(f"{root}/{delivery}")
+        staged.append(replace(loads, location=f"{root}/{delivery}"))
+    return staged
+
+
 def _staged(loads: RawLoads, folder: str) -> tuple[Table, str]:
     """Where the rows that stay in some loads wait, and the file that lists those loads."""
-    table = Table.under(loads.spark, folder, replace(loads.entity.raw, partition_by=()))
+    delivery = loads.location.partition("/_work/")[2].replace("/", "-")
+    name = f"{loads.entity.raw.name}-{delivery}".rstrip("-")
+    table = Table.under(loads.spark, folder, replace(loads.entity.raw, name=name, partition_by=()))
     return table, f"{table.path}_loads"
 
 
 def _erase_loads(loads: RawLoads, folder: str, erased: KeySet) -> None:
     """Rewrites only the loads that hold an erased id."""
     rows, (staged, listing) = loads.read(), _staged(loads, folder)
-    if touched := partition_folders(with_erased(rows, erased), [LOAD_DATE]):
-        staged.overwrite(without_erased(rows.where(folder_of([LOAD_DATE]).isin(touched)), erased))
+    ids, touched = find_erased(rows, erased, held_ids(rows), [LOAD_DATE])
+    if touched:
+        staged.overwrite(without_erased(rows.where(in_folders([LOAD_DATE], touched)), erased, ids))
         files.write_text(loads.spark, listing, "\n".join(touched))
         _finish_loads(loads, folder)
 
@@ -107,9 +139,32 @@ def _finish_loads(loads: RawLoads, folder: str) -> None:
         staged.overwrite(staged.no_rows())
 
 
+def _erase_keys(lake: Lake, entity: Entity, erased: KeySet, run_date: date) -> None:
+    """Takes the erased accounts or orders out of a processed table, as an update like any other."""
+    catch_up(lake, entity, run_date)
+    table, kind = lake.table(entity.processed), entity.key[0]
+    if kind in KINDS:
+        found = erased.within(table.read().withColumn(DIGEST, digest_of(kind)))
+        with key_set(found, [kind]) as touched:
+            table.replace_keys(touched, table.no_rows(), run_date)
+    lake.register(entity.processed)
+    lake.follow(entity.raw)
+
+
 def _erase_table(table: Table, erased: KeySet) -> None:
-    if held_ids(table.no_rows()) and not with_erased(table.read(), erased).isEmpty():
-        table.rewrite(lambda rows: without_erased(rows, erased))
+    """Rewrites the partitions that hold an erased id, and checks them afterwards."""
+    layout = table.dataset.partition_by
+    held = held_ids(table.no_rows(), under_any_name=table.dataset.layer == REPORTING)
+    ids, touched = find_erased(table.read(), erased, held, layout)
+    if not touched:
+        return
+    if layout:
+        kept = without_erased(table.read().where(in_folders(layout, touched)), erased, ids)
+        rewrite_partitions(table, Rewrite(kept, touched))
+    else:
+        table.rewrite(lambda rows: without_erased(rows, erased, ids))
+    if find_erased(table.read().where(in_folders(layout, touched)), erased, ids, layout)[1]:
+        raise ErasureIncomplete(f"rows with an erased id are left in {table.path}")
 
 
 def _rows(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -124,10 +179,11 @@ def _count(lake: Lake, dataset: Dataset) -> DataFrame:
 
 def _check(lake: Lake, dataset: Dataset, erased: KeySet) -> DataFrame:
     rows = _rows(lake, dataset)
+    clear = without_erased(rows, erased).agg(F.count("*"))
     totals = control_totals(rows, None if dataset.layer == RAW else dataset.name).select(
         F.col("row_count").alias("rows_after"),
         "amount_total",
-        with_erased(rows, erased).agg(F.count("*")).scalar().alias("erased_rows_left"),
+        (F.col("row_count") - clear.scalar()).alias("erased_rows_left"),
     )
     return snapshot(_labelled(totals, dataset))
 

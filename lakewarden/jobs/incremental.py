@@ -1,7 +1,7 @@
 """Keeps tables current from deliveries of new rows, without reading earlier loads.
 
 Each delivery is added to a log of row versions. Only the keys that it touches are then worked
-out again, and only the partitions that hold them are rewritten. Deliveries may come in any order
+out again, and only the buckets that hold them are rewritten. Deliveries may come in any order
 and may be repeated, so the same code serves batch runs and streams.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -20,26 +21,30 @@ from lakewarden.commerce import (
     PRODUCT_CATEGORIES,
     PURCHASES,
     SALES_METRICS,
-    named,
 )
 from lakewarden.functions.times import today
+from lakewarden.jobs.curated import BUILT_FROM
 from lakewarden.lake import Lake
 from lakewarden.model import CURATED, MONTH, MONTH_COLUMNS, PROCESSED, RAW, Dataset, Entity
-from lakewarden.operators.cleaning import finish, valid_rows
+from lakewarden.operators.cleaning import finish, to_stored, valid_rows
 from lakewarden.operators.joins import lookup, union_all
 from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.parallel import for_each
 from lakewarden.plans.curated import monthly_sales, order_lines, paid_orders
 from lakewarden.sources import files
-from lakewarden.sources.derived import Guard, patch_keys, patch_partitions, restamp
+from lakewarden.sources.derived import Guard
 from lakewarden.sources.logs import Versions
-from lakewarden.sources.merge import Rewrite
-from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table, partition_folders
+from lakewarden.sources.versioned import VersionedTable
 
-# The lines of order_details_per_item, laid out by month so that they can be updated in part.
+# The lines of order_details_per_item, laid out by month and order so that they are updated in part.
 ORDER_LINES = Dataset(
-    "order_lines", CURATED, {**ORDER_DETAILS_PER_ITEM.columns, **MONTH_COLUMNS}, MONTH
+    "order_lines",
+    CURATED,
+    {**ORDER_DETAILS_PER_ITEM.columns, **MONTH_COLUMNS},
+    MONTH,
+    versioned=True,
+    bucket_by="order_id",
 )
 
 _PAID_ORDERS = Dataset(
@@ -47,6 +52,8 @@ _PAID_ORDERS = Dataset(
     PROCESSED,
     {"order_id": "string", "paid": "double", "payments": "bigint", **MONTH_COLUMNS},
     MONTH,
+    versioned=True,
+    bucket_by="order_id",
 )
 
 
@@ -66,16 +73,13 @@ class IncrementalJob(ABC):
 
     def __init__(self, lake: Lake, name: str | None = None) -> None:
         self.lake = lake
-        self.table = lake.table(self.dataset).create()
+        self.table, self.buckets = lake.table(self.dataset), lake.bucket_count()
         self.folder = lake.work_folder(RAW, name or self.dataset.name)
-        self.histories = {entity: lake.history(named(entity.name)) for entity in self.inputs}
-        self.guard = Guard(
-            self.table,
-            f"{self.folder}/last_update",
-            lambda: "".join(history.decisions() for history in self.histories.values()),
-        )
+        self.histories = {entity: lake.history(entity) for entity in self.inputs}
+        self.guard = Guard(self.table, f"{self.folder}/last_update", self._decisions, self.buckets)
         self.versions = {
-            entity: Versions.open(lake.spark, self.folder, entity) for entity in self.inputs
+            entity: Versions.open(lake.spark, self.folder, entity, self.buckets)
+            for entity in self.inputs
         }
 
     def update(
@@ -87,9 +91,10 @@ class IncrementalJob(ABC):
         """
         if self._adopt() and landed:
             return
+        by_name = {entity.name: rows for entity, rows in valid.items()}
 
         def log(entity: Entity) -> DataFrame:
-            rows = self.histories[entity].without_withdrawn(valid[entity])
+            rows = self.histories[entity].admitted(by_name[entity.name])
             return self.versions[entity].add(delivery, rows)
 
         kept = for_each(self.lake.spark, self.inputs, log)
@@ -100,7 +105,7 @@ class IncrementalJob(ABC):
                 self._rebuild()
 
     def recover(self) -> None:
-        """Makes the table whole again if the last update was stopped."""
+        """Brings the table up to its logs if the last update was stopped."""
         if self.guard.was_stopped():
             with self.guard.updating():
                 self._rebuild()
@@ -129,6 +134,23 @@ class IncrementalJob(ABC):
             self._rebuild()
         return True
 
+    def _decisions(self) -> str:
+        decided = [history.decisions() for history in self.histories.values()]
+        return str(decided) if any(any(each.values()) for each in decided) else ""
+
+    def _replace_all(
+        self,
+        table: VersionedTable,
+        rows: DataFrame,
+        stamp: date | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Gives a table these rows. If it has some, only those that differ count as changes."""
+        if table.is_blank() or table.current().buckets < self.buckets:
+            table.overwrite(rows, self.buckets, notes)
+        else:
+            table.replace_keys(None, rows, stamp, notes)
+
     def _orders(self, wanted: KeySet | None) -> DataFrame:
         return finish(self.versions[PURCHASES].current(wanted), PURCHASES)
 
@@ -140,22 +162,20 @@ class ProcessedTable(IncrementalJob):
     """
 
     def __init__(self, lake: Lake, entity: Entity, run_date: date | None = None) -> None:
-        self.dataset, self.inputs = entity.processed, (entity,)
-        self.entity, self.run_date = entity, run_date
-        super().__init__(lake, entity.raw.name)
+        self.entity, self.run_date = lake.history(entity).entity, run_date or today()
+        self.dataset, self.inputs = self.entity.processed, (self.entity,)
+        super().__init__(lake, self.entity.raw.name)
 
     def _rebuild(self) -> None:
-        self.table.overwrite(self._rows(None, self.run_date))
+        decided = self.histories[self.entity].decisions()
+        self._replace_all(self.table, self._rows(None), self.run_date, decided)
 
     def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
-        run_date = self.run_date or today()
-        if self.dataset.stamped:
-            restamp(self.table, run_date)
         with key_set(new[self.entity], self.entity.key) as touched:
-            patch_keys(self.table, touched, self._rows(touched, run_date))
+            self.table.replace_keys(touched, self._rows(touched), self.run_date)
 
-    def _rows(self, wanted: KeySet | None, run_date: date | None) -> DataFrame:
-        return finish(self.versions[self.entity].current(wanted), self.entity, run_date)
+    def _rows(self, wanted: KeySet | None) -> DataFrame:
+        return to_stored(self.versions[self.entity].current(wanted), self.entity, self.run_date)
 
 
 class MonthlySales(IncrementalJob):
@@ -171,23 +191,27 @@ class MonthlySales(IncrementalJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         folder = lake.work_folder(PROCESSED, self.dataset.name)
-        self.ledger = Table.under(lake.spark, folder, _PAID_ORDERS)
+        self.ledger = VersionedTable.under(lake.spark, folder, _PAID_ORDERS)
 
     def _rebuild(self) -> None:
-        self.ledger.overwrite(self._paid_orders(None))
+        self.ledger.overwrite(self._paid_orders(None), self.buckets)
         sales = monthly_sales(self.ledger.read())
-        if self.table.is_incomplete() or self.table.is_blank():
+        if self.table.is_blank():
             self.table.overwrite(sales)
         else:
             self._restate(_differing_months(self.table.read(), sales))
 
     def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
+        before = self.ledger.current().number
         with key_set(_order_ids(new.values()), ["order_id"]) as touched:
-            self._restate(patch_keys(self.ledger, touched, self._paid_orders(touched)))
+            self.ledger.replace_keys(touched, self._paid_orders(touched))
+        self._restate(self.ledger.read_changes(self.ledger.change_sets_since(before)))
 
-    def _restate(self, months: list[str]) -> None:
-        with cached(monthly_sales(self.ledger.read_partitions(months))) as restated:
-            patch_partitions(self.table, Rewrite(restated, months))
+    def _restate(self, months: DataFrame) -> None:
+        """Sums some months again. The table then no longer stems from the processed layer."""
+        with key_set(months, MONTH) as touched:
+            paid = self.ledger.read_partitions(partition_folders(touched.rows, MONTH))
+            self.table.replace_keys(touched, monthly_sales(paid), notes={BUILT_FROM: []})
 
     def _paid_orders(self, wanted: KeySet | None) -> DataFrame:
         return paid_orders(self._orders(wanted), self.versions[PAYMENTS].current(wanted))
@@ -200,18 +224,18 @@ class OrderLines(IncrementalJob):
     inputs = (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES)
 
     def _rebuild(self) -> None:
-        self.table.overwrite(self._lines(None, None))
+        self._replace_all(self.table, self._lines(None, None))
 
     def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
-        items = self.versions[ORDER_ITEMS].log.read()
+        items, categories = self.versions[ORDER_ITEMS], self.versions[PRODUCT_CATEGORIES]
         # A product that is merely resent must not touch every order that holds it.
-        with self.versions[PRODUCT_CATEGORIES].changed_by(delivery) as products:
-            changed = _order_ids([new[PURCHASES], new[ORDER_ITEMS], products.within(items)])
+        with categories.changed_by(delivery, new[PRODUCT_CATEGORIES]) as products:
+            changed = _order_ids([new[PURCHASES], new[ORDER_ITEMS], items.read(products)])
             with (
                 key_set(changed, ["order_id"]) as touched,
-                key_set(touched.within(items), ["product_id"]) as sold,
+                key_set(items.read(touched), ["product_id"]) as sold,
             ):
-                patch_keys(self.table, touched, self._lines(touched, sold))
+                self.table.replace_keys(touched, self._lines(touched, sold))
 
     def _lines(self, orders: KeySet | None, products: KeySet | None) -> DataFrame:
         return order_lines(
@@ -233,7 +257,7 @@ def update_sales(
     job.recover()
     folder = lake.work_folder(CURATED, "sales_metrics_before")
     before = Table.under(lake.spark, folder, Dataset(delivery, CURATED, SALES_METRICS.columns))
-    before.write_once(job.table.read())
+    before.write_once(job.table.no_rows() if job.table.is_blank() else job.table.read())
     valid = (valid_rows(raw_orders, PURCHASES), valid_rows(raw_payments, PAYMENTS))
     job.update(delivery, dict(zip(job.inputs, valid)))
     earlier = before.read().selectExpr(
@@ -242,13 +266,13 @@ def update_sales(
     return lookup(job.table.read(), earlier, MONTH, "full")
 
 
-def _differing_months(stored: DataFrame, wanted: DataFrame) -> list[str]:
+def _differing_months(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The months whose figures differ by more than the order of summation explains."""
     figures = [name for name in SALES_METRICS.columns if name not in MONTH]
     renamed = wanted.withColumnsRenamed({name: f"new_{name}" for name in figures})
     both = lookup(stored, renamed, MONTH, "full")
     alike = " AND ".join(f"abs({f} - new_{f}) <= 1e-12 * abs({f})" for f in figures)
-    return partition_folders(both.where(f"({alike}) IS NOT TRUE"), MONTH)
+    return both.where(f"({alike}) IS NOT TRUE").select(*MONTH)
 
 
 def _order_ids(frames: Iterable[DataFrame]) -> DataFrame:

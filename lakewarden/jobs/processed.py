@@ -1,25 +1,66 @@
-"""From the raw layer to the processed one."""
+"""Into the raw layer, and from there to the processed one."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.lake import Lake
-from lakewarden.model import RAW, Entity
-from lakewarden.operators.cleaning import clean
+from lakewarden.model import RAW, Dataset, Entity
+from lakewarden.operators.cleaning import survivors, to_stored, valid_rows
+from lakewarden.operators.keysets import KeySet
 from lakewarden.parallel import for_each
+from lakewarden.plans.erasure import DIGEST, without_erased
+from lakewarden.plans.reports import WRITE_METRICS
+from lakewarden.sources.buckets import bucket_count
 from lakewarden.sources.files import plain_name
 from lakewarden.sources.history import RawHistory
 from lakewarden.sources.tables import Table
+from lakewarden.sources.versioned import VersionedTable
+
+
+def erased_ids_table(lake: Lake) -> Table:
+    """The digests of all ids that have been erased from the lake."""
+    dataset = Dataset("erased_ids", RAW, {DIGEST: "string"})
+    return Table.under(lake.spark, lake.work_folder(RAW, "erasure"), dataset)
+
+
+def receivable(lake: Lake, entity: Entity, raw: DataFrame) -> DataFrame:
+    """The rows that may enter the raw layer: none of an expired load or with an erased id."""
+    rows, erased = lake.history(entity).unexpired(raw), erased_ids_table(lake)
+    return rows if erased.was_never_filled() else without_erased(rows, KeySet(erased.read()))
+
+
+def delivery_folder(lake: Lake, delivery: str) -> str:
+    """Where the files of a named delivery wait until all are written."""
+    return f"{lake.work_folder(RAW, 'deliveries')}/{plain_name(delivery)}"
 
 
 def land(lake: Lake, raw: Mapping[Entity, DataFrame], delivery: str) -> None:
     """Adds a named delivery of dated rows to the raw layer, once however often it is repeated."""
-    folder = f"{lake.work_folder(RAW, 'deliveries')}/{plain_name(delivery)}"
-    for_each(lake.spark, raw, lambda entity: lake.loads(entity).deliver(raw[entity], folder))
+    folder = delivery_folder(lake, delivery)
+
+    def deliver(entity: Entity) -> None:
+        lake.loads(entity).deliver(receivable(lake, entity, raw[entity]), folder)
+        lake.follow(lake.history(entity).first.raw)
+
+    for_each(lake.spark, raw, deliver)
+
+
+def store_table(
+    table: VersionedTable,
+    entity: Entity,
+    valid: DataFrame,
+    run_date: date | None,
+    buckets: int,
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    """Publishes the survivors among valid rows as a whole table, and counts what reports need."""
+    rows = to_stored(survivors(valid, entity), entity, run_date)
+    table.overwrite(rows, buckets, notes, WRITE_METRICS.get(entity.name))
 
 
 def rebuild_table(
@@ -28,9 +69,10 @@ def rebuild_table(
     raw_location: str,
     processed_location: str,
     run_date: date | None = None,
-) -> Table:
+) -> VersionedTable:
     """Cleans an entity's raw rows in force and replaces its processed table with the result."""
-    history = RawHistory(spark, entity, raw_location)
-    table = Table.under(spark, processed_location, history.entity.processed)
-    table.overwrite(clean(history.in_force(), history.entity, run_date))
+    history, buckets = RawHistory(spark, entity, raw_location), bucket_count(spark, raw_location)
+    table = VersionedTable.under(spark, processed_location, history.entity.processed)
+    decisions, valid = history.decisions(), valid_rows(history.in_force(), history.entity)
+    store_table(table, history.entity, valid, run_date, buckets, decisions)
     return table

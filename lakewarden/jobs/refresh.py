@@ -1,27 +1,29 @@
 """Refreshes of single datasets and whole layers.
 
-Every step replaces its output, so a restart is just another run, and is logged in `Lake.runs`.
+Every step is logged in `Lake.runs` and publishes a whole version, so a restart is just another run.
+When all datasets are current, their versions are recorded together in `Lake.releases`.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.commerce import DATASETS, DERIVED_DATASETS, ENTITIES, PURCHASED
-from lakewarden.jobs.curated import RECIPES, build_dataset
+from lakewarden.commerce import DATASETS, DERIVED_DATASETS, ENTITIES, GOVERNED_DATASETS, PURCHASED
+from lakewarden.jobs import curated, reporting
+from lakewarden.jobs.curated import RECIPES
 from lakewarden.jobs.processed import rebuild_table
-from lakewarden.jobs.reporting import REPORTS, publish_report
+from lakewarden.jobs.reporting import REPORTS
+from lakewarden.jobs.updates import catch_up
 from lakewarden.lake import Lake
-from lakewarden.model import MONTH, Dataset, Entity
+from lakewarden.model import MONTH, RAW, Dataset, Entity
 from lakewarden.operators.cleaning import with_month
 from lakewarden.operators.joins import union_all
 from lakewarden.parallel import attempt_each
-from lakewarden.sources import files
 from lakewarden.sources.catalog import quoted
 
 logger = logging.getLogger(__name__)
@@ -51,33 +53,39 @@ def refresh_table(lake: Lake, entity: Entity, run_date: date) -> None:
         rebuild_table(lake.spark, entity, lake.raw, lake.processed, run_date)
 
 
-def refresh_dataset(lake: Lake, dataset: Dataset, run_date: date) -> None:
-    """Rebuilds and registers one curated dataset or governance report from the processed layer."""
-    basis = _basis(lake, dataset)
+def refresh_dataset(lake: Lake, dataset: Dataset, run_date: date, *, whole: bool = True) -> None:
+    """Builds and registers one curated dataset or governance report from the processed layer.
+
+    Without `whole`, only the rows that the changes of its inputs touch are worked out again.
+    """
     with lake.runs.run(dataset.name):
         if dataset in REPORTS:
-            publish_report(lake, dataset, run_date, refresh=True)
+            reporting.publish_report(lake, dataset, run_date, refresh=True)
         else:
-            build_dataset(lake.spark, dataset, lake.processed, lake.curated)
+            build = curated.build_dataset if whole else curated.update_dataset
+            build(lake.spark, dataset, lake.processed, lake.curated)
             lake.register(dataset)
-    files.write_text(lake.spark, _basis_path(lake, dataset), basis)
 
 
 def refresh_stale(
     lake: Lake, run_date: date, failed: Mapping[str, Exception] | None = None
 ) -> None:
-    """Rebuilds the curated datasets and reports whose processed tables changed since their build.
+    """Updates the curated datasets and reports whose processed tables or run date have changed.
 
     What is stale is read from the lake, so a run catches up on whatever an earlier one left undone.
     Datasets over the `failed` tables keep their last version, and `RefreshFailed` ends the run.
     """
-    derived = [
-        dataset
-        for dataset in DERIVED_DATASETS
-        if lake.table(dataset).is_incomplete()
-        or files.read_text(lake.spark, _basis_path(lake, dataset), "") != _basis(lake, dataset)
-    ]
-    _refresh_derived(lake, run_date, derived, failed or {})
+    _refresh_derived(lake, run_date, DERIVED_DATASETS, failed or {})
+
+
+def update_lake(lake: Lake, run_date: date, failed: Mapping[str, Exception] | None = None) -> None:
+    """Brings all layers in line with recorded corrections and the run date, by the keys concerned.
+
+    The `failed` tables, and the datasets over them, are left as they are.
+    """
+    failed = failed or {}
+    sound = [entity for entity in ENTITIES if entity.name not in failed]
+    refresh_stale(lake, run_date, {**failed, **_refresh_tables(lake, run_date, sound, catch_up)})
 
 
 def refresh_processed_layer(lake: Lake, run_date: date) -> None:
@@ -98,13 +106,7 @@ def refresh_lake(lake: Lake, run_date: date, changed: Sequence[Entity] = ENTITIE
     depend on it and leaves their last version in place. The others are still built, and
     `RefreshFailed` is raised at the end.
     """
-
-    def clean_table(entity: Entity) -> None:
-        refresh_table(lake, entity, run_date)
-        lake.register_processed(entity)
-
-    errors = attempt_each(lake.spark, changed, clean_table)
-    failed = {entity.name: error for entity, error in errors.items()}
+    failed = _refresh_tables(lake, run_date, changed, refresh_table)
     _refresh_derived(lake, run_date, _built_from(entity.name for entity in changed), failed)
 
 
@@ -124,11 +126,23 @@ def step_counts(lake: Lake) -> DataFrame:
     )
 
 
-def control_totals(rows: DataFrame, name: str | None) -> DataFrame:
-    """One row with a dataset's `row_count` and, if it holds money, its `amount_total`."""
+def control_totals(rows: DataFrame, name: str | None, *more: Column) -> DataFrame:
+    """One row with a dataset's `row_count`, its `amount_total` if it holds money, and `more`."""
     amount = F.col(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None)
     return rows.agg(
-        F.count("*").alias("row_count"), F.sum(amount.cast("double")).alias("amount_total")
+        F.count("*").alias("row_count"), F.sum(amount.cast("double")).alias("amount_total"), *more
+    )
+
+
+def census(
+    read: Callable[[Dataset], DataFrame], more: Callable[[Dataset], Sequence[Column]] = lambda _: ()
+) -> DataFrame:
+    """Per `layer` and `dataset`, raw tables too: the control totals of what `read` gives for it."""
+    return union_all(
+        control_totals(read(each), None if each.layer == RAW else each.name, *more(each)).select(
+            F.lit(each.layer).alias("layer"), F.lit(each.name).alias("dataset"), "*"
+        )
+        for each in GOVERNED_DATASETS
     )
 
 
@@ -171,29 +185,43 @@ def _by_name(lake: Lake, dataset: Dataset) -> DataFrame:
     return lake.spark.table(quoted(lake.database(dataset.layer), dataset.name))
 
 
+def _refresh_tables(
+    lake: Lake, run_date: date, entities: Sequence[Entity], job: Callable[..., None]
+) -> dict[str, Exception]:
+    def refresh(entity: Entity) -> None:
+        job(lake, entity, run_date)
+        lake.register(entity.processed)
+
+    return {each.name: error for each, error in attempt_each(lake.spark, entities, refresh).items()}
+
+
 def _refresh_derived(
     lake: Lake, run_date: date, derived: Sequence[Dataset], failed: Mapping[str, Exception]
 ) -> None:
+    def refresh(dataset: Dataset) -> None:
+        if _is_current(lake, dataset, run_date):
+            lake.register(dataset)
+        else:
+            refresh_dataset(lake, dataset, run_date, whole=False)
+
     skipped = _built_from(failed)
-    ready = [dataset for dataset in derived if dataset not in skipped]
-    errors = attempt_each(lake.spark, ready, lambda each: refresh_dataset(lake, each, run_date))
+    errors = attempt_each(lake.spark, [each for each in derived if each not in skipped], refresh)
     failed = {**failed, **{dataset.name: error for dataset, error in errors.items()}}
     if failed:
         cause = next(iter(failed.values()))
         raise RefreshFailed(failed, [dataset.name for dataset in skipped]) from cause
+    if all(each in derived or _is_current(lake, each, run_date) for each in DERIVED_DATASETS):
+        lake.releases.add({each.name: lake.table(each).current().number for each in DATASETS})
 
 
-def _inputs(dataset: Dataset) -> Sequence[Entity]:
-    return [REPORTS[dataset].source] if dataset in REPORTS else RECIPES[dataset].inputs
-
+def _is_current(lake: Lake, dataset: Dataset, run_date: date) -> bool:
+    if dataset in REPORTS:
+        return reporting.is_current(lake, dataset, run_date)
+    return curated.is_current(lake.spark, dataset, lake.processed, lake.curated)
 
-def _basis(lake: Lake, dataset: Dataset) -> str:
-    """The versions of the processed tables that a dataset reads."""
-    return "".join(f"{lake.table(entity.processed).version()}/" for entity in _inputs(dataset))
 
-
-def _basis_path(lake: Lake, dataset: Dataset) -> str:
-    return f"{lake.work_folder(dataset.layer, 'built_from')}/{dataset.name}"
+def _inputs(dataset: Dataset) -> Sequence[Entity]:
+    return [REPORTS[dataset].source] if dataset in REPORTS else RECIPES[dataset].inputs
 
 
 def _built_from(table_names: Iterable[str]) -> list[Dataset]:

@@ -1,12 +1,17 @@
-"""Stored reports: named Snappy Parquet tables in the reporting database."""
+"""Stored reports: named Snappy Parquet tables in the reporting database.
+
+The three governance reports do not scan their tables. They take the figures that were counted while
+a table was written, or carry their last figures on by the rows that updates have changed since.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.commerce import (
     ACCOUNTS,
@@ -15,9 +20,16 @@ from lakewarden.commerce import (
     ORDERS_VOLUME,
     PURCHASES,
 )
+from lakewarden.jobs.curated import BUILT_FROM
 from lakewarden.lake import Lake
-from lakewarden.model import REPORTING, Dataset, Entity
+from lakewarden.model import REPORTING, VERSION, Dataset, Entity
+from lakewarden.operators.cleaning import stamp
 from lakewarden.plans import reports
+from lakewarden.sources import files
+from lakewarden.sources.trail import ACCESS_TRAIL
+from lakewarden.sources.versioned import VersionedTable
+
+REPORT_DATE = "report_date"
 
 
 class ReportExists(FileExistsError):
@@ -26,34 +38,84 @@ class ReportExists(FileExistsError):
 
 @dataclass(frozen=True)
 class Report:
-    """The entity that a report is about, and its plan over that entity's rows and the run date."""
+    """The entity that a report is about, and three ways to the same figures.
+
+    Attributes:
+        scanned: From all rows of the table.
+        measured: From the metrics of the write that filled it.
+        carried: From the last figures and the changed rows; None if they do not suffice.
+    """
 
     source: Entity
-    plan: Callable[[DataFrame, date], DataFrame]
+    scanned: Callable[[DataFrame], DataFrame]
+    measured: Callable[[SparkSession, Mapping[str, Any]], DataFrame]
+    carried: Callable[[DataFrame, DataFrame], DataFrame | None]
 
 
 REPORTS = {
-    CUSTOMER_DATA_QUALITY: Report(ACCOUNTS, reports.customer_data_quality),
-    DATA_FRESHNESS: Report(PURCHASES, reports.data_freshness),
-    ORDERS_VOLUME: Report(PURCHASES, lambda orders, _: reports.orders_volume(orders)),
+    CUSTOMER_DATA_QUALITY: Report(
+        ACCOUNTS, reports.customer_quality, reports.measured_quality, reports.carried_quality
+    ),
+    DATA_FRESHNESS: Report(
+        PURCHASES, reports.freshness, reports.measured_freshness, reports.carried_freshness
+    ),
+    ORDERS_VOLUME: Report(
+        PURCHASES, reports.orders_volume, reports.measured_volume, reports.carried_volume
+    ),
 }
 
 
-def publish(lake: Lake, name: str, rows: DataFrame, *, refresh: bool = False) -> str:
+def publish(
+    lake: Lake,
+    name: str,
+    rows: DataFrame,
+    *,
+    refresh: bool = False,
+    notes: Mapping[str, Any] | None = None,
+) -> str:
     """Stores any rows as a report and returns its SQL name.
 
     A published report is evidence, so replacing one raises `ReportExists` without `refresh`.
     """
-    dataset = Dataset(name, REPORTING, dict(rows.dtypes))
+    dataset = Dataset(name, REPORTING, dict(rows.dtypes), versioned=True)
     table = lake.table(dataset)
+    entries = files.find(lake.spark, table.path, files.VISIBLE)
+    if name.lower() == ACCESS_TRAIL.name or not all(e.startswith(VERSION) for e in entries):
+        raise ValueError(f"{name} is a table of one of the lake's own jobs")
+    if VERSION in map(str.lower, rows.columns):
+        raise ValueError(f"a report cannot have a column called {VERSION}")
     if not refresh and not table.is_blank():
         raise ReportExists(f"report {name} exists; ask for a refresh to replace it")
-    table.overwrite(rows)
+    table.overwrite(rows, notes=notes)
     return lake.register(dataset)
 
 
 def publish_report(lake: Lake, dataset: Dataset, run_date: date, *, refresh: bool = False) -> str:
     """Publishes a governance report over the stored processed layer and returns its SQL name."""
-    report = REPORTS[dataset]
-    rows = report.plan(lake.table(report.source.processed).read(), run_date)
-    return publish(lake, dataset.name, rows.select(*dataset.columns), refresh=refresh)
+    source = lake.table(REPORTS[dataset].source.processed).at()
+    figures = _figures(REPORTS[dataset], source, lake.table(dataset))
+    rows = stamp(figures, REPORT_DATE, run_date).select(*dataset.columns)
+    notes = _basis(dataset, source, run_date)
+    return publish(lake, dataset.name, rows, refresh=refresh, notes=notes)
+
+
+def is_current(lake: Lake, dataset: Dataset, run_date: date) -> bool:
+    """Whether a governance report is of its table's current version and, if dated, of that day."""
+    table, source = lake.table(dataset), lake.table(REPORTS[dataset].source.processed)
+    return not table.is_blank() and table.current().notes == _basis(dataset, source, run_date)
+
+
+def _basis(dataset: Dataset, source: VersionedTable, run_date: date) -> dict[str, Any]:
+    dated = {REPORT_DATE: str(run_date)} if REPORT_DATE in dataset.columns else {}
+    return {BUILT_FROM: [source.current().number], **dated}
+
+
+def _figures(report: Report, source: VersionedTable, published: VersionedTable) -> DataFrame:
+    if metrics := source.current().metrics:
+        return report.measured(source.spark, metrics)
+    basis = None if published.is_blank() else published.current().notes.get(BUILT_FROM)
+    if basis and (change_sets := source.change_sets_since(*basis)) is not None:
+        carried = report.carried(published.read(), source.read_changes(change_sets))
+        if carried is not None:
+            return carried
+    return report.scanned(source.read())

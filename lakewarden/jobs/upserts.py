@@ -13,30 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.commerce import ORDERS
+from lakewarden.jobs.processed import receivable
+from lakewarden.jobs.updates import compete
 from lakewarden.lake import Lake
 from lakewarden.model import PROCESSED, Dataset, Entity
-from lakewarden.operators.cleaning import clean, finish, survivors
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.cleaning import survivors, to_stored, valid_rows
+from lakewarden.operators.joins import lookup, union_all
 from lakewarden.operators.keysets import key_set
-from lakewarden.sources.merge import recover, upsert
 from lakewarden.sources.scratch import cached
 from lakewarden.sources.tables import Table
 from lakewarden.sources.uploads import read_conforming
 
 
-def absorb_orders(table: Table, cleaned: DataFrame) -> None:
-    """Merges cleaned orders into the stored ones with the outcome of a full rebuild.
+def merge_orders(lake: Lake, raw: DataFrame, delivery: str) -> DataFrame:
+    """Upserts new raw order rows and returns the change set, with an `action` per order.
 
-    Stored orders keep their load date and are not masked, so they can compete with the new rows
-    directly. That makes the merge independent of the order of deliveries and safe to repeat.
+    The outcome is that of a full rebuild, in whatever order deliveries come.
     """
-    upsert(table, cleaned, ORDERS.key, lambda rows: finish(survivors(rows, ORDERS), ORDERS))
-
-
-def merge_orders(lake: Lake, raw: DataFrame, delivery: str) -> DataFrame:
-    """Upserts new raw order rows and returns the change set, with an `action` per order."""
-    changes = _change_set(lake, ORDERS, clean(raw, ORDERS), delivery, compared=())
-    absorb_orders(lake.table(ORDERS.processed), changes)
+    history = lake.history(ORDERS)
+    changes = _change_set(lake, history.entity, raw, delivery, None, compared=())
+    compete(lake, history.entity, history.admitted(changes))
     return changes
 
 
@@ -47,9 +43,16 @@ def merge_uploads(
 
     An upload is a deliberate correction: it replaces the stored row whatever its date.
     """
-    cleaned = clean(read_conforming(uploads, entity), entity, run_date)
-    changes = _change_set(lake, entity, cleaned, delivery, compared=entity.attributes)
-    upsert(lake.table(entity.processed), changes, entity.key)
+    history = lake.history(entity)
+    entity, table = history.entity, lake.table(entity.processed)
+    lines = (read_conforming(uploads, loads.entity) for loads in history.versions)
+    raw = union_all(lines, fill_missing=True)
+    changes = _change_set(lake, entity, raw, delivery, run_date, compared=entity.attributes)
+    if table.is_blank():
+        table.overwrite(changes, lake.bucket_count())
+    else:
+        with key_set(changes, entity.key) as touched:
+            table.replace_keys(touched, changes, run_date)
     return changes
 
 
@@ -61,20 +64,27 @@ def with_actions(lake: Lake, entity: Entity, changes: DataFrame) -> DataFrame:
 
 
 def _change_set(
-    lake: Lake, entity: Entity, cleaned: DataFrame, delivery: str, compared: Sequence[str]
+    lake: Lake,
+    entity: Entity,
+    raw: DataFrame,
+    delivery: str,
+    run_date: date | None,
+    compared: Sequence[str],
 ) -> DataFrame:
     """A known key is `resent` if there are `compared` columns and none differs, else `updated`."""
-    table = lake.table(entity.processed).create()
-    recover(table)
+    table = lake.table(entity.processed)
+    admitted = lake.history(entity).admitted(receivable(lake, entity, raw))
+    cleaned = to_stored(survivors(valid_rows(admitted, entity), entity), entity, run_date)
     content = F.struct(*(compared or entity.key))
     action = (
         F.when(F.col("_stored").isNull(), "inserted")
         .when(F.lit(bool(compared)) & (F.col("_stored") == content), "resent")
         .otherwise("updated")
     )
-    dataset = Dataset(delivery, PROCESSED, {**entity.processed.columns, "action": "string"})
+    dataset = Dataset(delivery, PROCESSED, {**entity.processed.stored_columns, "action": "string"})
     record = Table.under(lake.spark, lake.work_folder(PROCESSED, f"{entity.name}_changes"), dataset)
     with cached(cleaned) as new, key_set(new, entity.key) as touched:
-        stored = touched.within(table.read()).select(*entity.key, content.alias("_stored"))
+        known = table.no_rows() if table.is_blank() else table.read_keys(touched)
+        stored = known.select(*entity.key, content.alias("_stored"))
         record.write_once(lookup(new, stored, entity.key, "left").withColumn("action", action))
     return record.read()

@@ -1,30 +1,25 @@
-"""One catalog view per role and table, holding just the columns that the role was granted."""
+"""One catalog view per role and table with just the granted columns, and requests through them.
+
+Every request is recorded in `Lake.trail` before its result or its refusal reaches the role.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.access import AccessDenied, Policy
-from lakewarden.commerce import named
 from lakewarden.lake import Lake
-from lakewarden.model import RAW, Dataset
+from lakewarden.model import PROCESSED, RAW, Dataset
 from lakewarden.operators.joins import union_all
 from lakewarden.parallel import for_each
-from lakewarden.sources.catalog import create_database, quoted, register_loads
-from lakewarden.sources.tables import Table
-
-_TIME_ZONE = "spark.sql.session.timeZone"
-
-# The plan nodes and expressions through which a query reads stored data or runs other code.
-_REACHES_OUT = re.compile(
-    r'"class":"[\w.]*\.(?:(?!Local|OneRow|CTE)\w*Relation\w*|Script\w*|CallMethod\w*|TryReflect)"'
-)
+from lakewarden.sources.catalog import create_database, quoted
+from lakewarden.sources.trail import Usage
+from lakewarden.statements import mentioned, own_session, sql_name, used_columns
 
 
 def view_name(lake: Lake, role: str, dataset: Dataset) -> str:
@@ -33,23 +28,26 @@ def view_name(lake: Lake, role: str, dataset: Dataset) -> str:
 
 
 def publish_views(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> None:
-    """Registers stored datasets and makes their views match the policy, dropping revoked ones."""
+    """Registers stored datasets and makes their views match the policy, dropping revoked ones.
+
+    The views follow later writes. Those of a wildcard grant also follow newly declared columns.
+    """
     spark = lake.spark
 
+    def definition(role: str, dataset: Dataset) -> str:
+        if dataset.layer in (RAW, PROCESSED) and policy.grants_every_column(role, dataset):
+            hidden = f" EXCEPT ({dataset.stamp})" if dataset.stamp else ""
+            return f"WITH SCHEMA EVOLUTION AS SELECT *{hidden}"
+        return f"AS SELECT {', '.join(map(quoted, policy.granted_columns(role, dataset)))}"
+
     def publish(dataset: Dataset) -> None:
-        if dataset.layer == RAW:
-            table = register_loads(lake.loads(named(dataset.name)), lake.database(RAW))
-        else:
-            table = lake.register(dataset)
-        database = _database(lake, dataset.layer)
+        table, database = lake.register(dataset), _database(lake, dataset.layer)
         wanted = set()
         for role in policy.roles:
-            if columns := policy.granted_columns(role, dataset):
+            if policy.granted_columns(role, dataset):
                 wanted.add(_local_name(role, dataset))
-                spark.sql(
-                    f"CREATE OR REPLACE VIEW {view_name(lake, role, dataset)} "
-                    f"AS SELECT {', '.join(map(quoted, columns))} FROM {table}"
-                )
+                view = view_name(lake, role, dataset)
+                spark.sql(f"CREATE OR REPLACE VIEW {view} {definition(role, dataset)} FROM {table}")
         published = spark.sql(f"SHOW VIEWS IN {quoted(database)} LIKE '*__{dataset.name}'")
         for view in published.where("NOT isTemporary").collect():
             if view.viewName not in wanted:
@@ -58,47 +56,65 @@ def publish_views(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> No
     for layer in {dataset.layer for dataset in datasets}:
         lake.database(layer)
         create_database(spark, _database(lake, layer), lake.work_folder(layer, "catalog"))
-    for_each(spark, datasets, publish)
+    for_each(spark, map(lake.declared, datasets), publish)
 
 
 def read_as(
-    lake: Lake, policy: Policy, role: str, dataset: Dataset, columns: Sequence[str] = ()
+    lake: Lake,
+    policy: Policy,
+    role: str,
+    dataset: Dataset,
+    columns: Sequence[str] = (),
+    request_no: int | None = None,
 ) -> DataFrame:
-    """What a role gets from a table. A refusal is raised before any data is looked at."""
-    allowed = policy.authorize(role, dataset, columns)
-    return lake.spark.table(view_name(lake, role, dataset)).select(*allowed)
+    """Some columns of a table, or all granted ones. A refusal is raised before any data is read.
+
+    `request_no` is the caller's own reference, which the trail keeps.
+    """
+    dataset = lake.declared(dataset)
+    try:
+        allowed = policy.authorize(role, dataset, columns)
+    except AccessDenied:
+        asked = [name for name in columns if name in dataset.columns]
+        lake.trail.record(role, request_no, {dataset: asked}, False, None)
+        raise
+
+    def read() -> DataFrame:
+        return lake.spark.table(view_name(lake, role, dataset)).select(*allowed)
+
+    return _serve(lake, role, request_no, {dataset: allowed}, read)
 
 
 def sql_as(
-    lake: Lake, policy: Policy, role: str, statement: str, datasets: Sequence[Dataset]
+    lake: Lake,
+    policy: Policy,
+    role: str,
+    statement: str,
+    datasets: Sequence[Dataset],
+    request_no: int | None = None,
 ) -> DataFrame:
     """Runs a query over the role's published views, which it calls `LAYER_TABLE`.
 
     The query is first analysed against empty stand-ins with the granted columns. It is refused,
     before any data is read, if it is no plain query, needs anything else, or reaches past them.
+    A refused query is analysed once more with all columns, to record what it asked for.
     """
-    granted = {each: names for each in datasets if (names := policy.granted_columns(role, each))}
-    if not granted:
-        raise AccessDenied(f"{role} may not read any table")
-    session = lake.spark.newSession()
-    session.conf.set(_TIME_ZONE, lake.spark.conf.get(_TIME_ZONE))
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-
-    for dataset, names in granted.items():
-        stand_in = Table(session, dataset, "").no_rows().select(*names)
-        stand_in.createOrReplaceTempView(f"{dataset.layer}_{dataset.name}")
-    try:
-        session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
-        plan = session.sql(statement)._jdf.queryExecution().analyzed().toJSON()
-    except AnalysisException as error:
-        raise AccessDenied(f"{role} may not run this: {error.getCondition()}") from None
-    if _REACHES_OUT.search(plan):
-        raise AccessDenied(f"{role} may read nothing but the granted tables")
+    named = [lake.declared(dataset) for dataset in mentioned(statement, datasets)]
+    granted = {each: names for each in named if (names := policy.granted_columns(role, each))}
+    session = own_session(lake.spark)
+    is_reader = granted or any(policy.granted_columns(role, dataset) for dataset in datasets)
+    if not is_reader or (usage := used_columns(session, statement, granted)) is None:
+        asked = used_columns(session, statement, {each: list(each.columns) for each in named})
+        lake.trail.record(role, request_no, asked or dict.fromkeys(named, ()), False, None)
+        raise AccessDenied(f"{role} may run only queries over its granted tables and columns")
+
+    def run() -> DataFrame:
+        for dataset, names in granted.items():
+            view = session.table(view_name(lake, role, dataset)).select(*names)
+            view.createOrReplaceTempView(sql_name(dataset))
+        return session.sql(statement)
 
-    for dataset, names in granted.items():
-        view = session.table(view_name(lake, role, dataset)).select(*names)
-        view.createOrReplaceTempView(f"{dataset.layer}_{dataset.name}")
-    return session.sql(statement)
+    return _serve(lake, role, request_no, usage, run)
 
 
 def access_report(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> DataFrame:
@@ -106,7 +122,8 @@ def access_report(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> Da
 
     def decision(role: str, dataset: Dataset) -> DataFrame:
         columns = sorted(policy.granted_columns(role, dataset))
-        counted = read_as(lake, policy, role, dataset).groupBy().count() if columns else uncounted
+        view = view_name(lake, role, dataset)
+        counted = lake.spark.table(view).groupBy().count() if columns else uncounted
         return counted.select(
             F.lit(role).alias("principal"),
             F.lit(dataset.layer).alias("layer"),
@@ -117,10 +134,24 @@ def access_report(lake: Lake, policy: Policy, datasets: Sequence[Dataset]) -> Da
         )
 
     uncounted = lake.spark.sql("SELECT CAST(NULL AS BIGINT) AS count")
-    decisions = [decision(role, dataset) for role in policy.roles for dataset in datasets]
+    declared = [lake.declared(dataset) for dataset in datasets]
+    decisions = [decision(role, dataset) for role in policy.roles for dataset in declared]
     return union_all(decisions) if decisions else decision("", datasets[0]).limit(0)
 
 
+def _serve(
+    lake: Lake, role: str, request_no: int | None, usage: Usage, run: Callable[[], DataFrame]
+) -> DataFrame:
+    """The result, once the request is on record with its row count, or without if it failed."""
+    count = None
+    try:
+        result = run()
+        count = result.count()
+    finally:
+        lake.trail.record(role, request_no, usage, True, count)
+    return result
+
+
 def _database(lake: Lake, layer: str) -> str:
     return f"{lake.name}_{layer}_views"
 

@@ -6,12 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from lakewarden.commerce import ENTITIES, named
 from lakewarden.model import CURATED, PROCESSED, RAW, REPORTING, Dataset, Entity
 from lakewarden.sources import catalog
+from lakewarden.sources.buckets import bucket_count
 from lakewarden.sources.history import RawHistory
 from lakewarden.sources.raw import RawLoads
+from lakewarden.sources.releases import Releases
 from lakewarden.sources.runs import RunLog
 from lakewarden.sources.tables import Table
+from lakewarden.sources.trail import ACCESS_TRAIL, AccessTrail
+from lakewarden.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -50,17 +55,38 @@ class Lake:
 
     def history(self, entity: Entity) -> RawHistory:
         """An entity's loads in all versions, with withdrawals and repairs."""
-        return RawHistory(self.spark, entity, self.raw)
+        return RawHistory(self.spark, named(entity.name), self.raw)
 
-    def table(self, dataset: Dataset) -> Table:
-        """A dataset's table in its layer."""
-        return Table.under(self.spark, self.location(dataset.layer), dataset)
+    def declared(self, dataset: Dataset) -> Dataset:
+        """A dataset with the columns that this lake has declared for its entity since."""
+        entity = _entity_of(dataset)
+        return dataset.with_columns(self.history(entity).added_columns) if entity else dataset
+
+    def table(self, dataset: Dataset) -> Table | VersionedTable:
+        """A dataset's table in its layer, under the lake's newest declaration."""
+        kind = VersionedTable if dataset.versioned else Table
+        return kind.under(self.spark, self.location(dataset.layer), self.declared(dataset))
+
+    def bucket_count(self) -> int:
+        """Into how many key-hash buckets tables are divided when they are next written whole."""
+        return bucket_count(self.spark, self.raw)
+
+    @property
+    def trail(self) -> AccessTrail:
+        """The record of what roles have read and were refused."""
+        name = catalog.quoted(f"{self.name}_{REPORTING}", ACCESS_TRAIL.name)
+        return AccessTrail(self.spark, self.table(ACCESS_TRAIL).path, name)
 
     @property
     def runs(self) -> RunLog:
         """The log of the batch jobs that ran on this lake."""
         return RunLog(self.spark, self.work_folder(REPORTING, "run_log"))
 
+    @property
+    def releases(self) -> Releases:
+        """The versions of all datasets after each refresh that ended well."""
+        return Releases(self.spark, self.work_folder(REPORTING, "releases"))
+
     def work_folder(self, layer: str, job: str) -> str:
         """Where a job keeps state between runs. It has the same protection as the layer."""
         return f"{self.location(layer)}/_work/{job}"
@@ -68,13 +94,38 @@ class Lake:
     def database(self, layer: str) -> str:
         """The name of a layer's database, which is created if need be."""
         name = f"{self.name}_{layer}"
-        catalog.create_database(self.spark, name, self.work_folder(layer, "catalog"))
+        if not self.spark.catalog.databaseExists(catalog.quoted(name)):
+            catalog.create_database(self.spark, name, self.work_folder(layer, "catalog"))
         return name
 
     def register(self, dataset: Dataset) -> str:
-        """Makes a stored dataset queryable in its layer's database and returns its SQL name."""
-        return catalog.register_table(self.table(dataset), self.database(dataset.layer))
-
-    def register_processed(self, entity: Entity) -> str:
-        """The same for an entity's processed table, with the columns that were declared later."""
-        return self.register(self.history(entity).entity.processed)
+        """Makes a stored dataset queryable in its layer's database and returns its SQL name.
+
+        The name of an entity's raw dataset covers the loads of all its versions.
+        """
+        database = self.database(dataset.layer)
+        if dataset.versioned:
+            return self.table(dataset).register(database)
+        if entity := _entity_of(dataset):
+            return catalog.register_history(self.history(entity), database)
+        return catalog.register_table(self.table(dataset), database)
+
+    def register_trail(self) -> str:
+        """Makes the access trail queryable in the reporting database and returns its SQL name."""
+        self.database(REPORTING)
+        return self.trail.register()
+
+    def follow(self, dataset: Dataset) -> None:
+        """Lets a dataset's SQL name, if it has one, show the newest files and columns."""
+        name = catalog.quoted(f"{self.name}_{dataset.layer}", dataset.name)
+        if not self.spark.catalog.tableExists(name):
+            return
+        if dataset.versioned:
+            self.table(dataset).refresh_names()
+        else:
+            self.register(dataset)
+
+
+def _entity_of(dataset: Dataset) -> Entity | None:
+    own = (entity for entity in ENTITIES if entity.name == dataset.name)
+    return next(own, None) if dataset.layer in (RAW, PROCESSED) else None

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from lakewarden.functions.masks import Mask
@@ -24,6 +24,9 @@ LOAD_DATE = "ingestion_date"
 MONTH = ("order_year", "order_month")
 MONTH_COLUMNS = {"order_year": "int", "order_month": "int"}
 
+# Stored columns that readers never see: a row's write, its key's bucket, and its raw load date.
+VERSION, BUCKET, SOURCE_LOAD = RESERVED = ("table_version", "key_bucket", "source_load")
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string that Spark accepts."""
@@ -41,6 +44,9 @@ class Dataset:
             write need not gather rows by it.
         hidden: Columns that are stored but left out of the catalog.
         classification: How sensitive the table is, if that differs from its layer.
+        versioned: Writes publish new versions instead of changing files in place.
+        bucket_by: The id by whose hash the partitions of a versioned table are divided.
+        internal: Further stored columns, which only updates read.
     """
 
     name: str
@@ -50,6 +56,19 @@ class Dataset:
     stamped: bool = False
     hidden: tuple[str, ...] = ()
     classification: str | None = None
+    versioned: bool = False
+    bucket_by: str | None = None
+    internal: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def stamp(self) -> str | None:
+        """The partition column that has one value per write, if there is one."""
+        return self.partition_by[-1] if self.stamped else None
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The columns with the internal ones."""
+        return {**self.columns, **self.internal}
 
     @property
     def visible_columns(self) -> dict[str, str]:
@@ -59,8 +78,14 @@ class Dataset:
     @property
     def grantable_columns(self) -> list[str]:
         """The visible columns without a stamp, which the catalog has only to find the folders."""
-        stamp = self.partition_by[-1] if self.stamped else None
-        return [name for name in self.visible_columns if name != stamp]
+        return [name for name in self.visible_columns if name != self.stamp]
+
+    def with_columns(self, names: Iterable[str]) -> Dataset:
+        """An entity's raw or processed dataset with text columns that were declared later."""
+        if not (added := [(name, "string") for name in names if name not in self.columns]):
+            return self
+        columns, at = list(self.columns.items()), list(self.columns).index(LOAD_DATE)
+        return replace(self, columns=dict(columns[:at] + added + columns[at:]))
 
 
 @dataclass(frozen=True, eq=False)
@@ -130,11 +155,14 @@ class Entity:
             stamped=not self.month_of,
             hidden=self.hidden,
             classification=self.classification,
+            versioned=True,
+            bucket_by=self.key[0],
+            internal={} if self.month_of else {SOURCE_LOAD: "date"},
         )
 
     def with_column(self, name: str) -> Entity:
         """The next version, with one more text column. It comes last, so it breaks ties last."""
-        taken = {each.lower() for each in self.processed.columns}
+        taken = {each.lower() for each in (*self.processed.columns, *RESERVED)}
         if name in taken or not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"{name!r} must be a new name of lower-case letters, digits and '_'")
         return replace(self, columns={**self.columns, name: "string"}, version=self.version + 1)

@@ -12,7 +12,7 @@ from lakewarden.functions.masks import Mask
 from lakewarden.functions.parsing import UTC, is_filled, to_amount, to_text, to_type
 from lakewarden.functions.rows import computed_once
 from lakewarden.functions.times import today, utc_date
-from lakewarden.model import LOAD_DATE, MONTH, Entity
+from lakewarden.model import LOAD_DATE, MONTH, SOURCE_LOAD, Entity
 
 
 def blanks_to_null(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -43,10 +43,10 @@ def require_non_negative(typed: DataFrame, columns: Iterable[str]) -> DataFrame:
     return typed
 
 
-def valid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The typed rows that pass the entity's checks."""
+def valid_rows(raw: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows that pass the entity's checks, with the `keep` columns as they are."""
     identified = require_not_null(raw, entity.required)
-    return require_non_negative(conform(identified, entity), entity.amounts)
+    return require_non_negative(conform(identified, entity, keep), entity.amounts)
 
 
 def rejection(entity: Entity) -> Column:
@@ -129,6 +129,18 @@ def finish(chosen: DataFrame, entity: Entity, run_date: date | None = None) -> D
     return stamp(masked, LOAD_DATE, run_date or today())
 
 
+def to_stored(chosen: DataFrame, entity: Entity, run_date: date | None = None) -> DataFrame:
+    """Like `finish`, but stamped rows remember their load, so that they can defend their key."""
+    return finish(chosen.withColumn(SOURCE_LOAD, F.col(LOAD_DATE)), entity, run_date)
+
+
+def from_stored(stored: DataFrame, entity: Entity) -> DataFrame:
+    """Stored rows as typed ones with their load date. One whose load is unknown yields to any."""
+    loaded = F.col(LOAD_DATE) if entity.month_of else F.col(SOURCE_LOAD)
+    earliest = F.expr("DATE '0000-01-01'")
+    return stored.select(*entity.columns, F.coalesce(loaded, earliest).alias(LOAD_DATE))
+
+
 def clean(raw: DataFrame, entity: Entity, run_date: date | None = None) -> DataFrame:
     """The processed rows of an entity.
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.operators.joins import lookup
@@ -15,17 +15,33 @@ from lakewarden.sources.scratch import cached
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ROW = 16
 
+# Tables have a power of two of buckets, up to this.
+MAX_BUCKETS = 4096
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """The bucket of an id, which is the one that Spark's `bucketBy` gives it."""
+    return F.pmod(F.hash(column), F.lit(buckets))
+
 
 @dataclass(frozen=True)
 class KeySet:
     """Distinct keys whose size has been measured.
 
     A small set is broadcast, so a large table is filtered as it is scanned and never shuffled.
-    Beyond `BROADCAST_BYTES` the joins are left to Spark.
+    Beyond `BROADCAST_BYTES` the joins are left to Spark. `slots` are the buckets of the first key
+    column in a table that has the most.
     """
 
     rows: DataFrame
-    is_small: bool
+    is_small: bool = False
+    slots: Sequence[int] = range(MAX_BUCKETS)
+
+    def buckets(self, column: str | None, count: int) -> set[int]:
+        """The buckets that can hold these keys, in a table that has `count` of them by `column`."""
+        if column == self.rows.columns[0] or not self.slots:
+            return {slot % count for slot in self.slots}
+        return set(range(count))
 
     def within(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of these keys."""
@@ -45,5 +61,8 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeySet]:
     """The distinct keys of the rows, computed once and kept for the length of a block."""
     with cached(rows.select(*keys).distinct()) as distinct:
         text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
-        size = distinct.agg(F.sum(F.octet_length(text) + _BYTES_PER_ROW)).first()[0]
-        yield KeySet(distinct, is_small=(size or 0) <= BROADCAST_BYTES)
+        size, slots = distinct.agg(
+            F.sum(F.octet_length(text) + _BYTES_PER_ROW),
+            F.collect_set(bucket_of(keys[0], MAX_BUCKETS)),
+        ).first()
+        yield KeySet(distinct, (size or 0) <= BROADCAST_BYTES, slots)

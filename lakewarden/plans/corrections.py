@@ -1,4 +1,4 @@
-"""What withdrawing a load or repairing rejected rows does to each processed key."""
+"""What withdrawing a load, repairing rejected rows or restoring a version does to the tables."""
 
 from __future__ import annotations
 
@@ -11,10 +11,15 @@ from lakewarden.model import LOAD_DATE, Entity
 from lakewarden.operators.cleaning import rejection, survivors, valid_rows
 from lakewarden.operators.joins import lookup
 from lakewarden.operators.keysets import KeySet
+from lakewarden.plans.integrity import HALF_A_CENT
 
 # Digits, a comma, and one or two digits. With three, the comma may separate thousands.
 _DECIMAL_COMMA = r"^(\s*\d+),(\d{1,2}\s*)\z"
 
+# When versions are compared: the sums, whose last digits are chance, and what is left out.
+_SUMS = ("total_spent", "total_revenue")
+_NOT_COMPARED = (LOAD_DATE, "avg_order_value")
+
 
 def withdrawal_effects(raw: DataFrame, entity: Entity, day: date, loaded: KeySet) -> DataFrame:
     """Per key whose survivor is of that day: is it `removed`, `reverted` or `unchanged` without it.
@@ -45,12 +50,10 @@ def with_repaired_amounts(quarantined: DataFrame, entity: Entity) -> DataFrame:
 
     Each keeps its row of the quarantine as `entry`.
     """
-
-    def field(name: str) -> Column:
-        text = F.try_element_at("record", F.lit(name))
-        return F.regexp_replace(text, _DECIMAL_COMMA, "$1.$2") if name in entity.amounts else text
-
-    fields = (field(name).alias(name) for name in entity.columns)
+    fields = (
+        _repaired(F.try_element_at("record", F.lit(name)), name, entity).alias(name)
+        for name in entity.columns
+    )
     return (
         quarantined.where(F.col("table_name") == entity.name)
         .select(F.struct("*").alias("entry"), *fields, LOAD_DATE)
@@ -58,6 +61,14 @@ def with_repaired_amounts(quarantined: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def unrepaired(raw: DataFrame, repairs: DataFrame, entity: Entity) -> DataFrame:
+    """The raw rows whose repaired form is not among the `repairs`."""
+    columns = list(entity.raw.columns)
+    form = F.struct(*(_repaired(F.col(name), name, entity).alias(name) for name in columns))
+    known = repairs.select(F.struct(*columns).alias("_form"))
+    return lookup(raw.withColumn("_form", form), known, ["_form"], "left_anti").drop("_form")
+
+
 def repair_effects(
     raw: DataFrame, repairs: DataFrame, entity: Entity, repaired: KeySet
 ) -> DataFrame:
@@ -76,6 +87,34 @@ def repair_effects(
     )
 
 
+def restore_effects(replaced: DataFrame, restored: DataFrame) -> DataFrame:
+    """One row: how many rows only the first version has, and how many only the second.
+
+    Each surplus copy of a row counts, and a changed row counts on both sides.
+    """
+    exact = [name for name in replaced.columns if name not in (*_SUMS, *_NOT_COMPARED)]
+    total = F.coalesce(*(set(_SUMS) & set(replaced.columns)), F.lit(None).cast("double"))
+    old, new = (
+        rows.select(*exact, total.alias("_sum"), F.lit(rows is restored).alias("_restored"))
+        for rows in (replaced, restored)
+    )
+    sides = old.union(new).groupBy(*exact).agg(
+        F.expr("count_if(NOT _restored) AS _old"),
+        F.expr("count_if(_restored) AS _new"),
+        F.expr("max(_sum) FILTER (WHERE NOT _restored) AS _old_sum"),
+        F.expr("max(_sum) FILTER (WHERE _restored) AS _new_sum"),
+    )
+    alike = f"_old_sum <=> _new_sum OR abs(_old_sum - _new_sum) < {HALF_A_CENT}"
+    return sides.withColumn("_both", F.expr(f"if({alike}, least(_old, _new), 0)")).selectExpr(
+        "coalesce(sum(_old - _both), 0) AS rows_undone",
+        "coalesce(sum(_new - _both), 0) AS rows_restored",
+    )
+
+
+def _repaired(text: Column, name: str, entity: Entity) -> Column:
+    return F.regexp_replace(text, _DECIMAL_COMMA, "$1.$2") if name in entity.amounts else text
+
+
 def _best(valid: DataFrame, entity: Entity, name: str) -> DataFrame:
     values = F.struct(*entity.attributes, LOAD_DATE).alias(name)
     return survivors(valid, entity).select(*entity.key, values)

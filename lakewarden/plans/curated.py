@@ -98,10 +98,16 @@ def customer_orders_summary(
     )
 
 
-def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each item whose order and product exist, with all of the order's columns and the category."""
+def order_lines(
+    orders: DataFrame, items: DataFrame, products: DataFrame, *, bucketed: bool = False
+) -> DataFrame:
+    """Each item whose order and product exist, with all of the order's columns and the category.
+
+    `bucketed` says that orders and items lie in the same, evenly filled buckets. They are then
+    joined where they lie, instead of by a shuffle that could split a hot order.
+    """
     lines = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
-    ordered = lookup(lines, orders, ["order_id"])
+    ordered = lines.join(orders, "order_id") if bucketed else lookup(lines, orders, ["order_id"])
     described = lookup(ordered, products.select("product_id", CATEGORY), ["product_id"])
     return described.withColumn("total_price", total_price())
 
@@ -112,7 +118,12 @@ def order_details_per_item(orders: DataFrame, items: DataFrame, products: DataFr
 
 
 def order_details_enriched(
-    orders: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    payments: DataFrame,
+    *,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Enriched lines, each once per payment of its order and once if the order is unpaid.
 
@@ -121,7 +132,7 @@ def order_details_enriched(
     """
     counts = payments_per_order(payments).where("payments > 1").select("order_id", "payments")
     counted = orders.join(counts, "order_id", "left").fillna(1, ["payments"])
-    lines = order_lines(in_chunks(counted, "payments"), items, products)
+    lines = order_lines(in_chunks(counted, "payments"), items, products, bucketed=bucketed)
     return repeat(lines.select(*ORDER_DETAILS_ENRICHED.columns, "payments"), "payments")
 
 

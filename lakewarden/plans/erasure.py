@@ -6,6 +6,7 @@ person's rows when they are sent again, without keeping a list of who asked.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +17,16 @@ from lakewarden.operators.components import connected_components
 from lakewarden.operators.joins import lookup, matching, union_all
 from lakewarden.operators.keysets import KeySet
 from lakewarden.sources.scratch import snapshot
+from lakewarden.sources.tables import folder_sql
 
 # Ids of different kinds are different things, even if they are spelled alike.
 PERSON, ACCOUNT, ORDER = KINDS = ("customer_unique_id", "customer_id", "order_id")
 
 DIGEST = "id_digest"
 
+# The id columns of the lake's reports that never name a person, an account or an order.
+_IMPERSONAL = ("product_id", "seller_id", "event_id", "run_id", "version_id")
+
 
 def digest_of(kind: str, value: Column | None = None) -> Column:
     """The digest of an id, by default the one in the column of its kind; null if there is none."""
@@ -51,27 +56,36 @@ def erased_ids(
     return union_all([holders, their_orders.toDF(DIGEST)]).distinct()
 
 
-def held_ids(rows: DataFrame) -> list[Column]:
-    """The digest of each id that a table's rows can hold, in a column or a quarantined record."""
-    direct = [digest_of(kind) for kind in KINDS if dict(rows.dtypes).get(kind) == "string"]
-    if not dict(rows.dtypes).get("record", "").startswith("map"):
-        return direct
-    return direct + [digest_of(kind, F.try_element_at("record", F.lit(kind))) for kind in KINDS]
-
-
-def without_erased(rows: DataFrame, erased: KeySet) -> DataFrame:
-    """The rows that hold no erased id."""
-    kept = rows
-    for digest in held_ids(rows):
-        kept = erased.outside(kept.withColumn(DIGEST, digest)).drop(DIGEST)
-    return kept
+def held_ids(rows: DataFrame, *, under_any_name: bool = False) -> list[Column]:
+    """The digest of each id that a table's rows can hold, in a column or a quarantined record.
 
-
-def with_erased(rows: DataFrame, erased: KeySet) -> DataFrame:
-    """The other rows, each as often as it is stored."""
-    found, rest = [rows.limit(0)], rows
-    for digest in held_ids(rows):
-        marked = rest.withColumn(DIGEST, digest)
-        found.append(erased.within(marked).drop(DIGEST))
-        rest = erased.outside(marked).drop(DIGEST)
-    return union_all(found)
+    Reports list ids under names such as `key_id`. With `under_any_name`, every other text column
+    whose name ends like that counts as an id of each kind.
+    """
+    types = dict(rows.dtypes)
+    ids = [digest_of(kind) for kind in KINDS if types.get(kind) == "string"]
+    if types.get("record", "").startswith("map"):
+        ids += [digest_of(kind, F.try_element_at("record", F.lit(kind))) for kind in KINDS]
+    for name in sorted(types.keys() - {*KINDS, *_IMPERSONAL}) if under_any_name else ():
+        if types[name] == "string" and f"_{name}".lower().endswith("_id"):
+            ids += [digest_of(kind, F.col(f"`{name}`")) for kind in KINDS]
+    return ids
+
+
+def without_erased(rows: DataFrame, erased: KeySet, ids: Sequence[Column] = ()) -> DataFrame:
+    """The rows in which none of the `ids`, by default all that they hold, is an erased one."""
+    for digest in ids or held_ids(rows):
+        rows = erased.outside(rows.withColumn(DIGEST, digest)).drop(DIGEST)
+    return rows
+
+
+def find_erased(
+    rows: DataFrame, erased: KeySet, ids: Sequence[Column], layout: Sequence[str]
+) -> tuple[list[Column], list[str]]:
+    """In one scan: which of the `ids` are erased in some row, and the partitions of those rows."""
+    if not ids:
+        return [], []
+    each = F.posexplode(F.array(*ids)).alias("place", DIGEST)
+    found = erased.within(rows.select(F.expr(folder_sql(layout)).alias("folder"), each))
+    places, folders = found.agg(F.collect_set("place"), F.collect_set("folder")).first()
+    return [ids[place] for place in places], sorted(folders)

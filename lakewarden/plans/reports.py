@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.commerce import PURCHASED
+from lakewarden.commerce import CUSTOMERS, ORDERS, PURCHASED
 from lakewarden.model import MONTH
+from lakewarden.operators.multisets import gain
+
+# More than there are months in the years that a time can have. With room for every item, the
+# frequent-items sketch drops none and its counts are exact.
+_ALL_MONTHS = 2**17
+
+# Per entity, the mergeable aggregates that are taken while its processed table is written.
+WRITE_METRICS = {
+    CUSTOMERS.name: {"records": "count(*)", "ids": "count(customer_id)"},
+    ORDERS.name: {
+        "latest": f"max(unix_micros({PURCHASED}))",
+        "months": "approx_top_k(coalesce(order_year * 100 + order_month, 0), "
+        f"{_ALL_MONTHS}, {_ALL_MONTHS})",
+    },
+}
 
 
 def null_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -31,14 +47,41 @@ def volume(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.count("*").alias(name))
 
 
-def customer_data_quality(customers: DataFrame, run_date: date) -> DataFrame:
+def customer_quality(customers: DataFrame) -> DataFrame:
     """How many customers there are and how many lack an id, which cleaning should leave at 0."""
-    return _dated(null_counts(customers, "customer_id"), run_date)
+    return null_counts(customers, "customer_id")
+
+
+def measured_quality(spark: SparkSession, metrics: Mapping[str, Any]) -> DataFrame:
+    """`customer_quality` from the `WRITE_METRICS` of the customers."""
+    return _one_row(spark).select(_id_counts(F.lit(metrics["records"]), F.lit(metrics["ids"])))
+
 
+def carried_quality(last: DataFrame, changes: DataFrame) -> DataFrame:
+    """`customer_quality` from its last figures and the customers that have changed since."""
+    ids = F.when(F.col("customer_id").isNotNull(), gain()).otherwise(0)
+    gains = changes.select(_id_counts(gain(), ids))
+    return last.select(gains.columns).union(gains).agg(*(F.sum(c).alias(c) for c in gains.columns))
 
-def data_freshness(orders: DataFrame, run_date: date) -> DataFrame:
+
+def freshness(orders: DataFrame) -> DataFrame:
     """The latest purchase that has reached the lake."""
-    return _dated(latest(orders, PURCHASED, "latest_order_time"), run_date)
+    return latest(orders, PURCHASED, "latest_order_time")
+
+
+def measured_freshness(spark: SparkSession, metrics: Mapping[str, Any]) -> DataFrame:
+    """`freshness` from the `WRITE_METRICS` of the orders."""
+    time = F.timestamp_micros(F.lit(metrics["latest"]).cast("bigint"))
+    return _one_row(spark).select(time.alias("latest_order_time"))
+
+
+def carried_freshness(last: DataFrame, changes: DataFrame) -> DataFrame | None:
+    """`freshness` from its last figure and the changed orders; None if the latest may be gone."""
+    gains = changes.groupBy(PURCHASED).agg(F.sum(gain()).alias("gain"))
+    known = last.select(F.col("latest_order_time").alias(PURCHASED))
+    if not gains.where("gain < 0").join(known, PURCHASED, "left_semi").isEmpty():
+        return None
+    return freshness(known.union(gains.where("gain > 0").select(PURCHASED)))
 
 
 def orders_volume(orders: DataFrame) -> DataFrame:
@@ -46,10 +89,36 @@ def orders_volume(orders: DataFrame) -> DataFrame:
     return volume(orders, MONTH, "total_orders")
 
 
+def measured_volume(spark: SparkSession, metrics: Mapping[str, Any]) -> DataFrame:
+    """`orders_volume` from the `WRITE_METRICS` of the orders."""
+    counted = F.from_json(F.lit(json.dumps(metrics["months"])), "array<array<bigint>>")
+    return (
+        _one_row(spark)
+        .select(F.explode(counted).alias("counted"))
+        .selectExpr(
+            "int(nullif(counted[0], 0) div 100) AS order_year",
+            "int(nullif(counted[0], 0) % 100) AS order_month",
+            "counted[1] AS total_orders",
+        )
+    )
+
+
+def carried_volume(last: DataFrame, changes: DataFrame) -> DataFrame:
+    """`orders_volume` from its last figures and the orders that have changed since."""
+    both = last.unionByName(changes.select(*MONTH, gain().alias("total_orders")))
+    totals = both.groupBy(*MONTH).agg(F.sum("total_orders").alias("total_orders"))
+    return totals.where("total_orders > 0")
+
+
 def preview(rows: DataFrame, size: int = 10) -> DataFrame:
     """Any few rows, as a check that a table can be read. Spark stops reading once it has them."""
     return rows.limit(size)
 
 
-def _dated(report: DataFrame, run_date: date) -> DataFrame:
-    return report.select(F.lit(run_date).alias("report_date"), "*")
+def _one_row(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1)
+
+
+def _id_counts(records: Column, ids: Column) -> list[Column]:
+    names = ("total_records", "non_null_customer_id", "null_customer_id")
+    return [n.cast("bigint").alias(name) for n, name in zip((records, ids, records - ids), names)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.times import utc_date
 from lakewarden.model import LOAD_DATE, Entity
+from lakewarden.operators.cleaning import apply_masks, survivors, valid_rows
 from lakewarden.plans.raw_quality import newest_loads
 
 
@@ -25,6 +27,17 @@ def apply_retention(
     return rows.where(is_retained(days, run_date, column))
 
 
+def archived_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """What later builds need of expiring loads: the best row of each key, as text and masked.
+
+    A key that has named several parents keeps a row for each, since an erasure follows such links.
+    """
+    valid = valid_rows(raw.withColumn("_text", F.struct(*entity.columns)), entity, keep=["_text"])
+    links = tuple(dict.fromkeys((*entity.key, *entity.required)))
+    linked = replace(entity, key=links, columns={**entity.columns, "_text": "struct"})
+    return apply_masks(survivors(valid, linked).select("_text.*", LOAD_DATE), entity.masks)
+
+
 def expiry_impact(raw: DataFrame, entity: Entity, days: int, run_date: date) -> DataFrame:
     """One row: how many raw rows expire, and how many keys a rebuild would then lose.
 

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
+from itertools import product
 
-from lakewarden.access import ANALYST, DEFAULT_POLICY, Policy
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakewarden.access import ANALYST, DEFAULT_POLICY, AccessDenied, Policy
 from lakewarden.commerce import (
     BUCKET_RETENTION_DAYS,
+    CITY,
     CURATED_DATASETS,
     CUSTOMER_ORDERS_SUMMARY,
     CUSTOMERS,
     GOVERNED_DATASETS,
+    ORDER_DETAILS_ENRICHED,
     ORDER_ITEMS,
     PAYMENTS,
     PURCHASES,
     RETENTION_DAYS,
     SALES_METRICS,
 )
-from lakewarden.jobs import audits, erasure, views
-from lakewarden.model import RAW
+from lakewarden.jobs import audits, erasure, purge, refresh, views
+from lakewarden.model import LOAD_DATE, RAW, Dataset
 from lakewarden.operators.cleaning import blanks_to_null
+from lakewarden.parallel import for_each
 from lakewarden.plans import curated, privacy, raw_quality, retention
 from lakewarden.queries.support import (
     RUN_DATE,
@@ -31,9 +38,22 @@ from lakewarden.queries.support import (
     scratch_lake,
 )
 from lakewarden.sources.export import Export
+from lakewarden.sources.scratch import scratch_folder, snapshot
+from lakewarden.streaming import arrivals
 
 MIN_PERSONS_PER_GROUP = 5
 
+# What every role asks for in an access review: a table with some or all columns, or a query.
+REVIEW_REQUESTS = {
+    1: (SALES_METRICS, ()),
+    2: (CUSTOMER_ORDERS_SUMMARY, ()),
+    3: (ORDER_DETAILS_ENRICHED, ()),
+    4: "SELECT customer_id FROM curated_customer_orders_summary WHERE total_spent IS NOT NULL",
+    5: "SELECT order_status, payment_value "
+    "FROM processed_orders JOIN processed_payments USING (order_id)",
+    6: (CUSTOMERS.raw, (CITY,)),
+}
+
 
 def analyst_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary as the analyst's view serves it: ids and order counts only."""
@@ -59,6 +79,23 @@ def role_access_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.access_report(lake, policy, GOVERNED_DATASETS)
 
 
+def access_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lets every role make the requests of an access review, and returns the trail they leave."""
+    policy = Policy.from_table(Export(spark, data_dir).grants())
+    lake = refreshed_lake(spark, data_dir)
+    views.publish_views(lake, policy, GOVERNED_DATASETS)
+
+    def ask(role: str, number: int) -> None:
+        with suppress(AccessDenied):
+            if isinstance(request := REVIEW_REQUESTS[number], str):
+                views.sql_as(lake, policy, role, request, GOVERNED_DATASETS, number)
+            else:
+                views.read_as(lake, policy, role, *request, number)
+
+    for_each(spark, product(policy.roles, REVIEW_REQUESTS), lambda each: ask(*each))
+    return spark.table(lake.register_trail()).drop("request_id", "requested_at")
+
+
 def erase_requested_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erases the persons who asked for it from a whole lake, and counts what each table lost."""
     requests = Export(spark, data_dir).erasure_requests()
@@ -93,6 +130,30 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.apply_retention(raw, RETENTION_DAYS[RAW], RUN_DATE)
 
 
+def purge_expired_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes the expired raw loads of a lake, lets uploads arrive, and counts after each step.
+
+    The lake lies in a folder that this run has made, so here the expired files are removed too.
+    """
+    home = scratch_folder(spark)
+    lake, keys = refreshed_lake(spark, data_dir, home), ["layer", "dataset"]
+    names = dict(zip(GOVERNED_DATASETS, for_each(spark, GOVERNED_DATASETS, lake.register)))
+
+    def oldest_load(dataset: Dataset) -> list[Column]:
+        oldest = F.min(LOAD_DATE) if dataset.layer == RAW else F.lit(None).cast("date")
+        return [oldest.alias("oldest_load")]
+
+    def counts(moment: str) -> DataFrame:
+        totals = refresh.census(lambda dataset: spark.table(names[dataset]), oldest_load)
+        return totals.withColumnRenamed("row_count", moment)
+
+    before = snapshot(counts("rows_before").select(*keys, "rows_before"))
+    home.remove_parts(purge.expire_loads(lake, RETENTION_DAYS[RAW], RUN_DATE))
+    purged = snapshot(counts("rows_after_purge").select(*keys, "rows_after_purge"))
+    arrivals.refresh_curated_on_arrival(lake, Export(spark, data_dir).upload_stream(), RUN_DATE)
+    return before.join(purged, keys).join(counts("rows_at_end"), keys)
+
+
 def raw_expiry_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many processed rows a rebuild would lose once old raw loads have expired."""
     return raw_quality.per_table(

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakewarden.commerce import ENTITIES, ORDER_ITEMS
-from lakewarden.jobs import audits, corrections, refresh
-from lakewarden.queries.support import RUN_DATE, raw_lake, refreshed_lake
+from lakewarden.access import DEFAULT_POLICY, ENGINEER
+from lakewarden.commerce import ENTITIES, GOVERNED_DATASETS, ORDER_ITEMS
+from lakewarden.jobs import audits, corrections, processed, refresh, restore, views
+from lakewarden.lake import Lake
+from lakewarden.model import Dataset
+from lakewarden.parallel import for_each
+from lakewarden.plans.loads import loaded_after, loaded_by
+from lakewarden.queries.support import (
+    END_OF_HISTORY,
+    RUN_DATE,
+    raw_lake,
+    raw_tables,
+    refreshed_lake,
+    scratch_lake,
+)
 from lakewarden.sources.export import Export
+from lakewarden.sources.scratch import snapshot
+from lakewarden.streaming import arrivals
 
 FAULTY_LOAD = date(2026, 3, 11)
+LAST_LOAD = date(2026, 4, 2)
 NEW_COLUMN = "channel"
 
 
@@ -33,4 +49,46 @@ def add_declared_column(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, uploads = raw_lake(spark, data_dir, ORDER_ITEMS), Export(spark, data_dir).uploads()
     refresh.refresh_table(lake, ORDER_ITEMS, RUN_DATE)
     corrections.add_column(lake, ORDER_ITEMS, NEW_COLUMN, uploads, "uploads", RUN_DATE)
-    return lake.table(lake.history(ORDER_ITEMS).entity.processed).read()
+    return lake.table(ORDER_ITEMS.processed).read()
+
+
+def migrate_lake_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolls a column out over a running lake, and counts what a role sees as life goes on.
+
+    The role's views are published before the column exists. They are read after uploads of both
+    versions have `arrived`, and again after the last load has been `withdrawn`.
+    """
+    lake = refreshed_lake(spark, data_dir)
+    views.publish_views(lake, DEFAULT_POLICY, GOVERNED_DATASETS)
+    for_each(spark, ENTITIES, lambda entity: corrections.declare_column(lake, entity, NEW_COLUMN))
+    arrivals.refresh_curated_on_arrival(lake, Export(spark, data_dir).upload_stream(), RUN_DATE)
+    arrived = snapshot(_seen_by_engineer(lake, "arrived"))
+    corrections.withdraw(lake, ENTITIES, LAST_LOAD, RUN_DATE)
+    return arrived.union(_seen_by_engineer(lake, "withdrawn"))
+
+
+def restore_lake_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes a lake twice, puts the first release back, and says what that undoes."""
+    lake, raw = scratch_lake(spark), raw_tables(spark, data_dir)
+    for portion, run_date in ((loaded_by, END_OF_HISTORY + timedelta(1)), (loaded_after, RUN_DATE)):
+        processed.land(lake, {e: portion(raw[e], END_OF_HISTORY) for e in raw}, str(run_date))
+        refresh.refresh_lake(lake, run_date)
+    return restore.restore_release(lake, 1)
+
+
+def _seen_by_engineer(lake: Lake, stage: str) -> DataFrame:
+    def read(dataset: Dataset) -> DataFrame:
+        return lake.spark.table(views.view_name(lake, ENGINEER, dataset))
+
+    def filled(dataset: Dataset) -> list[Column]:
+        count = F.count(NEW_COLUMN) if NEW_COLUMN in lake.declared(dataset).columns else F.lit(None)
+        return [count.cast("bigint").alias("filled")]
+
+    return refresh.census(read, filled).selectExpr(
+        f"'{stage}' AS stage",
+        "layer",
+        "dataset AS table_name",
+        "row_count",
+        f"filled AS {NEW_COLUMN}_rows",
+        "amount_total",
+    )

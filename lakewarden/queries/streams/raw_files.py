@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.commerce import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from lakewarden.jobs.incremental import MonthlySales, OrderLines
-from lakewarden.jobs.refresh import monthly_inventory
+from lakewarden.jobs.refresh import monthly_inventory, refresh_table
 from lakewarden.lake import Lake
 from lakewarden.model import MONTH, Entity
+from lakewarden.parallel import for_each
 from lakewarden.queries.support import RUN_DATE, raw_lake, refreshed_lake
 from lakewarden.sources.export import Export
 from lakewarden.streaming import arrivals, loads
@@ -59,7 +60,7 @@ def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takes a stream of uploads into a cleaned lake and sums up what it now holds per table."""
     lake = raw_lake(spark, data_dir, *ENTITIES)
-    arrivals.ingest_new_files(lake, RUN_DATE)
+    for_each(spark, ENTITIES, lambda entity: refresh_table(lake, entity, RUN_DATE))
     arrivals.refresh_on_arrival(lake, Export(spark, data_dir).upload_stream(), RUN_DATE)
     return arrivals.intake_summary(lake)
 

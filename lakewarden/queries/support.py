@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.commerce import ENTITIES
 from lakewarden.jobs.curated import RECIPES, build_dataset
+from lakewarden.jobs.processed import store_table
 from lakewarden.jobs.refresh import refresh_lake
 from lakewarden.lake import Lake
 from lakewarden.model import Dataset, Entity
-from lakewarden.operators.cleaning import clean
+from lakewarden.operators.cleaning import clean, valid_rows
 from lakewarden.parallel import for_each
+from lakewarden.sources.buckets import buckets_for
 from lakewarden.sources.export import Export
+from lakewarden.sources.files import OwnFolder
 from lakewarden.sources.scratch import scratch_folder
 
 RUN_DATE = date(2026, 4, 3)
@@ -36,31 +39,36 @@ def cleaned(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataF
     return [clean(Export(spark, data_dir).raw(entity), entity, RUN_DATE) for entity in entities]
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake in the shared checkpoint folder. It lasts until the application ends."""
-    return Lake.at(spark, scratch_folder(spark).path, name=f"lake_{uuid.uuid4().hex[:12]}")
+def scratch_lake(spark: SparkSession, home: OwnFolder | None = None) -> Lake:
+    """An empty lake in a new scratch folder, or in `home`. It lasts until the application ends."""
+    home = home or scratch_folder(spark)
+    return Lake.at(spark, home.path, name=f"lake_{uuid.uuid4().hex[:12]}")
 
 
-def raw_lake(spark: SparkSession, data_dir: str, *entities: Entity) -> Lake:
+def raw_lake(
+    spark: SparkSession, data_dir: str, *entities: Entity, home: OwnFolder | None = None
+) -> Lake:
     """A scratch lake whose raw layer holds the entities' loads as CSV files."""
-    lake, export = scratch_lake(spark), Export(spark, data_dir)
+    lake, export = scratch_lake(spark, home), Export(spark, data_dir)
     for_each(spark, entities, lambda entity: lake.loads(entity).append(export.raw(entity)))
     return lake
 
 
-def refreshed_lake(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> Lake:
+def refreshed_lake(spark: SparkSession, data_dir: str, home: OwnFolder | None = None) -> Lake:
     """A scratch lake with all CSV loads and the eleven datasets that are built from them."""
-    lake = raw_lake(spark, data_dir, *ENTITIES)
-    refresh_lake(lake, run_date)
+    lake = raw_lake(spark, data_dir, *ENTITIES, home=home)
+    refresh_lake(lake, RUN_DATE)
     return lake
 
 
 def processed_lake(spark: SparkSession, data_dir: str, *entities: Entity) -> Lake:
     """A scratch lake whose processed layer holds the entities' tables."""
-    lake = scratch_lake(spark)
+    lake, export = scratch_lake(spark), Export(spark, data_dir)
+    buckets = buckets_for(spark, sum(map(export.raw_size, entities)))
 
     def store(entity: Entity) -> None:
-        lake.table(entity.processed).overwrite(*cleaned(spark, data_dir, entity))
+        valid = valid_rows(export.raw(entity), entity)
+        store_table(lake.table(entity.processed), entity, valid, RUN_DATE, buckets)
 
     for_each(spark, entities, store)
     return lake

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from lakewarden.model import LAYER_CLASSIFICATION, Dataset, ddl
+from lakewarden.model import LAYER_CLASSIFICATION, LOAD_DATE, Dataset, ddl
 from lakewarden.sources import files
+from lakewarden.sources.history import RawHistory
 from lakewarden.sources.raw import RawLoads
-from lakewarden.sources.tables import Table
+from lakewarden.sources.tables import NULL_PARTITION, Table
+
+# The database of the external tables behind the views. Only the lake's jobs need to see it.
+FILES_DATABASE_SETTING = "spark.lakewarden.filesDatabase"
+
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 def quoted(*parts: str) -> str:
@@ -29,13 +37,78 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 def register_table(table: Table, database: str) -> str:
     """Declares a Parquet table with its visible columns and all partitions; returns its name."""
     table.require_complete()
-    return _register(table.spark, database, table.dataset, table.path, "parquet", {})
+    name = quoted(database, table.dataset.name)
+    return register_folder(table.spark, name, table.dataset, table.path, "parquet", {})
 
 
 def register_loads(loads: RawLoads, database: str) -> str:
     """Declares an entity's CSV loads as a partitioned table of text; returns its name."""
-    files.make_folder(loads.spark, loads.path)
-    return _register(loads.spark, database, loads.entity.raw, loads.path, "csv", loads.read_options)
+    name = quoted(database, loads.entity.raw.name)
+    unregister(loads.spark, name)
+    return _register_loads(loads, name)
+
+
+def register_history(history: RawHistory, database: str) -> str:
+    """Names one view over the loads of all declared versions, without the expired ones.
+
+    Rows of an older version have null in the newer columns.
+    """
+    dataset = replace(history.entity.raw, name=history.first.name)
+    unexpired = f" WHERE {LOAD_DATE} > DATE '{day}'" if (day := history.expired_through) else ""
+
+    def version(loads: RawLoads) -> str:
+        own, name = loads.entity.raw.columns, files_name(loads.spark, loads.path)
+        columns = (f"`{n}`" if n in own else f"string(NULL) AS `{n}`" for n in dataset.columns)
+        return f"SELECT {', '.join(columns)} FROM {_register_loads(loads, name)}{unexpired}"
+
+    view = quoted(database, dataset.name)
+    switch_view(history.spark, view, " UNION ALL ".join(map(version, history.versions)), dataset)
+    return view
+
+
+def files_name(spark: SparkSession, *identity: object) -> str:
+    """The SQL name of an external table behind a view. It depends on `identity` alone."""
+    digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
+    return quoted(spark.conf.get(FILES_DATABASE_SETTING, "default"), f"lake_files_{digest}")
+
+
+def declare_files(
+    spark: SparkSession, dataset: Dataset, path: str, folders: Iterable[str], buckets: int
+) -> str:
+    """The name of an external Parquet table that has at least these partition folders.
+
+    Another schema or bucket count gets another table, so no view ever loses the one that it reads.
+    """
+    name, missing = files_name(spark, path, dataset.visible_columns, buckets), set(folders)
+    if spark.catalog.tableExists(name):
+        missing -= {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        spark.catalog.refreshTable(name)
+    else:
+        _create(spark, name, dataset, path, "parquet", {}, buckets)
+    added = [_partition(folder) for folder in sorted(missing)]
+    for start in range(0, len(added), _PARTITIONS_PER_STATEMENT):
+        listed = " ".join(added[start : start + _PARTITIONS_PER_STATEMENT])
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listed}")
+    return name
+
+
+def switch_view(
+    spark: SparkSession, name: str, statement: str, dataset: Dataset, comment: str = ""
+) -> None:
+    """Makes a name stand for a query. A view that exists is altered, so it is never missing."""
+    described = f"{_classified(dataset)}, comment {_text(comment)}"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"ALTER VIEW {name} AS {statement}")
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({described})")
+    else:
+        unregister(spark, name)
+        clauses = f"COMMENT {_text(comment)} TBLPROPERTIES ({_classified(dataset)})"
+        spark.sql(f"CREATE VIEW {name} {clauses} AS {statement}")
+
+
+def description(spark: SparkSession, name: str) -> str:
+    """The comment on a table or view; empty if it has none or does not exist."""
+    return (spark.catalog.tableExists(name) and spark.catalog.getTable(name).description) or ""
 
 
 def discover_partitions(spark: SparkSession, name: str) -> None:
@@ -47,29 +120,62 @@ def unregister(spark: SparkSession, name: str) -> None:
     """Forgets a table's name and leaves its files."""
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
         raise ValueError(f"{name} is not an external table; dropping it could delete data")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def _register(
+def register_folder(
     spark: SparkSession,
-    database: str,
+    name: str,
     dataset: Dataset,
     path: str,
     file_format: str,
     options: Mapping[str, str],
 ) -> str:
-    name = quoted(database, dataset.name)
-    clauses = [f"CREATE TABLE {name} ({ddl(dataset.visible_columns)}) USING {file_format}"]
-    if options:
-        clauses.append(f"OPTIONS ({', '.join(f'{k} {_text(v)}' for k, v in options.items())})")
-    if dataset.partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(dataset.partition_by)})")
-    classification = dataset.classification or LAYER_CLASSIFICATION[dataset.layer]
-    clauses.append(f"LOCATION {_text(path)} TBLPROPERTIES (classification {_text(classification)})")
+    """Declares a folder of files as an external table with all its partitions; returns `name`."""
     unregister(spark, name)
-    spark.sql(" ".join(clauses))
+    _create(spark, name, dataset, path, file_format, options)
     if dataset.partition_by:
         discover_partitions(spark, name)
     return name
+
+
+def _register_loads(loads: RawLoads, name: str) -> str:
+    """Declares the loads unless they are declared, and finds their newest folders and files."""
+    files.make_folder(loads.spark, loads.path)
+    _create(loads.spark, name, loads.entity.raw, loads.path, "csv", loads.read_options)
+    discover_partitions(loads.spark, name)
+    return name
+
+
+def _create(
+    spark: SparkSession,
+    name: str,
+    dataset: Dataset,
+    path: str,
+    file_format: str,
+    options: Mapping[str, str],
+    buckets: int = 1,
+) -> None:
+    clauses = [f"({ddl(dataset.visible_columns)}) USING {file_format}"]
+    if options:
+        clauses.append(f"OPTIONS ({', '.join(f'{k} {_text(v)}' for k, v in options.items())})")
+    if dataset.partition_by:
+        clauses.append(f"PARTITIONED BY ({', '.join(dataset.partition_by)})")
+    if buckets > 1:
+        key = dataset.bucket_by
+        clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
+    clauses.append(f"LOCATION {_text(path)} TBLPROPERTIES ({_classified(dataset)})")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {' '.join(clauses)}")
+
+
+def _classified(dataset: Dataset) -> str:
+    return f"classification {_text(dataset.classification or LAYER_CLASSIFICATION[dataset.layer])}"
+
+
+def _partition(folder: str) -> str:
+    levels = (level.split("=", 1) for level in folder.split("/"))
+    values = (f"{n} = {'null' if value == NULL_PARTITION else _text(value)}" for n, value in levels)
+    return f"PARTITION ({', '.join(values)})"

@@ -1,8 +1,4 @@
-"""Updates of tables that their job can always build again from its logs.
-
-Such a table needs none of the staging in `merge`, which writes every row twice. It is patched in
-place, and a guard remembers whether the last update ended. If not, the job rebuilds the table.
-"""
+"""Tells a job whether its logs still account for the table that it keeps current."""
 
 from __future__ import annotations
 
@@ -10,13 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from lakewarden.operators.keysets import KeySet
 from lakewarden.sources import files
-from lakewarden.sources.merge import Rewrite
-from lakewarden.sources.scratch import cached
-from lakewarden.sources.tables import Table, folder_of, partition_folders
+from lakewarden.sources.versioned import VersionedTable
 
 _BEGUN = "begun"
 
@@ -25,75 +16,35 @@ _BEGUN = "begun"
 class Guard:
     """A small file that says how a job's last update of a table ended.
 
-    It holds the table's version and the `basis` that the job's logs rest on, such as the set of
-    withdrawn loads. If either differs later, someone else has been at work.
+    It holds the table's fingerprint, the logs' number of `buckets`, and the `basis` that they rest
+    on, such as the set of withdrawn loads. If any differs later, the logs must be made anew.
     """
 
-    table: Table
+    table: VersionedTable
     path: str
     basis: Callable[[], str]
+    buckets: int
 
     def was_stopped(self) -> bool:
-        """Whether an update began and did not end, so that the table may lack rows."""
-        return self._noted() == f"{_BEGUN}/{self.basis()}"
+        """Whether an update began and did not end, so that the table may lag behind the logs."""
+        return self._noted() == self._state(_BEGUN)
 
     def is_outdated(self) -> bool:
         """Whether the logs no longer account for the table, or never did."""
         if noted := self._noted():
-            return noted != self._ended() and not self.was_stopped()
-        return bool(self.basis()) or not self.table.was_never_filled()
+            return noted != self._state(self.table.fingerprint()) and not self.was_stopped()
+        return bool(self.basis()) or not self.table.is_blank()
 
     @contextmanager
     def updating(self) -> Iterator[bool]:
         """Encloses an update, and tells it whether there is a sound table to patch."""
-        sound = self._noted() == self._ended() and not self.table.is_blank()
-        files.write_text(self.table.spark, self.path, f"{_BEGUN}/{self.basis()}")
+        sound = self._noted() == self._state(self.table.fingerprint()) and not self.table.is_blank()
+        files.write_text(self.table.spark, self.path, self._state(_BEGUN))
         yield sound
-        files.write_text(self.table.spark, self.path, self._ended())
+        files.write_text(self.table.spark, self.path, self._state(self.table.fingerprint()))
 
     def _noted(self) -> str:
         return files.read_text(self.table.spark, self.path, default="")
 
-    def _ended(self) -> str:
-        return f"{self.table.version()}/{self.basis()}"
-
-
-def patch_keys(table: Table, touched: KeySet, rows: DataFrame) -> list[str]:
-    """Puts `rows` in the place of those of the touched keys. Returns the partitions it changed.
-
-    Only a partition that loses a row is rewritten. Rows that are stored already change nothing,
-    and other partitions just get more files.
-    """
-    layout = table.dataset.partition_by
-    with (
-        cached(rows.select(*table.dataset.columns)) as new,
-        cached(touched.within(table.read())) as old,
-    ):
-        rewritten = partition_folders(old.exceptAll(new), layout)
-        in_rewritten = folder_of(layout).isin(rewritten)
-        added = new.exceptAll(old).where(~in_rewritten)
-        if grown := partition_folders(added, layout):
-            with table.changing():
-                table.append(added)
-        kept = touched.outside(table.read_partitions(rewritten))
-        patch_partitions(table, Rewrite(kept.union(new.where(in_rewritten)), rewritten))
-    return sorted({*rewritten, *grown})
-
-
-def patch_partitions(table: Table, rewrite: Rewrite) -> None:
-    """Gives the listed partitions their new rows. Those that get none are left empty."""
-    if not rewrite.partitions:
-        return
-    filled = partition_folders(rewrite.rows, table.dataset.partition_by)
-    with table.changing():
-        table.overwrite_partitions(rewrite.rows)
-        table.empty_partitions(set(rewrite.partitions) - set(filled))
-
-
-def restamp(table: Table, value: object) -> None:
-    """Gives all rows of a stamped table a new stamp. Only their one folder's name holds it."""
-    (column,) = table.dataset.partition_by
-    (folder,) = files.find(table.spark, table.path, f"{column}=*")
-    if folder != (wanted := f"{column}={value}"):
-        with table.changing():
-            files.publish_file(table.spark, f"{table.path}/{folder}", f"{table.path}/{wanted}")
+    def _state(self, progress: str) -> str:
+        return f"{progress}/{self.buckets}/{self.basis()}"

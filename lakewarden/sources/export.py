@@ -49,6 +49,10 @@ class Export:
         """All loads of an entity: its file columns as text, and the load date."""
         return self._read(f"raw_{entity.name}", entity.raw.columns)
 
+    def raw_size(self, entity: Entity) -> int:
+        """The bytes in the files of those loads."""
+        return files.size(self.spark, f"{self.folder}/raw_{entity.name}.parquet")
+
     def uploads(self) -> DataFrame:
         """Files that have arrived and are not in the raw layer yet."""
         return self._read("upload_files", UPLOAD_COLUMNS)

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -110,14 +112,41 @@ def publish_file(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not move {staged} to {target}")
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Creates a small file that appears whole or not at all. Its name must be free."""
+    staged = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_text(spark, staged, text)
+    publish_file(spark, staged, path)
+
+
 class OwnFolder:
-    """A new folder with a unique name. It is the only kind of path that this library removes."""
+    """A folder that is made here and now. Nothing outside one is ever removed by this library."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None) -> None:
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+        self.name = name or uuid.uuid4().hex
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        if exists(spark, self.path):
+            raise FileExistsError(self.path)
         make_folder(spark, self.path)
 
+    @contextmanager
+    def kept_on_success(self) -> Iterator[OwnFolder]:
+        """Encloses the filling of the folder, and removes it if that fails."""
+        try:
+            yield self
+        except Exception:
+            self.remove()
+            raise
+
+    def remove_parts(self, paths: Iterable[str]) -> None:
+        """Removes some of what this run has put into the folder. Any other path is refused."""
+        for path in paths:
+            if not path.startswith(f"{self.path}/") or ".." in path.removeprefix(self.path):
+                raise ValueError(f"{path} does not lie in {self.path}")
+            system, located = _open(self._spark, path)
+            system.delete(located, True)
+
     def remove(self, marker: str | None = None) -> None:
         """Removes the folder with all that is in it.
 

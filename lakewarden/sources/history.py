@@ -1,7 +1,7 @@
 """An entity's whole raw history: its loads in every version, and what was decided about them.
 
-Raw files are never corrected. A new column, a withdrawn load or a repaired row is recorded beside
-them instead, and every job that builds from the raw layer reads it through `RawHistory`.
+Raw files are never corrected. A new column, a withdrawn or expired load, or a repaired row is
+recorded beside them, and every job that builds from the raw layer reads it through `RawHistory`.
 """
 
 from __future__ import annotations
@@ -10,16 +10,23 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.model import LOAD_DATE, Entity
+from lakewarden.model import LOAD_DATE, RAW, Entity
 from lakewarden.operators.joins import union_all
 from lakewarden.sources import files
+from lakewarden.sources.logs import Log, log_dataset
 from lakewarden.sources.raw import RawLoads
 from lakewarden.sources.tables import Table
 
+WITHDRAWN, REPAIRS = "withdrawn", "repairs"
+
+# Where the archives of all entities lie, inside the raw layer.
+ARCHIVES = "_work/*_decisions/archive"
+
 
 @dataclass(frozen=True)
 class RawHistory:
@@ -29,11 +36,15 @@ class RawHistory:
     first: Entity
     location: str
 
+    @cached_property
+    def added_columns(self) -> list[str]:
+        """The columns that were declared later, in that order."""
+        return [note.split("-", 1)[1] for note in self._notes("columns")]
+
     @cached_property
     def versions(self) -> list[RawLoads]:
         """The loads of each declared version, oldest first. Each has a folder of its own."""
-        names = (note.split("-", 1)[1] for note in self._notes("columns"))
-        entities = accumulate(names, Entity.with_column, initial=self.first)
+        entities = accumulate(self.added_columns, Entity.with_column, initial=self.first)
         return [RawLoads(self.spark, entity, self.location) for entity in entities]
 
     @property
@@ -44,47 +55,93 @@ class RawHistory:
     @property
     def repairs(self) -> Table:
         """Rejected rows in their repaired form, as text and with their load date."""
-        dataset = replace(self.entity.raw, name="repairs", partition_by=())
+        dataset = replace(self.entity.raw, name=REPAIRS, partition_by=())
         return Table.under(self.spark, self._folder, dataset)
 
+    @property
+    def archive(self) -> Log:
+        """What the derived layers need of expired loads: each key's best row, masked, as text."""
+        dataset = log_dataset("archive", RAW, self.entity.raw.columns)
+        return Log(Table.under(self.spark, self._folder, dataset))
+
+    @property
+    def withdrawn(self) -> list[date]:
+        """The days whose loads no longer count."""
+        return [date.fromisoformat(note) for note in self._notes(WITHDRAWN)]
+
+    @property
+    def expired_through(self) -> date | None:
+        """The last day whose load has expired. Files up to it are not read, deleted or not."""
+        return max(map(date.fromisoformat, self._notes("expired")), default=None)
+
     def read(self) -> DataFrame:
         """The rows of all files. Those of an older version have null in the newer columns."""
-        return union_all((loads.read() for loads in self.versions), fill_missing=True)
+        rows = union_all((loads.read() for loads in self.versions), fill_missing=True)
+        return self.unexpired(rows).select(*self.entity.raw.columns)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The same rows as a stream that takes up each file once."""
+        """The rows of all versions as a stream that takes up each file once."""
         streams = (loads.stream(files_per_batch) for loads in self.versions)
         return union_all(streams, fill_missing=True)
 
-    def in_force(self) -> DataFrame:
-        """What tables are built from: the rows of all files and repairs, less withdrawn loads."""
-        return self.without_withdrawn(self.with_repairs(self.read()))
+    def in_force(self, loaded: DataFrame | None = None) -> DataFrame:
+        """What tables are built from: files, repairs and archive, less withdrawn loads.
+
+        `loaded` stands in for the files, if a stream has read only some of them so far.
+        """
+        rows = self.read() if loaded is None else self.admitted(loaded)
+        return self.without_withdrawn(self.with_archive(self.with_repairs(rows)))
+
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """Of newly arrived rows of any version those that count, with the newest columns."""
+        absent = (name for name in self.added_columns if name not in rows.columns)
+        widened = rows.withColumns({name: F.lit(None).cast("string") for name in absent})
+        return self.unexpired(self.without_withdrawn(widened))
 
     def with_repairs(self, rows: DataFrame) -> DataFrame:
         """Raw rows together with the repaired ones."""
-        repairs = self.repairs
-        return rows if repairs.was_never_filled() else rows.unionByName(repairs.read())
+        if self.repairs.was_never_filled():
+            return rows
+        return rows.unionByName(self.unexpired(self.repairs.read()))
+
+    def with_archive(self, rows: DataFrame) -> DataFrame:
+        """Raw rows together with those that were kept of expired loads."""
+        if not (day := self.expired_through):
+            return rows
+        return rows.unionByName(self.archive.read().where(F.col(LOAD_DATE) <= day))
 
     def without_withdrawn(self, rows: DataFrame, but: date | None = None) -> DataFrame:
         """The rows that belong to no withdrawn load, other than the one of the day `but`."""
-        days = {date.fromisoformat(note) for note in self._notes("withdrawn")} - {but}
-        return rows.where(~F.col(LOAD_DATE).isin(sorted(days))) if days else rows
+        days = [day for day in self.withdrawn if day != but]
+        return rows.where(~F.col(LOAD_DATE).isin(days)) if days else rows
+
+    def unexpired(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to no expired load."""
+        day = self.expired_through
+        return rows.where(F.col(LOAD_DATE) > day) if day else rows
 
     def withdraw(self, day: date) -> None:
-        """Records that the load of a day no longer counts."""
-        files.write_text(self.spark, f"{self._folder}/withdrawn/{day}")
+        """Records that the load of a day no longer counts. For an expired one it is too late."""
+        if day <= (self.expired_through or date.min) and day not in self.withdrawn:
+            raise ValueError(f"the load of {day} has expired, and so has what it overwrote")
+        files.write_text(self.spark, f"{self._folder}/{WITHDRAWN}/{day}")
+
+    def expire(self, through: date, kept: DataFrame) -> None:
+        """Archives what is `kept` of the loads that now expire, and then records that they have."""
+        Log.open(self.archive.table).add(f"after-{self.expired_through or 'nothing'}", kept)
+        files.write_text(self.spark, f"{self._folder}/expired/{through}")
 
     def declare_column(self, name: str) -> RawHistory:
         """Records one more text column, unless it is recorded, and returns the history with it."""
-        if name not in list(self.entity.columns)[len(self.first.columns) :]:
+        if name not in self.added_columns:
             newer = RawLoads(self.spark, self.entity.with_column(name), self.location)
             files.make_folder(self.spark, newer.path)
             files.write_text(self.spark, f"{self._folder}/columns/{newer.entity.version:04}-{name}")
         return replace(self)
 
-    def decisions(self) -> str:
-        """Text that changes with every withdrawal and repair, and is empty without any."""
-        return "".join([*self._notes("withdrawn"), self.repairs.version()])
+    def decisions(self) -> dict[str, Any]:
+        """The withdrawn days and the state of the repairs, as a table notes what it has seen."""
+        return {WITHDRAWN: self._notes(WITHDRAWN), REPAIRS: self.repairs.version()}
 
     @property
     def _folder(self) -> str:

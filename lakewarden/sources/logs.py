@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.model import RAW, Dataset, Entity
+from lakewarden.model import BUCKET, LOAD_DATE, RAW, Dataset, Entity
 from lakewarden.operators.cleaning import survivors
-from lakewarden.operators.keysets import KeySet, key_set
+from lakewarden.operators.keysets import KeySet, bucket_of, key_set
 from lakewarden.sources import files
-from lakewarden.sources.tables import Table
+from lakewarden.sources.merge import Rewrite, recover, rewrite_partitions
+from lakewarden.sources.scratch import cached
+from lakewarden.sources.tables import Table, partition_folders
 
 DELIVERY = "delivery"
 
@@ -42,10 +46,6 @@ class Log:
         table.finish_rewrite()
         return cls(table.create())
 
-    def restart(self, rows: DataFrame) -> None:
-        """Replaces all deliveries by these rows."""
-        self.table.overwrite(rows.withColumn(DELIVERY, F.lit(_FOLDED)))
-
     def compact(self, coming: str, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Folds many deliveries into one before the `coming` one is added.
 
@@ -88,43 +88,93 @@ class Log:
 class Versions:
     """The best valid row per key that each delivery of an entity brought.
 
-    Processed tables are masked and mostly forget load dates, so they cannot settle whether a
-    newly arrived row beats the stored one. This log can, without reading a raw file again. It is
-    unmasked and must be kept inside the raw layer.
+    Masked or aggregated rows cannot settle whether a newly arrived row beats an earlier one. This
+    log can, without reading a raw file again. It is unmasked and must stay inside the raw layer.
+    It has a folder per key-hash bucket, so a lookup or a compaction reads only the buckets that a
+    delivery touches. A repeated delivery is logged again, which changes no survivor.
     """
 
     entity: Entity
-    log: Log
+    table: Table
+    buckets: int
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, entity: Entity) -> Versions:
-        """The entity's log inside a job's working folder."""
-        dataset = log_dataset(entity.name, RAW, entity.typed_columns)
-        return cls(entity, Log.open(Table.under(spark, folder, dataset)))
+    def open(cls, spark: SparkSession, folder: str, entity: Entity, buckets: int = 1) -> Versions:
+        """The entity's log inside a job's working folder. Other `buckets` call for a `restart`."""
+        columns = {**entity.typed_columns, DELIVERY: "string", BUCKET: "int"}
+        table = Table.under(spark, folder, Dataset(entity.name, RAW, columns, (BUCKET,)))
+        recover(table)
+        return cls(entity, table.create(), buckets)
 
     def add(self, delivery: str, valid: DataFrame) -> DataFrame:
         """Stores the best of a delivery's valid rows and returns them."""
-        self.log.compact(delivery, lambda rows: survivors(rows, self.entity))
-        self.log.add(delivery, survivors(valid, self.entity))
-        return self.log.delivered(delivery)
+        with cached(self._logged(valid, files.plain_name(delivery))) as best:
+            touched = partition_folders(best, [BUCKET])
+            self._compact(touched, delivery)
+            self.table.append(best)
+        return self._typed(self.table.read_partitions(touched).where(F.col(DELIVERY) == delivery))
 
     def restart(self, valid: DataFrame) -> None:
         """Forgets all deliveries and keeps the best of these rows instead."""
-        self.log.restart(survivors(valid, self.entity))
+        self.table.overwrite(self._logged(valid, _FOLDED))
+
+    def expire(self, through: date) -> None:
+        """Folds all deliveries into one and masks the rows of the loads up to a day.
+
+        Clear values only ever break ties within a load, and an expired load takes no more rows.
+        """
+        expired = F.col(LOAD_DATE) <= through
+        masked = {
+            name: F.when(expired, mask.apply(name)).otherwise(F.col(name))
+            for name, mask in self.entity.masks.items()
+        }
+        self.table.rewrite(lambda rows: self._folded(rows).withColumns(masked))
 
     @contextmanager
-    def changed_by(self, delivery: str) -> Iterator[KeySet]:
-        """The keys to which a delivery gave other values, without those that it merely resent."""
+    def changed_by(self, delivery: str, added: DataFrame) -> Iterator[KeySet]:
+        """The keys to which the rows of a delivery gave other values, without those just resent."""
         columns = self.entity.columns
-        with key_set(self.log.delivered(delivery), self.entity.key) as touched:
-            logged = touched.within(self.log.table.read())
+        with key_set(added, self.entity.key) as touched:
+            logged = self._of(touched)
             before = survivors(logged.where(F.col(DELIVERY) != delivery), self.entity)
             after = survivors(logged, self.entity)
             changed = after.select(*columns).exceptAll(before.select(*columns))
             with key_set(changed, self.entity.key) as keys:
                 yield keys
 
+    def read(self, wanted: KeySet | None = None) -> DataFrame:
+        """The logged rows: all, or those of the `wanted` values of some columns."""
+        return self._typed(self._of(wanted) if wanted else self.table.read())
+
     def current(self, wanted: KeySet | None = None) -> DataFrame:
         """The surviving rows: all, or those of the `wanted` values of some key columns."""
-        rows = wanted.within(self.log.read()) if wanted else self.log.read()
-        return survivors(rows, self.entity) if len(self.log.folders_of(None)) > 1 else rows
+        return survivors(self.read(wanted), self.entity)
+
+    def _of(self, wanted: KeySet) -> DataFrame:
+        buckets = sorted(wanted.buckets(self.entity.key[0], self.buckets))
+        return wanted.within(self.table.read_partitions(f"{BUCKET}={each}" for each in buckets))
+
+    def _compact(self, folders: list[str], coming: str) -> None:
+        """Folds the earlier deliveries in those of the folders that many writes have added to."""
+        if not folders:
+            return
+        names = files.find(self.table.spark, self.table.path, f"{{{','.join(folders)}}}/part-*")
+        # The files of one write differ only in their task and file numbers.
+        writes = {(name.split("/")[0], name.split("-", 2)[2].split(".")[0]) for name in names}
+        counts = Counter(folder for folder, _ in writes)
+        if crowded := [folder for folder in folders if counts[folder] > MAX_DELIVERIES]:
+            logged, repeated = self.table.read_partitions(crowded), F.col(DELIVERY) == coming
+            rows = self._folded(logged.where(~repeated)).unionByName(logged.where(repeated))
+            rewrite_partitions(self.table, Rewrite(rows, crowded))
+
+    def _folded(self, logged: DataFrame) -> DataFrame:
+        best = survivors(logged, self.entity, also={BUCKET: F.min(BUCKET)})
+        return best.withColumn(DELIVERY, F.lit(_FOLDED))
+
+    def _logged(self, valid: DataFrame, delivery: str) -> DataFrame:
+        bucket = bucket_of(self.entity.key[0], self.buckets)
+        best = survivors(valid, self.entity)
+        return best.withColumns({DELIVERY: F.lit(delivery), BUCKET: bucket})
+
+    def _typed(self, logged: DataFrame) -> DataFrame:
+        return logged.select(*self.entity.typed_columns)

@@ -46,14 +46,14 @@ def upsert(
         table.overwrite(changes)
         return
     with cached(changes.select(*table.dataset.columns)) as new, key_set(new, keys) as touched:
-        _rewrite(table, plan_rewrite(table, touched, new, combine))
+        rewrite_partitions(table, _plan_rewrite(table, touched, new, combine))
 
 
 def replace_keys(table: Table, touched: KeySet, rows: DataFrame) -> None:
     """Removes the stored rows of the touched keys and adds `rows`."""
     recover(table)
     with cached(rows.select(*table.dataset.columns)) as new:
-        _rewrite(table, plan_rewrite(table, touched, new))
+        rewrite_partitions(table, _plan_rewrite(table, touched, new))
 
 
 def recover(table: Table) -> None:
@@ -75,7 +75,7 @@ def starts_blank(table: Table) -> bool:
     return table.was_never_filled()
 
 
-def plan_rewrite(
+def _plan_rewrite(
     table: Table, touched: KeySet, new: DataFrame, combine: Combine | None = None
 ) -> Rewrite:
     """The partitions that hold a touched key or get a new row, and what they will then hold."""
@@ -89,15 +89,12 @@ def plan_rewrite(
     return Rewrite(touched.outside(stored).unionByName(kept), partitions)
 
 
-def _rewrite(table: Table, rewrite: Rewrite) -> None:
+def rewrite_partitions(table: Table, rewrite: Rewrite) -> None:
+    """Gives the listed partitions their new rows, which may be made from their old ones."""
     if not rewrite.partitions:
         return
-    folder = files.OwnFolder(table.spark, f"{table.path}/{STAGING}")
-    try:
+    with files.OwnFolder(table.spark, f"{table.path}/{STAGING}").kept_on_success() as folder:
         _staged_rows(table, folder.path).overwrite(rewrite.rows)
-    except Exception:
-        folder.remove()
-        raise
     files.write_text(table.spark, f"{folder.path}/{_PARTITIONS}", "\n".join(rewrite.partitions))
     files.write_text(table.spark, f"{folder.path}/{_READY}")
     _apply(table, folder.path)

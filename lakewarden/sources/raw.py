@@ -32,7 +32,7 @@ _FORMAT = {
 _WRITE_OPTIONS = {**_FORMAT, "maxRecordsPerFile": str(_ROWS_PER_FILE)}
 
 _FILE_PATTERN = f"{LOAD_DATE}=*/{files.VISIBLE}"
-_STAGED = "_STAGED"
+_STAGED, _DELIVERED = "_STAGED", "_DELIVERED"
 
 # The storage system does the moving, so many calls can wait for it at once.
 _MOVES_AT_ONCE = 64
@@ -91,6 +91,13 @@ class RawLoads:
             writer = self._writer(rows).option("partitionOverwriteMode", "static")
             writer.mode("overwrite").csv(staging)
             files.write_text(self.spark, f"{staging}/{_STAGED}")
+        self.finish_delivery(delivery_folder)
+
+    def finish_delivery(self, delivery_folder: str) -> None:
+        """Moves the files into the table that a delivery has staged, if it got that far."""
+        staging = f"{delivery_folder}/{self.entity.raw.name}"
+        if files.find(self.spark, staging, f"{{{_STAGED},{_DELIVERED}}}") != [_STAGED]:
+            return
         files.make_folder(self.spark, self.path)
 
         def move(name: str) -> None:
@@ -101,6 +108,7 @@ class RawLoads:
 
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
             list(pool.map(move, files.find(self.spark, staging, _FILE_PATTERN)))
+        files.write_text(self.spark, f"{staging}/{_DELIVERED}")
 
     def replace_loads(self, rows: DataFrame, folders: Iterable[str]) -> None:
         """Gives some load folders exactly these rows. Only an erasure may change earlier loads."""

@@ -56,10 +56,8 @@ class RunLog:
         event_id, now = uuid.uuid4().hex, datetime.now(timezone.utc)
         payload = {**{field: values[0] for field, values in JOB_EVENT.items()}, "detail": detail}
         event = dict(zip(EVENT_COLUMNS, (event_id, now.isoformat(), json.dumps(payload))))
-        # Written under a hidden name first, so that a stream never reads half an event.
-        folder = f"{self.path}/{now.date()}"
-        files.write_text(self.spark, f"{folder}/_{event_id}", json.dumps(event))
-        files.publish_file(self.spark, f"{folder}/_{event_id}", f"{folder}/{event_id}.json")
+        path = f"{self.path}/{now.date()}/{event_id}.json"
+        files.publish_text(self.spark, path, json.dumps(event))
 
 
 def _headline(error: Exception) -> str:

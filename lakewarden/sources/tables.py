@@ -1,4 +1,4 @@
-"""Stored Parquet tables, always read and written under their declared schema.
+"""Parquet tables that are changed in place: the logs, working tables and summaries of jobs.
 
 Spark replaces files by deleting them first, so a write that fails can leave a table empty or
 partial. Each table therefore has a small state file beside its folder, and readers refuse the
@@ -8,19 +8,19 @@ table from the moment its files are touched until a write has ended well.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lakewarden.model import MONTH, Dataset, ddl
+from lakewarden.model import Dataset, ddl
 from lakewarden.sources import files
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
 COPIES = "_copies"
+STATES = "_states"
 
 # The states of a table whose write has not ended. Any other state is the version of its rows.
 _FILLING, _REPLACING, _CHANGING, _COPYING = "filling", "replacing", "changing", "copying"
@@ -30,13 +30,19 @@ class IncompleteTable(RuntimeError):
     """A table is being written, or its last write failed. Running that job again heals it."""
 
 
-def folder_of(columns: Iterable[str]) -> Column:
-    """The folder, such as `order_year=2026/order_month=3`, in which a row belongs."""
+def folder_sql(columns: Iterable[str]) -> str:
+    """SQL for the folder, such as `order_year=2026/order_month=3`, in which a row belongs."""
     names = [
-        f"concat('{name}=', coalesce(CAST(`{name}` AS STRING), '{_NULL_PARTITION}'))"
+        f"concat('{name}=', coalesce(CAST(`{name}` AS STRING), '{NULL_PARTITION}'))"
         for name in columns
     ]
-    return F.expr(f"concat_ws('/', {', '.join(names)})")
+    return f"concat_ws('/', array({', '.join(names)}))"
+
+
+def in_folders(columns: Iterable[str], folders: Iterable[str]) -> str:
+    """SQL for whether a row belongs in one of these folders."""
+    listed = ", ".join(f"'{folder}'" for folder in sorted(folders))
+    return f"({folder_sql(columns)} IN ({listed}))" if listed else "false"
 
 
 def partition_folders(rows: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -44,7 +50,18 @@ def partition_folders(rows: DataFrame, columns: Iterable[str]) -> list[str]:
 
     Tables are partitioned by day or month, so the calendar bounds the length of this list.
     """
-    return sorted(row[0] for row in rows.select(folder_of(columns)).distinct().collect())
+    return sorted(row[0] for row in rows.selectExpr(folder_sql(columns)).distinct().collect())
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty frame with these columns."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.range(0).selectExpr(*nulls)
+
+
+def as_declared(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Just these columns of the rows, in this order and with these types."""
+    return rows.selectExpr(*(f"CAST(`{n}` AS {kind}) AS `{n}`" for n, kind in columns.items()))
 
 
 @dataclass(frozen=True)
@@ -104,17 +121,9 @@ class Table:
         present = self._existing(folders)
         return self._read(present) if present else self.no_rows()
 
-    def read_months(self, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
-        """The rows of a range of (year, month), both ends included. Other months are pruned."""
-        year, month = map(F.col, MONTH)
-        return self.read().where(
-            (year * 12 + month).between(first[0] * 12 + first[1], last[0] * 12 + last[1])
-        )
-
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
-        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.dataset.columns.items())
-        return self.spark.range(0).selectExpr(*nulls)
+        return no_rows(self.spark, self.dataset.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces the whole table, so that no partition of an earlier run is left."""
@@ -144,14 +153,14 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Adds files with the rows and leaves all others alone."""
-        self._writer(self._gathered(rows), "static").mode("append").parquet(self.path)
+        self.writer(self._gathered(rows)).mode("append").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame, *, gather: bool = True) -> None:
         """Replaces the partitions in which the rows belong and leaves the others alone.
 
         `gather=False` saves a shuffle for rows that already lie together by partition.
         """
-        self._writer(self._gathered(rows) if gather else rows, "dynamic").parquet(self.path)
+        self.writer(self._gathered(rows) if gather else rows, "dynamic").parquet(self.path)
 
     def empty_partitions(self, folders: Iterable[str]) -> None:
         """Leaves some partitions without rows, if they exist."""
@@ -163,10 +172,19 @@ class Table:
         if not files.exists(self.spark, f"{self.path}/{_COMPLETE}"):
             self.overwrite(rows)
 
+    def writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
+        """A writer of the rows with the declared columns, types and partitions."""
+        return (
+            as_declared(rows, self.dataset.columns)
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode=overwrite_mode, compression="snappy")
+            .partitionBy(*self.dataset.partition_by)
+        )
+
     @property
     def _state_path(self) -> str:
         parent, name = self.path.rsplit("/", 1)
-        return f"{parent}/_states/{name}"
+        return f"{parent}/{STATES}/{name}"
 
     @property
     def _copy(self) -> Table:
@@ -177,7 +195,7 @@ class Table:
         files.write_text(self.spark, self._state_path, state)
 
     def _replace_files(self, rows: DataFrame) -> None:
-        self._writer(self._gathered(rows), "static").parquet(self.path)
+        self.writer(self._gathered(rows)).parquet(self.path)
         files.write_text(self.spark, f"{self.path}/{_COMPLETE}")
         self._set_state(uuid.uuid4().hex)
 
@@ -194,13 +212,3 @@ class Table:
         # rebalance also splits a partition that is too large for one task.
         columns = self.dataset.partition_by[: -1 if self.dataset.stamped else None]
         return rows.hint("rebalance", *columns) if columns else rows
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        declared = self.dataset.columns
-        typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in declared.items())
-        return (
-            rows.selectExpr(*typed)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, compression="snappy")
-            .partitionBy(*self.dataset.partition_by)
-        )

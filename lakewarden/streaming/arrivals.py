@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.commerce import ENTITIES
 from lakewarden.functions.times import today
-from lakewarden.jobs.refresh import control_totals, refresh_lake, refresh_stale
+from lakewarden.jobs.refresh import control_totals, refresh_lake, update_lake
+from lakewarden.jobs.updates import catch_up, take_uploads
 from lakewarden.lake import Lake
 from lakewarden.model import RAW, REPORTING, Entity
 from lakewarden.operators.joins import union_all
@@ -21,7 +23,6 @@ from lakewarden.plans.upload_checks import ACCEPTED_STATUSES, validate_uploads
 from lakewarden.sources.events import storage_events
 from lakewarden.sources.logs import Log, log_dataset
 from lakewarden.sources.scratch import cached
-from lakewarden.sources.uploads import read_conforming
 from lakewarden.streaming.events import gated
 from lakewarden.streaming.loads import start_ingest
 from lakewarden.streaming.runner import finish_all, start_batches
@@ -39,24 +40,35 @@ UPLOAD_RECEIPTS = log_dataset(
 )
 
 
-def start_intake(lake: Lake, uploads: DataFrame, *, every: str | None = None) -> StreamingQuery:
-    """Checks each upload, keeps a receipt for it, and adds the conforming ones to the raw layer.
+def start_intake(
+    lake: Lake,
+    uploads: DataFrame,
+    run_date: date | None = None,
+    *,
+    on_failure: Callable[[dict[str, Exception]], None] = lambda _: None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Checks each upload, keeps a receipt, and takes conforming ones into raw and processed tables.
 
-    A file without data lines adds no raw file, so nothing downstream wakes up for it.
+    A file without data lines starts nothing. If some tables fail, the others still take their
+    files. `on_failure` then gets the errors by table and the stream stops, to try again later.
     """
     receipts = Log.open(lake.table(UPLOAD_RECEIPTS))
     folder = lake.work_folder(RAW, "intake")
-    declared = [loads.entity for entity in ENTITIES for loads in lake.history(entity).versions]
 
     def take(batch: DataFrame, delivery: str) -> None:
-        def land(entity: Entity) -> None:
-            lake.loads(entity).deliver(read_conforming(batch, entity), f"{folder}/{delivery}")
+        def update(entity: Entity) -> None:
+            take_uploads(lake, entity, batch, f"{folder}/{delivery}", run_date or today())
 
+        declared = [loads.entity for entity in ENTITIES for loads in lake.history(entity).versions]
         with cached(batch):
             receipts.compact(delivery, lambda rows: rows)
             receipts.add(delivery, validate_uploads(batch, declared))
             names = _tables_with_lines(receipts.delivered(delivery))
-            for_each(lake.spark, [entity for entity in declared if entity.name in names], land)
+            errors = attempt_each(lake.spark, [e for e in ENTITIES if e.name in names], update)
+        if errors:
+            on_failure({entity.name: error for entity, error in errors.items()})
+            raise next(iter(errors.values()))
 
     return start_batches(uploads, take, folder, every)
 
@@ -68,8 +80,8 @@ def ingest_new_files(lake: Lake, run_date: date | None = None) -> None:
 
 def refresh_on_arrival(lake: Lake, uploads: DataFrame, run_date: date | None = None) -> None:
     """Takes up whatever has arrived on a stream of uploads since the last call, then returns."""
-    finish_all(start_intake(lake, uploads))
-    ingest_new_files(lake, run_date)
+    finish_all(start_intake(lake, uploads, run_date))
+    for_each(lake.spark, ENTITIES, lambda entity: catch_up(lake, entity, run_date or today()))
 
 
 def refresh_curated_on_arrival(
@@ -77,20 +89,16 @@ def refresh_curated_on_arrival(
 ) -> None:
     """Takes up what has arrived, and carries it through to the curated datasets and reports.
 
-    A table for which no data line has ever come is left as it was built, and only datasets over a
-    table that changed are rebuilt. A table whose update fails holds back just the datasets that
-    read it, and the next call catches up on them.
+    Only the keys that the uploads touch are worked out again, in every layer. A table whose update
+    fails holds back just the datasets that read it, and the next call catches up on them.
     """
-    finish_all(start_intake(lake, uploads))
-    fed = _tables_with_lines(lake.table(UPLOAD_RECEIPTS).read())
-
-    def ingest(entity: Entity) -> None:
-        if entity.name in fed or lake.table(entity.processed).was_never_filled():
-            finish_all(start_ingest(lake, entity, run_date))
-        lake.register_processed(entity)
-
-    errors = attempt_each(lake.spark, ENTITIES, ingest)
-    refresh_stale(lake, run_date or today(), {each.name: error for each, error in errors.items()})
+    failed = {}
+    try:
+        finish_all(start_intake(lake, uploads, run_date, on_failure=failed.update))
+    except StreamingQueryException:
+        if not failed:
+            raise
+    update_lake(lake, run_date or today(), failed)
 
 
 def start_refresh_trigger(

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakewarden.commerce import ORDERS
-from lakewarden.jobs.incremental import IncrementalJob, ProcessedTable
-from lakewarden.jobs.upserts import absorb_orders
+from lakewarden.functions.times import today
+from lakewarden.jobs.incremental import IncrementalJob
+from lakewarden.jobs.updates import absorb
 from lakewarden.lake import Lake
 from lakewarden.model import LOAD_DATE, RAW, REPORTING, Dataset, Entity
-from lakewarden.operators.cleaning import clean, valid_rows
+from lakewarden.operators.cleaning import valid_rows
 from lakewarden.operators.joins import union_all
 from lakewarden.plans.raw_quality import load_quality
 from lakewarden.sources.scratch import cached
@@ -30,23 +30,16 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keeps an entity's processed table equal to a rebuild from all raw files.
 
-    The newest load wins, not the row that arrives last. Stored orders hold all that is needed to
-    tell which that is. The other tables are masked or forget load dates, and need a log.
+    The newest load wins, not the row that arrives last. Each micro-batch reads and rewrites only
+    the buckets of its keys, and ends in a whole version that the table's SQL names show at once.
     """
     history = lake.history(entity)
-    declared = history.entity
-    table = lake.table(declared.processed).create()
 
-    def absorb_directly(batch: DataFrame, _: str) -> None:
-        absorb_orders(table, clean(history.without_withdrawn(batch), declared))
+    def take(batch: DataFrame, delivery: str) -> None:
+        absorb(lake, entity, batch, delivery, run_date or today())
 
-    def absorb_through_log(batch: DataFrame, delivery: str) -> None:
-        valid = {declared: valid_rows(batch, declared)}
-        ProcessedTable(lake, declared, run_date).update(delivery, valid, landed=True)
-
-    absorb = absorb_directly if declared.raw.name == ORDERS.name else absorb_through_log
-    folder = lake.work_folder(RAW, declared.raw.name)
-    return start_batches(history.stream(files_per_batch), absorb, folder, every)
+    folder = lake.work_folder(RAW, history.entity.raw.name)
+    return start_batches(history.stream(files_per_batch), take, folder, every)
 
 
 def start_incremental(
@@ -104,6 +97,7 @@ def start_load_quality(
     The state is one row per load, so it is stored whole each time and needs no watermark.
     """
     table = lake.table(quality_dataset(entity)).create()
-    counters = load_quality(lake.loads(entity).stream(files_per_batch), entity, tolerated_share)
-    folder = lake.work_folder(REPORTING, table.dataset.name)
+    history = lake.history(entity)
+    counters = load_quality(history.stream(files_per_batch), entity, tolerated_share)
+    folder = lake.work_folder(REPORTING, f"{history.entity.raw.name}_load_quality")
     return start_batches(counters, lambda rows, _: table.overwrite(rows), folder, every, "complete")

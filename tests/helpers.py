@@ -93,17 +93,17 @@ def stopping_after(owner: object, method: str, calls: int) -> Iterator[None]:
 
 @contextmanager
 def failing_write_tasks(name: str) -> Iterator[None]:
-    """Makes the writes of one table fail in their last stage, when its old files are gone."""
-    writer = Table._writer
+    """Makes the writes of one table fail in their last stage, when files are being written."""
+    writer = Table.writer
 
-    def spoiled(table: Table, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def spoiled(table: Table, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
         if table.dataset.name == name:
             reason = F.concat(F.lit("broken on purpose "), F.rand())
             rows = rows.withColumn(rows.columns[0], F.raise_error(reason))
         return writer(table, rows, mode)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_writer", spoiled)
+        patch.setattr(Table, "writer", spoiled)
         yield
 
 
