@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -11,9 +12,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakewarden.lake import Lake
+from lakewarden.sources.buckets import BUCKETS_SETTING
 from tests import exports
+from tests.helpers import settings
 from tests.shop import LOADS, put_load
 
+# Tests run thousands of tiny jobs, and Hadoop starts a process for each local file that it writes.
+_SHORT_JOB_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _SHORT_JOB_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
@@ -40,6 +50,13 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"), name=f"test_{uuid.uuid4().hex[:8]}")
 
 
+@pytest.fixture
+def buckets(spark: SparkSession) -> Iterator[int]:
+    """Makes small lakes divide their tables as large ones do."""
+    with settings(spark, {BUCKETS_SETTING: "4"}):
+        yield 4
+
+
 @pytest.fixture
 def shop(lake: Lake) -> Lake:
     """A lake with the raw loads of a small shop."""

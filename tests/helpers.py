@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import os
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from lakewarden.lake import Lake
 from lakewarden.model import Entity, ddl
 from lakewarden.sources.tables import Table
+from lakewarden.sources.versioned import Version, VersionedTable
 
 RUN_DATE = date(2026, 4, 3)
 
@@ -39,6 +43,11 @@ def raw_frame(spark: SparkSession, entity: Entity, rows: Sequence[Sequence]) ->
     return frame(spark, ddl(entity.raw.columns), padded)
 
 
+def uploads(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Uploaded files, from their content by key."""
+    return frame(spark, "object_key string, content string", list(files.items()))
+
+
 def put_file(lake: Lake, key: str, content: str) -> None:
     """Places a file in the raw layer, as an outside producer would."""
     path = Path(lake.raw, key)
@@ -56,6 +65,47 @@ def data_files(folder: str) -> dict[str, int]:
     }
 
 
+def live_files(table: VersionedTable) -> dict[str, int]:
+    """Those of them that hold a table's current version."""
+    live = table.current().folders
+    return {name: t for name, t in data_files(table.path).items() if str(Path(name).parent) in live}
+
+
+def changed_cells(before: Version, after: Version) -> set[str]:
+    """The months and buckets whose folders are not the same in two versions."""
+    return {
+        "/".join(level for level in folder.split("/") if level.startswith(("order_", "key_")))
+        for folder in {*before.folders} ^ {*after.folders}
+    }
+
+
+def mentions(lake: Lake, values: set[str]) -> set[Path]:
+    """The data files anywhere in the lake, hidden ones too, that hold one of the values."""
+
+    def holds(path: Path) -> bool:
+        if path.suffix == ".parquet":
+            text = str(pq.ParquetFile(path).read().to_pydict())
+            return any(f"'{value}'" in text for value in values)
+        return path.suffix == ".csv" and not values.isdisjoint(re.split("[,\n]", path.read_text()))
+
+    return set(filter(holds, Path(lake.raw).parent.rglob("*")))
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Spoils files for the length of a block, so that any job which opens one fails."""
+    saved = {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in paths}
+    assert saved
+    for path, (content, _) in saved.items():
+        path.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for path, (content, written) in saved.items():
+            path.write_bytes(content)
+            os.utime(path, ns=(written, written))
+
+
 def rewritten_folders(before: Mapping[str, int], after: Mapping[str, int]) -> set[str]:
     """The folders in which a file came, went or changed."""
     return {str(Path(name).parent) for name, _ in before.items() ^ after.items()}
@@ -92,12 +142,12 @@ def stopping_after(owner: object, method: str, calls: int) -> Iterator[None]:
 
 
 @contextmanager
-def failing_write_tasks(name: str) -> Iterator[None]:
+def failing_write_tasks(name: str, layer: str | None = None) -> Iterator[None]:
     """Makes the writes of one table fail in their last stage, when files are being written."""
     writer = Table.writer
 
     def spoiled(table: Table, rows: DataFrame, mode: str = "static") -> DataFrameWriter:
-        if table.dataset.name == name:
+        if table.dataset.name == name and layer in (None, table.dataset.layer):
             reason = F.concat(F.lit("broken on purpose "), F.rand())
             rows = rows.withColumn(rows.columns[0], F.raise_error(reason))
         return writer(table, rows, mode)

@@ -2,8 +2,27 @@
 
 from __future__ import annotations
 
-from lakewarden.commerce import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
-from tests.helpers import put_file
+import uuid
+from pathlib import Path
+
+from lakewarden.commerce import (
+    CUSTOMERS,
+    DATASETS,
+    ENTITIES,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+)
+from lakewarden.jobs.curated import RECIPES
+from lakewarden.jobs.reporting import REPORT_DATE, REPORTS
+from lakewarden.operators.cleaning import clean, stamp
+from lakewarden.parallel import for_each
+from lakewarden.sources.export import Export
+from lakewarden.streaming.arrivals import refresh_curated_on_arrival
+from tests import exports
+from tests.compare import assert_rows
+from tests.helpers import RUN_DATE, put_file
 
 # Made-up loads. Each has rows that are broken on purpose.
 LOADS = {
@@ -62,3 +81,37 @@ def put_load(lake, entity, day, lines, header=None):
     """Places a load in the raw layer."""
     content = "\r\n".join([header or ",".join(entity.columns), *lines])
     put_file(lake, f"{entity.name}/ingestion_date={day}/load.csv", content)
+
+
+def upload(entity, day, *lines):
+    """A conforming file, as its content by key."""
+    key = f"{entity.name}/ingestion_date={day}/{uuid.uuid4().hex}.csv"
+    return {key: "\n".join([",".join(entity.columns), *lines])}
+
+
+def arrive(lake, files, run_date=RUN_DATE):
+    """Adds files to the lake's stream of uploads and carries them through all layers."""
+    inbox = Path(lake.raw).parents[1] / "inbox"
+    path = inbox / "upload_files.parquet" / f"{uuid.uuid4().hex}.parquet"
+    exports.write_table(path, "upload_files", list(files.items()))
+    refresh_curated_on_arrival(lake, Export(lake.spark, str(inbox)).upload_stream(), run_date)
+
+
+def assert_equals_rebuild(lake, run_date=RUN_DATE):
+    """Asserts that each dataset, as stored and by name, is what the raw rows in force give."""
+    wanted = {}
+    for history in map(lake.history, ENTITIES):
+        wanted[history.entity.name] = clean(history.in_force(), history.entity, run_date)
+    for dataset, recipe in RECIPES.items():
+        wanted[dataset.name] = recipe.plan(*(wanted[entity.name] for entity in recipe.inputs))
+    for dataset, report in REPORTS.items():
+        figures = report.scanned(wanted[report.source.name])
+        wanted[dataset.name] = stamp(figures, REPORT_DATE, run_date)
+
+    def check(dataset):
+        stored = lake.table(dataset).read()
+        named = lake.spark.table(f"{lake.name}_{dataset.layer}.{dataset.name}")
+        assert_rows(stored, wanted[dataset.name].select(stored.columns))
+        assert_rows(named, stored.select(named.columns))
+
+    for_each(lake.spark, DATASETS, check)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 
-from lakewarden import access
+from lakewarden import access, statements
 from lakewarden.access import ANALYST, DEFAULT_POLICY, ENGINEER, AccessDenied, Grant, Policy
 from lakewarden.commerce import (
     CUSTOMER_ORDERS_SUMMARY,
@@ -14,6 +15,7 @@ from lakewarden.commerce import (
     ENTITIES,
     GOVERNED_DATASETS,
     ORDER_DETAILS_ENRICHED,
+    ORDERS,
     PAYMENTS,
     SALES_METRICS,
 )
@@ -24,7 +26,7 @@ from lakewarden.lake import Lake
 from lakewarden.model import ddl
 from lakewarden.sources.export import Export
 from tests.compare import assert_rows
-from tests.helpers import RUN_DATE, frame
+from tests.helpers import RUN_DATE, data_files, frame
 
 SERVED = (CUSTOMER_ORDERS_SUMMARY, SALES_METRICS)
 
@@ -97,9 +99,78 @@ def test_a_column_that_is_not_granted_is_refused(served):
         ("stranger", SALES_METRICS),
     ],
 )
-def test_a_refusal_comes_before_spark_is_used(role, dataset):
+def test_a_refusal_is_recorded_and_starts_no_job(lake, role, dataset):
+    jobs = lake.spark.sparkContext.statusTracker().getJobIdsForGroup
+    lake.spark.sparkContext.setJobGroup(lake.name, "a request that is refused")
     with pytest.raises(AccessDenied):
-        views.read_as(Lake.at(None, "nowhere"), DEFAULT_POLICY, role, dataset)
+        views.read_as(lake, DEFAULT_POLICY, role, dataset)
+    assert not jobs(lake.name)
+    assert_rows(_entries(lake), [(role, None, dataset.layer, dataset.name, None, False, None)])
+
+
+def _entries(lake):
+    return lake.trail.read().drop("request_id", "requested_at")
+
+
+@pytest.mark.parametrize(
+    ("statement", "of_orders", "of_payments"),
+    [
+        ("SELECT order_status FROM O JOIN P USING (order_id)", "id status", "id"),
+        ("SELECT count(*) FROM O", "", None),
+        ("SELECT 1 FROM O a JOIN O b ON a.order_id = b.order_status", "id status", None),
+        ("SELECT order_id FROM O ORDER BY order_year", "id year", None),
+        ("SELECT 1 FROM O WHERE order_status IN (SELECT payment_type FROM P)", "status", "type"),
+        ("SELECT (SELECT max(1) FROM P WHERE payment_value = order_year) FROM O", "year", "value"),
+        ("SELECT order_id FROM O UNION SELECT payment_type FROM P", "id", "type"),
+        ("WITH v AS (SELECT payment_value AS order_id FROM P) SELECT * FROM v", None, "value"),
+        ("SELECT 1 FROM P GROUP BY payment_type HAVING max(payment_value) > 1", None, "type value"),
+        ("SELECT rank() OVER (ORDER BY payment_value) FROM P", None, "value"),
+        ("SELECT * FROM P", None, "id installments sequential type value"),
+    ],
+)
+def test_used_columns_are_taken_from_the_query(spark, statement, of_orders, of_payments):
+    for short, name in (("O", "processed_orders"), ("P", "processed_payments")):
+        statement = re.sub(rf"\b{short}\b", name, statement)
+    offered = {each: each.grantable_columns for each in (ORDERS.processed, PAYMENTS.processed)}
+    used = statements.used_columns(statements.own_session(spark), statement, offered)
+    endings = {each: " ".join(sorted(n.split("_")[-1] for n in used[each])) for each in used}
+    assert [endings.get(dataset) for dataset in offered] == [of_orders, of_payments]
+
+
+def test_the_trail_only_grows_and_holds_no_value(served):
+    name, summary = served.register_trail(), "curated_customer_orders_summary"
+
+    def ask(number, statement):
+        return views.sql_as(served, DEFAULT_POLICY, ANALYST, statement, SERVED, number)
+
+    ask(1, f"SELECT * FROM {summary} WHERE customer_id = 'c1'")
+    assert served.spark.table(name).where("requested_at <= current_timestamp()").count() == 1
+    earlier = data_files(served.trail.path)
+    for number, statement in ((2, f"SELECT 1 FROM {summary} WHERE total_spent > 0"), (3, "SET")):
+        with pytest.raises(AccessDenied):
+            ask(number, statement)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        ask(4, f"SELECT 1 FROM {summary} WHERE int(customer_id) > 0")
+
+    table = "curated", "customer_orders_summary"
+    assert_rows(
+        served.spark.table(name).drop("request_id", "requested_at", "principal"),
+        [
+            (1, *table, "customer_id,total_orders", True, 1),
+            (2, *table, "total_spent", False, None),
+            (3, None, None, None, False, None),
+            (4, *table, "customer_id", True, None),
+        ],
+    )
+    assert earlier.items() < data_files(served.trail.path).items()
+    assert not any("'c1'" in path.read_text() for path in Path(served.trail.path).rglob("*.json"))
+
+
+def test_no_result_is_served_if_it_cannot_be_recorded(served):
+    Path(served.reporting).mkdir()
+    Path(served.trail.path).write_text("a file where the trail's folder should be")
+    with pytest.raises(Exception, match="access_trail"):
+        views.read_as(served, DEFAULT_POLICY, ANALYST, SALES_METRICS)
 
 
 def test_even_the_engineer_sees_no_hidden_column(served):

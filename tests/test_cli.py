@@ -11,6 +11,7 @@ from lakewarden.access import AccessDenied
 from lakewarden.cli import main
 from lakewarden.commerce import ORDER_DETAILS_PER_ITEM, SALES_METRICS
 from lakewarden.jobs.reporting import ReportExists
+from lakewarden.sources.versioned import MissingTable
 from lakewarden.streaming.events import FAILURE_ALERTS, JOB_RUNS
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -79,7 +80,7 @@ def test_sql_reaches_every_layer_and_publishes_reports(lake, run, hostile_export
 
     # Another application finds the report by its files alone.
     report = f"{lake.name}_reporting.order_counts"
-    lake.spark.sql(f"DROP TABLE {report}")
+    lake.spark.sql(f"DROP VIEW {report}")
     run("sql", f"SELECT concat('raw: ', raw_rows) FROM {report} WHERE processed_rows < raw_rows")
     assert "raw: 310" in capsys.readouterr().out
 
@@ -92,7 +93,7 @@ def test_sql_reaches_every_layer_and_publishes_reports(lake, run, hostile_export
 def test_a_role_reads_its_columns_and_runs_are_monitored(lake, run, empty_export, capsys):
     with pytest.raises(AccessDenied):
         run("read", "analyst", "customer_orders_summary", "--columns", "total_spent")
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(MissingTable):
         run("curate", "customer_orders_summary")
     run("land", empty_export, "first")
     run("refresh")
@@ -118,6 +119,14 @@ def test_corrections_and_role_queries(shop, run, hostile_export, capsys):
     assert "198.0" in capsys.readouterr().out
     with pytest.raises(AccessDenied):
         run("read", "analyst", "processed_payments")
+    run("trail", "--refused")
+    assert "|payments " in capsys.readouterr().out
+    run("releases")
+    assert capsys.readouterr().out.startswith("1 customers=1 ")
+    run("superseded", "--keep", "1")
+    assert "/customers/table_version=1\n" in capsys.readouterr().out
+    with pytest.raises(LookupError, match="no release 9"):
+        run("restore", "9")
 
 
 def test_a_query_can_be_stored(spark, hostile_export, tmp_path):

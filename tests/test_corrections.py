@@ -4,23 +4,32 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from lakewarden import directory
+from lakewarden.access import DEFAULT_POLICY, ENGINEER, Grant, Policy
 from lakewarden.commerce import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, SALES_METRICS
-from lakewarden.jobs import analyses, audits, corrections, erasure, upserts
+from lakewarden.jobs import analyses, audits, corrections, erasure, processed, upserts, views
 from lakewarden.jobs.incremental import OrderLines
 from lakewarden.jobs.refresh import inventory, refresh_lake, refresh_table
+from lakewarden.jobs.restore import restore_release
 from lakewarden.sources import files
 from lakewarden.sources.raw import RawLoads
 from lakewarden.streaming import loads
 from lakewarden.streaming.runner import finish_all
 from tests.compare import assert_rows, rows_of
-from tests.helpers import RUN_DATE, Stopped, data_files, frame, raw_frame, stopping_after
-from tests.shop import put_load
+from tests.helpers import (
+    RUN_DATE,
+    Stopped,
+    data_files,
+    frame,
+    mentions,
+    raw_frame,
+    stopping_after,
+    uploads,
+)
+from tests.shop import assert_equals_rebuild, put_load, upload
 
 DAY_1, DAY_2 = date(2026, 4, 1), date(2026, 4, 2)
 
@@ -33,6 +42,11 @@ def _raw_files(lake):
     return {name: time for name, time in data_files(lake.raw).items() if name.endswith(".csv")}
 
 
+def _keys_unlike_a_rebuild(lake):
+    report = lake.spark.table(analyses.publish_analysis(lake, "rebuild_differences", RUN_DATE))
+    return report.selectExpr("sum(different_keys + extra_keys + missing_keys)").first()[0]
+
+
 def test_a_withdrawn_load_stays_out_of_refreshes_and_streams(shop):
     put_load(shop, PAYMENTS, DAY_2, ["o1,1,card,1,700", "o2,1,card,2,50", "o3,7,card,1,9"])
     refresh_lake(shop, RUN_DATE)
@@ -47,7 +61,9 @@ def test_a_withdrawn_load_stays_out_of_refreshes_and_streams(shop):
                 ("payments", "o3", 7, "removed", None, None),
             ],
         )
-    assert _revenue(shop) == 198 and _raw_files(shop) == raw
+    assert _revenue(shop) == 198 and _raw_files(shop) == raw and _keys_unlike_a_rebuild(shop) == 0
+    late = uploads(shop.spark, upload(PAYMENTS, DAY_2, "o1,1,card,1,700"))
+    assert upserts.merge_uploads(shop, PAYMENTS, late, "late", RUN_DATE).isEmpty()
 
     put_load(shop, PAYMENTS, "2026-03-01", ["o1,1,card,1,1"])
     finish_all(loads.start_ingest(shop, PAYMENTS, RUN_DATE))
@@ -61,7 +77,7 @@ def test_repaired_rows_leave_the_quarantine_and_stay_in_the_lake(shop):
     refresh_lake(shop, RUN_DATE)
     quarantine, raw = audits.quarantine_loads(shop), _raw_files(shop)
     rejected = quarantine.read().count()
-    with stopping_after(corrections, "refresh_lake", calls=1):
+    with stopping_after(corrections, "update_lake", calls=1):
         corrections.replay_quarantine(shop, RUN_DATE)
     for _ in range(2):
         assert_rows(
@@ -72,6 +88,7 @@ def test_repaired_rows_leave_the_quarantine_and_stay_in_the_lake(shop):
             ],
         )
     assert quarantine.read().count() == rejected - 3
+    assert audits.quarantine_loads(shop).read().count() == rejected - 3
     assert _revenue(shop) == 225.5 and _raw_files(shop) == raw
 
 
@@ -82,12 +99,12 @@ def test_a_declared_column_reaches_later_refreshes_streams_and_sql(shop):
         (f"{folder}/old.csv", f"{header}\no8,1,p1,s1,,1,1,surplus"),
         (f"{folder}/other.csv", f"{header},colour\no9,1,p1,s1,,1,1,red"),
     ]
-    uploads = frame(shop.spark, "object_key string, content string", files_sent)
+    sent = uploads(shop.spark, dict(files_sent))
     finish_all(loads.start_ingest(shop, ORDER_ITEMS, RUN_DATE))
     earlier = _raw_files(shop)
-    with stopping_after(files, "publish_file", calls=1):
-        corrections.add_column(shop, ORDER_ITEMS, "channel", uploads, "first", RUN_DATE)
-    name = corrections.add_column(shop, ORDER_ITEMS, "channel", uploads, "first", RUN_DATE)
+    with stopping_after(files, "publish_file", calls=2):
+        corrections.add_column(shop, ORDER_ITEMS, "channel", sent, "first", RUN_DATE)
+    name = corrections.add_column(shop, ORDER_ITEMS, "channel", sent, "first", RUN_DATE)
     assert shop.history(ORDER_ITEMS).read().count() == 12
     assert earlier.items() <= _raw_files(shop).items()
 
@@ -101,30 +118,48 @@ def test_a_declared_column_reaches_later_refreshes_streams_and_sql(shop):
     refresh_table(shop, ORDER_ITEMS, RUN_DATE)
     assert_rows(channels(), [("o1", "web"), ("o8", None)])
     with pytest.raises(ValueError, match="must be a new name"):
-        corrections.add_column(shop, ORDER_ITEMS, "price", uploads, "second", RUN_DATE)
-
-
-def _mentions(lake, ids):
-    """The data files anywhere in the lake, hidden ones too, that hold one of the ids."""
-    for path in Path(lake.raw).parent.rglob("*"):
-        if path.suffix == ".csv" and ids & set(path.read_text().replace("\n", ",").split(",")):
-            yield path
-        elif path.suffix == ".parquet":
-            text = str(pq.ParquetFile(path).read().to_pydict())
-            yield from (path for each in ids if f"'{each}'" in text)
-
-
-def test_a_stopped_erasure_is_completed_and_leaves_no_copy(shop, monkeypatch):
+        corrections.add_column(shop, ORDER_ITEMS, "price", sent, "second", RUN_DATE)
+
+
+def test_merges_quality_checks_and_earlier_views_follow_a_declared_column(shop):
+    policy = Policy([*DEFAULT_POLICY.grants, Grant("clerk", "raw", "payments", ["order_id"])])
+    refresh_table(shop, PAYMENTS, RUN_DATE)
+    views.publish_views(shop, policy, [PAYMENTS.raw, PAYMENTS.processed])
+    wider = PAYMENTS.with_column("channel")
+    sent = upload(wider, DAY_2, "o7,1,card,1,7,web") | upload(PAYMENTS, DAY_2, "o8,1,card,1,8")
+    corrections.add_column(shop, PAYMENTS, "channel", uploads(shop.spark, sent), "a", RUN_DATE)
+    sent = upload(wider, DAY_2, "o9,1,card,1,9,app") | upload(PAYMENTS, DAY_2, "o8,1,card,1,80")
+    upserts.merge_uploads(shop, PAYMENTS, uploads(shop.spark, sent), "b", RUN_DATE)
+
+    for dataset, count, newer in (
+        (PAYMENTS.raw, 12, [("7", "web"), ("8", None)]),
+        (PAYMENTS.processed, 8, [(7.0, "web"), (80.0, None), (9.0, "app")]),
+    ):
+        rows = views.read_as(shop, policy, ENGINEER, dataset)
+        assert rows.count() == count
+        assert_rows(rows.where("order_id > 'o6'").select("payment_value", "channel"), newer)
+    assert views.read_as(shop, policy, "clerk", PAYMENTS.raw).columns == ["order_id"]
+    finish_all(loads.start_load_quality(shop, PAYMENTS))
+    counted = shop.table(loads.quality_dataset(PAYMENTS)).read()
+    assert_rows(counted.select("ingestion_date", "raw_rows"), [(DAY_1, 10), (DAY_2, 2)])
+
+
+def test_a_stopped_erasure_is_completed_and_leaves_no_copy(shop, buckets, monkeypatch):
     put_load(shop, CUSTOMERS, "2026-03-01", ["c1,u3,1,a,SP"])
     put_load(shop, PAYMENTS, DAY_2, ["o1,3,card,1,junk"])
     refresh_lake(shop, RUN_DATE)
     audits.quarantine_loads(shop)
     analyses.publish_analysis(shop, "person_orders_summary", RUN_DATE)
+    repeats = analyses.publish_analysis(shop, "duplicate_keys", RUN_DATE)
+    assert shop.spark.table(repeats).count() == 6
     lines = OrderLines(shop)
     finish_all(loads.start_ingest(shop, CUSTOMERS, RUN_DATE), loads.start_incremental(lines))
     upserts.merge_orders(shop, raw_frame(shop.spark, ORDERS, [("o1", "c1", DAY_2)]), "fix")
+    resent = {CUSTOMERS: raw_frame(shop.spark, CUSTOMERS, [("c1", "u1", "80010", RUN_DATE)])}
+    with stopping_after(files, "write_text", calls=1):
+        processed.land(shop, resent, "stopped")
     ids, products = {"u1", "u3", "c1", "c3", "o1", "o2", "o4"}, data_files(f"{shop.raw}/products")
-    assert sum("/_work/" in str(path) for path in set(_mentions(shop, ids))) >= 4
+    assert sum("/_work/" in str(path) for path in mentions(shop, ids)) >= 4
     asked = [("u1", DAY_1), ("u1", DAY_2), ("u2", date(2026, 5, 1)), ("c2", DAY_1), (None, DAY_1)]
     requests = frame(shop.spark, "customer_unique_id string, request_date date", asked)
 
@@ -140,17 +175,25 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_copy(shop, monkeypatch):
     assert_rows(
         evidence.where("layer = 'raw'").select("dataset", "rows_before", "rows_after"),
         [
-            ("customers", 8, 4),
+            ("customers", 9, 4),
             ("orders", 8, 3),
             ("order_items", 9, 4),
             ("products", 4, 4),
             ("payments", 11, 5),
         ],
     )
-    assert not list(_mentions(shop, ids))
+    for delivery in ("stopped", "later"):
+        processed.land(shop, resent, delivery)
+    assert not mentions(shop, ids)
+    assert_rows(shop.spark.table(repeats).select("key_id"), [("p1",), ("o5",)])
+    assert_equals_rebuild(shop)
     assert data_files(f"{shop.raw}/products") == products
 
     erased = rows_of(inventory(shop))
     again = erasure.erase_persons(shop, requests, RUN_DATE)
     assert again.where("rows_before = rows_after AND erased_rows_left = 0").count() == 16
     assert_rows(inventory(shop), erased)
+
+    restore_release(shop, 1)
+    restored = shop.spark.table(f"{shop.name}_processed.orders")
+    assert_rows(restored.groupBy("order_id").count(), [("o3", 1), ("o5", 1)])

@@ -9,8 +9,10 @@ import pytest
 
 from lakewarden.commerce import (
     CATEGORY,
+    CURATED_DATASETS,
     CUSTOMERS,
     ENTITIES,
+    ORDER_DETAILS_ENRICHED,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
@@ -18,15 +20,17 @@ from lakewarden.commerce import (
     PURCHASES,
 )
 from lakewarden.jobs.analyses import ANALYSES, Inputs
+from lakewarden.jobs.curated import input_tables, planned
 from lakewarden.jobs.processed import land
 from lakewarden.jobs.refresh import refresh_lake
 from lakewarden.operators.cleaning import clean
 from lakewarden.parallel import for_each
 from lakewarden.plans import curated, fulfilment, retention, sales
-from lakewarden.queries.support import cleaned
+from lakewarden.queries.support import cleaned, processed_lake
 from lakewarden.sources.events import storage_events
 from lakewarden.sources.export import Export
 from lakewarden.streaming.events import gated
+from tests.compare import assert_matches_sql
 from tests.helpers import RUN_DATE, executed_plan, settings
 
 # With these, small inputs are planned like large ones.
@@ -74,6 +78,33 @@ def test_a_key_with_a_third_of_the_items_is_split_over_tasks(spark, at_scale, ho
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_the_curated_jobs_join_orders_without_a_shuffle(spark, hostile_export, buckets, at_scale):
+    lake = processed_lake(spark, hostile_export, *ENTITIES)
+    for dataset in CURATED_DATASETS:
+        rows = planned(dataset, input_tables(spark, dataset, lake.processed))
+        plan = executed_plan(rows)
+        assert "SortMergeJoin [order_id" in plan and "Bucketed: true" in plan
+        assert not re.search(r"Exchange hashpartitioning\((coalesce\()?order_id", plan)
+        assert_matches_sql(rows, dataset.name, hostile_export)
+    one_order = spark.table(lake.register(PAYMENTS.processed)).where("order_id = 'o1'")
+    grouped = one_order.groupBy("order_id").count()
+    assert f"SelectedBucketsCount: 1 out of {buckets}" in executed_plan(grouped)
+
+
+def test_a_hot_order_is_not_left_to_the_task_of_its_bucket(lake, at_scale):
+    hot = {"order_id": "if(id % 3 = 0, 0, id % 20000)", "price": "id", "freight_value": "1"}
+    for entity, size, values in (
+        (PURCHASES, 20_000, {"order_id": "id", "customer_id": "id"}),
+        (ORDER_ITEMS, 90_000, {"order_item_id": "id", "product_id": "id % 5000", **hot}),
+        (PRODUCT_CATEGORIES, 5000, {"product_id": "id"}),
+        (PAYMENTS, 100, {"order_id": "id % 50 + 1", "payment_value": "1"}),
+    ):
+        lake.table(entity.processed).overwrite(_raw(lake.spark, entity, size, **values), buckets=16)
+    inputs = input_tables(lake.spark, ORDER_DETAILS_ENRICHED, lake.processed)
+    plan = executed_plan(planned(ORDER_DETAILS_ENRICHED, inputs).groupBy().sum("price"))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(order_id", plan)
+
+
 def test_copies_of_a_key_collapse_before_the_only_shuffle(spark, sample_export):
     plan = executed_plan(*cleaned(spark, sample_export, ORDER_ITEMS))
     assert plan.count("Exchange ") == 1
@@ -105,7 +136,7 @@ def test_reading_months_opens_no_other_file(lake, sample_export):
     table = lake.table(ORDERS.processed)
     table.overwrite(*cleaned(lake.spark, sample_export, ORDERS))
     wanted = table.read().where("order_year * 100 + order_month IN (202512, 202601)").count()
-    for path in Path(table.path).glob("*/*/*.parquet"):
+    for path in Path(table.path).rglob("*.parquet"):
         if not re.search("2025/order_month=12/|2026/order_month=1/", str(path)):
             path.write_bytes(b"spoiled by the test")
     assert len(table.read_months((2025, 12), (2026, 1)).collect()) == wanted > 0

@@ -33,12 +33,19 @@ from lakewarden.jobs.refresh import (
 from lakewarden.operators.cleaning import clean
 from lakewarden.sources import catalog
 from lakewarden.sources.export import Export
-from lakewarden.sources.tables import IncompleteTable
+from lakewarden.sources.versioned import MissingTable
 from lakewarden.streaming.arrivals import refresh_curated_on_arrival, start_refresh_trigger
 from lakewarden.streaming.runner import finish_all
 from tests import exports
 from tests.compare import assert_rows, rows_of
-from tests.helpers import RUN_DATE, data_files, failing_write_tasks, rewritten_folders, settings
+from tests.helpers import (
+    RUN_DATE,
+    data_files,
+    failing_write_tasks,
+    live_files,
+    rewritten_folders,
+    settings,
+)
 from tests.shop import put_load
 
 
@@ -82,8 +89,8 @@ def test_a_rerun_on_a_later_date_doubles_nothing(shop):
     with settings(shop.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         refresh_lake(shop, date(2026, 4, 4))
     assert_rows(inventory(shop), first)
-    stored = data_files(shop.table(CUSTOMERS.processed).path)
-    assert {name.split("/")[0] for name in stored} == {"ingestion_date=2026-04-04"}
+    stored = live_files(shop.table(CUSTOMERS.processed))
+    assert {name.split("/")[1] for name in stored} == {"ingestion_date=2026-04-04"}
     assert data_files(shop.raw) == raw_before
 
 
@@ -93,7 +100,7 @@ def test_a_rebuild_leaves_no_stale_month(shop):
     put_load(shop, ORDERS, "2026-04-02", moves)
     refresh_lake(shop, RUN_DATE)
     for dataset in (ORDERS.processed, SALES_METRICS):
-        assert not any("order_month=2/" in name for name in data_files(shop.table(dataset).path))
+        assert not any("order_month=2/" in name for name in live_files(shop.table(dataset)))
 
 
 def test_no_clear_location_is_stored_in_the_processed_layer(shop):
@@ -181,21 +188,19 @@ def test_a_failure_stops_only_the_datasets_that_depend_on_it(shop):
     assert_rows(shop.table(DATA_FRESHNESS).read(), [(RUN_DATE, datetime(2018, 5, 1))])
 
 
-def test_nothing_is_built_on_a_table_whose_write_failed(shop):
+def test_after_a_failed_write_readers_and_jobs_get_the_last_whole_version(shop):
     refresh_lake(shop, RUN_DATE)
-    whole, curated = rows_of(inventory(shop)), data_files(shop.curated)
+    whole, stored = rows_of(inventory(shop)), (data_files(shop.processed), data_files(shop.curated))
+    put_load(shop, ORDERS, "2026-04-03", ["o8,c1,created,2018-05-01,,,,"])
     with failing_write_tasks("orders"), pytest.raises(RefreshFailed):
         refresh_lake(shop, RUN_DATE, [ORDERS])
-    assert shop.table(ORDERS.processed).is_blank()
+    assert (data_files(shop.processed), data_files(shop.curated)) == stored
     for dataset in (SALES_METRICS, DATA_FRESHNESS):
-        with pytest.raises(IncompleteTable):
-            refresh_dataset(shop, dataset, RUN_DATE)
-    with pytest.raises(RefreshFailed):
-        refresh_lake(shop, RUN_DATE, [PAYMENTS])
-    assert data_files(shop.curated) == curated
+        refresh_dataset(shop, dataset, RUN_DATE)
+    assert_rows(inventory(shop), whole)
 
     refresh_lake(shop, RUN_DATE, [ORDERS])
-    assert_rows(inventory(shop), whole)
+    assert ("orders", "processed", 6, None) in rows_of(inventory(shop))
 
 
 def test_uploads_reach_the_curated_layer_and_a_restart_catches_up(shop, tmp_path):
@@ -255,7 +260,7 @@ def test_an_announced_upload_rebuilds_its_table_and_what_is_built_from_it(shop,
 
 
 def test_a_curated_job_fails_without_its_processed_tables(shop):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(MissingTable):
         build_dataset(shop.spark, SALES_METRICS, shop.processed, shop.curated)
 
 
@@ -270,12 +275,17 @@ def test_a_report_is_replaced_only_on_request(shop):
     assert all(file.endswith(".snappy.parquet") for file in data_files(shop.reporting))
 
 
+def test_a_report_cannot_take_the_place_of_the_access_trail(lake):
+    with pytest.raises(ValueError, match="one of the lake's own jobs"):
+        reporting.publish(lake, "access_trail", lake.spark.range(1), refresh=True)
+
+
 def test_a_registered_table_hides_columns_and_owns_no_files(shop):
     table = rebuild_table(shop.spark, ORDERS, shop.raw, shop.processed)
     stored, name = data_files(table.path), shop.register(ORDERS.processed)
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         shop.spark.sql(f"SELECT order_approved_at FROM {name}")
-    assert_rows(shop.spark.sql(f"SHOW TBLPROPERTIES {name}"), [("classification", "internal")])
+    assert ("classification", "internal") in rows_of(shop.spark.sql(f"SHOW TBLPROPERTIES {name}"))
     catalog.unregister(shop.spark, name)
     assert not shop.spark.catalog.tableExists(name)
     assert data_files(table.path) == stored

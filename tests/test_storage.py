@@ -18,15 +18,18 @@ from lakewarden.jobs.curated import build_dataset
 from lakewarden.lake import Lake
 from lakewarden.operators import keysets
 from lakewarden.operators.cleaning import clean
-from lakewarden.sources import catalog, files, logs, scratch
+from lakewarden.sources import catalog, files, logs, merge, scratch
 from lakewarden.sources.tables import IncompleteTable, Table
+from lakewarden.sources.versioned import VersionedTable
 from tests.compare import assert_rows, rows_of
 from tests.helpers import (
     RUN_DATE,
     Stopped,
+    changed_cells,
     data_files,
     failing_write_tasks,
     frame,
+    live_files,
     put_file,
     raw_frame,
     rewritten_folders,
@@ -147,7 +150,7 @@ def test_discovering_partitions_again_changes_nothing(lake):
 
 
 @pytest.fixture
-def orders(lake: Lake) -> Table:
+def orders(lake: Lake) -> VersionedTable:
     table = lake.table(ORDERS.processed)
     table.overwrite(clean(raw_frame(lake.spark, ORDERS, STORED_ORDERS), ORDERS))
     return table
@@ -162,29 +165,59 @@ def _merge_and_check(lake: Lake) -> None:
 
 
 def test_a_merge_rewrites_only_touched_months_and_can_be_repeated(lake, orders):
-    before = data_files(orders.path)
+    before = orders.current()
     _merge_and_check(lake)
-    assert rewritten_folders(before, data_files(orders.path)) == TOUCHED_MONTHS
+    merged = orders.current()
+    assert changed_cells(before, merged) == {f"{month}/key_bucket=0" for month in TOUCHED_MONTHS}
     _merge_and_check(lake)
-    assert not list(Path(orders.path, "_staging").iterdir())
+    assert orders.current() == merged
 
 
-@pytest.mark.parametrize("markers", range(1, 12))
+@pytest.mark.parametrize("markers", range(1, 5))
 def test_a_merge_that_is_stopped_at_any_marker_can_be_repeated(lake, orders, markers):
     with stopping_after(files, "write_text", calls=markers):
         _merge_and_check(lake)
     _merge_and_check(lake)
 
 
-def test_a_merge_that_dies_between_deleting_and_moving_loses_nothing(lake, orders, monkeypatch):
+@pytest.fixture
+def in_place(lake: Lake) -> Table:
+    table = lake.table(replace(ORDERS.processed, versioned=False))
+    table.overwrite(clean(raw_frame(lake.spark, ORDERS, STORED_ORDERS), ORDERS))
+    return table
+
+
+def _upsert_and_check(table: Table) -> None:
+    merge.upsert(table, clean(raw_frame(table.spark, ORDERS, NEW_ORDERS), ORDERS), ORDERS.key)
+    everything = raw_frame(table.spark, ORDERS, STORED_ORDERS + NEW_ORDERS)
+    assert_rows(table.read(), clean(everything, ORDERS))
+
+
+def test_an_upsert_in_place_rewrites_only_touched_months(in_place):
+    before = data_files(in_place.path)
+    _upsert_and_check(in_place)
+    assert rewritten_folders(before, data_files(in_place.path)) == TOUCHED_MONTHS
+    assert not list(Path(in_place.path, "_staging").iterdir())
+
+
+@pytest.mark.parametrize("markers", range(1, 9))
+def test_an_upsert_in_place_that_is_stopped_at_any_marker_can_be_repeated(in_place, markers):
+    with stopping_after(files, "write_text", calls=markers):
+        _upsert_and_check(in_place)
+    _upsert_and_check(in_place)
+
+
+def test_an_upsert_that_dies_between_deleting_and_moving_loses_nothing(in_place, monkeypatch):
     def die_in_commit(table, rows, **_):
         shutil.rmtree(Path(table.path, "order_year=2026/order_month=3"))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "overwrite_partitions", die_in_commit)
-        _merge_and_check(lake)
-    _merge_and_check(lake)
+        _upsert_and_check(in_place)
+    with pytest.raises(IncompleteTable):
+        in_place.read()
+    _upsert_and_check(in_place)
 
 
 def test_an_old_load_that_is_merged_late_does_not_win(lake):
@@ -234,16 +267,18 @@ def _update_sales_and_check(lake: Lake) -> None:
 
 def test_a_sales_update_restates_only_touched_months_and_can_be_repeated(lake):
     _start_sales(lake)
-    before = data_files(lake.table(SALES_METRICS).path)
+    before = lake.table(SALES_METRICS).current()
     _update_sales_and_check(lake)
-    assert rewritten_folders(before, data_files(lake.table(SALES_METRICS).path)) == TOUCHED_MONTHS
+    assert changed_cells(before, lake.table(SALES_METRICS).current()) == TOUCHED_MONTHS
     _update_sales_and_check(lake)
 
 
-@pytest.mark.parametrize("writes", [1, 3, 4])
-def test_a_sales_update_that_is_stopped_can_be_repeated(lake, writes):
+@pytest.mark.parametrize(
+    "stop", [(Table, "append", 1), (files, "publish_text", 1), (files, "publish_text", 2)]
+)
+def test_a_sales_update_that_is_stopped_can_be_repeated(lake, stop):
     _start_sales(lake)
-    with stopping_after(Table, "overwrite_partitions", calls=writes):
+    with stopping_after(*stop):
         _update_sales_and_check(lake)
     _update_sales_and_check(lake)
 
@@ -259,9 +294,9 @@ def _build_sales_in_a_batch(lake: Lake) -> None:
 
 def test_a_sales_update_takes_over_a_table_that_a_batch_job_built(lake):
     _build_sales_in_a_batch(lake)
-    before = data_files(lake.table(SALES_METRICS).path)
+    before = lake.table(SALES_METRICS).current()
     _update_sales_and_check(lake)
-    assert rewritten_folders(before, data_files(lake.table(SALES_METRICS).path)) == TOUCHED_MONTHS
+    assert changed_cells(before, lake.table(SALES_METRICS).current()) == TOUCHED_MONTHS
 
 
 def test_a_sales_update_is_refused_if_nothing_explains_the_stored_table(lake):
@@ -272,12 +307,12 @@ def test_a_sales_update_is_refused_if_nothing_explains_the_stored_table(lake):
     assert data_files(lake.curated) == before
 
 
-def test_a_merge_never_mistakes_a_wiped_table_for_a_new_one(lake, orders):
+def test_a_merge_never_mistakes_a_wiped_table_for_a_new_one(lake, in_place):
     rows = clean(raw_frame(lake.spark, ORDERS, NEW_ORDERS), ORDERS)
     with failing_write_tasks("orders"), pytest.raises(Exception, match="broken on purpose"):
-        orders.overwrite(rows)
+        in_place.overwrite(rows)
     with pytest.raises(IncompleteTable):
-        upserts.absorb_orders(orders, rows)
+        merge.upsert(in_place, rows, ORDERS.key)
 
 
 def test_snapshots_lie_in_the_shared_folder(spark):
@@ -325,15 +360,11 @@ def test_after_a_delivery_of_any_size_all_rows_have_the_run_date(lake, monkeypat
 
 
 def test_new_keys_and_resends_rewrite_no_file(lake):
-    def stored_files():
-        found = data_files(lake.table(PAYMENTS.processed).path)
-        return {(Path(name).name, written) for name, written in found.items()}
-
     _deliver(lake, range(10_000), DAY_1, amount=1)
-    first = stored_files()
+    first = live_files(lake.table(PAYMENTS.processed))
     stored = _deliver(lake, range(9000, 10_005), DAY_2, amount=1)
     assert_rows(stored, [(DAY_2, 1.0, 10_005)])
-    assert first < stored_files()
+    assert first.items() < live_files(lake.table(PAYMENTS.processed)).items()
 
 
 def test_a_log_stays_in_few_files_also_if_its_compaction_is_stopped(lake):
@@ -344,28 +375,18 @@ def test_a_log_stays_in_few_files_also_if_its_compaction_is_stopped(lake):
         if number == logs.MAX_DELIVERIES + 1:
             with stopping_after(Table, "_set_state", calls=3):
                 versions.add(f"batch-{number}", rows)
-            shutil.rmtree(versions.log.table.path)
+            shutil.rmtree(f"{versions.table.path}/key_bucket=0")
             versions = logs.Versions.open(lake.spark, lake.raw, PAYMENTS)
         versions.add(f"batch-{number}", rows)
-        sizes.append(len(versions.log.folders_of(None)))
+        sizes.append(len(data_files(versions.table.path)))
     assert max(sizes) == logs.MAX_DELIVERIES + 1
     assert_rows(versions.current().select("payment_value"), [(float(n),) for n in (*range(30), 29)])
 
 
-def test_a_patch_that_dies_between_deleting_and_moving_loses_nothing(lake, monkeypatch):
+def test_a_patch_that_fails_leaves_the_last_version_and_can_be_repeated(lake):
     _deliver(lake, range(10_000), DAY_1, amount=1)
-    write = Table.overwrite_partitions
-
-    def die_in_commit(table, rows, **options):
-        if table.dataset.layer == "raw":
-            return write(table, rows, **options)
-        shutil.rmtree(Path(table.path, f"ingestion_date={DAY_2}"))
-        raise Stopped
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "overwrite_partitions", die_in_commit)
+    with failing_write_tasks("payments", "processed"), pytest.raises(Exception, match="on purpose"):
         _deliver(lake, range(5), DAY_2, amount=2)
-    with pytest.raises(IncompleteTable):
-        lake.table(PAYMENTS.processed).read()
+    assert lake.table(PAYMENTS.processed).read().where("payment_value = 1").count() == 10_000
     stored = _deliver(lake, range(5), DAY_2, amount=2)
     assert_rows(stored, [(DAY_2, 1.0, 9995), (DAY_2, 2.0, 5)])
