@@ -7,6 +7,7 @@ Seeds of both sides are joined, and the words around each hit are then compared
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -18,8 +19,9 @@ from lakewarden.llm.expressions import text_or_empty
 from lakewarden.operators.joins import lookup
 from lakewarden.sources.scratch import snapshot
 
-# Up to this many benchmark seeds, 8 bytes each, are broadcast to sift the documents' seeds.
-MAX_BROADCAST_SEEDS = 16_000_000
+# Up to this many different benchmark seeds, about 200 MB as a hash table, are broadcast to sift the
+# documents' seeds. With more, both sides' seeds are shuffled, without the words around them.
+MAX_BROADCAST_SEEDS = 4_000_000
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
@@ -34,11 +36,15 @@ class Seeds:
 
     The masks are checked to be lossless: wherever the substitutions fall, one of them fits into
     the window without touching any. So the seeds miss no overlap.
+
+    Items with fewer than `min_item_words` are not searched. Raise it for a benchmark whose short
+    items, such as "yes", are too common to be evidence.
     """
 
     masks: tuple[str, ...] = ("1101111", "110010111")
     window: int = 13
     substitutions: int = 2
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
         if not all(mask[:1] == mask[-1:] == "1" for mask in self.masks) or self.window > 31:
@@ -78,10 +84,11 @@ def find_overlaps(
     of the document, counted from 0, and begins at word `item_start` of the item. Words are runs
     of letters and digits in lower case, so case, spacing and punctuation do not matter.
 
-    An item too short for a window must occur whole and unchanged. One with fewer words than the
-    shortest mask spans is too common to be evidence and never matches; nor do null and empty
-    texts. Repeated rows change nothing, other columns are ignored, and if either table is empty
-    so is the result. `max_broadcast_seeds` affects the cost only.
+    An item shorter than the window needs as many equal words as a window does, or all that it
+    has: by default one of 12 words may differ in one, and a shorter one must occur unchanged. Texts
+    of any length are searched whole, and null and empty ones never match. Repeated rows change
+    nothing, other columns are ignored, and if either table is empty so is the result.
+    `max_broadcast_seeds` affects the cost only.
     """
     found = _alignments(docs, benchmark, seeds, max_broadcast_seeds)
     return lookup(found, _items(benchmark), ["wording"]).select(
@@ -157,28 +164,38 @@ def _item_seeds(benchmark: DataFrame, seeds: Seeds) -> DataFrame:
     texts = benchmark.groupBy(_wording()).agg(F.min("text").alias("text"))
     needed = F.least(F.col("n_words"), F.lit(seeds.window - seeds.substitutions))
     return snapshot(
-        _seeded(texts, "wording", seeds, padding=1)
-        .where("fits")
+        _seeded(_padded(texts, ["wording"], seeds, 1), seeds, range(1, seeds.shortest))
+        .where(F.col("fits") & (F.col("n_words") >= seeds.min_item_words))
         .select(
             "seed",
             "wording",
             F.col("place").alias("item_place"),
             _context(seeds).alias("item_context"),
             needed.alias("needed"),
+            "n_words",
         )
     )
 
 
 def _probes(docs: DataFrame, known: DataFrame, seeds: Seeds, max_broadcast: int) -> DataFrame:
     """The documents' seeds that the benchmark has too, with the words around them."""
-    wanted = known.select("seed")
-    if wanted.count() <= max_broadcast:
-        wanted = F.broadcast(wanted)
-    return (
-        _seeded(docs, "doc_id", seeds, padding=0)
-        .join(wanted, "seed", "left_semi")
-        .select("seed", "doc_id", "place", _context(seeds).alias("context"))
-    )
+    short = F.when(F.col("n_words") < seeds.shortest, F.col("n_words"))
+    count, lengths = known.agg(F.count_distinct("seed"), F.collect_set(short)).first()
+    wanted = known.select("seed").distinct()
+    if count <= max_broadcast:
+        seeded = _seeded(_padded(docs, ["doc_id"], seeds, 0), seeds, lengths)
+        hits = seeded.join(F.broadcast(wanted), "seed", "left_semi")
+    else:
+        key = ["doc_id", "text_hash"]
+        texts = _padded(docs.withColumn("text_hash", F.xxhash64("text")), key, seeds, 0)
+        bare = _seeded(texts, seeds, lengths).select(*key, "place", "seed")
+        places = (
+            lookup(bare, wanted, ["seed"], "left_semi")
+            .groupBy(*key)
+            .agg(F.collect_set(F.struct("place", "seed")).alias("hits"))
+        )
+        hits = lookup(texts, places, key).select("doc_id", "words", F.inline("hits"))
+    return hits.select("seed", "doc_id", "place", _context(seeds).alias("context"))
 
 
 def _compared(hits: DataFrame, seeds: Seeds) -> DataFrame:
@@ -207,8 +224,8 @@ def _alignments(
     )
 
 
-def _seeded(texts: DataFrame, key: str, seeds: Seeds, padding: int) -> DataFrame:
-    """A row per place and mask with its `seed`, beside the text's hashed and padded `words`.
+def _padded(texts: DataFrame, keys: Sequence[str], seeds: Seeds, padding: int) -> DataFrame:
+    """Each text as its hashed `words` with padding around them, and their number, `n_words`.
 
     The two sides pad with different values, so that padding never agrees.
     """
@@ -216,19 +233,29 @@ def _seeded(texts: DataFrame, key: str, seeds: Seeds, padding: int) -> DataFrame
     before, after = (
         F.array_repeat(F.lit(padding).cast("long"), count) for count in (seeds.lead, seeds.window)
     )
-    n_words, place = F.col("n_words"), F.col("place")
+    # A generator keeps Spark from splitting the text again wherever `words` is used.
+    padded = texts.select(*keys, F.explode(F.array(F.concat(before, hashes, after))).alias("words"))
+    return padded.withColumn("n_words", F.size("words") - (seeds.lead + seeds.window))
+
+
+def _seeded(padded: DataFrame, seeds: Seeds, short_lengths: Sequence[int]) -> DataFrame:
+    """A row per place and mask with its `seed`, and whether an item would use it, `fits`.
+
+    Items of the `short_lengths` have no room for a mask, so they get one that covers them whole.
+    """
+    masks = [*seeds.masks, *("1" * length for length in short_lengths)]
+    n_words, place, shortest = F.col("n_words"), F.col("place"), min(map(len, masks))
+    span = F.lit([len(mask) for mask in masks])[F.col("mask")]
 
     def seed(mask: str) -> Column:
         return F.xxhash64(*(F.col("words")[place + (seeds.lead + step)] for step in _steps(mask)))
 
-    # A generator keeps Spark from splitting the text again wherever `words` is used.
+    fits = F.when(span < seeds.shortest, span == n_words).otherwise(place + span <= n_words)
     return (
-        texts.select(key, F.explode(F.array(F.concat(before, hashes, after))).alias("words"))
-        .withColumn("n_words", F.size("words") - (seeds.lead + seeds.window))
-        .where(n_words >= seeds.shortest)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), n_words - seeds.shortest)))
-        .select("*", F.posexplode(F.array(*map(seed, seeds.masks))).alias("mask", "seed"))
-        .withColumn("fits", place + F.lit([len(m) for m in seeds.masks])[F.col("mask")] <= n_words)
+        padded.where(n_words >= shortest)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), n_words - shortest)))
+        .select("*", F.posexplode(F.array(*map(seed, masks))).alias("mask", "seed"))
+        .withColumn("fits", fits)
     )
 
 

@@ -12,7 +12,7 @@ from lakewarden.llm import decontamination
 from lakewarden.llm.decontamination import Seeds
 from tests.compare import assert_rows
 from tests.helpers import executed_plan, frame
-from tests.llm.texts import ODD, documents, prose
+from tests.llm.texts import ODD, documents, prose, shuffled_bytes
 
 ITEMS = "item_id long, text string"
 
@@ -22,7 +22,7 @@ def slid(docs, items):
         words = re.findall(r"[^\W_]+", (text or "").lower())
         for item_id, passage in items:
             item = re.findall(r"[^\W_]+", (passage or "").lower())
-            for shift in range(-len(item), len(words)) if len(item) >= 7 else ():
+            for shift in range(-len(item), len(words)):
                 places = range(max(shift, 0), min(shift + len(item), len(words)))
                 same = [at for at in places if words[at] == item[at - shift]]
                 windows = ([at for at in same if first <= at < first + 13] for first in same)
@@ -34,10 +34,10 @@ def slid(docs, items):
 @pytest.mark.parametrize("broadcast", [decontamination.MAX_BROADCAST_SEEDS, 0])
 def test_overlaps_equal_sliding_every_item(spark, broadcast):
     rng = random.Random(1)
-    passages = [prose(rng, words) for words in (6, 7, 10, 12, 13, 40)]
+    passages = [prose(rng, words) for words in (3, 5, 6, 7, 10, 12, 13, 40)]
     items = list(enumerate([None, "", "ka " * 20, *passages]))
     texts = [*ODD[:-1], "ka " * 30]
-    for _ in range(150):
+    for _ in range(200):
         words = rng.choice(items[3:])[1].split()[rng.choice([0, 0, 1, 5]) :]
         for at in rng.sample(range(len(words)), min(len(words), rng.choice([0, 1, 2, 3, 8]))):
             words[at] = "other"
@@ -50,7 +50,7 @@ def test_overlaps_equal_sliding_every_item(spark, broadcast):
         max_broadcast_seeds=broadcast,
     )
     wanted = list(slid(docs, items))
-    assert 50 < len(wanted) < 150
+    assert 50 < len(wanted) < 200
     assert_rows(found, wanted)
     assert "Python" not in executed_plan(found)
 
@@ -98,6 +98,26 @@ def test_thousands_of_copies_on_both_sides_are_counted_without_pairs(spark):
     assert decontamination.drop_contaminated(docs, variants).isEmpty()
 
 
+def test_short_items_match_whole_unless_a_minimum_is_set(spark):
+    docs = documents(spark, enumerate(["Yes!", "a one two three four five", "one two 3 four five"]))
+    items = frame(spark, ITEMS, [(1, "yes"), (5, "One, two, three, four, five.")])
+    assert_rows(decontamination.find_overlaps(docs, items), [(0, 1, 0, 1, 0), (1, 5, 1, 6, 0)])
+    kept = decontamination.drop_contaminated(docs, items, Seeds(min_item_words=2))
+    assert_rows(kept.select("doc_id"), [(0,), (2,)])
+
+
+def test_without_a_broadcast_a_long_text_shuffles_a_few_bytes_per_word(spark):
+    rng = random.Random(5)
+    item = prose(rng, 30, "cc")
+    docs = documents(spark, [(1, f"{prose(rng, 100_000)} {item}")])
+
+    def search():
+        found = decontamination.find_overlaps(docs, frame(spark, ITEMS, [(7, item)]), Seeds(), 0)
+        assert_rows(found, [(1, 7, 100_000, 100_030, 0)])
+
+    assert shuffled_bytes(spark, search) < 100 * 100_000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask avoids"):
         Seeds(masks=("111111",))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.helpers import frame
+from tests.helpers import frame, settings
 
 _SYLLABLES = {
     "aa": "ka ki ku ta ti tu na ni".split(),
@@ -55,3 +56,16 @@ def documents(
     """Rows of id and text in several partitions, with extra columns that hold their own name."""
     docs = frame(spark, "doc_id long, text string", list(rows)).repartition(3)
     return docs.selectExpr("*", *(f"'{name}' AS `{name}`" for name in clashing))
+
+
+def shuffled_bytes(spark: SparkSession, run: Callable[[], object]) -> int:
+    """What the jobs of a call write to shuffles when Spark may broadcast nothing by itself."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
