@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 _STAGES = 10
 
+# The cost of one permutation grows with the square of its length.
+_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class Permutation:
@@ -46,6 +49,19 @@ class Permutation:
             if valid(image):
                 return image
 
+    def in_blocks(self, value: str, tweak: str, permute: Callable[[str, str], str]) -> str:
+        """Applies `permute(block, tweak)` along a text of any length.
+
+        Each block's tweak covers all clear text before it, so equal blocks do not look equal.
+        """
+        images = []
+        for start in range(0, len(value), _BLOCK):
+            block = value[start : start + _BLOCK]
+            images.append(permute(block, tweak))
+            clear = block if self.step > 0 else images[-1]
+            tweak = hashlib.sha256(f"{tweak}/{clear}".encode()).hexdigest()
+        return "".join(images)
+
     def _cipher(self, value: int, size: int, tweak: str, forward: bool) -> int:
         """A Feistel network on a square of at least `size`, repeated until the value fits."""
         side = math.isqrt(size - 1) + 1

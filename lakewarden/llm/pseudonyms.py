@@ -27,17 +27,48 @@ from lakewarden.llm.feistel import Permutation
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
-# A number stands alone: it is no part of a word, a decimal fraction or a longer dotted number.
-_ALONE = r"(?<!\w)(?<![0-9]\.)(?:{})(?!\w|\.[0-9])"
+# A number stands alone: it is no part of a code, a decimal fraction or a longer dotted number.
+# Other letters may touch it, since many scripts put no space around a number.
+_ALONE = r"(?<![A-Za-z0-9])(?<![0-9]\.)(?:{})(?![A-Za-z0-9]|\.[0-9])"
+
+# The countries whose IBANs have a given length, by ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# In groups of four, only its country's length tells where an IBAN ends and the next word begins.
+_GROUPED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    + (rf" [A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 # Where several formats match at one place, the first whose value is valid counts.
 _FORMATS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,256}@(?:[\w-]{1,63}\.){1,16}[^\W\d_]{2,24}",
+    "email": r"(?<![\w.%+-])[\w.%+-]+@(?:[\w-]{1,63}\.){1,16}[^\W\d_]{2,24}",
     "secret": (
-        r"(?i:token|secret|key|password)[\"']? ?[=:] ?[\"']?(?P<assigned>[A-Za-z0-9_+/-]{16,512})"
-        r"|\"(?P<quoted>[0-9a-f]{32,128}|[0-9A-F]{32,128})\""
+        r"(?i:token|secret|key|password)[\"']? ?[=:] ?[\"']?(?P<assigned>[A-Za-z0-9_+/-]{16,})"
+        r"|\"(?P<quoted>[0-9a-f]{32,}|[0-9A-F]{32,})\""
     ),
     "iban": _ALONE.format(
+        rf"(?=[A-Z]{{2}}[0-9]{{2}} )(?:{_GROUPED_IBAN})|"
         r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}(?: [0-9]{4}){0,5}(?: [0-9]{1,3})?)"
     ),
     "card": _ALONE.format(
@@ -54,10 +85,13 @@ _FORMATS = {
         r"(?i:(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7}(?:::)?)"
     ),
     "mac": _ALONE.format(r"(?i:(?<!\b[0-9a-f]{2}:)[0-9a-f]{2}(?::[0-9a-f]{2}){5}(?!:[0-9a-f]))"),
-    "date": _ALONE.format(dates.ANY_DATE) + rf"|(?<!\w){dates.ISO_DATE}(?=T[0-9]{{2}})",
+    "date": _ALONE.format(dates.ANY_DATE) + rf"|(?<![A-Za-z0-9]){dates.ISO_DATE}(?=T[0-9]{{2}})",
 }
 KINDS = tuple(_FORMATS)
 
+# In North America, neither the area code nor the exchange starts with 0 or 1.
+_DIALABLE = re.compile(r"(?:[2-9][0-9]{2}){2}[0-9]{4}")
+
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 # A group of an IPv6 address without its leading zeros.
@@ -117,12 +151,21 @@ class Pseudonymizer:
             return None
         return "{:03}-{:02}-{:04}".format(*self._permute.choices(numbers, issued, "ssn"))
 
-    def _phone(self, value: str) -> str:
-        """The start of the country code stays. North American numbers link with or without it."""
+    def _phone(self, value: str) -> str | None:
+        """The start of the country code stays. North American numbers link with or without it.
+
+        Ten digits that cannot be dialled count only if a plus or brackets mark them as a number.
+        """
         digits = _digits(value)
         abroad = value[0] == "+" and digits[0] != "1"
         kept = 2 if abroad else max(len(digits) - 10, int(value[0] == "+"))
-        return _refill(value, digits[:kept] + self._characters(digits[kept:], "phone"))
+        rest, options = digits[kept:], [string.digits] * (len(digits) - kept)
+        if not _is_dialable(rest) and "+" not in value and "(" not in value:
+            return None
+        fresh = self._permute.choices(
+            rest, options, "phone", lambda image: _is_dialable(image) == _is_dialable(rest)
+        )
+        return _refill(value, digits[:kept] + "".join(fresh))
 
     def _ipv4(self, value: str) -> str | None:
         """Each octet keeps its number of digits."""
@@ -160,7 +203,8 @@ class Pseudonymizer:
         """A day from 1900 to 2099 becomes the next one on the cycle that its notation can hold.
 
         Notations that hold every day, such as 1984-07-04 and 04.07.1984, thus stay linked with
-        each other. One like 4 July 1984 gets another day below 10 in June or July.
+        each other. One like 4 July 1984 gets another day below 10 in June or July, and one like
+        25/12/1990 another day above 12, so those link only within their own notation.
         """
         day, notation = dates.read(value), dates.notation(value)
         if day is None or day.toordinal() not in _DAYS:
@@ -183,18 +227,22 @@ class Pseudonymizer:
 
     def _secret(self, value: str) -> str | None:
         """A secret has a digit, which tells it from a long word. A hexadecimal one stays so."""
-        if not _digits(value):
-            return None
-        if _is_hex(value):
-            return self._hexadecimal(value, "hex")
-        options = [self._alphabet(sign) for sign in value]
-        return "".join(self._permute.choices(value, options, "secret", lambda s: not _is_hex(s)))
+        return self._permute.in_blocks(value, "", self._secret_block) if _digits(value) else None
+
+    def _secret_block(self, block: str, tweak: str) -> str:
+        if _is_hex(block):
+            return self._hexadecimal(block, f"hex{tweak}")
+        options, tweak = [self._alphabet(sign) for sign in block], f"secret{tweak}"
+        return "".join(self._permute.choices(block, options, tweak, lambda s: not _is_hex(s)))
 
     def _hexadecimal(self, value: str, tweak: str) -> str:
         return "".join(self._permute.choices(value, [_hex_peers(s) for s in value], tweak))
 
     def _characters(self, value: str, tweak: str) -> str:
-        return "".join(self._permute.choices(value, [self._alphabet(s) for s in value], tweak))
+        def permute(block: str, chained: str) -> str:
+            return "".join(self._permute.choices(block, list(map(self._alphabet, block)), chained))
+
+        return self._permute.in_blocks(value, tweak, permute)
 
     def _alphabet(self, sign: str) -> str:
         """A letter's or digit's peers of the same category and Unicode page; else just itself."""
@@ -214,7 +262,8 @@ def pseudonymized(
     The kinds are payment cards, IBANs, US social security numbers, phone numbers, IPv4, IPv6 and
     MAC addresses, dates in digits or with English month names, email addresses and secrets. A
     value that fails its validation is left as it is. A null text stays null and has no spans.
-    `restore` turns pseudonyms back under the same key.
+    Texts and secrets of any length are treated whole. `restore` turns pseudonyms back under the
+    same key.
     """
     rewriter = Pseudonymizer(key, kinds, restore)
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -237,7 +286,10 @@ def pseudonymized(
 def pseudonymize(
     docs: DataFrame, key: bytes, kinds: Iterable[str] = KINDS, text: str = "text"
 ) -> DataFrame:
-    """Every row, repeated or not, with its text rewritten and all other columns as they are."""
+    """Every row, repeated or not, with its text rewritten and all other columns as they are.
+
+    An empty table stays empty.
+    """
     return in_small_batches(docs).withColumn(text, pseudonymized(text, key, kinds)["text"])
 
 
@@ -251,6 +303,10 @@ def _refill(value: str, digits: str) -> str:
     return re.sub(r"[0-9]", lambda _: next(fresh), value)
 
 
+def _is_dialable(digits: Iterable[str]) -> bool:
+    return bool(_DIALABLE.fullmatch("".join(digits)))
+
+
 def _is_hex(signs: Iterable[str]) -> bool:
     return all(sign in string.hexdigits for sign in signs)
 

@@ -5,6 +5,7 @@ All personal data and keys here are made up for the test.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from datetime import datetime, timedelta
@@ -27,6 +28,9 @@ VALUES = [
     ("card", "3782 822463 10005"),
     ("iban", "DE89370400440532013000"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
+    ("iban", "FR14 2004 1010 0505 0001 3M02 606"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("iban", "ES91 2100 0418 4502 0005 1332"),
     ("ssn", "123-45-6789"),
     ("phone", "+1 (017) 555-0113"),
     ("phone", "212.555.0100"),
@@ -57,6 +61,7 @@ HARMLESS = [
     "0.4111111111111111",
     "DE88370400440532013000",
     "666-45-6789",
+    "000-000-0000 and order 123 456 7890",
     "192.0.2.256 and 192.0.02.1 and 1.2.3.4.5",
     "2001-02-29 and 1899-12-31",
     "13/13/1990 and 31 April 1990 and Feb 30, 1990 and May 1990",
@@ -100,6 +105,38 @@ def test_what_fails_validation_stays(text):
     assert FORWARD.rewrite(text) == (text, [])
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("卡号", "4111111111111111", "。"),
+        ("电话", "212-555-0100", "是"),
+        ("ssn_", "123-45-6789", ""),
+        ("", "ES91 2100 0418 4502 0005 1332", " 100 EUR"),
+        ("token=", "Made7up" * 800, ""),
+        ('"', "0123456789abcdef" * 100, '"'),
+        ("", f"{'madeup' * 900}@example.com", ""),
+    ],
+    ids=lambda part: part[:12],
+)
+def test_no_part_of_a_value_survives_whatever_its_length_and_neighbours(before, value, after):
+    hidden, (span,) = FORWARD.rewrite(before + value + after)
+    assert (span["start"], span["end"]) == (len(before), len(before + value))
+    assert not any(value[at : at + 11] in hidden for at in range(len(value) - 10))
+    assert BACK.rewrite(hidden)[0] == before + value + after
+
+
+def test_addresses_get_the_pseudonyms_of_a_plainly_written_network():
+    def enciphered(number):
+        left, right = divmod(number, 100)
+        for stage in range(10):
+            text = hashlib.sha256(KEY).digest() + f"ipv4/{10_000:x}/{stage}/{right:x}".encode()
+            left, right = right, (left + int(hashlib.shake_256(text).hexdigest(16), 16)) % 100
+        return left * 100 + right
+
+    cycle = [".".join(f"{number:04}") for number in sorted(range(10_000), key=enciphered)]
+    assert FORWARD.rewrite(" to ".join(cycle[:500]))[0] == " to ".join(cycle[1:501])
+
+
 def test_one_value_in_different_notations_stays_linked():
     def hidden(text):
         return FORWARD.rewrite(text)[0]
