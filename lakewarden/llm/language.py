@@ -10,7 +10,7 @@ and Radeva, "On the decoding process in ternary error-correcting output codes",
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -36,14 +36,15 @@ DOCS_PER_LANGUAGE = 5_000
 # A text is ambiguous unless the runner-up's loss is this many times the winner's.
 MIN_LOSS_RATIO = 1.25
 
-# Together these bound the model that is sent to the executors to about 100 MB.
-MAX_LANGUAGES = 512
+# Together these bound the model that is sent to the executors to about 120 MB.
+MAX_LANGUAGES = 2048
 _BUCKET_BITS = 18
 
 _BUCKETS = 2**_BUCKET_BITS
 _LONGEST_NGRAM = 5
 _PORTION_BYTES = 2**20
 _BITS_AT_ONCE = 8
+_BUCKETS_AT_ONCE = 4096
 
 # Outputs are damped as if this many n-grams without evidence were added, so short texts say less.
 _NEUTRAL_NGRAMS = 10
@@ -109,21 +110,25 @@ def codewords(count: int) -> np.ndarray:
     random, bits = np.random.default_rng(0), math.ceil(10 * math.log2(count))
     halves = np.repeat(2 * (np.arange(count) % 2)[:, None] - 1, bits, axis=1)
     codes = (random.permuted(halves, axis=0) for _ in range(50))
-    return min(codes, key=lambda code: np.triu(code @ code.T + bits, 1).max())
+    return min(codes, key=lambda code: np.triu(code.astype(np.float32) @ code.T + bits, 1).max())
 
 
 def fit_languages(
-    docs: DataFrame, key: str = "doc_id", docs_per_language: int = DOCS_PER_LANGUAGE
+    docs: DataFrame,
+    key: str = "doc_id",
+    docs_per_language: int = DOCS_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
-    """Learns from the `text` and `lang` of about `docs_per_language` documents per language.
+    """Learns from the `text` and `lang` of a bounded sample of the labelled rows.
 
-    They are drawn by a hash of `key` and read whole. Rows without a language are ignored, and all
-    languages count equally. Without any, the model calls every text undetermined.
+    The sample has about `docs_per_language` documents for each of the `max_languages` most
+    frequent labels. They are drawn by a hash of `key` and read whole, however long. Rows without a
+    language are ignored, and all languages count equally. Without any, the model calls every text
+    undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    sizes = sorted(map(tuple, labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = sorted(map(tuple, frequent.take(max_languages)))
     shares = literal_table(
         docs.sparkSession,
         [(lang, row, docs_per_language / size) for row, (lang, size) in enumerate(sizes)],
@@ -137,7 +142,8 @@ def fit_languages(
     )
 
     code = codewords(len(sizes))
-    counts = _totals(sample, _count_ngrams, (len(sizes), _BUCKETS))
+    cells = _cells(sample, _count_ngrams, _BUCKETS)
+    counts = snapshot(cells.groupBy("cell").agg(F.sum("n").alias("n")))
     languages = tuple(lang for lang, _ in sizes)
     model = LanguageModel(languages, code, _classifiers(counts, code), np.ones(code.shape))
 
@@ -145,7 +151,7 @@ def fit_languages(
         right = model.outputs(texts) * code[rows] > 0
         return ((row, right[rows == row].sum(axis=0)) for row in np.unique(rows))
 
-    right = _totals(sample, count_right_bits, code.shape) + 1
+    right = sum_cells(_cells(sample, count_right_bits, code.shape[1]), code.shape) + 1
     return replace(model, reliability=right / right.sum(axis=1, keepdims=True))
 
 
@@ -210,33 +216,50 @@ def _count_ngrams(rows: np.ndarray, texts: pa.Array) -> Iterator[tuple[int, np.n
         yield row, sum(np.bincount(each, uses, _BUCKETS + 1) for each in buckets)[:_BUCKETS]
 
 
-def _totals(sample: DataFrame, count, shape: tuple[int, int]) -> np.ndarray:
-    """Sums, over the cluster, the vectors that `count` gives per language for a run of texts."""
+def _cells(sample: DataFrame, count: Callable, width: int) -> DataFrame:
+    """The vectors that `count` gives per language for each run of texts, as `CELLS`."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch["text"], _PORTION_BYTES):
                 for row, counts in count(batch["row"][part].to_numpy(), batch["text"][part]):
                     filled = np.flatnonzero(counts)
-                    cell, n = int(row) * shape[1] + filled, counts[filled].astype(np.int64)
+                    cell, n = int(row) * width + filled, counts[filled].astype(np.int64)
                     yield pa.record_batch({"cell": cell, "n": n})
 
-    return sum_cells(in_small_batches(sample).mapInArrow(cells, CELLS), shape)
+    return in_small_batches(sample).mapInArrow(cells, CELLS)
 
 
-def _classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
+def _classifiers(counts: DataFrame, code: np.ndarray) -> np.ndarray:
     """Per bucket and bit the log odds of the bit's two sides, centred between them and scaled.
 
     N-grams that were never seen get no weight, so text in an unknown script favours no language.
+    Tasks work out the odds for a range of buckets each. The counts are never collected.
     """
-    weights = np.zeros((_BUCKETS + 1, code.shape[1]), np.float32)
-    shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
-    seen, floor = np.flatnonzero(counts.any(axis=0)), 1 / max(counts.sum(), 1)
-    shares = shares[:, seen]
-    for bit, ones in enumerate((code > 0).T):
-        odds = np.log((shares[ones].mean(axis=0) + floor) / (shares[~ones].mean(axis=0) + floor))
-        typical = shares @ odds
-        centre = (typical[ones].min() + typical[~ones].max()) / 2
-        spread = (typical[ones].mean() - typical[~ones].mean()) / 2
-        weights[seen, bit] = (odds - centre) / max(spread, 1e-9)
+    languages, bits = code.shape
+    per_language = counts.selectExpr(f"cell div {_BUCKETS} AS cell", "n")
+    sizes = sum_cells(per_language, (languages, 1))
+    floor, sides = 1 / max(sizes.sum(), 1), (code > 0, code < 0)
+
+    def odds_of(cells: pa.Table) -> pa.Table:
+        rows, buckets = np.divmod(cells["cell"].to_numpy(), _BUCKETS)
+        seen, columns = np.unique(buckets, return_inverse=True)
+        shares = np.zeros((languages, len(seen)))
+        shares[rows, columns] = cells["n"].to_numpy() / sizes[rows, 0]
+        ones, zeros = (shares.T @ side / side.sum(axis=0) + floor for side in sides)
+        odds = np.log(ones / zeros)
+        parts = {"seen": seen, "odds": odds.astype(np.float32), "typical": shares @ odds}
+        return pa.table({name: [part.tobytes()] for name, part in parts.items()})
+
+    ranges = counts.withColumn("range", F.expr(f"cell % {_BUCKETS} div {_BUCKETS_AT_ONCE}"))
+    schema = "seen binary, odds binary, typical binary"
+    weights, typical = np.full((_BUCKETS + 1, bits), np.nan, np.float32), np.zeros(code.shape)
+    for part in ranges.groupBy("range").applyInArrow(odds_of, schema).collect() if bits else ():
+        seen = np.frombuffer(part.seen, np.int64)
+        weights[seen] = np.frombuffer(part.odds, np.float32).reshape(len(seen), bits)
+        typical += np.frombuffer(part.typical).reshape(code.shape)
+    for bit, ones in enumerate(sides[0].T):
+        high, low = typical[ones, bit], typical[~ones, bit]
+        centre, spread = (high.min() + low.max()) / 2, (high.mean() - low.mean()) / 2
+        weights[:, bit] = np.nan_to_num((weights[:, bit] - centre) / max(spread, 1e-9))
     return weights

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from dataclasses import replace
 
 import numpy as np
@@ -92,7 +93,32 @@ def test_codewords_lie_far_apart(count, distance):
     assert (code.min(axis=0) < code.max(axis=0)).all()
 
 
+def test_classifiers_equal_log_odds_over_the_whole_count_matrix(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 200, lang) for lang in LANGUAGES]
+    fitted = language.fit_languages(frame(spark, LABELLED, list(zip(range(4), texts, LANGUAGES))))
+    counts = np.array([row for _, row in language._count_ngrams(np.arange(4), pa.array(texts))])
+    shares, floor = counts / counts.sum(axis=1, keepdims=True), 1 / counts.sum()
+    for bit, ones in enumerate(fitted.code.T > 0):
+        odds = np.log((shares[ones].mean(axis=0) + floor) / (shares[~ones].mean(axis=0) + floor))
+        high, low = shares[ones] @ odds, shares[~ones] @ odds
+        wanted = (2 * odds - high.min() - low.max()) / (high.mean() - low.mean())
+        assert np.allclose(fitted.weights[:-1, bit], wanted * counts.any(axis=0), atol=1e-5)
+
+
+def test_hundreds_of_languages_are_learned_and_the_rarest_can_be_left_out(spark):
+    rng = random.Random(7)
+    words = [["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(9)] for _ in range(600)]
+    rows = [(key, " ".join(own), f"l{key}") for key, own in enumerate(words)]
+    docs = frame(spark, LABELLED, [*rows, rows[77]])
+    found = predicted(language.fit_languages(docs), [" ".join(own[2:] * 2) for own in words])
+    assert np.mean([each["lang_pred"] == row[2] for each, row in zip(found, rows)]) > 0.95
+    assert language.fit_languages(docs, max_languages=2).languages == ("l0", "l77")
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_export):
     truth = spark.read.parquet(f"{sample_export}/documents.parquet")
     found = queries.document_languages(spark, sample_export).where("held_out").join(truth, "doc_id")
     assert found.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+    held_out = [row for row in truth[["doc_id"]].collect() if zlib.crc32(b"%d" % row) % 3 == 1]
+    assert_rows(found.select("doc_id"), held_out)
