@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,9 @@ _EXAMPLE_KEY = "an example key that protects nothing"
 
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The key in the session's setting. Without one, a public key that suits trial runs only."""
-    return spark.conf.get(PSEUDONYM_SETTING, _EXAMPLE_KEY).encode()
+    if not (key := spark.conf.get(PSEUDONYM_SETTING, None)):
+        warnings.warn(f"without {PSEUDONYM_SETTING}, anyone can undo the pseudonyms", stacklevel=2)
+    return (key or _EXAMPLE_KEY).encode()
 
 
 def fit_language_model(docs: DataFrame) -> language.LanguageModel:
@@ -70,10 +74,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document the slot that its id hashes to, and which of 256 shards owns that slot."""
-    docs = Corpus(spark, data_dir).documents()
-    placed = sharding.assign_shards(docs, "doc_id", sharding.numbered_shards(SHARDS))
-    return placed.select("doc_id", "slot", "shard")
+    """Writes all documents into 256 shards, and reads back where each lies and its checksum."""
+    docs, folder = Corpus(spark, data_dir).documents(), f"{scratch_folder(spark).path}/shards"
+    stored = sharding.write_shards(docs, folder, "doc_id", sharding.numbered_shards(SHARDS))
+    return stored.selectExpr("doc_id", "slot", "shard", "crc32(binary(text)) AS text_crc32")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

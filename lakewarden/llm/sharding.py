@@ -74,13 +74,16 @@ def assign_shards(
 
 def write_shards(
     rows: DataFrame, path: str, key: str, shards: Iterable[str], size: int = TABLE_SIZE
-) -> None:
+) -> DataFrame:
     """Writes the rows as Parquet into a new folder, with a subfolder per shard.
 
-    A shard that a frequent key makes large is written by several tasks.
+    Returns what reads back from there, with the columns of `assign_shards`. Every row is written
+    whole, with its nulls and as often as it occurs; an empty table leaves no subfolder. A shard
+    that a frequent key makes large is written by several tasks.
     """
-    placed = assign_shards(rows, key, shards, size).drop("slot")
+    placed = assign_shards(rows, key, shards, size)
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def _is_prime(number: int) -> bool:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from itertools import cycle
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from lakewarden.llm import sharding
+from lakewarden.llm import queries, sharding
 from tests.compare import assert_rows
 from tests.helpers import executed_plan
 from tests.llm.texts import ODD, documents
@@ -67,4 +68,15 @@ def test_written_shards_read_back_whole(spark, tmp_path):
     rows, path = spark.range(500), str(tmp_path / "shards")
     sharding.write_shards(rows, path, "id", SHARDS)
     wanted = sharding.assign_shards(rows, "id", SHARDS).select("id", "shard")
-    assert_rows(spark.read.parquet(path), wanted)
+    assert_rows(spark.read.parquet(path).drop("slot"), wanted)
+    assert sharding.write_shards(rows.limit(0), f"{path}-none", "id", SHARDS).isEmpty()
+
+
+def test_the_query_stores_every_text_of_a_corpus(spark, tmp_path):
+    rows = [*enumerate(ODD), (3, ODD[3]), (None, "long " * 200_000)]
+    documents(spark, rows, ["shard"]).write.parquet(str(tmp_path / "documents.parquet"))
+    stored = queries.document_shards(spark, str(tmp_path))
+    sums = [(key, None if text is None else zlib.crc32(text.encode())) for key, text in rows]
+    assert_rows(stored.select("doc_id", "text_crc32"), sums)
+    table = sharding.lookup_table(sharding.numbered_shards(queries.SHARDS))
+    assert all(row.shard == table[row.slot] for row in stored.collect())
