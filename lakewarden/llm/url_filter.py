@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import utc_date
-from lakewarden.llm.expressions import let
 from lakewarden.operators.joins import lookup
 from lakewarden.sources.scratch import snapshot
 
@@ -68,27 +67,21 @@ def filter_captures(
     nothing. Columns with the four names are replaced.
 
     Captures are reduced to their distinct addresses and days before they meet the list, so a
-    frequent host is evaluated once a day.
+    frequent host is evaluated once a day. An address of any length is cut only at the depths that
+    its own listed hosts have, and its prefixes travel as digests.
     """
     intervals = snapshot(validity_intervals(entries))
-    # No entry is deeper than this, so deeper labels and segments cannot matter.
-    labels, segments = intervals.agg(
-        F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(1)),
-        F.coalesce(F.max(F.size(F.split("path", "/"))), F.lit(1)),
-    ).first()
-    address = F.struct(
-        F.reverse(F.slice(F.reverse(_labels(url)), 1, labels)).alias("labels"),
-        F.slice(_segments(url), 1, segments).alias("segments"),
-        utc_date(fetched_at).alias("day"),
-    )
+    host, path = F.array_join(_labels(url), "."), F.array_join(_segments(url), "/")
+    parts = {"name": host, "path": path, "day": utc_date(fetched_at)}
+    dated = captures.select(*(part.alias(name) for name, part in parts.items()))
+    addresses = snapshot(dated.where("day IS NOT NULL AND name <> ''").distinct())
     candidates = (
-        captures.select(address.alias("address"))
-        .where("address.day IS NOT NULL AND size(address.labels) > 0")
-        .distinct()
-        .select("address", F.posexplode(let(F.col("address.labels"), _hosts)).alias("up", "host"))
-        .select("*", F.posexplode(let(F.col("address.segments"), _paths)).alias("depth", "path"))
+        lookup(addresses, _covering_hosts(addresses, intervals), ["name"])
+        .withColumn("address", _digest(*parts))
+        .withColumn("depth", F.explode("depths"))
+        .withColumn("entry", _digest("host", F.expr("substring_index(path, '/', depth)")))
+        .select("address", "day", "entry")
     )
-    in_force = "address.day >= valid_from AND (valid_to IS NULL OR address.day < valid_to)"
     verdict = F.struct(
         (F.col("action") == "block").alias("blocked"),
         F.concat_ws("/", "host", F.nullif("path", F.lit(""))).alias("pattern"),
@@ -96,13 +89,14 @@ def filter_captures(
         "valid_to",
     )
     verdicts = (
-        lookup(candidates, intervals, ["host", "path"])
-        .where(in_force)
+        lookup(candidates, intervals.withColumn("entry", _digest("host", "path")), ["entry"])
+        .where("day >= valid_from AND (valid_to IS NULL OR day < valid_to)")
         .groupBy("address")
-        .agg(F.max_by(verdict, F.struct(-F.col("up"), "depth")).alias("verdict"))
+        .agg(F.max_by(verdict, F.struct(F.length("host"), F.length("path"))).alias("verdict"))
     )
 
-    rows = captures.select(F.struct("*").alias("capture"), address.alias("address"))
+    key = _digest(*parts.values())
+    rows = captures.select(F.struct("*").alias("capture"), key.alias("address"))
     added = ("blocked", "pattern", "valid_from", "valid_to")
     return lookup(rows, verdicts, ["address"], "left").select(
         *(F.col("capture")[c].alias(c) for c in captures.columns if c.lower() not in added),
@@ -119,13 +113,21 @@ def _segments(url: str) -> Column:
     return F.array_remove(F.split(F.regexp_extract(url, _URL, 2), "/"), "")
 
 
-def _hosts(labels: Column) -> Column:
-    """The host and each domain above it."""
-    starts = F.sequence(F.lit(1), F.size(labels))
-    return F.transform(starts, lambda at: F.array_join(F.slice(labels, at, F.size(labels)), "."))
+def _covering_hosts(addresses: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per captured `name`, each listed `host` at or above it, with the `depths` of its paths.
+
+    A name is cut only to as many labels as listed hosts under its top-level domain have.
+    """
+    depth = F.size(F.array_remove(F.split("path", "/"), ""))
+    listed = intervals.groupBy("host").agg(F.collect_set(depth).alias("depths"))
+    lengths = listed.groupBy(F.substring_index("host", ".", -1).alias("top")).agg(
+        F.collect_set(F.size(F.split("host", r"\."))).alias("lengths")
+    )
+    names = addresses.select("name", F.substring_index("name", ".", -1).alias("top")).distinct()
+    above = F.expr("array_distinct(transform(lengths, n -> substring_index(name, '.', -n)))")
+    hosts = lookup(names, lengths, ["top"]).select("name", F.explode(above).alias("host"))
+    return lookup(hosts, listed, ["host"])
 
 
-def _paths(segments: Column) -> Column:
-    """The root and each path down to the whole one."""
-    depths = F.sequence(F.lit(0), F.size(segments))
-    return F.transform(depths, lambda depth: F.array_join(F.slice(segments, 1, depth), "/"))
+def _digest(*parts: Column | str) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(" ", *parts), 256))

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from lakewarden.llm.url_filter import ACTIONS, filter_captures, validity_intervals
 from tests.compare import assert_rows
 from tests.helpers import executed_plan, frame
+from tests.llm.texts import shuffled_bytes
 
 ENTRIES = "pattern string, action string, listed_on date"
 CAPTURES = "id long, url string, fetched_at timestamp"
@@ -89,3 +90,16 @@ def test_odd_addresses_repeats_and_clashing_columns(spark):
     nothing = frame(spark, ENTRIES, [])
     assert filter_captures(captures, nothing).where("NOT blocked").count() == len(rows)
     assert filter_captures(captures.limit(0), nothing).isEmpty()
+
+
+def test_a_very_deep_address_on_both_sides_shuffles_a_few_times_its_length(spark):
+    parts = [str(number) for number in range(20_000)]
+    deep = f"{'.'.join(parts)}.example/{'/'.join(parts)}"
+    captures = frame(spark, CAPTURES, [(1, f"{deep}/x", at(DAY[1])), (2, deep[:-6], at(DAY[1]))])
+    entries = frame(spark, ENTRIES, [(deep, "block", DAY[0]), ("example", "allow", DAY[0])])
+
+    def judge():
+        found = filter_captures(captures, entries).select("id", "blocked", "pattern")
+        assert_rows(found, [(1, True, deep), (2, False, "example")])
+
+    assert shuffled_bytes(spark, judge) < 30 * len(deep)
