@@ -3,7 +3,7 @@
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. All but
 the last return the rows that they keep, with the columns they were given. Every stage's result is
 written as Parquet to the shared checkpoint folder and read back, so a lost executor costs no more
-than the stage that is running. An empty table passes through all of them.
+than the stage that is running. All read texts of any length whole, and let an empty table pass.
 
 As a job, it keeps every stage's result and the padded sequences, and resumes where it was stopped:
 
@@ -13,6 +13,7 @@ As a job, it keeps every stage's result and the padded sequences, and resumes wh
 from __future__ import annotations
 
 import argparse
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,14 @@ from lakewarden.sources.scratch import snapshot
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are null, have no letter, or lie between two languages.
 
-    The languages are learned from the documents' own `lang`. If none has one, all are dropped.
+    The languages are learned from the documents' own `lang`. If there is none to learn from, no
+    text can be judged, so all stay and a warning says so.
     """
-    return language.drop_unidentified(docs, fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        warnings.warn("no document has a language to learn from; none is dropped", stacklevel=2)
+        return docs
+    return language.drop_unidentified(docs, model)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

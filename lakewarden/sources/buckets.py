@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from lakewarden.model import LOAD_DATE
+from lakewarden.commerce import ENTITIES
 from lakewarden.operators.keysets import MAX_BUCKETS
 from lakewarden.sources import files
 from lakewarden.sources.history import ARCHIVES
@@ -31,12 +31,11 @@ def buckets_for(spark: SparkSession, size: int) -> int:
 
 def bucket_count(spark: SparkSession, raw_location: str) -> int:
     """The buckets for the lake with this raw layer. They do not get fewer when loads expire."""
-    root = raw_location.rstrip("/")
-    loads = files.find(spark, root, f"{files.VISIBLE}/{LOAD_DATE}=*")
-    folders = {*(load.split("/")[0] for load in loads), *files.find(spark, root, ARCHIVES)}
-    count = buckets_for(spark, sum(files.size(spark, f"{root}/{folder}") for folder in folders))
     if spark.conf.get(BUCKETS_SETTING, None):
-        return count
+        return buckets_for(spark, 0)
+    root, names = raw_location.rstrip("/"), ",".join(entity.name for entity in ENTITIES)
+    folders = files.find(spark, root, f"{{{names}}}*") + files.find(spark, root, ARCHIVES)
+    count = buckets_for(spark, sum(files.size(spark, f"{root}/{folder}") for folder in folders))
     if count > 1:
         files.make_folder(spark, f"{root}/_work/buckets/{count}")
     return max([count, *map(int, files.find(spark, f"{root}/_work/buckets", "[0-9]*"))])

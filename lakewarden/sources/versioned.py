@@ -20,7 +20,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.model import BUCKET, MONTH, VERSION, Dataset, ddl
@@ -28,6 +28,7 @@ from lakewarden.operators.joins import lookup, repeat
 from lakewarden.operators.keysets import KeySet, bucket_of
 from lakewarden.operators.multisets import AFTER, BEFORE, differences
 from lakewarden.sources import catalog, files
+from lakewarden.sources.sessions import observed
 from lakewarden.sources.tables import STATES, Table, as_declared, folder_sql, in_folders, no_rows
 
 CHANGES = "_changes"
@@ -359,13 +360,12 @@ class VersionedTable:
         self, number: int, rows: DataFrame, buckets: int, metrics: Mapping[str, str]
     ) -> tuple[list[str], dict[str, Any]]:
         """Fills the folder of a write. Returns the folders in it and the measured values."""
-        rows, observation = self._bucketed(self._complete(rows), buckets), Observation()
+        rows = self._bucketed(self._complete(rows), buckets)
         # Unlike a repartition, a rebalance splits a cell that is too large for one task.
         if together := [name for name in self._cell if name != BUCKET or buckets > 1]:
             rows = rows.hint("rebalance", *together)
         # Only in the last stage does Spark count a task once, however often it is retried.
-        if metrics:
-            rows = rows.observe(observation, *(F.expr(e).alias(n) for n, e in metrics.items()))
+        rows, observation = observed(rows, metrics) if metrics else (rows, None)
 
         own = files.OwnFolder(self.spark, self.path, f"{VERSION}={number}")
         with own.kept_on_success():

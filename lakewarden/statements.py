@@ -11,10 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.model import Dataset
+from lakewarden.sources.sessions import twin_session
 from lakewarden.sources.tables import no_rows
 
-_TIME_ZONE = "spark.sql.session.timeZone"
-
 # The plan nodes and expressions through which a query reads stored data or runs other code.
 _REACHES_OUT = re.compile(
     r'"class":"[\w.]*\.(?:(?!Local|OneRow|CTE)\w*Relation\w*|Script\w*|CallMethod\w*|TryReflect)"'
@@ -34,8 +33,7 @@ def mentioned(statement: str, datasets: Iterable[Dataset]) -> list[Dataset]:
 
 def own_session(spark: SparkSession) -> SparkSession:
     """A session of its own for one query, which cannot name files."""
-    session = spark.newSession()
-    session.conf.set(_TIME_ZONE, spark.conf.get(_TIME_ZONE))
+    session = twin_session(spark)
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     return session
 
