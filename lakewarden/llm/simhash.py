@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
@@ -117,8 +117,9 @@ def near_duplicate_groups(
     """Per row: `doc_id`, its `fingerprint`, and as `component_id` the smallest id it can reach.
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits. Null and
-    empty texts have fingerprint 0 and link like any other. Repeated rows each get their row, a
-    null id is never the smallest, other columns are ignored, and an empty table stays empty.
+    empty texts have fingerprint 0 and link like any other, and a text of any length is hashed
+    whole. Repeated rows each get their row, a null id is never the smallest, other columns are
+    ignored, and an empty table stays empty.
     """
     bits = fingerprint_of("text", shingle_words).alias("fingerprint")
     prints = snapshot(in_small_batches(docs).select("doc_id", bits))
@@ -138,12 +139,19 @@ def drop_near_duplicates(
     An id names one document: if several rows have it, the one with the smallest text stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    # Boxing the id makes null a key like any other, and lets the window reuse the join's shuffle.
-    key = F.struct("doc_id").alias("key")
-    keepers = groups.where("doc_id <=> component_id").select(key)
-    rows = docs.select(key, F.struct("*").alias("row")).join(keepers, "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    per_id = groups.groupBy("doc_id").agg(
+        F.expr("max(doc_id <=> component_id) AS kept"), F.count("*").alias("copies")
+    )
+    exceptions = snapshot(per_id.where("NOT kept OR copies > 1"))
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    singles, repeated = among(exceptions, "left_anti"), exceptions.where("kept")
+    if repeated.isEmpty():
+        return singles
+    first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
+    return singles.union(among(repeated, "left_semi").groupBy("doc_id").agg(first).select("row.*"))
 
 
 def _long(bits: int) -> Column:

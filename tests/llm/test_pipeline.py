@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -27,7 +28,7 @@ def store(spark, folder, docs, items):
 def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     rng = random.Random(1)
     langs = ["aa", "bb"] * 20
-    texts = [prose(rng, 3000 if key == 0 else 60, lang) for key, lang in enumerate(langs)]
+    texts = [prose(rng, 60_000 if key == 0 else 60, lang) for key, lang in enumerate(langs)]
     item = prose(rng, 25)
     # The address is made up for the test.
     cases = [None, "", "12 34", texts[2].upper(), texts[0] + " ka"]
@@ -48,6 +49,7 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
 
     tokenizer, pieces = Tokenizer.from_str(read_tokenizer(queries.TOKENIZER)), {}
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
         pieces.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     decoded = {key: tokenizer.decode(ids[:-1]) for key, ids in pieces.items()}
     assert decoded == dict(docs.select("doc_id", "text").collect())
@@ -91,3 +93,9 @@ def test_the_job_refuses_the_example_key(spark, tmp_path, capsys):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "some text", None, None, None, None)])
+    with pytest.warns(UserWarning, match="no document has a language"):
+        assert corpus_pipeline.keep_clear_languages(spark, docs, "").count() == 1
