@@ -30,6 +30,20 @@ DECLARED = (
     *events.DATASETS,
 )
 
+_LAYERS = (RAW, PROCESSED, CURATED, REPORTING)
+
+# Where folders of Parquet files lie inside a layer, as patterns for their parent and their name.
+_PLACES = [
+    (home + inner, name)
+    for home in ("", f"_work/{files.VISIBLE}/")
+    for inner, name in (
+        ("", files.VISIBLE),
+        (f"{files.VISIBLE}/", f"{VERSION}=*"),
+        (f"{files.VISIBLE}/{CHANGES}/", files.VISIBLE),
+    )
+]
+_STAGED = f"/{STAGING}/*/rows"
+
 
 def register_all(lake: Lake) -> list[str]:
     """Makes the raw loads and all stored tables queryable, with their newest partitions.
@@ -58,32 +72,30 @@ def stored_tables(lake: Lake) -> list[Table]:
     """Every folder of Parquet files in the lake, declared or not, with the columns that it shows.
 
     That includes each write and change set of a versioned table, and the logs and staged rows of
-    jobs. Stopped rewrites are finished first, and the copies that they worked on are emptied.
+    jobs.
     """
-    visible = files.VISIBLE
-    homes = [(home, visible) for home in ("", f"_work/{visible}/")]
-    homes += [
-        (f"{home}{visible}/{inner}", name)
-        for home, _ in homes
-        for inner, name in (("", f"{VERSION}=*"), (f"{CHANGES}/", visible))
-    ]
-    for copy in _tables_at(lake, (f"{home}{COPIES}/{name}" for home, name in homes)):
+    return _tables_at(lake, (home + name + end for home, name in _PLACES for end in ("", _STAGED)))
+
+
+def finish_rewrites(lake: Lake) -> None:
+    """Completes all stopped rewrites in place, and empties the copies that they worked on."""
+    for copy in _tables_at(lake, (f"{home}{COPIES}/{name}" for home, name in _PLACES)):
         replace(copy, path=copy.path.replace(f"/{COPIES}/", "/")).finish_rewrite()
         if copy.is_incomplete() or not copy.read().isEmpty():
             copy.overwrite(copy.no_rows())
-    staged = _tables_at(lake, (f"{home}{name}/{STAGING}/*/rows" for home, name in homes))
-    for rows in staged:
-        recover(replace(rows, path=rows.path.rpartition(f"/{STAGING}/")[0]))
-    tables = _tables_at(lake, (home + name for home, name in homes))
-    for_each(lake.spark, tables, recover)
-    return tables + staged
+    for layer in _LAYERS:
+        for home, name in _PLACES:
+            for staged in files.find(lake.spark, lake.location(layer), home + name + _STAGED):
+                target = staged.rpartition(f"/{STAGING}/")[0]
+                if table := _table_at(lake, layer, staged) or _table_at(lake, layer, target):
+                    recover(replace(table, path=f"{lake.location(layer)}/{target}"))
 
 
 def _tables_at(lake: Lake, patterns: Iterable[str]) -> list[Table]:
     places = [
         (layer, name)
         for pattern in patterns
-        for layer in (RAW, PROCESSED, CURATED, REPORTING)
+        for layer in _LAYERS
         for name in files.find(lake.spark, lake.location(layer), pattern)
     ]
     return list(filter(None, for_each(lake.spark, places, lambda at: _table_at(lake, *at))))
@@ -102,7 +114,7 @@ def _table_at(lake: Lake, layer: str, name: str) -> Table | None:
 
 def _ad_hoc_reports(lake: Lake) -> list[Dataset]:
     """The published reports that have no declaration, with the columns that they were given."""
-    found = files.find(lake.spark, lake.location(REPORTING), f"*/{MANIFESTS}/[0-9]*")
+    found = files.find(lake.spark, lake.location(REPORTING), f"*/{MANIFESTS}/1")
     names = {path.split("/")[0] for path in found} - {dataset.name for dataset in REPORT_DATASETS}
     bare = (Dataset(name, REPORTING, {}, versioned=True) for name in sorted(names))
     return [replace(each, columns=lake.table(each).current().columns) for each in bare]

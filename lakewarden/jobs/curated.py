@@ -25,7 +25,7 @@ from lakewarden.commerce import (
 from lakewarden.jobs import deltas
 from lakewarden.model import Dataset, Entity
 from lakewarden.plans import curated
-from lakewarden.sources.versioned import VersionedTable
+from lakewarden.sources.versioned import VersionedTable, read_for_joins
 
 # The note in which a dataset's version lists the versions of its inputs.
 BUILT_FROM = "built_from"
@@ -118,18 +118,11 @@ def input_tables(spark: SparkSession, dataset: Dataset, location: str) -> list[V
 
 
 def planned(dataset: Dataset, inputs: Sequence[VersionedTable]) -> DataFrame:
-    """A dataset's rows. Orders, items and payments are joined bucket by bucket, with no shuffle.
-
-    A bucket is one task, though. If one order holds so many rows that its bucket is far larger
-    than the rest, the tables are shuffled after all, so that Spark can split that order.
-    """
+    """A dataset's rows. Orders, items and payments are joined bucket by bucket where they can."""
     recipe = RECIPES[dataset]
-    by_order = [table for table in inputs if table.dataset.bucket_by == "order_id"]
-    counts = {table.current().buckets for table in by_order}
-    if len(counts) == 1 and counts != {1} and all(table.is_balanced() for table in by_order):
-        frames = (table.read_bucketed() for table in inputs)
-        return curated.drop_restricted((recipe.bucketed_plan or recipe.plan)(*frames))
-    return curated.drop_restricted(recipe.plan(*(table.read() for table in inputs)))
+    frames, bucketed = read_for_joins(inputs, "order_id")
+    plan = recipe.bucketed_plan if bucketed and recipe.bucketed_plan else recipe.plan
+    return curated.drop_restricted(plan(*frames))
 
 
 def _numbers(inputs: Sequence[VersionedTable]) -> list[int]:

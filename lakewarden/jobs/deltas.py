@@ -1,8 +1,8 @@
-"""From the rows that changed in processed tables to the curated rows that must be worked out again.
+"""From the rows that changed in processed tables to the curated rows that are worked out again.
 
 Each function takes its dataset's inputs and gives the touched keys with their new rows. Those come
-from the very plan that builds the whole dataset, never from adding differences to old figures. So an
-update equals a rebuild, and no rounding error piles up.
+from the very plan that builds the whole dataset, never from adding differences to old figures. So
+an update equals a rebuild, and no rounding error piles up.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.operators.multisets import changed_values
 from lakewarden.plans import curated
 from lakewarden.sources.scratch import cached
-from lakewarden.sources.tables import partition_folders
-from lakewarden.sources.versioned import VersionedTable
+from lakewarden.sources.tables import in_folders, partition_folders
+from lakewarden.sources.versioned import VersionedTable, read_for_joins
 
 Patch = Iterator[tuple[KeySet, DataFrame]]
 
@@ -86,8 +86,9 @@ def monthly_sales(orders: Input, payments: Input) -> Patch:
     with key_set(payments.changed("order_id", "payment_value"), ["order_id"]) as repaid:
         moved = orders.changed("order_id", *MONTH)
         with key_set(moved.union(orders.rows(repaid).select(moved.columns)), MONTH) as touched:
-            of_months = orders.table.read_partitions(partition_folders(touched.rows, MONTH))
-            yield touched, curated.sales_metrics(of_months, payments.table.read())
+            months = in_folders(MONTH, partition_folders(touched.rows, MONTH))
+            (placed, paid), _ = read_for_joins([orders.table, payments.table], "order_id")
+            yield touched, curated.sales_metrics(placed.where(months), paid)
 
 
 def _column(name: str, *frames: DataFrame) -> DataFrame:

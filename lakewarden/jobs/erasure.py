@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.commerce import CUSTOMERS, ENTITIES, GOVERNED_DATASETS, ORDERS, named
-from lakewarden.directory import published_datasets, stored_tables
+from lakewarden.directory import finish_rewrites, published_datasets, stored_tables
 from lakewarden.jobs.processed import erased_ids_table
 from lakewarden.jobs.refresh import control_totals, refresh_stale
 from lakewarden.jobs.reporting import publish
@@ -61,6 +61,7 @@ def erase_persons(lake: Lake, requests: DataFrame, run_date: date) -> DataFrame:
     all_loads = [loads for entity in ENTITIES for loads in lake.history(entity).versions]
     all_loads += [staged for loads in all_loads for staged in _staged_deliveries(lake, loads)]
     for_each(spark, all_loads, lambda loads: _finish_loads(loads, folder))
+    finish_rewrites(lake)
 
     # A run that completes a stopped one reports the counts from before that one.
     before, running = Table.under(spark, folder, _COUNTS_BEFORE), f"{folder}/running"

@@ -1,7 +1,8 @@
 """Stored reports: named Snappy Parquet tables in the reporting database.
 
-The three governance reports do not scan their tables. They take the figures that were counted while
-a table was written, or carry their last figures on by the rows that updates have changed since.
+The three governance reports take the figures that were counted while their table was written, or
+carry their last figures on by the rows that have changed since. Only if neither will do, as when
+the latest purchase was withdrawn, is the table scanned.
 """
 
 from __future__ import annotations

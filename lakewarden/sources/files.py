@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -63,6 +64,18 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The highest of files that are numbered from 1 without gaps, or 0. Nothing is listed."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}")
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
 def count(spark: SparkSession, path: str) -> int:
     """The number of files below a folder. Their names stay with the file system."""
     system, located = _open(spark, path)

@@ -20,7 +20,7 @@ class Releases:
 
     def numbers(self) -> list[int]:
         """All releases, oldest first."""
-        return sorted(map(int, files.find(self.spark, self.path, "[0-9]*")))
+        return list(range(1, files.last_number(self.spark, self.path) + 1))
 
     def versions(self, number: int) -> dict[str, int]:
         """Each dataset's version in a release."""
@@ -30,6 +30,6 @@ class Releases:
 
     def add(self, versions: Mapping[str, int]) -> None:
         """Records the versions as a release, unless they are those of the newest one."""
-        newest = max(self.numbers(), default=0)
+        newest = files.last_number(self.spark, self.path)
         if not newest or self.versions(newest) != versions:
             files.publish_text(self.spark, f"{self.path}/{newest + 1}", json.dumps(versions))

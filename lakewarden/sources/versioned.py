@@ -3,9 +3,9 @@
     orders/table_version=7/order_year=2026/order_month=3/key_bucket=12/part-....parquet
 
 A write never touches the files of an earlier one. It ends by adding a small manifest and switching
-the table's views, so readers get a whole version whatever fails, and earlier versions stay readable.
-An update writes only the key-hash buckets that change and keeps the changed rows for the tables
-downstream. A table must have one writer at a time.
+the table's views, so readers get a whole version whatever fails, and earlier ones stay readable. An
+update writes only the key-hash buckets that change and keeps the changed rows for the tables
+downstream. A table is meant for one writer at a time: of two that overlap, the second to end fails.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The version that readers get."""
-        return self.pinned or self._manifest(max(self._entries(), default=0))
+        return self.pinned or self._manifest(self._last_entry())
 
     def at(self, number: int | None = None) -> VersionedTable:
         """The table as of a version, or as of now, whatever is published later."""
@@ -101,11 +101,11 @@ class VersionedTable:
 
     def is_blank(self) -> bool:
         """Whether nothing has been published yet."""
-        return not self._entries()
+        return not files.exists(self.spark, f"{self.path}/{MANIFESTS}/1")
 
     def was_restored(self) -> bool:
         """Whether the current version is an earlier one that was put back."""
-        return self.current().number != max(self._entries())
+        return self.current().number != self._last_entry()
 
     def fingerprint(self) -> str:
         """Text that changes whenever the rows do, apart from their stamp."""
@@ -150,9 +150,9 @@ class VersionedTable:
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         return not total or largest <= _SKEW_FACTOR * total / self.current().buckets + _SKEW_ROWS
 
-    def no_rows(self, *, internal: bool = False) -> DataFrame:
+    def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
-        return no_rows(self.spark, self.dataset.stored_columns if internal else self.dataset.columns)
+        return no_rows(self.spark, self.dataset.columns)
 
     def change_sets_since(self, number: int | None) -> list[str] | None:
         """The change sets that lead from a version to this one; None if no updates do."""
@@ -180,7 +180,7 @@ class VersionedTable:
         metrics: Mapping[str, str] | None = None,
     ) -> None:
         """Publishes the rows as the whole table. `metrics` are SQL aggregates taken on the way."""
-        number, buckets = self._next_number(), buckets if self.dataset.bucket_by else 1
+        number, buckets = self._last_entry() + 1, buckets if self.dataset.bucket_by else 1
         folders, measured = self._write(number, rows, buckets, metrics or {})
         columns, notes = dict(self.dataset.columns), dict(notes or {})
         self._publish(Version(number, columns, buckets, folders, notes=notes, metrics=measured))
@@ -198,14 +198,15 @@ class VersionedTable:
         gets another folder, and rows that are stored already change nothing. All rows of a stamped
         table get the `stamp`, without being written again.
         """
-        table = self.at()
+        number = self._last_entry() + 1
+        table = self.at(number - 1)
         if lost := table.pinned.columns.keys() - self.dataset.columns.keys():
             raise ValueError(f"an update of {self.path} would lose {', '.join(sorted(lost))}")
         old = table.read_keys(touched, internal=True) if touched else table.read(internal=True)
         with files.OwnFolder(self.spark, f"{self.path}/{CHANGES}").kept_on_success() as folder:
             new = as_declared(self._complete(rows), self._compared)
             differences(old.select(*self._compared), new).write.mode("append").parquet(folder.path)
-            updated = table._with_changes(folder.name, stamp)
+            updated = table._with_changes(number, folder.name, stamp)
         if updated:
             self._publish(self._annotated(updated, stamp, notes))
         else:
@@ -214,14 +215,17 @@ class VersionedTable:
 
     def annotate(self, stamp: date | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Publishes the same rows under another stamp or with other notes, if those differ."""
-        version = self.current()
+        number = self._last_entry() + 1
+        version = self._manifest(number - 1)
         if (new := self._annotated(version, stamp, notes)) != version:
-            number = self._next_number()
             self._publish(replace(new, number=number, parent=version.number, changes=None))
 
     def restore(self, number: int) -> None:
         """Makes an earlier version the current one again. No row is read or written."""
-        self._publish(self._manifest(number))
+        if self.current().number == number:
+            self.refresh_names()
+        else:
+            self._publish(self._manifest(number), self._last_entry() + 1)
 
     def require_files(self) -> None:
         """Raises `MissingTable` if a folder of the version has been deleted."""
@@ -235,7 +239,7 @@ class VersionedTable:
         versions = [self.current(), *map(self._manifest, kept)]
         used = {folder for version in versions for folder in version.folders}
         needed = _writes(used)
-        unused = [write for write in self._written() if write not in needed]
+        unused = list(set(files.find(self.spark, self.path, f"{VERSION}=*")) - needed)
         unused += [each for write in needed for each in self._folders_of(write) if each not in used]
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
@@ -281,33 +285,22 @@ class VersionedTable:
 
     @property
     def _on_disk(self) -> dict[str, str]:
-        return {**self.dataset.stored_columns, **({BUCKET: "int"} if self.dataset.bucket_by else {})}
+        return self.dataset.stored_columns | ({BUCKET: "int"} if self.dataset.bucket_by else {})
 
-    def _entries(self) -> list[int]:
-        return [int(name) for name in files.find(self.spark, f"{self.path}/{MANIFESTS}", "[0-9]*")]
+    def _last_entry(self) -> int:
+        return files.last_number(self.spark, f"{self.path}/{MANIFESTS}")
 
     def _manifest(self, entry: int) -> Version:
         if not (text := files.read_text(self.spark, f"{self.path}/{MANIFESTS}/{entry}", "")):
             raise MissingTable(f"{self.path} has no version {entry or 'yet'}")
         return Version(**json.loads(text))
 
-    def _written(self) -> list[str]:
-        return files.find(self.spark, self.path, f"{VERSION}=*")
-
     def _folders_of(self, write: str) -> list[str]:
         return files.find(self.spark, self.path, "/".join([write, *(["*=*"] * len(self._layout))]))
 
-    def _next_number(self) -> int:
-        # A writer that was killed leaves a folder without a manifest. Its number is never reused.
-        begun = (int(_values(write)[VERSION]) for write in self._written())
-        return 1 + max([0, *self._entries(), *begun])
-
-    def _publish(self, version: Version) -> None:
-        last = max(self._entries(), default=0)
-        if not last or self._manifest(last) != version:
-            entry = version.number if version.number > last else self._next_number()
-            text = json.dumps(vars(version))
-            files.publish_text(self.spark, f"{self.path}/{MANIFESTS}/{entry}", text)
+    def _publish(self, version: Version, entry: int | None = None) -> None:
+        path = f"{self.path}/{MANIFESTS}/{entry or version.number}"
+        files.publish_text(self.spark, path, json.dumps(vars(version)))
         replace(self, pinned=version).refresh_names()
 
     def _annotated(
@@ -316,10 +309,10 @@ class VersionedTable:
         version = replace(version, notes={**version.notes, **(notes or {})})
         if not (stamp and self.dataset.stamp):
             return version
-        as_written = all(_values(each)[self.dataset.stamp] == str(stamp) for each in version.folders)
+        as_written = all(_values(f)[self.dataset.stamp] == str(stamp) for f in version.folders)
         return replace(version, stamp=None if as_written else str(stamp))
 
-    def _with_changes(self, change_set: str, stamp: date | None) -> Version | None:
+    def _with_changes(self, number: int, change_set: str, stamp: date | None) -> Version | None:
         """Writes the cells that a change set calls for, and returns the version that they make."""
         version, cell = self.current(), self._cell
         changes = self._bucketed(self.read_changes([change_set]), version.buckets)
@@ -339,7 +332,6 @@ class VersionedTable:
         )
         if self.dataset.stamp:
             rows = rows.withColumn(self.dataset.stamp, F.lit(stamp))
-        number = self._next_number()
         written, _ = self._write(number, rows, version.buckets, {})
 
         folders = sorted({*version.folders, *written} - set(retired))
@@ -367,15 +359,19 @@ class VersionedTable:
         # Only in the last stage does Spark count a task once, however often it is retried.
         rows, observation = observed(rows, metrics) if metrics else (rows, None)
 
-        own = files.OwnFolder(self.spark, self.path, f"{VERSION}={number}")
-        with own.kept_on_success():
+        # A writer that was killed has left a folder without a manifest, which stays as it is.
+        name = f"{VERSION}={number}"
+        if files.exists(self.spark, f"{self.path}/{name}"):
+            name += f"-{uuid.uuid4().hex[:8]}"
+        with files.OwnFolder(self.spark, self.path, name).kept_on_success() as own:
             dataset = replace(self.dataset, columns=self._on_disk, partition_by=self._layout)
             writer = Table(self.spark, dataset, own.path).writer(rows).mode("append")
             if buckets > 1:
                 # Spark names files by their bucket only when it writes to a catalog table.
-                key, name = self.dataset.bucket_by, catalog.files_name(self.spark, uuid.uuid4().hex)
-                writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=own.path)
-                catalog.unregister(self.spark, name)
+                key, passing = self.dataset.bucket_by, catalog.files_name(self.spark, uuid.uuid4())
+                writer = writer.bucketBy(buckets, key).sortBy(key)
+                writer.saveAsTable(passing, "parquet", path=own.path)
+                catalog.unregister(self.spark, passing)
             else:
                 writer.parquet(own.path)
         return self._folders_of(own.name), observation.get if metrics else {}
@@ -390,7 +386,7 @@ class VersionedTable:
         return rows.withColumn(BUCKET, bucket_of(key, buckets) if buckets > 1 else F.lit(0))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        columns = {**self._on_disk, VERSION: "int"}
+        columns = {**self._on_disk, VERSION: "string"}
         if not folders:
             return no_rows(self.spark, columns).limit(0)
         for write in self._erased_from(folders):
@@ -402,15 +398,14 @@ class VersionedTable:
         return reader.parquet(*writes).where(self._condition(folders))
 
     def _condition(self, folders: Sequence[str]) -> str:
-        """SQL over the partition columns that holds in these folders, by the shorter of two lists."""
+        """SQL over the partition columns that lists these folders, or the others if fewer."""
         version, writes = self.current(), _writes(folders)
         others = {*version.folders, *version.replaced} - set(folders)
         others = [folder for folder in others if folder.split("/")[0] in writes]
         layout = (VERSION, *self._layout)
         if len(folders) <= len(others):
             return in_folders(layout, folders)
-        numbers = ", ".join(sorted(_values(write)[VERSION] for write in writes))
-        return f"{VERSION} IN ({numbers}) AND NOT {in_folders(layout, others)}"
+        return f"{in_folders([VERSION], writes)} AND NOT {in_folders(layout, others)}"
 
     def _shown(self, columns: Iterable[str]) -> list[str]:
         stamp = self.dataset.stamp and self.current().stamp
@@ -427,7 +422,7 @@ class VersionedTable:
             self.spark,
             replace(
                 self.dataset,
-                columns={**self._on_disk, VERSION: "int"},
+                columns={**self._on_disk, VERSION: "string"},
                 partition_by=(VERSION, *self._layout),
             ),
             self.path,
@@ -453,6 +448,18 @@ class VersionedTable:
         return all(_BUCKET_FILE.search(file) for folder, _, file in names if folder in used)
 
 
+def read_for_joins(tables: Sequence[VersionedTable], key: str) -> tuple[list[DataFrame], bool]:
+    """The tables' rows, and whether those bucketed by `key` can be joined on it without a shuffle.
+
+    A bucket is one task. If one key holds so many rows that its bucket is far larger than the
+    rest, the tables are read plainly, so that a shuffle can split that key.
+    """
+    keyed = [table for table in tables if table.dataset.bucket_by == key]
+    counts = {table.current().buckets for table in keyed}
+    bucketed = len(counts) == 1 and counts != {1} and all(table.is_balanced() for table in keyed)
+    return [table.read_bucketed() if bucketed else table.read() for table in tables], bucketed
+
+
 def _values(folder: str) -> dict[str, str]:
     return dict(level.split("=", 1) for level in folder.split("/"))
 

@@ -16,6 +16,7 @@ from lakewarden.jobs.refresh import inventory, refresh_lake, refresh_table
 from lakewarden.jobs.restore import restore_release
 from lakewarden.sources import files
 from lakewarden.sources.raw import RawLoads
+from lakewarden.sources.tables import Table, partition_folders
 from lakewarden.streaming import loads
 from lakewarden.streaming.runner import finish_all
 from tests.compare import assert_rows, rows_of
@@ -168,9 +169,18 @@ def test_a_stopped_erasure_is_completed_and_leaves_no_copy(shop, buckets, monkey
             shutil.rmtree(f"{raw.path}/{folder}")
         raise Stopped
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(RawLoads, "replace_loads", delete_and_die)
-        erasure.erase_persons(shop, requests, RUN_DATE)
+    def die_in_an_old_version(table, rows, **_):
+        for folder in partition_folders(rows, table.dataset.partition_by):
+            shutil.rmtree(f"{table.path}/{folder}")
+        raise Stopped
+
+    for stop in (
+        (RawLoads, "replace_loads", delete_and_die),
+        (Table, "overwrite_partitions", die_in_an_old_version),
+    ):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(*stop)
+            erasure.erase_persons(shop, requests, RUN_DATE)
     evidence = erasure.erase_persons(shop, requests, RUN_DATE)
     assert_rows(
         evidence.where("layer = 'raw'").select("dataset", "rows_before", "rows_after"),

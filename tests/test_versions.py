@@ -53,8 +53,8 @@ def _replace(table, ids, rows, day=RUN_DATE):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_name_shows_the_last_whole_version_whatever_fails(lake, layout):
-    table, first = lake.table(LAYOUTS[layout]), [("a", 1.0, 1, RUN_DATE), ("b", 2.0, None, RUN_DATE)]
-    second = [("a", 5.0, 2, RUN_DATE)]
+    table = lake.table(LAYOUTS[layout])
+    first, second = [("a", 1.0, 1, RUN_DATE), ("b", 2.0, None, RUN_DATE)], [("a", 5.0, 2, RUN_DATE)]
     table.overwrite(frame(lake.spark, ddl(COLUMNS), first), buckets=2)
     name = lake.register(table.dataset)
     begun = lake.spark.table(name).select(*COLUMNS)
@@ -110,6 +110,27 @@ def test_a_bucket_that_keeps_growing_stays_in_few_folders(lake, monkeypatch):
     assert_rows(table.read(), rows)
 
 
+def test_of_two_overlapping_updates_the_second_fails_and_loses_nothing(lake, monkeypatch):
+    table, quick = lake.table(PLAIN), ("a", 1.0, 1, RUN_DATE)
+    table.overwrite(table.no_rows())
+
+    def overtaken(*args):
+        monkeypatch.undo()
+        _replace(table, ["a"], [quick])
+        return VersionedTable._write(*args)
+
+    monkeypatch.setattr(VersionedTable, "_write", overtaken)
+    with pytest.raises(OSError, match="could not move"):
+        _replace(table, ["b"], [("b", 2.0, 1, RUN_DATE)])
+    assert_rows(table.read(), [quick])
+
+
+def test_the_newest_of_numbered_files_is_found_without_a_listing(spark, tmp_path):
+    for number in range(20):
+        assert files.last_number(spark, str(tmp_path)) == number
+        (tmp_path / str(number + 1)).touch()
+
+
 def test_an_update_under_an_older_declaration_is_refused(lake):
     wider = lake.table(replace(PLAIN, columns={**COLUMNS, "channel": "string"}))
     wider.overwrite(wider.no_rows())
@@ -147,7 +168,8 @@ def test_buckets_double_as_the_lake_grows_and_never_get_fewer(shop, monkeypatch)
     with monkeypatch.context() as patch:
         patch.setattr(bucketing, "BYTES_PER_BUCKET", files.size(shop.spark, shop.raw) // 3)
         updates.catch_up(shop, PAYMENTS, RUN_DATE)
-    assert (table.at(1).current().buckets, table.current().buckets, shop.bucket_count()) == (1, 4, 4)
+    assert table.at(1).current().buckets == 1
+    assert table.current().buckets == shop.bucket_count() == 4
     assert_rows(table.read(internal=True), rows)
     with settings(shop.spark, {bucketing.BUCKETS_SETTING: "6"}), pytest.raises(ValueError):
         shop.bucket_count()
