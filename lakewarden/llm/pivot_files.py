@@ -1,9 +1,9 @@
 """Vectors as ordered lists of their nearest pivots, and one shard's inverted file over those lists.
 
-Two vectors that point the same way see the pivots in much the same order. How much two orders differ
-is Spearman's footrule: the sum of how far each pivot moved, where a pivot that a list lacks counts
-as standing just past its end (Amato and Savino, "Approximate similarity search in metric spaces
-using inverted files", 2008).
+Two vectors that point the same way see the pivots in much the same order. How much two orders
+differ is Spearman's footrule: the sum of how far each pivot moved, where a pivot that a list lacks
+counts as standing just past its end (Amato and Savino, "Approximate similarity search in metric
+spaces using inverted files", 2008).
 """
 
 from __future__ import annotations
