@@ -73,7 +73,7 @@ class IncrementalJob(ABC):
 
     def __init__(self, lake: Lake, name: str | None = None) -> None:
         self.lake = lake
-        self.table, self.buckets = lake.table(self.dataset), lake.bucket_count()
+        self.table, self.buckets = lake.table(self.dataset).create(), lake.bucket_count()
         self.folder = lake.work_folder(RAW, name or self.dataset.name)
         self.histories = {entity: lake.history(entity) for entity in self.inputs}
         self.guard = Guard(self.table, f"{self.folder}/last_update", self._decisions, self.buckets)

@@ -34,6 +34,7 @@ from lakewarden.sources.tables import STATES, Table, as_declared, folder_sql, in
 CHANGES = "_changes"
 MANIFESTS = "_manifests"
 _NAMES = "_names"
+_AWAITED = "_awaited"
 
 # A bucket that has gained rows this often is written anew, so that its files stay few.
 MAX_PIECES = 8
@@ -91,6 +92,11 @@ class VersionedTable:
         """The dataset's table inside a layer's location."""
         return cls(spark, dataset, Table.under(spark, location, dataset).path)
 
+    def create(self) -> VersionedTable:
+        """Lets the table read as empty until its first write, as when a stream awaits rows."""
+        files.make_folder(self.spark, f"{self.path}/{_AWAITED}")
+        return self
+
     def current(self) -> Version:
         """The version that readers get."""
         return self.pinned or self._manifest(self._last_entry())
@@ -114,6 +120,8 @@ class VersionedTable:
 
     def read(self, *, internal: bool = False) -> DataFrame:
         """All rows, on request with the dataset's internal columns."""
+        if not self.pinned and self.is_blank() and files.find(self.spark, self.path, _AWAITED):
+            return self.no_rows()
         return self.read_folders(self.current().folders, internal=internal)
 
     def read_keys(self, keys: KeySet, *, internal: bool = False) -> DataFrame:

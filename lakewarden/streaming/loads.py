@@ -34,6 +34,7 @@ def start_ingest(
     the buckets of its keys, and ends in a whole version that the table's SQL names show at once.
     """
     history = lake.history(entity)
+    lake.table(entity.processed).create()
 
     def take(batch: DataFrame, delivery: str) -> None:
         absorb(lake, entity, batch, delivery, run_date or today())
