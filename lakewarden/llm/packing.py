@@ -36,8 +36,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: in
 
     Per piece: `doc_id`, the number of its document's ids before it as `start`, its `length`, the
     document's `doc_tokens`, and the `ids` as little-endian unsigned 32-bit numbers. `tokenizer` is
-    the content of a tokenizer file. A null or empty text is just the end id. Repeated rows each
-    give their pieces, and other columns are ignored.
+    the content of a tokenizer file. A null or empty text is just the end id, and a very long one
+    is tokenized whole. Repeated rows each give their pieces, and other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,11 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def padded_sequences(packed: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per `sequence_id` its `ids`, padded with zeros to the window, and its `piece_lengths`."""
+    """Per `sequence_id` its `ids`, padded with zeros to the window, and its `piece_lengths`.
+
+    `packed` is a result of `pack_pieces`, where every piece has a place of its own and no null
+    `ids`. An empty table gives no sequence.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

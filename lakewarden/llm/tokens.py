@@ -66,10 +66,12 @@ class Encoder:
 
     def _ids_of(self, stretches: pa.Array) -> pa.Array:
         if self._known.nbytes > _CACHE_BYTES:
-            self._known = self._known.slice(0, 0)
-        new = stretches.filter(pc.invert(pc.is_in(stretches, self._known["stretch"])))
+            self._known = self._known.schema.empty_table()
+        # Asked this way round, no hash table is ever built over all that is remembered.
+        recalled = self._known.filter(pc.is_in(self._known["stretch"], stretches))
+        new = stretches.filter(pc.invert(pc.is_in(stretches, recalled["stretch"])))
         is_word = pc.and_(pc.match_substring_regex(new, _ONE_WORD), self._cuts_words)
-        tables = [self._known]
+        tables = [self._known.schema.empty_table()]
         for group, encode in (
             (new.filter(is_word), self._encode_words),
             (new.filter(pc.invert(is_word)), self._encode_texts),
@@ -79,9 +81,9 @@ class Encoder:
                 ids, sizes = encode(some)
                 packed = binary_array(ids.view(np.uint8), np.r_[0, sizes.cumsum()] * ID_BYTES)
                 tables.append(pa.table({"stretch": some, "ids": packed}))
-        self._known = pa.concat_tables(tables).combine_chunks()
-        places = pc.index_in(stretches, self._known["stretch"])
-        return self._known["ids"].take(places).combine_chunks()
+        fresh = pa.concat_tables(tables).combine_chunks()
+        self._known, needed = (pa.concat_tables([old, fresh]) for old in (self._known, recalled))
+        return needed["ids"].take(pc.index_in(stretches, needed["stretch"])).combine_chunks()
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A lone word goes straight to the model, which saves most of the tokenizer's time."""
