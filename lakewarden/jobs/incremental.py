@@ -56,6 +56,9 @@ _PAID_ORDERS = Dataset(
     bucket_by="order_id",
 )
 
+# The note of a processed table whose load dates are right only in its log.
+LOGGED = "logged"
+
 
 class UnknownHistory(RuntimeError):
     """A table was filled by another job, and the raw layer cannot tell from what."""
@@ -158,7 +161,8 @@ class IncrementalJob(ABC):
 class ProcessedTable(IncrementalJob):
     """Maintains a processed table. After any update all rows have the run date, as in a rebuild.
 
-    A delivery of nothing but new keys only adds files.
+    A delivery of nothing but new keys only adds files. Of a row that is merely resent, only the
+    log learns the new load date, so the table notes that its updates must go through the log.
     """
 
     def __init__(self, lake: Lake, entity: Entity, run_date: date | None = None) -> None:
@@ -171,8 +175,11 @@ class ProcessedTable(IncrementalJob):
         self._replace_all(self.table, self._rows(None), self.run_date, decided)
 
     def _patch(self, delivery: str, new: Mapping[Entity, DataFrame]) -> None:
-        with key_set(new[self.entity], self.entity.key) as touched:
-            self.table.replace_keys(touched, self._rows(touched), self.run_date)
+        added, log = new[self.entity], self.versions[self.entity]
+        shows_loads = not self.dataset.stamped
+        keys = key_set(added, self.entity.key) if shows_loads else log.changed_by(delivery, added)
+        with keys as touched:
+            self.table.replace_keys(touched, self._rows(touched), self.run_date, {LOGGED: True})
 
     def _rows(self, wanted: KeySet | None) -> DataFrame:
         return to_stored(self.versions[self.entity].current(wanted), self.entity, self.run_date)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.jobs.incremental import ProcessedTable
+from lakewarden.jobs.incremental import LOGGED, ProcessedTable
 from lakewarden.jobs.processed import rebuild_table, receivable, store_table
 from lakewarden.lake import Lake
 from lakewarden.model import LOAD_DATE, Entity
@@ -51,12 +51,12 @@ def absorb(lake: Lake, entity: Entity, raw: DataFrame, delivery: str, run_date:
 
     Deliveries may come in any order and may be repeated. A blank table starts with these rows.
     """
-    history = lake.history(entity)
-    entity, blank = history.entity, lake.table(entity.processed).is_blank()
+    history, table = lake.history(entity), lake.table(entity.processed)
+    entity, blank = history.entity, table.is_blank()
     if not blank:
         catch_up(lake, entity, run_date)
     valid = valid_rows(history.in_force(raw) if blank else history.admitted(raw), entity)
-    if entity.masks:
+    if entity.masks or (not blank and LOGGED in table.current().notes):
         ProcessedTable(lake, entity, run_date).update(delivery, {entity: valid}, landed=True)
     else:
         compete(lake, entity, valid, run_date)

@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lakewarden.commerce import CUSTOMERS, ORDERS, PAYMENTS, SALES_METRICS
-from lakewarden.jobs import incremental, processed, upserts
+from lakewarden.jobs import incremental, processed, updates, upserts
 from lakewarden.jobs.curated import build_dataset
 from lakewarden.lake import Lake
 from lakewarden.operators import keysets
-from lakewarden.operators.cleaning import clean
+from lakewarden.operators.cleaning import clean, valid_rows
 from lakewarden.sources import catalog, files, logs, merge, scratch
 from lakewarden.sources.tables import IncompleteTable, Table
 from lakewarden.sources.versioned import VersionedTable
@@ -367,6 +367,18 @@ def test_new_keys_and_resends_rewrite_no_file(lake):
     assert first.items() < live_files(lake.table(PAYMENTS.processed)).items()
 
 
+@pytest.mark.parametrize("through_the_log", [False, True])
+def test_a_resend_defends_its_key_against_an_older_load_that_comes_late(lake, through_the_log):
+    for day, amount in ((DAY_1, "5"), (DAY_3, "5"), (DAY_2, "1")):
+        raw = raw_frame(lake.spark, PAYMENTS, [("o", "1", "card", "1", amount, day)])
+        if through_the_log and day != DAY_2:
+            job = incremental.ProcessedTable(lake, PAYMENTS, RUN_DATE)
+            job.update(f"on-{day}", {PAYMENTS: valid_rows(raw, PAYMENTS)})
+        else:
+            updates.absorb(lake, PAYMENTS, raw, f"on-{day}", RUN_DATE)
+    assert_rows(lake.table(PAYMENTS.processed).read().select("payment_value"), [(5.0,)])
+
+
 def test_a_log_stays_in_few_files_also_if_its_compaction_is_stopped(lake):
     versions, sizes = logs.Versions.open(lake.spark, lake.raw, PAYMENTS), []
     for number in range(30):
