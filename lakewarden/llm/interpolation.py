@@ -55,8 +55,8 @@ def score_documents(
     `score`, and for comparison `base_score` under single tokens with half a count added to each.
 
     Repeated rows are counted and scored each time, and other columns are ignored. Without training
-    rows every token is the unknown one and both scores are 0. An empty table stays empty. `sizes`
-    go to `count_ngrams`.
+    rows every token is the unknown one and both scores are 0. An empty table stays empty, and a
+    text of any length is scored whole. `sizes` go to `count_ngrams`.
     """
     if order < 1:
         raise ValueError("the order must be 1 or more")

@@ -10,12 +10,18 @@ into blocks of some megabytes, and the exchange runs on compressed arrays:
 A block sends an n-gram once however often it has it, and shards own hashes rather than words, so
 frequent words and passages make no task larger. No count is pruned and none is collected.
 N-grams are told apart by 64-bit hashes.
+
+Blocks and shards both grow with the corpus, so a message from each to each would grow with its
+square. No sender therefore addresses more than `FAN_OUT` ranges of hashes. Where there are more
+shards, a relay merges what a group of senders has for one range, asks for its narrower ranges in
+their stead, and hands the answers back. One level of relays serves some hundred terabytes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -34,12 +40,13 @@ SCORED, COUNTED, TUNING = 0, 1, 2
 
 BLOCK_BYTES = 16 * 2**20
 TOKENS_PER_SHARD = 1_500_000
+FAN_OUT = 8_192
 
 # No word is a space, so a space can stand for the end of a text.
 _END = b" "
 
-_ASKED = "shard int, n int, block long, keys binary, counts binary, tuning binary"
-_ANSWERED = "block long, n int, shard int, counts binary, tuning binary, new_words long"
+_ASKED = "shard long, n int, sender long, keys binary, counts binary, tuning binary"
+_ANSWERED = "sender long, n int, shard long, counts binary, tuning binary, new_words long"
 _BLOCK = "block long, tokens binary, hashes binary, docs array<long>, n_tokens array<long>"
 _COUNTED = "counts array<binary>, deleted array<binary>, new_words long"
 
@@ -64,11 +71,79 @@ class CountedCorpus(NamedTuple):
     vocabulary: int
 
 
+class Routes(NamedTuple):
+    """The hashes are cut into `width` ranges, each of those again, and so on, `levels` times."""
+
+    width: int
+    levels: int
+
+    @classmethod
+    def to(cls, shards: int, fan_out: int = FAN_OUT) -> Routes:
+        """The fewest levels, and then the least width, that end in at least so many shards."""
+        if fan_out < 2:
+            raise ValueError("the fan-out must be 2 or more")
+        levels = next(levels for levels in count(1) if fan_out**levels >= shards)
+        return cls(next(width for width in count(1) if width**levels >= shards), levels)
+
+    def cut(self, keys: np.ndarray, level: int, parent: int) -> dict[int, slice]:
+        """Where the ranges of a level lie in rising hashes that are all of the `parent` range."""
+        shards = range(parent * self.width, (parent + 1) * self.width)
+        lowest = np.array([shard * 2**64 // self.width**level for shard in shards], np.uint64)
+        bounds = np.r_[np.searchsorted(keys, lowest), len(keys)]
+        return {shards[at]: slice(*bounds[at : at + 2]) for at in np.flatnonzero(np.diff(bounds))}
+
+
+class _Tally(NamedTuple):
+    """Distinct hashes in rising order, with their counts in all training and in its tuning part."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    tuning: np.ndarray
+
+    def messages(self, sender: int, n: int, parts: dict[int, slice]) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "shard": list(parts),
+                "n": np.full(len(parts), n, np.int32),
+                "sender": np.full(len(parts), sender),
+                "keys": [_pack_hashes(self.keys[part]) for part in parts.values()],
+                "counts": [pack(self.counts[part]) for part in parts.values()],
+                "tuning": [pack(self.tuning[part]) for part in parts.values()],
+            }
+        )
+
+
+class _Inbox:
+    """The messages that one shard or relay has got for one n, and their `merged` tally."""
+
+    def __init__(self, asked: pa.Table) -> None:
+        keys = [_unpack_hashes(each) for each in asked["keys"].to_pylist()]
+        counts, tuning = _numbers(asked)
+        distinct, self._index = np.unique(np.concatenate(keys), return_inverse=True)
+        self._asked, self._tunes = asked, tuning > 0
+        self._bounds = np.cumsum([len(each) for each in keys])[:-1]
+        sums = (np.bincount(self._index, each).astype(np.int64) for each in (counts, tuning))
+        self.merged = _Tally(distinct, *sums)
+
+    def answers(self, counts: np.ndarray, tuning: np.ndarray, new_words: int) -> pa.Table:
+        """Each sender's share of the totals. Tuning totals go only to those that will need them."""
+        needed = tuning[self._index] * self._tunes
+        return pa.table(
+            {
+                **{column: self._asked[column] for column in ("sender", "n", "shard")},
+                "counts": [pack(part) for part in np.split(counts[self._index], self._bounds)],
+                "tuning": [pack(part) for part in np.split(needed, self._bounds)],
+                "new_words": np.r_[new_words, np.zeros(len(self._bounds), np.int64)],
+            }
+        )
+
+
 def count_ngrams(
     docs: DataFrame,
     order: int,
     block_bytes: int = BLOCK_BYTES,
     tokens_per_shard: int = TOKENS_PER_SHARD,
+    fan_out: int = FAN_OUT,
 ) -> CountedCorpus:
     """Counts up to `order` over rows of `doc_id`, `text` and `role`. Sizes affect the cost only."""
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -87,15 +162,11 @@ def count_ngrams(
     scored, counted, tuning = (Totals(*sums[at : at + 2]) for at in (0, 2, 4))
     shards = max(1, math.ceil((scored.tokens + counted.tokens + tuning.tokens) / tokens_per_shard))
 
-    answers = (
-        blocks.drop("doc_ids")
-        .mapInArrow(lambda batches: _ask(batches, order, shards), _ASKED)
-        .groupBy("shard", "n")
-        .applyInArrow(_answer, _ANSWERED)
-    )
+    routes = Routes.to(shards, fan_out)
+    asked = blocks.drop("doc_ids").mapInArrow(lambda batches: _ask(batches, order, routes), _ASKED)
     laid_out = snapshot(
         blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(_exchange(asked, routes).groupBy("sender"))
         .applyInArrow(lambda own, replies: _lay_out(own, replies, order), f"{per_doc}, {_COUNTED}")
     )
     totals = Totals(counted.docs + tuning.docs, counted.tokens + tuning.tokens)
@@ -176,62 +247,60 @@ def _token_roles(block: dict) -> np.ndarray:
     return unpack(block["roles"]).astype(np.int8).repeat(unpack(block["lengths"]))
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    lowest_keys = np.array([shard * 2**64 // shards for shard in range(shards)], np.uint64)
+def _ask(batches: Iterator[pa.RecordBatch], order: int, routes: Routes) -> Iterator[pa.RecordBatch]:
     singles = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
     for (block,) in map(pa.RecordBatch.to_pylist, singles):
         roles = _token_roles(block)
         for n, (keys, index) in enumerate(_ngrams(block, order), start=1):
             counts = np.bincount(index[roles != SCORED], minlength=len(keys))
             tuning = np.bincount(index[roles == TUNING], minlength=len(keys))
-            bounds = np.r_[np.searchsorted(keys, lowest_keys), len(keys)]
-            asked = np.flatnonzero(np.diff(bounds))
-            parts = [slice(bounds[shard], bounds[shard + 1]) for shard in asked]
-            yield pa.record_batch(
-                {
-                    "shard": asked.astype(np.int32),
-                    "n": np.full(len(asked), n, np.int32),
-                    "block": np.full(len(asked), block["block"]),
-                    "keys": [_pack_hashes(keys[part]) for part in parts],
-                    "counts": [pack(counts[part]) for part in parts],
-                    "tuning": [pack(tuning[part]) for part in parts],
-                }
-            )
+            yield _Tally(keys, counts, tuning).messages(block["block"], n, routes.cut(keys, 1, 0))
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """Totals for one shard and n. Tuning totals go only to blocks that will need them."""
-    keys = [_unpack_hashes(each) for each in asked["keys"].to_pylist()]
-    bounds = np.cumsum([len(each) for each in keys])[:-1]
-    _, index = np.unique(np.concatenate(keys), return_inverse=True)
-    counts, tuning = (
-        np.concatenate([unpack(each) for each in asked[column].to_pylist()])
-        for column in ("counts", "tuning")
-    )
-    totals, tuning_totals = (np.bincount(index, each).astype(np.int64) for each in (counts, tuning))
-    needed = tuning_totals[index] * (tuning > 0)
-    new_words = np.zeros(len(asked), np.int64)
-    new_words[0] = np.count_nonzero(totals) if asked["n"][0].as_py() == 1 else 0
-    return pa.table(
-        {
-            **{column: asked[column] for column in ("block", "n", "shard")},
-            "counts": [pack(part) for part in np.split(totals[index], bounds)],
-            "tuning": [pack(part) for part in np.split(needed, bounds)],
-            "new_words": new_words,
-        }
+def _exchange(asked: DataFrame, routes: Routes, level: int = 1) -> DataFrame:
+    """One answer for each message that is addressed to a range of this level."""
+    if level == routes.levels:
+        return asked.groupBy("shard", "n").applyInArrow(_answer, _ANSWERED)
+
+    def pass_on(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+        (shard, n, relay), merged = (each.as_py() for each in key), _Inbox(received).merged
+        return pa.table(merged.messages(relay, n, routes.cut(merged.keys, level + 1, shard)))
+
+    relays = routes.width ** (routes.levels - level)
+    relayed = asked.withColumn("relay", F.pmod(F.xxhash64("sender"), F.lit(relays)))
+    inboxes = relayed.groupBy("shard", "n", "relay")
+    replies = _exchange(inboxes.applyInArrow(pass_on, _ASKED), routes, level + 1)
+    by_relay = replies.withColumn("parent", F.expr(f"shard div {routes.width}"))
+    return inboxes.cogroup(by_relay.groupBy("parent", "n", "sender")).applyInArrow(
+        _hand_back, _ANSWERED
     )
 
 
+def _answer(asked: pa.Table) -> pa.Table:
+    """The corpus-wide totals of one shard and n."""
+    inbox = _Inbox(asked)
+    _, counts, tuning = inbox.merged
+    new_words = np.count_nonzero(counts) if asked["n"][0].as_py() == 1 else 0
+    return inbox.answers(counts, tuning, new_words)
+
+
+def _hand_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+    new_words = pc.sum(replies["new_words"]).as_py()
+    return _Inbox(asked).answers(*_numbers(replies.sort_by("shard")), new_words)
+
+
+def _numbers(messages: pa.Table) -> Iterator[np.ndarray]:
+    """The `counts` of all messages end to end, and then their `tuning`."""
+    for column in ("counts", "tuning"):
+        yield np.concatenate([unpack(each) for each in messages[column].to_pylist()])
+
+
 def _lay_out(table: pa.Table, replies: pa.Table, order: int) -> pa.Table:
     (block,) = table.to_pylist()
     is_tuning = _token_roles(block) == TUNING
     counts, deleted = [], []
     for n, (_, index) in enumerate(_ngrams(block, order), start=1):
-        own = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")
-        totals, tuning = (
-            np.concatenate([unpack(each) for each in own[column].to_pylist()])
-            for column in ("counts", "tuning")
-        )
+        totals, tuning = _numbers(replies.filter(pc.equal(replies["n"], n)).sort_by("shard"))
         counts.append(_pack_counts(totals[index]))
         deleted.append(_pack_counts((totals - tuning)[index[is_tuning]]))
     return pa.table(

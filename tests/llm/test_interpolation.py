@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -52,7 +53,10 @@ def made_up_texts():
     return [*ODD, *map(" ".join, parts), prose(rng, 5000)]
 
 
-@pytest.mark.parametrize(("order", "sizes"), [(1, {}), (2, {}), (3, SMALL)])
+@pytest.mark.parametrize(
+    ("order", "sizes"),
+    [(1, {}), (2, {}), (3, SMALL), (2, SMALL | {"fan_out": 4}), (3, SMALL | {"fan_out": 3})],
+)
 def test_scores_equal_a_plain_model(spark, monkeypatch, order, sizes):
     weights = [np.linspace(0.2, 0.9, 64) * (np.arange(64) > 0) / n for n in range(1, order + 1)]
     monkeypatch.setattr(interpolation, "learn_weights", lambda *_: weights)
@@ -88,6 +92,59 @@ def test_learned_weights_are_a_maximum_of_the_tuning_likelihood(spark):
             assert likelihood([*lower, own]) > likelihood([*lower, moved])
 
 
+def plain_weights(kept, tuning, order, size):
+    """Expectation-maximisation token by token, without any rounding."""
+    weights = []
+    for n in range(1, order + 1):
+        tokens = {}
+        for gram in (gram for text in tuning for gram in ngrams(text, n)):
+            if seen := kept.contexts[gram[:-1]]:
+                pair = kept.counts[gram] / seen, kept.probability(gram, weights, size)
+                tokens.setdefault(seen.bit_length(), []).append(pair)
+        by_bucket = {}
+        for bucket, pairs in tokens.items():
+            (own, lower), weight = np.array(pairs).T, 0.5
+            for _ in range(200):
+                shares = weight * own / (weight * own + (1 - weight) * lower)
+                weight = (shares.sum() + 1) / (len(pairs) + 2)
+            by_bucket[bucket] = weight
+        weights.append(by_bucket)
+    return weights
+
+
+def test_learned_weights_equal_those_of_plain_expectation_maximisation(spark):
+    rows = [(key, text, key % 3) for key, text in enumerate(made_up_texts())]
+    table = frame(spark, "doc_id long, text string, role int", rows).repartition(3)
+    corpus = ngram_counts.count_ngrams(table, 3, **SMALL, fan_out=4)
+    kept = PlainModel([text for _, text, role in rows if role == ngram_counts.COUNTED], 3)
+    tuning = [text for _, text, role in rows if role == ngram_counts.TUNING]
+    wanted = plain_weights(kept, tuning, 3, corpus.vocabulary)
+    for found, by_bucket in zip(interpolation.learn_weights(corpus, 3), wanted, strict=True):
+        assert {bucket: found[bucket] for bucket in by_bucket} == pytest.approx(by_bucket, abs=5e-3)
+
+
+@pytest.mark.parametrize("shards", [1, 90, 9_000, 90_000, 20_000_000])
+def test_messages_per_sender_are_bounded_and_lead_to_the_owning_shard(shards):
+    routes, parent = ngram_counts.Routes.to(shards), 0
+    assert routes.levels <= 2 and shards <= routes.width**routes.levels < 1.1 * shards
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 200_000, np.uint64))
+    for level in range(1, routes.levels + 1):
+        parts = routes.cut(keys, level, parent)
+        assert len(parts) <= max(90, math.isqrt(shards) + 1)
+        assert np.array_equal(np.concatenate([keys[part] for part in parts.values()]), keys)
+        parent = max(parts)
+        keys = keys[parts[parent]]
+    assert {int(key) * routes.width**routes.levels >> 64 for key in keys} == {parent}
+
+
+def test_a_text_longer_than_a_block_is_scored_whole(spark):
+    rows = [(1, prose(random.Random(2), 100_000) + " last"), (2, "last unseen")]
+    found = interpolation.score_documents(
+        documents(spark, rows), F.col("doc_id") == 1, block_bytes=3000
+    )
+    assert_rows(found.select("doc_id", "n_tokens", "n_known"), [(1, 100_002, 100_002), (2, 3, 2)])
+
+
 def test_without_training_rows_or_any_rows(spark):
     found = interpolation.score_documents(documents(spark, [(1, "a b")]), F.lit(False))
     assert_rows(found, [(1, True, 3, 0, 0, 0.0, 0.0)])
@@ -95,7 +152,10 @@ def test_without_training_rows_or_any_rows(spark):
 
 
 def test_the_model_beats_single_tokens_on_held_out_documents(spark, sample_export):
-    scores = queries.language_model_scores(spark, sample_export).where("held_out")
+    scores = queries.language_model_scores(spark, sample_export)
+    for key, held_out in rows_of(scores.select("doc_id", "held_out")):
+        assert held_out == (zlib.crc32(str(key).encode()) % 5 == 1)
+    scores = scores.where("held_out")
     ((gain, better),) = rows_of(
         scores.selectExpr("sum(score - base_score) / sum(n_tokens)", "avg(int(score > base_score))")
     )
