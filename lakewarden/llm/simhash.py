@@ -3,8 +3,9 @@
 Two fingerprints that differ in at most d bits agree exactly on some choice of all but d of their
 blocks of bits. Each such choice is a table, and the agreed bits are the top level of its
 hierarchy. Spark sorts each table by those bits and then by Gray rank, and cuts it into pages,
-which `gray_index` searches. A run that spills over pages, however long, is met again in parts.
-No link is lost, and no task holds more than two pages.
+which `gray_index` searches. A run that spills over pages is met again in parts. One of many pages
+first gets tables of its own, over the bits that vary within it, and so on while that spares
+comparisons. No link is lost, and no task holds more than two pages.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from xxhash import xxh64_intdigest
 from lakewarden.llm.batches import in_small_batches
 from lakewarden.llm.gray_index import build_levels, from_gray_rank, link_page
 from lakewarden.operators.components import connected_components
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import lookup, union_all
 from lakewarden.sources.scratch import snapshot
 
 SHINGLE_WORDS = 4
@@ -37,6 +38,11 @@ _SHINGLES_AT_ONCE = 65_536
 _RUN_LENGTH = 128
 _MAX_TABLES = 128
 
+# A run of more pages than this is divided, if that leaves at most this share of its pairs.
+_LONG_RUN_PAGES = 8
+_PAIRS_LEFT = 0.75
+_RUN = ["table", "run"]
+
 # The part of a run that lies at one end of a page, named by its first rank.
 _EDGE = pa.struct(
     [(name, pa.int64()) for name in ("table", "run", "part", "mask", "pattern")]
@@ -79,15 +85,13 @@ def near_links(
 
     Equal fingerprints are indexed once. `page_size` affects the cost only.
     """
-    masks = _table_masks(fingerprints.count(), max_distance)
+    count, long_run = fingerprints.count(), _LONG_RUN_PAGES * page_size
+    masks = _table_masks(count, max_distance)
     ranked = fingerprints.select("fingerprint").distinct().withColumn("rank", F.col("fingerprint"))
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
-    entries = (
-        ranked.select("*", F.explode(F.array(*map(_long, masks))).alias("table"))
-        .select("table", F.expr("fingerprint & table AS run"), "rank")
-        .repartitionByRange("table", "run", "rank")
-        .sortWithinPartitions("table", "run", "rank")
+    entries = ranked.withColumn("table", F.explode(F.array(*map(_long, masks)))).selectExpr(
+        "table", "fingerprint & table AS run", "rank"
     )
 
     def search_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +107,16 @@ def near_links(
 
     link = "left long, right long"
     found = f"links array<struct<{link}>>, edges array<{from_arrow_type(_EDGE).simpleString()}>"
-    pages = snapshot(entries.mapInArrow(search_pages, found))
-    across = _facing_parts(pages.select(F.inline("edges")), max_distance)
-    return pages.select(F.inline("links")).unionByName(across.mapInArrow(search_across, link))
+    links = []
+    while entries is not None:
+        ordered = entries.repartitionByRange(*_RUN, "rank").sortWithinPartitions(*_RUN, "rank")
+        pages = snapshot(ordered.mapInArrow(search_pages, found))
+        parts, entries = pages.select(F.inline("edges")), None
+        if count > long_run:
+            parts, entries = _divide_long_runs(parts, long_run, max_distance)
+        across = _facing_parts(parts, max_distance).mapInArrow(search_across, link)
+        links += [pages.select(F.inline("links")), across]
+    return union_all(links)
 
 
 def near_duplicate_groups(
@@ -207,6 +218,54 @@ def _search_page(page: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     )
 
 
+def _divide_long_runs(
+    parts: DataFrame, long_run: int, max_distance: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The parts of the runs that stay whole, and the others' entries in new tables, if any."""
+    sizes = parts.groupBy(*_RUN).agg(F.sum(F.size("ranks")).alias("size"))
+    long_runs = sizes.where(F.col("size") > long_run)
+    if long_runs.isEmpty():
+        return parts, None
+
+    @F.arrow_udf("array<long>")
+    def blocks_for(shares: pa.Array) -> pa.Array:
+        dealt = [_deal_bits(each.values.to_numpy(), max_distance + 1) for each in shares]
+        return pa.array(dealt, pa.list_(pa.int64()))
+
+    def members(runs: DataFrame) -> DataFrame:
+        # Rebalanced, or the join would leave all the pages of one run to a single task.
+        pages = lookup(parts.select(*_RUN, "ranks"), runs, _RUN).hint("rebalance")
+        ranks = pages.withColumn("rank", F.explode("ranks")).drop("ranks")
+        return ranks.withColumn("code", F.expr("rank ^ shiftrightunsigned(rank, 1)"))
+
+    shares = F.array(*(F.avg(F.bit_get("code", F.lit(bit))) for bit in range(64)))
+    measured = members(long_runs).groupBy(*_RUN).agg(shares.alias("shares"))
+    dealt = snapshot(measured.select(*_RUN, blocks_for("shares").alias("blocks")))
+    divided = dealt.where(F.size("blocks") > 0)
+    if divided.isEmpty():
+        return parts, None
+    entries = (
+        members(divided)
+        .withColumn("block", F.explode("blocks"))
+        .selectExpr("xxhash64(table, run, block) AS table", "code & block AS run", "rank")
+    )
+    return parts.join(divided, _RUN, "left_anti"), entries
+
+
+def _deal_bits(shares: np.ndarray, count: int) -> np.ndarray:
+    """Disjoint masks that tell a run's codes apart about equally well; none if not well enough.
+
+    `shares` says how often each bit is set. Codes with fewer than `count` differences agree on one.
+    """
+    agreement = shares**2 + (1 - shares) ** 2
+    masks, pairs_left = np.zeros(count, np.uint64), np.ones(count)
+    for bit in np.argsort(agreement, kind="stable"):
+        weakest = pairs_left.argmax()
+        masks[weakest] |= np.uint64(1) << np.uint64(bit)
+        pairs_left[weakest] *= agreement[bit]
+    return masks.view(np.int64)[: count if pairs_left.sum() <= _PAIRS_LEFT else 0]
+
+
 def _facing_parts(parts: DataFrame, max_distance: int) -> DataFrame:
     """The `ranks` of each two parts of a run whose shared patterns leave room for a link."""
     one, other = (

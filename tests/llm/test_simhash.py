@@ -78,6 +78,33 @@ def test_no_link_is_lost_between_pages_or_tables(spark, monkeypatch, page_size,
     assert found == all_pairs_leaders(codes, 4)
 
 
+def test_a_long_run_is_divided_again_and_keeps_every_link(spark, monkeypatch):
+    rng, facing, pairs = random.Random(4), simhash._facing_parts, []
+    codes = sorted({rng.getrandbits(30) for _ in range(4000)})
+
+    def counting(parts, max_distance):
+        pairs.append(facing(parts, max_distance).count())
+        return facing(parts, max_distance)
+
+    monkeypatch.setattr(simhash, "_facing_parts", counting)
+    table = frame(spark, "fingerprint long", [(code,) for code in codes])
+    place = {code: at for at, code in enumerate(codes)}
+    links = rows_of(simhash.near_links(table, page_size=64))
+    found = leaders(len(codes), [(place[left], place[right]) for left, right in links])
+    assert found == all_pairs_leaders(codes, 4) and 100 < len(set(found)) < len(codes) - 100
+
+    divided = sum(pairs)
+    monkeypatch.setattr(simhash, "_LONG_RUN_PAGES", len(codes))
+    simhash.near_links(table, page_size=64)
+    assert len(pairs) > 2 and 3 * divided < pairs[-1]
+
+
+def test_bits_are_dealt_only_where_they_tell_codes_apart():
+    masks = simhash._deal_bits(np.r_[np.zeros(24), np.full(40, 0.5)], 5).view(np.uint64).tolist()
+    assert sum(masks) == 2**64 - 1 and [(mask >> 24).bit_count() for mask in masks] == [8] * 5
+    assert not len(simhash._deal_bits(np.r_[np.ones(60), np.full(4, 0.5)], 5))
+
+
 def test_groups_of_odd_and_copied_texts(spark):
     rng = random.Random(3)
     base = prose(rng, 1500).split()
