@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a table of edges."""
+"""Connected components of a graph given as a table of edges: all, or those of some nodes."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.operators.joins import lookup
+from lakewarden.operators.joins import lookup, matching, union_all
+from lakewarden.operators.keysets import key_set
 from lakewarden.sources.scratch import snapshot
 
+WALKED_STEPS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per `node` that has an edge to another: a `component`, which is one of its nodes.
@@ -36,6 +39,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.withColumnRenamed("leader", "component")
 
 
+def reachable(edges: DataFrame, starts: DataFrame, steps: int = WALKED_STEPS) -> DataFrame:
+    """Each `node` of `starts` and each that a chain of edges leads to from one, once. Null is none.
+
+    The search walks outward, and each step filters the edges by the nodes that the last one found.
+    While those are few, no edge is shuffled. Chains that go on after `steps` are finished by the
+    components of the nodes that have several neighbours, so `steps` affects the cost only.
+    """
+    graph = snapshot(edges.where("left <> right").select("left", "right"))
+    arcs = graph.selectExpr("stack(2, left, right, right, left) AS (node, next)")
+
+    def beyond(nodes: DataFrame, known: list[DataFrame]) -> DataFrame:
+        with key_set(nodes, ["node"]) as keys:
+            neighbours = keys.within(arcs).selectExpr("next AS node").distinct()
+            return snapshot(lookup(neighbours, union_all(known), ["node"], "left_anti"))
+
+    rings = [snapshot(starts.select("node").dropna().distinct())]
+    for _ in range(max(steps, 1)):
+        # An edge leads at most one ring back, so older rings need not be looked at.
+        rings.append(beyond(rings[-1], rings[-2:]))
+        if rings[-1].isEmpty():
+            return union_all(rings)
+
+    forks = arcs.groupBy("node").agg((F.min("next") < F.max("next")).alias("forks"))
+    inner, core = snapshot(forks.where("forks").select("node")), graph
+    for end in ("left", "right"):
+        core = lookup(core, inner.toDF(end), [end], "left_semi")
+    groups = snapshot(connected_components(core))
+    chained = matching(groups, matching(groups, rings[-1], ["node"]), ["component"])
+    rings.append(snapshot(chained.select("node")))
+    return union_all([*rings, beyond(union_all(rings[-2:]), rings)]).distinct()
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
     return ends.where("left <> right").distinct()

@@ -21,7 +21,7 @@ MAX_BUCKETS = 4096
 
 def bucket_of(column: str, buckets: int) -> Column:
     """The bucket of an id, which is the one that Spark's `bucketBy` gives it."""
-    return F.pmod(F.hash(column), F.lit(buckets))
+    return F.pmod(F.hash(column), F.lit(buckets)) if buckets > 1 else F.lit(0)
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,14 @@ class KeySet:
     is_small: bool = False
     slots: Sequence[int] = range(MAX_BUCKETS)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the set is known to have no key."""
+        return not self.slots
+
     def buckets(self, column: str | None, count: int) -> set[int]:
         """The buckets that can hold these keys, in a table that has `count` of them by `column`."""
-        if column == self.rows.columns[0] or not self.slots:
+        if column == self.rows.columns[0] or self.is_empty:
             return {slot % count for slot in self.slots}
         return set(range(count))
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.operators.cleaning import require_not_null
-from lakewarden.operators.components import connected_components
-from lakewarden.operators.joins import lookup, matching, union_all
+from lakewarden.operators.components import reachable
+from lakewarden.operators.joins import lookup, union_all
 from lakewarden.operators.keysets import KeySet
 from lakewarden.sources.scratch import snapshot
 from lakewarden.sources.tables import folder_sql
@@ -44,13 +44,10 @@ def erased_ids(
     """
     due = requests.where(F.col("request_date") <= run_date)
     asked = due.select(digest_of(PERSON).alias(DIGEST))
-    seeds = snapshot(asked.dropna().union(earlier).distinct())
     links = require_not_null(customers, [ACCOUNT, PERSON]).select(
         digest_of(ACCOUNT).alias("left"), digest_of(PERSON).alias("right")
     )
-    groups = snapshot(connected_components(links).withColumnRenamed("node", DIGEST))
-    chained = matching(groups, matching(groups, seeds, [DIGEST]), ["component"])
-    holders = snapshot(seeds.union(chained.select(DIGEST)).distinct())
+    holders = snapshot(reachable(links, asked.union(earlier).toDF("node")).toDF(DIGEST))
     owned = orders.select(digest_of(ACCOUNT).alias(DIGEST), digest_of(ORDER).alias("order"))
     their_orders = lookup(owned, holders, [DIGEST], "left_semi").select("order").dropna()
     return union_all([holders, their_orders.toDF(DIGEST)]).distinct()

@@ -11,7 +11,7 @@ from itertools import combinations, groupby
 
 import pytest
 
-from lakewarden.operators import keysets
+from lakewarden.operators import components, keysets
 from lakewarden.operators.components import connected_components
 from lakewarden.operators.cooccurrence import frequent_pairs
 from lakewarden.operators.joins import as_of, in_chunks, repeat
@@ -132,6 +132,20 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         assert {node for node, in nodes} == groups[component]
 
 
+@pytest.mark.parametrize("steps", [1, 6])
+def test_a_walk_reaches_what_chains_lead_to_however_long_they_are(spark, monkeypatch, steps):
+    chain, ring = [(at, at + 1) for at in range(5)], [(10, 11), (12, 11), (10, 12), (10, 10)]
+    hub = [(20, at) for at in range(21, 200)]
+    apart = [(300, 301), (301, 302), (302, 303), (5, None), (None, 300)]
+    edges = frame(spark, "left int, right int", chain * 2 + ring + hub + apart)
+    if steps > len(chain):
+        monkeypatch.setattr(components, "connected_components", None)
+    starts = frame(spark, "node int", [(0,), (0,), (11,), (199,), (999,), (None,)])
+    wanted = [*range(6), 10, 11, 12, *range(20, 200), 999]
+    assert_rows(components.reachable(edges, starts, steps), [(node,) for node in wanted])
+    assert components.reachable(edges, starts.limit(0), steps).isEmpty()
+
+
 @pytest.mark.parametrize(("min_shared", "large_group"), [(1, 3), (2, 1), (3, 5), (3, 64), (5, 2)])
 def test_frequent_pairs(spark, min_shared, large_group):
     rng = random.Random(6)
