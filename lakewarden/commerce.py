@@ -178,6 +178,9 @@ PAYMENT_DETAILS = Dataset(
     versioned=True,
 )
 
+# What each bucket of orders adds to a month's sales, so that an update sums only its own again.
+SUBTOTALS = "subtotals"
+
 SALES_METRICS = Dataset(
     "sales_metrics",
     CURATED,
@@ -189,6 +192,7 @@ SALES_METRICS = Dataset(
     },
     partition_by=MONTH,
     versioned=True,
+    internal={SUBTOTALS: "array<struct<bucket:int,paid:double,orders:bigint,payments:bigint>>"},
 )
 
 CUSTOMER_DATA_QUALITY = Dataset(

@@ -38,12 +38,15 @@ class Recipe:
     Attributes:
         patch: Finds the keys that changes of the inputs touch, and their new rows.
         bucketed_plan: The plan for inputs that lie in the same buckets, if it is another one.
+        stored_plan: The plan that adds the dataset's internal columns, given the number of buckets
+            of the first input. The patch of such a dataset also gets its stored table.
     """
 
     plan: Callable[..., DataFrame]
     inputs: Sequence[Entity]
     patch: Callable[..., AbstractContextManager] | None = None
     bucketed_plan: Callable[..., DataFrame] | None = None
+    stored_plan: Callable[..., DataFrame] | None = None
 
 
 RECIPES = {
@@ -60,7 +63,12 @@ RECIPES = {
         curated.order_details_per_item, (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES)
     ),
     PAYMENT_DETAILS: Recipe(curated.payment_details, (PURCHASES, PAYMENTS)),
-    SALES_METRICS: Recipe(curated.sales_metrics, (PURCHASES, PAYMENTS), deltas.monthly_sales),
+    SALES_METRICS: Recipe(
+        curated.sales_metrics,
+        (PURCHASES, PAYMENTS),
+        deltas.monthly_sales,
+        stored_plan=curated.sales_with_subtotals,
+    ),
 }
 
 # Per dataset of a full refresh: the entities whose changes make it stale.
@@ -96,7 +104,8 @@ def update_dataset(
     notes = {BUILT_FROM: _numbers(inputs)}
     if any(change_sets):
         changed = (deltas.Input(t, t.read_changes(sets)) for t, sets in zip(inputs, change_sets))
-        with patch(*changed) as (touched, rows):
+        stored = [table.at()] if RECIPES[dataset].stored_plan else []
+        with patch(*changed, *stored) as (touched, rows):
             table.replace_keys(touched, curated.drop_restricted(rows), notes=notes)
     else:
         table.annotate(notes=notes)
@@ -122,6 +131,8 @@ def planned(dataset: Dataset, inputs: Sequence[VersionedTable]) -> DataFrame:
     recipe = RECIPES[dataset]
     frames, bucketed = read_for_joins(inputs, "order_id")
     plan = recipe.bucketed_plan if bucketed and recipe.bucketed_plan else recipe.plan
+    if recipe.stored_plan:
+        plan = partial(recipe.stored_plan, buckets=inputs[0].current().buckets)
     return curated.drop_restricted(plan(*frames))
 
 

@@ -12,8 +12,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakewarden.commerce import CATEGORY, PURCHASED
+from lakewarden.commerce import CATEGORY, PURCHASED, SUBTOTALS
 from lakewarden.model import MONTH
 from lakewarden.operators.joins import union_all
 from lakewarden.operators.keysets import KeySet, key_set
@@ -81,14 +82,29 @@ def enriched_lines(orders: Input, items: Input, products: Input, payments: Input
 
 
 @contextmanager
-def monthly_sales(orders: Input, payments: Input) -> Patch:
-    """A month is summed again if it gained or lost an order, or one of its payments changed."""
-    with key_set(payments.changed("order_id", "payment_value"), ["order_id"]) as repaid:
-        moved = orders.changed("order_id", *MONTH)
-        with key_set(moved.union(orders.rows(repaid).select(moved.columns)), MONTH) as touched:
-            months = in_folders(MONTH, partition_folders(touched.rows, MONTH))
-            (placed, paid), _ = read_for_joins([orders.table, payments.table], "order_id")
-            yield touched, curated.sales_metrics(placed.where(months), paid)
+def monthly_sales(orders: Input, payments: Input, stored: VersionedTable) -> Patch:
+    """A month is summed again if it gained or lost an order, or one of its payments changed.
+
+    Only the buckets of those orders are read. The `stored` months have the subtotals of the others.
+    """
+    moved = orders.changed("order_id", *MONTH)
+    changed = _column("order_id", moved, payments.changed("order_id", "payment_value"))
+    with (
+        key_set(changed, ["order_id"]) as order_ids,
+        key_set(moved.union(orders.rows(order_ids).select(moved.columns)), MONTH) as touched,
+    ):
+        tables, count = [orders.table, payments.table], orders.table.current().buckets
+        before = stored.read_keys(touched, internal=True)
+        buckets = order_ids.buckets("order_id", count)
+        if len(buckets) < count and before.where(F.isnull(SUBTOTALS)).isEmpty():
+            placed, paid = (table.read_buckets(buckets, count) for table in tables)
+        else:
+            (placed, paid), _ = read_for_joins(tables, "order_id")
+            before = before.limit(0)
+        months = in_folders(MONTH, partition_folders(touched.rows, MONTH))
+        fresh = curated.sales_subtotals(placed.where(months), paid, count)
+        kept = before.select(*MONTH, F.inline(SUBTOTALS)).where(~F.col("bucket").isin(buckets))
+        yield touched, curated.sales_from_subtotals(fresh.unionByName(kept))
 
 
 def _column(name: str, *frames: DataFrame) -> DataFrame:

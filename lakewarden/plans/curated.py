@@ -18,9 +18,11 @@ from lakewarden.commerce import (
     ORDER_DETAILS_PER_ITEM,
     PAYMENTS,
     PURCHASED,
+    SUBTOTALS,
 )
 from lakewarden.model import MONTH
 from lakewarden.operators.joins import in_chunks, lookup, repeat
+from lakewarden.operators.keysets import bucket_of
 
 
 def drop_restricted(rows: DataFrame) -> DataFrame:
@@ -68,6 +70,32 @@ def sales_metrics(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return monthly_sales(paid_orders(orders, payments))
 
 
+def sales_subtotals(orders: DataFrame, payments: DataFrame, buckets: int) -> DataFrame:
+    """Per month and `bucket` of order ids: the amount `paid`, its `orders` and its `payments`."""
+    paid = paid_orders(orders, payments).withColumn("bucket", bucket_of("order_id", buckets))
+    return paid.groupBy(*MONTH, "bucket").agg(
+        F.sum("paid").alias("paid"),
+        F.count("*").alias("orders"),
+        F.sum("payments").alias("payments"),
+    )
+
+
+def sales_from_subtotals(subtotals: DataFrame) -> DataFrame:
+    """The rows of `sales_metrics`, each with the subtotals that it sums, one per bucket at most."""
+    parts = F.collect_list(F.struct("bucket", "paid", "orders", "payments"))
+    return subtotals.groupBy(*MONTH).agg(
+        F.sum("paid").alias("total_revenue"),
+        F.sum("orders").alias("total_orders"),
+        (F.sum("paid") / F.sum("payments")).alias("avg_order_value"),
+        F.sort_array(parts).alias(SUBTOTALS),
+    )
+
+
+def sales_with_subtotals(orders: DataFrame, payments: DataFrame, buckets: int) -> DataFrame:
+    """`sales_metrics` in the form in which it is stored."""
+    return sales_from_subtotals(sales_subtotals(orders, payments, buckets))
+
+
 def account_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per `customer_id` that has an order: its order counts, spend and span of purchases."""
     accounts = with_payment_totals(orders, payments).groupBy("customer_id")

@@ -126,10 +126,17 @@ class VersionedTable:
 
     def read_keys(self, keys: KeySet, *, internal: bool = False) -> DataFrame:
         """The rows of some keys. If the table is bucketed by them, only their buckets are read."""
+        table = self.at()
+        wanted = keys.buckets(self.dataset.bucket_by, table.pinned.buckets)
+        return keys.within(table.read_buckets(wanted, table.pinned.buckets, internal=internal))
+
+    def read_buckets(self, wanted: Iterable[int], of: int, *, internal: bool = False) -> DataFrame:
+        """The buckets that can hold ids of the `wanted` ones in a table that has `of` buckets."""
         version = self.current()
-        wanted = keys.buckets(self.dataset.bucket_by, version.buckets)
-        folders = [each for each in version.folders if int(_values(each).get(BUCKET, 0)) in wanted]
-        return keys.within(self.read_folders(folders, internal=internal))
+        common = min(of, version.buckets)
+        shared = {bucket % common for bucket in wanted}
+        folders = [f for f in version.folders if int(_values(f).get(BUCKET, 0)) % common in shared]
+        return self.read_folders(folders, internal=internal)
 
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
         """The rows of partitions such as `order_year=2026/order_month=3`."""
@@ -391,7 +398,7 @@ class VersionedTable:
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
         if not (key := self.dataset.bucket_by):
             return rows
-        return rows.withColumn(BUCKET, bucket_of(key, buckets) if buckets > 1 else F.lit(0))
+        return rows.withColumn(BUCKET, bucket_of(key, buckets))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = {**self._on_disk, VERSION: "string"}

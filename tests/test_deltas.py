@@ -29,7 +29,7 @@ from lakewarden.sources.versioned import VersionedTable
 from tests import exports
 from tests.compare import assert_rows, rows_of
 from tests.helpers import RUN_DATE, changed_cells, raw_frame, unreadable
-from tests.shop import arrive, assert_equals_rebuild, upload
+from tests.shop import arrive, assert_equals_rebuild, put_load, upload
 
 
 @pytest.fixture
@@ -93,6 +93,36 @@ def test_an_order_that_moves_leaves_its_customer_and_month_and_late_parents_coun
     assert_equals_rebuild(shop, date(2026, 4, 5))
 
 
+def test_a_month_is_restated_from_the_bucket_of_its_order(shop, buckets):
+    spark, sales, inputs = shop.spark, shop.table(SALES_METRICS), (ORDERS, PAYMENTS)
+    put_load(shop, ORDERS, RUN_DATE, [f"n{at},c1,,2018-01-20,,,," for at in range(20)])
+    put_load(shop, PAYMENTS, RUN_DATE, [f"n{at},1,card,1,{2**at}" for at in range(20)])
+    for entity in inputs:
+        refresh_table(shop, entity, RUN_DATE)
+    curated.build_dataset(spark, SALES_METRICS, shop.processed, shop.curated)
+
+    def pay(order, amount):
+        rows = raw_frame(spark, PAYMENTS, [(order, "2", "card", "1", amount, RUN_DATE)])
+        updates.absorb(shop, PAYMENTS, rows, order, RUN_DATE)
+
+    def assert_current():
+        tables = (shop.table(entity.processed).read() for entity in inputs)
+        assert_rows(sales.read(), curated.RECIPES[SALES_METRICS].plan(*tables))
+
+    pay("n0", "0.5")
+    own = f"key_bucket={spark.sql('SELECT pmod(hash(?), ?)', ['n0', buckets]).first()[0]}"
+    stored = Path(shop.processed).glob("*/table_version=*/**/*.parquet")
+    with unreadable(path for path in stored if path.parent.name != own):
+        curated.update_dataset(spark, SALES_METRICS, shop.processed, shop.curated)
+    assert_current()
+
+    # A month that was stored without its subtotals is summed from all buckets.
+    sales.overwrite(sales.read(), notes=sales.current().notes)
+    pay("n1", "0.25")
+    curated.update_dataset(spark, SALES_METRICS, shop.processed, shop.curated)
+    assert_current()
+
+
 def test_hostile_uploads_and_a_withdrawal_end_like_a_rebuild(
     lake, hostile_export, buckets, monkeypatch
 ):
