@@ -17,6 +17,7 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -73,7 +74,8 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = DEFAULT_LAYOUT
     and the others revisit it. A null `html` is an empty payload, a null `url` is "about:blank",
     and white space in one is percent-encoded. Repeated rows each get a record; those with the
     smallest id, or with none, are all responses. Other columns are ignored, and an empty table
-    gives an archive without files. A folder that already holds an archive is refused.
+    gives an archive without files. A page of any length is one record, if need be in a file of its
+    own. A folder that already holds an archive is refused.
     """
     spark = pages.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
@@ -120,14 +122,14 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every response and revisit, streamed from the files, which are dealt out over tasks.
 
     `payload` is null for a revisit, whose `payload_bytes` and `payload_digest` are those of the
-    full payload. A record with a wrong digest, or a file that lacks records, fails the job.
+    full payload. A record or file with a wrong digest, or a file that lacks records, fails the job.
     """
     manifest = read_manifest(spark, folder)
     uri, schema = files.qualified(spark, folder), to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (row for batch in batches for row in _rows(batch)):
-            for records in _read_file(uri, entry["file"], entry["records"]):
+            for records in _read_file(uri, entry):
                 yield pa.RecordBatch.from_pylist(records, schema)
 
     return manifest.repartition(max(manifest.count(), 1), "file").mapInArrow(read, _RECORDS)
@@ -198,7 +200,7 @@ def _write_shard(
         opening = compressed(info_record(f"{label}/{sha256(member)}", layout.date))
         entry = {"shard": shard, "first_page_id": page_id, "records": 0, "bytes": len(opening)}
         digest = hashlib.sha256(opening)
-        with system.open_output_stream(temporary, compression=None, buffer_size=2**20) as stream:
+        with _new_file(system, temporary) as stream:
             stream.write(opening)
             while member and (
                 not entry["records"] or entry["bytes"] + len(member) <= layout.file_bytes
@@ -219,10 +221,41 @@ def _write_shard(
         serial += 1
 
 
-def _read_file(uri: str, name: str, expected: int) -> Iterator[list[dict]]:
-    system, folder = _file_system(uri)
+@contextmanager
+def _new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Makes a file and encloses its filling. If that fails, the file is removed again."""
+    stream = system.open_output_stream(path, compression=None, buffer_size=2**20)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        with suppress(OSError):
+            system.delete_file(path)
+        raise
+
+
+class _Digesting(io.RawIOBase):
+    """Reads a stream and keeps the `digest` of all that has passed."""
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self._stream, self.digest = stream, hashlib.sha256()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray) -> int:
+        size = self._stream.readinto(buffer)
+        self.digest.update(memoryview(buffer)[:size])
+        return size
+
+
+def _read_file(uri: str, entry: dict) -> Iterator[list[dict]]:
+    (system, folder), name, expected = _file_system(uri), entry["file"], entry["records"]
     records, size, found = [], 0, 0
-    with system.open_input_stream(f"{folder}/{name}", compression="gzip") as stream:
+    with (
+        system.open_input_stream(f"{folder}/{name}", compression=None) as stored,
+        pa.CompressedInputStream(source := _Digesting(stored), "gzip") as stream,
+    ):
         for found, record in enumerate(parse_pages(io.BufferedReader(stream, 2**20)), start=1):
             records.append({**record, "file": name})
             size += _HEADER_BYTES + record["payload_bytes"]
@@ -231,4 +264,6 @@ def _read_file(uri: str, name: str, expected: int) -> Iterator[list[dict]]:
                 records, size = [], 0
     if found != expected:
         raise ValueError(f"{name} has {found} records, and the manifest lists {expected}")
+    if source.digest.hexdigest() != entry["sha256"]:
+        raise ValueError(f"{name} does not have the digest that the manifest lists")
     yield records

@@ -102,6 +102,33 @@ def test_a_changed_payload_is_noticed(spark, tmp_path):
         warc.read_archive(spark, str(tmp_path)).collect()
 
 
+def made_up_records(bodies):
+    rows = ({"page_id": 1, "url": "https://example.org/", "payload": body} for body in bodies)
+    return warc._page_records(rows, warc.DEFAULT_LAYOUT.date)
+
+
+def test_a_changed_header_is_noticed_by_the_digest_of_its_file(tmp_path):
+    uri, bodies = tmp_path.as_uri(), [random.Random(2).randbytes(300_000), b"second"]
+    (entry,) = warc._write_shard(uri, 0, made_up_records(bodies), warc.DEFAULT_LAYOUT)
+    assert [each["payload"] for part in warc._read_file(uri, entry) for each in part] == bodies
+    # Corrupted on purpose for the test.
+    path = tmp_path / entry["file"]
+    forged = gzip.decompress(path.read_bytes()).replace(b"example.org", b"example.net")
+    path.write_bytes(gzip.compress(forged))
+    with pytest.raises(ValueError, match="digest that the manifest lists"):
+        list(warc._read_file(uri, entry))
+
+
+def test_a_failed_task_leaves_no_open_file(tmp_path):
+    def failing():
+        yield from made_up_records([b"first", b"second"])
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        list(warc._write_shard(tmp_path.as_uri(), 0, failing(), warc.DEFAULT_LAYOUT))
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert warc.write_archive(frame(spark, PAGES, []), str(tmp_path)).isEmpty()
     assert warc.read_archive(spark, str(tmp_path)).isEmpty()
