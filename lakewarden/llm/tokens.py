@@ -12,7 +12,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from lakewarden.llm.batches import binary_array, raw_bytes
 
@@ -46,6 +45,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Imported here, so that the other operators work where the package is not installed.
+        from tokenizers import Tokenizer
+
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
