@@ -24,7 +24,7 @@ from lakewarden.llm.corpus import Corpus, publish_table
 from lakewarden.llm.queries import PSEUDONYM_SETTING, TOKENIZER, fit_language_model, pseudonym_key
 from lakewarden.llm.tokens import read_tokenizer
 from lakewarden.sources import files
-from lakewarden.sources.scratch import snapshot
+from lakewarden.sources.scratch import scratch_folder
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +77,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of the corpus's documents, after all stages."""
-    docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
-        docs = snapshot(stage(spark, docs, sf_dir))
+    """The packed pieces of the corpus's documents, after all stages.
+
+    A stage's scratch table is removed once the next is stored. So there are never more than two,
+    and none with the texts from before their pseudonyms outlasts the run.
+    """
+    docs, earlier = Corpus(spark, sf_dir).documents(), None
+    for name, stage in STAGES:
+        result, own = stage(spark, docs, sf_dir), scratch_folder(spark)
+        result.write.parquet(f"{own.path}/{name}")
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.schema(result.schema).parquet(f"{own.path}/{name}"), own
     return docs
 
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lakewarden.llm import queries
 from lakewarden.llm.tokens import read_tokenizer
+from lakewarden.sources import scratch
 from lakewarden.sources.scratch import snapshot
 from tests.helpers import Stopped, frame
 from tests.llm.texts import prose
@@ -56,6 +57,18 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     assert "@" in decoded[106] and "ann@example.com" not in decoded[106]
 
 
+def test_only_the_last_stage_keeps_its_scratch_table(spark, tmp_path, monkeypatch):
+    def shorten(spark, docs, folder):
+        return docs.selectExpr("doc_id", "substring(text, 2) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, shorten) for name in "abc"])
+    folder = store(spark, tmp_path, [(1, "words", None, None, None, None)], [])
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    result = corpus_pipeline.run(spark, folder)
+    assert [path.name for path in tmp_path.glob("scratch/*/*")] == ["c"]
+    assert result.collect() == [(1, "ds")]
+
+
 def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
     rng, output = random.Random(2), str(tmp_path / "out")
     rows = [(key, prose(rng, 60, "aa"), "aa", None, None, None) for key in range(12)]
