@@ -17,12 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import vectors
 from lakewarden.llm.batches import run_places, run_starts
+from lakewarden.llm.corpus import publish_table
 from lakewarden.llm.pivot_files import InvertedFile, Pivots, invert
+from lakewarden.sources import files
 from lakewarden.sources.scratch import snapshot
 
 PIVOTS = 2048
@@ -38,6 +40,9 @@ _MISSES_BY_ROUTING = 0.2
 
 _FOUND = "query_id long, vec_id long, score double"
 
+# The table of a saved index, and the shard number under which it has the layout.
+_SAVED, _LAYOUT_ROW = "shards", -1
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -124,6 +129,30 @@ def build_index(
     return Index(layout, snapshot(vectors.pack_shards(placed, layout.shards, post)))
 
 
+def save_index(index: Index, folder: str) -> None:
+    """Stores an index for later applications. It appears whole or not at all, and only once.
+
+    The layout is kept as one more row beside the shards, so that a single commit covers both.
+    """
+    spark, layout = index.packed.sparkSession, index.layout
+    if files.exists(spark, f"{folder}/{_SAVED}"):
+        raise FileExistsError(f"{folder} already holds an index")
+    sizes = np.array([layout.pivots.prefix, layout.shard_size])
+    arrays = {"units": layout.pivots.units, "counts": layout.counts, "sizes": sizes}
+    row = pa.table({"shard": [_LAYOUT_ROW], "arrays": [vectors.pack_arrays(arrays)]})
+    publish_table(index.packed.union(spark.createDataFrame(row, vectors.PACKED)), folder, _SAVED)
+
+
+def load_index(spark: SparkSession, folder: str) -> Index:
+    """The index that `save_index` stored. Only its layout is read before a search."""
+    stored = spark.read.schema(vectors.PACKED).parquet(f"{folder}/{_SAVED}")
+    is_layout = F.col("shard") == _LAYOUT_ROW
+    arrays = vectors.unpack_shard(stored.where(is_layout).toArrow()["arrays"][0])
+    prefix, shard_size = arrays["sizes"].tolist()
+    layout = Layout(Pivots(arrays["units"], prefix), arrays["counts"], shard_size)
+    return Index(layout, stored.where(~is_layout))
+
+
 def search(index: Index, queries: DataFrame, count: int, effort: Effort | None = None) -> DataFrame:
     """Per query its `count` nearest rows found: `query_id`, `rank` from 1, `vec_id` and `score`.
 

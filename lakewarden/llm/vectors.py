@@ -24,6 +24,8 @@ QUERIES_PER_TASK = 2**20
 # Beyond this many, a task takes several shards one after another.
 _MAX_TASKS = 2**17
 
+PACKED = "shard int, arrays binary"
+
 Arrays = dict[str, np.ndarray]
 Visit = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
@@ -104,12 +106,17 @@ def pack_shards(rows: DataFrame, shards: int, build: Callable[[pa.Table], Arrays
     """Per value of the column `shard`, the `arrays` that `build` makes of its rows."""
 
     def packed(table: pa.Table) -> pa.Table:
-        content = io.BytesIO()
-        np.savez(content, **build(table))
-        return pa.table({"shard": table["shard"][:1], "arrays": [content.getvalue()]})
+        return pa.table({"shard": table["shard"][:1], "arrays": [pack_arrays(build(table))]})
 
     dealt = rows.repartitionById(max(1, shards), "shard")
-    return dealt.groupBy("shard").applyInArrow(packed, "shard int, arrays binary")
+    return dealt.groupBy("shard").applyInArrow(packed, PACKED)
+
+
+def pack_arrays(arrays: Arrays) -> bytes:
+    """Named arrays as one value."""
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    return content.getvalue()
 
 
 def unpack_shard(arrays: pa.Scalar) -> Arrays:

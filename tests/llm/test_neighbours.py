@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -106,3 +107,19 @@ def test_the_query_searches_for_every_twentieth_vector_of_a_corpus(spark, data_r
     source = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
     found = queries.nearest_neighbours(spark, str(data_root / "sf0.1")).collect()
     assert _recall(found, vectors.matrix(source["embedding"]), range(0, len(source), 20), 20) >= 0.9
+
+
+def test_a_saved_index_answers_like_the_one_that_was_built(spark, tmp_path):
+    points = np.random.default_rng(9).normal(size=(200, 6)).tolist()
+    rows = spark.createDataFrame(pa.table({"vec_id": range(200), "embedding": points}))
+    built = neighbours.build_index(rows, pivots=16, prefix=4)
+    neighbours.save_index(built, str(tmp_path))
+    loaded = neighbours.load_index(spark, str(tmp_path))
+    assert all(str(tmp_path) in name for name in loaded.packed.inputFiles())
+    first, second = (
+        sorted(neighbours.search(index, rows, 3, neighbours.Effort(4, 8)).collect())
+        for index in (built, loaded)
+    )
+    assert first == second and len(first) == 600
+    with pytest.raises(FileExistsError):
+        neighbours.save_index(built, str(tmp_path))
