@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,43 @@ def test_repeats_that_fit_the_histogram_exactly_are_found():
     assert repeats.min() >= 0 and abs(use(repeats) - counts)[1:].max() < 0.1
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_repeats_leave_the_least_error_that_any_choice_of_combinations_does(seed):
+    counts = np.r_[0, np.random.default_rng(seed).integers(1, 100, 8)].astype(float)
+    combinations = packing_plan.exact_combinations(counts > 0)
+    uses = np.stack([np.bincount(each, minlength=9)[1:] for each in combinations], axis=1)
+    errors = []
+    for chosen in itertools.product([False, True], repeat=len(combinations)):
+        repeats = np.linalg.lstsq(uses * chosen, counts[1:])[0]
+        if repeats.min() > -1e-9:
+            errors.append(np.linalg.norm(uses * chosen @ repeats - counts[1:]))
+    repeats = packing_plan.solve_repeats(combinations, counts)
+    assert repeats.min() >= 0
+    assert np.linalg.norm(uses @ repeats - counts[1:]) == pytest.approx(min(errors), abs=0.01)
+
+
+@cache
+def fewest_windows(lengths, window, room=0):
+    """By trying every order of the pieces."""
+    options = []
+    for length in set(lengths):
+        at, opens = lengths.index(length), length > room
+        rest, left = lengths[:at] + lengths[at + 1 :], (window if opens else room) - length
+        options.append(opens + fewest_windows(rest, window, left))
+    return min(options, default=0)
+
+
+def test_plans_need_hardly_more_windows_than_the_best_packing():
+    rng, surplus = random.Random(6), []
+    for _ in range(30):
+        lengths = tuple(sorted(rng.choices(range(1, 11), k=12)))
+        plan = Counter(packing_plan.plan_windows(Counter(lengths), 10))
+        assert tuple(sorted(itertools.chain(*plan.elements()))) == lengths
+        assert max(map(sum, plan)) <= 10
+        surplus.append(plan.total() - fewest_windows(lengths, 10))
+    assert set(surplus) <= {0, 1} and sum(surplus) <= 3
+
+
 @pytest.mark.parametrize(
     ("histogram", "padding"),
     [

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 from lakewarden.llm import queries
 from lakewarden.llm.decision_list import first_match, learn_rules
+from lakewarden.llm.expressions import lottery
 from lakewarden.llm.quality import judge_quality, text_statistics
 from tests.compare import assert_rows
 from tests.helpers import executed_plan, frame
@@ -62,6 +64,56 @@ def test_a_conjunction_and_a_single_threshold_are_learned_despite_noise(spark):
     assert not learn_rules(table, ["x", "y", "z"], "bad", "id", max_examples=2)
 
 
+def plain_rules(rows, names):
+    """Sequential covering that tries every threshold on every row, and every way to prune."""
+
+    def covers(rule, row):
+        return all((row[name] > cut) == above for name, above, cut in rule)
+
+    def labels(rule, some):
+        return [row.bad for row in some if covers(rule, row)]
+
+    def gain(condition, some):
+        inside, prior = labels([condition], some), sum(row.bad for row in some) / len(some)
+        return sum(inside) and sum(inside) * math.log2(sum(inside) / len(inside) / prior)
+
+    def worth(rule, some):
+        inside = labels(rule, some)
+        return (2 * sum(inside) - len(inside)) / (len(inside) + 2)
+
+    def conditions(some):
+        for name in names:
+            levels = sorted({row[name] for row in some})
+            for above in (False, True):
+                yield from ((name, above, (a + b) / 2) for a, b in zip(levels, levels[1:]))
+
+    rules, pruning, growing = [], rows[2::3], [row for at, row in enumerate(rows) if at % 3 < 2]
+    while True:
+        grown, some = [], growing
+        while gains := {each: won for each in conditions(some) if (won := gain(each, some)) > 0}:
+            grown.append(max(gains, key=gains.get))
+            some = [row for row in some if covers(grown, row)]
+        worths = [worth(grown[: end + 1], pruning) for end in range(len(grown))]
+        if max(worths, default=0) <= 0:
+            return rules
+        rule = grown[: worths.index(max(worths)) + 1]
+        if sum(labels(rule, growing + pruning)) < 3:
+            return rules
+        rules.append(rule)
+        growing, pruning = ([r for r in part if not covers(rule, r)] for part in (growing, pruning))
+
+
+def test_the_learner_finds_the_rules_of_an_exhaustive_search(spark):
+    rng, rows = random.Random(5), []
+    for key in range(400):
+        x, y, z = (float(rng.randrange(20)) for _ in range(3))
+        rows.append((key, x, y, z, (x > 11 and y < 9 or z < 3) != (rng.random() < 0.05)))
+    table = frame(spark, "id long, x double, y double, z double, bad boolean", rows)
+    rules = learn_rules(table, ["x", "y", "z"], "bad", "id")
+    found = [[(c.statistic, c.above, c.threshold) for c in rule.conditions] for rule in rules]
+    assert len(found) > 1 and found == plain_rules(table.orderBy(lottery("id")).collect(), "xyz")
+
+
 def test_junk_that_nobody_labelled_is_rejected_by_a_readable_rule(spark):
     rng = random.Random(3)
     texts = [prose(rng, 80).replace(" ", "## " if key % 4 == 0 else " ") for key in range(200)]
