@@ -85,7 +85,8 @@ def build_dataset(
     inputs = input_tables(spark, dataset, processed_location)
     table = VersionedTable.under(spark, curated_location, dataset)
     buckets = max(each.current().buckets for each in inputs)
-    table.overwrite(planned(dataset, inputs), buckets, {BUILT_FROM: _numbers(inputs)})
+    rows = planned(dataset, inputs, internal=True)
+    table.overwrite(rows, buckets, {BUILT_FROM: _numbers(inputs)})
     return table
 
 
@@ -126,14 +127,20 @@ def input_tables(spark: SparkSession, dataset: Dataset, location: str) -> list[V
     return [VersionedTable.under(spark, location, entity.processed).at() for entity in entities]
 
 
-def planned(dataset: Dataset, inputs: Sequence[VersionedTable]) -> DataFrame:
-    """A dataset's rows. Orders, items and payments are joined bucket by bucket where they can."""
+def planned(
+    dataset: Dataset, inputs: Sequence[VersionedTable], *, internal: bool = False
+) -> DataFrame:
+    """A dataset's rows, on request with its internal columns.
+
+    Orders, items and payments are joined bucket by bucket where they can.
+    """
     recipe = RECIPES[dataset]
     frames, bucketed = read_for_joins(inputs, "order_id")
     plan = recipe.bucketed_plan if bucketed and recipe.bucketed_plan else recipe.plan
     if recipe.stored_plan:
         plan = partial(recipe.stored_plan, buckets=inputs[0].current().buckets)
-    return curated.drop_restricted(plan(*frames))
+    rows = curated.drop_restricted(plan(*frames))
+    return rows if internal else rows.drop(*dataset.internal)
 
 
 def _numbers(inputs: Sequence[VersionedTable]) -> list[int]:
