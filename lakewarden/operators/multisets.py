@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 BEFORE, AFTER = "_copies_before", "_copies_after"
 
 
-def differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each row of which the two have different numbers, with its copies `BEFORE` and `AFTER`."""
-    both = old.withColumn(AFTER, F.lit(False)).unionByName(new.withColumn(AFTER, F.lit(True)))
-    counted = both.groupBy(*old.columns).agg(
-        F.count_if(~F.col(AFTER)).alias(BEFORE), F.count_if(AFTER).alias(AFTER)
+def differences(old: DataFrame, new: DataFrame, *more: Column) -> DataFrame:
+    """Each row of which the two have different numbers, with its copies `BEFORE` and `AFTER`.
+
+    Columns that only `old` has are not compared. They serve `more` aggregates over a row's copies.
+    """
+    before, after = old.withColumn(AFTER, F.lit(False)), new.withColumn(AFTER, F.lit(True))
+    both = before.unionByName(after, allowMissingColumns=True)
+    counted = both.groupBy(*new.columns).agg(
+        F.count_if(~F.col(AFTER)).alias(BEFORE), F.count_if(AFTER).alias(AFTER), *more
     )
     return counted.where(F.col(BEFORE) != F.col(AFTER))
 

@@ -4,7 +4,7 @@
 
 A write never touches the files of an earlier one. It ends by adding a small manifest and switching
 the table's views, so readers get a whole version whatever fails, and earlier ones stay readable. An
-update writes only the key-hash buckets that change and keeps the changed rows for the tables
+update replaces only the folders that lose a row, and keeps the changed rows for the tables
 downstream. A table is meant for one writer at a time: of two that overlap, the second to end fails.
 """
 
@@ -14,10 +14,11 @@ import hashlib
 import json
 import re
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from lakewarden.model import BUCKET, MONTH, VERSION, Dataset, ddl
 from lakewarden.operators.joins import lookup, repeat
 from lakewarden.operators.keysets import KeySet, bucket_of
-from lakewarden.operators.multisets import AFTER, BEFORE, differences
+from lakewarden.operators.multisets import AFTER, BEFORE, differences, gain
+from lakewarden.parallel import for_each
 from lakewarden.sources import catalog, files
 from lakewarden.sources.sessions import observed
 from lakewarden.sources.tables import STATES, Table, as_declared, folder_sql, in_folders, no_rows
@@ -36,9 +38,12 @@ MANIFESTS = "_manifests"
 _NAMES = "_names"
 _AWAITED = "_awaited"
 
-# A bucket that has gained rows this often is written anew, so that its files stay few.
+# A bucket of a partition lies in at most this many folders. Beyond that its small ones are merged.
 MAX_PIECES = 8
 
+# In a change set, the numbers of the first and the last write that held a row.
+_FIRST_WRITE, _LAST_WRITE = _SPAN = "_first_write", "_last_write"
+
 # Buckets are balanced unless one has this many times the mean, and this many rows on top.
 _SKEW_FACTOR, _SKEW_ROWS = 3, 10_000
 
@@ -132,11 +137,7 @@ class VersionedTable:
 
     def read_buckets(self, wanted: Iterable[int], of: int, *, internal: bool = False) -> DataFrame:
         """The buckets that can hold ids of the `wanted` ones in a table that has `of` buckets."""
-        version = self.current()
-        common = min(of, version.buckets)
-        shared = {bucket % common for bucket in wanted}
-        folders = [f for f in version.folders if int(_values(f).get(BUCKET, 0)) % common in shared]
-        return self.read_folders(folders, internal=internal)
+        return self.read_folders(_in_buckets(self.current(), wanted, of), internal=internal)
 
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
         """The rows of partitions such as `order_year=2026/order_month=3`."""
@@ -181,11 +182,7 @@ class VersionedTable:
 
     def read_changes(self, change_sets: Sequence[str]) -> DataFrame:
         """Each row that an update added or removed, with its copies before and after."""
-        columns = {**self._compared, BEFORE: "bigint", AFTER: "bigint"}
-        if not change_sets:
-            return no_rows(self.spark, columns).limit(0)
-        paths = (f"{self.path}/{CHANGES}/{name}" for name in change_sets)
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+        return self._scan_changes(change_sets).drop(*_SPAN)
 
     def overwrite(
         self,
@@ -209,18 +206,16 @@ class VersionedTable:
     ) -> None:
         """Puts `rows` in the place of those of the touched keys, or of all, copy for copy.
 
-        Only a bucket of a partition that loses a row is written anew. One that just gains rows
-        gets another folder, and rows that are stored already change nothing. All rows of a stamped
-        table get the `stamp`, without being written again.
+        Only a folder that loses a row is written anew, so correcting a recent delivery leaves the
+        older rows of its buckets alone. New rows get another folder, and rows that are stored
+        already change nothing. All rows of a stamped table get the `stamp`, without being written.
         """
         number = self._last_entry() + 1
         table = self.at(number - 1)
         if lost := table.pinned.columns.keys() - self.dataset.columns.keys():
             raise ValueError(f"an update of {self.path} would lose {', '.join(sorted(lost))}")
-        old = table.read_keys(touched, internal=True) if touched else table.read(internal=True)
         with files.OwnFolder(self.spark, f"{self.path}/{CHANGES}").kept_on_success() as folder:
-            new = as_declared(self._complete(rows), self._compared)
-            differences(old.select(*self._compared), new).write.mode("append").parquet(folder.path)
+            table._differences(touched, rows).write.mode("append").parquet(folder.path)
             updated = table._with_changes(number, folder.name, stamp)
         if updated:
             self._publish(self._annotated(updated, stamp, notes))
@@ -327,22 +322,56 @@ class VersionedTable:
         as_written = all(_values(f)[self.dataset.stamp] == str(stamp) for f in version.folders)
         return replace(version, stamp=None if as_written else str(stamp))
 
+    def _differences(self, touched: KeySet | None, rows: DataFrame) -> DataFrame:
+        """The change set that gives the touched keys, or all, these rows."""
+        version = self.current()
+        if touched:
+            wanted = touched.buckets(self.dataset.bucket_by, version.buckets)
+            old = touched.within(self._scan(_in_buckets(version, wanted, version.buckets)))
+        else:
+            old = self._scan(version.folders)
+        write = F.substring_index(VERSION, "-", 1).cast("int")
+        return differences(
+            old.select(*self._compared, VERSION),
+            as_declared(self._complete(rows), self._compared),
+            F.min(write).alias(_FIRST_WRITE),
+            F.max(write).alias(_LAST_WRITE),
+        )
+
+    def _retired(self, losses: Sequence[tuple[str, int, int]]) -> list[str]:
+        """The folders to write anew, given each changed cell with the writes that lose rows."""
+        pieces = defaultdict(set)
+        for folder in self.current().folders:
+            pieces[_part(folder, self._cell)].add(folder)
+        losing = {
+            folder
+            for cell, first, last in losses
+            for folder in pieces[cell]
+            if first <= int(_values(folder)[VERSION].partition("-")[0]) <= last
+        }
+
+        def to_merge(folders: set[str]) -> list[str]:
+            return smallest_pieces({f: files.size(self.spark, f"{self.path}/{f}") for f in folders})
+
+        staying = (pieces[cell] - losing for cell in {cell for cell, _, _ in losses})
+        crowded = [folders for folders in staying if len(folders) >= MAX_PIECES]
+        return sorted(losing.union(*for_each(self.spark, crowded, to_merge)))
+
     def _with_changes(self, number: int, change_set: str, stamp: date | None) -> Version | None:
-        """Writes the cells that a change set calls for, and returns the version that they make."""
-        version, cell = self.current(), self._cell
-        changes = self._bucketed(self.read_changes([change_set]), version.buckets)
-        shrinks = F.max(F.col(AFTER) < F.col(BEFORE))
-        if not (cells := dict(changes.groupBy(F.expr(folder_sql(cell))).agg(shrinks).collect())):
+        """Writes the folders that a change set calls for, and returns the version they make."""
+        version, shrinks = self.current(), gain() < 0
+        changes = self._bucketed(self._scan_changes([change_set]), version.buckets)
+        # Writes are numbered from 1, so a row that gains copies takes none out of any.
+        span = (F.when(shrinks, F.col(end)).otherwise(0) for end in _SPAN)
+        losses = changes.select(F.expr(folder_sql(self._cell)), *span).distinct().collect()
+        if not losses:
             return None
-        pieces = Counter(_part(folder, cell) for folder in version.folders)
-        anew = {each for each, shrunk in cells.items() if shrunk or pieces[each] >= MAX_PIECES}
-        retired = [folder for folder in version.folders if _part(folder, cell) in anew]
 
-        columns = list(self._compared)
+        columns, retired = list(self._compared), self._retired(losses)
         stored = self.read_folders(retired, internal=True).select(*columns)
-        staying = F.when(F.expr(in_folders(cell, anew)), 0).otherwise(F.col(BEFORE))
-        copies = changes.select(*columns, (F.col(AFTER) - staying).alias(AFTER))
-        rows = lookup(stored, changes.select(*columns), columns, "left_anti").union(
+        due = F.when(shrinks, F.col(AFTER)).otherwise(gain())
+        copies = changes.select(*columns, due.alias(AFTER))
+        rows = lookup(stored, changes.where(shrinks).select(*columns), columns, "left_anti").union(
             repeat(copies.where(F.col(AFTER) > 0), AFTER)
         )
         if self.dataset.stamp:
@@ -412,6 +441,13 @@ class VersionedTable:
         writes = (f"{self.path}/{write}" for write in sorted(_writes(folders)))
         return reader.parquet(*writes).where(self._condition(folders))
 
+    def _scan_changes(self, change_sets: Sequence[str]) -> DataFrame:
+        columns = self._compared | {BEFORE: "bigint", AFTER: "bigint"} | dict.fromkeys(_SPAN, "int")
+        if not change_sets:
+            return no_rows(self.spark, columns).limit(0)
+        paths = (f"{self.path}/{CHANGES}/{name}" for name in change_sets)
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+
     def _condition(self, folders: Sequence[str]) -> str:
         """SQL over the partition columns that lists these folders, or the others if fewer."""
         version, writes = self.current(), _writes(folders)
@@ -475,6 +511,24 @@ def read_for_joins(tables: Sequence[VersionedTable], key: str) -> tuple[list[Dat
     return [table.read_bucketed() if bucketed else table.read() for table in tables], bucketed
 
 
+def smallest_pieces(sizes: Mapping[str, int]) -> list[str]:
+    """The two smallest folders, or as many more that each other one outweighs all smaller ones.
+
+    Merging those leaves sizes that at least double from one folder to the next. A large folder is
+    thus written again only when about as much has been added since.
+    """
+    rising = sorted(sizes, key=lambda folder: (sizes[folder], folder))
+    below = list(accumulate(map(sizes.get, rising), initial=0))
+    outweighed = (at for at, folder in enumerate(rising) if sizes[folder] <= below[at])
+    return rising[: max([1, *outweighed]) + 1]
+
+
+def _in_buckets(version: Version, wanted: Iterable[int], of: int) -> list[str]:
+    common = min(of, version.buckets)
+    shared = {bucket % common for bucket in wanted}
+    return [f for f in version.folders if int(_values(f).get(BUCKET, 0)) % common in shared]
+
+
 def _values(folder: str) -> dict[str, str]:
     return dict(level.split("=", 1) for level in folder.split("/"))
 

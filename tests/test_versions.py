@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -110,6 +111,55 @@ def test_a_bucket_that_keeps_growing_stays_in_few_folders(lake, monkeypatch):
     assert_rows(table.read(), rows)
 
 
+def _scattered_rows(prefix, count):
+    rng = random.Random(prefix)
+    return [(f"{prefix}{number}", rng.random(), 1, RUN_DATE) for number in range(count)]
+
+
+def test_correcting_a_recent_delivery_leaves_the_older_rows_of_its_buckets_alone(lake):
+    table = lake.table(LAYOUTS["by_run_date"])
+    old, recent, newest = (_scattered_rows(prefix, 40) for prefix in ("old", "recent", "newest"))
+    table.overwrite(frame(lake.spark, ddl(COLUMNS), old), buckets=4)
+    # The folder of a killed writer makes the next write take a longer name.
+    Path(table.path, "table_version=2").mkdir()
+    corrected = [(key, 0.0, *rest) for key, _, *rest in recent[:30]]
+    for rows in (recent, newest, corrected):
+        _replace(table, [row[0] for row in rows], rows)
+
+    writes = Counter(folder.split("/")[0] for folder in table.current().folders)
+    assert writes == {f"table_version={number}": 4 for number in (1, 3, 4)}
+    assert_rows(table.read(), [*old, *corrected, *recent[30:], *newest])
+
+
+def test_copies_of_a_row_in_several_folders_are_counted_together(lake):
+    table, (copied, *others) = lake.table(PLAIN), _scattered_rows("k", 3)
+    table.overwrite(frame(lake.spark, ddl(COLUMNS), [copied, others[0]]))
+    _replace(table, ["k0", "k2"], [copied, copied, copied, others[1]])
+    _replace(table, ["k0", "k1"], [copied, copied, others[0], others[0]])
+    assert_rows(table.read(), [copied, copied, others[0], *others])
+
+
+def test_small_deliveries_are_merged_without_the_bulk_of_their_bucket(lake, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PIECES", 3)
+    table, bulk, added = lake.table(PLAIN), _scattered_rows("old", 5000), _scattered_rows("new", 5)
+    table.overwrite(frame(lake.spark, ddl(COLUMNS), bulk))
+    for row in added:
+        _replace(table, row[:1], [row])
+        assert "table_version=1" in table.current().folders and len(table.current().folders) <= 3
+    assert_rows(table.read(), bulk + added)
+
+
+@pytest.mark.parametrize("bulk", [1, 1_000, 1_000_000])
+def test_a_year_of_daily_deliveries_is_merged_only_a_few_times_over(bulk):
+    sizes, rewritten = {"bulk": bulk}, 0
+    for day in range(365):
+        merged = versioned.smallest_pieces(sizes) if len(sizes) >= versioned.MAX_PIECES else []
+        moved = sum(map(sizes.pop, merged))
+        sizes[str(day)], rewritten = moved + 1, rewritten + moved
+        assert len(sizes) <= versioned.MAX_PIECES
+    assert rewritten < 5 * 365
+
+
 def test_of_two_overlapping_updates_the_second_fails_and_loses_nothing(lake, monkeypatch):
     table, quick = lake.table(PLAIN), ("a", 1.0, 1, RUN_DATE)
     table.overwrite(table.no_rows())
