@@ -14,11 +14,13 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import vectors
+from lakewarden.llm.corpus import publish_table
 from lakewarden.llm.vectors import Grid
+from lakewarden.sources import files
 
 DEFAULT_GRID = Grid(1024)
 
@@ -28,6 +30,8 @@ _EXACT_IN_ARROW = pa.decimal128(38, 0)
 # Pair sums are formed for this many rows at a time, so that they stay in the cache.
 _ROWS_AT_ONCE = 1024
 
+_SAVED = "transform"
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -150,6 +154,30 @@ def identity_error(rows: DataFrame, model: Whitening, vector: str = "embedding")
     return float(np.abs(covariance - np.eye(size - 1)).max(initial=0))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Stores a transform bit for bit, so that later vectors land in the same space.
+
+    It appears whole or not at all, and only once.
+    """
+    if files.exists(spark, f"{folder}/{_SAVED}"):
+        raise FileExistsError(f"{folder} already holds a transform")
+    fitted = {"axes": model.axes, "variances": model.variances, "total": model.total_variance}
+    packed = vectors.pack_arrays({**vars(model.grid), **vars(model.centre), **fitted})
+    publish_table(spark.createDataFrame(pa.table({"arrays": [packed]})), folder, _SAVED)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The transform that `save_whitening` stored."""
+    saved = vectors.unpack_shard(spark.read.parquet(f"{folder}/{_SAVED}").toArrow()["arrays"][0])
+    return Whitening(
+        Grid(saved["scale"].item(), saved["offset"].item()),
+        Centre(saved["count"].item(), saved["near"], saved["rest"]),
+        saved["axes"],
+        saved["variances"],
+        saved["total"].item(),
+    )
+
+
 def _fits(model: Whitening, vector: str) -> Column:
     return vectors.is_usable(vector, len(model.axes))
 

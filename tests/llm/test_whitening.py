@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from lakewarden.llm import queries
+from lakewarden.llm import queries, whitening
 from lakewarden.llm.vectors import Grid
 from lakewarden.llm.whitening import fit_whitening, identity_error, whiten
 from tests.llm.points import embeddings, numbered, scattered, unusable
@@ -64,6 +64,17 @@ def test_a_component_without_variance_is_zero(spark, vectors, explained):
         assert np.abs(row.whitened) == pytest.approx(explained)
 
 
+def test_a_saved_transform_whitens_later_vectors_into_the_same_space(spark, tmp_path):
+    model = fit_whitening(embeddings(spark, numbered(scattered(50, 4))), 3, Grid(0.5e4, 10**17))
+    whitening.save_whitening(spark, model, str(tmp_path))
+    loaded = whitening.load_whitening(spark, str(tmp_path))
+    later = embeddings(spark, numbered(scattered(9, 4, seed=1)))
+    assert sorted(whiten(later, loaded).collect()) == sorted(whiten(later, model).collect())
+    assert loaded.explained == model.explained and loaded.grid == model.grid
+    with pytest.raises(FileExistsError):
+        whitening.save_whitening(spark, model, str(tmp_path))
+
+
 def test_a_table_without_usable_rows_gives_none(spark, tmp_path):
     embeddings(spark, [(1, None, 1)]).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
