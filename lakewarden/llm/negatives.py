@@ -4,6 +4,9 @@ Vectors are put on an integer grid and scored by their exact inner product (see
 result is the same on every machine and under any partitioning. The anchors pass the shards twice:
 once to find their positives, and once for the negatives within a window below each positive. The
 window's top keeps out rows so near that they are probably mislabelled, and its bottom easy ones.
+
+Negatives are sought in ever larger waves of shards. What the earlier waves found is a floor for the
+next, so most shards of a large table have nothing to offer, and no negative is lost.
 """
 
 from __future__ import annotations
@@ -22,11 +25,19 @@ from pyspark.sql import functions as F
 from lakewarden.llm import residues, vectors
 from lakewarden.llm.batches import run_places
 from lakewarden.llm.vectors import Arrays, Grid
+from lakewarden.operators.joins import union_all
 from lakewarden.sources.scratch import snapshot
 
+# The shards in the first wave, and the factor by which each further wave multiplies those asked.
+WAVE_GROWTH = 16
+
+# Lower than any score that the primes can tell apart.
+_NO_FLOOR = -(2**62)
+
 # Scores are worked out for this many pairs at a time.
 _PAIRS_AT_ONCE = 2**19
 
+_PAIR = ["anchor_id", "positive_id", "positive_score"]
 _POSITIVES = "anchor_id long, positive_id long, positive_score long"
 _NEGATIVES = f"{_POSITIVES}, negative_id long, negative_score long"
 
@@ -93,27 +104,44 @@ def mine_negatives(
     anchors = snapshot(usable.where("is_anchor").groupBy("id").agg(least).select("id", "least.*"))
     count = anchors.count()
 
-    def ask(visitors: DataFrame, question: Callable, schema: str) -> DataFrame:
+    def ask(wave: range, visitors: DataFrame, question: Callable, schema: str) -> DataFrame:
         def open_shard(arrays: Arrays) -> vectors.Visit:
             return partial(question, _Shard(arrays, mining))
 
-        visits = vectors.to_every_shard(visitors, shards)
-        return vectors.visit_shards(packed, shards, visits, count, open_shard, schema)
-
-    offered = ask(anchors, _Shard.positives, _POSITIVES)
-    chosen = (
-        vectors.best_per(offered, ["anchor_id"], "positive_score", "positive_id", mining.positives)
-        .groupBy(F.col("anchor_id").alias("id"))
-        .agg(F.collect_set(F.struct("positive_id", "positive_score")).alias("positives"))
-    )
-    offered = ask(anchors.join(chosen, "id"), _Shard.negatives, _NEGATIVES)
-    pair = ["anchor_id", "positive_id", "positive_score"]
-    best = vectors.best_per(offered, pair, "negative_score", "negative_id", mining.negatives)
+        asked = packed.where(F.col("shard").between(wave[0], wave[-1]))
+        visits = vectors.to_every_shard(visitors, wave.stop, wave.start)
+        return vectors.visit_shards(asked, len(wave), visits, count, open_shard, schema)
+
+    def hardest(wave: range, floored: DataFrame, *earlier: DataFrame) -> DataFrame:
+        positives = F.collect_set(F.struct("positive_id", "positive_score", "floor"))
+        chosen = floored.groupBy(F.col("anchor_id").alias("id")).agg(positives.alias("positives"))
+        offered = ask(wave, anchors.join(chosen, "id"), _Shard.negatives, _NEGATIVES)
+        found = union_all([offered, *earlier])
+        return vectors.best_per(found, _PAIR, "negative_score", "negative_id", mining.negatives)
+
+    peers = ask(range(shards), anchors, _Shard.positives, _POSITIVES)
+    pairs = vectors.best_per(peers, _PAIR[:1], "positive_score", "positive_id", mining.positives)
+    first, *later = _waves(shards)
+    pairs = snapshot(pairs) if later else pairs
+    best = hardest(first, pairs.withColumn("floor", F.lit(_NO_FLOOR)))
+    for wave in later:
+        best = snapshot(best)
+        last = best.where(F.col("rank") == mining.negatives).select(*_PAIR, "negative_score")
+        floor = F.coalesce("negative_score", F.lit(_NO_FLOOR))
+        floored = pairs.join(last, _PAIR, "left").withColumn("floor", floor)
+        best = hardest(wave, floored, best.drop("rank"))
     return best.select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )
 
 
+def _waves(shards: int) -> Iterator[range]:
+    start, stop = 0, WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
 def _arrays(rows: pa.Table, grid: Grid) -> Arrays:
     ids, points = rows["id"].to_numpy(), grid.of(vectors.matrix(rows["embedding"]))
     coded = rows["label"].combine_chunks().dictionary_encode()
@@ -153,15 +181,19 @@ class _Shard:
         return vectors.as_batches(found, _POSITIVES)
 
     def negatives(self, anchors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """For each anchor and positive, the best rows of other labels within the window."""
+        """Per anchor and positive the best rows of other labels in the window, from its floor."""
         labels, own_ids, found = self._labels_of(anchors), anchors["id"].to_numpy(), []
         ends = anchors["positives"].value_lengths().to_numpy().cumsum()
         fields = (field.to_numpy() for field in anchors["positives"].flatten().flatten())
-        positive_ids, positive_scores = (np.split(field, ends) for field in fields)
+        positive_ids, positive_scores, floors = (np.split(field, ends) for field in fields)
         for anchor, scores in enumerate(self._scores(anchors["embedding"], slice(None))):
             low, high = self._mining.window(positive_scores[anchor])
+            low = np.maximum(low, floors[anchor])
             in_reach = (scores >= low.min()) & (scores <= high.max())
-            ranked = _best_first(scores, in_reach & (self._labels != labels[anchor]), len(scores))
+            in_reach &= self._labels != labels[anchor]
+            # No window starts further down than the lowest top, so the rest need not be sorted.
+            needed = np.count_nonzero(in_reach & (scores > high.min())) + self._mining.negatives
+            ranked = _best_first(scores, in_reach, needed)
             falling = -scores[ranked]
             first, stop = falling.searchsorted(-high), falling.searchsorted(-low, "right")
             taken = (stop - first).clip(0, self._mining.negatives)

@@ -124,9 +124,9 @@ def unpack_shard(arrays: pa.Scalar) -> Arrays:
     return dict(np.load(io.BytesIO(arrays.as_py())))
 
 
-def to_every_shard(queries: DataFrame, shards: int) -> DataFrame:
-    """Each query once for every `shard`."""
-    return queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+def to_every_shard(queries: DataFrame, shards: int, first: int = 0) -> DataFrame:
+    """Each query once for every `shard` below that number, from the `first` on."""
+    return queries.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(shards - 1))))
 
 
 def visit_shards(

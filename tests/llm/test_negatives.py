@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakewarden.llm import residues, vectors
+from lakewarden.llm import negatives, residues, vectors
 from lakewarden.llm.negatives import Mining, mine_negatives
 from tests.compare import assert_rows
 from tests.helpers import executed_plan, settings
 from tests.llm.points import embeddings, numbered, scattered, unusable
+from tests.llm.texts import shuffled_bytes
 
 EVERY_TENTH = "vec_id % 10 = 0"
 
@@ -57,6 +58,7 @@ def test_scores_that_cannot_be_exact_are_refused():
 def test_negatives_equal_brute_force(spark, monkeypatch, mining, shard_components, per_task):
     monkeypatch.setattr(vectors, "QUERIES_PER_TASK", per_task)
     monkeypatch.setattr(vectors, "_MAX_TASKS", 7)
+    monkeypatch.setattr(negatives, "WAVE_GROWTH", 3)
     points = scattered(400, 8)
     points[::3], points[20], points[50] = points[1], 0, 1000 * points[50]
     rows = [*numbered(points, labels=4), (-10, points[7].tolist(), 99)]
@@ -67,6 +69,22 @@ def test_negatives_equal_brute_force(spark, monkeypatch, mining, shard_component
     assert_rows(mine_negatives(table, F.expr(EVERY_TENTH), mining, shard_components), wanted)
 
 
+def test_waves_find_the_same_negatives_and_shuffle_less(spark, monkeypatch):
+    table, found = embeddings(spark, numbered(scattered(4000, 4), labels=10)), []
+
+    def mine():
+        rows = mine_negatives(table, F.expr(EVERY_TENTH), shard_components=4 * 160)
+        found.append(sorted(rows.collect()))
+
+    def cost(growth):
+        monkeypatch.setattr(negatives, "WAVE_GROWTH", growth)
+        return shuffled_bytes(spark, mine)
+
+    in_waves, at_once = cost(5), cost(25)
+    assert in_waves < 0.7 * at_once
+    assert found[0] == found[1] and len(found[0]) > 10_000
+
+
 def test_both_ends_of_the_window_count_and_a_negative_positive_has_none(spark):
     values = [(0, 1, 0), (1, 10, 0), (2, -10, 0), *((20 + v, v, 1) for v in (-5, 2, 3, 9, 11))]
     table = embeddings(spark, [(vec_id, [value / 256], label) for vec_id, value, label in values])
