@@ -98,13 +98,15 @@ def _refresh(lake: Lake, args: Arguments) -> None:
 
 
 def _sql(lake: Lake, args: Arguments) -> None:
-    """Run Spark SQL over all layers or as a role, and show the result or publish it as a report."""
+    """Run Spark SQL over all layers, a release or a role's views. Show or publish the result."""
     if args.role:
         policy = _policy(lake, args.export)
         result = views.sql_as(lake, policy, args.role, args.statement, _publish_views(lake, policy))
     else:
         directory.register_all(lake)
-        result = lake.spark.sql(args.statement)
+        present = args.release is None
+        run = lake.spark.sql if present else partial(restore.sql_at, lake, args.release)
+        result = run(args.statement)
     if args.publish:
         name = reporting.publish(lake, args.publish, result, refresh=args.refresh)
         result = lake.spark.table(name)
@@ -295,7 +297,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="tables are named like lake_raw.orders")
     sql.add_argument("--publish", metavar="NAME", help="store the result as a report")
     sql.add_argument("--refresh", **replace)
-    sql.add_argument("--role", help="see only this role's grants, as tables named like raw_orders")
+    scope = sql.add_mutually_exclusive_group()
+    scope.add_argument("--role", help="see only its grants, as tables named like raw_orders")
+    scope.add_argument("--release", type=int, help="see its tables too, like processed_orders")
     sql.add_argument("--export", **export)
     command(_views).add_argument("--export", **export)
     read = command(_read)

@@ -197,8 +197,7 @@ class MonthlySales(IncrementalJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        folder = lake.work_folder(PROCESSED, self.dataset.name)
-        self.ledger = VersionedTable.under(lake.spark, folder, _PAID_ORDERS)
+        self.ledger = sales_ledger(lake)
 
     def _rebuild(self) -> None:
         self.ledger.overwrite(self._paid_orders(None), self.buckets)
@@ -252,6 +251,12 @@ class OrderLines(IncrementalJob):
         )
 
 
+def sales_ledger(lake: Lake) -> VersionedTable:
+    """The paid orders from which `MonthlySales` sums its months."""
+    folder = lake.work_folder(PROCESSED, SALES_METRICS.name)
+    return VersionedTable.under(lake.spark, folder, _PAID_ORDERS)
+
+
 def update_sales(
     lake: Lake, raw_orders: DataFrame, raw_payments: DataFrame, delivery: str
 ) -> DataFrame:

@@ -7,16 +7,37 @@ refresh or arrival builds from the raw layer again, so withdraw the faulty load
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.commerce import DATASETS
+from lakewarden.directory import published_datasets
+from lakewarden.jobs.incremental import sales_ledger
 from lakewarden.jobs.refresh import inventory
 from lakewarden.lake import Lake
 from lakewarden.operators.joins import union_all
 from lakewarden.parallel import for_each
 from lakewarden.plans.corrections import restore_effects
+from lakewarden.sources.sessions import twin_session
 from lakewarden.sources.versioned import VersionedTable
+from lakewarden.statements import mentioned, sql_name
+
+
+def sql_at(lake: Lake, number: int, statement: str) -> DataFrame:
+    """Runs SQL over the datasets as a release has them, under names like `curated_sales_metrics`.
+
+    The tables of a release fit together even while a refresh runs. The lake's own names still give
+    the present rows, so one query can show what a restore would change before it is made.
+    """
+    versions, session = lake.releases.versions(number), twin_session(lake.spark)
+    for dataset in mentioned(statement, DATASETS):
+        table = replace(lake, spark=session).table(dataset).at(versions[dataset.name])
+        table.require_files()
+        visible = table.read().select(*table.dataset.visible_columns)
+        visible.createOrReplaceTempView(sql_name(dataset))
+    return session.sql(statement)
 
 
 def restore_release(lake: Lake, number: int) -> DataFrame:
@@ -49,17 +70,25 @@ def restore_release(lake: Lake, number: int) -> DataFrame:
 
 
 def superseded_folders(lake: Lake, keep: int) -> list[str]:
-    """The data folders that neither the current tables nor the last `keep` releases need.
+    """The data and change sets that neither the current tables nor the last `keep` releases need.
 
-    The library deletes none of them. They are for the storage system's own clean-up, at a time
-    when no job is writing.
+    A table that is part of no release, such as an ad hoc report or one that a stream maintains,
+    keeps its last `keep` versions. The library deletes none of the folders. They are for the
+    storage system's own clean-up, at a time when no job is writing.
     """
-    kept = [lake.releases.versions(number) for number in lake.releases.numbers()[::-1][:keep]]
-    return [
-        folder
-        for dataset in DATASETS
-        for folder in lake.table(dataset).unused_folders(each[dataset.name] for each in kept)
-    ]
+    releases = [lake.releases.versions(number) for number in lake.releases.numbers()[::-1][:keep]]
+    released = {lake.table(dataset).path for dataset in DATASETS}
+
+    def unused(table: VersionedTable) -> list[str]:
+        if table.is_blank():
+            return []
+        if releases and table.path in released:
+            return table.unused_folders(each[table.dataset.name] for each in releases)
+        return table.unused_folders(range(table.current().number, 0, -1)[:keep])
+
+    tables = [lake.table(dataset) for dataset in published_datasets(lake) if dataset.versioned]
+    found = for_each(lake.spark, [*tables, sales_ledger(lake)], unused)
+    return [folder for folders in found for folder in folders]
 
 
 def _totals(lake: Lake, moment: str) -> DataFrame:

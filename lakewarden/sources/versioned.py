@@ -69,6 +69,7 @@ class Version:
         changes: The folder with the rows that differ from the parent, if any do.
         notes: What the writing job wants to remember.
         metrics: What was measured while all rows were written.
+        restored: Whether it was put back, or stems by updates from a version that was.
     """
 
     number: int
@@ -81,6 +82,7 @@ class Version:
     changes: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
     metrics: dict[str, Any] = field(default_factory=dict)
+    restored: bool = False
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,8 @@ class VersionedTable:
         return not files.exists(self.spark, f"{self.path}/{MANIFESTS}/1")
 
     def was_restored(self) -> bool:
-        """Whether the current version is an earlier one that was put back."""
-        return self.current().number != self._last_entry()
+        """Whether an earlier version was put back since the table was last written whole."""
+        return self.current().restored
 
     def fingerprint(self) -> str:
         """Text that changes whenever the rows do, apart from their stamp."""
@@ -171,14 +173,15 @@ class VersionedTable:
         return no_rows(self.spark, self.dataset.columns)
 
     def change_sets_since(self, number: int | None) -> list[str] | None:
-        """The change sets that lead from a version to this one; None if no updates do."""
+        """The change sets that lead from a version to this one; None if none do or one is gone."""
         version, found = self.current(), []
         while version.number != number:
             if version.parent is None:
                 return None
             found += filter(None, [version.changes])
             version = self._manifest(version.parent)
-        return found
+        present = (files.exists(self.spark, f"{self.path}/{CHANGES}/{name}") for name in found)
+        return found if all(present) else None
 
     def read_changes(self, change_sets: Sequence[str]) -> DataFrame:
         """Each row that an update added or removed, with its copies before and after."""
@@ -235,7 +238,7 @@ class VersionedTable:
         if self.current().number == number:
             self.refresh_names()
         else:
-            self._publish(self._manifest(number), self._last_entry() + 1)
+            self._publish(replace(self._manifest(number), restored=True), self._last_entry() + 1)
 
     def require_files(self) -> None:
         """Raises `MissingTable` if a folder of the version has been deleted."""
@@ -245,12 +248,19 @@ class VersionedTable:
             raise MissingTable(f"files of version {self.current().number} of {self.path} are gone")
 
     def unused_folders(self, kept: Iterable[int]) -> list[str]:
-        """The folders that neither the current version nor the `kept` ones need."""
+        """The folders that neither the current version nor the `kept` ones need.
+
+        That includes the change sets up to the oldest of those versions.
+        """
         versions = [self.current(), *map(self._manifest, kept)]
         used = {folder for version in versions for folder in version.folders}
         needed = _writes(used)
         unused = list(set(files.find(self.spark, self.path, f"{VERSION}=*")) - needed)
         unused += [each for write in needed for each in self._folders_of(write) if each not in used]
+        later = range(min(version.number for version in versions) + 1, self._last_entry() + 1)
+        recent = {self._manifest(entry).changes for entry in later}
+        change_sets = files.find(self.spark, f"{self.path}/{CHANGES}", files.VISIBLE)
+        unused += [f"{CHANGES}/{name}" for name in change_sets if name not in recent]
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
     def register(self, database: str) -> str:
@@ -390,6 +400,7 @@ class VersionedTable:
             parent=version.number,
             changes=change_set,
             notes=version.notes,
+            restored=version.restored,
         )
 
     def _write(

@@ -123,6 +123,8 @@ def test_corrections_and_role_queries(shop, run, hostile_export, capsys):
     assert "|payments " in capsys.readouterr().out
     run("releases")
     assert capsys.readouterr().out.startswith("1 customers=1 ")
+    run("sql", "SELECT customer_id, customer_state FROM processed_customers", "--release", "1")
+    assert "|c1         |PR " in capsys.readouterr().out
     run("superseded", "--keep", "1")
     assert "/customers/table_version=1\n" in capsys.readouterr().out
     with pytest.raises(LookupError, match="no release 9"):

@@ -12,9 +12,9 @@ from pathlib import Path
 import pytest
 
 from lakewarden.commerce import CUSTOMERS, DATASETS, ORDERS, PAYMENTS
-from lakewarden.jobs import updates
+from lakewarden.jobs import reporting, updates
 from lakewarden.jobs.refresh import refresh_lake
-from lakewarden.jobs.restore import restore_release, superseded_folders
+from lakewarden.jobs.restore import restore_release, sql_at, superseded_folders
 from lakewarden.model import Dataset, ddl
 from lakewarden.operators.keysets import key_set
 from lakewarden.parallel import for_each
@@ -236,6 +236,13 @@ def test_a_release_is_restored_without_raw_files_and_can_be_left_again(shop):
     arrive(shop, upload(ORDERS, RUN_DATE, "o1,c2,created,2019-01-01,,,,"))
     second, stored = _by_name(shop), data_files(str(Path(shop.raw).parent))
     assert shop.releases.numbers() == [1, 2] and all(map(list.__ne__, first, second))
+    moved = (
+        "SELECT order_id, earlier.customer_id, present.customer_id FROM processed_orders earlier "
+        f"JOIN {shop.name}_processed.orders present USING (order_id) "
+        "WHERE earlier.customer_id <> present.customer_id"
+    )
+    assert sql_at(shop, 1, moved).collect() == [("o1", "c1", "c2")]
+    assert not shop.spark.catalog.tableExists("processed_orders")
 
     with unreadable(Path(shop.raw).rglob("*.csv")):
         with stopping_after(files, "publish_text", calls=4):
@@ -253,4 +260,32 @@ def test_a_release_is_restored_without_raw_files_and_can_be_left_again(shop):
         shutil.rmtree(folder)
     with pytest.raises(MissingTable, match="are gone"):
         restore_release(shop, 1)
+    with pytest.raises(MissingTable, match="are gone"):
+        sql_at(shop, 1, moved)
     assert_equals_rebuild(shop)
+
+
+def test_a_merge_into_a_restored_table_does_not_hide_the_loads_that_it_lacks(lake):
+    table = lake.table(PAYMENTS.processed)
+    for day in (1, 2):
+        put_load(lake, PAYMENTS, f"2026-04-0{day}", [f"o{day},1,card,1,5"])
+        updates.rebuild_table(lake.spark, PAYMENTS, lake.raw, lake.processed, RUN_DATE)
+    table.restore(1)
+    table.replace_keys(None, table.read(internal=True).replace("card", "wallet"), RUN_DATE)
+    updates.catch_up(lake, PAYMENTS, RUN_DATE)
+    assert_rows(table.read().select("order_id"), [("o1",), ("o2",)])
+    assert not table.was_restored()
+
+
+def test_old_change_sets_and_tables_outside_releases_are_superseded_too(lake):
+    reporting.publish(lake, "sample", frame(lake.spark, ddl(COLUMNS), _scattered_rows("k", 1)))
+    table = lake.table(replace(PLAIN, layer="reporting"))
+    for amount in (2.0, 3.0):
+        _replace(table, ["k0"], [("k0", amount, 1, RUN_DATE)])
+    newer, older = table.change_sets_since(1)
+    folders = superseded_folders(lake, keep=2)
+    assert folders == [f"{table.path}/_changes/{older}", f"{table.path}/table_version=1"]
+    for folder in folders:
+        shutil.rmtree(folder)
+    assert table.change_sets_since(2) == [newer] and table.change_sets_since(1) is None
+    assert_rows(table.at(2).read(), [("k0", 2.0, 1, RUN_DATE)])
