@@ -6,7 +6,9 @@ import random
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.helpers import frame, settings
@@ -66,6 +68,12 @@ def shuffled_bytes(spark: SparkSession, run: Callable[[], object]) -> int:
         run()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    jobs = [tracker.getJobInfo(number) for number in tracker.getJobIdsForGroup(group)]
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    # In a long session Spark forgets skipped stages first. They wrote nothing.
+    known, ran = [], sum(store.job(job.jobId).numCompletedStages() for job in jobs)
+    for stage in stages:
+        with suppress(Py4JJavaError):
+            known.append(store.lastStageAttempt(stage))
+    assert sum(stage.status().toString() == "COMPLETE" for stage in known) >= ran
+    return sum(stage.shuffleWriteBytes() for stage in known)
