@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from lakewarden.operators.joins import lookup
 from lakewarden.sources.scratch import cached
 
-BROADCAST_BYTES = 32 * 2**20
+# A set goes through the driver again for every job that it is broadcast to.
+BROADCAST_BYTES = 8 * 2**20
 _BYTES_PER_ROW = 16
 
+# A sieve lets about 3 in 100 other keys through, and more once it has the most words.
+_KEYS_PER_WORD, _BITS_PER_KEY, _MAX_WORDS = 8, 4, 2**20
+
 # Tables have a power of two of buckets, up to this.
 MAX_BUCKETS = 4096
 
@@ -24,18 +28,54 @@ def bucket_of(column: str, buckets: int) -> Column:
     return F.pmod(F.hash(column), F.lit(buckets)) if buckets > 1 else F.lit(0)
 
 
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter of keys, as a table of 64-bit words whose size is bounded."""
+
+    words: DataFrame
+    width: int
+    keys: Sequence[tuple[str, str]]
+
+    @classmethod
+    def of(cls, keys: DataFrame, count: int) -> Sieve:
+        """The filter for about `count` keys."""
+        blank = cls(keys, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS), keys.dtypes)
+        word, bits = blank._place()
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return replace(blank, words=words)
+
+    def mark(self, table: DataFrame, name: str) -> DataFrame:
+        """Adds a column that is true for all rows with one of the keys, and for few others."""
+        word, bits = self._place()
+        marked = table.join(F.broadcast(self.words), word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return marked.withColumn(name, passes).drop("_word", "_bits")
+
+    def passing(self, table: DataFrame, passes: bool = True) -> DataFrame:
+        """The rows that may have one of the keys, or those that surely have none."""
+        return self.mark(table, "_passes").where(F.col("_passes") == passes).drop("_passes")
+
+    def _place(self) -> tuple[Column, Column]:
+        """The word of a row's key and its bits there. Equal values hash alike only in one type."""
+        code = f"xxhash64({', '.join(f'try_cast(`{n}` AS {kind})' for n, kind in self.keys)})"
+        bits = (f"shiftleft(1L, int({code} >> {6 * at} & 63))" for at in range(_BITS_PER_KEY))
+        word = f"pmod({code} >> {6 * _BITS_PER_KEY}, {self.width})"
+        return F.expr(word), F.expr(" | ".join(bits))
+
+
 @dataclass(frozen=True)
 class KeySet:
     """Distinct keys whose size has been measured.
 
     A small set is broadcast, so a large table is filtered as it is scanned and never shuffled.
-    Beyond `BROADCAST_BYTES` the joins are left to Spark. `slots` are the buckets of the first key
-    column in a table that has the most.
+    Beyond `BROADCAST_BYTES` only its `sieve` is, and just the rows that pass it are shuffled to
+    meet the keys. `slots` are the buckets of the first key column in a table that has the most.
     """
 
     rows: DataFrame
     is_small: bool = False
     slots: Sequence[int] = range(MAX_BUCKETS)
+    sieve: Sieve | None = None
 
     @property
     def is_empty(self) -> bool:
@@ -50,11 +90,14 @@ class KeySet:
 
     def within(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of these keys."""
-        return self._join(table, "left_semi")
+        return self._join(self.sieve.passing(table) if self.sieve else table, "left_semi")
 
     def outside(self, table: DataFrame) -> DataFrame:
         """The table's other rows."""
-        return self._join(table, "left_anti")
+        if not self.sieve:
+            return self._join(table, "left_anti")
+        doubtful = self._join(self.sieve.passing(table), "left_anti")
+        return self.sieve.passing(table, False).unionByName(doubtful)
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.rows) if self.is_small else self.rows
@@ -66,8 +109,13 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeySet]:
     """The distinct keys of the rows, computed once and kept for the length of a block."""
     with cached(rows.select(*keys).distinct()) as distinct:
         text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
-        size, slots = distinct.agg(
+        count, size, slots = distinct.agg(
+            F.count("*"),
             F.sum(F.octet_length(text) + _BYTES_PER_ROW),
             F.collect_set(bucket_of(keys[0], MAX_BUCKETS)),
         ).first()
-        yield KeySet(distinct, (size or 0) <= BROADCAST_BYTES, slots)
+        if (size or 0) <= BROADCAST_BYTES:
+            yield KeySet(distinct, True, slots)
+        else:
+            with cached((sieve := Sieve.of(distinct, count)).words):
+                yield KeySet(distinct, False, slots, sieve)

@@ -7,6 +7,7 @@ person's rows when they are sent again, without keeping a list of who asked.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.cleaning import require_not_null
 from lakewarden.operators.components import reachable
-from lakewarden.operators.joins import lookup, union_all
-from lakewarden.operators.keysets import KeySet
+from lakewarden.operators.joins import union_all
+from lakewarden.operators.keysets import KeySet, key_set
 from lakewarden.sources.scratch import snapshot
 from lakewarden.sources.tables import folder_sql
 
@@ -49,7 +50,8 @@ def erased_ids(
     )
     holders = snapshot(reachable(links, asked.union(earlier).toDF("node")).toDF(DIGEST))
     owned = orders.select(digest_of(ACCOUNT).alias(DIGEST), digest_of(ORDER).alias("order"))
-    their_orders = lookup(owned, holders, [DIGEST], "left_semi").select("order").dropna()
+    with key_set(holders, [DIGEST]) as owners:
+        their_orders = snapshot(owners.within(owned).select("order").dropna())
     return union_all([holders, their_orders.toDF(DIGEST)]).distinct()
 
 
@@ -71,7 +73,16 @@ def held_ids(rows: DataFrame, *, under_any_name: bool = False) -> list[Column]:
 
 def without_erased(rows: DataFrame, erased: KeySet, ids: Sequence[Column] = ()) -> DataFrame:
     """The rows in which none of the `ids`, by default all that they hold, is an erased one."""
-    for digest in ids or held_ids(rows):
+    ids = ids or held_ids(rows)
+    if erased.sieve and ids:
+        # The rows are divided once for all ids, since every division reads them twice.
+        marks, marked = [f"_passes_{place}" for place in range(len(ids))], rows
+        for mark, digest in zip(marks, ids):
+            marked = erased.sieve.mark(marked.withColumn(DIGEST, digest), mark).drop(DIGEST)
+        passes = F.expr(" OR ".join(marks))
+        clear, doubtful = (marked.where(test).drop(*marks) for test in (~passes, passes))
+        return clear.unionByName(without_erased(doubtful, replace(erased, sieve=None), ids))
+    for digest in ids:
         rows = erased.outside(rows.withColumn(DIGEST, digest)).drop(DIGEST)
     return rows
 
