@@ -14,7 +14,7 @@ import hashlib
 import json
 import re
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.model import BUCKET, MONTH, VERSION, Dataset, ddl
-from lakewarden.operators.joins import lookup, repeat
-from lakewarden.operators.keysets import KeySet, bucket_of
+from lakewarden.operators.joins import repeat
+from lakewarden.operators.keysets import KeySet, bucket_of, key_set
 from lakewarden.operators.multisets import AFTER, BEFORE, differences, gain
 from lakewarden.parallel import for_each
 from lakewarden.sources import catalog, files
@@ -196,6 +196,7 @@ class VersionedTable:
     ) -> None:
         """Publishes the rows as the whole table. `metrics` are SQL aggregates taken on the way."""
         number, buckets = self._last_entry() + 1, buckets if self.dataset.bucket_by else 1
+        rows = self._gathered(self._complete(rows), buckets)
         folders, measured = self._write(number, rows, buckets, metrics or {})
         columns, notes = dict(self.dataset.columns), dict(notes or {})
         self._publish(Version(number, columns, buckets, folders, notes=notes, metrics=measured))
@@ -367,6 +368,25 @@ class VersionedTable:
         crowded = [folders for folders in staying if len(folders) >= MAX_PIECES]
         return sorted(losing.union(*for_each(self.spark, crowded, to_merge)))
 
+    def _streamed(self, retired: Sequence[str], losses: Sequence[tuple[str, int, int]]) -> set[str]:
+        """The folders whose other rows go from their files straight into new ones, unshuffled.
+
+        That keeps their files apart, so a cell that has collected many is gathered instead.
+        """
+        if self.current().buckets == 1:
+            return set()
+        pattern = "*=*/" * len(self._layout) + "*.parquet"
+        sizes = Counter(
+            name.rpartition("/")[0]
+            for write in _writes(retired)
+            for name in files.find(self.spark, self.path, f"{write}/{pattern}")
+        )
+        losing, per_cell = {cell for cell, first, _ in losses if first}, Counter()
+        for folder in retired:
+            per_cell[_part(folder, self._cell)] += sizes[folder]
+        few = {cell for cell in losing if per_cell[cell] < MAX_PIECES}
+        return {folder for folder in retired if _part(folder, self._cell) in few}
+
     def _with_changes(self, number: int, change_set: str, stamp: date | None) -> Version | None:
         """Writes the folders that a change set calls for, and returns the version they make."""
         version, shrinks = self.current(), gain() < 0
@@ -378,15 +398,27 @@ class VersionedTable:
             return None
 
         columns, retired = list(self._compared), self._retired(losses)
-        stored = self.read_folders(retired, internal=True).select(*columns)
+        streamed = self._streamed(retired, losses)
         due = F.when(shrinks, F.col(AFTER)).otherwise(gain())
         copies = changes.select(*columns, due.alias(AFTER))
-        rows = lookup(stored, changes.where(shrinks).select(*columns), columns, "left_anti").union(
-            repeat(copies.where(F.col(AFTER) > 0), AFTER)
-        )
-        if self.dataset.stamp:
-            rows = rows.withColumn(self.dataset.stamp, F.lit(stamp))
-        written, _ = self._write(number, rows, version.buckets, {})
+        stamped = {self.dataset.stamp: F.lit(stamp)} if self.dataset.stamp else {}
+
+        def stored(folders: Iterable[str]) -> DataFrame:
+            return self.read_folders(sorted(folders), internal=True).select(*columns)
+
+        with key_set(changes.where(shrinks), columns) as lost:
+            bulk, rest = stored(streamed), stored({*retired} - streamed)
+            if lost.sieve:
+                placed = lost.sieve.passing(bulk, False)
+                doubtful = lost.sieve.passing(stored(retired))
+                moved = replace(lost, sieve=None).outside(doubtful)
+                moved = moved.union(lost.sieve.passing(rest, False))
+            else:
+                placed, moved = lost.outside(bulk), lost.outside(rest)
+            moved = moved.union(repeat(copies.where(F.col(AFTER) > 0), AFTER))
+            rows = self._gathered(moved.withColumns(stamped), version.buckets)
+            rows = rows.unionByName(self._bucketed(placed.withColumns(stamped), version.buckets))
+            written, _ = self._write(number, rows, version.buckets, {})
 
         folders = sorted({*version.folders, *written} - set(retired))
         writes = _writes(folders)
@@ -403,14 +435,17 @@ class VersionedTable:
             restored=version.restored,
         )
 
+    def _gathered(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """The rows with their bucket, shuffled so that few tasks write into each cell."""
+        rows = self._bucketed(rows, buckets)
+        # Unlike a repartition, a rebalance splits a cell that is too large for one task.
+        together = [name for name in self._cell if name != BUCKET or buckets > 1]
+        return rows.hint("rebalance", *together) if together else rows
+
     def _write(
         self, number: int, rows: DataFrame, buckets: int, metrics: Mapping[str, str]
     ) -> tuple[list[str], dict[str, Any]]:
         """Fills the folder of a write. Returns the folders in it and the measured values."""
-        rows = self._bucketed(self._complete(rows), buckets)
-        # Unlike a repartition, a rebalance splits a cell that is too large for one task.
-        if together := [name for name in self._cell if name != BUCKET or buckets > 1]:
-            rows = rows.hint("rebalance", *together)
         # Only in the last stage does Spark count a task once, however often it is retried.
         rows, observation = observed(rows, metrics) if metrics else (rows, None)
 
