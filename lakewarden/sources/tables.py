@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lakewarden.model import Dataset, ddl
+from lakewarden.model import REPORTING, Dataset, ddl
 from lakewarden.sources import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -174,10 +174,12 @@ class Table:
 
     def writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
         """A writer of the rows with the declared columns, types and partitions."""
+        # Snappy leaves ids such as digests at their full length. Reports are small, and keep it.
+        compression = "snappy" if self.dataset.layer == REPORTING else "zstd"
         return (
             as_declared(rows, self.dataset.columns)
             .write.mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, compression="snappy")
+            .options(partitionOverwriteMode=overwrite_mode, compression=compression)
             .partitionBy(*self.dataset.partition_by)
         )
 
