@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakewarden.commerce import CATEGORY, PURCHASED, SUBTOTALS
 from lakewarden.model import MONTH
 from lakewarden.operators.joins import union_all
-from lakewarden.operators.keysets import KeySet, key_set
+from lakewarden.operators.keysets import KeySet, covering_set, key_set
 from lakewarden.operators.multisets import changed_values
 from lakewarden.plans import curated
 from lakewarden.sources.scratch import cached
@@ -46,7 +46,7 @@ class Input:
 @contextmanager
 def customer_totals(customers: Input, orders: Input, payments: Input) -> Patch:
     """Payments lead to orders and those to customers. An order that moves touches both of them."""
-    with key_set(payments.changed("order_id", "payment_value"), ["order_id"]) as repaid:
+    with covering_set(payments.changed("order_id", "payment_value"), ["order_id"]) as repaid:
         accounts = _column(
             "customer_id",
             customers.changed("customer_id"),
@@ -54,9 +54,9 @@ def customer_totals(customers: Input, orders: Input, payments: Input) -> Patch:
             orders.rows(repaid),
         )
         with (
-            key_set(accounts, ["customer_id"]) as touched,
+            covering_set(accounts, ["customer_id"]) as touched,
             cached(orders.rows(touched).select("order_id", "customer_id", PURCHASED)) as theirs,
-            key_set(theirs, ["order_id"]) as order_ids,
+            covering_set(theirs, ["order_id"]) as order_ids,
         ):
             inputs = customers.rows(touched), theirs, payments.rows(order_ids)
             yield touched, curated.customer_orders_summary(*inputs)
@@ -65,7 +65,7 @@ def customer_totals(customers: Input, orders: Input, payments: Input) -> Patch:
 @contextmanager
 def enriched_lines(orders: Input, items: Input, products: Input, payments: Input) -> Patch:
     """Of a payment only its existence matters, and of a product only that and its category."""
-    with key_set(products.changed("product_id", CATEGORY), ["product_id"]) as redescribed:
+    with covering_set(products.changed("product_id", CATEGORY), ["product_id"]) as redescribed:
         order_ids = _column(
             "order_id",
             orders.changed("order_id", "customer_id", PURCHASED),
@@ -74,8 +74,8 @@ def enriched_lines(orders: Input, items: Input, products: Input, payments: Input
             payments.changed("order_id"),
         )
         with (
-            key_set(order_ids, ["order_id"]) as touched,
-            key_set(items.rows(touched), ["product_id"]) as sold,
+            covering_set(order_ids, ["order_id"]) as touched,
+            covering_set(items.rows(touched), ["product_id"]) as sold,
         ):
             inputs = orders.rows(touched), items.rows(touched), products.rows(sold)
             yield touched, curated.order_details_enriched(*inputs, payments.rows(touched))

@@ -70,12 +70,14 @@ class KeySet:
     A small set is broadcast, so a large table is filtered as it is scanned and never shuffled.
     Beyond `BROADCAST_BYTES` only its `sieve` is, and just the rows that pass it are shuffled to
     meet the keys. `slots` are the buckets of the first key column in a table that has the most.
+    A set that `is_wide` has every key that passes its sieve, so it shuffles no row at all.
     """
 
     rows: DataFrame
     is_small: bool = False
     slots: Sequence[int] = range(MAX_BUCKETS)
     sieve: Sieve | None = None
+    is_wide: bool = False
 
     @property
     def is_empty(self) -> bool:
@@ -90,14 +92,15 @@ class KeySet:
 
     def within(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of these keys."""
-        return self._join(self.sieve.passing(table) if self.sieve else table, "left_semi")
+        candidates = self.sieve.passing(table) if self.sieve else table
+        return candidates if self.is_wide else self._join(candidates, "left_semi")
 
     def outside(self, table: DataFrame) -> DataFrame:
         """The table's other rows."""
         if not self.sieve:
             return self._join(table, "left_anti")
-        doubtful = self._join(self.sieve.passing(table), "left_anti")
-        return self.sieve.passing(table, False).unionByName(doubtful)
+        clear, doubtful = self.sieve.passing(table, False), self.sieve.passing(table)
+        return clear if self.is_wide else clear.unionByName(self._join(doubtful, "left_anti"))
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self.rows) if self.is_small else self.rows
@@ -119,3 +122,13 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeySet]:
         else:
             with cached((sieve := Sieve.of(distinct, count)).words):
                 yield KeySet(distinct, False, slots, sieve)
+
+
+@contextmanager
+def covering_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeySet]:
+    """Like `key_set`, for work that a few more keys do not change, such as deriving rows again.
+
+    A large set then also has the other keys that pass its sieve, the same ones in every table.
+    """
+    with key_set(rows, keys) as exact:
+        yield replace(exact, slots=range(MAX_BUCKETS), is_wide=True) if exact.sieve else exact
