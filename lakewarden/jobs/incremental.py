@@ -28,7 +28,7 @@ from lakewarden.lake import Lake
 from lakewarden.model import CURATED, MONTH, MONTH_COLUMNS, PROCESSED, RAW, Dataset, Entity
 from lakewarden.operators.cleaning import finish, to_stored, valid_rows
 from lakewarden.operators.joins import lookup, union_all
-from lakewarden.operators.keysets import KeySet, key_set
+from lakewarden.operators.keysets import KeySet, covering_set, key_set
 from lakewarden.parallel import for_each
 from lakewarden.plans.curated import monthly_sales, order_lines, paid_orders
 from lakewarden.sources import files
@@ -238,8 +238,8 @@ class OrderLines(IncrementalJob):
         with categories.changed_by(delivery, new[PRODUCT_CATEGORIES]) as products:
             changed = _order_ids([new[PURCHASES], new[ORDER_ITEMS], items.read(products)])
             with (
-                key_set(changed, ["order_id"]) as touched,
-                key_set(items.read(touched), ["product_id"]) as sold,
+                covering_set(changed, ["order_id"]) as touched,
+                covering_set(items.read(touched), ["product_id"]) as sold,
             ):
                 self.table.replace_keys(touched, self._lines(touched, sold))
 
