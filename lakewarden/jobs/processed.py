@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakewarden.lake import Lake
 from lakewarden.model import RAW, Dataset, Entity
 from lakewarden.operators.cleaning import survivors, to_stored, valid_rows
-from lakewarden.operators.keysets import KeySet
+from lakewarden.operators.keysets import KeySet, bucket_of
 from lakewarden.parallel import for_each
 from lakewarden.plans.erasure import DIGEST, without_erased
 from lakewarden.plans.reports import WRITE_METRICS
@@ -19,7 +19,7 @@ from lakewarden.sources.buckets import bucket_count
 from lakewarden.sources.files import plain_name
 from lakewarden.sources.history import RawHistory
 from lakewarden.sources.tables import Table
-from lakewarden.sources.versioned import VersionedTable
+from lakewarden.sources.versioned import VersionedTable, fill_evenly
 
 
 def erased_ids_table(lake: Lake) -> Table:
@@ -58,9 +58,16 @@ def store_table(
     buckets: int,
     notes: Mapping[str, Any] | None = None,
 ) -> None:
-    """Publishes the survivors among valid rows as a whole table, and counts what reports need."""
-    rows = to_stored(survivors(valid, entity), entity, run_date)
-    table.overwrite(rows, buckets, notes, WRITE_METRICS.get(entity.name))
+    """Publishes the survivors among valid rows as a whole table, and counts what reports need.
+
+    One shuffle by bucket serves both the choice and the write. If a key is so frequent that its
+    bucket would be far larger than the rest, its copies collapse in a shuffle of their own first.
+    """
+    key = entity.key[0]
+    direct = buckets > 1 and fill_evenly(valid, bucket_of(key, buckets), buckets)
+    chosen = survivors(valid.repartition(buckets, key) if direct else valid, entity)
+    rows, metrics = to_stored(chosen, entity, run_date), WRITE_METRICS.get(entity.name)
+    table.overwrite(rows, buckets, notes, metrics, gather=not direct)
 
 
 def rebuild_table(

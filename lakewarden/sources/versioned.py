@@ -21,7 +21,7 @@ from datetime import date
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.model import BUCKET, MONTH, VERSION, Dataset, ddl
@@ -164,9 +164,8 @@ class VersionedTable:
 
     def is_balanced(self) -> bool:
         """Whether no bucket is far larger than the others. Only row counts are read."""
-        sizes = self._scan(self.current().folders).groupBy(BUCKET).count()
-        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        return not total or largest <= _SKEW_FACTOR * total / self.current().buckets + _SKEW_ROWS
+        version = self.current()
+        return fill_evenly(self._scan(version.folders), F.col(BUCKET), version.buckets)
 
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
@@ -193,10 +192,15 @@ class VersionedTable:
         buckets: int = 1,
         notes: Mapping[str, Any] | None = None,
         metrics: Mapping[str, str] | None = None,
+        *,
+        gather: bool = True,
     ) -> None:
-        """Publishes the rows as the whole table. `metrics` are SQL aggregates taken on the way."""
+        """Publishes the rows as the whole table. `metrics` are SQL aggregates taken on the way.
+
+        `gather=False` saves a shuffle for rows that already lie together by bucket.
+        """
         number, buckets = self._last_entry() + 1, buckets if self.dataset.bucket_by else 1
-        rows = self._gathered(self._complete(rows), buckets)
+        rows = (self._gathered if gather else self._bucketed)(self._complete(rows), buckets)
         folders, measured = self._write(number, rows, buckets, metrics or {})
         columns, notes = dict(self.dataset.columns), dict(notes or {})
         self._publish(Version(number, columns, buckets, folders, notes=notes, metrics=measured))
@@ -545,6 +549,12 @@ class VersionedTable:
         return all(_BUCKET_FILE.search(file) for folder, _, file in names if folder in used)
 
 
+def fill_evenly(rows: DataFrame, bucket: Column, buckets: int) -> bool:
+    """Whether no bucket gets far more of the rows than the others, so that each can be one task."""
+    largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
+    return not total or largest <= _SKEW_FACTOR * total / buckets + _SKEW_ROWS
+
+
 def read_for_joins(tables: Sequence[VersionedTable], key: str) -> tuple[list[DataFrame], bool]:
     """The tables' rows, and whether those bucketed by `key` can be joined on it without a shuffle.
 
