@@ -50,7 +50,7 @@ def raw_lake(
 ) -> Lake:
     """A scratch lake whose raw layer holds the entities' loads as CSV files."""
     lake, export = scratch_lake(spark, home), Export(spark, data_dir)
-    for_each(spark, entities, lambda entity: lake.loads(entity).append(export.raw(entity)))
+    for_each(spark, entities, lambda each: lake.loads(each).append(export.raw(each), gather=False))
     return lake
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.model import LOAD_DATE, Entity, ddl
 from lakewarden.sources import files
+from lakewarden.sources.sessions import in_twin_session
 from lakewarden.sources.tables import partition_folders
 
 # Spark cannot split a file whose quoted values may hold line breaks. This keeps files small enough
@@ -31,6 +32,9 @@ _FORMAT = {
 }
 _WRITE_OPTIONS = {**_FORMAT, "maxRecordsPerFile": str(_ROWS_PER_FILE)}
 
+# A task keeps a file open for this many loads. Only if it meets more does it sort its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 _FILE_PATTERN = f"{LOAD_DATE}=*/{files.VISIBLE}"
 _STAGED, _DELIVERED = "_STAGED", "_DELIVERED"
 
@@ -76,11 +80,15 @@ class RawLoads:
         """About how many files the loads consist of; Spark's marker files count too."""
         return files.count(self.spark, self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Adds rows to the loads of their `ingestion_date`, leaving existing files alone."""
-        self._writer(rows).mode("append").csv(self.path)
+    def append(self, rows: DataFrame, *, gather: bool = True) -> None:
+        """Adds rows to the loads of their `ingestion_date`, leaving existing files alone.
+
+        `gather=False` is for bulk imports, in which every task has rows enough for files of its
+        own. Each task then writes one per load that it meets, and no row is shuffled.
+        """
+        self._writer(rows, gather).mode("append").csv(self.path)
 
-    def deliver(self, rows: DataFrame, delivery_folder: str) -> None:
+    def deliver(self, rows: DataFrame, delivery_folder: str, *, gather: bool = True) -> None:
         """Like `append`, but repeating a delivery, also after a stop, adds nothing twice.
 
         The files are first written to the delivery's own folder, on the same file system, and then
@@ -88,7 +96,7 @@ class RawLoads:
         """
         staging = f"{delivery_folder}/{self.entity.raw.name}"
         if not files.exists(self.spark, f"{staging}/{_STAGED}"):
-            writer = self._writer(rows).option("partitionOverwriteMode", "static")
+            writer = self._writer(rows, gather).option("partitionOverwriteMode", "static")
             writer.mode("overwrite").csv(staging)
             files.write_text(self.spark, f"{staging}/{_STAGED}")
         self.finish_delivery(delivery_folder)
@@ -118,11 +126,12 @@ class RawLoads:
         for folder in set(folders) - set(partition_folders(rows, [LOAD_DATE])):
             nothing.mode("overwrite").csv(f"{self.path}/{folder}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
         if self.entity.single_line:
             rows = rows.withColumns({name: _one_line(name) for name in self.entity.columns})
-        gathered = rows.selectExpr(*self.entity.raw.columns).hint("rebalance", LOAD_DATE)
-        return gathered.write.options(**_WRITE_OPTIONS).partitionBy(LOAD_DATE)
+        rows = rows.selectExpr(*self.entity.raw.columns)
+        rows = rows.hint("rebalance", LOAD_DATE) if gather else in_twin_session(rows, _OPEN_FILES)
+        return rows.write.options(**_WRITE_OPTIONS).partitionBy(LOAD_DATE)
 
 
 def _one_line(column: str) -> Column:

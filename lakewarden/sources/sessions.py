@@ -18,17 +18,24 @@ def twin_session(spark: SparkSession) -> SparkSession:
     return twin
 
 
+def in_twin_session(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """The same rows in a twin session, in which these further settings hold."""
+    twin, name = twin_session(rows.sparkSession), f"v{uuid.uuid4().hex}"
+    for key, value in (settings or {}).items():
+        twin.conf.set(key, value)
+    rows.createGlobalTempView(name)
+    try:
+        return twin.table(f"{twin.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        twin.catalog.dropGlobalTempView(name)
+
+
 def observed(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     """The rows, and the SQL aggregates that their first action takes on the way.
 
     The rows move to a twin session. In Spark 4.1 a session that has observed anything can no longer
     be serialised, which would break the MLlib models that are fitted in the caller's.
     """
-    twin, name, observation = twin_session(rows.sparkSession), f"v{uuid.uuid4().hex}", Observation()
-    rows.createGlobalTempView(name)
-    try:
-        moved = twin.table(f"{twin.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        twin.catalog.dropGlobalTempView(name)
+    moved, observation = in_twin_session(rows), Observation()
     aggregates = (F.expr(metric).alias(alias) for alias, metric in metrics.items())
     return moved.observe(observation, *aggregates), observation
