@@ -39,12 +39,17 @@ def delivery_folder(lake: Lake, delivery: str) -> str:
     return f"{lake.work_folder(RAW, 'deliveries')}/{plain_name(delivery)}"
 
 
-def land(lake: Lake, raw: Mapping[Entity, DataFrame], delivery: str) -> None:
-    """Adds a named delivery of dated rows to the raw layer, once however often it is repeated."""
+def land(
+    lake: Lake, raw: Mapping[Entity, DataFrame], delivery: str, *, gather: bool = True
+) -> None:
+    """Adds a named delivery of dated rows to the raw layer, once however often it is repeated.
+
+    `gather=False` spares a bulk import its shuffle, as in `RawLoads.append`.
+    """
     folder = delivery_folder(lake, delivery)
 
     def deliver(entity: Entity) -> None:
-        lake.loads(entity).deliver(receivable(lake, entity, raw[entity]), folder)
+        lake.loads(entity).deliver(receivable(lake, entity, raw[entity]), folder, gather=gather)
         lake.follow(lake.history(entity).first.raw)
 
     for_each(lake.spark, raw, deliver)

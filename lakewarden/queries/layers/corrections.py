@@ -71,7 +71,8 @@ def restore_lake_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes a lake twice, puts the first release back, and says what that undoes."""
     lake, raw = scratch_lake(spark), raw_tables(spark, data_dir)
     for portion, run_date in ((loaded_by, END_OF_HISTORY + timedelta(1)), (loaded_after, RUN_DATE)):
-        processed.land(lake, {e: portion(raw[e], END_OF_HISTORY) for e in raw}, str(run_date))
+        loads = {entity: portion(rows, END_OF_HISTORY) for entity, rows in raw.items()}
+        processed.land(lake, loads, str(run_date), gather=False)
         refresh.refresh_lake(lake, run_date)
     return restore.restore_release(lake, 1)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from lakewarden.commerce import PAYMENTS
+from lakewarden.jobs.processed import land
 from tests.llm.texts import shuffled_bytes
 from tests.volume.rows import raw_rows
 
@@ -12,3 +13,10 @@ def test_every_row_reaches_its_load(lake):
     assert shuffled_bytes(lake.spark, lambda: loads.append(rows, gather=False)) == 0
     assert sorted(loads.read().collect()) == sorted(rows.collect())
     assert lake.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_repeated_bulk_delivery_adds_nothing(lake):
+    raw = {PAYMENTS: raw_rows(lake.spark, PAYMENTS, 900)}
+    for _ in range(2):
+        assert shuffled_bytes(lake.spark, lambda: land(lake, raw, "history", gather=False)) == 0
+    assert sorted(lake.loads(PAYMENTS).read().collect()) == sorted(raw[PAYMENTS].collect())
