@@ -64,7 +64,7 @@ def refreshed_lake(spark: SparkSession, data_dir: str, home: OwnFolder | None =
 def processed_lake(spark: SparkSession, data_dir: str, *entities: Entity) -> Lake:
     """A scratch lake whose processed layer holds the entities' tables."""
     lake, export = scratch_lake(spark), Export(spark, data_dir)
-    buckets = buckets_for(spark, sum(map(export.raw_size, entities)))
+    buckets = buckets_for(spark, sum(for_each(spark, entities, export.raw_size)))
 
     def store(entity: Entity) -> None:
         valid = valid_rows(export.raw(entity), entity)

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.model import Entity, ddl
 from lakewarden.sources import files
@@ -50,8 +51,9 @@ class Export:
         return self._read(f"raw_{entity.name}", entity.raw.columns)
 
     def raw_size(self, entity: Entity) -> int:
-        """The bytes in the files of those loads."""
-        return files.size(self.spark, f"{self.folder}/raw_{entity.name}.parquet")
+        """About the bytes of those loads as CSV text, which is several times that of the files."""
+        fields = (F.coalesce(F.octet_length(name), F.lit(0)) + 1 for name in entity.columns)
+        return self.raw(entity).agg(F.sum(sum(fields))).first()[0] or 0
 
     def uploads(self) -> DataFrame:
         """Files that have arrived and are not in the raw layer yet."""
