@@ -16,8 +16,8 @@ from lakewarden.sources.scratch import cached
 BROADCAST_BYTES = 8 * 2**20
 _BYTES_PER_ROW = 16
 
-# A sieve lets about 3 in 100 other keys through, and more once it has the most words.
-_KEYS_PER_WORD, _BITS_PER_KEY, _MAX_WORDS = 8, 4, 2**20
+# A sieve lets about 3 in 100 other keys through, and more once it is as large as it may be.
+_KEYS_PER_WORD, _BITS_PER_KEY = 8, 4
 
 # Tables have a power of two of buckets, up to this.
 MAX_BUCKETS = 4096
@@ -37,9 +37,9 @@ class Sieve:
     keys: Sequence[tuple[str, str]]
 
     @classmethod
-    def of(cls, keys: DataFrame, count: int) -> Sieve:
-        """The filter for about `count` keys."""
-        blank = cls(keys, min(count // _KEYS_PER_WORD + 1, _MAX_WORDS), keys.dtypes)
+    def of(cls, keys: DataFrame, width: int) -> Sieve:
+        """The filter of the keys in `width` words."""
+        blank = cls(keys, width, keys.dtypes)
         word, bits = blank._place()
         words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         return replace(blank, words=words)
@@ -117,10 +117,13 @@ def key_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeySet]:
             F.sum(F.octet_length(text) + _BYTES_PER_ROW),
             F.collect_set(bucket_of(keys[0], MAX_BUCKETS)),
         ).first()
-        if (size or 0) <= BROADCAST_BYTES:
-            yield KeySet(distinct, True, slots)
+        is_small = (size or 0) <= BROADCAST_BYTES
+        # The limit holds for the sieve too.
+        width = min(count // _KEYS_PER_WORD + 1, BROADCAST_BYTES // _BYTES_PER_ROW)
+        if is_small or not width:
+            yield KeySet(distinct, is_small, slots)
         else:
-            with cached((sieve := Sieve.of(distinct, count)).words):
+            with cached((sieve := Sieve.of(distinct, width)).words):
                 yield KeySet(distinct, False, slots, sieve)
 
 

@@ -8,7 +8,7 @@ from tests.volume.rows import ROWS, ids
 
 
 def test_a_covering_set_has_all_its_keys_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 16384)
     wanted, found = ids(spark, step=10), set()
     with keysets.covering_set(wanted, ["order_id"]) as keys:
         assert keys.outside(ids(spark)).count() + keys.within(ids(spark)).count() == ROWS

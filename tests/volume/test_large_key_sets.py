@@ -16,7 +16,7 @@ def test_of_many_digests_only_a_word_per_eight_is_broadcast(spark):
 
 
 def test_an_erasure_shuffles_little_more_than_the_rows_that_it_removes(spark, monkeypatch):
-    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 4096)
     rows = spark.range(ROWS).selectExpr(
         "id", "md5(string(id)) AS order_id", "md5(string(nullif(id - 1, 7))) AS customer_id"
     )
@@ -29,8 +29,9 @@ def test_an_erasure_shuffles_little_more_than_the_rows_that_it_removes(spark, mo
 
 
 def test_a_sieve_keeps_null_keys_and_keys_of_another_width(spark, monkeypatch):
-    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 16)
     table = frame(spark, "n bigint", [(1,), (2,), (None,), (2**40,)])
     with keysets.key_set(frame(spark, "n int", [(1,), (None,)]), ["n"]) as keys:
+        assert keys.sieve.width == 1
         assert {row.n for row in keys.within(table).collect()} == {1, None}
         assert {row.n for row in keys.outside(table).collect()} == {2, 2**40}

@@ -11,7 +11,7 @@ from tests.volume.rows import raw_rows
 
 
 def test_lines_that_are_worked_out_again_needlessly_stay_as_they_are(lake, monkeypatch):
-    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(keysets, "BROADCAST_BYTES", 1024)
     job, replace_keys, wide = OrderLines(lake), VersionedTable.replace_keys, []
 
     def watched(table, touched, *rest):
