@@ -23,9 +23,10 @@ from lakewarden.commerce import (
     SALES_METRICS,
 )
 from lakewarden.jobs import deltas
-from lakewarden.model import Dataset, Entity
+from lakewarden.model import BUCKET, Dataset, Entity
+from lakewarden.operators.keysets import bucket_of
 from lakewarden.plans import curated
-from lakewarden.sources.versioned import VersionedTable, read_for_joins
+from lakewarden.sources.versioned import VersionedTable, fill_evenly, read_for_joins
 
 # The note in which a dataset's version lists the versions of its inputs.
 BUILT_FROM = "built_from"
@@ -37,7 +38,8 @@ class Recipe:
 
     Attributes:
         patch: Finds the keys that changes of the inputs touch, and their new rows.
-        bucketed_plan: The plan for inputs that lie in the same buckets, if it is another one.
+        bucketed_plan: The plan for inputs that lie in the same buckets, if it is another one. It
+            is given the dataset's number of buckets.
         stored_plan: The plan that adds the dataset's internal columns, given the number of buckets
             of the first input. The patch of such a dataset also gets its stored table.
     """
@@ -49,6 +51,16 @@ class Recipe:
     stored_plan: Callable[..., DataFrame] | None = None
 
 
+def _enriched_in_buckets(
+    orders: DataFrame, items: DataFrame, products: DataFrame, payments: DataFrame, buckets: int
+) -> DataFrame:
+    """Lines that lie in their buckets, unless an order's items times payments overfill one."""
+    lines = curated.with_copies(items, payments)
+    even = fill_evenly(lines, bucket_of("order_id", buckets), buckets, curated.COPIES)
+    inputs = orders, items, products, payments
+    return curated.order_details_enriched(*inputs, buckets=buckets if even else None)
+
+
 RECIPES = {
     CUSTOMER_ORDERS_SUMMARY: Recipe(
         curated.customer_orders_summary, (ACCOUNTS, PURCHASES, PAYMENTS), deltas.customer_totals
@@ -57,7 +69,7 @@ RECIPES = {
         curated.order_details_enriched,
         (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES, PAYMENTS),
         deltas.enriched_lines,
-        partial(curated.order_details_enriched, bucketed=True),
+        _enriched_in_buckets,
     ),
     ORDER_DETAILS_PER_ITEM: Recipe(
         curated.order_details_per_item, (PURCHASES, ORDER_ITEMS, PRODUCT_CATEGORIES)
@@ -84,9 +96,8 @@ def build_dataset(
     """
     inputs = input_tables(spark, dataset, processed_location)
     table = VersionedTable.under(spark, curated_location, dataset)
-    buckets = max(each.current().buckets for each in inputs)
-    rows = planned(dataset, inputs, internal=True)
-    table.overwrite(rows, buckets, {BUILT_FROM: _numbers(inputs)})
+    rows, notes = planned(dataset, inputs, internal=True), {BUILT_FROM: _numbers(inputs)}
+    table.overwrite(rows, _buckets(inputs), notes, gather=BUCKET not in rows.columns)
     return table
 
 
@@ -132,15 +143,22 @@ def planned(
 ) -> DataFrame:
     """A dataset's rows, on request with its internal columns.
 
-    Orders, items and payments are joined bucket by bucket where they can.
+    Orders, items and payments are joined bucket by bucket where they can. Rows that come out
+    together by the dataset's buckets have theirs as one more internal column.
     """
     recipe = RECIPES[dataset]
     frames, bucketed = read_for_joins(inputs, "order_id")
-    plan = recipe.bucketed_plan if bucketed and recipe.bucketed_plan else recipe.plan
+    plan = recipe.plan
+    if bucketed and recipe.bucketed_plan:
+        plan = partial(recipe.bucketed_plan, buckets=_buckets(inputs))
     if recipe.stored_plan:
         plan = partial(recipe.stored_plan, buckets=inputs[0].current().buckets)
     rows = curated.drop_restricted(plan(*frames))
-    return rows if internal else rows.drop(*dataset.internal)
+    return rows if internal else rows.drop(BUCKET, *dataset.internal)
+
+
+def _buckets(inputs: Sequence[VersionedTable]) -> int:
+    return max(table.current().buckets for table in inputs)
 
 
 def _numbers(inputs: Sequence[VersionedTable]) -> list[int]:

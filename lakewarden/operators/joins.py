@@ -6,10 +6,11 @@ from collections.abc import Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import period_start
+from lakewarden.model import BUCKET
 
 _COPIES_PER_CHUNK = 1024
 _AS_OF_SLOT = timedelta(minutes=1)
@@ -31,6 +32,21 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*aliases.values())
 
 
+def lookup_in_buckets(
+    rows: DataFrame, other: DataFrame, key: str, *, wanted: DataFrame, bucket: Column, buckets: int
+) -> DataFrame:
+    """Inner-joins `other` onto `rows` by `key`, and leaves them with one task per `bucket`.
+
+    The rows go only to their bucket, which they get as a column, and `other` comes to meet them:
+    once per bucket that has the key, however frequent it is there. `wanted` tells which buckets
+    those are. It may be `rows`, or anything cheaper that has at least their keys and buckets.
+    """
+    asking = wanted.groupBy(key).agg(F.collect_set(bucket).alias(BUCKET))
+    dealt = other.join(asking, key).withColumn(BUCKET, F.explode(BUCKET))
+    placed = rows.withColumn(BUCKET, bucket).repartitionById(buckets, BUCKET)
+    return placed.join(dealt.repartitionById(buckets, BUCKET), [key, BUCKET])
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -20,10 +20,12 @@ from lakewarden.commerce import (
     PURCHASED,
     SUBTOTALS,
 )
-from lakewarden.model import MONTH
-from lakewarden.operators.joins import in_chunks, lookup, repeat
+from lakewarden.model import BUCKET, MONTH
+from lakewarden.operators.joins import in_chunks, lookup, lookup_in_buckets, repeat
 from lakewarden.operators.keysets import bucket_of
 
+COPIES = "copies"
+
 
 def drop_restricted(rows: DataFrame) -> DataFrame:
     """The rows without any column that an entity classes as restricted."""
@@ -127,16 +129,23 @@ def customer_orders_summary(
 
 
 def order_lines(
-    orders: DataFrame, items: DataFrame, products: DataFrame, *, bucketed: bool = False
+    orders: DataFrame, items: DataFrame, products: DataFrame, *, buckets: int | None = None
 ) -> DataFrame:
     """Each item whose order and product exist, with all of the order's columns and the category.
 
-    `bucketed` says that orders and items lie in the same, evenly filled buckets. They are then
-    joined where they lie, instead of by a shuffle that could split a hot order.
+    `buckets` is for orders and items that lie in the same, evenly filled buckets. They are then
+    joined where they lie, instead of by a shuffle that could split a hot order. The lines come
+    out in that many buckets of orders, each with its own as a column.
     """
     lines = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
-    ordered = lines.join(orders, "order_id") if bucketed else lookup(lines, orders, ["order_id"])
-    described = lookup(ordered, products.select("product_id", CATEGORY), ["product_id"])
+    categories = products.select("product_id", CATEGORY)
+    if buckets:
+        ordered, bucket = lines.join(orders, "order_id"), bucket_of("order_id", buckets)
+        described = lookup_in_buckets(
+            ordered, categories, "product_id", wanted=lines, bucket=bucket, buckets=buckets
+        )
+    else:
+        described = lookup(lookup(lines, orders, ["order_id"]), categories, ["product_id"])
     return described.withColumn("total_price", total_price())
 
 
@@ -151,17 +160,23 @@ def order_details_enriched(
     products: DataFrame,
     payments: DataFrame,
     *,
-    bucketed: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Enriched lines, each once per payment of its order and once if the order is unpaid.
 
     Sums over this table overcount orders that were paid in parts; `order_details_per_item` is
     the one to sum. Lines are repeated last, so that no copy goes through a shuffle.
     """
-    counts = payments_per_order(payments).where("payments > 1").select("order_id", "payments")
-    counted = orders.join(counts, "order_id", "left").fillna(1, ["payments"])
-    lines = order_lines(in_chunks(counted, "payments"), items, products, bucketed=bucketed)
-    return repeat(lines.select(*ORDER_DETAILS_ENRICHED.columns, "payments"), "payments")
+    counted = in_chunks(with_copies(orders, payments), COPIES)
+    lines = order_lines(counted, items, products, buckets=buckets)
+    columns = (*ORDER_DETAILS_ENRICHED.columns, *([BUCKET] if buckets else []))
+    return repeat(lines.select(*columns, COPIES), COPIES)
+
+
+def with_copies(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders or items, with the number of `COPIES` that each of their enriched lines gets."""
+    counts = payments.groupBy("order_id").agg(F.count("*").alias(COPIES)).where(F.col(COPIES) > 1)
+    return rows.join(counts, "order_id", "left").fillna(1, [COPIES])
 
 
 def payment_details(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -549,9 +549,13 @@ class VersionedTable:
         return all(_BUCKET_FILE.search(file) for folder, _, file in names if folder in used)
 
 
-def fill_evenly(rows: DataFrame, bucket: Column, buckets: int) -> bool:
-    """Whether no bucket gets far more of the rows than the others, so that each can be one task."""
-    largest, total = rows.groupBy(bucket).count().agg(F.max("count"), F.sum("count")).first()
+def fill_evenly(rows: DataFrame, bucket: Column, buckets: int, copies: str | None = None) -> bool:
+    """Whether no bucket gets far more of the rows than the others, so that each can be one task.
+
+    `copies` names a column that says how many times a row counts.
+    """
+    sizes = rows.groupBy(bucket).agg((F.sum(copies) if copies else F.count("*")).alias("count"))
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     return not total or largest <= _SKEW_FACTOR * total / buckets + _SKEW_ROWS
 
 
