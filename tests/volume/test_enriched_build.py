@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -60,6 +61,19 @@ def assert_whole(lake):
     assert Counter(stored.collect()) == Counter(wanted.collect())
 
 
+def most_rows_read_by_a_task(spark, run):
+    """The most rows that one task of a call takes from a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    run()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.taskList(stage, 0, ROWS) for job in jobs for stage in job.stageIds]
+    tasks = (stage.apply(at) for stage in stages for at in range(stage.size()))
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+
+
 def test_each_line_is_shuffled_once(lake):
     store_inputs(lake)
     assert shuffled_bytes(lake.spark, lambda: build(lake)) < 3 * ID_BYTES
@@ -81,3 +95,14 @@ def test_the_copies_of_an_order_with_many_payments_are_written_by_several_tasks(
     sizes = table.read().groupBy(F.input_file_name()).count()
     assert sizes.agg(F.max("count")).first()[0] < 300 * 300 / 2
     assert_whole(lake)
+
+
+def test_the_lines_of_a_best_seller_do_not_meet_in_one_task(lake):
+    store_inputs(lake, product="if(id % 2 = 0, 0, id % 2100)")
+    as_planned = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(lake.spark, as_planned):
+        assert most_rows_read_by_a_task(lake.spark, lambda: build(lake)) < 1.5 * ROWS / BUCKETS
+    assert_whole(lake)
