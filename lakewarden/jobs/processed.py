@@ -67,12 +67,14 @@ def store_table(
 
     One shuffle by bucket serves both the choice and the write. If a key is so frequent that its
     bucket would be far larger than the rest, its copies collapse in a shuffle of their own first.
+    One sort serves both too, unless the table is laid out by month.
     """
     key = entity.key[0]
     direct = buckets > 1 and fill_evenly(valid, bucket_of(key, buckets), buckets)
     chosen = survivors(valid.repartition(buckets, key) if direct else valid, entity)
     rows, metrics = to_stored(chosen, entity, run_date), WRITE_METRICS.get(entity.name)
-    table.overwrite(rows, buckets, notes, metrics, gather=not direct)
+    in_order = direct and not entity.month_of
+    table.overwrite(rows, buckets, notes, metrics, gather=not direct, in_order=in_order)
 
 
 def rebuild_table(

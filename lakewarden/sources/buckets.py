@@ -12,10 +12,11 @@ from lakewarden.commerce import ENTITIES
 from lakewarden.operators.keysets import MAX_BUCKETS
 from lakewarden.sources import files
 from lakewarden.sources.history import ARCHIVES
+from lakewarden.sources.raw import LOAD_FILES
 
 BUCKETS_SETTING = "spark.lakewarden.buckets"
 
-# The raw bytes of all tables together that call for one more bucket.
+# The raw bytes of all tables together, uncompressed, that call for one more bucket.
 BYTES_PER_BUCKET = 256 * 2**20
 
 
@@ -34,8 +35,10 @@ def bucket_count(spark: SparkSession, raw_location: str) -> int:
     if spark.conf.get(BUCKETS_SETTING, None):
         return buckets_for(spark, 0)
     root, names = raw_location.rstrip("/"), ",".join(entity.name for entity in ENTITIES)
-    folders = files.find(spark, root, f"{{{names}}}*") + files.find(spark, root, ARCHIVES)
-    count = buckets_for(spark, sum(files.size(spark, f"{root}/{folder}") for folder in folders))
+    tables, archives = files.find(spark, root, f"{{{names}}}*"), files.find(spark, root, ARCHIVES)
+    stored = sum(files.size(spark, f"{root}/{folder}") for folder in tables + archives)
+    saved = sum(files.gzip_savings(spark, f"{root}/{table}", LOAD_FILES) for table in tables)
+    count = buckets_for(spark, stored + saved)
     if count > 1:
         files.make_folder(spark, f"{root}/_work/buckets/{count}")
     return max([count, *map(int, files.find(spark, f"{root}/_work/buckets", "[0-9]*"))])

@@ -10,6 +10,9 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from heapq import nlargest
+from operator import itemgetter
+from statistics import median_low
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,6 +23,10 @@ VISIBLE = "[!_.]*"
 # Without this option, a stream ignores a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A gzip file ends with the length of its content, in so many bytes.
+_GZIP_END = 4
+_GZIP_FILES_OPENED = 9
+
 
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -88,6 +95,29 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def gzip_savings(spark: SparkSession, folder: str, pattern: str) -> int:
+    """About how many more bytes the gzip files that match a pattern hold than they take up.
+
+    Only the largest few are opened. Their median counts for all, so a damaged one does no harm.
+    """
+    system, located = _open(spark, f"{literal(folder)}/{pattern}.gz")
+    found = ((status.getLen(), status) for status in system.globStatus(located) or ())
+    if not (packed := [(length, status) for length, status in found if length > _GZIP_END]):
+        return 0
+
+    def expansion(length: int, status: Any) -> float:
+        stream = system.open(status.getPath())
+        try:
+            stream.seek(length - _GZIP_END)
+            return max(int.from_bytes(stream.readAllBytes(), "little") / length, 1)
+        finally:
+            stream.close()
+
+    largest = nlargest(_GZIP_FILES_OPENED, packed, key=itemgetter(0))
+    usual = median_low(expansion(*each) for each in largest)
+    return round((usual - 1) * sum(length for length, _ in packed))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Creates a folder and its parents, unless they exist."""
     system, located = _open(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.model import LOAD_DATE, Entity, ddl
 from lakewarden.sources import files
-from lakewarden.sources.sessions import in_twin_session
+from lakewarden.sources.sessions import OPEN_FILES, in_twin_session
 from lakewarden.sources.tables import partition_folders
 
 # Spark cannot split a file whose quoted values may hold line breaks. This keeps files small enough
@@ -32,10 +32,10 @@ _FORMAT = {
 }
 _WRITE_OPTIONS = {**_FORMAT, "maxRecordsPerFile": str(_ROWS_PER_FILE)}
 
-# A task keeps a file open for this many loads. Only if it meets more does it sort its rows.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+# The fastest level saves nearly as much as the usual one, in a fraction of its time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-_FILE_PATTERN = f"{LOAD_DATE}=*/{files.VISIBLE}"
+LOAD_FILES = f"{LOAD_DATE}=*/{files.VISIBLE}"
 _STAGED, _DELIVERED = "_STAGED", "_DELIVERED"
 
 # The storage system does the moving, so many calls can wait for it at once.
@@ -84,7 +84,7 @@ class RawLoads:
         """Adds rows to the loads of their `ingestion_date`, leaving existing files alone.
 
         `gather=False` is for bulk imports, in which every task has rows enough for files of its
-        own. Each task then writes one per load that it meets, and no row is shuffled.
+        own. Each task then writes one per load that it meets, with gzip, and no row is shuffled.
         """
         self._writer(rows, gather).mode("append").csv(self.path)
 
@@ -115,7 +115,7 @@ class RawLoads:
                 files.publish_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
 
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, files.find(self.spark, staging, _FILE_PATTERN)))
+            list(pool.map(move, files.find(self.spark, staging, LOAD_FILES)))
         files.write_text(self.spark, f"{staging}/{_DELIVERED}")
 
     def replace_loads(self, rows: DataFrame, folders: Iterable[str]) -> None:
@@ -130,8 +130,9 @@ class RawLoads:
         if self.entity.single_line:
             rows = rows.withColumns({name: _one_line(name) for name in self.entity.columns})
         rows = rows.selectExpr(*self.entity.raw.columns)
-        rows = rows.hint("rebalance", LOAD_DATE) if gather else in_twin_session(rows, _OPEN_FILES)
-        return rows.write.options(**_WRITE_OPTIONS).partitionBy(LOAD_DATE)
+        rows = rows.hint("rebalance", LOAD_DATE) if gather else in_twin_session(rows, OPEN_FILES)
+        options = _WRITE_OPTIONS if gather else _WRITE_OPTIONS | _GZIP
+        return rows.write.options(**options).partitionBy(LOAD_DATE)
 
 
 def _one_line(column: str) -> Column:

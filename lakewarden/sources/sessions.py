@@ -8,6 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# A task keeps a file open for this many folders. Only if it meets more does it sort its rows.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def twin_session(spark: SparkSession) -> SparkSession:
     """A new session with the same catalog and SQL settings, and no temporary views."""

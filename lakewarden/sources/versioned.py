@@ -30,7 +30,7 @@ from lakewarden.operators.keysets import KeySet, bucket_of, key_set
 from lakewarden.operators.multisets import AFTER, BEFORE, differences, gain
 from lakewarden.parallel import for_each
 from lakewarden.sources import catalog, files
-from lakewarden.sources.sessions import observed
+from lakewarden.sources.sessions import OPEN_FILES, in_twin_session, observed
 from lakewarden.sources.tables import STATES, Table, as_declared, folder_sql, in_folders, no_rows
 
 CHANGES = "_changes"
@@ -194,14 +194,16 @@ class VersionedTable:
         metrics: Mapping[str, str] | None = None,
         *,
         gather: bool = True,
+        in_order: bool = False,
     ) -> None:
         """Publishes the rows as the whole table. `metrics` are SQL aggregates taken on the way.
 
-        `gather=False` saves a shuffle for rows that already lie together by bucket.
+        `gather=False` saves a shuffle for rows that already lie together by bucket. `in_order` also
+        saves a sort if each task has one bucket of one partition, in the order of its ids.
         """
         number, buckets = self._last_entry() + 1, buckets if self.dataset.bucket_by else 1
         rows = (self._gathered if gather else self._bucketed)(self._complete(rows), buckets)
-        folders, measured = self._write(number, rows, buckets, metrics or {})
+        folders, measured = self._write(number, rows, buckets, metrics or {}, in_order)
         columns, notes = dict(self.dataset.columns), dict(notes or {})
         self._publish(Version(number, columns, buckets, folders, notes=notes, metrics=measured))
 
@@ -447,9 +449,18 @@ class VersionedTable:
         return rows.hint("rebalance", *together) if together else rows
 
     def _write(
-        self, number: int, rows: DataFrame, buckets: int, metrics: Mapping[str, str]
+        self,
+        number: int,
+        rows: DataFrame,
+        buckets: int,
+        metrics: Mapping[str, str],
+        in_order: bool = False,
     ) -> tuple[list[str], dict[str, Any]]:
         """Fills the folder of a write. Returns the folders in it and the measured values."""
+        if in_order:
+            # Spark drops this sort where it knows the order, which it never does with `sortBy`.
+            rows = in_twin_session(rows.sortWithinPartitions(self.dataset.bucket_by), OPEN_FILES)
+
         # Only in the last stage does Spark count a task once, however often it is retried.
         rows, observation = observed(rows, metrics) if metrics else (rows, None)
 
@@ -463,7 +474,8 @@ class VersionedTable:
             if buckets > 1:
                 # Spark names files by their bucket only when it writes to a catalog table.
                 key, passing = self.dataset.bucket_by, catalog.files_name(self.spark, uuid.uuid4())
-                writer = writer.bucketBy(buckets, key).sortBy(key)
+                writer = writer.bucketBy(buckets, key)
+                writer = writer if in_order else writer.sortBy(key)
                 writer.saveAsTable(passing, "parquet", path=own.path)
                 catalog.unregister(self.spark, passing)
             else:

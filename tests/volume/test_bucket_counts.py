@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+from pathlib import Path
+
 import pytest
 
 from lakewarden.commerce import ORDER_ITEMS, PAYMENTS
@@ -16,3 +19,16 @@ def test_an_export_counts_as_its_text(spark, tmp_path, monkeypatch, entity, want
     rows.write.parquet(str(tmp_path / f"raw_{entity.name}.parquet"), compression="zstd")
     lake = processed_lake(spark, str(tmp_path), entity)
     assert lake.table(entity.processed).current().buckets == wanted
+
+
+@pytest.mark.parametrize("damaged", [[], [b"", b"\xff" * 5000]], ids=["whole", "damaged"])
+def test_compressed_loads_count_as_their_text(lake, monkeypatch, damaged):
+    monkeypatch.setattr("lakewarden.sources.buckets.BYTES_PER_BUCKET", 100_000)
+    folder = Path(lake.loads(PAYMENTS).path, "ingestion_date=2026-04-01")
+    folder.mkdir(parents=True)
+    lines = (f"order{number:05},1,card,1,9" for number in range(1000))
+    text = "\n".join([",".join(PAYMENTS.columns), *lines])
+    # The damaged files are made up for the test: one is empty, and one claims to hold 4 GB.
+    for number, content in enumerate([gzip.compress(text.encode())] * 25 + damaged):
+        (folder / f"{number}.csv.gz").write_bytes(content)
+    assert lake.bucket_count() == 8

@@ -1,11 +1,15 @@
-"""A bulk import writes its loads without a shuffle."""
+"""A bulk import writes its loads compressed, and without a shuffle."""
 
 from __future__ import annotations
 
-from lakewarden.commerce import PAYMENTS
+import gzip
+from pathlib import Path
+
+from lakewarden.commerce import ORDER_ITEMS, PAYMENTS
 from lakewarden.jobs.processed import land
+from lakewarden.sources import files
 from tests.llm.texts import shuffled_bytes
-from tests.volume.rows import raw_rows
+from tests.volume.rows import ROWS, raw_rows
 
 
 def test_every_row_reaches_its_load(lake):
@@ -20,3 +24,12 @@ def test_a_repeated_bulk_delivery_adds_nothing(lake):
     for _ in range(2):
         assert shuffled_bytes(lake.spark, lambda: land(lake, raw, "history", gather=False)) == 0
     assert sorted(lake.loads(PAYMENTS).read().collect()) == sorted(raw[PAYMENTS].collect())
+
+
+def test_imported_loads_are_csv_files_of_far_less_than_their_text(lake):
+    loads = lake.loads(ORDER_ITEMS)
+    loads.append(raw_rows(lake.spark, ORDER_ITEMS), gather=False)
+    texts = [gzip.decompress(path.read_bytes()) for path in Path(loads.path).glob("*/*.csv.gz")]
+    assert {text.splitlines()[0].decode() for text in texts} == {",".join(ORDER_ITEMS.columns)}
+    assert sum(len(text.splitlines()) - 1 for text in texts) == ROWS
+    assert files.size(lake.spark, loads.path) < 0.5 * sum(map(len, texts))
