@@ -30,6 +30,7 @@ def export(spark, tmp_path_factory):
     ("query", "where", "count", "tables"),
     [
         ("access_audit_trail", "allowed", "rows_returned", 1),
+        ("refresh_lake", "layer = 'processed'", "row_count", 5),
     ],
 )
 def test_raw_loads_take_under_half_their_text(
