@@ -31,6 +31,7 @@ def export(spark, tmp_path_factory):
     [
         ("access_audit_trail", "allowed", "rows_returned", 1),
         ("refresh_lake", "layer = 'processed'", "row_count", 5),
+        ("role_access_all_layers", "allowed", "row_count", 5),
     ],
 )
 def test_raw_loads_take_under_half_their_text(
